@@ -33,8 +33,9 @@ class LoadInputs:
         self._requests: dict[Source, DataFrame] = {}
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, input_dir: str) -> LoadInputs:
-        return cls(partial(read_input, spark, input_dir))
+    def from_folder(cls, spark: SparkSession, input_dir: str, **tables: DataFrame) -> LoadInputs:
+        """The tables of an input folder, except for those given as DataFrames."""
+        return cls(lambda name: tables[name] if name in tables else read_input(spark, input_dir, name))
 
     @classmethod
     def from_frames(cls, **tables: DataFrame) -> LoadInputs:

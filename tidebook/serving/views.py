@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tidebook.warehouse import Warehouse
-from tidebook.warehouse.dimensions import stored_assets, stored_protocols
-from tidebook.warehouse.history import as_snapshots, stored_risk_readings
-from tidebook.warehouse.schema import FACT_TVL, TABLES
+from tidebook.warehouse.history import read_history
 
 TVL_VIEW = "tvl_serving_view"
 RISK_VIEW = "risk_serving_view"
@@ -32,15 +30,12 @@ def tvl_view(snapshots: DataFrame, protocols: DataFrame, tokens: DataFrame) -> D
     )
 
 
-def stored_tvl_view(warehouse: Warehouse) -> DataFrame:
-    """The TVL view over a warehouse's own facts and dimensions."""
-    snapshots = as_snapshots(warehouse.read(FACT_TVL))
-    return tvl_view(snapshots, stored_protocols(warehouse), stored_assets(warehouse))
-
-
 def register_views(warehouse: Warehouse) -> None:
     """Offer every table and both serving views to SQL readers, as they are now."""
-    for name in TABLES:
+    for name in warehouse.table_names():
         warehouse.read(name).createOrReplaceTempView(name)
-    stored_tvl_view(warehouse).createOrReplaceTempView(TVL_VIEW)
-    stored_risk_readings(warehouse).createOrReplaceTempView(RISK_VIEW)
+    tables = (read_history(warehouse, name) for name in ("tvl_snapshots", "protocols", "tokens"))
+    tvl_view(*tables).createOrReplaceTempView(TVL_VIEW)
+    read_history(warehouse, "risk_readings").select(
+        "protocol_name", "metric_name", "metric_value", "collected_at"
+    ).createOrReplaceTempView(RISK_VIEW)

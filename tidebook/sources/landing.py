@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.functions.dates import time_id, utc_day
+from tidebook.functions.dates import date_key, time_id, utc_day
 from tidebook.functions.payloads import with_json
 from tidebook.session import side_by_side, staged
 from tidebook.sources.inputs import INPUT_SCHEMAS
@@ -62,13 +64,13 @@ def ingest_response_files(warehouse: Warehouse, input_folder: str) -> None:
     )
 
 
-def landed_responses(warehouse: Warehouse, first_day: int = 0) -> DataFrame:
-    """The landed responses from a date key on, as the loads read them.
+def landed_responses(warehouse: Warehouse, since: date = date.min) -> DataFrame:
+    """The landed responses from a day on, as the loads read them.
 
     `source_name` is the partition column here, so a load opens only the files of its own sources.
     """
     table = warehouse.table(LANDING)
-    rows = table.read([day for day in table.periods() if day >= first_day])
+    rows = table.read([day for day in table.periods() if day >= date_key(since)])
     return rows.withColumn("source_name", F.col("source_group")).drop("time_id", "source_group")
 
 

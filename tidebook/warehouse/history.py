@@ -16,12 +16,16 @@ from tidebook.warehouse.schema import (
     DIM_DATE,
     DIM_PROTOCOL,
     FACT_RISK,
+    FACT_TVL,
+    FACT_WALLET,
     RAW_PRICES,
     TableSpec,
 )
 from tidebook.warehouse.store import Warehouse
 from tidebook.warehouse.writes import insert_missing, periods_of
 
+SNAPSHOT_TABLES = {"tvl_snapshots": FACT_TVL, "wallet_snapshots": FACT_WALLET}
+
 
 def import_snapshots(warehouse: Warehouse, spec: TableSpec, snapshots: DataFrame) -> str:
     """Copy TVL or wallet history into its fact table as it is, with repeated keys and unknown ids.
@@ -71,15 +75,21 @@ def named_facts(warehouse: Warehouse, spec: TableSpec, with_batch: bool = False)
     return facts
 
 
-def stored_risk_readings(warehouse: Warehouse) -> DataFrame:
-    """The risk facts in the shape of the `risk_readings` input."""
-    return named_facts(warehouse, FACT_RISK).selectExpr(
-        "snapshot_id AS reading_id",
-        "protocol_name",
-        "metric_name",
-        "metric_value",
-        "observed_at AS collected_at",
-    )
+def read_history(warehouse: Warehouse, name: str) -> DataFrame:
+    """What the warehouse holds of an input table, in that table's shape."""
+    match name:
+        case "protocols":
+            return stored_protocols(warehouse)
+        case "tokens":
+            return stored_assets(warehouse)
+        case "tvl_snapshots" | "wallet_snapshots":
+            return as_snapshots(warehouse.read(SNAPSHOT_TABLES[name]))
+        case "price_ticks":
+            return warehouse.read(RAW_PRICES).withColumnRenamed("seq", "tick_id")
+        case "risk_readings":
+            renamed = {"snapshot_id": "reading_id", "observed_at": "collected_at"}
+            return named_facts(warehouse, FACT_RISK).withColumnsRenamed(renamed)
+    raise ValueError(f"The warehouse keeps no history of {name!r}.")
 
 
 def select_facts(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidebook.folders import Folder
 from tidebook.session import scratch_path
 from tidebook.warehouse.schema import DIM_DATE, STAR_SCHEMA, TABLES, TableSpec
 from tidebook.warehouse.table import Table
@@ -45,20 +46,31 @@ class Warehouse:
             if reset:
                 table.remove_own_retired()
 
+    def table_names(self) -> list[str]:
+        """The standard tables, and any that a job such as a stream has added for itself."""
+        stored = Folder(self.spark, self.location).find("*/_versions")
+        return sorted({*TABLES, *(path.partition("/")[0] for path in stored)})
+
     def table(self, table: TableSpec | str) -> Table:
-        """A table by name, or by definition for those that a job keeps for itself."""
-        if isinstance(table, str):
-            if table not in TABLES:
-                raise ValueError(f"Unknown table {table!r}. Known: {', '.join(TABLES)}.")
-            table = TABLES[table]
-        if table.name not in self._tables:
-            self._tables.setdefault(table.name, Table(self.spark, self.location, table))
-        return self._tables[table.name]
+        """A table by definition or by name. An unknown name is refused."""
+        spec = TABLES.get(table) if isinstance(table, str) else table
+        name = spec.name if spec else table
+        if name in self._tables:
+            return self._tables[name]
+        if spec:
+            return self._tables.setdefault(name, Table(self.spark, self.location, spec))
+        if name not in (known := self.table_names()):
+            raise ValueError(f"Unknown table {name!r}. Known: {', '.join(known)}.")
+        return self._tables.setdefault(name, Table.open(self.spark, self.location, name))
 
     def read(self, table: TableSpec | str) -> DataFrame:
         """A table's current rows, with their declared types."""
         return self.table(table).read()
 
+    def retired_folders(self) -> list[str]:
+        """The folders that no table needs. They can be deleted while no job is running."""
+        return [path for name in self.table_names() for path in self.table(name).retired_folders()]
+
     def tidy(self, max_pieces: int) -> None:
         """Keep the tables in use from silting up: clear this run's leftovers, then compact."""
         for table in list(self._tables.values()):

@@ -26,9 +26,10 @@ from tidebook.warehouse.schema import TableSpec
 
 @dataclass(frozen=True)
 class Version:
-    """The folders that make up a table, and for a dimension the highest id that is spoken for."""
+    """A table's definition and folders, and for a dimension the highest id that is spoken for."""
 
     number: int = 0
+    spec: dict | None = None
     folders: list[str] = field(default_factory=list)
     reserved_id: int | None = None
 
@@ -44,14 +45,22 @@ class Table:
         self._folder = Folder(spark, f"{location.rstrip('/')}/{spec.name}")
         self._written_here: set[str] = set()
 
+    @classmethod
+    def open(cls, spark: SparkSession, location: str, name: str) -> Table:
+        """An existing table, with the definition that it was last written with."""
+        stored = _read_version(Folder(spark, f"{location.rstrip('/')}/{name}")).spec
+        if stored is None:
+            raise FileNotFoundError(f"There is no table {name} at {location}.")
+        tuples = {part: tuple(stored[part]) for part in ("key", "optional", "partition_by")}
+        return cls(spark, location, TableSpec(name, stored["columns"], **tuples))
+
     @property
     def path(self) -> str:
         return self._folder.path
 
     def version(self) -> Version:
         """The current version; its number is 0 if the table has not been created."""
-        name = self._folder.find_last("_versions/*.json")
-        return Version(**json.loads(self._folder.read_text(name))) if name else Version()
+        return _read_version(self._folder)
 
     def create(self, reset: bool = False) -> None:
         """Create the table if it is absent. A reset recreates it empty."""
@@ -144,11 +153,16 @@ class Table:
 
     def _publish(self, changed: Version) -> None:
         """Make a changed copy of the current version the next one; fails if another job has."""
-        following = replace(changed, number=changed.number + 1)
+        following = replace(changed, number=changed.number + 1, spec=asdict(self.spec))
         self._folder.publish_text(following.file_name, json.dumps(asdict(following)))
         self._written_here.add(following.file_name)
 
 
+def _read_version(folder: Folder) -> Version:
+    name = folder.find_last("_versions/*.json")
+    return Version(**json.loads(folder.read_text(name))) if name else Version()
+
+
 def _batch_of(folder: str) -> str:
     return folder.split("/")[0]
 
