@@ -1,8 +1,10 @@
-"""Comparing a DataFrame with the result of DuckDB SQL."""
+"""Inspecting a DataFrame, and comparing it with the result of DuckDB SQL."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pyarrow as pa
@@ -10,6 +12,8 @@ from pyspark.sql import DataFrame
 
 from tidebook.sources.inputs import INPUT_SCHEMAS
 
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 def connect(input_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for every input table."""
@@ -20,12 +24,39 @@ def connect(input_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, input_dir: str) -> None:
-    """Names, types and rows are equal, in any order. Only doubles get a tolerance."""
-    assert_same_tables(result.toArrow(), connect(input_dir).sql(sql).to_arrow_table())
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def checked_result(result: DataFrame, sql: str | None, input_dir: str) -> pa.Table:
+    """The result's rows, once its plan is found scalable and the rows equal those of the SQL."""
+    plan = plan_of(result)
+    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
+    rows = result.toArrow()
+    if sql:
+        assert_same_tables(rows, connect(input_dir).sql(sql).to_arrow_table())
+    return rows
+
+
+def run_ahead(request, run: Callable) -> Iterator[Callable]:
+    """For a fixture: call `run` with the parameters of each selected test that uses the fixture.
+
+    Several calls run at a time, because each is too small to fill the machine. The fixture's value
+    is a function that waits for the outcome of the call with the given parameters.
+    """
+    pool = ThreadPoolExecutor(max_workers=6)
+    futures = {
+        frozenset(item.callspec.params.items()): pool.submit(run, **item.callspec.params)
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    }
+    yield lambda **params: futures[frozenset(params.items())].result()
+    pool.shutdown(cancel_futures=True)
 
 
 def assert_same_tables(actual: pa.Table, expected: pa.Table) -> None:
+    """Names, types and rows are equal, in any order. Only doubles get a tolerance."""
     assert _columns(actual) == _columns(expected)
     actual_rows, expected_rows = _sorted_rows(actual), _sorted_rows(expected)
     for actual_row, expected_row in zip(actual_rows, expected_rows):

@@ -15,8 +15,8 @@ NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 SPACE = r"[ \t\n\r]*"
 
 
-def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add a variant column with the JSON value of `text`; null unless all of it is one value.
+def with_json(rows: DataFrame, text: Column) -> DataFrame:
+    """Parse `text` once per row into a working column, for `is_json` and `json_value` to use.
 
     Spark's parser stops after the first value. The text is therefore parsed as the first element
     of an array whose second element is the text's own hash, which only comes out in that place if
@@ -24,12 +24,20 @@ def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
     setting for that is switched on here.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    is_whole = F.try_variant_get(name, "$[1]", "bigint") == seal
+    sealed = F.concat(F.lit("["), text, F.lit(","), F.col("_seal").cast("string"), F.lit("]"))
     # Exploding a one-element array keeps later filters from parsing the text a second time.
-    parsed = rows.withColumn(name, F.explode(F.array(F.try_parse_json(sealed))))
-    return parsed.withColumn(name, F.when(is_whole, F.try_variant_get(name, "$[0]", "variant")))
+    parsed = F.explode(F.array(F.try_parse_json(sealed)))
+    return rows.withColumn("_seal", F.xxhash64(text)).withColumn("_sealed", parsed)
+
+
+def is_json() -> Column:
+    """Whether the whole text is exactly one JSON value."""
+    return F.expr("try_variant_get(_sealed, '$[1]', 'bigint') <=> _seal")
+
+
+def json_value(value_type: str, path: str = "") -> Column:
+    """The text's value, or its part at a path such as `.data`; null if it is not of that type."""
+    return F.when(is_json(), F.try_variant_get("_sealed", f"$[0]{path}", value_type))
 
 
 def bare_number(text: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.functions.payloads import with_json
+from tidebook.functions.payloads import is_json, with_json
 from tidebook.operators.keyed import broadcast_if_small, settings_array
 from tidebook.session import checkpointed, side_by_side, staged
 from tidebook.sources.responses import (
@@ -34,15 +34,15 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     fault = (
         F.when(F.col("status") != HTTP_OK, "http_error")
         .when(F.expr("coalesce(body, '') = ''"), "no_body")
-        .when(F.isnull("json"), "not_json")
+        .when(~is_json(), "not_json")
         .when(~has_shape, "wrong_shape")
     )
     is_paged = source.isin([known.name for known in SOURCES if known.paged])
     checked = staged(
-        with_json(responses, "json", F.col("body"))
+        with_json(responses, F.col("body"))
         .withColumns({"fault": fault, "part": F.when(is_paged, F.col("page")).otherwise(0)})
         .withColumn("body", F.expr("if(fault IS NULL, NULL, body)"))
-        .drop("json")
+        .select(*responses.columns, "fault", "part")
         .distinct()
     )
 

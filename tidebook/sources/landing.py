@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.dates import date_key, time_id, utc_day
-from tidebook.functions.payloads import with_json
+from tidebook.functions.payloads import json_value, with_json
 from tidebook.session import side_by_side, staged
 from tidebook.sources.inputs import INPUT_SCHEMAS
 from tidebook.sources.responses import SOURCES
@@ -24,13 +24,13 @@ def parse_response_lines(lines: DataFrame) -> DataFrame:
 
     The body stays opaque text. A time without an offset is taken to be UTC.
     """
-    is_object = F.try_variant_get("json", "$", "struct<status: int>").isNotNull()
+    is_object = json_value("struct<status: int>").isNotNull()
     missing = [
         F.when(F.isnull(f"response.{name}"), _violation(name, "missing")) for name in _REQUIRED
     ]
     envelope = F.from_json("line", INPUT_SCHEMAS["api_responses"], {"timeZone": "UTC"})
     return (
-        with_json(lines, "json", F.col("line"))
+        with_json(lines, F.col("line"))
         .withColumn("response", envelope)
         .withColumn(
             "violations",
@@ -38,7 +38,7 @@ def parse_response_lines(lines: DataFrame) -> DataFrame:
                 F.array(_violation("line", "not_an_object"))
             ),
         )
-        .drop("json")
+        .select(*lines.columns, "response", "violations")
     )
 
 

@@ -19,7 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.amounts import DOLLARS, PRICE, parse_quantity
-from tidebook.functions.payloads import NUMBER, SPACE, bare_number, number_to_decimal, with_json
+from tidebook.functions.payloads import (
+    NUMBER,
+    SPACE,
+    bare_number,
+    json_value,
+    number_to_decimal,
+    with_json,
+)
 from tidebook.operators.keyed import first_per_key
 
 HTTP_OK = 200
@@ -35,7 +42,7 @@ class Source:
 
     name: str
     body_type: str | None
-    path: str = "$"
+    path: str = ""
     paged: bool = False
 
 
@@ -45,16 +52,16 @@ HOLDERS = Source("holders", "array<struct<address: string, quantity: binary>>",
 UTXOS = Source(
     "utxos", "array<struct<amount: array<struct<unit: string, quantity: binary>>>>", paged=True
 )
-POOLS = Source("pools", "array<struct<poolAddress: string>>", path="$.data")
+POOLS = Source("pools", "array<struct<poolAddress: string>>", path=".data")
 PROTOCOL_TVL = Source("protocol_tvl", body_type=None)
 SOURCES = (PRICES, HOLDERS, UTXOS, POOLS, PROTOCOL_TVL)
 
 
 def payload(source: Source) -> Column:
-    """The decoded body of a row with `body` and `json` columns; null if it is of another kind."""
+    """The decoded `body`, once `with_json` has parsed it; null if it is not of the source's kind."""
     if source.body_type is None:
         return bare_number(F.col("body"))
-    return F.try_variant_get("json", source.path, source.body_type)
+    return json_value(source.body_type, source.path)
 
 
 def decode_requests(responses: DataFrame, source: Source) -> DataFrame:
@@ -70,7 +77,7 @@ def decode_requests(responses: DataFrame, source: Source) -> DataFrame:
             F.regexp_replace("body", f'"usd"{SPACE}:{SPACE}({NUMBER})', '"usd":{"digits":"$1"}'),
         )
     if source.body_type is not None:
-        rows = with_json(rows, "json", F.col("body"))
+        rows = with_json(rows, F.col("body"))
     decoded = rows.select(
         "source_name",
         "request_key",

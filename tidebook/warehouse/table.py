@@ -107,7 +107,7 @@ class Table:
         balanced = rows.selectExpr(*typed).hint("rebalance", *self.spec.partition_by)
         balanced.write.partitionBy(*self.spec.partition_by).parquet(f"{self.path}/batch={batch}")
         written = self._folders_of(batch)
-        self._written_here.update(written)
+        self._written_here.update([f"batch={batch}", *written])
         kept = [name for name in current.folders if not _is_in(name, periods)]
         self._publish(replace(current, folders=kept + written))
         return batch
@@ -143,7 +143,8 @@ class Table:
     def remove_own_retired(self) -> None:
         """Remove the folders and versions that this run wrote and that no longer count."""
         current = self.version()
-        for name in self._written_here - {current.file_name, *current.folders}:
+        in_use = {current.file_name, *current.folders, *map(_batch_of, current.folders)}
+        for name in self._written_here - in_use:
             self._folder.remove(name)
             self._written_here.remove(name)
 
@@ -153,6 +154,8 @@ class Table:
 
     def _publish(self, changed: Version) -> None:
         """Make a changed copy of the current version the next one; fails if another job has."""
+        if self.version().number != changed.number:
+            raise FileExistsError(f"{self.path} was changed by another job.")
         following = replace(changed, number=changed.number + 1, spec=asdict(self.spec))
         self._folder.publish_text(following.file_name, json.dumps(asdict(following)))
         self._written_here.add(following.file_name)
