@@ -13,7 +13,10 @@ TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     # A zone with an odd offset and summer time exposes any result that depends on the zone.
     "spark.sql.session.timeZone": "America/St_Johns",
+    # Sized for thousands of tiny jobs rather than a few large ones.
     "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:MetaspaceSize=512m",
+    "spark.sql.ui.retainedExecutions": "10",
     "spark.buffer.pageSize": "1m",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.ui.showConsoleProgress": "false",

@@ -32,7 +32,9 @@ def test_a_crowded_unit_and_an_empty_address_are_counted(spark):
     crowd = spark.range(600_000).selectExpr("'hot' AS unit", "string(id div 3) AS address", "1 AS quantity")
     odd = [("lone", "", 1), ("lone", "sold", 0), ("unread", "a", None)]
     holdings = crowd.union(frame(spark, "unit string, address string, quantity int", odd))
-    assert rows_of(estimates.holders_per_unit(holdings)) == [("hot", close_to(200_000)), ("lone", 1)]
+    counts = rows_of(estimates.holders_per_unit(holdings))
+    assert counts == [("hot", close_to(200_000)), ("lone", 1)]
+    assert rows_of(estimates.holders_per_unit(holdings.union(holdings).coalesce(1))) == counts
 
 
 def test_active_wallets(spark, large_sample_dir):

@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 
 from tests.builders import at, day, frame, rows_of, with_ids
+from tidebook.plans.inputs import LoadInputs
 from tidebook.plans.risk import backfill_risk_metrics
 from tidebook.risk import metrics, score
 from tidebook.warehouse import schema
@@ -52,10 +53,16 @@ def test_whale_concentration(spark):
 
 
 def test_a_backfill_fills_only_what_is_missing_and_sets_aside_what_does_not_fit(spark, warehouse):
-    protocols, wallets = frame(spark, "protocols", [(1, "Tarn")]), wallet_rows(spark, [])
-    backfill_risk_metrics(warehouse, protocols, tvl_rows(spark, [(1, 1, "a", 7)]), wallets)
-    revised = tvl_rows(spark, [(1, 1, "a", 1), (1, 1, "b", 3), (1, 2, "a", 2), (1, 3, "a", 10**14)])
-    backfill_risk_metrics(warehouse, protocols, revised, wallets)
+    def backfill(*rows):
+        inputs = LoadInputs.from_frames(
+            protocols=frame(spark, "protocols", [(1, "Tarn")]),
+            tvl_snapshots=tvl_rows(spark, rows),
+            wallet_snapshots=wallet_rows(spark, []),
+        )
+        backfill_risk_metrics(inputs, warehouse, facts_from="inputs")
+
+    backfill((1, 1, "a", 7))
+    backfill((1, 1, "a", 1), (1, 1, "b", 3), (1, 2, "a", 2), (1, 3, "a", 10**14))
 
     stored = named_facts(warehouse, schema.FACT_RISK).where("metric_name = 'tvl_volatility'")
     assert rows_of(stored, "time_id", "metric_value") == [(20250701, 0), (20250702, 1)]

@@ -18,7 +18,7 @@ from tidebook.plans.inputs import LoadInputs
 from tidebook.plans.observations import merge_observations
 from tidebook.plans.refresh import LOAD_NAMES, run_loads
 from tidebook.plans.registry import publish_pool_registry
-from tidebook.plans.risk import backfill_risk_metrics, stored_history
+from tidebook.plans.risk import backfill_risk_metrics
 from tidebook.serving import endpoints
 from tidebook.serving.views import register_views
 from tidebook.session import build_session
@@ -158,7 +158,7 @@ def backfill_risk(spark: SparkSession, args: Namespace) -> None:
     """Store the risk metrics of every past day that lacks them."""
     warehouse = Warehouse.open(spark, args.warehouse)
     inputs = LoadInputs.from_folder(spark, args.input)
-    backfill_risk_metrics(warehouse, *stored_history(inputs, warehouse))
+    backfill_risk_metrics(inputs, warehouse)
 
 
 @_command(_INPUT, _option("--output", "location of the registry", required=True))

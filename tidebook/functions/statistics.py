@@ -1,4 +1,4 @@
-"""Spread measures that are exactly 0 when all values are equal."""
+"""Statistics as column expressions. Spreads are exactly 0 when all values are equal."""
 
 from __future__ import annotations
 
@@ -7,6 +7,19 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.amounts import exact_difference
 
+# 2^14 registers give a distinct count a standard error of 0.8%.
+SKETCH_BITS = 14
+
+
+def distinct_sketch(value: Column | str) -> Column:
+    """Aggregate: a HyperLogLog sketch. Values are hashed first, or it would skip an empty text."""
+    return F.hll_sketch_agg(F.xxhash64(value), SKETCH_BITS)
+
+
+def distinct_estimate(sketch: Column) -> Column:
+    """A sketch's count. Merged with itself, it forgets the order in which its values arrived."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
 
 def sample_stddev(value: Column | str) -> Column:
     """Aggregate: the sample standard deviation, 0 for fewer than two values or equal values."""
@@ -45,5 +58,5 @@ def array_median(values: Column) -> Column:
 
 
 def clamp(value: Column, low: float, high: float) -> Column:
-    """The value held within bounds; null stays null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+    """A value that is not null, held within bounds."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))

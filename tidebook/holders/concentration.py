@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.amounts import DOLLARS
 from tidebook.operators.keyed import broadcast_if_small, top_per_key, union_all
-from tidebook.operators.ranking import rank_values
+from tidebook.operators.ranking import numbered
 from tidebook.operators.timeline import with_previous_day
 from tidebook.session import checkpointed, staged
 
@@ -27,26 +27,27 @@ def daily_concentration(wallets: DataFrame) -> DataFrame:
     """Per protocol and day: the top-ten share, the Herfindahl index and the Gini coefficient.
 
     Over all pairs of wallets, a balance is added once for each smaller one and subtracted once for
-    each larger one. So the Gini coefficient needs ranks, not pairs.
+    each larger one. So the Gini coefficient needs ranks, not pairs. Ties may fall either way, and a
+    hash of the wallet stands in for its long address to break them.
     """
-    ranked = rank_values(
-        wallet_sums(wallets), _PROTOCOL_DAY, "balance_usd", F.sum("balance_usd").alias("tied_usd")
-    )
+    balances = wallet_sums(wallets).withColumn("wallet_address", F.hash("wallet_address"))
+    ranked = numbered(balances, _PROTOCOL_DAY, [F.desc("balance_usd"), "wallet_address"])
     sums = ranked.groupBy(*_PROTOCOL_DAY).agg(
-        F.expr("sum(ties) AS wallets"),
-        F.expr(f"CAST(sum(tied_usd) AS {DOLLARS}) AS total_usd"),
-        F.expr("sum(double(balance_usd) * least(ties, greatest(10 - above, 0))) AS top_usd"),
-        F.expr("sum(pow(balance_usd, 2) * ties) AS squares"),
-        F.expr("sum(double(tied_usd) * (below - above)) AS differences"),
+        F.expr("count(*) AS wallets"),
+        F.expr(f"CAST(sum(balance_usd) AS {DOLLARS}) AS total_usd"),
+        F.expr("sum(balance_usd) FILTER (WHERE position <= 10) AS top_usd"),
+        F.expr("sum(pow(balance_usd, 2)) AS squares"),
+        F.expr("sum(double(balance_usd) * position) AS rank_weighted"),
+        F.expr("min(balance_usd) = max(balance_usd) AS all_equal"),
     )
     latest_day = F.max("snapshot_date").over(Window.partitionBy("protocol_id"))
     return sums.selectExpr(
         *_PROTOCOL_DAY,
         "wallets",
         "total_usd",
-        "if(wallets <= 10, 100D, 100 * top_usd / total_usd) AS top10_pct",
+        "double(top_usd) / total_usd * 100 AS top10_pct",
         "squares / pow(total_usd, 2) AS hhi",
-        "differences / wallets / total_usd AS gini",
+        "if(all_equal, 0D, greatest((wallets + 1 - 2 * rank_weighted / total_usd) / wallets, 0D)) AS gini",
     ).withColumn("is_latest", F.col("snapshot_date") == latest_day)
 
 

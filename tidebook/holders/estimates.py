@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.amounts import PRICE
 from tidebook.functions.dates import day_window, week_start
+from tidebook.functions.statistics import distinct_estimate, distinct_sketch
 from tidebook.operators.keyed import union_all
 from tidebook.operators.ranking import lower_quantile, rank_values
 from tidebook.session import checkpointed
 
-# 2^14 registers give a distinct count a standard error of 0.8%.
-SKETCH_BITS = 14
-
 QUANTILES = {"p50_usd": 0.5, "p90_usd": 0.9, "p99_usd": 0.99}
 RANK_ERROR = 0.0005
 
@@ -26,7 +24,7 @@ def holders_per_unit(holdings: DataFrame) -> DataFrame:
     return (
         holdings.where("quantity > 0")
         .groupBy("unit")
-        .agg(F.hll_sketch_estimate(_distinct_sketch("address")).alias("holders"))
+        .agg(distinct_estimate(distinct_sketch("address")).alias("holders"))
     )
 
 
@@ -38,14 +36,15 @@ def active_wallets(wallets: DataFrame, spans: tuple[int, ...] = (7, 30)) -> Data
     daily = (
         wallets.where("balance_usd > 0")
         .groupBy("protocol_id", "snapshot_date")
-        .agg(_distinct_sketch("wallet_address").alias("sketch"))
+        .agg(distinct_sketch("wallet_address").alias("sketch"))
     )
 
     def trailing(days: int) -> Column:
-        frame = day_window(["protocol_id"], "snapshot_date", 1 - days, 0)
-        return F.hll_sketch_estimate(F.hll_union_agg("sketch").over(frame)).alias(f"wallets_{days}d")
+        return F.hll_union_agg("sketch").over(day_window(["protocol_id"], "snapshot_date", 1 - days, 0))
 
-    return daily.select("protocol_id", "snapshot_date", *map(trailing, spans))
+    unions = {f"wallets_{days}d": trailing(days) for days in spans}
+    estimates = [distinct_estimate(F.col(name)).alias(name) for name in unions]
+    return daily.withColumns(unions).select("protocol_id", "snapshot_date", *estimates)
 
 
 def balance_quantiles(wallets: DataFrame) -> DataFrame:
@@ -80,8 +79,3 @@ def balance_quantiles(wallets: DataFrame) -> DataFrame:
         )
         result = union_all(result, unsure.join(exact, group))
     return result.select(*group, "balances", *QUANTILES, "max_usd")
-
-
-def _distinct_sketch(column: str) -> Column:
-    """Values are hashed first, because the sketch would skip an empty text."""
-    return F.hll_sketch_agg(F.xxhash64(column), SKETCH_BITS)

@@ -46,20 +46,20 @@ def weekly_portfolios(holdings: DataFrame, tokens: DataFrame, ticks: DataFrame)
         return carry_forward(closing, key, "week_end", last_week, step_days=7)
 
     quotes = ticks.where("price_usd > 0").withColumn("week_end", week_end)
+    unit_usd = approximate_usd(F.lit(1), F.col("decimals"), F.col("price_usd"))
     prices = staged(
         every_week(quotes, ["feed_id"], TICK_ORDER)
         .join(token_of_unit(tokens), "feed_id")
-        .select("unit", "week_end", "decimals", "price_usd")
+        .select("unit", "week_end", unit_usd.alias("unit_usd"))
     )
-    is_held, has_price = F.col("quantity") > 0, F.isnotnull("price_usd")
-    value = approximate_usd(F.col("quantity"), F.col("decimals"), F.col("price_usd"))
+    balances = readings.withColumn("quantity", F.col("quantity").cast("double"))
     return (
-        every_week(readings, ["address", "unit"], ["observed_at", "holding_id"])
+        every_week(balances, ["address", "unit"], ["observed_at", "holding_id"])
         .join(prices, ["unit", "week_end"], "left")
         .groupBy("address", "week_end")
         .agg(
-            F.sum(F.when(is_held & has_price, value).otherwise(0.0)).alias("value_usd"),
-            F.count_if(is_held & has_price).alias("priced_units"),
-            F.count_if(is_held & ~has_price).alias("unpriced_units"),
+            F.expr("coalesce(sum(quantity * unit_usd) FILTER (WHERE quantity > 0), 0D) AS value_usd"),
+            F.expr("count_if(quantity > 0 AND unit_usd IS NOT NULL) AS priced_units"),
+            F.expr("count_if(quantity > 0 AND unit_usd IS NULL) AS unpriced_units"),
         )
     )

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 from functools import partial
+from itertools import pairwise
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidebook.functions.statistics import clamp
@@ -39,14 +40,16 @@ def predict_exits(wallets: DataFrame, score_from: date, score_to: date) -> DataF
     last_labelled = score_from - timedelta(days=EXIT_DAYS + CONFIRMATION_DAYS + 1)
     days = staged(
         wallets.groupBy(*HOLDING, "snapshot_date")
-        .agg(F.sum("balance_usd").cast("double").alias("balance"))
-        .select(
-            *HOLDING,
-            "snapshot_date",
-            F.array(*_exit_features()).alias("features"),
-            (F.max(day).over(whole_life) < horizon).alias("exited"),
-            (F.max(F.when(day < score_from, day)).over(whole_life) < horizon).alias("known_exit"),
+        .agg(F.log(F.sum("balance_usd")).alias("log_balance"))
+        .withColumns(
+            {
+                "exited": F.max(day).over(whole_life) < horizon,
+                "known_exit": F.max(F.when(day < score_from, day)).over(whole_life) < horizon,
+                "level": F.last("log_balance", ignorenulls=True).over(_life_so_far()),
+            }
         )
+        .where(day <= score_to)
+        .select(*HOLDING, day, "exited", "known_exit", F.array(*_exit_features()).alias("features"))
     ).withColumns({"features": array_to_vector("features"), "label": F.expr("double(known_exit)")})
 
     training = days.where(day <= last_labelled)
@@ -106,25 +109,25 @@ def segment_wallets(wallets: DataFrame, segments: int = 4, attempts: int = 3) ->
     )
 
 
-def _exit_features() -> list[Column]:
-    """What a holding's daily `balance` has done so far. Unknown changes count as none."""
-    so_far = Window.partitionBy(*HOLDING).orderBy("snapshot_date")
-    level = F.log("balance")
+def _life_so_far() -> WindowSpec:
+    return Window.partitionBy(*HOLDING).orderBy("snapshot_date")
+
 
-    def level_before(rows: int) -> Column:
-        return F.last(level, ignorenulls=True).over(so_far.rowsBetween(-rows - EXIT_DAYS, -rows))
+def _exit_features() -> list[Column]:
+    """What a holding has done so far. `level` is the logarithm of its last positive balance."""
+    so_far = _life_so_far()
 
     def change(later: Column, earlier: Column) -> Column:
-        return F.coalesce(clamp(later - earlier, -2.0, 1.0), F.lit(0.0))
+        return clamp(F.coalesce(later - earlier, F.lit(0.0)), -2.0, 1.0)
 
-    now = level_before(0)
-    steps = [change(level_before(rows), level_before(rows + 1)) for rows in range(3)]
+    levels = [F.col("level"), *(F.lag("level", rows).over(so_far) for rows in (1, 2, 3))]
+    steps = [change(later, earlier) for later, earlier in pairwise(levels)]
     age = F.row_number().over(so_far)
     return [
         *steps,
         *((step < -WITHDRAWAL).cast("double") for step in steps),
-        change(now, F.max(level).over(so_far.rowsBetween(-2 * EXIT_DAYS, 0))),
-        F.isnull(level).cast("double"),
+        change(levels[0], F.max("level").over(so_far.rowsBetween(-2 * EXIT_DAYS, 0))),
+        F.isnull("log_balance").cast("double"),
         (age == 1).cast("double"),
         F.log(F.least(age, F.lit(2 * EXIT_DAYS))),
     ]

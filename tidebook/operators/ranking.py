@@ -1,9 +1,4 @@
-"""Exact positions and ranks within groups of any size.
-
-A window partitioned by the group would sort a whole group in one task. Here the rows are
-range-partitioned instead, which cuts a large group into many consecutive slices. Each slice is
-ranked on its own and then shifted by the number of rows in the slices before it.
-"""
+"""Exact positions, ranks and quantiles within groups of any size."""
 
 from __future__ import annotations
 
@@ -13,73 +8,59 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.operators.keyed import broadcast_if_small, join_null_safe
+from tidebook.operators.slices import earlier_slices, slice_so_far, sliced, with_carry
 from tidebook.session import checkpointed
 
 
 def numbered(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], position: str = "position"
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], position: str = "position"
 ) -> DataFrame:
-    """Number the rows of each key from 1, without gaps, by ascending `order` columns.
+    """Number the rows of each key from 1, without gaps, in one shuffle.
 
     With an empty key the whole table is one group.
     """
-    # Within a partition these ids rise by one from row to row; the checkpoint fixes them for good.
-    slices = checkpointed(
-        _sliced(rows, [*key, *order]).withColumn("_row", F.monotonically_increasing_id())
-    )
-    sizes = slices.groupBy(*key, "_slice").agg(
-        F.count("*").alias("_size"), F.min("_row").alias("_first_row")
-    )
-    shift = _sum_before("_size", key, F.asc("_slice")) - F.col("_first_row") + 1
-    shifts = sizes.select(*key, "_slice", shift.alias("_shift"))
-    return (
-        _with_slice_facts(slices, shifts, key)
-        .withColumn(position, F.expr("_row + _shift"))
-        .drop("_slice", "_row", "_shift")
+    slices = sliced(rows, [*key, *order])
+    rows_before = F.coalesce(F.sum("_size").over(earlier_slices(key)), F.lit(0))
+    shifts = (
+        slices.groupBy(*key, "_slice")
+        .agg(F.expr("count(*) AS _size"), F.expr("min(_row) AS _first_row"))
+        .select(*key, "_slice", (rows_before - F.col("_first_row") + 1).alias("_shift"))
     )
+    if key:
+        shifts = checkpointed(shifts)
+        shifted = join_null_safe(slices, broadcast_if_small(shifts, shifts.count()), [*key, "_slice"], "left")
+    else:
+        shifted = with_carry(slices, shifts, key)
+    return shifted.selectExpr(*rows.columns, f"_row + _shift AS {position}")
 
 
-def rank_values(rows: DataFrame, key: Sequence[str], value: str, *measures: Column) -> DataFrame:
+def rank_values(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """One row per key and distinct value, placing it among the key's rows.
 
-    `ties` rows have this value, `below` a smaller one and `above` a larger one. Ranks, exact
-    quantiles and inequality measures all follow from these three counts. `measures` are further
-    aggregates over the tied rows.
+    `ties` rows have this value, `below` a smaller one and `above` a larger one.
     """
-    counts = rows.groupBy(*key, value).agg(F.count("*").alias("ties"), *measures)
-    slices = checkpointed(_sliced(counts, [*key, value]))
-    sizes = slices.groupBy(*key, "_slice").agg(F.sum("ties").alias("_size"))
-    offsets = sizes.select(
-        *key,
-        "_slice",
-        _sum_before("_size", key, F.asc("_slice")).alias("_earlier"),
-        F.sum("_size").over(Window.partitionBy(*key)).alias("_total"),
+    slices = sliced(rows.groupBy(*key, value).agg(F.expr("count(*) AS ties")), [*key, value])
+    carry = (
+        slices.groupBy(*key, "_slice")
+        .agg(F.expr("sum(ties) AS _size"))
+        .withColumns(
+            {
+                "_earlier": F.sum("_size").over(earlier_slices(key)),
+                "_total": F.sum("_size").over(Window.partitionBy(*key)),
+            }
+        )
+        .where("_total > _size")
     )
-    below = F.col("_earlier") + _sum_before("ties", [*key, "_slice"], F.asc(value))
-    return (
-        _with_slice_facts(slices, offsets, key)
-        .withColumn("below", below)
-        .selectExpr(*counts.columns, "below", "_total - below - ties AS above")
+    whole_slice = slice_so_far(key).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = slices.withColumns(
+        {"_so_far": F.sum("ties").over(slice_so_far(key)), "_in_slice": F.sum("ties").over(whole_slice)}
+    )
+    up_to = "(coalesce(_earlier, 0) + _so_far)"
+    return with_carry(counted, carry, key).selectExpr(
+        *key, value, "ties", f"{up_to} - ties AS below", f"coalesce(_total, _in_slice) - {up_to} AS above"
     )
 
 
 def lower_quantile(value: str, fraction: float) -> Column:
     """Aggregate over `rank_values`: of n rows, the value at place `fraction * n`, rounded up."""
     return F.expr(f"min({value}) FILTER (WHERE below + ties >= {fraction} * (below + ties + above))")
-
-
-def _sliced(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    ordered = rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
-    return ordered.withColumn("_slice", F.spark_partition_id())
-
-
-def _sum_before(column: str, key: Sequence[str], order: Column) -> Column:
-    earlier = Window.partitionBy(*key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(column).over(earlier), F.lit(0))
-
-
-def _with_slice_facts(slices: DataFrame, facts: DataFrame, key: Sequence[str]) -> DataFrame:
-    facts = checkpointed(facts)
-    return join_null_safe(
-        slices, broadcast_if_small(facts, facts.count()), [*key, "_slice"], "inner"
-    )

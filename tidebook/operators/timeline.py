@@ -1,8 +1,4 @@
-"""As-of joins, episodes and gap filling over time series.
-
-No window here spans a whole series of raw readings. A series is cut into minutes, and only one
-summary row per minute is ordered across the series.
-"""
+"""As-of joins, episodes and gap filling. No task ever holds a whole series of raw readings."""
 
 from __future__ import annotations
 
@@ -11,18 +7,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidebook.functions.dates import MINUTE_SECONDS, days_between, period_number
-from tidebook.operators.keyed import first_per_key, union_all
+from tidebook.functions.dates import days_between
+from tidebook.operators.keyed import union_all
+from tidebook.operators.slices import earlier_slices, slice_so_far, sliced, with_carry
 
 
-def asof_join(rows: DataFrame, events: DataFrame, key: Sequence[str], time: str) -> DataFrame:
-    """Give each row the other columns of its key's latest event at or before its time.
+def asof_join(
+    rows: DataFrame, events: DataFrame, key: Sequence[str], time: str, look_ahead: bool = False
+) -> DataFrame:
+    """Give each row the other columns of its key's latest event at or before its time, or nulls.
 
-    `events` has at most one row per key and instant. Rows without such an event get nulls. Each
-    distinct instant is looked up once, so any number of rows may share one.
+    With `look_ahead` it is the earliest event at or after that time. `events` has at most one row
+    per key and instant. Both sides are sorted into one sequence, and each event is handed down to
+    the rows behind it. A hash orders the rows of one instant, so that even those can be sliced.
     """
-    instants = rows.select(*key, time).dropna().distinct()
-    return rows.join(_nearest_event(instants, events, key, time), [*key, time], "left")
+    details = [name for name in events.columns if name not in (*key, time)]
+    both = union_all(
+        rows.withColumn("_spread", F.hash(*rows.columns)),
+        events.select(*key, time, F.struct(*details).alias("_event")),
+    )
+    slices = sliced(both, [*key, F.desc(time) if look_ahead else F.asc(time), F.asc_nulls_first("_spread")])
+    inherited = F.last("_closing", ignorenulls=True).over(earlier_slices(key))
+    carry = (
+        slices.groupBy(*key, "_slice")
+        .agg(F.expr("max_by(_event, if(_event IS NULL, NULL, _row)) AS _closing"))
+        .select(*key, "_slice", inherited.alias("_carried"))
+        .where("_carried IS NOT NULL")
+    )
+    handed_down = slices.withColumn("_event", F.last("_event", ignorenulls=True).over(slice_so_far(key)))
+    return (
+        with_carry(handed_down.where("_spread IS NOT NULL"), carry, key)
+        .withColumn("_event", F.coalesce("_event", "_carried"))
+        .select(*rows.columns, "_event.*")
+    )
 
 
 def episodes(
@@ -35,7 +52,7 @@ def episodes(
     the run's readings.
     """
     inactive = readings.where(~active).select(*key, time, F.col(time).alias("ended_at"))
-    with_end = _nearest_event(readings.where(active), inactive, key, time, look_ahead=True)
+    with_end = asof_join(readings.where(active), inactive, key, time, look_ahead=True)
     return with_end.groupBy(*key, "ended_at").agg(F.min(time).alias("started_at"), *measures)
 
 
@@ -59,42 +76,3 @@ def with_previous_day(rows: DataFrame, key: Sequence[str], day: str) -> DataFram
     previous = F.lag(day).over(Window.partitionBy(*key).orderBy(day))
     days = rows.select(*key, day).distinct().withColumn("previous_date", previous)
     return days.where("previous_date IS NOT NULL")
-
-
-def _nearest_event(
-    probes: DataFrame, events: DataFrame, key: Sequence[str], time: str, look_ahead: bool = False
-) -> DataFrame:
-    """Attach the nearest earlier (or later) event. Both sides are unique per key and instant."""
-    towards_probe = F.desc if look_ahead else F.asc
-    minute = period_number(time, MINUTE_SECONDS)
-    details = [name for name in events.columns if name not in (*key, time)]
-    events = events.select(*key, time, minute.alias("_minute"), F.struct(*details).alias("_event"))
-    probes_by_minute = probes.withColumns({"_minute": minute, "_is_probe": F.lit(True)})
-
-    # What each minute with probes inherits from the minutes before it. Nulls sort last here.
-    closing = first_per_key(
-        union_all(events, probes_by_minute.select(*key, "_minute").distinct()),
-        [*key, "_minute"],
-        [F.asc_nulls_last(time) if look_ahead else F.desc_nulls_last(time)],
-    )
-    earlier_minutes = (
-        Window.partitionBy(*key)
-        .orderBy(towards_probe("_minute"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    inherited = closing.select(
-        *key, "_minute", F.last("_event", ignorenulls=True).over(earlier_minutes).alias("_event")
-    )
-
-    # An inherited event has no time and comes first; an event precedes a probe of its instant.
-    so_far = (
-        Window.partitionBy(*key, "_minute")
-        .orderBy(F.isnotnull(time), towards_probe(time), F.asc_nulls_first("_is_probe"))
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    return (
-        union_all(probes_by_minute, events, inherited)
-        .withColumn("_event", F.last("_event", ignorenulls=True).over(so_far))
-        .where("_is_probe")
-        .select(*probes.columns, "_event.*")
-    )

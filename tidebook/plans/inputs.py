@@ -19,8 +19,9 @@ from tidebook.sources.responses import (
     listing_entries,
     price_quotes,
 )
-from tidebook.sources.tokens import token_of_unit
+from tidebook.sources.tokens import token_of_unit, tracked
 from tidebook.warehouse import Warehouse
+from tidebook.warehouse.dimensions import seed_dimensions
 from tidebook.warehouse.schema import FAILED_REQUESTS
 from tidebook.warehouse.writes import log_findings
 
@@ -31,6 +32,7 @@ class LoadInputs:
     def __init__(self, table: Callable[[str], DataFrame]):
         self.table = table
         self._requests: dict[Source, DataFrame] = {}
+        self._seeded: set[tuple[Warehouse, str]] = set()
 
     @classmethod
     def from_folder(cls, spark: SparkSession, input_dir: str, **tables: DataFrame) -> LoadInputs:
@@ -41,6 +43,10 @@ class LoadInputs:
     def from_frames(cls, **tables: DataFrame) -> LoadInputs:
         return cls(tables.__getitem__)
 
+    @cached_property
+    def responses(self) -> DataFrame:
+        return self.table("api_responses")
+
     @cached_property
     def protocols(self) -> DataFrame:
         return self.table("protocols")
@@ -49,17 +55,28 @@ class LoadInputs:
     def tokens(self) -> DataFrame:
         return self.table("tokens")
 
-    def decode(self, *sources: Source) -> None:
-        """Decode, side by side, those of the sources that have not been decoded yet."""
-        responses = self.table("api_responses")
-        pending = [source for source in dict.fromkeys(sources) if source not in self._requests]
-        steps = [partial(staged, decode_requests(responses, source)) for source in pending]
-        self._requests.update(zip(pending, side_by_side(responses.sparkSession, *steps)))
+    def prepare(self, *sources: Source, seed: Warehouse | None = None) -> None:
+        """Decode sources side by side, rather than one after the other as they come to be used.
+
+        Meanwhile the protocols and tokens that they refer to are stored in the `seed` warehouse.
+        """
+        further = {HOLDERS: lambda: self.listings, PRICES: lambda: self.quotes}
+        steps = [further.get(source, partial(self.requests, source)) for source in set(sources)]
+        if seed is not None:
+            settings = {"tokens" if source is PRICES else "protocols" for source in sources}
+            steps.append(partial(self.seed, seed, *settings))
+        side_by_side(self.responses.sparkSession, *steps)
+
+    def seed(self, warehouse: Warehouse, *settings: str) -> None:
+        """Store the named settings, 'protocols' or 'tokens', unless this run already has."""
+        pending = [name for name in settings if (warehouse, name) not in self._seeded]
+        seed_dimensions(warehouse, **{name: self.table(name) for name in pending})
+        self._seeded.update((warehouse, name) for name in pending)
 
     def requests(self, source: Source) -> DataFrame:
         """One row per request to the source, answered or failed."""
         if source not in self._requests:
-            self.decode(source)
+            self._requests[source] = staged(decode_requests(self.responses, source))
         return self._requests[source]
 
     @cached_property
@@ -67,11 +84,16 @@ class LoadInputs:
         """The entries of every unit's holder listing, per run."""
         return staged(listing_entries(self.requests(HOLDERS)))
 
+    @cached_property
+    def quotes(self) -> DataFrame:
+        """The quotes of the tracked feeds, per run."""
+        return staged(tracked(price_quotes(self.requests(PRICES)), self.tokens))
+
     @cached_property
     def unit_quotes(self) -> DataFrame:
         """Per `unit` and run, its token's `decimals` and quoted `price_usd`."""
-        quotes = price_quotes(self.requests(PRICES)).join(token_of_unit(self.tokens), "feed_id")
-        return staged(quotes.select("unit", "fetched_at", "decimals", "price_usd"))
+        quotes = self.quotes.join(token_of_unit(self.tokens), "feed_id")
+        return quotes.select("unit", "fetched_at", "decimals", "price_usd")
 
     def report_failures(self, warehouse: Warehouse, *sources: Source) -> None:
         """Record the sources' failed requests, which the loads skip, in the warehouse."""

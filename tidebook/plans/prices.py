@@ -13,10 +13,9 @@ from tidebook.plans import labels
 from tidebook.plans.inputs import LoadInputs
 from tidebook.quality.responses import unquoted_tokens
 from tidebook.session import side_by_side
-from tidebook.sources.responses import PRICES, price_quotes
-from tidebook.sources.tokens import per_token, tracked
+from tidebook.sources.responses import PRICES
+from tidebook.sources.tokens import per_token
 from tidebook.warehouse import Warehouse
-from tidebook.warehouse.dimensions import seed_dimensions
 from tidebook.warehouse.facts import LoadReport, upsert_facts
 from tidebook.warehouse.history import import_ticks
 from tidebook.warehouse.retention import expire_days
@@ -24,11 +23,9 @@ from tidebook.warehouse.schema import FACT_PRICE, MISSING_QUOTES
 from tidebook.warehouse.writes import log_findings
 
 
-def tracked_ticks(price_requests: DataFrame, tokens: DataFrame) -> DataFrame:
-    """The quotes of tracked feeds as ticks, stamped with their run's time and answer's id."""
-    return tracked(price_quotes(price_requests), tokens).selectExpr(
-        "response_id AS tick_id", "feed_id", "price_usd", "fetched_at AS observed_at"
-    )
+def as_ticks(quotes: DataFrame) -> DataFrame:
+    """Quotes as ticks of the price log, stamped with their run's time and their answer's id."""
+    return quotes.selectExpr("response_id AS tick_id", "feed_id", "price_usd", "fetched_at AS observed_at")
 
 
 def upsert_daily_prices(warehouse: Warehouse, ticks: DataFrame, tokens: DataFrame) -> LoadReport:
@@ -57,20 +54,16 @@ def load_token_prices(
     inputs: LoadInputs, warehouse: Warehouse, as_of: datetime, retention_days: int = 0
 ) -> LoadReport:
     """Log every tracked quote, update the daily prices, and record what the feed left out."""
-    requests, _ = side_by_side(
-        warehouse.spark,
-        lambda: inputs.requests(PRICES),
-        lambda: seed_dimensions(warehouse, tokens=inputs.tokens),
-    )
-    ticks = tracked_ticks(requests, inputs.tokens)
-    unquoted = unquoted_tokens(requests, inputs.tokens)
-    side_by_side(
+    inputs.prepare(PRICES, seed=warehouse)
+    ticks = as_ticks(inputs.quotes)
+    unquoted = unquoted_tokens(inputs.requests(PRICES), inputs.tokens)
+    report, *_ = side_by_side(
         warehouse.spark,
+        lambda: upsert_daily_prices(warehouse, ticks, inputs.tokens),
         lambda: import_ticks(warehouse, ticks),
         lambda: inputs.report_failures(warehouse, PRICES),
         lambda: log_findings(warehouse.table(MISSING_QUOTES), unquoted, "fetched_at"),
     )
-    report = upsert_daily_prices(warehouse, ticks, inputs.tokens)
     if retention_days > 0:
         expire_days(warehouse.table(FACT_PRICE), as_of, retention_days)
     return report

@@ -15,23 +15,21 @@ from tidebook.defaults import AS_OF
 from tidebook.plans import tvl
 from tidebook.plans.inputs import LoadInputs
 from tidebook.plans.observations import merge_observations
-from tidebook.plans.prices import load_token_prices, tracked_ticks
+from tidebook.plans.prices import as_ticks, load_token_prices
 from tidebook.plans.refresh import fact_summary, run_loads
 from tidebook.plans.registry import publish_pool_registry
-from tidebook.plans.risk import backfill_risk_metrics, stamped, store_risk_metrics
+from tidebook.plans.risk import backfill_risk_metrics, load_risk_metrics
 from tidebook.plans.valuation import amounts_held, without_debt
 from tidebook.plans.wallets import largest_holders, load_top_wallets
 from tidebook.plans.yields import load_apy_snapshots
-from tidebook.risk.metrics import risk_metrics_as_of
 from tidebook.session import scratch_path
 from tidebook.sources.inputs import read_inputs
-from tidebook.sources.responses import HOLDERS, PRICES, UTXOS
+from tidebook.sources.responses import HOLDERS, UTXOS
 from tidebook.warehouse import Warehouse, schema
 from tidebook.warehouse.dimensions import seed_dimensions
 from tidebook.warehouse.history import import_snapshots, import_ticks, named_facts
 
 _POSITION_COLUMNS = ("address", "unit", "tvl_usd", "priced")
-_RISK_INPUTS = ("protocols", "tvl_snapshots", "wallet_snapshots")
 
 
 def token_price_load(spark: SparkSession, sf_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -89,11 +87,8 @@ def top_wallets_load(spark: SparkSession, sf_dir: str, as_of: datetime = AS_OF)
 
 def risk_metrics_load(spark: SparkSession, sf_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every protocol's seven-day TVL volatility and whale concentration on the as-of day."""
-    protocols, snapshots, wallets = read_inputs(spark, sf_dir, *_RISK_INPUTS)
     warehouse = Warehouse.scratch(spark)
-    seed_dimensions(warehouse, protocols)
-    metrics = risk_metrics_as_of(protocols, snapshots, wallets, as_of)
-    store_risk_metrics(warehouse, stamped(metrics, as_of))
+    load_risk_metrics(LoadInputs.from_folder(spark, sf_dir), warehouse, as_of, facts_from="inputs")
     return named_facts(warehouse, schema.FACT_RISK).selectExpr(
         "protocol_name",
         "snapshot_date",
@@ -105,10 +100,8 @@ def risk_metrics_load(spark: SparkSession, sf_dir: str, as_of: datetime = AS_OF)
 
 def risk_metrics_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Both risk metrics for every protocol and past day, from what was known on that day."""
-    protocols, snapshots, wallets = read_inputs(spark, sf_dir, *_RISK_INPUTS)
-    warehouse = Warehouse.scratch(spark)
-    seed_dimensions(warehouse, protocols)
-    return backfill_risk_metrics(warehouse, protocols, snapshots, wallets)
+    inputs = LoadInputs.from_folder(spark, sf_dir)
+    return backfill_risk_metrics(inputs, Warehouse.scratch(spark), facts_from="inputs")
 
 
 def warehouse_refresh(spark: SparkSession, sf_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -152,14 +145,14 @@ def pool_address_registry(spark: SparkSession, sf_dir: str) -> DataFrame:
 def raw_price_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw price log after every tracked quote has been appended to it."""
     inputs, warehouse = LoadInputs.from_folder(spark, sf_dir), Warehouse.scratch(spark)
-    import_ticks(warehouse, tracked_ticks(inputs.requests(PRICES), inputs.tokens))
+    import_ticks(warehouse, as_ticks(inputs.quotes))
     return warehouse.read(schema.RAW_PRICES).select("feed_id", "observed_at", "price_usd")
 
 
 def holder_utxo_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every single amount that backs a debt position, to trace a stored value to its outputs."""
     inputs = LoadInputs.from_folder(spark, sf_dir)
-    inputs.decode(HOLDERS, UTXOS)
+    inputs.prepare(HOLDERS, UTXOS)
     amounts = amounts_held(tvl.marker_holders(inputs, tvl.CDP), inputs.requests(UTXOS))
     return without_debt(amounts).drop("response_id", "marker_unit")
 

@@ -19,7 +19,6 @@ from tidebook.plans.wallets import load_top_wallets
 from tidebook.plans.yields import load_apy_snapshots
 from tidebook.quality.integrity import with_missing_keys
 from tidebook.warehouse import Warehouse, schema
-from tidebook.warehouse.dimensions import seed_dimensions
 from tidebook.warehouse.facts import LoadReport
 
 TVL_LOADS = {
@@ -58,7 +57,7 @@ def run_loads(
     """Run the named loads. After a stop, run them again: finished work adds nothing."""
     if unknown := sorted(set(names) - set(LOAD_NAMES)):
         raise ValueError(f"Unknown load {unknown[0]!r}. Known: {', '.join(LOAD_NAMES)}.")
-    seed_dimensions(warehouse, inputs.protocols, inputs.tokens)
+    inputs.seed(warehouse, "protocols", "tokens")
     reports = []
     if feeds := [feed for name, feed in TVL_LOADS.items() if name in names]:
         reports.append(load_tvl(inputs, warehouse, as_of, retention_days, feeds))

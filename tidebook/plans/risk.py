@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import partial
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +13,15 @@ from tidebook.functions.dates import midnight
 from tidebook.plans import labels
 from tidebook.plans.inputs import LoadInputs
 from tidebook.risk.metrics import METRIC_NAMES, risk_metrics_as_of, risk_metrics_by_day
-from tidebook.session import staged
+from tidebook.session import checkpointed
 from tidebook.warehouse import Warehouse
-from tidebook.warehouse.dimensions import seed_dimensions, stored_protocols
 from tidebook.warehouse.facts import LoadReport, insert_facts
-from tidebook.warehouse.history import as_snapshots
+from tidebook.warehouse.history import read_history
 from tidebook.warehouse.retention import expire_days
-from tidebook.warehouse.schema import FACT_RISK, FACT_TVL, FACT_WALLET
+from tidebook.warehouse.schema import FACT_RISK
+
+# Whether the metrics come from the facts in the warehouse or from the history among the inputs.
+FactSource = Literal["warehouse", "inputs"]
 
 
 def store_risk_metrics(warehouse: Warehouse, metrics: DataFrame) -> LoadReport:
@@ -33,18 +37,15 @@ def stamped(rows: DataFrame, as_of: datetime) -> DataFrame:
     return rows.withColumn("observed_at", F.lit(as_of.replace(tzinfo=as_of.tzinfo or UTC)))
 
 
-def stored_history(inputs: LoadInputs, warehouse: Warehouse) -> list[DataFrame]:
-    """The configured protocols under their stored ids, and the stored TVL and wallet facts."""
-    seed_dimensions(warehouse, inputs.protocols)
-    protocols = stored_protocols(warehouse).join(inputs.protocols, "protocol_name", "left_semi")
-    return [protocols, *(as_snapshots(warehouse.read(spec)) for spec in (FACT_TVL, FACT_WALLET))]
-
-
 def load_risk_metrics(
-    inputs: LoadInputs, warehouse: Warehouse, as_of: datetime, retention_days: int = 0
+    inputs: LoadInputs,
+    warehouse: Warehouse,
+    as_of: datetime,
+    retention_days: int = 0,
+    facts_from: FactSource = "warehouse",
 ) -> LoadReport:
-    """Store the as-of day's metrics for every configured protocol, from the stored facts."""
-    metrics = risk_metrics_as_of(*stored_history(inputs, warehouse), as_of)
+    """Store the as-of day's metrics for every configured protocol."""
+    metrics = risk_metrics_as_of(*_history(inputs, warehouse, facts_from), as_of)
     report = store_risk_metrics(warehouse, stamped(metrics, as_of))
     if retention_days > 0:
         expire_days(warehouse.table(FACT_RISK), as_of, retention_days)
@@ -52,9 +53,17 @@ def load_risk_metrics(
 
 
 def backfill_risk_metrics(
-    warehouse: Warehouse, protocols: DataFrame, tvl: DataFrame, wallets: DataFrame
+    inputs: LoadInputs, warehouse: Warehouse, facts_from: FactSource = "warehouse"
 ) -> DataFrame:
     """Fill the risk table's missing days, and return the metrics of all days, unrounded."""
-    metrics = staged(risk_metrics_by_day(protocols, tvl, wallets))
+    metrics = checkpointed(risk_metrics_by_day(*_history(inputs, warehouse, facts_from)))
     store_risk_metrics(warehouse, metrics.withColumn("observed_at", midnight("snapshot_date")))
     return metrics
+
+
+def _history(inputs: LoadInputs, warehouse: Warehouse, facts_from: FactSource) -> list[DataFrame]:
+    """The configured protocols and the TVL and wallet facts, all with the same protocol ids."""
+    inputs.seed(warehouse, "protocols")
+    read = {"warehouse": partial(read_history, warehouse), "inputs": inputs.table}[facts_from]
+    protocols = read("protocols").join(inputs.protocols, "protocol_name", "left_semi")
+    return [protocols, read("tvl_snapshots"), read("wallet_snapshots")]

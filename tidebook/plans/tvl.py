@@ -35,7 +35,6 @@ from tidebook.sources.responses import (
     vendor_totals,
 )
 from tidebook.warehouse import Warehouse
-from tidebook.warehouse.dimensions import seed_dimensions
 from tidebook.warehouse.facts import LoadReport, insert_facts
 from tidebook.warehouse.retention import expire_protocol_rows
 from tidebook.warehouse.schema import FACT_TVL
@@ -119,7 +118,7 @@ ALL_FEEDS = (CDP_FEED, DEX_FEED, LENDING_FEED, OVERALL_FEED)
 
 def unite_feeds(inputs: LoadInputs, feeds: Sequence[TvlFeed] = ALL_FEEDS) -> DataFrame:
     """The rows of several feeds as one table. Protocol-wide totals have no unit."""
-    inputs.decode(*_sources_of(feeds))
+    inputs.prepare(*_sources_of(feeds))
     return union_all(*(feed.rows(inputs) for feed in feeds))
 
 
@@ -132,15 +131,10 @@ def load_tvl(
 ) -> LoadReport:
     """Store each position's and each protocol's first value of the day."""
     sources = _sources_of(feeds)
-    tokens = inputs.tokens if PRICES in sources else None
-    rows, _ = side_by_side(
-        warehouse.spark,
-        lambda: unite_feeds(inputs, feeds),
-        lambda: seed_dimensions(warehouse, inputs.protocols, tokens),
-    )
+    inputs.prepare(*sources, seed=warehouse)
     report, _ = side_by_side(
         warehouse.spark,
-        lambda: insert_facts(warehouse, FACT_TVL, rows, "tvl_load"),
+        lambda: insert_facts(warehouse, FACT_TVL, unite_feeds(inputs, feeds), "tvl_load"),
         lambda: inputs.report_failures(warehouse, *sources),
     )
     if retention_days > 0:

@@ -14,7 +14,6 @@ from tidebook.plans.valuation import with_run_value
 from tidebook.session import side_by_side
 from tidebook.sources.responses import HOLDERS, PRICES, distinct_holders
 from tidebook.warehouse import Warehouse
-from tidebook.warehouse.dimensions import seed_dimensions
 from tidebook.warehouse.facts import LoadReport, insert_facts
 from tidebook.warehouse.retention import expire_days
 from tidebook.warehouse.schema import FACT_WALLET
@@ -22,7 +21,7 @@ from tidebook.warehouse.schema import FACT_WALLET
 
 def largest_holders(inputs: LoadInputs, count: int = 10) -> DataFrame:
     """Per protocol and run, the largest holders of its marker token; 0 dollars without a quote."""
-    inputs.decode(HOLDERS, PRICES)
+    inputs.prepare(HOLDERS, PRICES)
     holders = distinct_holders(inputs.listings.where("quantity IS NOT NULL"))
     largest = top_per_key(
         holders, ["unit", "fetched_at"], [F.desc("quantity"), "address"], count, "holder_rank"
@@ -43,11 +42,8 @@ def load_top_wallets(
     inputs: LoadInputs, warehouse: Warehouse, as_of: datetime, retention_days: int = 0
 ) -> LoadReport:
     """Store each run's ten largest holders. Later runs of a day add wallets but change none."""
-    wallets, _ = side_by_side(
-        warehouse.spark,
-        lambda: largest_holders(inputs).withColumn("data_source", F.lit(labels.ON_CHAIN)),
-        lambda: seed_dimensions(warehouse, inputs.protocols, inputs.tokens),
-    )
+    inputs.prepare(HOLDERS, PRICES, seed=warehouse)
+    wallets = largest_holders(inputs).withColumn("data_source", F.lit(labels.ON_CHAIN))
     report, _ = side_by_side(
         warehouse.spark,
         lambda: insert_facts(warehouse, FACT_WALLET, wallets, "top_wallets_load"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.payloads import is_json, with_json
+from tidebook.functions.statistics import distinct_estimate, distinct_sketch
 from tidebook.operators.keyed import broadcast_if_small, settings_array
 from tidebook.session import checkpointed, side_by_side, staged
 from tidebook.sources.responses import (
@@ -111,7 +112,7 @@ def frequent_targets(responses: DataFrame, share: float = 0.001) -> DataFrame:
     only the candidates' ids are then told apart, as bitmaps, to count their calls exactly.
     """
     target = ["source_name", "request_key"]
-    distinct_ids = F.hll_sketch_estimate(F.hll_sketch_agg("response_id", 14))
+    distinct_ids = distinct_estimate(distinct_sketch("response_id"))
     (total,), row_counts = side_by_side(
         responses.sparkSession,
         responses.agg(distinct_ids).first,

@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.amounts import PRICE
 from tidebook.functions.dates import month_id, utc_day
-from tidebook.plans.prices import tracked_ticks, upsert_daily_prices
+from tidebook.plans.prices import as_ticks, upsert_daily_prices
 from tidebook.risk.alerts import price_breaches
 from tidebook.session import checkpointed
 from tidebook.sources.inputs import INPUT_SCHEMAS
-from tidebook.sources.responses import PRICES, answered, decode_requests
+from tidebook.sources.responses import PRICES, answered, decode_requests, price_quotes
 from tidebook.sources.tokens import tracked
 from tidebook.streaming.runner import StreamJob
 from tidebook.warehouse import Warehouse
 from tidebook.warehouse.dimensions import seed_dimensions
-from tidebook.warehouse.schema import BY_MONTH, TableSpec
 from tidebook.warehouse.history import import_ticks
+from tidebook.warehouse.schema import BY_MONTH, TableSpec
 from tidebook.warehouse.writes import insert_first_wins, periods_of
 
 # The runs whose answer is in the raw log, even if it quoted nothing.
@@ -87,7 +87,7 @@ def raw_price_log(warehouse: Warehouse, tokens: DataFrame) -> StreamJob:
         if months := periods_of(answers, LOGGED_RUNS):
             unlogged = answers.join(logged_runs.read(months), "fetched_at", "left_anti")
             # The log comes first: it skips ticks that it has, so a stop in between loses nothing.
-            import_ticks(warehouse, tracked_ticks(unlogged, tokens))
+            import_ticks(warehouse, as_ticks(tracked(price_quotes(unlogged), tokens)))
             logged_runs.append(unlogged)
 
     def price_responses(responses: DataFrame) -> DataFrame:

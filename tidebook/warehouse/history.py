@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.functions.dates import day_of, midnight, time_id
+from tidebook.functions.dates import day_of, midnight, time_id, utc_day
 from tidebook.session import checkpointed
-from tidebook.warehouse.dimensions import add_days, resolve_dates, stored_assets, stored_protocols
+from tidebook.warehouse.dimensions import add_days, stored_assets, stored_protocols
 from tidebook.warehouse.schema import (
     DIM_ASSET,
     DIM_DATE,
@@ -52,8 +52,10 @@ def import_snapshots(warehouse: Warehouse, spec: TableSpec, snapshots: DataFrame
 
 def import_ticks(warehouse: Warehouse, ticks: DataFrame) -> None:
     """Append ticks to the raw price log. Equal ticks are all kept, but no tick id twice."""
-    log = resolve_dates(warehouse, ticks.withColumnRenamed("tick_id", "seq"))
-    insert_missing(warehouse.table(RAW_PRICES), log)
+    log = ticks.withColumnRenamed("tick_id", "seq").withColumn("time_id", time_id(utc_day("observed_at")))
+    days = checkpointed(log.select("time_id").distinct())
+    add_days(warehouse, days.select(day_of()))
+    insert_missing(warehouse.table(RAW_PRICES), log, periods_of(days, RAW_PRICES))
 
 
 def as_snapshots(facts: DataFrame) -> DataFrame:

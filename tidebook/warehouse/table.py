@@ -13,6 +13,7 @@ removed only by the run that wrote them; `retired_folders` lists the others for
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections import Counter
 from collections.abc import Collection
@@ -42,6 +43,8 @@ class Table:
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
+        # Held by steps of one run that decide what to write from what the table has.
+        self.lock = threading.Lock()
         self._folder = Folder(spark, f"{location.rstrip('/')}/{spec.name}")
         self._written_here: set[str] = set()
 

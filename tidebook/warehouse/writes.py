@@ -52,10 +52,13 @@ def insert_missing(
 
 
 def insert_first_wins(
-    table: Table, rows: DataFrame, order: Sequence[str] = OBSERVATION_ORDER
+    table: Table,
+    rows: DataFrame,
+    periods: Collection[int] | None = None,
+    order: Sequence[str] = OBSERVATION_ORDER,
 ) -> None:
     """Stored rows stay, and each new key takes its first row in `order`."""
-    insert_missing(table, first_per_key(rows, table.spec.key, order))
+    insert_missing(table, first_per_key(rows, table.spec.key, order), periods)
 
 
 def upsert_last_wins(
