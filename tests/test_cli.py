@@ -37,7 +37,8 @@ def test_from_captured_files_to_served_results(spark, run, tmp_path):
     frame(spark, "api_responses", with_ids(captured)).write.options(**EXACT_JSON).json(f"{tmp_path}/captured")
     run("init {wh} {in}")
     run("ingest-files --folder {tmp}/captured {wh}")
-    printed = run("load {in} {wh} --as-of 2025-07-10 --landed-since 2025-07-09 --only overall_tvl_load risk_metrics_load")
+    load = "load {in} {wh} --as-of 2025-07-10 --landed-since 2025-07-09"
+    printed = run(f"{load} --only overall_tvl_load risk_metrics_load")
     assert [json.loads(line)["keys"] for line in printed.splitlines()] == [2, 2]
 
     run("tvl-series t% {wh} --output {tmp}/series")
@@ -54,7 +55,7 @@ def test_maintenance_commands(run):
     assert json.loads(run(f"{prune} --protocol Other")) == {"rows_deleted": 0}
     assert json.loads(run(f"{prune} --protocol Tarn")) == {"rows_deleted": 1}
     assert json.loads(run("trim-price-log {wh} --as-of 2025-07-10 --days 7")) == {"rows_deleted": 1}
-    assert [path.split("/")[-3] for path in run("retired {wh}").split()] == ["fact_tvl", "raw_prices"]
+    assert [path.split("/")[-2] for path in run("retired {wh}").split()] == ["fact_tvl", "raw_prices"]
 
 
 def test_a_streams_own_table_can_be_queried(spark, run, tmp_path):

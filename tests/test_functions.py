@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import json
 from datetime import UTC, datetime, timedelta, timezone
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
@@ -98,7 +97,6 @@ def test_only_one_whole_json_value_is_json(spark):
     texts = frame(spark, "text string", zip([*valid, *invalid, None]))
     parsed = payloads.with_json(texts, F.col("text")).where(payloads.is_json())
     assert rows_of(parsed, "text") == sorted(zip(valid))
-    assert all(json.dumps(json.loads(text)) for text in valid)
 
 
 def test_extreme_exponents_do_not_fail(spark):

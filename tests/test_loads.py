@@ -35,12 +35,13 @@ def outputs(*amounts_per_output):
     ]
 
 
+VAULT = outputs({"lovelace": 2_000_000, "debt": 5}, {"lovelace": 6_000_000, "tok": 7})
 RESPONSES = [
     response("prices", "usd", FIRST, {"coin": {"usd": 0.5}, "dollar": {"usd": 2}, "stray": {"usd": 9}}),
     response("prices", "usd", SECOND, {"coin": {"usd": 0.55}}),
     response("holders", "debt", FIRST, [{"address": "vault", "quantity": "500"}]),
     response("holders", "debt", SECOND, [{"address": a, "quantity": "900"} for a in ("vault", "late")]),
-    response("utxos", "vault", FIRST, outputs({"lovelace": 2_000_000, "debt": 5}, {"lovelace": 6_000_000, "tok": 7})),
+    response("utxos", "vault", FIRST, VAULT),
     response("utxos", "vault", SECOND, outputs({"lovelace": 90_000_000})),
     response("pools", "Velm", FIRST, {"data": [{"poolAddress": "pool"}, {"poolAddress": "pool"}]}),
     response("utxos", "pool", FIRST, outputs({"debt": 150})),
@@ -86,7 +87,8 @@ def test_every_tracked_quote_is_logged_and_the_latest_is_the_days_price(loaded):
 
 
 def test_later_runs_add_wallets_but_change_none(loaded):
-    assert rows_of(loaded.read("fact_wallet"), "wallet_address", "balance_usd") == [("late", 0), ("vault", 10)]
+    balances = rows_of(loaded.read("fact_wallet"), "wallet_address", "balance_usd")
+    assert balances == [("late", 0), ("vault", 10)]
 
 
 def test_a_bad_rate_is_set_aside_alone_and_a_later_one_fills_its_place(loaded):

@@ -102,7 +102,8 @@ def test_a_series_that_never_moved_is_forecast_to_stay(spark):
 
 
 def test_exits_are_ranked_above_stays(spark, input_dir):
-    rows = rows_of(queries.wallet_exit_prediction(spark, input_dir), "snapshot_id", "exited", "exit_probability")
+    predictions = queries.wallet_exit_prediction(spark, input_dir)
+    rows = rows_of(predictions, "snapshot_id", "exited", "exit_probability")
     labels = connect(input_dir).sql("""
         SELECT snapshot_id,
             max(snapshot_date) OVER (PARTITION BY protocol_id, asset_id, wallet_address) < snapshot_date + 7
@@ -155,22 +156,25 @@ def test_a_broken_link_between_signals_scores_above_a_shared_move(spark):
     history = [(move + random.gauss(0, 0.005), move) for move in moves]
     days = [*history, (-0.12, -0.12), (-0.12, 0.12), (None, 0.01)]
     rows = [("Tarn", FORECAST_FROM + timedelta(days=n - 60), *signals) for n, signals in enumerate(days)]
+    rows.append(("Without a past", FORECAST_FROM, 9.0))
     columns = ", ".join(f"{name} double" for name in anomalies.SIGNALS)
-    signals = frame(spark, f"protocol_name string, snapshot_date date, {columns}", [*rows, ("New", FORECAST_FROM, 9.0)])
+    signals = frame(spark, f"protocol_name string, snapshot_date date, {columns}", rows)
 
     scored = anomalies.score_days(signals, FORECAST_FROM).where("NOT is_training")
-    together, apart, quiet = (row[1] for row in rows_of(scored, "snapshot_date", "anomaly_score"))
-    assert quiet < together < anomalies.ANOMALY_SCORE < apart
+    scores = rows_of(scored, "protocol_name", "snapshot_date", "anomaly_score")
+    together, apart, quiet, newcomer = (row[-1] for row in scores)
+    assert quiet < together < anomalies.ANOMALY_SCORE < apart < newcomer
 
 
 def test_a_drained_protocol_is_flagged_and_most_held_out_days_are_not(spark, large_sample_dir):
     names = ("protocols", "tokens", "tvl_snapshots", "wallet_snapshots", "price_ticks", "lending_rates")
     tables = read_inputs(spark, large_sample_dir, *names)
     exploit = (F.col("protocol_id") == 3) & (F.col("snapshot_date") == CHANGED_FROM)
-    tables[2] = tables[2].withColumn("tvl_usd", F.when(exploit, F.col("tvl_usd") / 20).otherwise(F.col("tvl_usd")))
+    tables[2] = tables[2].withColumn("tvl_usd", F.col("tvl_usd") / F.when(exploit, 20).otherwise(1))
 
     scored = anomalies.score_days(anomalies.daily_signals(*tables), FORECAST_FROM)
-    held_out = scored.where("NOT is_training").join(tables[0], "protocol_name").withColumn("hit", exploit).toPandas()
+    held_out = scored.where("NOT is_training").join(tables[0], "protocol_name")
+    held_out = held_out.withColumn("hit", exploit).toPandas()
     (drained,) = held_out[held_out["hit"]].itertuples()
     assert (drained.is_anomaly, drained.main_signal) == (True, "tvl")
     assert drained.main_signal_change < -0.9

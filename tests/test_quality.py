@@ -11,7 +11,8 @@ RUN = "2025-07-10 09:00"
 
 
 def test_every_distinct_row_is_accepted_or_quarantined(spark, warehouse, tmp_path):
-    rows = with_ids([("Lend", None, "😀" * 255, "99.99999999", -1, RUN), (None, None, "p" * 256, -100, None, RUN)])
+    at_the_limits = ("Lend", None, "😀" * 255, "99.99999999", -1, RUN)
+    rows = with_ids([at_the_limits, (None, None, "p" * 256, -100, None, RUN)])
     rates = frame(spark, "lending_rates", rows * 2)
     integrity.screen_incoming(warehouse, "lending_rates", rates, str(tmp_path / "accepted"))
 
@@ -44,7 +45,8 @@ def test_unusable_responses_are_quarantined_with_their_outcome(spark, warehouse)
 
 def test_a_gap_is_strictly_longer_than_a_day(spark):
     times = ["2025-07-01", "2025-07-02", "2025-07-03 00:00:00.000001"]
-    ticks = frame(spark, "price_ticks", with_ids([*(("coin", 1, t) for t in times), ("coin", 0, "2025-07-09")]))
+    outage = ("coin", 0, "2025-07-09")
+    ticks = frame(spark, "price_ticks", with_ids([*(("coin", 1, time) for time in times), outage]))
     tokens = frame(spark, "tokens", [(1, "ADA", None, None, 6, "coin"), (2, "X", None, None, 6, "dead")])
     assert rows_of(plausibility.feed_gaps(ticks, tokens)) == [
         ("coin", at(times[1]), at(times[2]), False),
@@ -55,6 +57,7 @@ def test_a_gap_is_strictly_longer_than_a_day(spark):
 
 def test_totals_agree_up_to_exactly_five_percent(spark):
     details = {1: "105", 2: "105.00000001", 3: "95", 4: "94.99999999"}
-    rows = [(p, None, "2025-07-10", a, usd) for p in details for a, usd in (("Overall", 100), (None, details[p]))]
+    rows = [(protocol, None, "2025-07-10", "Overall", 100) for protocol in details]
+    rows += [(protocol, None, "2025-07-10", None, usd) for protocol, usd in details.items()]
     result = plausibility.reconcile_tvl(frame(spark, "tvl_snapshots", with_ids(rows)))
     assert [verdict for _, verdict in rows_of(result, "protocol_id", "verdict")] == ["agrees", "differs"] * 2

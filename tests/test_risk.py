@@ -72,12 +72,15 @@ def test_a_backfill_fills_only_what_is_missing_and_sets_aside_what_does_not_fit(
 def scores_until(spark, last_day):
     days = range(1, last_day + 1)
     polls = [(f"2025-07-{d:02}", name, risky) for d in days for name, risky in (("Calm", 0), ("Wild", 1))]
+    balances = [(p, d, n, n ** (p**2)) for d in days for p in (1, 2) for n in range(9)]
+    rates = [(name, None, "pool", 0, 0.125 + risky / 2, time) for time, name, risky in polls]
+    audits = [(name.upper(), "audit_score", 90 - 60 * risky, time) for time, name, risky in polls]
     indicators = score.risk_indicators(
         frame(spark, "protocols", [(1, "Calm"), (2, "Wild"), (3, "Gone"), (4, "Unheard")]),
         tvl_rows(spark, [row for d in days for row in ((1, d, "a", 1000), (2, d, "a", 9000 // d))]),
-        wallet_rows(spark, [(3, 1, 0, 1)] + [(p, d, n, n ** (p**2)) for d in days for p in (1, 2) for n in range(9)]),
-        frame(spark, "lending_rates", with_ids((n, None, "pool", 0, 0.125 + r / 2, t) for t, n, r in polls)),
-        frame(spark, "risk_readings", with_ids((n.upper(), "audit_score", 90 - 60 * r, t) for t, n, r in polls)),
+        wallet_rows(spark, [(3, 1, 0, 1), *balances]),
+        frame(spark, "lending_rates", with_ids(rates)),
+        frame(spark, "risk_readings", with_ids(audits)),
     )
     return {(row.protocol_name, row.snapshot_date): row for row in score.risk_scores(indicators).collect()}
 

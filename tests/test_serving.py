@@ -29,7 +29,7 @@ def test_series_are_written_in_order_across_files(spark, tmp_path, many_partitio
 
 
 def test_the_newest_row_can_be_asked_for_by_pattern(spark):
-    rows = [(p, 1, "2025-07-10", None, 1, None, f"2025-07-10 0{hour}:00") for p in (1, 3) for hour in (2, 2, 1)]
+    rows = [(p, 1, "2025-07-10", None, 1, None, f"2025-07-10 0{h}:00") for p in (1, 3) for h in (2, 2, 1)]
     snapshots = frame(spark, "tvl_snapshots", with_ids(rows))
     newest = endpoints.newest_tvl(snapshots, frame(spark, "protocols", PROTOCOLS), "v_LM")
     assert rows_of(newest, "protocol_name", "snapshot_id") == [("Velm", 4)]

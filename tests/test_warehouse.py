@@ -54,7 +54,8 @@ def test_a_later_run_resets_tables_but_leaves_earlier_files_to_the_operator(spar
 
     table = Warehouse.create(spark, warehouse.location, reset=True).table("fact_tvl")
     assert table.read().isEmpty()
-    assert [Path(path).name for path in table.retired_folders()] == ["time_id=20250701"]
+    (retired,) = table.retired_folders()
+    assert (Path(retired) / "time_id=20250701").is_dir()
     assert days_on_disk(table) == ["time_id=20250701"]
 
 
@@ -65,7 +66,7 @@ def test_the_slower_of_two_writers_fails(spark, warehouse):
     store_tvl(spark, warehouse, (1, "2025-07-02"))
     warehouse.table("fact_tvl").remove_own_retired()
     with pytest.raises(FileExistsError):
-        slow._publish(outdated)
+        slow.append(slow.read(), based_on=outdated)
     assert slow.read().count() == 2
 
 
@@ -76,10 +77,14 @@ def test_compaction_merges_pieces_and_keeps_rows(spark, warehouse):
     before = rows_of(table.read())
     table.compact()
     assert (len(table.version().folders), rows_of(table.read())) == (2, before)
+    retired = table.retired_folders()
+    assert len(retired) == 2
+    assert not any(folder in file for folder in retired for file in table.read().inputFiles())
 
 
 def test_the_calendar_skips_stored_days_and_reversed_ranges(warehouse):
-    for start, end in [("2024-02-28", "2024-03-01"), ("2024-01-01", "2024-12-31"), ("2026-02-01", "2026-01-01")]:
+    ranges = [("2024-02-28", "2024-03-01"), ("2024-01-01", "2024-12-31"), ("2026-02-01", "2026-01-01")]
+    for start, end in ranges:
         dimensions.fill_calendar(warehouse, day(start), day(end))
     days = rows_of(warehouse.read("dim_date"), "date")
     assert len(days) == len(set(days)) == 366
@@ -87,8 +92,8 @@ def test_the_calendar_skips_stored_days_and_reversed_ranges(warehouse):
 
 def test_new_protocols_are_numbered_by_name_and_stored_ones_never_change(spark, warehouse):
     seed(spark, warehouse)
-    rows = [("Tarn", "Other", AS_OF, 1), ("Zed", None, AS_OF, 2), ("Zed", "DEX", AS_OF, 3), ("Ash", "CDP", AS_OF, 4)]
-    incoming = frame(spark, "protocol_name string, protocol_segment string, observed_at timestamp, seq int", rows)
+    rows = with_ids([("Tarn", "Other"), ("Zed", None), ("Zed", "DEX"), ("Ash", "CDP")])
+    incoming = frame(spark, "tvl_observations", rows).withColumnRenamed("observation_id", "seq")
     for _ in range(2):
         dimensions.protocol_ids(warehouse, incoming)
         stored = rows_of(warehouse.read("dim_protocol").drop("chain"))
@@ -105,14 +110,16 @@ def test_settings_added_later_do_not_take_an_assigned_id(spark, warehouse):
 def test_a_unit_named_like_a_symbol_is_not_that_asset_unless_asked(spark, warehouse):
     seed(spark, warehouse)
     units = frame(spark, "unit string", [("ADA",), ("lovelace",)])
-    assert rows_of(dimensions.unit_ids(warehouse, units, accept_symbols=True)) == [("ADA", 1), ("lovelace", 1)]
+    lenient = dimensions.unit_ids(warehouse, units, accept_symbols=True)
+    assert rows_of(lenient) == [("ADA", 1), ("lovelace", 1)]
     assert rows_of(dimensions.unit_ids(warehouse, units)) == [("ADA", 2), ("lovelace", 1)]
 
 
 def test_a_new_member_does_not_adopt_orphaned_history(spark, warehouse):
     seed(spark, warehouse)
     store_tvl(spark, warehouse, (3, "2025-07-10"))
-    merge_observations(warehouse, frame(spark, "tvl_observations", [(7, "New", None, "ADA", "addr", 5, None, AS_OF)]))
+    newcomer = (7, "New", None, "ADA", "addr", 5, None, AS_OF)
+    merge_observations(warehouse, frame(spark, "tvl_observations", [newcomer]))
     facts = history.named_facts(warehouse, schema.FACT_TVL)
     assert rows_of(facts, "protocol_name", "tvl_usd") == [(None, 1), ("New", 5)]
 
@@ -131,7 +138,8 @@ def test_stored_rows_stay_and_bad_rows_are_set_aside_whole(spark, warehouse):
     ((record, violations),) = rows_of(warehouse.read("quarantine"), "record", "violations")
     record = json.loads(record, parse_float=Decimal)
     assert (record["tvl_usd"], record["observed_at"]) == (Decimal("1e-8"), "2025-07-10T09:00:00.000001Z")
-    assert [tuple(found.values()) for found in violations] == [("protocol_name", "missing"), ("address", "too_long")]
+    reasons = [tuple(found.values()) for found in violations]
+    assert reasons == [("protocol_name", "missing"), ("address", "too_long")]
 
 
 def test_the_latest_tick_wins_and_other_days_are_not_rewritten(spark, warehouse):

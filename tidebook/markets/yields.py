@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.amounts import PRICE
 from tidebook.functions.dates import utc_day
-from tidebook.operators.keyed import first_per_key
+from tidebook.operators.keyed import first_per_key, lookup
 from tidebook.operators.ranking import rank_values
 from tidebook.session import staged
 
@@ -31,19 +31,17 @@ def rank_pools(rates: DataFrame) -> DataFrame:
     market = ["asset_symbol", "snapshot_date"]
     usable = rates.dropna(subset=POOL).where(f"abs(supply_apy) < {APY_LIMIT}")
     daily = staged(first_rates_of_day(usable, POOL))
-    best = daily.groupBy(*market).agg(F.max("supply_apy").alias("best_apy"))
+    best = lookup(daily.groupBy(*market).agg(F.max("supply_apy").alias("best_apy")))
+    ranks = lookup(rank_values(daily, market, "supply_apy").join(best, market))
     spread = f"if(abs(borrow_apy) < {APY_LIMIT}, borrow_apy - supply_apy, NULL)"
-    return (
-        daily.join(rank_values(daily, market, "supply_apy").join(best, market), [*market, "supply_apy"])
-        .selectExpr(
-            *market,
-            "protocol_name",
-            "pool_name",
-            "supply_apy",
-            f"CAST({spread} AS {PRICE}) AS borrow_spread",
-            "int(above + 1) AS supply_rank",
-            f"CAST(best_apy - supply_apy AS {PRICE}) AS gap_to_best",
-        )
+    return daily.join(ranks, [*market, "supply_apy"]).selectExpr(
+        *market,
+        "protocol_name",
+        "pool_name",
+        "supply_apy",
+        f"CAST({spread} AS {PRICE}) AS borrow_spread",
+        "int(above + 1) AS supply_rank",
+        f"CAST(best_apy - supply_apy AS {PRICE}) AS gap_to_best",
     )
 
 

@@ -2,8 +2,10 @@
 
 Each signal is the logarithm of a daily figure over its median of the week before. Per protocol, the
 training days give every signal a robust centre and spread, and the signals a correlation matrix. A
-day's score is its Mahalanobis distance per signal present, so it is about 1 on a normal day. TVL
-that falls while the token's price holds can thus stand out even where neither move does alone.
+protocol with few training days leans on the spreads of all protocols, so new ones are scored too.
+
+A day's score is its Mahalanobis distance per signal present, so it is about 1 on a normal day. TVL that
+falls while the token's price holds can thus stand out even where neither move does alone.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from tidebook.holders.concentration import wallet_sums
 from tidebook.markets.prices import daily_closes
 from tidebook.markets.yields import first_rates_of_day
 from tidebook.operators.keyed import union_all
-from tidebook.session import ship_by_value
+from tidebook.session import checkpointed, ship_by_value
 from tidebook.sources.tokens import token_of_unit
 from tidebook.trends.totals import PROTOCOL_DAY, daily_totals
 
@@ -30,7 +32,11 @@ ship_by_value(__name__)
 
 SIGNALS = ["tvl", "price", "supply_apy", "wallet_usd", "wallet_count"]
 ANOMALY_SCORE = 4.0
-MIN_TRAINING_DAYS = 7
+
+# What holds for all protocols weighs as much as this many of a protocol's own days. Without any
+# training data, a signal is expected to move by about a tenth.
+PRIOR_DAYS = 5
+DEFAULT_SPREAD = 0.1
 
 # A figure that drops to nothing counts as a fall to this share of its usual level.
 COLLAPSE_RATIO = 1e-3
@@ -96,32 +102,34 @@ def daily_signals(
 
 
 def score_days(signals: DataFrame, train_before: date) -> DataFrame:
-    """Score every day of each protocol that has enough training days for at least one signal.
+    """Score every day of every protocol, by a model of the days before `train_before`.
 
     `main_signal` is the one furthest from normal, and `main_signal_change` its relative change.
     A protocol's model is fitted in one task, on one row per day.
     """
+    days = checkpointed(signals.withColumn("is_training", F.col("snapshot_date") < train_before))
+    spreads = [F.percentile_approx(F.abs(name), _SPREAD_QUANTILE) / _SPREAD_DEVIATIONS for name in SIGNALS]
+    learned = days.where("is_training").agg(*spreads).first()
+    common_spread = pd.Series(tuple(learned), SIGNALS, dtype=float).fillna(DEFAULT_SPREAD)
     return (
-        signals.withColumn("is_training", F.col("snapshot_date") < train_before)
-        .groupBy("protocol_name")
-        .applyInPandas(_score_protocol, _SCORE_SCHEMA)
+        days.groupBy("protocol_name")
+        .applyInPandas(lambda protocol_days: _score_protocol(protocol_days, common_spread), _SCORE_SCHEMA)
         .withColumn("is_anomaly", F.col("anomaly_score") > ANOMALY_SCORE)
     )
 
 
-def _score_protocol(days: pd.DataFrame) -> pd.DataFrame:
+def _score_protocol(days: pd.DataFrame, common_spread: pd.Series) -> pd.DataFrame:
     days = days.sort_values("snapshot_date")
-    training = days.loc[days["is_training"], SIGNALS].dropna(axis=1, thresh=MIN_TRAINING_DAYS)
-    if training.empty:
-        return pd.DataFrame()
-    centre = training.median()
-    spread = (training - centre).abs().quantile(_SPREAD_QUANTILE) / _SPREAD_DEVIATIONS
-    deviations = (days[training.columns] - centre) / spread.clip(lower=MIN_SPREAD)
+    training = days.loc[days["is_training"], SIGNALS]
+    trust = training.count() / (training.count() + PRIOR_DAYS)
+    centre = (trust * training.median()).fillna(0.0)
+    own_spread = (training - centre).abs().quantile(_SPREAD_QUANTILE) / _SPREAD_DEVIATIONS
+    spread = (trust * own_spread).fillna(0.0) + (1 - trust) * common_spread
+    deviations = (days[SIGNALS] - centre) / spread.clip(lower=MIN_SPREAD)
     correlation = _robust_correlation(deviations[days["is_training"]])
 
-    deviations = deviations.dropna(how="all")
     main_signal = deviations.abs().idxmax(axis=1)
-    return days.loc[deviations.index, ["protocol_name", "snapshot_date", "is_training"]].assign(
+    return days[["protocol_name", "snapshot_date", "is_training"]].assign(
         signals=deviations.count(axis=1),
         anomaly_score=[_distance(day, correlation) for day in deviations.to_numpy()],
         main_signal=main_signal,

@@ -7,7 +7,7 @@ logarithms, learns how far to pull and what each weekday adds.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
@@ -15,9 +15,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidebook.functions.dates import utc_day
 from tidebook.functions.names import OVERALL_ADDRESS
 from tidebook.functions.statistics import array_median, clamp
-from tidebook.markets.yields import first_rates_of_day
 from tidebook.session import staged
 
 MEDIAN_LENGTHS = (3, 7, 28)
@@ -40,10 +40,8 @@ def forecast_positions(snapshots: DataFrame, forecast_from: date) -> DataFrame:
         .where("actual > 0")
         .withColumn("follows_odd_day", F.lag("rows").over(earlier) != usual_rows)
     )
-    extra = {
-        "odd_day_pull": F.expr("if(follows_odd_day, pull_7, 0D)"),
-        **{f"weekday_{day}": F.expr(f"double(weekday(snapshot_date) = {day})") for day in range(7)},
-    }
+    weekdays = [F.expr(f"double(weekday(snapshot_date) = {day})") for day in range(7)]
+    extra = [F.expr("if(follows_odd_day, pull_7, 0D)"), *weekdays]
     return forecast_next_day(series, position, forecast_from, extra).withColumnsRenamed(
         {name: f"{name}_usd" for name in ("previous", "actual", "forecast")}
     )
@@ -53,9 +51,17 @@ def forecast_supply_rates(lending_rates: DataFrame, forecast_from: date) -> Data
     """The forecast supply yield of each pool, for every day that follows one with a rate."""
     pool = ["protocol_name", "pool_name"]
     plausible = lending_rates.dropna(subset=pool).where("supply_apy > 0 AND supply_apy < 1")
-    series = first_rates_of_day(plausible, pool).withColumnRenamed("supply_apy", "actual")
+    # Yesterday's later polls are fresher than its first. Their midrange ignores redeliveries.
+    series = (
+        plausible.groupBy(*pool, utc_day("observed_at").alias("snapshot_date"))
+        .agg(
+            F.expr("min_by(supply_apy, struct(observed_at, rate_id)) AS actual"),
+            F.expr("(ln(min(supply_apy)) + ln(max(supply_apy))) / 2 AS midrange"),
+        )
+        .withColumn("midrange", F.lag("midrange").over(Window.partitionBy(*pool).orderBy("snapshot_date")))
+    )
     return (
-        forecast_next_day(series, pool, forecast_from)
+        forecast_next_day(series, pool, forecast_from, [F.expr("midrange - ln(previous)")])
         .withColumn("forecast", clamp(F.col("forecast"), 1e-8, 1 - 1e-8))
         .withColumnsRenamed({name: f"{name}_apy" for name in ("previous", "actual", "forecast")})
     )
@@ -65,20 +71,19 @@ def forecast_next_day(
     series: DataFrame,
     key: Sequence[str],
     forecast_from: date,
-    extra_features: Mapping[str, Column] | None = None,
+    extra_features: Sequence[Column] = (),
 ) -> DataFrame:
     """Learn from the days before `forecast_from`, and forecast each later day from those before it.
 
     `series` has one positive `actual` per key and `snapshot_date`. The result has `previous`,
-    `actual` and `forecast`. With too little to learn from, the forecast goes half way to the median
-    of the last seven values.
+    `actual` and `forecast`. Extra features may use `previous` and `pull_<n>`, the logarithm of the last
+    n values' median over it. With too little to learn from, the forecast follows half of `pull_7`.
     """
     earlier = Window.partitionBy(*key).orderBy("snapshot_date")
     pulls = {
         f"pull_{length}": array_median(F.col(f"last_{length}")) - F.log("previous")
         for length in MEDIAN_LENGTHS
     }
-    extra_features = dict(extra_features or {})
     examples = staged(
         series.withColumns(
             {
@@ -97,7 +102,7 @@ def forecast_next_day(
             "snapshot_date",
             "previous",
             "actual",
-            F.array(*pulls, *extra_features.values()).alias("features"),
+            F.array(*pulls, *extra_features).alias("features"),
         )
     ).withColumn("label", F.expr("ln(actual) - ln(previous)"))
 

@@ -1,4 +1,4 @@
-"""Picking rows per key, and joins on keys that may be null."""
+"""Picking rows per key, and joining on keys that may be null or very frequent."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidebook.session import checkpointed
+
 BROADCAST_ROW_LIMIT = 200_000
 
 
@@ -56,6 +58,16 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= BROADCAST_ROW_LIMIT else rows
 
 
+def lookup(summary: DataFrame) -> DataFrame:
+    """Compute a per-group summary once, ready to be joined back to the rows of its groups.
+
+    It is broadcast if it is small. If not, both sides of the join get a shuffle of their own. That
+    lets Spark split a hot key, which it cannot do when joining straight onto an aggregation.
+    """
+    summary = checkpointed(summary)
+    return broadcast_if_small(summary, summary.count())
+
+
 def settings_array(settings: DataFrame) -> Column:
     """The rows of a hand-kept settings table as one array value, for use in row expressions.
 

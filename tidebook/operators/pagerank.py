@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,10 +10,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.session import checkpointed, staged
+from tidebook.operators.keyed import broadcast_if_small
+from tidebook.session import staged
 
 DAMPING = 0.85
-DIRECT_HUB_LIMIT = 256
+DIRECT_HUB_LIMIT = 512
 
 
 def hub_pagerank(
@@ -51,13 +53,14 @@ def _solve(links: DataFrame, hubs: DataFrame, damping: float) -> DataFrame:
     def fold_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         through, shares, members = np.zeros((size, size)), np.zeros(size), 0
         for batch in batches:
-            weights = np.zeros((len(batch), size))
             member = np.repeat(np.arange(len(batch)), batch["hubs"].map(len))
-            hub = np.searchsorted(hub_ids, np.concatenate(batch["hubs"].to_numpy()))
+            present, hub = np.unique(np.concatenate(batch["hubs"].to_numpy()), return_inverse=True)
+            weights = np.zeros((len(batch), len(present)))
             weights[member, hub] = np.concatenate(batch["weights"].to_numpy())
             member_shares = weights / weights.sum(axis=1, keepdims=True)
-            through += member_shares.T @ weights
-            shares += member_shares.sum(axis=0)
+            places = np.searchsorted(hub_ids, present)
+            through[np.ix_(places, places)] += member_shares.T @ weights
+            shares[places] += member_shares.sum(axis=0)
             members += len(batch)
         sums = np.concatenate([through.ravel(), shares, [members]])
         yield pd.DataFrame({"cell": np.flatnonzero(sums), "amount": sums[sums != 0]})
@@ -97,23 +100,28 @@ def _iterate(
         )
     )
 
-    # The hubs' total score is known in advance, and starting from it removes the slowest error.
-    hub_total = teleport * (hub_count + damping * member_count) / (1 - damping**2)
-    scores = hubs.select("hub", F.lit(hub_total / hub_count).alias("score"))
+    # Links run both ways, so the error's eigenvalues are real and lie between 0 and damping^2. These
+    # are the best step and momentum for that range (Polyak's heavy ball), and save two steps in three.
+    root = math.sqrt(1 - damping**2)
+    step, momentum = 4 / (1 + root) ** 2, ((1 - root) / (1 + root)) ** 2
+    scores = hubs.withColumns({"score": F.lit(0.5 / hub_count), "change": F.lit(0.0)})
+    movement = F.expr("abs(received - score) + abs(change)")
     while True:
         member_scores = (
-            shares.join(scores, "hub")
+            shares.join(broadcast_if_small(scores, hub_count), "hub")
             .groupBy("member")
             .agg((teleport + damping * F.expr("sum(score * of_hub)")).alias("score"))
         )
-        updated = checkpointed(
+        received = (
             shares.join(member_scores, "member")
             .groupBy("hub")
-            .agg((teleport + damping * F.expr("sum(score * of_member)")).alias("score"))
+            .agg((teleport + damping * F.expr("sum(score * of_member)")).alias("received"))
         )
-        moving = updated.join(scores.withColumnRenamed("score", "before"), "hub").where(
-            F.expr("abs(score - before) / score") > tolerance
+        scores = staged(
+            scores.join(received, "hub")
+            .withColumn("change", step * F.expr("received - score") + momentum * F.col("change"))
+            .withColumn("unsettled", movement > tolerance * F.abs("score"))
+            .selectExpr(*hubs.columns, "score + change AS score", "change", "unsettled")
         )
-        if moving.isEmpty():
-            return hubs.join(updated, "hub")
-        scores = updated
+        if scores.where("unsettled").isEmpty():
+            return scores

@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidebook.operators.keyed import broadcast_if_small, join_null_safe
+from tidebook.operators.keyed import join_null_safe, lookup
 from tidebook.operators.slices import earlier_slices, slice_so_far, sliced, with_carry
-from tidebook.session import checkpointed
 
 
 def numbered(
@@ -27,8 +26,7 @@ def numbered(
         .select(*key, "_slice", (rows_before - F.col("_first_row") + 1).alias("_shift"))
     )
     if key:
-        shifts = checkpointed(shifts)
-        shifted = join_null_safe(slices, broadcast_if_small(shifts, shifts.count()), [*key, "_slice"], "left")
+        shifted = join_null_safe(slices, lookup(shifts), [*key, "_slice"], "left")
     else:
         shifted = with_carry(slices, shifts, key)
     return shifted.selectExpr(*rows.columns, f"_row + _shift AS {position}")

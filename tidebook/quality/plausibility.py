@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.amounts import exact_difference
 from tidebook.functions.dates import DAY_SECONDS, period_number, utc_day
-from tidebook.operators.keyed import broadcast_if_small, union_all
+from tidebook.operators.keyed import lookup, union_all
 from tidebook.operators.ranking import lower_quantile, rank_values
 from tidebook.session import checkpointed
 from tidebook.sources.tokens import tracked
@@ -55,7 +55,7 @@ def outlier_ticks(ticks: DataFrame, factor: int = 2, min_ticks: int = 3) -> Data
     """The ticks that are not positive, or off their feed's median of the day by over `factor`."""
     feed_day = ["feed_id", "price_date"]
     dated = ticks.withColumn("price_date", utc_day("observed_at"))
-    medians = checkpointed(
+    medians = lookup(
         rank_values(dated.where("price_usd > 0"), feed_day, "price_usd")
         .groupBy(*feed_day)
         .agg(lower_quantile("price_usd", 0.5).alias("median_usd"), F.sum("ties").alias("ticks"))
@@ -65,7 +65,7 @@ def outlier_ticks(ticks: DataFrame, factor: int = 2, min_ticks: int = 3) -> Data
                       WHEN price_usd > median_usd * {factor} THEN 'high'
                       WHEN price_usd * {factor} < median_usd THEN 'low' END AS reason"""
     return (
-        dated.join(broadcast_if_small(medians, medians.count()), feed_day, "left")
+        dated.join(medians, feed_day, "left")
         .selectExpr("tick_id", "feed_id", "observed_at", "price_usd", "median_usd", reason)
         .where("reason IS NOT NULL")
     )

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.payloads import is_json, with_json
 from tidebook.functions.statistics import distinct_estimate, distinct_sketch
-from tidebook.operators.keyed import broadcast_if_small, settings_array
-from tidebook.session import checkpointed, side_by_side, staged
+from tidebook.operators.keyed import lookup, settings_array
+from tidebook.session import staged
 from tidebook.sources.responses import (
     HTTP_OK,
     SOURCES,
@@ -56,7 +56,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         .where("good > 1")
     )
     outcome = "coalesce(fault, if(response_id > answer_id, 'superseded', 'answer')) AS outcome"
-    return checked.join(contested, request, "left").selectExpr(*responses.columns, outcome)
+    return checked.join(lookup(contested), request, "left").selectExpr(*responses.columns, outcome)
 
 
 def quarantine_responses(warehouse: Warehouse, classified: DataFrame) -> None:
@@ -94,7 +94,7 @@ def audit_listings(holder_requests: DataFrame) -> DataFrame:
         "request_key AS unit", "fetched_at", "page", "coalesce(array_size(payload), 0) AS entries"
     )
     return (
-        pages.join(listing_stops(holder_requests), listing)
+        pages.join(lookup(listing_stops(holder_requests)), listing)
         .groupBy(*listing, "stop_page", "stop_reason")
         .agg(
             F.expr("sum(if(page >= 1 AND page < stop_page, entries, 0)) AS entries_read"),
@@ -112,16 +112,11 @@ def frequent_targets(responses: DataFrame, share: float = 0.001) -> DataFrame:
     only the candidates' ids are then told apart, as bitmaps, to count their calls exactly.
     """
     target = ["source_name", "request_key"]
-    distinct_ids = distinct_estimate(distinct_sketch("response_id"))
-    (total,), row_counts = side_by_side(
-        responses.sparkSession,
-        responses.agg(distinct_ids).first,
-        lambda: checkpointed(responses.groupBy(*target).count()),
-    )
+    (total,) = responses.agg(distinct_estimate(distinct_sketch("response_id"))).first()
     threshold = 0.75 * share * total
-    candidates = row_counts.where(F.col("count") >= threshold)
+    candidates = responses.groupBy(*target).count().where(F.col("count") >= threshold)
     return (
-        responses.join(broadcast_if_small(candidates, candidates.count()), target, "left_semi")
+        responses.join(lookup(candidates), target, "left_semi")
         .groupBy(*target, F.expr("shiftright(response_id, 6) AS block"))
         .agg(F.expr("bit_count(bit_or(shiftleft(1L, int(response_id & 63)))) AS calls"))
         .groupBy(*target)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidebook.functions.amounts import guarded_percent
 from tidebook.functions.dates import days_between, in_trailing_days, utc_date
 from tidebook.functions.statistics import sample_stddev
-from tidebook.operators.keyed import top_per_key, union_all
+from tidebook.operators.keyed import lookup, top_per_key, union_all
 from tidebook.session import checkpointed, side_by_side
 from tidebook.trends.totals import PROTOCOL_DAY, daily_totals
 
@@ -117,7 +117,7 @@ def risk_metrics_by_day(protocols: DataFrame, snapshots: DataFrame, wallets: Dat
 def _latest_balances(wallets: DataFrame) -> DataFrame:
     latest = wallets.groupBy("protocol_id").agg(F.max("snapshot_date").alias("snapshot_date"))
     return (
-        wallets.join(latest, PROTOCOL_DAY)
+        wallets.join(lookup(latest), PROTOCOL_DAY)
         .groupBy("protocol_id", "wallet_address")
         .agg(F.sum("balance_usd").alias("balance_usd"))
     )

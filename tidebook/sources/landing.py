@@ -14,7 +14,7 @@ from tidebook.sources.inputs import INPUT_SCHEMAS
 from tidebook.sources.responses import SOURCES
 from tidebook.warehouse import Warehouse
 from tidebook.warehouse.schema import LANDING
-from tidebook.warehouse.writes import insert_first_wins, periods_of, quarantine
+from tidebook.warehouse.writes import extent_of, insert_first_wins, quarantine
 
 _REQUIRED = ("response_id", "source_name", "request_key", "page", "fetched_at", "status")
 
@@ -56,11 +56,11 @@ def ingest_response_files(warehouse: Warehouse, input_folder: str) -> None:
     responses = responses.withColumn(
         "source_group", F.when(has_decoder, F.col("source_name")).otherwise("other")
     )
-    days = periods_of(responses, LANDING)
+    extent = extent_of(responses, LANDING)
     broken = parsed.where("line IS NOT NULL").drop("response")
     side_by_side(
         warehouse.spark,
-        lambda: insert_first_wins(warehouse.table(LANDING), responses, days, ["fetched_at"]),
+        lambda: insert_first_wins(warehouse.table(LANDING), responses, extent, ["fetched_at"]),
         lambda: quarantine(warehouse, "response_file_ingest", broken, time=None),
     )
 

@@ -27,7 +27,7 @@ from tidebook.functions.payloads import (
     number_to_decimal,
     with_json,
 )
-from tidebook.operators.keyed import first_per_key
+from tidebook.operators.keyed import first_per_key, lookup
 
 HTTP_OK = 200
 QUOTE_CURRENCY = "usd"
@@ -195,7 +195,7 @@ def listing_entries(holder_requests: DataFrame) -> DataFrame:
     pages = (
         answered(holder_requests)
         .withColumnRenamed("request_key", "unit")
-        .join(listing_stops(holder_requests), ["unit", "fetched_at"])
+        .join(lookup(listing_stops(holder_requests)), ["unit", "fetched_at"])
         .where("page >= 1 AND page < stop_page")
     )
     page = ["unit", "fetched_at", "page", "response_id"]

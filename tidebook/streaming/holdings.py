@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidebook.functions.amounts import DOLLARS, PRICE, QUANTITY, WHOLE_NUMBER, parse_quantity
 from tidebook.functions.dates import month_id, time_id, utc_day
 from tidebook.functions.names import NATIVE_DECIMALS, NATIVE_UNIT
-from tidebook.operators.keyed import top_per_key
+from tidebook.operators.keyed import lookup, top_per_key
 from tidebook.plans.valuation import with_run_value
 from tidebook.session import checkpointed, side_by_side
 from tidebook.sources.responses import PRICES, UTXOS, answered, decode_requests, quoted_price
@@ -18,7 +18,7 @@ from tidebook.sources.tokens import token_of_unit
 from tidebook.streaming.runner import StreamJob
 from tidebook.warehouse import Warehouse
 from tidebook.warehouse.schema import BY_DAY, BY_MONTH, TableSpec
-from tidebook.warehouse.writes import insert_missing, periods_of, replace_keys
+from tidebook.warehouse.writes import extent_of, insert_missing, replace_keys
 
 # Each answered page of unspent outputs, with its native coins; null if it has none.
 NATIVE_PAGES = TableSpec(
@@ -115,7 +115,7 @@ def _store_collateral(warehouse: Warehouse, native_feed: str | None, responses:
 
     def store_first_answers(spec: TableSpec, answers: DataFrame) -> DataFrame:
         answers = checkpointed(answers.withColumns({"time_id": time_id(day), "month_id": month_id(day)}))
-        insert_missing(warehouse.table(spec), answers, periods_of(answers, spec))
+        insert_missing(warehouse.table(spec), answers, extent_of(answers, spec))
         return answers.select("fetched_at", "time_id")
 
     page_runs, quote_runs = side_by_side(
@@ -123,8 +123,8 @@ def _store_collateral(warehouse: Warehouse, native_feed: str | None, responses:
         lambda: store_first_answers(NATIVE_PAGES, _native_pages(responses)),
         lambda: store_first_answers(NATIVE_QUOTES, _native_quotes(responses, native_feed)),
     )
-    runs = page_runs.union(quote_runs).distinct()
-    days = set(periods_of(runs, NATIVE_PAGES)) & set(page_table.periods())
+    runs = lookup(page_runs.union(quote_runs).distinct())
+    days = set(extent_of(runs, NATIVE_PAGES).periods) & set(page_table.periods())
     if not days:
         return
 
@@ -139,7 +139,7 @@ def _store_collateral(warehouse: Warehouse, native_feed: str | None, responses:
     )
     quotes = quote_table.read({day_key // 100 for day_key in days})
     quotes = quotes.withColumns({**native, "decimals": F.lit(NATIVE_DECIMALS)})
-    replace_keys(warehouse.table(COLLATERAL_VALUES), with_run_value(holdings, quotes), days)
+    replace_keys(warehouse.table(COLLATERAL_VALUES), with_run_value(holdings, quotes))
 
 
 def _native_pages(responses: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tidebook.sources.responses import HTTP_OK
 from tidebook.streaming.runner import StreamJob
 from tidebook.warehouse import Warehouse
 from tidebook.warehouse.schema import BY_DAY, BY_MONTH, TableSpec
-from tidebook.warehouse.writes import insert_missing, upsert_last_wins
+from tidebook.warehouse.writes import Extent, insert_missing, upsert_last_wins
 
 HTTP_RATE_LIMITED = 429
 HTTP_TIMEOUT = 504
@@ -82,10 +82,11 @@ def sliding_counts(calls: DataFrame) -> DataFrame:
 def _store_calls(warehouse: Warehouse, batch: DataFrame) -> None:
     table = warehouse.table(COUNTED_CALLS)
     calls = checkpointed(batch.distinct().withColumn("day", utc_day("fetched_at")))
-    days = [row.day for row in calls.select("day").distinct().collect()]
+    days = dict(calls.groupBy("day").count().collect())
     if not days:
         return
-    insert_missing(table, calls.withColumn("time_id", time_id("day")), set(map(date_key, days)))
+    extent = Extent(sum(days.values()), set(map(date_key, days)))
+    insert_missing(table, calls.withColumn("time_id", time_id("day")), extent)
 
     # An hour can straddle midnight, so the neighbouring days are counted too. Their own outer hours
     # come out short, but counts only ever grow, and the larger count of an hour is the one kept.

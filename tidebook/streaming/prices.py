@@ -21,7 +21,7 @@ from tidebook.warehouse import Warehouse
 from tidebook.warehouse.dimensions import seed_dimensions
 from tidebook.warehouse.history import import_ticks
 from tidebook.warehouse.schema import BY_MONTH, TableSpec
-from tidebook.warehouse.writes import insert_first_wins, periods_of
+from tidebook.warehouse.writes import extent_of, insert_first_wins
 
 # The runs whose answer is in the raw log, even if it quoted nothing.
 LOGGED_RUNS = TableSpec(
@@ -84,7 +84,7 @@ def raw_price_log(warehouse: Warehouse, tokens: DataFrame) -> StreamJob:
     def store(responses: DataFrame) -> None:
         answers = answered(decode_requests(responses, PRICES))
         answers = checkpointed(answers.withColumn("month_id", month_id(utc_day("fetched_at"))))
-        if months := periods_of(answers, LOGGED_RUNS):
+        if months := extent_of(answers, LOGGED_RUNS).periods:
             unlogged = answers.join(logged_runs.read(months), "fetched_at", "left_anti")
             # The log comes first: it skips ticks that it has, so a stop in between loses nothing.
             import_ticks(warehouse, as_ticks(tracked(price_quotes(unlogged), tokens)))

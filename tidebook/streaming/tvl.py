@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tidebook.functions.amounts import DOLLARS, exact_difference
 from tidebook.functions.dates import day_of, month_id, time_id, utc_day
 from tidebook.functions.names import OVERALL_ADDRESS
-from tidebook.operators.keyed import broadcast_if_small, join_null_safe, last_per_key
+from tidebook.operators.keyed import join_null_safe, last_per_key
 from tidebook.plans.observations import merge_observations
 from tidebook.session import checkpointed
 from tidebook.streaming.runner import StreamJob
 from tidebook.warehouse import Warehouse
 from tidebook.warehouse.schema import BY_DAY, BY_MONTH, TableSpec
-from tidebook.warehouse.writes import periods_of, replace_keys
+from tidebook.warehouse.writes import extent_of, replace_keys, stored_matches
 
 _POSITION_DAY = ["protocol_name", "asset_symbol", "address", "time_id"]
 _READING_ORDER = ["observed_at", "observation_id"]
@@ -81,12 +81,11 @@ def _position_readings(observations: DataFrame) -> DataFrame:
 def _store_readings(warehouse: Warehouse, batch: DataFrame) -> None:
     changes = warehouse.table(POSITION_CHANGES)
     incoming = checkpointed(last_per_key(batch, _POSITION_DAY, _READING_ORDER))
-    days = periods_of(incoming, POSITION_CHANGES)
-    if not days:
+    extent = extent_of(incoming, POSITION_CHANGES)
+    if not extent.rows:
         return
 
-    touched = broadcast_if_small(incoming.select(*_POSITION_DAY), incoming.count())
-    history = join_null_safe(changes.read(days), touched, _POSITION_DAY, "left_semi")
+    history = stored_matches(changes, incoming, extent, _POSITION_DAY)
     order = f"struct({', '.join(_READING_ORDER)})"
     standing = last_per_key(history, _POSITION_DAY, _READING_ORDER).selectExpr(
         *_POSITION_DAY, f"{order} AS standing", "tvl_usd AS replaced_usd"
@@ -96,7 +95,7 @@ def _store_readings(warehouse: Warehouse, batch: DataFrame) -> None:
 
     replaced = F.coalesce(F.sum("replaced_usd"), F.lit(0).cast(DOLLARS))
     totals = (
-        changes.read(days)
+        changes.read(extent.periods)
         .groupBy("protocol_name", day_of().alias("snapshot_date"))
         .agg(
             exact_difference(F.sum("tvl_usd"), replaced).alias("tvl_usd"),

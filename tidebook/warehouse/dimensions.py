@@ -6,13 +6,14 @@ fact refers to them, so ids are the same after a stop and a rerun.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Collection, Sequence
+from datetime import date, timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.functions.dates import calendar_parts, days_between, time_id, utc_day
+from tidebook.functions.dates import calendar_parts, date_key, day_of, time_id, utc_day
 from tidebook.functions.names import name_hex, policy_id
 from tidebook.operators.keyed import first_per_key, union_all
 from tidebook.operators.ranking import numbered
@@ -51,25 +52,27 @@ def seed_dimensions(
     side_by_side(warehouse.spark, *steps)
 
 
-def add_days(warehouse: Warehouse, days: DataFrame) -> None:
-    """Add the days in a frame's only column to the date dimension, skipping stored ones."""
+def add_days(warehouse: Warehouse, time_ids: Collection[int]) -> None:
+    """Add days, given by their keys, to the date dimension, skipping stored ones."""
     table = warehouse.table(DIM_DATE)
     with table.lock:
-        missing = checkpointed(days.toDF("date").distinct().join(table.read(), "date", "left_anti"))
-        if not missing.isEmpty():
-            table.append(missing.withColumns({"time_id": time_id("date"), **calendar_parts("date")}))
+        seen = table.version()
+        stored = {row.time_id for row in table.read().select("time_id").collect()}
+        if missing := sorted(set(time_ids) - stored):
+            keys = warehouse.spark.createDataFrame(pa.table({"time_id": missing}))
+            table.append(keys.withColumn("date", day_of()).withColumns(calendar_parts("date")), seen)
 
 
 def fill_calendar(warehouse: Warehouse, start: date, end: date) -> None:
     """Add every day from `start` to `end`, both included. A reversed range adds nothing."""
-    days = F.explode(days_between(F.lit(start), F.lit(end)))
-    add_days(warehouse, warehouse.spark.range(1, numPartitions=1).select(days))
+    add_days(warehouse, [date_key(start + timedelta(days=n)) for n in range((end - start).days + 1)])
 
 
 def resolve_dates(warehouse: Warehouse, rows: DataFrame, time: str = "observed_at") -> DataFrame:
     """Add `time_id`, the key of each row's UTC day, storing the days not seen before."""
-    add_days(warehouse, rows.select(utc_day(time)))
-    return rows.withColumn("time_id", time_id(utc_day(time)))
+    keyed = rows.withColumn("time_id", time_id(utc_day(time)))
+    add_days(warehouse, [row.time_id for row in keyed.select("time_id").distinct().collect()])
+    return keyed
 
 
 def protocol_ids(
@@ -136,19 +139,20 @@ def _known_units(warehouse: Warehouse, accept_symbols: bool) -> DataFrame:
 
 
 def _seed(table: Table, members: DataFrame, id_column: str) -> None:
+    seen = table.version()
     if table.is_empty():
-        table.append(members)
+        table.append(members, seen)
     else:
         _add_members(table, members.drop(id_column), id_column)
 
 
 def _add_members(table: Table, members: DataFrame, id_column: str) -> None:
     """Append unseen members, numbered on from the highest id in the order of their names."""
-    stored, name = table.read(), list(table.spec.key)
+    seen, stored, name = table.version(), table.read(), list(table.spec.key)
     unseen = checkpointed(members.join(stored, name, "left_anti"))
     if unseen.isEmpty():
         return
-    in_use = [stored.agg(F.max(id_column)).first()[0], table.version().reserved_id]
+    in_use = [stored.agg(F.max(id_column)).first()[0], seen.reserved_id]
     highest = max((value for value in in_use if value is not None), default=0)
     ranked = numbered(unseen, [], name, id_column)
-    table.append(ranked.withColumn(id_column, F.col(id_column) + highest))
+    table.append(ranked.withColumn(id_column, F.col(id_column) + highest), seen)

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.functions.dates import day_of, time_id, utc_day
+from tidebook.functions.dates import time_id, utc_day
 from tidebook.operators.constraints import Constraints, accepted, rejected, with_violations
 from tidebook.operators.keyed import first_per_key, last_per_key
 from tidebook.session import side_by_side, staged
@@ -18,6 +18,7 @@ from tidebook.warehouse.schema import TableSpec
 from tidebook.warehouse.store import Warehouse
 from tidebook.warehouse.writes import (
     OBSERVATION_ORDER,
+    Extent,
     insert_missing,
     quarantine,
     upsert_last_wins,
@@ -53,18 +54,18 @@ def insert_facts(
     constraint go to the quarantine under the name of the `job`.
     """
     keep = partial(first_per_key, order=order)
-    facts, days, report = _prepare(warehouse, spec, rows, job, keep, order, also_required)
-    if days:
-        insert_missing(warehouse.table(spec), facts, days)
+    facts, extent, report = _prepare(warehouse, spec, rows, job, keep, order, also_required)
+    if extent.rows:
+        insert_missing(warehouse.table(spec), facts, extent)
     return report
 
 
 def upsert_facts(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, job: str) -> LoadReport:
     """Like `insert_facts`, but the latest row of each key wins, whether stored or incoming."""
     keep = partial(last_per_key, order=OBSERVATION_ORDER)
-    facts, days, report = _prepare(warehouse, spec, rows, job, keep, OBSERVATION_ORDER, ())
-    if days:
-        upsert_last_wins(warehouse.table(spec), facts, days)
+    facts, extent, report = _prepare(warehouse, spec, rows, job, keep, OBSERVATION_ORDER, ())
+    if extent.rows:
+        upsert_last_wins(warehouse.table(spec), facts, extent)
     return report
 
 
@@ -87,8 +88,8 @@ def _prepare(
     keep: partial[DataFrame],
     order: Sequence[str],
     also_required: Sequence[str],
-) -> tuple[DataFrame, list[int], LoadReport]:
-    """The winning valid rows with their dimension keys, the days they fall in, and the report."""
+) -> tuple[DataFrame, Extent, LoadReport]:
+    """The winning valid rows with their dimension keys, their extent, and the report."""
     named_by = {_ID_COLUMNS[name]: name for name in rows.columns if name in _ID_COLUMNS}
     checked = with_violations(rows, constraints_for(spec, rows.columns, also_required))
     checked = checked.withColumn("time_id", time_id(utc_day("observed_at")))
@@ -109,7 +110,7 @@ def _prepare(
         "unit": partial(unit_ids, warehouse, facts),
     }
     steps = [lookups[name] for name in named_by.values()]
-    steps.append(partial(add_days, warehouse, facts.select(day_of())))
+    steps.append(partial(add_days, warehouse, keys_per_day))
     if set_aside:
         bad_rows = rejected(checked).drop("time_id")
         steps.append(partial(quarantine, warehouse, job, bad_rows, F.col("observed_at")))
@@ -117,4 +118,4 @@ def _prepare(
         facts = facts.join(ids, name, "left")
 
     absent = {name: F.lit(None) for name in spec.optional if name not in facts.columns}
-    return facts.withColumns(absent), sorted(keys_per_day), report
+    return facts.withColumns(absent), Extent(report.keys, sorted(keys_per_day)), report

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.dates import day_of, midnight, time_id, utc_day
-from tidebook.session import checkpointed
 from tidebook.warehouse.dimensions import add_days, stored_assets, stored_protocols
 from tidebook.warehouse.schema import (
     DIM_ASSET,
@@ -22,7 +21,7 @@ from tidebook.warehouse.schema import (
     TableSpec,
 )
 from tidebook.warehouse.store import Warehouse
-from tidebook.warehouse.writes import insert_missing, periods_of
+from tidebook.warehouse.writes import Extent, extent_of, insert_missing
 
 SNAPSHOT_TABLES = {"tvl_snapshots": FACT_TVL, "wallet_snapshots": FACT_WALLET}
 
@@ -40,22 +39,23 @@ def import_snapshots(warehouse: Warehouse, spec: TableSpec, snapshots: DataFrame
     if "observed_at" not in facts.columns:
         facts = facts.withColumn("observed_at", midnight("snapshot_date"))
 
-    highest_ids = [F.max(name).alias(name) for name in ("protocol_id", "asset_id")]
-    days = checkpointed(facts.groupBy("snapshot_date", "time_id").agg(*highest_ids))
-    for dimension, highest in zip((DIM_PROTOCOL, DIM_ASSET), days.agg(*highest_ids).first()):
-        if highest is not None:
-            warehouse.table(dimension).reserve_ids(highest)
-    add_days(warehouse, days.select("snapshot_date"))
-    table = warehouse.table(spec)
-    return insert_missing(table, facts, periods_of(days, spec), key=(*spec.key, "seq"))
+    id_columns = {"protocol_id": DIM_PROTOCOL, "asset_id": DIM_ASSET}
+    highest_ids = [F.max(name).alias(name) for name in id_columns]
+    days = facts.groupBy("time_id").agg(F.count("*").alias("rows"), *highest_ids).collect()
+    for name, dimension in id_columns.items():
+        if ids := [day[name] for day in days if day[name] is not None]:
+            warehouse.table(dimension).reserve_ids(max(ids))
+    extent = Extent(sum(day.rows for day in days), [day.time_id for day in days])
+    add_days(warehouse, extent.periods)
+    return insert_missing(warehouse.table(spec), facts, extent, key=(*spec.key, "seq"))
 
 
 def import_ticks(warehouse: Warehouse, ticks: DataFrame) -> None:
     """Append ticks to the raw price log. Equal ticks are all kept, but no tick id twice."""
     log = ticks.withColumnRenamed("tick_id", "seq").withColumn("time_id", time_id(utc_day("observed_at")))
-    days = checkpointed(log.select("time_id").distinct())
-    add_days(warehouse, days.select(day_of()))
-    insert_missing(warehouse.table(RAW_PRICES), log, periods_of(days, RAW_PRICES))
+    extent = extent_of(log, RAW_PRICES)
+    add_days(warehouse, extent.periods)
+    insert_missing(warehouse.table(RAW_PRICES), log, extent)
 
 
 def as_snapshots(facts: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def select_facts(
     facts = warehouse.table(table)
     days = None
     if calendar is not None:
-        days = periods_of(warehouse.read(DIM_DATE).where(calendar), facts.spec)
+        days = extent_of(warehouse.read(DIM_DATE).where(calendar), facts.spec).periods
     rows = facts.read(days)
     if protocols is None:
         return rows

@@ -17,7 +17,7 @@ from tidebook.session import checkpointed, staged
 from tidebook.warehouse.schema import BY_DAY, DIM_PROTOCOL, RAW_PRICES, TableSpec
 from tidebook.warehouse.store import Warehouse
 from tidebook.warehouse.table import Table
-from tidebook.warehouse.writes import periods_of, upsert_last_wins
+from tidebook.warehouse.writes import extent_of, upsert_last_wins
 
 # One closing price per feed and day. It outlives the raw log and covers untracked feeds too.
 FEED_CLOSES = TableSpec(
@@ -73,10 +73,11 @@ def expire_protocol_rows(
         rows = table.read(days).join(cutoffs, "protocol_id", "left")
         return rows.where(F.expr("coalesce(time_id < first_kept, false)") == expired)
 
+    seen = table.version()
     old_days = [day for day in table.periods() if day < latest_cutoff]
     deleted = _count_deleted(rows_of(old_days, expired=True), "protocol_id")
-    if affected := periods_of(deleted, table.spec):
-        table.overwrite(rows_of(affected, expired=False), affected)
+    if affected := extent_of(deleted, table.spec).periods:
+        table.overwrite(rows_of(affected, expired=False), affected, seen)
         table.remove_own_retired()
     return deleted
 

@@ -94,23 +94,29 @@ class Table:
             rows = self.spark.range(0).selectExpr(*nulls).limit(0)
         return rows.selectExpr(*(columns if with_batch else self.spec.columns))
 
-    def append(self, rows: DataFrame) -> str:
+    def append(self, rows: DataFrame, based_on: Version | None = None) -> str:
         """Add rows, and return the id of the write."""
-        return self.overwrite(rows, periods=())
+        return self.overwrite(rows, (), based_on)
 
-    def overwrite(self, rows: DataFrame, periods: Collection[int] | None = None) -> str:
+    def overwrite(
+        self, rows: DataFrame, periods: Collection[int] | None = None, based_on: Version | None = None
+    ) -> str:
         """Put `rows` in place of the given periods, or of the whole table, in one step.
 
-        `rows` may be computed from the table itself. Returns the id of the write.
+        `rows` may be computed from the table itself; the write fails if the table has moved on from
+        the version that they are `based_on`. Returns the id of the write.
         """
-        current = self.version()
+        current = based_on or self.version()
         batch = uuid.uuid4().hex
         typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()]
         # Rebalancing gives a small period one file and spreads a large one over many tasks.
         balanced = rows.selectExpr(*typed).hint("rebalance", *self.spec.partition_by)
         balanced.write.partitionBy(*self.spec.partition_by).parquet(f"{self.path}/batch={batch}")
         written = self._folders_of(batch)
-        self._written_here.update([f"batch={batch}", *written])
+        if written:
+            self._written_here.update([f"batch={batch}", *written])
+        else:
+            self._folder.remove(f"batch={batch}")
         kept = [name for name in current.folders if not _is_in(name, periods)]
         self._publish(replace(current, folders=kept + written))
         return batch
@@ -123,14 +129,15 @@ class Table:
 
     def compact(self, max_pieces: int = 1) -> None:
         """Rewrite in one piece each period that more than `max_pieces` writes have added to."""
-        folders = self.version().folders
+        current = self.version()
         if not self.spec.partition_by:
-            if len(folders) > max_pieces:
-                self.overwrite(self.read())
+            if len(current.folders) > max_pieces:
+                self.overwrite(self.read(), based_on=current)
             return
-        pieces = Counter(period for _, period in {(_batch_of(f), _period_of(f)) for f in folders})
+        writes = {(_batch_of(name), _period_of(name)) for name in current.folders}
+        pieces = Counter(period for _, period in writes)
         if scattered := {period for period, count in pieces.items() if count > max_pieces}:
-            self.overwrite(self.read(scattered), scattered)
+            self.overwrite(self.read(scattered), scattered, current)
 
     def reserve_ids(self, highest: int) -> None:
         """Keep a dimension from assigning ids up to `highest`."""
@@ -140,7 +147,10 @@ class Table:
 
     def retired_folders(self) -> list[str]:
         """Paths of data that was replaced, has expired, or belongs to an unfinished write."""
-        retired = set(self._folders_of("*")) - set(self.version().folders)
+        live = self.version().folders
+        live_batches = set(map(_batch_of, live))
+        parts = [name for name in self._folders_of("*") if _batch_of(name) in live_batches]
+        retired = {*self._folder.find("batch=*"), *parts} - {*live_batches, *live}
         return [f"{self.path}/{name}" for name in sorted(retired)]
 
     def remove_own_retired(self) -> None:

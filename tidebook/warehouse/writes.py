@@ -6,12 +6,20 @@ Only the periods that the incoming rows fall in are read or rewritten.
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.dates import month_id, utc_day
-from tidebook.operators.keyed import first_per_key, join_null_safe, last_per_key, union_all
+from tidebook.operators.keyed import (
+    BROADCAST_ROW_LIMIT,
+    broadcast_if_small,
+    first_per_key,
+    join_null_safe,
+    last_per_key,
+    union_all,
+)
 from tidebook.session import checkpointed
 from tidebook.warehouse.schema import QUARANTINE, TableSpec
 from tidebook.warehouse.store import Warehouse
@@ -26,59 +34,74 @@ EXACT_JSON = {
 }
 
 
-def periods_of(rows: DataFrame, spec: TableSpec) -> list[int] | None:
-    """The table's periods that the rows fall in; None, meaning all, if it has no partitions."""
+@dataclass(frozen=True)
+class Extent:
+    """How many rows a write brings at most, and their periods; None for a table without periods.
+
+    The writes work this out themselves, but a caller that knows it saves them a pass.
+    """
+
+    rows: int
+    periods: Collection[int] | None
+
+
+def extent_of(rows: DataFrame, spec: TableSpec) -> Extent:
     if not spec.partition_by:
-        return None
-    return sorted(row[0] for row in rows.select(spec.partition_by[0]).distinct().collect())
+        return Extent(rows.count(), None)
+    counts = dict(rows.groupBy(spec.partition_by[0]).count().collect())
+    return Extent(sum(counts.values()), sorted(counts))
+
+
+def stored_matches(table: Table, rows: DataFrame, extent: Extent, key: Sequence[str]) -> DataFrame:
+    """Stored rows, among which are all that share a key with `rows`.
+
+    A small batch's keys are sent to the stored files, so that large days are scanned but not shuffled.
+    """
+    stored = table.read(extent.periods)
+    if extent.rows > BROADCAST_ROW_LIMIT:
+        return stored
+    return join_null_safe(stored, F.broadcast(rows.select(*key)), key, "left_semi")
 
 
 def insert_missing(
-    table: Table,
-    rows: DataFrame,
-    periods: Collection[int] | None = None,
-    key: Sequence[str] | None = None,
+    table: Table, rows: DataFrame, extent: Extent | None = None, key: Sequence[str] | None = None
 ) -> str:
     """Append those of `rows`, which are unique by key, whose key the table lacks.
 
-    Null keys are equal to each other. A caller that knows the rows' `periods` saves a pass.
-    Returns the id of the write.
+    Null keys are equal to each other. Returns the id of the write.
     """
     key = key or table.spec.key
-    if table.version().folders:
-        rows, periods = _with_periods(rows, table.spec, periods)
-        rows = join_null_safe(rows, table.read(periods).select(*key), key, "left_anti")
-    return table.append(rows)
+    seen = table.version()
+    if seen.folders:
+        rows, extent = _measured(rows, table.spec, extent)
+        rows = join_null_safe(rows, stored_matches(table, rows, extent, key).select(*key), key, "left_anti")
+    return table.append(rows, seen)
 
 
 def insert_first_wins(
-    table: Table,
-    rows: DataFrame,
-    periods: Collection[int] | None = None,
-    order: Sequence[str] = OBSERVATION_ORDER,
+    table: Table, rows: DataFrame, extent: Extent | None = None, order: Sequence[str] = OBSERVATION_ORDER
 ) -> None:
     """Stored rows stay, and each new key takes its first row in `order`."""
-    insert_missing(table, first_per_key(rows, table.spec.key, order), periods)
+    insert_missing(table, first_per_key(rows, table.spec.key, order), extent)
 
 
 def upsert_last_wins(
-    table: Table,
-    rows: DataFrame,
-    periods: Collection[int] | None = None,
-    order: Sequence[str] = OBSERVATION_ORDER,
+    table: Table, rows: DataFrame, extent: Extent | None = None, order: Sequence[str] = OBSERVATION_ORDER
 ) -> None:
     """Each key takes its last row in `order`, so a replayed old row never replaces a newer one."""
-    rows, periods = _with_periods(rows, table.spec, periods)
-    both = union_all(table.read(periods), rows.select(*table.spec.columns))
-    table.overwrite(last_per_key(both, table.spec.key, order), periods)
+    key, seen = table.spec.key, table.version()
+    rows, extent = _measured(rows if extent else last_per_key(rows, key, order), table.spec, extent)
+    both = union_all(table.read(extent.periods), rows.select(*table.spec.columns))
+    table.overwrite(last_per_key(both, key, order), extent.periods, seen)
 
 
-def replace_keys(table: Table, rows: DataFrame, periods: Collection[int] | None = None) -> None:
+def replace_keys(table: Table, rows: DataFrame) -> None:
     """Store `rows`, which are unique by key, in place of any stored rows with their keys."""
-    rows, periods = _with_periods(rows, table.spec, periods)
-    incoming = rows.selectExpr(*table.spec.columns, "true AS is_incoming")
-    both = union_all(table.read(periods), incoming)
-    table.overwrite(last_per_key(both, table.spec.key, ["is_incoming"]), periods)
+    key, seen = table.spec.key, table.version()
+    rows, extent = _measured(rows.select(*table.spec.columns), table.spec, None)
+    replaced = broadcast_if_small(rows.select(*key), extent.rows)
+    kept = join_null_safe(table.read(extent.periods), replaced, key, "left_anti")
+    table.overwrite(union_all(kept, rows), extent.periods, seen)
 
 
 def log_findings(table: Table, findings: DataFrame, time: str) -> None:
@@ -98,10 +121,8 @@ def quarantine(warehouse: Warehouse, job: str, rows: DataFrame, time: Column | N
     insert_missing(warehouse.table(QUARANTINE), records.distinct())
 
 
-def _with_periods(
-    rows: DataFrame, spec: TableSpec, periods: Collection[int] | None
-) -> tuple[DataFrame, Collection[int] | None]:
-    if periods is not None or not spec.partition_by:
-        return rows, periods
+def _measured(rows: DataFrame, spec: TableSpec, extent: Extent | None) -> tuple[DataFrame, Extent]:
+    if extent:
+        return rows, extent
     rows = checkpointed(rows)
-    return rows, periods_of(rows, spec)
+    return rows, extent_of(rows, spec)
