@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, day, frame, rows_of, with_ids
+from tests.builders import at, day, frame, rows_of, with_ids, write_inputs
 from tests.comparison import plan_of
 from tests.interruptions import run_despite_stops
 from tidebook.plans.observations import merge_observations
@@ -124,6 +124,12 @@ def test_a_new_member_does_not_adopt_orphaned_history(spark, warehouse):
     assert rows_of(facts, "protocol_name", "tvl_usd") == [(None, 1), ("New", 5)]
 
 
+def test_history_numbered_differently_is_refused(spark, warehouse, tmp_path):
+    seed(spark, warehouse)
+    with pytest.raises(ValueError, match="'Tarn' does not have the id 2"):
+        history.import_folder(warehouse, write_inputs(tmp_path / "other", protocols=[(2, "Tarn")]))
+
+
 def test_stored_rows_stay_and_bad_rows_are_set_aside_whole(spark, warehouse):
     def merge(*rows):
         return merge_observations(warehouse, frame(spark, "tvl_observations", rows))
@@ -151,7 +157,9 @@ def test_the_latest_tick_wins_and_other_days_are_not_rewritten(spark, warehouse)
     table = warehouse.table("fact_price")
     files_of_the_day_before = table.read([20250709]).inputFiles()
     assert run_despite_stops(lambda: upsert(noon)) == 1
-    upsert(morning)
+    settled = table.version()
+    upsert(morning, noon)
+    assert table.version() == settled
     assert rows_of(table.read(), "price_usd") == [(Decimal("0.40"),), (Decimal("0.55"),)]
     assert table.read([20250709]).inputFiles() == files_of_the_day_before
 

@@ -119,11 +119,7 @@ def import_sql(spark: SparkSession, args: Namespace) -> None:
 @_command(_INPUT, _WAREHOUSE)
 def import_history(spark: SparkSession, args: Namespace) -> None:
     """Copy the input folder's dimensions, TVL and wallet history and price log."""
-    warehouse = Warehouse.create(spark, args.warehouse)
-    dimensions.seed_dimensions(warehouse, *read_inputs(spark, args.input, "protocols", "tokens"))
-    for name, spec in history.SNAPSHOT_TABLES.items():
-        history.import_snapshots(warehouse, spec, read_input(spark, args.input, name))
-    history.import_ticks(warehouse, read_input(spark, args.input, "price_ticks"))
+    history.import_folder(Warehouse.create(spark, args.warehouse), args.input)
 
 
 @_command(

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -49,7 +50,7 @@ def start(
         # Tidying first gives readers of the previous version a whole interval to finish.
         job.warehouse.tidy(MAX_PIECES)
         with staging_scope(spark):
-            job.store(batch)
+            job.store(_in_session(spark, batch))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
@@ -83,3 +84,12 @@ def replay(job: StreamJob, history: DataFrame, batches: int = REPLAY_BATCHES) ->
         rows.write.mode("append").parquet(inbox)
         drain(job, inbox)
     return inbox
+
+
+def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """Move a batch out of its stream's session, which has no adaptive execution if it keeps state."""
+    view = f"batch_{uuid.uuid4().hex}"
+    batch.createGlobalTempView(view)
+    rows = spark.table(f"global_temp.{view}")
+    spark.catalog.dropGlobalTempView(view)
+    return rows

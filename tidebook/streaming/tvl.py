@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tidebook.functions.amounts import DOLLARS, exact_difference
 from tidebook.functions.dates import day_of, month_id, time_id, utc_day
 from tidebook.functions.names import OVERALL_ADDRESS
-from tidebook.operators.keyed import join_null_safe, last_per_key
+from tidebook.operators.keyed import last_per_key
 from tidebook.plans.observations import merge_observations
 from tidebook.session import checkpointed
 from tidebook.streaming.runner import StreamJob
 from tidebook.warehouse import Warehouse
 from tidebook.warehouse.schema import BY_DAY, BY_MONTH, TableSpec
-from tidebook.warehouse.writes import extent_of, replace_keys, stored_matches
+from tidebook.warehouse.writes import extent_of, newer_than_stored, replace_keys
 
 _POSITION_DAY = ["protocol_name", "asset_symbol", "address", "time_id"]
 _READING_ORDER = ["observed_at", "observation_id"]
@@ -85,13 +85,8 @@ def _store_readings(warehouse: Warehouse, batch: DataFrame) -> None:
     if not extent.rows:
         return
 
-    history = stored_matches(changes, incoming, extent, _POSITION_DAY)
-    order = f"struct({', '.join(_READING_ORDER)})"
-    standing = last_per_key(history, _POSITION_DAY, _READING_ORDER).selectExpr(
-        *_POSITION_DAY, f"{order} AS standing", "tvl_usd AS replaced_usd"
-    )
-    compared = join_null_safe(incoming, standing, _POSITION_DAY, "left")
-    changes.append(compared.where(f"standing IS NULL OR {order} > standing"))
+    newer = newer_than_stored(changes, incoming, extent, _POSITION_DAY, _READING_ORDER)
+    changes.append(newer.withColumn("replaced_usd", F.col("stored.tvl_usd")))
 
     replaced = F.coalesce(F.sum("replaced_usd"), F.lit(0).cast(DOLLARS))
     totals = (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,6 +16,7 @@ from tidebook.session import side_by_side, staged
 from tidebook.warehouse.dimensions import add_days, protocol_ids, symbol_ids, unit_ids
 from tidebook.warehouse.schema import TableSpec
 from tidebook.warehouse.store import Warehouse
+from tidebook.warehouse.table import Table
 from tidebook.warehouse.writes import (
     OBSERVATION_ORDER,
     Extent,
@@ -53,20 +54,14 @@ def insert_facts(
     UTC day of `observed_at`. Unseen members are added to the dimensions, and rows that break a
     constraint go to the quarantine under the name of the `job`.
     """
-    keep = partial(first_per_key, order=order)
-    facts, extent, report = _prepare(warehouse, spec, rows, job, keep, order, also_required)
-    if extent.rows:
-        insert_missing(warehouse.table(spec), facts, extent)
-    return report
+    winners = _screen(spec, rows, partial(first_per_key, order=order), also_required)
+    return _store(warehouse, spec, winners, job, insert_missing, order)
 
 
 def upsert_facts(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, job: str) -> LoadReport:
     """Like `insert_facts`, but the latest row of each key wins, whether stored or incoming."""
-    keep = partial(last_per_key, order=OBSERVATION_ORDER)
-    facts, extent, report = _prepare(warehouse, spec, rows, job, keep, OBSERVATION_ORDER, ())
-    if extent.rows:
-        upsert_last_wins(warehouse.table(spec), facts, extent)
-    return report
+    winners = _screen(spec, rows, partial(last_per_key, order=OBSERVATION_ORDER))
+    return _store(warehouse, spec, winners, job, upsert_last_wins, OBSERVATION_ORDER)
 
 
 def constraints_for(
@@ -80,42 +75,60 @@ def constraints_for(
     return Constraints((*required, *also_required), ranges)
 
 
-def _prepare(
+def _screen(
+    spec: TableSpec, rows: DataFrame, keep: Callable[..., DataFrame], also_required: Sequence[str] = ()
+) -> DataFrame:
+    """Each key's winning valid row, and each bad row once, with `time_id` and `violations`."""
+    checked = with_violations(rows, constraints_for(spec, rows.columns, also_required))
+    checked = checked.withColumn("time_id", time_id(utc_day("observed_at")))
+    key = [name for name in checked.columns if _ID_COLUMNS.get(name, name) in spec.key]
+    # With this in the key, a bad row competes only with its own copies.
+    bad_row = F.when(F.size("violations") > 0, F.struct(*rows.columns))
+    return staged(keep(checked, [*key, bad_row]))
+
+
+def _store(
     warehouse: Warehouse,
     spec: TableSpec,
-    rows: DataFrame,
+    screened: DataFrame,
     job: str,
-    keep: partial[DataFrame],
+    write: Callable[[Table, DataFrame, Extent], object],
     order: Sequence[str],
-    also_required: Sequence[str],
-) -> tuple[DataFrame, Extent, LoadReport]:
-    """The winning valid rows with their dimension keys, their extent, and the report."""
-    named_by = {_ID_COLUMNS[name]: name for name in rows.columns if name in _ID_COLUMNS}
-    checked = with_violations(rows, constraints_for(spec, rows.columns, also_required))
-    checked = checked.withColumn("time_id", time_id(utc_day("observed_at")))
-
-    # One shuffle reduces the valid rows to one per key. A bad row competes only with its copies.
-    bad_row = F.when(F.size("violations") > 0, F.struct(*rows.columns))
-    key = [name for name in checked.columns if _ID_COLUMNS.get(name, name) in spec.key]
-    checked = staged(keep(checked, [*key, bad_row]))
-    counts = checked.groupBy(F.expr("if(size(violations) = 0, time_id, NULL)")).count().collect()
-    keys_per_day = dict(counts)
+) -> LoadReport:
+    valid_day = F.expr("if(size(violations) = 0, time_id, NULL)")
+    keys_per_day = dict(screened.groupBy(valid_day).count().collect())
     set_aside = keys_per_day.pop(None, 0)
-    report = LoadReport(job, spec.name, sum(keys_per_day.values()), set_aside, len(keys_per_day))
-
-    facts = accepted(checked)
-    lookups = {
-        "protocol_name": partial(protocol_ids, warehouse, facts, order),
-        "asset_symbol": partial(symbol_ids, warehouse, facts),
-        "unit": partial(unit_ids, warehouse, facts),
+    extent = Extent(sum(keys_per_day.values()), sorted(keys_per_day))
+
+    def store_valid_rows() -> None:
+        if extent.rows:
+            facts = _with_dimension_keys(warehouse, accepted(screened), extent.periods, order)
+            absent = {name: F.lit(None) for name in spec.optional if name not in facts.columns}
+            write(warehouse.table(spec), facts.withColumns(absent), extent)
+
+    def store_bad_rows() -> None:
+        if set_aside:
+            quarantine(warehouse, job, rejected(screened).drop("time_id"), F.col("observed_at"))
+
+    side_by_side(warehouse.spark, store_valid_rows, store_bad_rows)
+    return LoadReport(job, spec.name, extent.rows, set_aside, len(keys_per_day))
+
+
+def _with_dimension_keys(
+    warehouse: Warehouse, rows: DataFrame, days: Collection[int], order: Sequence[str]
+) -> DataFrame:
+    """Store the rows' unseen days, protocols and assets, and then give the rows their ids."""
+    resolvers = {
+        "protocol_name": partial(protocol_ids, order=order),
+        "asset_symbol": symbol_ids,
+        "unit": unit_ids,
     }
-    steps = [lookups[name] for name in named_by.values()]
-    steps.append(partial(add_days, warehouse, keys_per_day))
-    if set_aside:
-        bad_rows = rejected(checked).drop("time_id")
-        steps.append(partial(quarantine, warehouse, job, bad_rows, F.col("observed_at")))
-    for name, ids in zip(named_by.values(), side_by_side(warehouse.spark, *steps)):
-        facts = facts.join(ids, name, "left")
-
-    absent = {name: F.lit(None) for name in spec.optional if name not in facts.columns}
-    return facts.withColumns(absent), Extent(report.keys, sorted(keys_per_day)), report
+    names = [name for name in resolvers if name in rows.columns]
+    _, *id_tables = side_by_side(
+        warehouse.spark,
+        partial(add_days, warehouse, days),
+        *(partial(resolvers[name], warehouse, rows) for name in names),
+    )
+    for name, ids in zip(names, id_tables):
+        rows = rows.join(ids, name, "left")
+    return rows

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.dates import day_of, midnight, time_id, utc_day
-from tidebook.warehouse.dimensions import add_days, stored_assets, stored_protocols
+from tidebook.sources.inputs import read_input, read_inputs
+from tidebook.warehouse.dimensions import add_days, seed_dimensions, stored_assets, stored_protocols
 from tidebook.warehouse.schema import (
     DIM_ASSET,
     DIM_DATE,
@@ -26,6 +27,22 @@ from tidebook.warehouse.writes import Extent, extent_of, insert_missing
 SNAPSHOT_TABLES = {"tvl_snapshots": FACT_TVL, "wallet_snapshots": FACT_WALLET}
 
 
+def import_folder(warehouse: Warehouse, input_dir: str) -> None:
+    """Copy an input folder's dimensions, its TVL and wallet history and its price log.
+
+    The history keeps its ids, so it is refused if the warehouse numbers any member differently.
+    """
+    protocols, tokens = read_inputs(warehouse.spark, input_dir, "protocols", "tokens")
+    seed_dimensions(warehouse, protocols, tokens)
+    for given, spec in ((protocols, DIM_PROTOCOL), (tokens, DIM_ASSET)):
+        id_and_name = list(spec.columns)[:2]
+        if clash := given.join(warehouse.read(spec), id_and_name, "left_anti").first():
+            raise ValueError(f"{clash[1]!r} does not have the id {clash[0]} in {spec.name}.")
+    for name, spec in SNAPSHOT_TABLES.items():
+        import_snapshots(warehouse, spec, read_input(warehouse.spark, input_dir, name))
+    import_ticks(warehouse, read_input(warehouse.spark, input_dir, "price_ticks"))
+
+
 def import_snapshots(warehouse: Warehouse, spec: TableSpec, snapshots: DataFrame) -> str:
     """Copy TVL or wallet history into its fact table as it is, with repeated keys and unknown ids.
 

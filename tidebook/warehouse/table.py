@@ -118,7 +118,8 @@ class Table:
         else:
             self._folder.remove(f"batch={batch}")
         kept = [name for name in current.folders if not _is_in(name, periods)]
-        self._publish(replace(current, folders=kept + written))
+        if kept + written != current.folders or current.number == 0:
+            self._publish(replace(current, folders=kept + written))
         return batch
 
     def drop(self, periods: Collection[int]) -> None:

@@ -23,7 +23,7 @@ from tidebook.operators.keyed import (
 from tidebook.session import checkpointed
 from tidebook.warehouse.schema import QUARANTINE, TableSpec
 from tidebook.warehouse.store import Warehouse
-from tidebook.warehouse.table import Table
+from tidebook.warehouse.table import Table, Version
 
 OBSERVATION_ORDER = ("observed_at", "seq")
 UNDATED_MONTH = 0
@@ -52,17 +52,6 @@ def extent_of(rows: DataFrame, spec: TableSpec) -> Extent:
     return Extent(sum(counts.values()), sorted(counts))
 
 
-def stored_matches(table: Table, rows: DataFrame, extent: Extent, key: Sequence[str]) -> DataFrame:
-    """Stored rows, among which are all that share a key with `rows`.
-
-    A small batch's keys are sent to the stored files, so that large days are scanned but not shuffled.
-    """
-    stored = table.read(extent.periods)
-    if extent.rows > BROADCAST_ROW_LIMIT:
-        return stored
-    return join_null_safe(stored, F.broadcast(rows.select(*key)), key, "left_semi")
-
-
 def insert_missing(
     table: Table, rows: DataFrame, extent: Extent | None = None, key: Sequence[str] | None = None
 ) -> str:
@@ -74,7 +63,7 @@ def insert_missing(
     seen = table.version()
     if seen.folders:
         rows, extent = _measured(rows, table.spec, extent)
-        rows = join_null_safe(rows, stored_matches(table, rows, extent, key).select(*key), key, "left_anti")
+        rows = join_null_safe(rows, _stored_matches(table, rows, extent, key).select(*key), key, "left_anti")
     return table.append(rows, seen)
 
 
@@ -85,23 +74,41 @@ def insert_first_wins(
     insert_missing(table, first_per_key(rows, table.spec.key, order), extent)
 
 
+def newer_than_stored(
+    table: Table, rows: DataFrame, extent: Extent, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The rows that come later in `order` than their key's last stored row, which is added as `stored`."""
+    standing = last_per_key(_stored_matches(table, rows, extent, key), key, order)
+    compared = join_null_safe(rows, standing.select(*key, F.struct("*").alias("stored")), key, "left")
+    is_later = F.struct(*order) > F.struct(*(f"stored.{name}" for name in order))
+    return compared.where(F.isnull("stored") | is_later)
+
+
 def upsert_last_wins(
     table: Table, rows: DataFrame, extent: Extent | None = None, order: Sequence[str] = OBSERVATION_ORDER
 ) -> None:
-    """Each key takes its last row in `order`, so a replayed old row never replaces a newer one."""
+    """Each key takes its last row in `order`, so a replayed old row never replaces a newer one.
+
+    A period in which no key changes is not rewritten.
+    """
     key, seen = table.spec.key, table.version()
-    rows, extent = _measured(rows if extent else last_per_key(rows, key, order), table.spec, extent)
-    both = union_all(table.read(extent.periods), rows.select(*table.spec.columns))
-    table.overwrite(last_per_key(both, key, order), extent.periods, seen)
+    rows = last_per_key(rows, key, order)
+    if seen.folders:
+        rows = newer_than_stored(table, *_measured(rows, table.spec, extent), key, order)
+    replace_keys(table, rows, seen)
 
 
-def replace_keys(table: Table, rows: DataFrame) -> None:
+def replace_keys(table: Table, rows: DataFrame, based_on: Version | None = None) -> None:
     """Store `rows`, which are unique by key, in place of any stored rows with their keys."""
-    key, seen = table.spec.key, table.version()
+    key, seen = table.spec.key, based_on or table.version()
+    if not seen.folders:
+        table.append(rows, seen)
+        return
     rows, extent = _measured(rows.select(*table.spec.columns), table.spec, None)
-    replaced = broadcast_if_small(rows.select(*key), extent.rows)
-    kept = join_null_safe(table.read(extent.periods), replaced, key, "left_anti")
-    table.overwrite(union_all(kept, rows), extent.periods, seen)
+    if extent.rows:
+        replaced = broadcast_if_small(rows.select(*key), extent.rows)
+        kept = join_null_safe(table.read(extent.periods), replaced, key, "left_anti")
+        table.overwrite(union_all(kept, rows), extent.periods, seen)
 
 
 def log_findings(table: Table, findings: DataFrame, time: str) -> None:
@@ -126,3 +133,14 @@ def _measured(rows: DataFrame, spec: TableSpec, extent: Extent | None) -> tuple[
         return rows, extent
     rows = checkpointed(rows)
     return rows, extent_of(rows, spec)
+
+
+def _stored_matches(table: Table, rows: DataFrame, extent: Extent, key: Sequence[str]) -> DataFrame:
+    """Stored rows, among which are all that share a key with `rows`.
+
+    A small batch's keys are sent to the stored files, so that large days are scanned but not shuffled.
+    """
+    stored = table.read(extent.periods)
+    if extent.rows > BROADCAST_ROW_LIMIT:
+        return stored
+    return join_null_safe(stored, F.broadcast(rows.select(*key)), key, "left_semi")
