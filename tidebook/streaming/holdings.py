@@ -85,7 +85,9 @@ def collateral_value(warehouse: Warehouse, tokens: DataFrame) -> StreamJob:
     return StreamJob("collateral_value", "api_responses", warehouse, pages_and_prices, store)
 
 
-def top_holders(warehouse: Warehouse, tokens: DataFrame, count: int = 10) -> StreamJob:
+def top_holders(
+    warehouse: Warehouse, tokens: DataFrame, count: int = 10, state_partitions: int | None = None
+) -> StreamJob:
     """Keep a list of every known token's largest holders.
 
     Any holder may move up when a larger one sells, so the state store keeps each holder's latest
@@ -106,7 +108,9 @@ def top_holders(warehouse: Warehouse, tokens: DataFrame, count: int = 10) -> Str
         largest = top_per_key(balances.where("quantity > 0"), ["unit"], order, count, "holder_rank")
         warehouse.table(TOP_HOLDERS).overwrite(largest)
 
-    return StreamJob("top_holders", "address_holdings", warehouse, latest_balances, store, "complete")
+    return StreamJob(
+        "top_holders", "address_holdings", warehouse, latest_balances, store, "complete", state_partitions
+    )
 
 
 def _store_collateral(warehouse: Warehouse, native_feed: str | None, responses: DataFrame) -> None:

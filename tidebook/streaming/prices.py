@@ -49,8 +49,8 @@ PRICE_ALERTS = TableSpec(
 def daily_price(warehouse: Warehouse, tokens: DataFrame, lateness: str = "2 days") -> StreamJob:
     """Keep each token's latest price per day up to date.
 
-    The state is one row per feed and open day. Ticks more than `lateness` behind the newest stay in
-    the inbox for `catch_up_daily_prices`.
+    The state is one row per tracked feed and open day, so a few partitions hold it. Ticks more than
+    `lateness` behind the newest stay in the inbox for `catch_up_daily_prices`.
     """
     seed_dimensions(warehouse, tokens=tokens)
 
@@ -64,7 +64,9 @@ def daily_price(warehouse: Warehouse, tokens: DataFrame, lateness: str = "2 days
         )
 
     store = partial(upsert_daily_prices, warehouse, tokens=tokens)
-    return StreamJob("daily_price", "price_ticks", warehouse, latest_of_day, store, "update")
+    return StreamJob(
+        "daily_price", "price_ticks", warehouse, latest_of_day, store, "update", state_partitions=4
+    )
 
 
 def catch_up_daily_prices(

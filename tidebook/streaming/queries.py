@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidebook.sources.inputs import read_input
+from tidebook.sources.inputs import read_input, read_inputs
 from tidebook.streaming import holdings, monitor, prices, tvl
 from tidebook.streaming.runner import StreamJob, replay
 from tidebook.warehouse import Warehouse, schema
@@ -72,7 +72,10 @@ def stream_collateral_value(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_top_holders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten largest current holders of every known token."""
     warehouse = Warehouse.scratch(spark)
-    _replay_input(holdings.top_holders(warehouse, read_input(spark, sf_dir, "tokens")), sf_dir)
+    readings, tokens = read_inputs(spark, sf_dir, "address_holdings", "tokens")
+    # The state grows with the input, so it gets a partition for each input split, or each core.
+    partitions = max(readings.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    replay(holdings.top_holders(warehouse, tokens, state_partitions=partitions), readings)
     return warehouse.read(holdings.TOP_HOLDERS)
 
 

@@ -22,7 +22,11 @@ REPLAY_BATCHES = 3
 
 @dataclass(frozen=True)
 class StreamJob:
-    """`transform` runs on the stream of an input table, and `store` on each batch of its result."""
+    """`transform` runs on the stream of an input table, and `store` on each batch of its result.
+
+    A transform's state is split into `state_partitions`, by default the session's shuffle partitions.
+    The number is fixed when the job first runs.
+    """
 
     name: str
     input_table: str
@@ -30,6 +34,7 @@ class StreamJob:
     transform: Callable[[DataFrame], DataFrame]
     store: Callable[[DataFrame], object]
     output_mode: str = "append"
+    state_partitions: int | None = None
 
     @property
     def checkpoint(self) -> str:
@@ -42,7 +47,7 @@ def start(
 ) -> StreamingQuery:
     """Start or resume a job. Without an `interval` it stops once the inbox is drained."""
     spark = job.warehouse.spark
-    reader = spark.readStream.schema(INPUT_SCHEMAS[job.input_table])
+    reader = _stream_session(spark, job.state_partitions).readStream.schema(INPUT_SCHEMAS[job.input_table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
 
@@ -86,6 +91,17 @@ def replay(job: StreamJob, history: DataFrame, batches: int = REPLAY_BATCHES) ->
     return inbox
 
 
+def _stream_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
+    """A session like `spark` with its own number of shuffle partitions, which a stream's state takes."""
+    if state_partitions is None:
+        return spark
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    return session
+
+
 def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
     """Move a batch out of its stream's session, which has no adaptive execution if it keeps state."""
     view = f"batch_{uuid.uuid4().hex}"
