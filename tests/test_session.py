@@ -8,17 +8,30 @@ from tidebook.folders import Folder
 from tidebook.session import scratch_path, shared_folder, side_by_side, staged, staging_scope
 
 
-def test_scratch_data_goes_to_the_checkpoint_folder(spark):
-    assert scratch_path(spark, "a").startswith(spark.sparkContext.getCheckpointDir())
-    assert scratch_path(spark, "a") != scratch_path(spark, "a")
+def session_on(master, settings):
+    """Just enough of a session to choose a shared folder."""
+    chosen = [None]
+    context = SimpleNamespace(
+        master=master,
+        applicationId="app",
+        getCheckpointDir=lambda: chosen[-1],
+        setCheckpointDir=chosen.append,
+    )
+    return SimpleNamespace(sparkContext=context, conf=settings)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(
-        sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={}
-    )
+def test_scratch_data_goes_to_the_configured_folder():
+    cluster = session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert scratch_path(cluster, "a").startswith("hdfs:///shared/tidebook-app/a-")
+    assert scratch_path(cluster, "a") != scratch_path(cluster, "a")
+    assert cluster.sparkContext.getCheckpointDir() == "hdfs:///shared/"
+
+
+def test_only_a_local_session_may_leave_the_folder_unnamed():
+    local = session_on("local[2]", {})
+    assert shared_folder(local) == shared_folder(local)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(session_on("yarn", {}))
 
 
 def test_a_scope_removes_what_was_staged_in_it_and_nothing_else(spark):

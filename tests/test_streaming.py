@@ -12,6 +12,8 @@ from tests.interruptions import run_despite_stops
 from tidebook.folders import Folder
 from tidebook.session import shared_folder
 from tidebook.streaming import holdings, monitor, prices, runner, tvl
+from tidebook.warehouse import Warehouse
+from tidebook.warehouse.dimensions import seed_dimensions
 
 RUN, OTHER_RUN = "2025-07-10 09:00", "2025-07-10 11:00"
 
@@ -139,6 +141,20 @@ def test_hours_that_straddle_midnight_count_each_call_once(warehouse, deliver):
     assert [hour[1:] for hour in hours] == [(1, False)] + [(2, True)] * 3 + [(1, True)] * 5
 
 
+def test_a_batch_that_loses_a_race_for_a_dimension_is_stored_again(spark, warehouse, deliver, monkeypatch):
+    table, rival = warehouse.table("dim_protocol"), Warehouse.open(spark, warehouse.location)
+    append = table.append
+
+    def append_after_the_rival(rows, based_on):
+        seed_dimensions(rival, frame(spark, "protocols", [(1, "Rival")]))
+        return append(rows, based_on)
+
+    monkeypatch.setattr(table, "append", append_after_the_rival)
+    deliver(tvl.snapshot_ingest(warehouse), observation(1, "a", 10, RUN))
+    assert rows_of(table.read(), "protocol_id", "protocol_name") == [(1, "Rival"), (2, "Tarn")]
+    assert rows_of(warehouse.read("fact_tvl"), "protocol_id") == [(2,)]
+
+
 def test_a_running_stream_compacts_its_tables_and_clears_its_leftovers(spark, warehouse, inbox, monkeypatch):
     monkeypatch.setattr(runner, "MAX_PIECES", 1)
     rows = [observation(n, f"addr{n}", 1, RUN) for n in range(4)]

@@ -14,6 +14,7 @@ from tidebook.plans.observations import merge_observations
 from tidebook.plans.prices import upsert_daily_prices
 from tidebook.risk.metrics import volatility
 from tidebook.warehouse import Warehouse, dimensions, history, retention, schema
+from tidebook.warehouse.table import WriteConflict
 
 AS_OF = at("2025-07-10 12:00")
 PROTOCOLS = [(1, "Tarn", "CDP"), (2, "Velm", "DEX")]
@@ -65,7 +66,7 @@ def test_the_slower_of_two_writers_fails(spark, warehouse):
     store_tvl(spark, warehouse, (1, "2025-07-01"))
     store_tvl(spark, warehouse, (1, "2025-07-02"))
     warehouse.table("fact_tvl").remove_own_retired()
-    with pytest.raises(FileExistsError):
+    with pytest.raises(WriteConflict):
         slow.append(slow.read(), based_on=outdated)
     assert slow.read().count() == 2
 
@@ -193,8 +194,15 @@ def test_trimming_the_log_keeps_closing_prices(spark, warehouse):
     assert rows_of(closes, "time_id", "price_usd") == [(20250702, 0), (20250703, 3)]
 
 
+def test_a_monthly_table_loses_a_month_once_all_its_days_have_expired(spark, warehouse):
+    nameless = [(None, None, None, None, 1, None, time) for time in ("2025-06-30", "2025-07-01")]
+    merge_observations(warehouse, frame(spark, "tvl_observations", with_ids(nameless)))
+    assert rows_of(retention.expire_days(warehouse.table("quarantine"), AS_OF, 7)) == [(202506, 1)]
+    assert rows_of(warehouse.read("quarantine"), "month_id") == [(202507,)]
+
+
 def test_dimensions_have_no_retention(warehouse):
-    with pytest.raises(ValueError, match="not kept by day"):
+    with pytest.raises(ValueError, match="has no retention"):
         retention.expire_days(warehouse.table("dim_asset"), AS_OF, 7)
 
 

@@ -39,16 +39,15 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a file that readers see either whole or not at all. It must not exist yet."""
+    def publish_text(self, name: str, text: str) -> bool:
+        """Create a file that readers see either whole or not at all. False if the name is taken."""
         draft, target = self._at(f".draft-{uuid.uuid4().hex}"), self._at(name)
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name} was written by another job.")
+        return not self._files.exists(target) and self._files.rename(draft, target)
 
     def remove(self, name: str) -> None:
         """Remove a file or folder. Callers pass only what they wrote in this run."""

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tidebook.operators.keyed import broadcast_if_small, union_all
 from tidebook.session import checkpointed, staged
 
-_LEVELS_PER_UNION = 32
+# After this many levels their results are merged, and links to nodes already reached are dropped.
+_LEVELS_PER_UNION = 16
 
 
 def breadth_first(
@@ -37,6 +38,7 @@ def breadth_first(
             return union_all(*levels)
         if len(levels) == _LEVELS_PER_UNION:
             levels = [staged(union_all(*levels))]
+            links = staged(links.join(levels[0].selectExpr("node AS neighbour"), "neighbour", "left_anti"))
         # Links run both ways, so a visited neighbour is in this level or the one before it.
         visited = frontier.union(behind).selectExpr("node AS neighbour")
         candidates = links.join(broadcast_if_small(frontier, size), "node").join(

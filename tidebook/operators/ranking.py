@@ -16,7 +16,8 @@ def numbered(
 ) -> DataFrame:
     """Number the rows of each key from 1, without gaps, in one shuffle.
 
-    With an empty key the whole table is one group.
+    With an empty key the whole table is one group. `order` should tell rows apart, since tied rows
+    all go to one slice.
     """
     slices = sliced(rows, [*key, *order])
     rows_before = F.coalesce(F.sum("_size").over(earlier_slices(key)), F.lit(0))

@@ -23,7 +23,8 @@ POSITION = ["protocol_name", "fetched_at", "address", "unit"]
 def amounts_held(addresses: DataFrame, utxo_requests: DataFrame) -> DataFrame:
     """The amounts in the unspent outputs of each `address`, as fetched in the same run.
 
-    Pages are joined before they are flattened, so the shuffle carries an address once per page.
+    Pages are joined before they are flattened, so the shuffle carries an address once per page. Both
+    sides get a shuffle of their own, so Spark can split an address with very many pages.
     """
     pages = answered(utxo_requests).join(
         addresses.withColumnRenamed("address", "request_key"), ["request_key", "fetched_at"]

@@ -99,6 +99,7 @@ def risk_metrics_by_day(protocols: DataFrame, snapshots: DataFrame, wallets: Dat
         "protocol_id", "protocol_name", F.explode(span.scalar()).alias("snapshot_date")
     )
 
+    # The largest balances so far are among the largest of each day, so ten values a day are gathered.
     so_far = Window.partitionBy("protocol_id").orderBy("snapshot_date")
     candidates = F.flatten(F.collect_list("largest").over(so_far))
     whales = F.slice(F.sort_array(candidates, asc=False), 1, WHALE_COUNT)

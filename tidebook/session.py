@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -38,6 +39,7 @@ RUNTIME_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_checkpoint_dir_lock = threading.Lock()
 _staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
 
 
@@ -71,12 +73,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tidebook-"))
-    return context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    with _checkpoint_dir_lock:
+        if context.getCheckpointDir() is None:
+            if not configured and not context.master.startswith("local"):
+                raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tidebook-"))
+    return f"{(configured or context.getCheckpointDir()).rstrip('/')}/tidebook-{context.applicationId}"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

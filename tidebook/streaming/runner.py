@@ -14,9 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tidebook.session import scratch_path, staging_scope
 from tidebook.sources.inputs import INPUT_SCHEMAS
 from tidebook.warehouse import Warehouse
+from tidebook.warehouse.table import WriteConflict
 
 # A period that more batches than this have added to is rewritten in one piece.
 MAX_PIECES = 32
+MAX_ATTEMPTS = 5
 REPLAY_BATCHES = 3
 
 
@@ -51,18 +53,12 @@ def start(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
 
-    def store_batch(batch: DataFrame, _batch_id: int) -> None:
-        # Tidying first gives readers of the previous version a whole interval to finish.
-        job.warehouse.tidy(MAX_PIECES)
-        with staging_scope(spark):
-            job.store(_in_session(spark, batch))
-
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         job.transform(reader.parquet(inbox))
         .writeStream.outputMode(job.output_mode)
         .option("checkpointLocation", job.checkpoint)
-        .foreachBatch(store_batch)
+        .foreachBatch(lambda batch, _batch_id: _store_batch(job, _in_session(spark, batch)))
         .trigger(**trigger)
         .start()
     )
@@ -91,6 +87,20 @@ def replay(job: StreamJob, history: DataFrame, batches: int = REPLAY_BATCHES) ->
     return inbox
 
 
+def _store_batch(job: StreamJob, batch: DataFrame) -> None:
+    """Jobs share the dimensions, so a batch that loses a race for a table is stored again."""
+    for attempt in range(1, MAX_ATTEMPTS + 1):
+        try:
+            # Tidying first gives readers of the previous version a whole interval to finish.
+            job.warehouse.tidy(MAX_PIECES)
+            with staging_scope(job.warehouse.spark):
+                job.store(batch)
+            return
+        except WriteConflict:
+            if attempt == MAX_ATTEMPTS:
+                raise
+
+
 def _stream_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
     """A session like `spark` with its own number of shuffle partitions, which a stream's state takes."""
     if state_partitions is None:

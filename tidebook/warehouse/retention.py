@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidebook.functions.amounts import PRICE
 from tidebook.functions.dates import date_key, time_id, utc_date
 from tidebook.session import checkpointed, staged
-from tidebook.warehouse.schema import BY_DAY, DIM_PROTOCOL, RAW_PRICES, TableSpec
+from tidebook.warehouse.schema import BY_MONTH, DIM_PROTOCOL, RAW_PRICES, TableSpec
 from tidebook.warehouse.store import Warehouse
 from tidebook.warehouse.table import Table
 from tidebook.warehouse.writes import extent_of, upsert_last_wins
@@ -36,12 +36,16 @@ FEED_CLOSES = TableSpec(
 def expire_days(table: Table, as_of: datetime | date, days: int, *count_by: str) -> DataFrame:
     """Drop a table's expired days whole, without rewriting anything.
 
-    Returns `rows_deleted` per `time_id` and `count_by` columns.
+    A table kept by month loses a month once all its days have expired. Returns `rows_deleted` per
+    period and `count_by` columns.
     """
-    _require_daily(table)
-    cutoff = date_key(utc_date(as_of) - timedelta(days=days))
-    expired = [day for day in table.periods() if days > 0 and day < cutoff]
-    deleted = _count_deleted(table.read(expired), *count_by)
+    if not table.spec.partition_by:
+        raise ValueError(f"{table.spec.name} is not kept by day or month, so it has no retention.")
+    first_kept = date_key(utc_date(as_of) - timedelta(days=days))
+    if table.spec.partition_by == BY_MONTH:
+        first_kept //= 100
+    expired = [period for period in table.periods() if days > 0 and period < first_kept]
+    deleted = _count_deleted(table.read(expired), table.spec.partition_by[0], *count_by)
     if expired:
         table.drop(expired)
         table.remove_own_retired()
@@ -56,9 +60,8 @@ def expire_protocol_rows(
     `policy` has `protocol_name` and `retention_days`. Protocols that it does not name keep all
     their rows. Returns `rows_deleted` per `time_id` and `protocol_id`.
     """
-    _require_daily(table)
-    if "protocol_id" not in table.spec.columns:
-        raise ValueError(f"{table.spec.name} has no protocols; expire it by date alone.")
+    if not {"protocol_id", "time_id"} <= table.spec.columns.keys():
+        raise ValueError(f"{table.spec.name} has no retention by protocol.")
     first_kept = time_id(F.date_sub(F.lit(utc_date(as_of)), F.max("retention_days")))
     cutoffs = staged(
         policy.select("protocol_name", "retention_days")
@@ -75,7 +78,7 @@ def expire_protocol_rows(
 
     seen = table.version()
     old_days = [day for day in table.periods() if day < latest_cutoff]
-    deleted = _count_deleted(rows_of(old_days, expired=True), "protocol_id")
+    deleted = _count_deleted(rows_of(old_days, expired=True), "time_id", "protocol_id")
     if affected := extent_of(deleted, table.spec).periods:
         table.overwrite(rows_of(affected, expired=False), affected, seen)
         table.remove_own_retired()
@@ -94,9 +97,4 @@ def trim_price_log(warehouse: Warehouse, as_of: datetime | date, days: int) -> D
 
 def _count_deleted(rows: DataFrame, *count_by: str) -> DataFrame:
     """Counted at once, because the rows may be gone by the time the caller looks."""
-    return checkpointed(rows.groupBy("time_id", *count_by).agg(F.count("*").alias("rows_deleted")))
-
-
-def _require_daily(table: Table) -> None:
-    if table.spec.partition_by[:1] != BY_DAY:
-        raise ValueError(f"{table.spec.name} is not kept by day, so it has no retention.")
+    return checkpointed(rows.groupBy(*count_by).agg(F.count("*").alias("rows_deleted")))

@@ -6,8 +6,8 @@ goes to a new folder instead, and takes effect when a small file lists the folde
     fact_tvl/batch=<id>/time_id=20250110/part-....parquet
     fact_tvl/_versions/000000000007.json
 
-A table has one writer at a time and any number of readers. Folders that no longer count are
-removed only by the run that wrote them; `retired_folders` lists the others for the operator.
+Of two writes that overlap, the later one fails. Folders that no longer count are removed only by the
+run that wrote them; `retired_folders` lists the others for the operator.
 """
 
 from __future__ import annotations
@@ -25,6 +25,10 @@ from tidebook.folders import Folder
 from tidebook.warehouse.schema import TableSpec
 
 
+class WriteConflict(RuntimeError):
+    """Another job changed the table first. Nothing was stored, and the work can simply be repeated."""
+
+
 @dataclass(frozen=True)
 class Version:
     """A table's definition and folders, and for a dimension the highest id that is spoken for."""
@@ -168,10 +172,10 @@ class Table:
 
     def _publish(self, changed: Version) -> None:
         """Make a changed copy of the current version the next one; fails if another job has."""
-        if self.version().number != changed.number:
-            raise FileExistsError(f"{self.path} was changed by another job.")
         following = replace(changed, number=changed.number + 1, spec=asdict(self.spec))
-        self._folder.publish_text(following.file_name, json.dumps(asdict(following)))
+        is_current = self.version().number == changed.number
+        if not (is_current and self._folder.publish_text(following.file_name, json.dumps(asdict(following)))):
+            raise WriteConflict(f"{self.path} was changed by another job.")
         self._written_here.add(following.file_name)
 
 
