@@ -131,9 +131,10 @@ def _responses(random: Random) -> list[tuple]:
         return pick(["5", "5", "007", "0", "1234567", "9" * 20, "9" * 21, "5\n", "-3", "", 5, None])
 
     def prices() -> str:
-        entries = ['{"usd":0.456789125}', '{"usd": 2.5e-5}', '{"usd":0}', '{"usd":1.0}', '{"usd":3}']
-        entries += ['{"usd":1e12}', '{"usd":"1"}', '{"usd":null}', '{"eur":1}', "7", "null"]
-        return "{" + ",".join(f'"{feed}":{pick(entries)}' for feed in random.sample(FEEDS[2::2], 3)) + "}"
+        good = ['{"usd":0.456789125}', '{"usd": 2.5e-5}', '{"usd":0}', '{"usd":1.0}', '{"usd":3}']
+        bad = ['{"usd":1e12}', '{"usd":"1"}', '{"usd":null}', '{"eur":1}', "7", "null"]
+        feeds = random.sample(sorted(set(FEEDS)), 5)
+        return "{" + ",".join(f'"{feed}":{pick(good * 4 + bad)}' for feed in feeds) + "}"
 
     def holders() -> str:
         return json.dumps(several(lambda: {"address": pick([*ADDRESSES, None]), "quantity": quantity()}, 25))

@@ -22,6 +22,8 @@ def run(spark, tmp_path, capsys):
         alert_rules=[(1, "price_usd", "coin", "above", 1)],
         tvl_snapshots=[(1, 1, 1, "2025-06-01", "old", 3, None, "2025-06-01")],
         price_ticks=[(1, "coin", 2, "2025-06-01")],
+        tvl_observations=with_ids(("Tarn", None, None, "new", usd, None, "2025-06-03") for usd in (7, None)),
+        api_responses=with_ids([response("prices", "usd", "2025-06-01", "<html>")]),
     )
     places = {"in": f"--input {input_dir}", "wh": f"--warehouse {tmp_path}/warehouse", "tmp": tmp_path}
 
@@ -49,6 +51,16 @@ def test_from_captured_files_to_served_results(spark, run, tmp_path):
     assert "1900.00000000" in run("sql 'SELECT sum(tvl) FROM tvl_serving_view' {wh}")
 
 
+def test_checking_merging_and_backfilling(run):
+    assert json.loads(run("validate-responses {in} {wh}")) == {"not_json": 1}
+    screened = run("screen {in} {wh} --output {tmp}/accepted")
+    assert [json.loads(line)["set_aside"] for line in screened.splitlines()] == [1, 0]
+    assert json.loads(run("merge --input {tmp}/accepted {wh}"))["set_aside"] == 0
+    run("backfill-risk {in} {wh}")
+    summary = run("summary {wh}")
+    assert "7.00000000" in summary and "fact_risk" in summary
+
+
 def test_maintenance_commands(run):
     run("import-history {in} {wh}")
     prune = "prune {wh} --table fact_tvl --as-of 2025-07-10 --days 7"

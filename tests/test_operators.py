@@ -85,6 +85,16 @@ def test_asof_join_takes_the_latest_event_at_or_before(spark):
     assert Counter(rows_of(joined)) == Counter(expected)
 
 
+def test_asof_join_spreads_the_rows_of_a_single_instant(spark):
+    crowd = spark.range(20_000).selectExpr("id", "'hot' AS key", "timestamp_seconds(100) AS t")
+    events = spark.range(3).selectExpr("'hot' AS key", "timestamp_seconds(id * 100) AS t", "id AS n")
+    joined = timeline.asof_join(crowd, events, ["key"], "t")
+    per_task = rows_of(joined.groupBy("n", F.spark_partition_id()).count(), "n", "count")
+    assert {n for n, _ in per_task} == {1}
+    assert sum(count for _, count in per_task) == 20_000
+    assert max(count for _, count in per_task) < 10_000
+
+
 def test_episodes_run_across_minutes_and_days(spark):
     random = Random(2)
     times = instants(random, 200)

@@ -4,6 +4,8 @@ import json
 from decimal import Decimal
 
 from tests.builders import frame, rows_of, with_ids
+from tests.comparison import plan_of
+from tidebook.operators import keyed
 from tidebook.serving import endpoints, queries
 
 PROTOCOLS = [(1, "TarnSwap"), (2, "TARNSWAP"), (3, "Velm")]
@@ -35,6 +37,13 @@ def test_the_newest_row_can_be_asked_for_by_pattern(spark):
     assert rows_of(newest, "protocol_name", "snapshot_id") == [("Velm", 4)]
 
 
+def test_a_pattern_reaches_the_scan_as_ids(spark, sample_dir, monkeypatch):
+    pushed = queries.latest_tvl(spark, sample_dir, "%swap")
+    assert "PushedFilters: [In(protocol_id" in plan_of(pushed)
+    monkeypatch.setattr(keyed, "PUSHED_ID_LIMIT", 1)
+    assert rows_of(queries.latest_tvl(spark, sample_dir, "%swap")) == rows_of(pushed)
+
+
 def test_a_risk_document_holds_the_ten_newest_readings(spark, tmp_path):
     rows = [("ÜRV", metric, d, f"2025-07-0{d}") for d in range(1, 7) for metric in ("lag", "debt")]
     readings = frame(spark, "risk_readings", with_ids([*rows, ("Ürv ", "lag", 9, "2025-07-09")]))

@@ -89,7 +89,8 @@ def test_each_runs_first_good_response_is_logged_once(warehouse, deliver, tokens
     first, dearer = quote(1, RUN, {"coin": {"usd": 1}}), {"coin": {"usd": 2}}
     deliver(job, first, quote(2, OTHER_RUN, {}), quote(3, "2025-06-01", "<html>"), stops=True)
     deliver(job, first, quote(4, RUN, dearer), quote(5, OTHER_RUN, dearer), quote(6, "2025-06-01", dearer))
-    assert rows_of(warehouse.read("raw_prices"), "observed_at", "price_usd") == [(at("2025-06-01"), 2), (at(RUN), 1)]
+    log = rows_of(warehouse.read("raw_prices"), "observed_at", "price_usd")
+    assert log == [(at("2025-06-01"), 2), (at(RUN), 1)]
 
 
 def test_a_raised_alert_never_changes(spark, warehouse, deliver):

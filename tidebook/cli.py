@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from tidebook.catalog import all_queries
 from tidebook.plans.inputs import LoadInputs
 from tidebook.plans.observations import merge_observations
-from tidebook.plans.refresh import LOAD_NAMES, run_loads
+from tidebook.plans.refresh import LOAD_NAMES, fact_summary, run_loads
 from tidebook.plans.registry import publish_pool_registry
 from tidebook.plans.risk import backfill_risk_metrics
+from tidebook.quality.integrity import INCOMING_CONSTRAINTS, screen_incoming
+from tidebook.quality.responses import classify_responses, quarantine_responses
 from tidebook.serving import endpoints
 from tidebook.serving.views import register_views
 from tidebook.session import build_session
@@ -141,6 +143,30 @@ def load(spark: SparkSession, args: Namespace) -> None:
         print(json.dumps(asdict(report)))
 
 
+@_command(_INPUT, _WAREHOUSE, _option("--output", "new folder for the accepted rows", required=True))
+def screen(spark: SparkSession, args: Namespace) -> None:
+    """Check incoming TVL and rate rows, and quarantine those that break a constraint."""
+    warehouse = Warehouse.create(spark, args.warehouse)
+    for name in INCOMING_CONSTRAINTS:
+        rows = read_input(spark, args.input, name)
+        failures = screen_incoming(warehouse, name, rows, f"{args.output}/{name}.parquet")
+        print(json.dumps({"table": name, "set_aside": failures.count()}))
+
+
+@_command(_INPUT, _WAREHOUSE)
+def validate_responses(spark: SparkSession, args: Namespace) -> None:
+    """Classify the landed responses, and quarantine all but the answers."""
+    classified = classify_responses(read_input(spark, args.input, "api_responses"))
+    quarantine_responses(Warehouse.create(spark, args.warehouse), classified)
+    print(json.dumps(dict(classified.groupBy("outcome").count().collect())))
+
+
+@_command(_WAREHOUSE, _PARQUET_OUTPUT)
+def summary(spark: SparkSession, args: Namespace) -> None:
+    """Count the rows, totals and orphans of every fact table per day."""
+    _deliver(fact_summary(Warehouse.open(spark, args.warehouse)), args.output)
+
+
 @_command(_INPUT, _WAREHOUSE)
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge the input folder's TVL observations into the stored history."""
@@ -283,8 +309,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     parser = argparse.ArgumentParser(prog="tidebook", description="A DeFi analytics warehouse.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for handler, options in _COMMANDS:
-        name, summary = handler.__name__.replace("_", "-"), handler.__doc__
-        command = commands.add_parser(name, help=summary, description=summary)
+        name, purpose = handler.__name__.replace("_", "-"), handler.__doc__
+        command = commands.add_parser(name, help=purpose, description=purpose)
         command.set_defaults(handler=handler)
         for option, settings in options:
             command.add_argument(option, **settings)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidebook.session import checkpointed
 
 BROADCAST_ROW_LIMIT = 200_000
+PUSHED_ID_LIMIT = 100
 
 
 def top_per_key(
@@ -48,6 +49,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def having_ids(rows: DataFrame, members: DataFrame, id_column: str) -> DataFrame:
+    """The rows of some dimension members. A short list of ids becomes a filter that reaches the scan."""
+    ids = members.select(id_column).take(PUSHED_ID_LIMIT + 1)
+    if len(ids) > PUSHED_ID_LIMIT:
+        return rows.join(members, id_column, "left_semi")
+    return rows.where(F.col(id_column).isin([member[0] for member in ids]))
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

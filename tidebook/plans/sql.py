@@ -6,14 +6,14 @@ The tests compare each query with its statement. No job runs this SQL.
 from tidebook.sources.sql import DECODED, UNIT_TOKENS
 
 # quantity / 10^decimals * price_usd, rounded half up, in whole hundred-millionths of a dollar.
-_VALUE = """(
+VALUE = """(
     sign(price_usd) * (
         (2 * quantity::HUGEINT * abs(price_usd * 100000000)::HUGEINT + (10 ** decimals)::HUGEINT)
         // (2 * (10 ** decimals)::HUGEINT))
 )::DECIMAL(30, 0) * 0.00000001"""
 
 # What every load sees in each run, before the first of a day is picked.
-_RUNS = f"""
+RUNS = f"""
 {DECODED}, {UNIT_TOKENS},
 unit_quotes AS (
     SELECT unit, fetched_at, decimals, price_usd FROM quotes JOIN unit_tokens USING (feed_id)
@@ -33,7 +33,7 @@ held AS (
 position_runs AS (
     SELECT protocol_name, protocol_segment, address, unit,
         price_usd IS NOT NULL AND (protocol_segment <> 'CDP' OR unit = 'lovelace') AS priced,
-        CASE WHEN priced THEN {_VALUE} WHEN unit = 'lovelace' THEN 0
+        CASE WHEN priced THEN {VALUE} WHEN unit = 'lovelace' THEN 0
              ELSE quantity::DECIMAL(38, 8) END::DECIMAL(38, 8) AS tvl_usd,
         'Blockfrost/CoinGecko' AS data_source, fetched_at AS observed_at
     FROM (SELECT protocol_name, protocol_segment, fetched_at, address, unit, sum(quantity) AS quantity
@@ -58,13 +58,13 @@ ranked_holders AS (
 ),
 wallet_runs AS (
     SELECT protocol_name, fetched_at AS observed_at, holder_rank, address AS wallet_address, unit,
-        coalesce({_VALUE}, 0)::DECIMAL(38, 8) AS balance_usd
+        coalesce({VALUE}, 0)::DECIMAL(38, 8) AS balance_usd
     FROM ranked_holders LEFT JOIN unit_quotes USING (unit, fetched_at)
     JOIN protocols ON marker_unit = unit WHERE holder_rank <= 10
 )"""
 
 _STORED_POSITIONS = f"""
-WITH {_RUNS}
+WITH {RUNS}
 SELECT protocol_name, observed_at::DATE AS snapshot_date, address, unit, tvl_usd, priced,
     observed_at, data_source
 FROM (SELECT * FROM position_runs WHERE length(address) <= 255 AND length(unit) <= 255
@@ -79,7 +79,7 @@ DEX_POOL_TVL_LOAD = f"{_STORED_POSITIONS} WHERE protocol_segment = 'DEX'"
 LENDING_POOL_TVL_LOAD = f"{_STORED_POSITIONS} WHERE protocol_segment = 'Lending Pool'"
 
 OVERALL_TVL_LOAD = f"""
-WITH {_RUNS}
+WITH {RUNS}
 SELECT protocol_name, observed_at::DATE AS snapshot_date, address, tvl_usd, observed_at, data_source
 FROM overall_runs
 QUALIFY observed_at = min(observed_at) OVER (PARTITION BY protocol_name, snapshot_date)
@@ -105,7 +105,7 @@ QUALIFY row_number() OVER (
 """
 
 TOP_WALLETS_LOAD = f"""
-WITH {_RUNS}
+WITH {RUNS}
 SELECT protocol_name, observed_at::DATE AS snapshot_date, wallet_address, unit,
     w.balance_usd::DECIMAL(20, 8) AS balance_usd, observed_at
 FROM wallet_runs w WHERE abs(w.balance_usd) < 1000000000000 AND length(wallet_address) <= 255
@@ -210,22 +210,22 @@ SELECT feed_id, fetched_at AS observed_at, price_usd FROM quotes SEMI JOIN token
 """
 
 HOLDER_UTXO_JOIN = f"""
-WITH {_RUNS}
+WITH {RUNS}
 SELECT address, fetched_at, page, protocol_name, utxo_position, amount_position, unit, quantity
 FROM held WHERE protocol_segment = 'CDP'
 """
 
 COLLATERAL_USD_VALUE = f"""
-WITH {_RUNS}
+WITH {RUNS}
 SELECT * EXCLUDE (protocol_segment) FROM position_runs
 WHERE protocol_segment = 'CDP' AND unit = 'lovelace'
 """
 
-PROTOCOL_TVL_FALLBACK = f"WITH {_RUNS} SELECT * FROM overall_runs"
+PROTOCOL_TVL_FALLBACK = f"WITH {RUNS} SELECT * FROM overall_runs"
 
 TVL_FEED_UNION = f"""
-WITH {_RUNS}
+WITH {RUNS}
 SELECT * EXCLUDE (protocol_segment) FROM position_runs UNION ALL BY NAME SELECT * FROM overall_runs
 """
 
-TOP_WALLETS = f"WITH {_RUNS} SELECT * FROM wallet_runs"
+TOP_WALLETS = f"WITH {RUNS} SELECT * FROM wallet_runs"

@@ -35,7 +35,7 @@ def screen_incoming(
     side_by_side(
         warehouse.spark,
         lambda: accepted(checked).distinct().write.parquet(accepted_path),
-        lambda: quarantine(warehouse, f"screen_{table}", failures, F.col("observed_at")),
+        lambda: quarantine(warehouse, f"screen_{table}", failures),
     )
     return failures
 

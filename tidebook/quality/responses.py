@@ -66,7 +66,7 @@ def quarantine_responses(warehouse: Warehouse, classified: DataFrame) -> None:
             ELSE 'body' END AS column_name,
         outcome AS violation))"""
     unused = classified.where("outcome <> 'answer'").withColumn("violations", F.expr(violations))
-    quarantine(warehouse, "response_validation", unused, F.col("fetched_at"))
+    quarantine(warehouse, "response_validation", unused, "fetched_at")
 
 
 def unquoted_tokens(price_requests: DataFrame, tokens: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tidebook.defaults import AS_OF
 from tidebook.operators.keyed import union_all
-from tidebook.risk import alerts, metrics, score
+from tidebook.plans.inputs import LoadInputs
+from tidebook.risk import alerts, collateral, exposure, metrics, score
 from tidebook.sources.inputs import read_inputs
 
 
@@ -45,3 +46,14 @@ def protocol_risk_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One comparable score per protocol and day from TVL, wallet, yield and monitor indicators."""
     tables = ("protocols", "tvl_snapshots", "wallet_snapshots", "lending_rates", "risk_readings")
     return score.risk_scores(score.risk_indicators(*read_inputs(spark, sf_dir, *tables)))
+
+
+def cdp_collateral_ratio(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each debt position's collateral over its debt per day, to find those close to liquidation."""
+    return collateral.collateral_ratios(LoadInputs.from_folder(spark, sf_dir))
+
+
+def protocol_value_at_risk(spark: SparkSession, sf_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The TVL that each protocol's current assets would lose on the worst one day in twenty."""
+    tables = read_inputs(spark, sf_dir, "tvl_snapshots", "tokens", "price_ticks")
+    return exposure.value_at_risk(*tables, as_of)

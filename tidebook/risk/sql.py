@@ -3,6 +3,8 @@
 The tests compare each query with its statement. No job runs this SQL.
 """
 
+from tidebook.markets.sql import PRICES
+from tidebook.plans.sql import RUNS, VALUE
 from tidebook.trends.sql import TOTALS
 
 TVL_VOLATILITY = f"""
@@ -54,3 +56,42 @@ SELECT rule_id, min(collected_at) AS started_at, arg_max_null(next_at, collected
     if(direction = 'above', max(metric_value), min(metric_value)) AS worst_value
 FROM runs WHERE breach GROUP BY rule_id, direction, run
 """
+
+CDP_COLLATERAL_RATIO = f"""
+WITH {RUNS},
+debts AS (
+    SELECT unit AS marker_unit, fetched_at, address, ({VALUE})::DECIMAL(38, 8) AS debt_usd
+    FROM ranked_holders JOIN unit_quotes USING (unit, fetched_at) WHERE debt_usd > 0
+),
+cover AS (
+    SELECT protocol_name, marker_unit, fetched_at, address, sum(coalesce({VALUE}, 0)) AS collateral_usd,
+        count(*) FILTER (price_usd IS NULL) AS unpriced_units
+    FROM (SELECT protocol_name, marker_unit, fetched_at, address, unit, sum(quantity) AS quantity
+          FROM held WHERE protocol_segment = 'CDP' GROUP BY ALL)
+    LEFT JOIN unit_quotes USING (unit, fetched_at) GROUP BY ALL
+)
+SELECT protocol_name, fetched_at::DATE AS snapshot_date, address, fetched_at AS observed_at, debt_usd,
+    collateral_usd, unpriced_units, collateral_usd / debt_usd AS collateral_ratio
+FROM cover JOIN debts USING (marker_unit, fetched_at, address)
+QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY protocol_name, snapshot_date, address)
+"""
+
+PROTOCOL_VALUE_AT_RISK = f"""
+WITH {TOTALS}, {PRICES},
+exposed AS (
+    SELECT *, sum(tvl_usd) OVER (PARTITION BY protocol_id) AS exposed_usd
+    FROM (SELECT * FROM details WHERE snapshot_date <= '2025-01-10'
+          QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY protocol_id))
+    JOIN tokens USING (asset_id) WHERE feed_id IS NOT NULL
+),
+losses AS (
+    SELECT protocol_id, snapshot_date, exposed_usd, day, sum(tvl_usd * (1 - exp(change))) AS loss
+    FROM exposed JOIN returns USING (feed_id)
+    WHERE change IS NOT NULL AND DATE '2025-01-10' - day BETWEEN 0 AND 364 GROUP BY ALL
+)
+SELECT * EXCLUDE (tail), list_min(tail) AS value_at_risk_usd, list_avg(tail) AS expected_shortfall_usd,
+    list_max(tail) AS worst_loss_usd
+FROM (SELECT protocol_id, snapshot_date, exposed_usd, count(*) AS scenarios,
+          list(loss ORDER BY loss DESC)[:(count(*) + 19) // 20] AS tail
+      FROM losses GROUP BY ALL)
+"""

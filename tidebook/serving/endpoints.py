@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.dates import iso_text
 from tidebook.functions.names import OVERALL_ADDRESS, name_equals, name_matches
-from tidebook.operators.keyed import first_per_key, top_per_key
+from tidebook.operators.keyed import first_per_key, having_ids, top_per_key
 from tidebook.operators.ranking import numbered
 
 
 def tvl_history(snapshots: DataFrame, protocols: DataFrame, patterns: Iterable[str]) -> DataFrame:
     """For each name pattern, every TVL row of the matching protocols, numbered oldest first.
 
-    Patterns are matched against the protocol list, so the facts see only an equi-join.
+    Patterns are matched against the protocol list, so the facts are filtered by id as they are read.
     """
     name = F.col("protocol_name")
     matching = [F.when(name_matches(name, pattern), pattern) for pattern in sorted(set(patterns))]
@@ -24,8 +24,8 @@ def tvl_history(snapshots: DataFrame, protocols: DataFrame, patterns: Iterable[s
         "protocol_id", name, F.explode(F.array(*matching).cast("array<string>")).alias("request")
     ).where("request IS NOT NULL")
     order = ["observed_at", "snapshot_id", "protocol_name", "tvl_usd"]
-    rows = snapshots.join(requests, "protocol_id").select("request", *order)
-    return numbered(rows, ["request"], order).select(
+    rows = having_ids(snapshots, requests, "protocol_id").join(requests, "protocol_id")
+    return numbered(rows.select("request", *order), ["request"], order).select(
         "request",
         "position",
         "protocol_name",
@@ -42,9 +42,10 @@ def write_tvl_records(history: DataFrame, path: str) -> None:
 
 def newest_tvl(snapshots: DataFrame, protocols: DataFrame, pattern: str = "%") -> DataFrame:
     """The single newest stored row of each matching protocol; among equal times, the lowest id."""
-    rows = snapshots.join(protocols.where(name_matches(F.col("protocol_name"), pattern)), "protocol_id")
+    matching = protocols.where(name_matches(F.col("protocol_name"), pattern))
     order = [F.desc("observed_at"), "snapshot_id", "asset_id"]
-    return first_per_key(rows, ["protocol_id"], order).selectExpr(
+    newest = first_per_key(having_ids(snapshots, matching, "protocol_id"), ["protocol_id"], order)
+    return newest.join(matching, "protocol_id").selectExpr(
         "protocol_name", "snapshot_id", "address", "tvl_usd AS tvl", "observed_at AS snapshot_time"
     )
 

@@ -45,7 +45,8 @@ def parse_response_lines(lines: DataFrame) -> DataFrame:
 def ingest_response_files(warehouse: Warehouse, input_folder: str) -> None:
     """Store each response in a folder of JSON-lines files once, and set broken lines aside."""
     files = warehouse.spark.read.option("recursiveFileLookup", "true").text(input_folder)
-    parsed = parse_response_lines(files.selectExpr("value AS line", "_metadata.file_path AS file"))
+    origin = ["_metadata.file_path AS file", "_metadata.file_modification_time AS file_time"]
+    parsed = parse_response_lines(files.selectExpr("value AS line", *origin))
     parsed = staged(parsed.withColumn("line", F.expr("if(size(violations) > 0, line, NULL)")))
 
     has_decoder = F.col("source_name").isin([source.name for source in SOURCES])
@@ -61,7 +62,7 @@ def ingest_response_files(warehouse: Warehouse, input_folder: str) -> None:
     side_by_side(
         warehouse.spark,
         lambda: insert_first_wins(warehouse.table(LANDING), responses, extent, ["fetched_at"]),
-        lambda: quarantine(warehouse, "response_file_ingest", broken, time=None),
+        lambda: quarantine(warehouse, "response_file_ingest", broken, "file_time"),
     )
 
 

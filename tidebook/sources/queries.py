@@ -10,7 +10,7 @@ from tidebook.operators.keyed import union_all
 from tidebook.session import staged
 from tidebook.sources import responses
 from tidebook.sources.inputs import read_input, read_inputs
-from tidebook.sources.tokens import identify_units
+from tidebook.sources.tokens import identify_units, per_token
 
 
 def asset_holder_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def tracked_quote_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each token's quote per run, with the policy id and hex name of those that have one."""
     unit = F.col("unit")
     is_token = unit_kind(unit) == "token"
-    quotes = price_quote_scan(spark, sf_dir).join(read_input(spark, sf_dir, "tokens"), "feed_id")
+    quotes = per_token(price_quote_scan(spark, sf_dir), read_input(spark, sf_dir, "tokens"))
     return quotes.select(
         "asset_symbol",
         "fetched_at",

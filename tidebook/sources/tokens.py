@@ -22,7 +22,7 @@ def tracked(prices: DataFrame, tokens: DataFrame) -> DataFrame:
 
 def per_token(prices: DataFrame, tokens: DataFrame) -> DataFrame:
     """Each price once for every token that follows its feed; untracked feeds drop out."""
-    return prices.join(tokens.select("feed_id", "asset_symbol"), "feed_id")
+    return prices.join(tokens.select("feed_id", "asset_symbol", "unit"), "feed_id")
 
 
 def identify_units(rows: DataFrame, tokens: DataFrame) -> DataFrame:

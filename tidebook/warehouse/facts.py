@@ -108,7 +108,7 @@ def _store(
 
     def store_bad_rows() -> None:
         if set_aside:
-            quarantine(warehouse, job, rejected(screened).drop("time_id"), F.col("observed_at"))
+            quarantine(warehouse, job, rejected(screened).drop("time_id"))
 
     side_by_side(warehouse.spark, store_valid_rows, store_bad_rows)
     return LoadReport(job, spec.name, extent.rows, set_aside, len(keys_per_day))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.dates import day_of, midnight, time_id, utc_day
+from tidebook.operators.keyed import having_ids
 from tidebook.sources.inputs import read_input, read_inputs
 from tidebook.warehouse.dimensions import add_days, seed_dimensions, stored_assets, stored_protocols
 from tidebook.warehouse.schema import (
@@ -130,4 +131,4 @@ def select_facts(
     if protocols is None:
         return rows
     named = warehouse.read(DIM_PROTOCOL).join(protocols, "protocol_name", "left_semi")
-    return rows.join(named, "protocol_id", "left_semi")
+    return having_ids(rows, named, "protocol_id")

@@ -164,7 +164,7 @@ def _store_keyed(
     side_by_side(
         warehouse.spark,
         lambda: keyed.write.parquet(f"{warehouse.location}/{job}"),
-        lambda: quarantine(warehouse, job, rejected(checked), F.col("observed_at")),
+        lambda: quarantine(warehouse, job, rejected(checked)),
     )
 
 

@@ -115,7 +115,9 @@ class Table:
         typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()]
         # Rebalancing gives a small period one file and spreads a large one over many tasks.
         balanced = rows.selectExpr(*typed).hint("rebalance", *self.spec.partition_by)
-        balanced.write.partitionBy(*self.spec.partition_by).parquet(f"{self.path}/batch={batch}")
+        # Sorting on the leading key lets readers of one protocol or feed skip most row groups.
+        ordered = balanced.sortWithinPartitions(*self.spec.partition_by, self.spec.key[0])
+        ordered.write.partitionBy(*self.spec.partition_by).parquet(f"{self.path}/batch={batch}")
         written = self._folders_of(batch)
         if written:
             self._written_here.update([f"batch={batch}", *written])

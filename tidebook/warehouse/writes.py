@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.dates import month_id, utc_day
@@ -26,7 +26,6 @@ from tidebook.warehouse.store import Warehouse
 from tidebook.warehouse.table import Table, Version
 
 OBSERVATION_ORDER = ("observed_at", "seq")
-UNDATED_MONTH = 0
 EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
@@ -116,14 +115,14 @@ def log_findings(table: Table, findings: DataFrame, time: str) -> None:
     insert_missing(table, findings.withColumn("month_id", month_id(utc_day(time))))
 
 
-def quarantine(warehouse: Warehouse, job: str, rows: DataFrame, time: Column | None) -> None:
+def quarantine(warehouse: Warehouse, job: str, rows: DataFrame, time: str = "observed_at") -> None:
     """Set aside rows that have `violations`, each once and whole, under the month of `time`."""
     fields = [name for name in rows.columns if name != "violations"]
     records = rows.select(
         F.lit(job).alias("job"),
         F.to_json(F.struct(*fields), EXACT_JSON).alias("record"),
         "violations",
-        (F.lit(UNDATED_MONTH) if time is None else month_id(utc_day(time))).alias("month_id"),
+        month_id(utc_day(time)).alias("month_id"),
     )
     insert_missing(warehouse.table(QUARANTINE), records.distinct())
 
