@@ -81,6 +81,20 @@ def test_ticks_too_late_for_the_stream_are_caught_up(warehouse, deliver, tokens,
     assert stored() == [(20250701, 3), (20250709, 5), (20250710, 2)]
 
 
+def test_a_live_stream_belongs_to_its_session_and_keeps_only_open_days(spark, warehouse, tokens, inbox):
+    ticks = [(1, "coin", 1, "2025-06-01"), (2, "coin", 2, RUN)]
+    frame(spark, "price_ticks", ticks).write.parquet(inbox)
+    query = runner.start(prices.daily_price(warehouse, tokens), inbox, interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert query.id in [active.id for active in spark.streams.active]
+        (state,) = query.lastProgress["stateOperators"]
+    finally:
+        query.stop()
+    assert (state["numRowsTotal"], state["numShufflePartitions"]) == (1, 4)
+    assert (warehouse.read("fact_price").count(), spark.conf.get("spark.sql.shuffle.partitions")) == (2, "8")
+
+
 def test_each_runs_first_good_response_is_logged_once(warehouse, deliver, tokens):
     def quote(row_id, run, body):
         return row_id, *response("prices", "usd", run, body)

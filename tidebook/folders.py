@@ -12,8 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-        self._path_type = self._hadoop.Path
+        self._path_type = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._path_type(self.path)
         self._files = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -21,7 +20,7 @@ class Folder:
         return self._path_type(f"{self.path}/{name}")
 
     def _glob(self, pattern: str):
-        return self._hadoop.FileUtil.stat2Paths(self._files.globStatus(self._at(pattern))) or []
+        return self._files.globStatus(self._at(pattern)) or []
 
     def find(self, pattern: str) -> list[str]:
         """The sorted names that match a glob pattern."""
@@ -59,4 +58,4 @@ class Folder:
 
 
 def _relative(match, pattern: str) -> str:
-    return "/".join(match.toString().split("/")[-1 - pattern.count("/") :])
+    return "/".join(match.getPath().toString().split("/")[-1 - pattern.count("/") :])

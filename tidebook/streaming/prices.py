@@ -63,7 +63,10 @@ def daily_price(warehouse: Warehouse, tokens: DataFrame, lateness: str = "2 days
             .select("feed_id", "latest.*")
         )
 
-    store = partial(upsert_daily_prices, warehouse, tokens=tokens)
+    def store(changed: DataFrame) -> None:
+        # The state is committed by computing the batch, so that is done once and in full.
+        upsert_daily_prices(warehouse, checkpointed(changed), tokens)
+
     return StreamJob(
         "daily_price", "price_ticks", warehouse, latest_of_day, store, "update", state_partitions=4
     )

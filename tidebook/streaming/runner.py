@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -21,6 +23,8 @@ MAX_PIECES = 32
 MAX_ATTEMPTS = 5
 REPLAY_BATCHES = 3
 
+_start_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -49,19 +53,20 @@ def start(
 ) -> StreamingQuery:
     """Start or resume a job. Without an `interval` it stops once the inbox is drained."""
     spark = job.warehouse.spark
-    reader = _stream_session(spark, job.state_partitions).readStream.schema(INPUT_SCHEMAS[job.input_table])
+    reader = spark.readStream.schema(INPUT_SCHEMAS[job.input_table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
+    writer = (
         job.transform(reader.parquet(inbox))
         .writeStream.outputMode(job.output_mode)
         .option("checkpointLocation", job.checkpoint)
         .foreachBatch(lambda batch, _batch_id: _store_batch(job, _in_session(spark, batch)))
         .trigger(**trigger)
-        .start()
     )
+    with _state_split_into(spark, job.state_partitions):
+        return writer.start()
 
 
 def drain(job: StreamJob, inbox: str, files_per_batch: int | None = None) -> None:
@@ -101,15 +106,17 @@ def _store_batch(job: StreamJob, batch: DataFrame) -> None:
                 raise
 
 
-def _stream_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
-    """A session like `spark` with its own number of shuffle partitions, which a stream's state takes."""
-    if state_partitions is None:
-        return spark
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
-    session.conf.set("spark.sql.shuffle.partitions", state_partitions)
-    return session
+@contextmanager
+def _state_split_into(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """A stream splits its state by the shuffle setting that the session has when the stream starts."""
+    setting = "spark.sql.shuffle.partitions"
+    with _start_lock:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, partitions or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, usual)
 
 
 def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:

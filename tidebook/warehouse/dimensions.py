@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.dates import calendar_parts, date_key, day_of, time_id, utc_day
 from tidebook.functions.names import name_hex, policy_id
-from tidebook.operators.keyed import first_per_key, union_all
+from tidebook.operators.keyed import first_per_key, lookup, union_all
 from tidebook.operators.ranking import numbered
 from tidebook.session import checkpointed, side_by_side
 from tidebook.warehouse.schema import DIM_ASSET, DIM_DATE, DIM_PROTOCOL
@@ -121,7 +121,7 @@ def unit_ids(warehouse: Warehouse, rows: DataFrame, accept_symbols: bool = False
         "'' AS asset_fingerprint",
     )
     _add_members(warehouse.table(DIM_ASSET), members, "asset_id")
-    return _known_units(warehouse, accept_symbols)
+    return lookup(_known_units(warehouse, accept_symbols))
 
 
 def _known_units(warehouse: Warehouse, accept_symbols: bool) -> DataFrame:

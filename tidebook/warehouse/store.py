@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.folders import Folder
-from tidebook.session import scratch_path
+from tidebook.session import scratch_path, side_by_side
 from tidebook.warehouse.schema import DIM_DATE, STAR_SCHEMA, TABLES, TableSpec
 from tidebook.warehouse.table import Table
 
@@ -40,11 +42,8 @@ class Warehouse:
 
     def initialize(self, reset: bool = False) -> None:
         """Create the star-schema tables that are absent. A reset recreates all nine, empty."""
-        for spec in STAR_SCHEMA:
-            table = self.table(spec)
-            table.create(reset)
-            if reset:
-                table.remove_own_retired()
+        tables = [self.table(spec) for spec in STAR_SCHEMA]
+        side_by_side(self.spark, *(partial(table.create, reset) for table in tables))
 
     def table_names(self) -> list[str]:
         """The standard tables, and any that a job such as a stream has added for itself."""

@@ -74,6 +74,8 @@ class Table:
         current = self.version()
         if reset or current.number == 0:
             self._publish(Version(current.number))
+        if reset:
+            self.remove_own_retired()
 
     def is_empty(self) -> bool:
         return not self.version().folders or self.read().isEmpty()
