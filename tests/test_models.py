@@ -101,6 +101,17 @@ def test_a_series_that_never_moved_is_forecast_to_stay(spark):
     assert rows_of(price_ranges.forecast_ranges(ticks, FORECAST_FROM), "low_usd", "high_usd") == [(1, 1)] * 2
 
 
+def test_a_glitch_is_forecast_to_pass_and_an_added_asset_to_stay(spark, large_sample_dir):
+    days = [FORECAST_FROM + timedelta(days=n) for n in range(5)]
+    rows = [(-1, 1, d, address, 100) for d in days for address in ("added", "glitch")]
+    rows += [(-1, 2, days[3], "added", 900), (-1, 1, days[3], "glitch", 900)]
+    snapshots = read_input(spark, large_sample_dir, "tvl_snapshots")
+    snapshots = snapshots.union(frame(spark, "tvl_snapshots", with_ids(rows)))
+    result = forecasts.forecast_positions(snapshots, FORECAST_FROM).where("protocol_id = -1")
+    forecast = dict(rows_of(result.where(F.col("snapshot_date") == days[4]), "address", "forecast_usd"))
+    assert forecast["glitch"] < 300 and forecast["added"] > 700
+
+
 def test_exits_are_ranked_above_stays(spark, input_dir):
     predictions = queries.wallet_exit_prediction(spark, input_dir)
     rows = rows_of(predictions, "snapshot_id", "exited", "exit_probability")

@@ -23,26 +23,42 @@ from tidebook.session import staged
 MEDIAN_LENGTHS = (3, 7, 28)
 MIN_TRAINING_MOVES = 50
 
+# In logarithms: a position's move beyond everyday noise, and the most that is bet on an asset's return.
+JUMP = 0.3
+MAX_COMEBACK = 1.5
+
 # However odd its features, a forecast stays within a factor of e^20 of the previous value.
 _MAX_LOG_CHANGE = 20.0
 
 
 def forecast_positions(snapshots: DataFrame, forecast_from: date) -> DataFrame:
-    """The forecast TVL of each address of each protocol, for every day that follows a valued one."""
+    """The forecast TVL of each address of each protocol, for every day that follows a valued one.
+
+    What follows a jump depends on its cause. With the same assets it is a glitch, and passes. An asset
+    that went missing usually comes back, but may have been sold. One that was added stays.
+    """
     position = ["protocol_id", "address"]
-    earlier = Window.partitionBy(*position).orderBy("snapshot_date")
-    # A day with more or fewer rows than usual has a repeated or a missing asset, which will pass.
-    usual_rows = array_median(F.collect_list("rows").over(earlier.rowsBetween(-7, -1)))
+    by_day = Window.partitionBy(*position).orderBy("snapshot_date")
+    assets, before_that = F.lag("assets").over(by_day), by_day.rowsBetween(-3, -2)
     series = (
         snapshots.where(F.col("address") != OVERALL_ADDRESS)
         .groupBy(*position, "snapshot_date")
-        .agg(F.sum("tvl_usd").alias("actual"), F.count("*").alias("rows"))
+        .agg(F.sum("tvl_usd").alias("actual"), F.count_distinct(F.struct("asset_id")).alias("assets"))
         .where("actual > 0")
-        .withColumn("follows_odd_day", F.lag("rows").over(earlier) != usual_rows)
+        .withColumns(
+            {
+                "asset_added": assets > F.max("assets").over(before_that),
+                "asset_missing": assets < F.min("assets").over(before_that),
+            }
+        )
     )
-    weekdays = [F.expr(f"double(weekday(snapshot_date) = {day})") for day in range(7)]
-    extra = [F.expr("if(follows_odd_day, pull_7, 0D)"), *weekdays]
-    return forecast_next_day(series, position, forecast_from, extra).withColumnsRenamed(
+    jump = F.expr(f"if(size(last_3) = 3 AND abs(pull_3) > {JUMP}, pull_3, 0D)")
+    extra = [
+        F.when(F.expr("NOT asset_added AND NOT asset_missing"), jump).otherwise(0.0),
+        F.when(F.col("asset_missing"), clamp(jump, -MAX_COMEBACK, MAX_COMEBACK)).otherwise(0.0),
+        *(F.expr(f"double(weekday(snapshot_date) = {day})") for day in range(7)),
+    ]
+    return forecast_next_day(series, position, forecast_from, extra, max_pull=JUMP).withColumnsRenamed(
         {name: f"{name}_usd" for name in ("previous", "actual", "forecast")}
     )
 
@@ -72,18 +88,21 @@ def forecast_next_day(
     key: Sequence[str],
     forecast_from: date,
     extra_features: Sequence[Column] = (),
+    max_pull: float = _MAX_LOG_CHANGE,
 ) -> DataFrame:
     """Learn from the days before `forecast_from`, and forecast each later day from those before it.
 
     `series` has one positive `actual` per key and `snapshot_date`. The result has `previous`,
     `actual` and `forecast`. Extra features may use `previous` and `pull_<n>`, the logarithm of the last
-    n values' median over it. With too little to learn from, the forecast follows half of `pull_7`.
+    n values' median over it. The pulls themselves count up to `max_pull`. With too little to learn
+    from, the forecast follows half of `pull_7`.
     """
     earlier = Window.partitionBy(*key).orderBy("snapshot_date")
     pulls = {
         f"pull_{length}": array_median(F.col(f"last_{length}")) - F.log("previous")
         for length in MEDIAN_LENGTHS
     }
+    capped_pulls = [clamp(F.col(name), -max_pull, max_pull) for name in pulls]
     examples = staged(
         series.withColumns(
             {
@@ -102,7 +121,7 @@ def forecast_next_day(
             "snapshot_date",
             "previous",
             "actual",
-            F.array(*pulls, *extra_features).alias("features"),
+            F.array(*capped_pulls, *extra_features).alias("features"),
         )
     ).withColumn("label", F.expr("ln(actual) - ln(previous)"))
 
