@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, day, frame, rows_of
-from tests.comparison import plan_of
+from tests.comparison import connect, plan_of
+from tidebook.holders.queries import protocol_systemic_rank
 from tidebook.markets.correlation import return_correlations
 from tidebook.operators import graph, keyed, ranking, timeline
 from tidebook.operators.pagerank import hub_pagerank
@@ -140,6 +141,19 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert rows_of(members, "nodes") == [(list(chain),), (list(star),), (list(pair),)]
 
 
+def power_iteration(links):
+    """Each hub's member count and PageRank, from a matrix over all nodes."""
+    index = {node: place for place, node in enumerate({node for link in links for node in link[:2]})}
+    weights = np.zeros((len(index), len(index)))
+    for member, hub, weight in links:
+        weights[index[member], index[hub]] = weights[index[hub], index[member]] = weight
+    shares, scores = weights / weights.sum(axis=0), np.full(len(index), 1 / len(index))
+    for _ in range(300):
+        scores = 0.15 / len(index) + 0.85 * shares @ scores
+    members = Counter(hub for _, hub, _ in links)
+    return [(hub, members[hub], pytest.approx(scores[index[hub]], rel=1e-9)) for hub in sorted(members)]
+
+
 @pytest.mark.parametrize("direct_hub_limit", [0, 256])
 def test_pagerank_equals_power_iteration_on_the_whole_network(spark, direct_hub_limit):
     random = Random(3)
@@ -149,17 +163,15 @@ def test_pagerank_equals_power_iteration_on_the_whole_network(spark, direct_hub_
         for member in range(hubs, hubs + members)
         for hub in random.sample(range(hubs), random.choice([1, 3, 4, 4]))
     ]
-    weights = np.zeros((hubs + members, hubs + members))
-    for member, hub, weight in links:
-        weights[member, hub] = weights[hub, member] = weight
-    scores = np.full(len(weights), 1 / len(weights))
-    for _ in range(300):
-        scores = 0.15 / len(weights) + 0.85 * (weights / weights.sum(axis=0)) @ scores
-
     table = frame(spark, "member int, hub int, weight double", links)
-    result = rows_of(hub_pagerank(table, direct_hub_limit=direct_hub_limit))
-    assert [row[:2] for row in result] == [(hub, np.count_nonzero(weights[hub])) for hub in range(hubs)]
-    assert [row[2] for row in result] == pytest.approx(scores[:hubs], rel=1e-9)
+    assert rows_of(hub_pagerank(table, direct_hub_limit=direct_hub_limit)) == power_iteration(links)
+
+
+def test_systemic_rank_is_the_pagerank_of_the_wallet_network(spark, sample_dir):
+    links = connect(sample_dir).sql("""
+        SELECT wallet_address, protocol_id, sum(balance_usd)::DOUBLE
+        FROM wallet_snapshots WHERE balance_usd > 0 GROUP BY ALL""")
+    assert rows_of(protocol_systemic_rank(spark, sample_dir)) == power_iteration(links.fetchall())
 
 
 def test_tiled_correlations_equal_pairwise_ones(spark):
