@@ -40,6 +40,8 @@ RUNTIME_SETTINGS = {
 }
 
 _checkpoint_dir_lock = threading.Lock()
+_settings_lock = threading.Lock()
+_overrides: dict[tuple[SparkSession, str], list[str | None]] = {}
 _staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
 
 
@@ -67,6 +69,27 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use other runtime settings inside the block. Where threads overlap, the last one out restores them."""
+    with _settings_lock:
+        for name, value in settings.items():
+            _overrides.setdefault((spark, name), []).append(spark.conf.get(name, None))
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            for name in settings:
+                earlier = _overrides[spark, name].pop()
+                if not _overrides[spark, name]:
+                    del _overrides[spark, name]
+                if earlier is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, earlier)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 
