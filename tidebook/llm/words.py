@@ -88,4 +88,6 @@ def window_fingerprints(fingerprints: np.ndarray, width: int) -> np.ndarray:
         step = min(covered, width - covered)
         fingerprints = stirred(fingerprints[:-step]) + fingerprints[step:]
         covered += step
+        # The halves may overlap, and `a b c` must not read like `a b b c`.
+        fingerprints += np.uint64(covered)
     return fingerprints
