@@ -10,13 +10,14 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
 from tests.builders import frame, rows_of
-from tests.llm.corpora import ODD_TEXTS, library_ids, words_of
+from tests.llm.corpora import ODD_TEXTS, documents, library_ids, words_of
+from tidebook.llm.corpus import text_blocks
 from tidebook.llm.prefix_scan import prefix_scan
 from tidebook.llm.settings import PACKING_VOCABULARY, STORE_VOCABULARY
 from tidebook.llm.tokenizer import Encoder, vocabulary_path
 from tidebook.llm.words import split_words, window_fingerprints
 
-FRAGMENTS = [*"ab.,'sZ1é ß\n\t\x00\x1c\x85\xa0́ ᠎  　Σ😀", "  ", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"ab.,'sZ1éÉ×ÿ ß\n\t\x00\x1c\x85\xa0́ ᠎  　Σ😀", "  ", "'ll", "<|endoftext|>"]
 TEXTS = st.lists(st.none() | st.text() | st.lists(st.sampled_from([*FRAGMENTS, "x" * 31])).map("".join), max_size=6)
 
 
@@ -63,3 +64,14 @@ def test_a_prefix_scan_carries_a_large_group_over_its_slices(spark, many_partiti
         for key, values in amounts.items()
         for place in range(len(values))
     ]
+
+
+def test_a_much_repeated_row_is_spread_over_the_blocks(spark):
+    rows = [*((n, "own") for n in range(2_000)), *[(None, None)] * 3_001, *[(7, "again")] * 3_002]
+
+    def count_rows(block: pa.Table) -> pa.Table:
+        return pa.table({"n": [len(block)]})
+
+    blocks = text_blocks(documents(spark, rows), block_bytes=16_000)
+    sizes = [size for (size,) in rows_of(blocks.grouped.applyInArrow(count_rows, "n long"))]
+    assert sum(sizes) == len(rows) and max(sizes) < 3 * len(rows) / blocks.count

@@ -12,6 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from tidebook.llm.scratch import materialized
+from tidebook.operators.keyed import broadcast_if_small
+
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 BLOCK_BYTES = 16 << 20
 
@@ -49,7 +52,7 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 def corpus_bytes(docs: DataFrame) -> int:
     """The memory that all texts would take."""
-    return docs.agg(F.sum(F.octet_length(document_text()) + ROW_BYTES)).first()[0] or 0
+    return docs.agg(F.sum(_row_bytes())).first()[0] or 0
 
 
 def parts_for(total: int, per_part: int) -> int:
@@ -61,12 +64,22 @@ def text_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> TextBlocks:
     """Deal the documents into blocks of up to about `block_bytes`.
 
     The deal is by `row_hash`, so copies of a text and documents of one source spread evenly, and a retried
-    task gets the same rows. A plan that reads the blocks several times shuffles the texts only once.
+    task gets the same rows. A row whose exact repeats would fill a block is dealt in several turns. A plan
+    that reads the blocks several times shuffles the texts only once.
     """
-    total = corpus_bytes(docs)
+    rows = texts_of(docs)
+    sizes = materialized(rows.groupBy("row_hash").agg(F.count("*").alias("n"), F.sum(_row_bytes()).alias("bytes")))
+    is_heavy = F.expr(f"n > 1 AND bytes > {block_bytes // 4}")
+    total, heavy_count = sizes.agg(F.expr("coalesce(sum(bytes), 0)"), F.count_if(is_heavy)).first()
     count = max(parts_for(total, block_bytes), min(parts_for(total, _SMALL_BLOCK_BYTES), _WANTED_BLOCKS))
-    rows = texts_of(docs).withColumn("block", F.pmod("row_hash", F.lit(count)).cast("int"))
-    return TextBlocks(rows.groupBy("block"), count)
+
+    dealt = rows.withColumn("turn", F.lit(0).cast("long"))
+    if heavy_count:
+        heavy = broadcast_if_small(sizes.where(is_heavy), heavy_count)
+        in_turns = _in_turns(rows.join(heavy, "row_hash", "left_semi"), block_bytes // 4)
+        dealt = dealt.join(heavy, "row_hash", "left_anti").unionByName(in_turns)
+    block = F.pmod(F.xxhash64("row_hash", "turn"), F.lit(count)).cast("int")
+    return TextBlocks(dealt.withColumn("block", block).drop("turn").groupBy("block"), count)
 
 
 def pick_rows(docs: DataFrame, picks: DataFrame, *also: str) -> DataFrame:
@@ -84,3 +97,20 @@ def pick_rows(docs: DataFrame, picks: DataFrame, *also: str) -> DataFrame:
         .select("row", F.explode(F.sequence(F.lit(1), "times")))
         .select("row.*")
     )
+
+
+def _row_bytes() -> Column:
+    return F.octet_length(document_text()) + ROW_BYTES
+
+
+def _in_turns(repeats: DataFrame, turn_bytes: int) -> DataFrame:
+    """The same rows, each with a `turn`. They are counted and written out again, so their order is no matter."""
+    return (
+        repeats.groupBy(*repeats.columns)
+        .count()
+        .withColumn("per_turn", F.greatest(F.floor(turn_bytes / _row_bytes()), F.lit(1)))
+        .withColumn("turn", F.expr("explode(sequence(0L, (count - 1) DIV per_turn))"))
+        .repartition("row_hash", "turn")
+        .withColumn("repeat", F.expr("explode(sequence(1L, least(per_turn, count - turn * per_turn)))"))
+        .select(*repeats.columns, "turn")
+    )
