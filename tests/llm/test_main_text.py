@@ -45,6 +45,8 @@ def unmarked(section, *paragraphs, title=None):
         ("<ul><li><a href=/>Home</a><li><a href=/b>More</a></ul><ul><li>one<li>two</ul>", ["one", "two"]),
         ("<p>teaser</p><article><header><h1>Title</h1>by me</header><p>body<div class=comments><p>Nice!", ["Title", "body"]),
         ("<p>a long story that lies outside the teaser</p><article>more</article>", ["a long story that lies outside the teaser", "more"]),
+        ("<div>Buy</div><div><div><h1>Title</h1></div><p>the story</div><div><p>Nice!", ["Title", "the story"]),
+        ("<div><h1>Site</h1>motto</div><div><p>the longer story</div>", ["Site", "motto", "the longer story"]),
         ("<p>text<a href='cut", ["text"]),
         ("&#" + "9" * 5_000 + ";&#0000000065;", ["�A"]),
         ("<div>" * 50_000 + "deep" + "</span>" * 50_000, ["deep"]),
@@ -100,6 +102,12 @@ def test_copies_lone_pages_and_odd_rows_keep_their_article(spark):
     )
 
 
+def test_a_line_that_only_the_nearest_page_happens_to_have_stays(spark):
+    articles = [["a"], ["b", "Quoted"], ["c", "Quoted"], ["d"]]
+    cases = [(n, f"//a.example/{n}", unmarked("home", *lines), "\n".join(lines)) for n, lines in enumerate(articles)]
+    assert_extracted(spark, cases)
+
+
 def test_an_articles_own_paragraph_stays_though_its_neighbour_has_it(spark):
     def page(title):
         return f"<article><h1>{title}</h1><p>Quoted in both</p><div>Tell a friend</div></article>"

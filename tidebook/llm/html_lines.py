@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 # Elements by the part that they play in HTML.
@@ -16,6 +17,7 @@ _BLOCKS = frozenset(
 _EMPTY = frozenset("area base br col embed head hr html img input link meta param source track wbr".split())
 _UNPARSED = "iframe noembed noframes noscript script style textarea title".split()
 _PROSE = frozenset("article blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+_CONTAINERS = frozenset(["div", "td"])
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 # Elements, roles, and words in classes or ids that mark what surrounds an article.
@@ -48,6 +50,8 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _ANYWHERE, _MAIN, _ARTICLE = range(3)
 # A marked part with less of the page's text than this may be a teaser, and the article may lie elsewhere.
 _TRUSTED_SHARE = 0.2
+# Without a marked article, it is the smallest element around the headline that has this much of the text.
+_HEADLINE_SHARE = 0.5
 _MENU_LINK_SHARE = 0.7
 
 
@@ -72,6 +76,7 @@ class _Element(NamedTuple):
     furniture: bool = False
     in_header: bool = False
     in_link: bool = False
+    first_line: int = 0
 
 
 def read_page(html: str | None) -> Page:
@@ -108,6 +113,8 @@ class _PageReader:
         self._lines: list[tuple[int, Line]] = []
         self._parts: list[str] = []
         self._link_chars = 0
+        self._headline: int | None = None
+        self._around_headline: list[tuple[int, int]] = []
 
     def add_text(self, text: str) -> None:
         element = self._stack[-1]
@@ -128,7 +135,7 @@ class _PageReader:
         elif tag == "br":
             self._end_line()
         if tag not in _EMPTY and (tag in _BLOCKS or tag == "a" or not attributes.endswith("/")):
-            self._stack.append(_child(self._stack[-1], tag, attributes))
+            self._stack.append(_child(self._stack[-1], tag, attributes, len(self._lines)))
             self._open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -137,14 +144,22 @@ class _PageReader:
         while self._open[tag]:
             if self._stack[-1].tag in _BLOCKS:
                 self._end_line()
-            closed = self._stack.pop().tag
-            self._open[closed] -= 1
-            if closed == tag:
+            closed = self._stack.pop()
+            self._open[closed.tag] -= 1
+            if closed.tag in _CONTAINERS and self._headline is not None and closed.first_line <= self._headline:
+                self._around_headline.append((closed.first_line, len(self._lines)))
+            if closed.tag == tag:
                 break
 
     def finish(self) -> Page:
         self._end_line()
         lines = self._lines
+        if all(zone < _ARTICLE for zone, _ in lines):
+            chars = list(accumulate((len(line.text) for _, line in lines), initial=0))
+            for first, last in self._around_headline:
+                if last - first > 1 and chars[last] - chars[first] >= _HEADLINE_SHARE * chars[-1]:
+                    lines = lines[first:last]
+                    break
         for least_zone in (_MAIN, _ARTICLE):
             marked = [(zone, line) for zone, line in lines if zone >= least_zone]
             if _chars(marked) >= _TRUSTED_SHARE * _chars(lines):
@@ -164,6 +179,8 @@ class _PageReader:
         if element.in_header and not (is_headline and element.zone != _ANYWHERE):
             return
         if text and (certain or is_headline or not is_menu):
+            if is_headline and self._headline is None:
+                self._headline = len(self._lines)
             self._lines.append((element.zone, Line(text, certain)))
 
 
@@ -171,7 +188,7 @@ def _chars(lines: list[tuple[int, Line]]) -> int:
     return sum(len(line.text) for _, line in lines)
 
 
-def _child(parent: _Element, tag: str, attributes: str) -> _Element:
+def _child(parent: _Element, tag: str, attributes: str, first_line: int) -> _Element:
     furniture, role = parent.furniture or tag in _FURNITURE_TAGS, tag
     if attributes and not furniture and _TELLING_ATTRIBUTE.search(attributes):
         values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
@@ -185,6 +202,7 @@ def _child(parent: _Element, tag: str, attributes: str) -> _Element:
         furniture,
         parent.in_header or tag == "header",
         parent.in_link or tag == "a",
+        first_line,
     )
 
 

@@ -122,15 +122,19 @@ def _shared_with_nearest(page: dict) -> np.ndarray | None:
     """Which lines the page shares with its nearest neighbour that holds another article; None if none.
 
     The nearer neighbour is the one whose path has the longer beginning in common, or else the one before.
+    If the farther one has most of these lines too, it has the same template, and the rest are a coincidence.
     """
     own = np.frombuffer(page["lines"], _LINE)
     neighbours = [neighbour for neighbour in (page["before"], page["after"]) if neighbour]
+    alignments = []
     for neighbour in sorted(neighbours, key=lambda other: -len(commonprefix([other["path"], page["path"]]))):
         other = np.frombuffer(neighbour["lines"], _LINE)
         shared = common_subsequence(own["fingerprint"], other["fingerprint"])
         same_lines = shared.all() and len(own) == len(other)
         same_headings = page["headings"] is not None and page["headings"] == neighbour["headings"]
         if not same_lines and not (same_headings and 2 * own["chars"][shared].sum() > own["chars"].sum()):
-            is_template = shared & ~own["certain"]
-            return is_template if is_template.any() else None
-    return None
+            alignments.append(shared & ~own["certain"])
+    if not alignments or not alignments[0].any():
+        return None
+    nearest, confirmed = alignments[0], alignments[0] & alignments[-1]
+    return confirmed if 2 * confirmed.sum() > nearest.sum() else nearest
