@@ -154,8 +154,7 @@ def power_iteration(links):
     return [(hub, members[hub], pytest.approx(scores[index[hub]], rel=1e-9)) for hub in sorted(members)]
 
 
-@pytest.mark.parametrize("direct_hub_limit", [0, 256])
-def test_pagerank_equals_power_iteration_on_the_whole_network(spark, direct_hub_limit):
+def test_pagerank_equals_power_iteration_on_the_whole_network(spark):
     random = Random(3)
     hubs, members = 4, 60
     links = [
@@ -164,7 +163,9 @@ def test_pagerank_equals_power_iteration_on_the_whole_network(spark, direct_hub_
         for hub in random.sample(range(hubs), random.choice([1, 3, 4, 4]))
     ]
     table = frame(spark, "member int, hub int, weight double", links)
-    assert rows_of(hub_pagerank(table, direct_hub_limit=direct_hub_limit)) == power_iteration(links)
+    assert rows_of(hub_pagerank(table)) == power_iteration(links)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        hub_pagerank(table, max_steps=1)
 
 
 def test_systemic_rank_is_the_pagerank_of_the_wallet_network(spark, sample_dir):

@@ -2,22 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidebook.functions.amounts import PRICE
 from tidebook.functions.dates import day_window, week_start
 from tidebook.functions.statistics import distinct_estimate, distinct_sketch
-from tidebook.operators.keyed import union_all
-from tidebook.operators.ranking import lower_quantile, rank_values
-from tidebook.session import checkpointed
+from tidebook.operators.keyed import lookup
 
 QUANTILES = {"p50_usd": 0.5, "p90_usd": 0.9, "p99_usd": 0.99}
 RANK_ERROR = 0.0005
 
-# A double tells apart all amounts of 15 digits, which with 8 places is those below this one.
-_EXACT_IN_DOUBLES = 10**7
-
 
 def holders_per_unit(holdings: DataFrame) -> DataFrame:
     """About how many different addresses have ever held each unit."""
@@ -50,32 +44,38 @@ def active_wallets(wallets: DataFrame, spans: tuple[int, ...] = (7, 30)) -> Data
 def balance_quantiles(wallets: DataFrame) -> DataFrame:
     """Per protocol and week, stored balances within `RANK_ERROR` of the usual quantiles.
 
-    The sketch works in doubles. The rare groups whose quantiles are too large to survive that are
-    ranked exactly instead.
+    The sketch works in doubles, which cannot tell all large amounts apart. A second aggregate therefore
+    counts the balances between the estimates, and each stored amount that reads as one of them. Of those
+    amounts, the first that reaches the quantile's rank is returned.
     """
     group = ["protocol_id", "week_start"]
-    rows = wallets.withColumn("week_start", week_start("snapshot_date"))
-    sketch = F.percentile_approx(
-        F.col("balance_usd").cast("double"), list(QUANTILES.values()), round(1 / RANK_ERROR)
+    rows = wallets.withColumns(
+        {"week_start": week_start("snapshot_date"), "rough": F.col("balance_usd").cast("double")}
     )
-    estimates = checkpointed(
-        rows.groupBy(*group).agg(
-            F.count("*").alias("balances"),
-            sketch.alias("estimates"),
-            F.max("balance_usd").alias("max_usd"),
+    sketch = F.percentile_approx("rough", list(QUANTILES.values()), round(1 / RANK_ERROR))
+    estimates = lookup(rows.groupBy(*group).agg(sketch.alias("estimates")))
+    steps = (
+        rows.join(estimates, group)
+        .groupBy(
+            *group,
+            "estimates",
+            F.expr("size(filter(estimates, estimate -> estimate < rough)) AS estimates_below"),
+            F.expr("if(array_contains(estimates, rough), balance_usd, NULL) AS amount"),
+        )
+        .agg(F.count("*").alias("rows"), F.max("balance_usd").alias("largest"))
+        .withColumns(
+            {
+                "balances": F.sum("rows").over(Window.partitionBy(*group)),
+                "rank": F.sum("rows").over(Window.partitionBy(*group).orderBy("estimates_below", "amount")),
+            }
         )
-    )
-    too_large = F.exists("estimates", lambda value: F.abs(value) >= _EXACT_IN_DOUBLES)
-    result = estimates.where(~too_large).withColumns(
-        {name: F.col("estimates")[index].cast(PRICE) for index, name in enumerate(QUANTILES)}
     )
 
-    unsure = estimates.where(too_large)
-    if not unsure.isEmpty():
-        exact = (
-            rank_values(rows.join(unsure, group, "left_semi"), group, "balance_usd")
-            .groupBy(*group)
-            .agg(*(lower_quantile("balance_usd", q).alias(name) for name, q in QUANTILES.items()))
-        )
-        result = union_all(result, unsure.join(exact, group))
-    return result.select(*group, "balances", *QUANTILES, "max_usd")
+    def stored_amount(index: int, fraction: float) -> Column:
+        amount = f"if(double(amount) = estimates[{index}], amount, NULL)"
+        return F.expr(f"coalesce(min({amount}) FILTER (WHERE rank >= {fraction} * balances), max({amount}))")
+
+    return steps.groupBy(*group, "balances").agg(
+        *(stored_amount(index, q).alias(name) for index, (name, q) in enumerate(QUANTILES.items())),
+        F.max("largest").alias("max_usd"),
+    )

@@ -21,7 +21,9 @@ from tidebook.functions.statistics import array_median, clamp
 from tidebook.session import staged
 
 MEDIAN_LENGTHS = (3, 7, 28)
-MIN_TRAINING_MOVES = 50
+
+# The ridge penalty weighs as much as this many moves, so a short history stays close to the previous value.
+PRIOR_MOVES = 5
 
 # In logarithms: a position's move beyond everyday noise, and the most that is bet on an asset's return.
 JUMP = 0.3
@@ -94,8 +96,8 @@ def forecast_next_day(
 
     `series` has one positive `actual` per key and `snapshot_date`. The result has `previous`,
     `actual` and `forecast`. Extra features may use `previous` and `pull_<n>`, the logarithm of the last
-    n values' median over it. The pulls themselves count up to `max_pull`. With too little to learn
-    from, the forecast follows half of `pull_7`.
+    n values' median over it. The pulls themselves count up to `max_pull`. If no series has ever
+    moved, none is forecast to.
     """
     earlier = Window.partitionBy(*key).orderBy("snapshot_date")
     pulls = {
@@ -126,14 +128,15 @@ def forecast_next_day(
     ).withColumn("label", F.expr("ln(actual) - ln(previous)"))
 
     is_past = F.col("snapshot_date") < forecast_from
-    if examples.where(is_past).where("label <> 0").count() < MIN_TRAINING_MOVES:
-        halfway = F.col("features")[MEDIAN_LENGTHS.index(7)] / 2
-        scored = examples.where(~is_past).withColumn("prediction", halfway)
-    else:
+    if moves := examples.where(is_past).where("label <> 0").count():
         examples = examples.withColumn("features", array_to_vector("features"))
         # This close to 1, the Huber loss is nearly the absolute error, which spikes cannot sway.
-        regression = LinearRegression(loss="huber", epsilon=1.1, fitIntercept=False, maxIter=40)
+        regression = LinearRegression(
+            loss="huber", epsilon=1.1, regParam=PRIOR_MOVES / moves, fitIntercept=False, maxIter=40
+        )
         scored = regression.fit(examples.where(is_past)).transform(examples.where(~is_past))
+    else:
+        scored = examples.where(~is_past).withColumn("prediction", F.lit(0.0))
 
     change = clamp(F.nanvl("prediction", F.lit(0.0)), -_MAX_LOG_CHANGE, _MAX_LOG_CHANGE)
     forecast = F.col("previous") * F.exp(change)

@@ -3,32 +3,24 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.operators.keyed import broadcast_if_small
-from tidebook.session import staged
+from tidebook.session import checkpointed, staged
 
 DAMPING = 0.85
-DIRECT_HUB_LIMIT = 512
 
 
 def hub_pagerank(
-    links: DataFrame,
-    damping: float = DAMPING,
-    tolerance: float = 1e-10,
-    direct_hub_limit: int = DIRECT_HUB_LIMIT,
+    links: DataFrame, damping: float = DAMPING, tolerance: float = 1e-10, max_steps: int = 200
 ) -> DataFrame:
     """Each `hub` with its number of `members` and its converged `score`.
 
-    `links` has one row per `member` and numeric `hub` with a positive `weight`, and runs both ways.
-    Up to `direct_hub_limit` hubs, one pass folds the members into a hub-by-hub matrix and the fixed
-    point is solved exactly. With more hubs, scores are iterated as a table until none changes by
-    more than `tolerance` of itself.
+    `links` has one row per `member` and `hub` with a positive `weight`, and runs both ways. Each step
+    passes the scores from the hubs to the members and back, until none changes by more than `tolerance`
+    of itself. Not getting there within `max_steps` is an error.
     """
     links = staged(links.selectExpr("member", "hub", "CAST(weight AS double) AS weight"))
     hubs = staged(
@@ -36,68 +28,15 @@ def hub_pagerank(
     )
     hub_count = hubs.count()
     if hub_count == 0:
-        scored = hubs.withColumn("score", F.lit(0.0))
-    elif hub_count <= direct_hub_limit:
-        scored = _solve(links, hubs, damping)
-    else:
-        scored = _iterate(links, hubs, hub_count, damping, tolerance)
-    return scored.select("hub", "members", "score")
+        return hubs.selectExpr("hub", "members", "0D AS score")
 
-
-def _solve(links: DataFrame, hubs: DataFrame, damping: float) -> DataFrame:
-    """Substitute the members' scores into the hubs' equations and solve the small linear system."""
-    ordered = hubs.orderBy("hub").collect()
-    hub_ids = np.array([hub.hub for hub in ordered])
-    size = len(hub_ids)
-
-    def fold_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        through, shares, members = np.zeros((size, size)), np.zeros(size), 0
-        for batch in batches:
-            member = np.repeat(np.arange(len(batch)), batch["hubs"].map(len))
-            present, hub = np.unique(np.concatenate(batch["hubs"].to_numpy()), return_inverse=True)
-            weights = np.zeros((len(batch), len(present)))
-            weights[member, hub] = np.concatenate(batch["weights"].to_numpy())
-            member_shares = weights / weights.sum(axis=1, keepdims=True)
-            places = np.searchsorted(hub_ids, present)
-            through[np.ix_(places, places)] += member_shares.T @ weights
-            shares[places] += member_shares.sum(axis=0)
-            members += len(batch)
-        sums = np.concatenate([through.ravel(), shares, [members]])
-        yield pd.DataFrame({"cell": np.flatnonzero(sums), "amount": sums[sums != 0]})
-
-    cells = (
-        links.groupBy("member")
-        .agg(F.collect_list(F.struct("hub", "weight")).alias("links"))
-        .selectExpr("links.hub AS hubs", "links.weight AS weights")
-        .mapInPandas(fold_members, "cell bigint, amount double")
-        .groupBy("cell")
-        .sum("amount")
-    )
-    sums = np.zeros(size * size + size + 1)
-    for cell, amount in cells.collect():
-        sums[cell] = amount
-    through, shares, members = np.split(sums, [size * size, size * size + size])
-
-    teleport = (1 - damping) / (size + members[0])
-    two_steps = through.reshape(size, size) / np.array([hub.hub_weight for hub in ordered])
-    scores = np.linalg.solve(np.eye(size) - damping**2 * two_steps, teleport * (1 + damping * shares))
-    score_of = F.map_from_arrays(F.lit(hub_ids), F.lit(scores))
-    return hubs.withColumn("score", score_of[F.col("hub")])
-
-
-def _iterate(
-    links: DataFrame, hubs: DataFrame, hub_count: int, damping: float, tolerance: float
-) -> DataFrame:
-    """Power iteration, passing scores from hubs to members and back in each step."""
-    members = staged(links.groupBy("member").agg(F.sum("weight").alias("member_weight")))
-    member_count = members.count()
-    teleport = (1 - damping) / (hub_count + member_count)
+    # A member has at most one link per hub, so this window is small.
+    member = Window.partitionBy("member")
+    teleport = (1 - damping) / (hub_count + links.select("member").distinct().count())
     shares = staged(
-        links.join(members, "member")
-        .join(hubs, "hub")
-        .selectExpr(
-            "member", "hub", "weight / member_weight AS of_member", "weight / hub_weight AS of_hub"
-        )
+        links.withColumn("of_member", F.col("weight") / F.sum("weight").over(member))
+        .join(broadcast_if_small(hubs, hub_count), "hub")
+        .selectExpr("member", "hub", "of_member", "weight / hub_weight AS of_hub")
     )
 
     # Links run both ways, so the error's eigenvalues are real and lie between 0 and damping^2. These
@@ -106,22 +45,19 @@ def _iterate(
     step, momentum = 4 / (1 + root) ** 2, ((1 - root) / (1 + root)) ** 2
     scores = hubs.withColumns({"score": F.lit(0.5 / hub_count), "change": F.lit(0.0)})
     movement = F.expr("abs(received - score) + abs(change)")
-    while True:
-        member_scores = (
+    for _ in range(max_steps):
+        scores = checkpointed(
             shares.join(broadcast_if_small(scores, hub_count), "hub")
-            .groupBy("member")
-            .agg((teleport + damping * F.expr("sum(score * of_hub)")).alias("score"))
-        )
-        received = (
-            shares.join(member_scores, "member")
+            .withColumn("member_score", teleport + damping * F.expr("sum(score * of_hub)").over(member))
             .groupBy("hub")
-            .agg((teleport + damping * F.expr("sum(score * of_member)")).alias("received"))
-        )
-        scores = staged(
-            scores.join(received, "hub")
+            .agg(
+                *(F.first(name).alias(name) for name in ("members", "score", "change")),
+                (teleport + damping * F.expr("sum(member_score * of_member)")).alias("received"),
+            )
             .withColumn("change", step * F.expr("received - score") + momentum * F.col("change"))
             .withColumn("unsettled", movement > tolerance * F.abs("score"))
-            .selectExpr(*hubs.columns, "score + change AS score", "change", "unsettled")
+            .selectExpr("hub", "members", "score + change AS score", "change", "unsettled")
         )
         if scores.where("unsettled").isEmpty():
-            return scores
+            return scores.select("hub", "members", "score")
+    raise RuntimeError(f"PageRank did not converge in {max_steps} steps.")
