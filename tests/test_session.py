@@ -1,11 +1,20 @@
 from __future__ import annotations
 
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
 
 from tidebook.folders import Folder
-from tidebook.session import scratch_path, shared_folder, side_by_side, staged, staging_scope
+from tidebook.session import (
+    checkpointed,
+    overridden,
+    scratch_path,
+    shared_folder,
+    side_by_side,
+    staged,
+    staging_scope,
+)
 
 
 def session_on(master, settings):
@@ -41,3 +50,23 @@ def test_a_scope_removes_what_was_staged_in_it_and_nothing_else(spark):
     with staging_scope(spark):
         assert side_by_side(spark, lambda: staged(spark.range(5)).count(), kept.count) == [5, 3]
     assert (shared.find("staged-*"), kept.count()) == (before, 3)
+
+
+def test_a_scope_removes_its_checkpoints(spark):
+    shared_folder(spark)
+    checkpoints = Folder(spark, spark.sparkContext.getCheckpointDir())
+    before = set(checkpoints.find("rdd-*"))
+    with staging_scope(spark):
+        rows = checkpointed(spark.range(3))
+        assert (rows.count(), len(set(checkpoints.find("rdd-*")) - before)) == (3, 1)
+    assert set(checkpoints.find("rdd-*")) <= before
+
+
+def test_overlapping_overrides_end_with_the_first_setting(spark):
+    name = "spark.sql.shuffle.partitions"
+    one, other = (overridden(spark, {name: "3"}) for _ in range(2))
+    with ExitStack() as later:
+        with one:
+            later.enter_context(other)
+        assert spark.conf.get(name) == "3"
+    assert spark.conf.get(name) == "8"

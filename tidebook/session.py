@@ -111,9 +111,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and keep them, partition for partition, on shared storage."""
+    """Compute `rows` once and keep them, partition for partition, on shared storage.
+
+    Inside a `staging_scope`, the checkpoint lasts until that ends.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    if (scope := _staged_in_scope.get()) is not None:
+        scope.append(kept._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return kept
 
 
 def staged(rows: DataFrame) -> DataFrame:
@@ -124,28 +130,27 @@ def staged(rows: DataFrame) -> DataFrame:
     until the enclosing `staging_scope` ends, or else the application.
     """
     spark = rows.sparkSession
-    name = f"staged-{uuid.uuid4().hex}"
-    folder = Folder(spark, f"{shared_folder(spark)}/{name}")
+    folder = Folder(spark, scratch_path(spark, "staged"))
     rows.write.parquet(folder.path)
     if (scope := _staged_in_scope.get()) is None:
         folder.remove_at_exit()
     else:
-        scope.append(name)
+        scope.append(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables staged inside the block when it ends, as a long-running stream must."""
-    names: list[str] = []
-    token = _staged_in_scope.set(names)
+    """Remove the tables and checkpoints made inside the block when it ends, as a long-running stream must."""
+    paths: list[str] = []
+    token = _staged_in_scope.set(paths)
     try:
         yield
     finally:
         _staged_in_scope.reset(token)
-        shared = Folder(spark, shared_folder(spark))
-        for name in names:
-            shared.remove(name)
+        for path in paths:
+            parent, _, name = path.rpartition("/")
+            Folder(spark, parent).remove(name)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
