@@ -37,7 +37,10 @@ def labelled_rates(lending_rates: DataFrame) -> DataFrame:
 def load_apy_snapshots(
     inputs: LoadInputs, warehouse: Warehouse, as_of: datetime, retention_days: int = 0
 ) -> LoadReport:
-    """Store each pool's first valid supply and borrow rate of the day."""
+    """Store each pool's first valid supply and borrow rate of the day.
+
+    Protocols and assets are looked up by name, so this load needs no settings.
+    """
     rates = inputs.table("lending_rates")
     report = insert_facts(
         warehouse, FACT_APY, labelled_rates(rates), "apy_snapshot_load", also_required=["pool_name"]

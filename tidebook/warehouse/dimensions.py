@@ -1,7 +1,8 @@
 """The date, protocol and asset dimensions.
 
-A member is added when it is first seen and never changes afterwards. Members are stored before any
-fact refers to them, so ids are the same after a stop and a rerun.
+A member is added when it is first seen, and its id never changes. Members are stored before any fact
+refers to them, so ids are the same after a stop and a rerun. A member that a job met by its bare name gets
+its attributes when the settings are stored, so the order of jobs cannot make two members of one.
 """
 
 from __future__ import annotations
@@ -14,14 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.dates import calendar_parts, date_key, day_of, time_id, utc_day
-from tidebook.functions.names import name_hex, policy_id
+from tidebook.functions.names import NATIVE_SYMBOL, NATIVE_UNIT, name_hex, policy_id
 from tidebook.operators.keyed import first_per_key, lookup, union_all
-from tidebook.operators.ranking import numbered
-from tidebook.session import checkpointed, side_by_side
+from tidebook.operators.slices import sliced
+from tidebook.session import side_by_side
 from tidebook.warehouse.schema import DIM_ASSET, DIM_DATE, DIM_PROTOCOL
 from tidebook.warehouse.store import Warehouse
 from tidebook.warehouse.table import Table
-from tidebook.warehouse.writes import OBSERVATION_ORDER
+from tidebook.warehouse.writes import OBSERVATION_ORDER, replace_keys
 
 
 def stored_protocols(warehouse: Warehouse) -> DataFrame:
@@ -32,7 +33,8 @@ def stored_protocols(warehouse: Warehouse) -> DataFrame:
 def stored_assets(warehouse: Warehouse) -> DataFrame:
     """The asset dimension, with the column names of the `tokens` input."""
     unit = "concat(asset_policy_id, asset_fingerprint) AS unit"
-    return warehouse.read(DIM_ASSET).selectExpr("asset_id", "asset_symbol", "asset_name", unit)
+    settings = ["decimals", "feed_id", "peg_usd"]
+    return warehouse.read(DIM_ASSET).selectExpr("asset_id", "asset_symbol", "asset_name", unit, *settings)
 
 
 def seed_dimensions(
@@ -42,13 +44,13 @@ def seed_dimensions(
     steps = []
     if protocols is not None:
         members = protocols.withColumnRenamed("chain_name", "chain")
-        steps.append(lambda: _seed(warehouse.table(DIM_PROTOCOL), members, "protocol_id"))
+        steps.append(lambda: _seed(warehouse.table(DIM_PROTOCOL), members, "protocol_id", "chain"))
     if tokens is not None:
         unit = F.col("unit")
         assets = tokens.withColumns(
             {"asset_policy_id": policy_id(unit), "asset_fingerprint": name_hex(unit)}
         )
-        steps.append(lambda: _seed(warehouse.table(DIM_ASSET), assets, "asset_id"))
+        steps.append(lambda: _seed(warehouse.table(DIM_ASSET), assets, "asset_id", "decimals"))
     side_by_side(warehouse.spark, *steps)
 
 
@@ -93,12 +95,14 @@ def protocol_ids(
 
 def symbol_ids(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Store the rows' unseen asset symbols, and return every symbol with its `asset_id`."""
+    is_native = F.col("asset_symbol") == NATIVE_SYMBOL
     members = rows.select("asset_symbol").dropna().distinct()
-    members = members.selectExpr(
-        "asset_symbol",
-        "asset_symbol AS asset_name",
-        "string(NULL) AS asset_policy_id",
-        "string(NULL) AS asset_fingerprint",
+    members = members.withColumns(
+        {
+            "asset_name": F.col("asset_symbol"),
+            "asset_policy_id": F.when(is_native, NATIVE_UNIT),
+            "asset_fingerprint": F.when(is_native, ""),
+        }
     )
     _add_members(warehouse.table(DIM_ASSET), members, "asset_id")
     return warehouse.read(DIM_ASSET).select("asset_symbol", "asset_id")
@@ -109,13 +113,16 @@ def unit_ids(warehouse: Warehouse, rows: DataFrame, accept_symbols: bool = False
 
     A placeholder has the unit as its symbol, name and policy id. A unit that reads like another
     asset's symbol is that asset if `accept_symbols` is set. Otherwise it is kept apart, under the
-    symbol `unit:<unit>`, so that it cannot pass for the asset that it is named after.
+    symbol `unit:<unit>`, so that it cannot pass for the asset that it is named after, and the native
+    coin gets its usual symbol.
     """
     unknown = rows.select("unit").dropna().distinct()
     unknown = unknown.join(_known_units(warehouse, accept_symbols), "unit", "left_anti")
-    symbols = warehouse.read(DIM_ASSET).selectExpr("asset_symbol AS unit", "true AS is_taken")
-    members = unknown.join(symbols, "unit", "left").selectExpr(
-        "if(is_taken, concat('unit:', unit), unit) AS asset_symbol",
+    is_native = (F.col("unit") == NATIVE_UNIT) & F.lit(not accept_symbols)
+    unknown = unknown.withColumn("asset_symbol", F.when(is_native, NATIVE_SYMBOL).otherwise(F.col("unit")))
+    symbols = warehouse.read(DIM_ASSET).selectExpr("asset_symbol", "true AS is_taken")
+    members = unknown.join(symbols, "asset_symbol", "left").selectExpr(
+        "if(is_taken, concat('unit:', unit), asset_symbol) AS asset_symbol",
         "unit AS asset_name",
         "unit AS asset_policy_id",
         "'' AS asset_fingerprint",
@@ -138,21 +145,33 @@ def _known_units(warehouse: Warehouse, accept_symbols: bool) -> DataFrame:
     )
 
 
-def _seed(table: Table, members: DataFrame, id_column: str) -> None:
-    seen = table.version()
+def _seed(table: Table, members: DataFrame, id_column: str, setting: str) -> None:
+    """Add the configured members that are new, and complete those that were stored without `setting`."""
+    seen, name = table.version(), list(table.spec.key)
     if table.is_empty():
         table.append(members, seen)
-    else:
+        return
+    stored = table.read().selectExpr(*name, id_column, f"{setting} IS NULL AS is_bare")
+    is_new, is_completed = F.isnull(id_column), F.expr(f"is_bare AND {setting} IS NOT NULL")
+    matched = members.drop(id_column).join(stored, name, "left")
+    new, completed = matched.agg(F.count_if(is_new), F.count_if(is_completed)).first()
+    if completed:
+        replace_keys(table, matched.where(is_completed), seen)
+    if new:
         _add_members(table, members.drop(id_column), id_column)
 
 
 def _add_members(table: Table, members: DataFrame, id_column: str) -> None:
     """Append unseen members, numbered on from the highest id in the order of their names."""
     seen, stored, name = table.version(), table.read(), list(table.spec.key)
-    unseen = checkpointed(members.join(stored, name, "left_anti"))
-    if unseen.isEmpty():
-        return
-    in_use = [stored.agg(F.max(id_column)).first()[0], seen.reserved_id]
-    highest = max((value for value in in_use if value is not None), default=0)
-    ranked = numbered(unseen, [], name, id_column)
-    table.append(ranked.withColumn(id_column, F.col(id_column) + highest), seen)
+    unseen = sliced(members.join(stored, name, "left_anti"), name)
+    # One row per slice of the new members, and one for the stored ones.
+    summary = union_all(unseen.select("_slice", "_row"), stored.select(id_column)).groupBy("_slice")
+    parts = summary.agg(F.count("*"), F.min("_row"), F.max(id_column)).collect()
+    in_use = [seen.reserved_id, *(highest for *_, highest in parts)]
+    next_id, shifts = max((value for value in in_use if value is not None), default=0) + 1, []
+    for number, size, first_row, _ in sorted(part for part in parts if part._slice is not None):
+        shifts.append(f"{number}, {next_id - first_row}L")
+        next_id += size
+    if shifts:
+        table.append(unseen.withColumn(id_column, F.expr(f"_row + map({', '.join(shifts)})[_slice]")), seen)

@@ -22,7 +22,7 @@ from tidebook.warehouse.writes import (
     Extent,
     insert_missing,
     quarantine,
-    upsert_last_wins,
+    replace_if_newer,
 )
 
 # The columns by which incoming rows name their dimension members, and the ids these resolve to.
@@ -61,7 +61,7 @@ def insert_facts(
 def upsert_facts(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, job: str) -> LoadReport:
     """Like `insert_facts`, but the latest row of each key wins, whether stored or incoming."""
     winners = _screen(spec, rows, partial(last_per_key, order=OBSERVATION_ORDER))
-    return _store(warehouse, spec, winners, job, upsert_last_wins, OBSERVATION_ORDER)
+    return _store(warehouse, spec, winners, job, replace_if_newer, OBSERVATION_ORDER)
 
 
 def constraints_for(
@@ -103,8 +103,7 @@ def _store(
     def store_valid_rows() -> None:
         if extent.rows:
             facts = _with_dimension_keys(warehouse, accepted(screened), extent.periods, order)
-            absent = {name: F.lit(None) for name in spec.optional if name not in facts.columns}
-            write(warehouse.table(spec), facts.withColumns(absent), extent)
+            write(warehouse.table(spec), facts, extent)
 
     def store_bad_rows() -> None:
         if set_aside:

@@ -1,6 +1,6 @@
 """Conversion between the warehouse's tables and the flat history tables that analyses read.
 
-Every analysis takes the flat shape, so it runs on an input folder and on a warehouse alike.
+An analysis that needs only the tables of `read_history` runs on an input folder and on a warehouse alike.
 """
 
 from __future__ import annotations

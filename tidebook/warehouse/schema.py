@@ -61,6 +61,7 @@ DIM_PROTOCOL = TableSpec(
 )
 
 # The fingerprint holds the hex name, so an asset's unit is its policy id and fingerprint joined.
+# Only configured tokens have decimals, and may have a feed and a peg.
 DIM_ASSET = TableSpec(
     "dim_asset",
     {
@@ -69,9 +70,12 @@ DIM_ASSET = TableSpec(
         "asset_name": "string",
         "asset_policy_id": "string",
         "asset_fingerprint": "string",
+        "decimals": "int",
+        "feed_id": "string",
+        "peg_usd": PRICE,
     },
     key=("asset_symbol",),
-    optional=("asset_name", "asset_policy_id", "asset_fingerprint"),
+    optional=("asset_name", "asset_policy_id", "asset_fingerprint", "decimals", "feed_id", "peg_usd"),
 )
 
 RAW_PRICES = TableSpec(
@@ -175,15 +179,17 @@ LANDING = TableSpec(
 )
 
 # Rows that a job set aside, each whole as JSON, with everything that was wrong with it.
+# A record may be a whole error page, so the key holds only its digest.
 QUARANTINE = TableSpec(
     "quarantine",
     {
         "job": "string",
+        "record_sha256": "string",
         "record": "string",
         "violations": "array<struct<column_name: string, violation: string>>",
         "month_id": "int",
     },
-    key=("job", "record"),
+    key=("job", "record_sha256"),
     partition_by=BY_MONTH,
 )
 

@@ -84,6 +84,10 @@ class Table:
         """The values of the first partition column that have rows."""
         return sorted({_period_of(folder) for folder in self.version().folders})
 
+    def pieces(self) -> set[tuple[int, str]]:
+        """Each period together with the id of each write that has rows in it."""
+        return {(_period_of(name), _batch_of(name).partition("=")[2]) for name in self.version().folders}
+
     def read(self, periods: Collection[int] | None = None, with_batch: bool = False) -> DataFrame:
         """The rows of the given periods, or of all, with their declared types.
 
@@ -110,11 +114,15 @@ class Table:
         """Put `rows` in place of the given periods, or of the whole table, in one step.
 
         `rows` may be computed from the table itself; the write fails if the table has moved on from
-        the version that they are `based_on`. Returns the id of the write.
+        the version that they are `based_on`. Optional columns may be left out. Returns the id of the write.
         """
         current = based_on or self.version()
         batch = uuid.uuid4().hex
-        typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()]
+        absent = set(self.spec.optional) - set(rows.columns)
+        typed = [
+            f"CAST({'NULL' if name in absent else name} AS {kind}) AS {name}"
+            for name, kind in self.spec.columns.items()
+        ]
         # Rebalancing gives a small period one file and spreads a large one over many tasks.
         balanced = rows.selectExpr(*typed).hint("rebalance", *self.spec.partition_by)
         # Sorting on the leading key lets readers of one protocol or feed skip most row groups.
@@ -143,8 +151,7 @@ class Table:
             if len(current.folders) > max_pieces:
                 self.overwrite(self.read(), based_on=current)
             return
-        writes = {(_batch_of(name), _period_of(name)) for name in current.folders}
-        pieces = Counter(period for _, period in writes)
+        pieces = Counter(period for period, _ in self.pieces())
         if scattered := {period for period, count in pieces.items() if count > max_pieces}:
             self.overwrite(self.read(scattered), scattered, current)
 

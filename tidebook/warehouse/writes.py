@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.dates import month_id, utc_day
@@ -37,11 +37,17 @@ EXACT_JSON = {
 class Extent:
     """How many rows a write brings at most, and their periods; None for a table without periods.
 
-    The writes work this out themselves, but a caller that knows it saves them a pass.
+    The writes work this out themselves, but a caller that knows it saves them a pass. `among` is a
+    condition that every stored row with one of the keys meets, so that the scan can skip the others.
     """
 
     rows: int
     periods: Collection[int] | None
+    among: Column | None = None
+
+    def stored_in(self, table: Table) -> DataFrame:
+        stored = table.read(self.periods)
+        return stored if self.among is None else stored.where(self.among)
 
 
 def extent_of(rows: DataFrame, spec: TableSpec) -> Extent:
@@ -90,16 +96,24 @@ def upsert_last_wins(
 
     A period in which no key changes is not rewritten.
     """
-    key, seen = table.spec.key, table.version()
-    rows = last_per_key(rows, key, order)
+    replace_if_newer(table, last_per_key(rows, table.spec.key, order), extent, order)
+
+
+def replace_if_newer(
+    table: Table, rows: DataFrame, extent: Extent | None = None, order: Sequence[str] = OBSERVATION_ORDER
+) -> None:
+    """`upsert_last_wins` for rows that are already unique by key."""
+    seen = table.version()
     if seen.folders:
-        rows = newer_than_stored(table, *_measured(rows, table.spec, extent), key, order)
+        rows = newer_than_stored(table, *_measured(rows, table.spec, extent), table.spec.key, order)
     replace_keys(table, rows, seen)
 
 
-def replace_keys(table: Table, rows: DataFrame, based_on: Version | None = None) -> None:
+def replace_keys(
+    table: Table, rows: DataFrame, based_on: Version | None = None, key: Sequence[str] | None = None
+) -> None:
     """Store `rows`, which are unique by key, in place of any stored rows with their keys."""
-    key, seen = table.spec.key, based_on or table.version()
+    key, seen = key or table.spec.key, based_on or table.version()
     if not seen.folders:
         table.append(rows, seen)
         return
@@ -124,7 +138,8 @@ def quarantine(warehouse: Warehouse, job: str, rows: DataFrame, time: str = "obs
         "violations",
         month_id(utc_day(time)).alias("month_id"),
     )
-    insert_missing(warehouse.table(QUARANTINE), records.distinct())
+    digested = records.distinct().withColumn("record_sha256", F.sha2("record", 256))
+    insert_missing(warehouse.table(QUARANTINE), digested)
 
 
 def _measured(rows: DataFrame, spec: TableSpec, extent: Extent | None) -> tuple[DataFrame, Extent]:
@@ -139,7 +154,7 @@ def _stored_matches(table: Table, rows: DataFrame, extent: Extent, key: Sequence
 
     A small batch's keys are sent to the stored files, so that large days are scanned but not shuffled.
     """
-    stored = table.read(extent.periods)
+    stored = extent.stored_in(table)
     if extent.rows > BROADCAST_ROW_LIMIT:
         return stored
     return join_null_safe(stored, F.broadcast(rows.select(*key)), key, "left_semi")
