@@ -4,13 +4,34 @@ No job reads the clock, so a run can always be repeated with the same result.
 """
 
 from datetime import UTC, date, datetime
+from types import MappingProxyType
+from typing import NamedTuple
 
 # The instant that look-backs, retention and dashboards count back from.
 AS_OF = datetime(2025, 1, 10, tzinfo=UTC)
 
+# How many days of TVL the protocols of a segment keep. The others keep everything.
+RETENTION_DAYS_BY_SEGMENT = MappingProxyType({"CDP": 30, "Lending Pool": 30, "DEX": 7})
+
 # Forecasting models learn from the days before this one and forecast from it on.
 FORECAST_FROM = date(2025, 1, 1)
 
 # The wallet exit model learns from the days before this week and scores the week itself.
 EXIT_SCORING_FROM = date(2024, 12, 27)
 EXIT_SCORING_TO = date(2025, 1, 2)
+
+
+class ScheduledPass(NamedTuple):
+    """One scheduled run: the input from `since` on and `before`, and the day that it speaks for."""
+
+    as_of: datetime
+    since: datetime | None = None
+    before: datetime | None = None
+    retention_days: int = 0
+
+
+# A first full load, and a week later a run that overlaps it by five days.
+SCHEDULE = (
+    ScheduledPass(datetime(2025, 1, 6, tzinfo=UTC), before=datetime(2025, 1, 6, 12, tzinfo=UTC)),
+    ScheduledPass(datetime(2025, 1, 13, tzinfo=UTC), datetime(2025, 1, 1, 12, tzinfo=UTC), retention_days=30),
+)

@@ -7,12 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date, datetime
-from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.defaults import AS_OF
+from tidebook.defaults import AS_OF, RETENTION_DAYS_BY_SEGMENT
 from tidebook.functions.dates import day_of
 from tidebook.operators.constraints import Constraints, accepted, rejected, with_violations
 from tidebook.operators.keyed import union_all
@@ -20,12 +19,10 @@ from tidebook.session import checkpointed, side_by_side
 from tidebook.sources.inputs import read_input, read_inputs
 from tidebook.warehouse import dimensions, schema
 from tidebook.warehouse.history import as_snapshots, import_snapshots, import_ticks
-from tidebook.warehouse.retention import FEED_CLOSES, expire_protocol_rows, trim_price_log
+from tidebook.warehouse.retention import FEED_CLOSES, expire_tvl_by_segment, trim_price_log
 from tidebook.warehouse.store import Warehouse
 from tidebook.warehouse.writes import quarantine
 
-RETENTION_DAYS_BY_SEGMENT = MappingProxyType({"CDP": 30, "Lending Pool": 30, "DEX": 7})
-
 
 def warehouse_init(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Row counts of the nine tables when first filled, after a repeated set-up and after a reset."""
@@ -89,7 +86,8 @@ def asset_key_resolution(spark: SparkSession, sf_dir: str) -> DataFrame:
     checked = with_violations(units, Constraints(required=("unit",)))
     ids = dimensions.unit_ids(warehouse, accepted(checked), accept_symbols=True)
     _store_keyed(warehouse, "keyed_holdings", checked, ids, "unit")
-    return _mark_new(dimensions.stored_assets(warehouse), tokens, "asset_symbol")
+    assets = _mark_new(dimensions.stored_assets(warehouse), tokens, "asset_symbol")
+    return assets.select("asset_symbol", "asset_id", "asset_name", "unit", "is_new")
 
 
 def tvl_retention_prune(
@@ -104,9 +102,7 @@ def tvl_retention_prune(
     dimensions.seed_dimensions(warehouse, protocols)
     import_snapshots(warehouse, schema.FACT_TVL, snapshots)
 
-    days = F.create_map(*(F.lit(part) for entry in days_by_segment.items() for part in entry))
-    policy = protocols.withColumn("retention_days", days[F.col("protocol_segment")])
-    deleted = expire_protocol_rows(warehouse, warehouse.table(schema.FACT_TVL), as_of, policy)
+    deleted = expire_tvl_by_segment(warehouse, protocols, as_of, days_by_segment)
     kept = as_snapshots(warehouse.read(schema.FACT_TVL)).select("protocol_id", "snapshot_date")
     return (
         union_all(deleted, kept)

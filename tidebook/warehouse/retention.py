@@ -2,19 +2,24 @@
 
 A row expires if its day lies strictly before the as-of day minus the retention period. A period of
 zero or fewer days switches retention off.
+
+Expired rows leave a table at once. Their files are removed only if the same run wrote them; the others stay
+on disk until an operator deletes the table's `retired_folders`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, datetime, timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.amounts import PRICE
 from tidebook.functions.dates import date_key, time_id, utc_date
 from tidebook.session import checkpointed, staged
-from tidebook.warehouse.schema import BY_MONTH, DIM_PROTOCOL, RAW_PRICES, TableSpec
+from tidebook.warehouse.schema import BY_MONTH, DIM_PROTOCOL, FACT_TVL, RAW_PRICES, TableSpec
 from tidebook.warehouse.store import Warehouse
 from tidebook.warehouse.table import Table
 from tidebook.warehouse.writes import extent_of, upsert_last_wins
@@ -28,10 +33,15 @@ FEED_CLOSES = TableSpec(
         "price_usd": PRICE,
         "observed_at": "timestamp",
         "seq": "bigint",
+        "month_id": "int",
     },
     key=("feed_id", "time_id"),
+    partition_by=BY_MONTH,
 )
 
+# The days and writes of the raw log whose ticks the closing prices already cover.
+CLOSED_PIECES = TableSpec("closed_pieces", {"time_id": "int", "write_id": "string"}, key=("time_id", "write_id"))
+
 
 def expire_days(table: Table, as_of: datetime | date, days: int, *count_by: str) -> DataFrame:
     """Drop a table's expired days whole, without rewriting anything.
@@ -85,13 +95,28 @@ def expire_protocol_rows(
     return deleted
 
 
+def expire_tvl_by_segment(
+    warehouse: Warehouse, protocols: DataFrame, as_of: datetime | date, days_by_segment: Mapping[str, int]
+) -> DataFrame:
+    """`expire_protocol_rows` for the TVL of `protocols`, with the retention days of each one's segment."""
+    days = F.create_map(*(F.lit(part) for entry in days_by_segment.items() for part in entry))
+    policy = protocols.withColumn("retention_days", days[F.col("protocol_segment")])
+    return expire_protocol_rows(warehouse, warehouse.table(FACT_TVL), as_of, policy)
+
+
 def trim_price_log(warehouse: Warehouse, as_of: datetime | date, days: int) -> DataFrame:
     """Save every feed's daily closing price, and only then drop the raw log's expired days.
 
-    Returns `rows_deleted` per `time_id` and `feed_id`.
+    Only days with ticks that are new since the last trim are closed. Returns `rows_deleted` per `time_id`
+    and `feed_id`.
     """
-    log = warehouse.table(RAW_PRICES)
-    upsert_last_wins(warehouse.table(FEED_CLOSES), log.read())
+    log, closed = warehouse.table(RAW_PRICES), warehouse.table(CLOSED_PIECES)
+    pieces = log.pieces()
+    if changed_days := {day for day, _ in pieces - set(map(tuple, closed.read().collect()))}:
+        ticks = log.read(changed_days).withColumn("month_id", F.expr("time_id DIV 100"))
+        upsert_last_wins(warehouse.table(FEED_CLOSES), ticks)
+        covered = pa.Table.from_pylist([dict(zip(CLOSED_PIECES.columns, piece)) for piece in pieces])
+        closed.overwrite(warehouse.spark.createDataFrame(covered))
     return expire_days(log, as_of, days, "feed_id")
 
 
