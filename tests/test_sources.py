@@ -52,6 +52,30 @@ def test_prices_keep_every_digit_and_fail_alone(spark):
     ]
 
 
+def test_only_numbers_are_prices_however_their_key_is_written(spark):
+    body = r"""{"nested": {"usd": {"digits": "5"}}, "escaped": {"\u0075sd": 2}, "say \"usd\": 1": {"usd": 3}}"""
+    requests = requests_of(spark, responses.PRICES, response("prices", "usd", RUN, body))
+    quotes = rows_of(responses.price_quotes(requests), "feed_id", "price_usd")
+    assert quotes == [("escaped", 2), ('say "usd": 1', 3)]
+
+
+def test_an_address_that_is_not_text_is_no_address(spark):
+    requests = requests_of(spark, responses.HOLDERS, response("holders", "u", RUN, holders({"a": 1}, 5, "b")))
+    assert rows_of(responses.listing_entries(requests), "address", "position") == [("b", 3)]
+
+
+def test_a_failed_request_in_another_currency_is_listed(spark):
+    landed = [
+        response("prices", "eur", RUN, {}, status=429),
+        response("prices", "usd", RUN, {}, status=429),
+        response("prices", "usd", RUN, {}, page=2),
+        response("utxos", "a", RUN, []),
+        response("utxos", "a", RUN, {"error": "busy"}, page=2),
+    ]
+    failures = responses.unanswered_requests(frame(spark, "api_responses", with_ids(landed)))
+    assert rows_of(failures, "request_key", "page", "status") == [("a", 2, 200), ("eur", 1, 429)]
+
+
 def test_a_listing_stops_at_its_first_empty_failed_or_missing_page(spark):
     pages = {
         "empty": {1: holders("a", "b"), 2: holders("b", "c"), 3: [], 4: holders("d")},

@@ -40,6 +40,11 @@ def json_value(value_type: str, path: str = "") -> Column:
     return F.when(is_json(), F.try_variant_get("_sealed", f"$[0]{path}", value_type))
 
 
+def numbers_as_text(text: Column) -> Column:
+    """Valid JSON as a variant in which every number is the string of its digits. Strings stay as they are."""
+    return F.try_parse_json(F.regexp_replace(text, rf'"((?:[^"\\]++|\\.)*+)"|({NUMBER})', '"$1$2"'))
+
+
 def bare_number(text: Column) -> Column:
     """The digits of a text that is one JSON number and nothing else, or null."""
     return F.nullif(F.regexp_extract(text, rf"\A{SPACE}({NUMBER}){SPACE}\z", 1), F.lit(""))

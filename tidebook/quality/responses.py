@@ -11,11 +11,11 @@ from tidebook.operators.keyed import lookup, settings_array
 from tidebook.session import staged
 from tidebook.sources.responses import (
     HTTP_OK,
-    SOURCES,
     answered,
+    has_its_sources_shape,
     listing_stops,
-    payload,
     quoted_price,
+    request_part,
 )
 from tidebook.warehouse import Warehouse
 from tidebook.warehouse.writes import quarantine
@@ -28,20 +28,15 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     response to the request was good too) and 'answer'. Only faulty responses keep their `body`,
     so the bulk of the data is read once and never shuffled.
     """
-    source = F.col("source_name")
-    has_shape = F.coalesce(
-        *(F.when(source == known.name, payload(known).isNotNull()) for known in SOURCES), F.lit(False)
-    )
     fault = (
         F.when(F.col("status") != HTTP_OK, "http_error")
         .when(F.expr("coalesce(body, '') = ''"), "no_body")
         .when(~is_json(), "not_json")
-        .when(~has_shape, "wrong_shape")
+        .when(~has_its_sources_shape(), "wrong_shape")
     )
-    is_paged = source.isin([known.name for known in SOURCES if known.paged])
     checked = staged(
         with_json(responses, F.col("body"))
-        .withColumns({"fault": fault, "part": F.when(is_paged, F.col("page")).otherwise(0)})
+        .withColumns({"fault": fault, "part": request_part()})
         .withColumn("body", F.expr("if(fault IS NULL, NULL, body)"))
         .select(*responses.columns, "fault", "part")
         .distinct()

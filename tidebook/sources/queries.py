@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.functions.names import name_hex, policy_id, unit_kind
-from tidebook.operators.keyed import union_all
 from tidebook.session import staged
 from tidebook.sources import responses
 from tidebook.sources.inputs import read_input, read_inputs
@@ -57,9 +56,7 @@ def tracked_quote_join(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def failed_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The requests that never got a good response, as a list for collectors to try again."""
-    return union_all(
-        *(responses.failed(_requests(spark, sf_dir, source)) for source in responses.SOURCES)
-    )
+    return responses.unanswered_requests(read_input(spark, sf_dir, "api_responses"))
 
 
 def asset_identity(spark: SparkSession, sf_dir: str) -> DataFrame:

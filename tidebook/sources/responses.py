@@ -19,14 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.amounts import DOLLARS, PRICE, parse_quantity
-from tidebook.functions.payloads import (
-    NUMBER,
-    SPACE,
-    bare_number,
-    json_value,
-    number_to_decimal,
-    with_json,
-)
+from tidebook.functions.payloads import bare_number, json_value, number_to_decimal, numbers_as_text, with_json
 from tidebook.operators.keyed import first_per_key, lookup
 
 HTTP_OK = 200
@@ -46,22 +39,40 @@ class Source:
     paged: bool = False
 
 
-# Quantities are declared binary because only JSON strings cast to it; a bare number is not valid.
-PRICES = Source("prices", "map<string, struct<usd: struct<digits: string>>>")
-HOLDERS = Source("holders", "array<struct<address: string, quantity: binary>>", paged=True)
+# Text is declared binary because only JSON strings cast to it; a bare number is not valid.
+PRICES = Source("prices", "map<string, struct<usd: variant>>")
+HOLDERS = Source("holders", "array<struct<address: binary, quantity: binary>>", paged=True)
 UTXOS = Source(
-    "utxos", "array<struct<amount: array<struct<unit: string, quantity: binary>>>>", paged=True
+    "utxos", "array<struct<amount: array<struct<unit: binary, quantity: binary>>>>", paged=True
 )
-POOLS = Source("pools", "array<struct<poolAddress: string>>", path=".data")
+POOLS = Source("pools", "array<struct<poolAddress: binary>>", path=".data")
 PROTOCOL_TVL = Source("protocol_tvl", body_type=None)
 SOURCES = (PRICES, HOLDERS, UTXOS, POOLS, PROTOCOL_TVL)
 
 
 def payload(source: Source) -> Column:
     """The decoded `body`, once `with_json` has parsed it; null if it is not of the source's kind."""
-    if source.body_type is None:
-        return bare_number(F.col("body"))
-    return json_value(source.body_type, source.path)
+    value = _declared_value(source)
+    if source is PRICES:
+        return _price_digits(value)
+    return value.cast(source.body_type.replace("binary", "string")) if source.body_type else value
+
+
+def _declared_value(source: Source) -> Column:
+    return json_value(source.body_type, source.path) if source.body_type else bare_number(F.col("body"))
+
+
+def _price_digits(entries: Column) -> Column:
+    """Each feed's `usd` field as it was written, if it is a number.
+
+    The parser turns a number with an exponent into a double, so the digits come from a second reading.
+    """
+    written = F.try_variant_get(numbers_as_text(F.col("body")), "$", "map<string, struct<usd: string>>")
+
+    def digits(_feed: Column, entry: Column, text: Column) -> Column:
+        return F.when(F.schema_of_variant(entry["usd"]).rlike("^(BIGINT|DECIMAL|DOUBLE)"), text["usd"])
+
+    return F.map_zip_with(entries, written, digits)
 
 
 def decode_requests(responses: DataFrame, source: Source) -> DataFrame:
@@ -71,11 +82,7 @@ def decode_requests(responses: DataFrame, source: Source) -> DataFrame:
     """
     rows = responses.where(F.col("source_name") == source.name)
     if source is PRICES:
-        # The parser would turn a price with an exponent into a double; this keeps its digits.
-        rows = rows.where(F.col("request_key") == QUOTE_CURRENCY).withColumn(
-            "body",
-            F.regexp_replace("body", f'"usd"{SPACE}:{SPACE}({NUMBER})', '"usd":{"digits":"$1"}'),
-        )
+        rows = rows.where(F.col("request_key") == QUOTE_CURRENCY)
     if source.body_type is not None:
         rows = with_json(rows, F.col("body"))
     decoded = rows.select(
@@ -99,9 +106,34 @@ def failed(requests: DataFrame) -> DataFrame:
     return requests.where("payload IS NULL").drop("payload")
 
 
+def has_its_sources_shape() -> Column:
+    """Once `with_json` has parsed the `body`: whether it is of the kind that its `source_name` sends."""
+    name = F.col("source_name")
+    shapes = (F.when(name == source.name, _declared_value(source).isNotNull()) for source in SOURCES)
+    return F.coalesce(*shapes, F.lit(False))
+
+
+def request_part() -> Column:
+    """The page, where each page is a request of its own, and otherwise 0."""
+    is_paged = F.col("source_name").isin([source.name for source in SOURCES if source.paged])
+    return F.when(is_paged, F.col("page")).otherwise(0)
+
+
+def unanswered_requests(responses: DataFrame) -> DataFrame:
+    """The failed requests of all sources and currencies, each with its first response, from one scan."""
+    known = responses.where(F.col("source_name").isin([source.name for source in SOURCES]))
+    is_good = (F.col("status") == HTTP_OK) & has_its_sources_shape()
+    judged = with_json(known, F.col("body")).select(
+        "source_name", "request_key", "fetched_at", "page", "response_id", "status", is_good.alias("is_good")
+    )
+    request = ["source_name", "request_key", "fetched_at", request_part()]
+    best = first_per_key(judged, request, [F.desc("is_good"), "response_id"])
+    return best.where("NOT is_good").drop("is_good")
+
+
 def quoted_price(entry: Column) -> Column:
     """The dollar price in one feed's entry; null unless it is a number that fits a price."""
-    return number_to_decimal(entry["usd"]["digits"], PRICE)
+    return number_to_decimal(entry, PRICE)
 
 
 def price_quotes(price_requests: DataFrame) -> DataFrame:
@@ -148,7 +180,7 @@ def utxo_amounts(utxo_requests: DataFrame, *keep: str) -> DataFrame:
         F.expr("utxo_index + 1 AS utxo_position"),
         F.expr("amount_index + 1 AS amount_position"),
         "amount.unit",
-        parse_quantity(F.col("amount.quantity").cast("string")).alias("quantity"),
+        parse_quantity(F.col("amount.quantity")).alias("quantity"),
     ).where("unit IS NOT NULL AND quantity IS NOT NULL")
 
 
@@ -205,7 +237,7 @@ def listing_entries(holder_requests: DataFrame) -> DataFrame:
             *page,
             F.expr("entry_index + 1 AS position"),
             "entry.address",
-            parse_quantity(F.col("entry.quantity").cast("string")).alias("quantity"),
+            parse_quantity(F.col("entry.quantity")).alias("quantity"),
         )
         .where("address IS NOT NULL")
     )

@@ -38,7 +38,8 @@ vendor_totals AS (
 ),
 pool_lists AS (
     SELECT request_key AS protocol_name, fetched_at,
-        [a FOR a IN doc ->> '$.data[*].poolAddress' IF a IS NOT NULL] AS addresses
+        [a ->> '$' FOR a IN json_extract(doc, '$.data[*].poolAddress') IF json_type(a) = 'VARCHAR']
+            AS addresses
     FROM answers WHERE source_name = 'pools'
 ),
 pool_entries AS (
@@ -57,7 +58,7 @@ listings AS (
              THEN (entry ->> '$.quantity')::DECIMAL(20, 0) END AS quantity
     FROM (SELECT *, generate_subscripts(entries, 1)::INT AS position, unnest(entries) AS entry
           FROM listed_pages)
-    WHERE address IS NOT NULL
+    WHERE json_type(entry, '$.address') = 'VARCHAR'
 ),
 outputs AS (
     SELECT address, fetched_at, page, generate_subscripts(utxos, 1)::INT AS utxo_position,
@@ -70,7 +71,8 @@ amounts AS (
         try_cast(entry ->> '$.quantity' AS DECIMAL(20, 0)) AS quantity
     FROM (SELECT *, generate_subscripts(entries, 1)::INT AS amount_position, unnest(entries) AS entry
           FROM outputs)
-    WHERE unit IS NOT NULL AND regexp_full_match(entry -> '$.quantity', '"[0-9]{1,20}"')
+    WHERE json_type(entry, '$.unit') = 'VARCHAR'
+      AND regexp_full_match(entry -> '$.quantity', '"[0-9]{1,20}"')
 )"""
 
 UNIT_TOKENS = """
@@ -107,8 +109,7 @@ WITH {DECODED}
 SELECT source_name, request_key, fetched_at, arg_min(page, response_id) AS page,
     min(response_id) AS response_id, arg_min(status, response_id) AS status
 FROM judged
-WHERE source_name IN ('holders', 'utxos', 'pools', 'protocol_tvl')
-   OR source_name = 'prices' AND request_key = 'usd'
+WHERE source_name IN ('holders', 'utxos', 'pools', 'protocol_tvl', 'prices')
 GROUP BY source_name, request_key, fetched_at, request_page
 HAVING NOT bool_or(verdict = 'good')
 """
