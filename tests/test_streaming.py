@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -10,7 +12,7 @@ import pytest
 from tests.builders import at, frame, response, rows_of
 from tests.interruptions import run_despite_stops
 from tidebook.folders import Folder
-from tidebook.session import shared_folder
+from tidebook.session import shared_folder, staged
 from tidebook.streaming import holdings, monitor, prices, runner, tvl
 from tidebook.warehouse import Warehouse
 from tidebook.warehouse.dimensions import seed_dimensions
@@ -123,7 +125,7 @@ def test_collateral_is_corrected_by_late_quotes_and_pages(warehouse, deliver, to
         return row_id, *response("prices", "usd", run, {"coin": {"usd": usd}})
 
     def stored():
-        return rows_of(warehouse.read(holdings.COLLATERAL_VALUES), "quantity", "value_usd", "priced")
+        return rows_of(holdings.current_collateral(warehouse), "quantity", "value_usd", "priced")
 
     job = holdings.collateral_value(warehouse, tokens)
     deliver(job, page(1, 1, 2_000_000), quote(2, OTHER_RUN, 9))
@@ -134,8 +136,59 @@ def test_collateral_is_corrected_by_late_quotes_and_pages(warehouse, deliver, to
     assert stored() == [(8_000_000, 4, True)]
 
 
+def test_a_late_page_adds_one_correction_and_rewrites_nothing(warehouse, deliver, tokens):
+    body = [{"amount": [{"unit": "lovelace", "quantity": "5"}]}]
+    job, table = holdings.collateral_value(warehouse, tokens), warehouse.table(holdings.COLLATERAL_VALUES)
+    deliver(job, *((n, *response("utxos", f"addr{n}", RUN, body)) for n in range(200)))
+    before = table.pieces()
+    deliver(job, (200, *response("utxos", "addr7", RUN, body, page=2)))
+    assert before < table.pieces()
+    assert rows_of(table.read().where("revision > 1"), "address", "quantity") == [("addr7", 10)]
+    assert holdings.current_collateral(warehouse).count() == 200
+
+
+def test_a_total_grows_by_the_batchs_own_changes_without_a_recount(warehouse, deliver):
+    job, changes = tvl.current_tvl(warehouse), warehouse.table(tvl.POSITION_CHANGES)
+    deliver(job, *(observation(n, f"addr{n}", 1, RUN) for n in range(200)))
+    # A recount of the day would now miss all positions but one.
+    changes.overwrite(changes.read().where("address = 'addr7'"))
+    deliver(job, observation(200, "addr7", 5, OTHER_RUN))
+    assert rows_of(warehouse.read(tvl.CURRENT_TVL), "tvl_usd", "positions") == [(204, 200)]
+
+
+def recording(job, sizes):
+    """The job, noting how many rows each batch passes to its store."""
+
+    def store(batch):
+        batch = staged(batch)
+        sizes.append(batch.count())
+        job.store(batch)
+
+    return replace(job, store=store)
+
+
+def test_one_call_updates_only_its_four_hours(warehouse, deliver):
+    sizes = []
+    job = recording(monitor.failure_monitor(warehouse, state_partitions=2), sizes)
+    deliver(job, *((hour, *response("utxos", "a", f"2025-07-10 {hour:02}:00", None)) for hour in range(24)))
+    deliver(job, (24, *response("utxos", "a", RUN, None)))
+    assert (sizes, warehouse.read(monitor.FAILURE_PERIODS).count()) == ([96, 4], 96)
+
+
+def test_only_touched_holders_are_passed_on_and_the_list_stays_right(warehouse, deliver, tokens):
+    sizes, balances, ids = [], {}, count()
+    job = recording(holdings.top_holders(warehouse, tokens, count=2, reserve=1, state_partitions=2), sizes)
+    batches = [dict(a=9, b=8, c=7, d=7, e=7, f=1), dict(a=2), dict(b=0, f=6), dict(g=7, c=0, d=0, e=0)]
+    for batch in batches:
+        deliver(job, *((next(ids), address, "lovelace", held, RUN) for address, held in batch.items()))
+        balances |= batch
+        expected = sorted(balances, key=lambda address: (-balances[address], address))[:2]
+        assert rows_of(warehouse.read(holdings.TOP_HOLDERS), "holder_rank", "address") == [*enumerate(expected, 1)]
+    assert sizes == [len(batch) for batch in batches]
+
+
 def test_a_seller_makes_room_for_a_holder_not_read_since(warehouse, deliver, tokens):
-    job = holdings.top_holders(warehouse, tokens, count=2)
+    job = holdings.top_holders(warehouse, tokens, count=2, reserve=0)
     deliver(job, *((n, address, "lovelace", 9 - n, RUN) for n, address in enumerate("abc")))
     deliver(job, (5, "a", "lovelace", 0, OTHER_RUN), (6, "c", "lovelace", 99, "2025-07-01"), stops=True)
     ranking = rows_of(warehouse.read(holdings.TOP_HOLDERS), "holder_rank", "address", "quantity")

@@ -4,21 +4,21 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.functions.amounts import DOLLARS, PRICE, QUANTITY, WHOLE_NUMBER, parse_quantity
 from tidebook.functions.dates import month_id, time_id, utc_day
 from tidebook.functions.names import NATIVE_DECIMALS, NATIVE_UNIT
-from tidebook.operators.keyed import lookup, top_per_key
+from tidebook.operators.keyed import last_per_key, top_per_key, union_all
 from tidebook.plans.valuation import with_run_value
-from tidebook.session import checkpointed, side_by_side
+from tidebook.session import side_by_side, staged
 from tidebook.sources.responses import PRICES, UTXOS, answered, decode_requests, quoted_price
 from tidebook.sources.tokens import token_of_unit
 from tidebook.streaming.runner import StreamJob
 from tidebook.warehouse import Warehouse
 from tidebook.warehouse.schema import BY_DAY, BY_MONTH, TableSpec
-from tidebook.warehouse.writes import extent_of, insert_missing, replace_keys
+from tidebook.warehouse.writes import Extent, insert_missing
 
 # Each answered page of unspent outputs, with its native coins; null if it has none.
 NATIVE_PAGES = TableSpec(
@@ -44,6 +44,7 @@ NATIVE_QUOTES = TableSpec(
     partition_by=BY_MONTH,
 )
 
+# A correction is appended under a higher `revision`; `current_collateral` gives the values that stand.
 COLLATERAL_VALUES = TableSpec(
     "collateral_values",
     {
@@ -52,12 +53,31 @@ COLLATERAL_VALUES = TableSpec(
         "quantity": WHOLE_NUMBER,
         "value_usd": DOLLARS,
         "priced": "boolean",
+        "revision": "bigint",
         "time_id": "int",
     },
-    key=("fetched_at", "address"),
+    key=("fetched_at", "address", "revision"),
     partition_by=BY_DAY,
 )
 
+_BALANCE = {"unit": "string", "address": "string", "quantity": QUANTITY, "observed_at": "timestamp"}
+
+# Every balance that was its holder's latest after a batch.
+BALANCE_LOG = TableSpec(
+    "balance_log",
+    {**_BALANCE, "holding_id": "bigint", "time_id": "int"},
+    key=("unit", "address", "holding_id"),
+    partition_by=BY_DAY,
+)
+
+# All holders of a token who rank before its `cutoff`, or without one, all who hold any.
+HOLDER_SHORTLIST = TableSpec(
+    "holder_shortlist",
+    {**_BALANCE, "cutoff": f"struct<shortfall: {QUANTITY}, address: string>"},
+    key=("unit", "address"),
+    optional=("cutoff",),
+)
+
 TOP_HOLDERS = TableSpec(
     "top_holders",
     {
@@ -74,7 +94,7 @@ TOP_HOLDERS = TableSpec(
 def collateral_value(warehouse: Warehouse, tokens: DataFrame) -> StreamJob:
     """Value each address's native coins at its run's quote, whichever of the two lands first.
 
-    Both sides are stored, and a run's values are worked out again whenever a batch adds to either.
+    Both sides are stored. A page has its address valued again, and a quote its whole run.
     """
     native_token = token_of_unit(tokens).where(F.col("unit") == NATIVE_UNIT).first()
     store = partial(_store_collateral, warehouse, native_token.feed_id if native_token else None)
@@ -85,13 +105,24 @@ def collateral_value(warehouse: Warehouse, tokens: DataFrame) -> StreamJob:
     return StreamJob("collateral_value", "api_responses", warehouse, pages_and_prices, store)
 
 
+def current_collateral(warehouse: Warehouse) -> DataFrame:
+    """What `collateral_value` has stored, with each run and address at its latest revision."""
+    latest = last_per_key(warehouse.read(COLLATERAL_VALUES), ["time_id", "fetched_at", "address"], ["revision"])
+    return latest.drop("revision")
+
+
 def top_holders(
-    warehouse: Warehouse, tokens: DataFrame, count: int = 10, state_partitions: int | None = None
+    warehouse: Warehouse,
+    tokens: DataFrame,
+    count: int = 10,
+    reserve: int = 500,
+    state_partitions: int | None = None,
 ) -> StreamJob:
     """Keep a list of every known token's largest holders.
 
-    Any holder may move up when a larger one sells, so the state store keeps each holder's latest
-    balance. After a batch, each state partition passes on only its own `count` largest per token.
+    The state store keeps each holder's latest balance, and passes on only those that a batch touches. They
+    update a shortlist with `reserve` more holders than the list needs. Only when sales have used up a token's
+    reserve are all its holders ranked again.
     """
 
     def latest_balances(holdings: DataFrame) -> DataFrame:
@@ -100,55 +131,85 @@ def top_holders(
             .join(tokens.select("unit"), "unit", "left_semi")
             .groupBy("unit", "address")
             .agg(F.max(F.struct("observed_at", "holding_id", "quantity")).alias("latest"))
-            .select("unit", "address", "latest.quantity", "latest.observed_at")
+            .select("unit", "address", "latest.*")
         )
 
-    def store(balances: DataFrame) -> None:
-        order = [F.desc("quantity"), "address"]
-        largest = top_per_key(balances.where("quantity > 0"), ["unit"], order, count, "holder_rank")
-        warehouse.table(TOP_HOLDERS).overwrite(largest)
-
+    store = partial(_store_balances, warehouse, count, count + reserve)
     return StreamJob(
-        "top_holders", "address_holdings", warehouse, latest_balances, store, "complete", state_partitions
+        "top_holders", "address_holdings", warehouse, latest_balances, store, "update", state_partitions
     )
 
 
+def _store_balances(warehouse: Warehouse, count: int, depth: int, balances: DataFrame) -> None:
+    log, shortlist = warehouse.table(BALANCE_LOG), warehouse.table(HOLDER_SHORTLIST)
+    balances = staged(balances)
+    log.append(balances.withColumn("time_id", time_id(utc_day("observed_at"))))
+
+    # Sorts larger holders first, and equal ones by address.
+    standing = F.struct((-F.col("quantity")).alias("shortfall"), "address")
+    cutoffs = shortlist.read().select("unit", "cutoff").dropna().distinct()
+    contenders = staged(
+        union_all(shortlist.read().join(balances, ["unit", "address"], "left_anti").drop("cutoff"), balances)
+        .join(cutoffs, "unit", "left")
+        .where((F.col("quantity") > 0) & F.coalesce(standing < F.col("cutoff"), F.lit(True)))
+    )
+    well_stocked = contenders.groupBy("unit").count().where(F.col("count") >= count)
+    if depleted := [row.unit for row in cutoffs.join(well_stocked, "unit", "left_anti").collect()]:
+        is_depleted = F.col("unit").isin(depleted)
+        everyone = last_per_key(log.read().where(is_depleted), ["unit", "address"], ["observed_at", "holding_id"])
+        contenders = union_all(contenders.where(~is_depleted), everyone.where("quantity > 0"))
+
+    first_left_out = F.max(F.when(F.col("position") > depth, standing)).over(Window.partitionBy("unit"))
+    ranked = top_per_key(contenders, ["unit"], [standing], depth + 1)
+    shortlist.overwrite(ranked.withColumn("cutoff", F.coalesce(first_left_out, "cutoff")).where(f"position <= {depth}"))
+    warehouse.table(TOP_HOLDERS).overwrite(top_per_key(shortlist.read(), ["unit"], [standing], count, "holder_rank"))
+
+
 def _store_collateral(warehouse: Warehouse, native_feed: str | None, responses: DataFrame) -> None:
-    page_table, quote_table = warehouse.table(NATIVE_PAGES), warehouse.table(NATIVE_QUOTES)
+    page_table, values = warehouse.table(NATIVE_PAGES), warehouse.table(COLLATERAL_VALUES)
     day = utc_day("fetched_at")
 
-    def store_first_answers(spec: TableSpec, answers: DataFrame) -> DataFrame:
-        answers = checkpointed(answers.withColumns({"time_id": time_id(day), "month_id": month_id(day)}))
-        insert_missing(warehouse.table(spec), answers, extent_of(answers, spec))
-        return answers.select("fetched_at", "time_id")
+    def store_first_answers(spec: TableSpec, answers: DataFrame) -> tuple[DataFrame, Extent]:
+        answers = staged(answers.withColumns({"time_id": time_id(day), "month_id": month_id(day)}))
+        runs = _runs_of(answers)
+        insert_missing(warehouse.table(spec), answers, runs if spec.partition_by == BY_DAY else None)
+        return answers, runs
 
-    page_runs, quote_runs = side_by_side(
+    (pages, page_runs), (_, quote_runs) = side_by_side(
         warehouse.spark,
         lambda: store_first_answers(NATIVE_PAGES, _native_pages(responses)),
         lambda: store_first_answers(NATIVE_QUOTES, _native_quotes(responses, native_feed)),
     )
-    runs = lookup(page_runs.union(quote_runs).distinct())
-    days = set(extent_of(runs, NATIVE_PAGES).periods) & set(page_table.periods())
-    if not days:
-        return
-
+    addresses = pages.where(~quote_runs.among).select("fetched_at", "address").distinct()
+    affected = union_all(
+        quote_runs.stored_in(page_table),
+        page_runs.stored_in(page_table).join(addresses, ["fetched_at", "address"], "left_semi"),
+    )
     native = {"unit": F.lit(NATIVE_UNIT)}
     holdings = (
-        page_table.read(days)
-        .where("quantity IS NOT NULL")
-        .join(runs, "fetched_at", "left_semi")
+        affected.where("quantity IS NOT NULL")
         .groupBy("fetched_at", "address", "time_id")
         .agg(F.sum("quantity").alias("quantity"))
         .withColumns(native)
     )
-    quotes = quote_table.read({day_key // 100 for day_key in days})
-    quotes = quotes.withColumns({**native, "decimals": F.lit(NATIVE_DECIMALS)})
-    replace_keys(warehouse.table(COLLATERAL_VALUES), with_run_value(holdings, quotes))
+    months = {day_key // 100 for day_key in (*page_runs.periods, *quote_runs.periods)}
+    quotes = warehouse.table(NATIVE_QUOTES).read(months)
+    valued = with_run_value(holdings, quotes.withColumns({**native, "decimals": F.lit(NATIVE_DECIMALS)}))
+    seen = values.version()
+    values.append(valued.withColumn("revision", F.lit(seen.number + 1)), seen)
+
+
+def _runs_of(answers: DataFrame) -> Extent:
+    """The days and runs of a batch. Files are sorted by run, so the others are skipped unread."""
+    runs = F.collect_set(F.unix_micros("fetched_at"))
+    rows, days, instants = answers.agg(F.count("*"), F.collect_set("time_id"), runs).first()
+    listed = ", ".join(f"timestamp_micros({instant})" for instant in instants)
+    return Extent(rows, days, among=F.expr(f"fetched_at IN ({listed})" if rows else "false"))
 
 
 def _native_pages(responses: DataFrame) -> DataFrame:
     amounts = F.expr(f"filter(flatten(array_compact(payload.amount)), a -> a.unit = '{NATIVE_UNIT}')")
-    valid = F.array_compact(F.transform(amounts, lambda a: parse_quantity(a["quantity"].cast("string"))))
+    valid = F.array_compact(F.transform(amounts, lambda a: parse_quantity(a["quantity"])))
     total = F.aggregate(
         valid, F.lit(None).cast(WHOLE_NUMBER), lambda so_far, more: F.coalesce(so_far + more, more)
     )

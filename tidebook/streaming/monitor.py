@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.functions.dates import HOUR_SECONDS, date_key, month_id, period_start, time_id, utc_day
-from tidebook.session import checkpointed
+from tidebook.functions.dates import HOUR_SECONDS, month_id, utc_day
 from tidebook.sources.responses import HTTP_OK
 from tidebook.streaming.runner import StreamJob
 from tidebook.warehouse import Warehouse
-from tidebook.warehouse.schema import BY_DAY, BY_MONTH, TableSpec
-from tidebook.warehouse.writes import Extent, insert_missing, upsert_last_wins
+from tidebook.warehouse.schema import BY_MONTH, TableSpec
+from tidebook.warehouse.writes import replace_keys
 
 HTTP_RATE_LIMITED = 429
 HTTP_TIMEOUT = 504
@@ -28,20 +24,6 @@ _COUNTS = {
     "timeouts": f"status = {HTTP_TIMEOUT}",
 }
 
-# Each response once, without its body. A redelivery is recognised within its own day.
-COUNTED_CALLS = TableSpec(
-    "counted_calls",
-    {
-        "response_id": "bigint",
-        "source_name": "string",
-        "fetched_at": "timestamp",
-        "status": "int",
-        "time_id": "int",
-    },
-    key=("response_id",),
-    partition_by=BY_DAY,
-)
-
 FAILURE_PERIODS = TableSpec(
     "failure_periods",
     {
@@ -56,40 +38,29 @@ FAILURE_PERIODS = TableSpec(
 )
 
 
-def failure_monitor(warehouse: Warehouse) -> StreamJob:
-    """Count each source's calls and failures over sliding hours, and flag the bad hours."""
+def failure_monitor(warehouse: Warehouse, state_partitions: int | None = None) -> StreamJob:
+    """Count each source's calls and failures over sliding hours, and flag the bad hours.
 
-    def without_bodies(responses: DataFrame) -> DataFrame:
-        return responses.select("response_id", "source_name", "fetched_at", "status")
+    The state store keeps the counts and the ids that they include, so a batch touches only its own ids and
+    hours. Calls count however late they come, so no id is ever forgotten.
+    """
 
-    store = partial(_store_calls, warehouse)
-    return StreamJob("failure_monitor", "api_responses", warehouse, without_bodies, store)
+    def store(hours: DataFrame) -> None:
+        monthly = hours.withColumn("month_id", month_id(utc_day("period_start")))
+        replace_keys(warehouse.table(FAILURE_PERIODS), monthly)
 
-
-def sliding_counts(calls: DataFrame) -> DataFrame:
-    """The counts per source and sliding hour. Calls are summed per slide before they fan out."""
-    slides = calls.groupBy("source_name", period_start("fetched_at", SLIDE_SECONDS).alias("slide")).agg(
-        *(F.expr(f"count_if({test}) AS {name}") for name, test in _COUNTS.items())
+    return StreamJob(
+        "failure_monitor", "api_responses", warehouse, sliding_counts, store, "update", state_partitions
     )
-    hour = F.window("slide", f"{HOUR_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
+
+
+def sliding_counts(responses: DataFrame) -> DataFrame:
+    """The counts per source and sliding hour, with each response counted once."""
+    calls = responses.select("response_id", "source_name", "fetched_at", "status")
+    hour = F.window("fetched_at", f"{HOUR_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
     return (
-        slides.groupBy("source_name", hour["start"].alias("period_start"))
-        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        calls.dropDuplicates(["response_id"])
+        .groupBy("source_name", hour["start"].alias("period_start"))
+        .agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in _COUNTS.items()))
         .withColumn("is_alert", F.expr(f"failures * 100 > responses * {ALERT_PERCENT}"))
     )
-
-
-def _store_calls(warehouse: Warehouse, batch: DataFrame) -> None:
-    table = warehouse.table(COUNTED_CALLS)
-    calls = checkpointed(batch.distinct().withColumn("day", utc_day("fetched_at")))
-    days = dict(calls.groupBy("day").count().collect())
-    if not days:
-        return
-    extent = Extent(sum(days.values()), set(map(date_key, days)))
-    insert_missing(table, calls.withColumn("time_id", time_id("day")), extent)
-
-    # An hour can straddle midnight, so the neighbouring days are counted too. Their own outer hours
-    # come out short, but counts only ever grow, and the larger count of an hour is the one kept.
-    nearby = {date_key(day + timedelta(days=offset)) for day in days for offset in (-1, 0, 1)}
-    hours = sliding_counts(table.read(nearby)).withColumn("month_id", month_id(utc_day("period_start")))
-    upsert_last_wins(warehouse.table(FAILURE_PERIODS), hours, order=["responses"])

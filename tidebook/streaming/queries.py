@@ -35,7 +35,7 @@ def stream_current_tvl(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each protocol's TVL per day, from the latest reading of every position."""
     warehouse = Warehouse.scratch(spark)
     _replay_input(tvl.current_tvl(warehouse), sf_dir)
-    return warehouse.read(tvl.CURRENT_TVL).drop("month_id")
+    return warehouse.read(tvl.CURRENT_TVL).drop("revision", "month_id")
 
 
 def stream_daily_price(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -66,25 +66,28 @@ def stream_collateral_value(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each address's native coins per run, valued at that run's quote."""
     warehouse = Warehouse.scratch(spark)
     _replay_input(holdings.collateral_value(warehouse, read_input(spark, sf_dir, "tokens")), sf_dir)
-    return warehouse.read(holdings.COLLATERAL_VALUES).drop("time_id")
+    return holdings.current_collateral(warehouse).drop("time_id")
 
 
 def stream_top_holders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten largest current holders of every known token."""
     warehouse = Warehouse.scratch(spark)
     readings, tokens = read_inputs(spark, sf_dir, "address_holdings", "tokens")
-    # The state grows with the input, so it gets a partition for each input split, or each core.
-    partitions = max(readings.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    replay(holdings.top_holders(warehouse, tokens, state_partitions=partitions), readings)
+    replay(holdings.top_holders(warehouse, tokens, state_partitions=_state_partitions(readings)), readings)
     return warehouse.read(holdings.TOP_HOLDERS)
 
 
 def stream_failure_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each source's calls, failures, rate limits and timeouts over sliding hours."""
-    warehouse = Warehouse.scratch(spark)
-    _replay_input(monitor.failure_monitor(warehouse), sf_dir)
+    warehouse, responses = Warehouse.scratch(spark), read_input(spark, sf_dir, "api_responses")
+    replay(monitor.failure_monitor(warehouse, _state_partitions(responses)), responses)
     return warehouse.read(monitor.FAILURE_PERIODS).drop("month_id")
 
 
+def _state_partitions(history: DataFrame) -> int:
+    """State that grows with the input gets a partition for each input split, or each core."""
+    return max(history.rdd.getNumPartitions(), history.sparkSession.sparkContext.defaultParallelism)
+
+
 def _replay_input(job: StreamJob, input_dir: str) -> str:
     return replay(job, read_input(job.warehouse.spark, input_dir, job.input_table))

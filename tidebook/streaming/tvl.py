@@ -10,21 +10,24 @@ from pyspark.sql import functions as F
 from tidebook.functions.amounts import DOLLARS, exact_difference
 from tidebook.functions.dates import day_of, month_id, time_id, utc_day
 from tidebook.functions.names import OVERALL_ADDRESS
-from tidebook.operators.keyed import last_per_key
+from tidebook.operators.keyed import last_per_key, union_all
 from tidebook.plans.observations import merge_observations
 from tidebook.session import checkpointed
 from tidebook.streaming.runner import StreamJob
 from tidebook.warehouse import Warehouse
 from tidebook.warehouse.schema import BY_DAY, BY_MONTH, TableSpec
-from tidebook.warehouse.writes import extent_of, newer_than_stored, replace_keys
+from tidebook.warehouse.writes import Extent, newer_than_stored, replace_keys
 
 _POSITION_DAY = ["protocol_name", "asset_symbol", "address", "time_id"]
 _READING_ORDER = ["observed_at", "observation_id"]
+_POSITION_BUCKETS = 4096
 
-# Every reading that was its position's latest when it arrived, with the value that it replaced.
+# Every reading that was its position's latest when it arrived, with the value that it replaced. Files are
+# sorted by `bucket`, a hash of the position, and `revision` numbers the batches that added rows.
 POSITION_CHANGES = TableSpec(
     "position_changes",
     {
+        "bucket": "int",
         "protocol_name": "string",
         "asset_symbol": "string",
         "address": "string",
@@ -33,12 +36,14 @@ POSITION_CHANGES = TableSpec(
         "observation_id": "bigint",
         "tvl_usd": DOLLARS,
         "replaced_usd": DOLLARS,
+        "revision": "bigint",
     },
-    key=("observation_id",),
+    key=("bucket", "observation_id"),
     optional=("asset_symbol", "replaced_usd"),
     partition_by=BY_DAY,
 )
 
+# A total includes the changes up to its `revision`.
 CURRENT_TVL = TableSpec(
     "current_tvl",
     {
@@ -47,6 +52,7 @@ CURRENT_TVL = TableSpec(
         "tvl_usd": DOLLARS,
         "positions": "bigint",
         "updated_at": "timestamp",
+        "revision": "bigint",
         "month_id": "int",
     },
     key=("protocol_name", "snapshot_date"),
@@ -63,7 +69,8 @@ def snapshot_ingest(warehouse: Warehouse) -> StreamJob:
 def current_tvl(warehouse: Warehouse) -> StreamJob:
     """Keep each protocol's total of the day at the sum of its positions' latest readings.
 
-    Positions are never rewritten: a batch appends its changes, and a total is the sum of these.
+    Positions are never rewritten: a batch looks up its own buckets, appends its changes, and adds their
+    sum to the stored totals.
     """
     store = partial(_store_readings, warehouse)
     return StreamJob("current_tvl", "tvl_observations", warehouse, _position_readings, store)
@@ -75,27 +82,49 @@ def _position_readings(observations: DataFrame) -> DataFrame:
         usable.where(F.col("address") != OVERALL_ADDRESS)
         .withColumn("time_id", time_id(utc_day("observed_at")))
         .select(*_POSITION_DAY, *_READING_ORDER, "tvl_usd")
+        .withColumn("bucket", F.pmod(F.hash(*_POSITION_DAY), F.lit(_POSITION_BUCKETS)))
     )
 
 
 def _store_readings(warehouse: Warehouse, batch: DataFrame) -> None:
     changes = warehouse.table(POSITION_CHANGES)
     incoming = checkpointed(last_per_key(batch, _POSITION_DAY, _READING_ORDER))
-    extent = extent_of(incoming, POSITION_CHANGES)
-    if not extent.rows:
+    rows, days, buckets = incoming.agg(F.count("*"), F.collect_set("time_id"), F.collect_set("bucket")).first()
+    if not rows:
         return
 
+    seen = changes.version()
+    extent = Extent(rows, days, among=F.expr(f"bucket IN ({', '.join(map(str, buckets))})"))
     newer = newer_than_stored(changes, incoming, extent, _POSITION_DAY, _READING_ORDER)
-    changes.append(newer.withColumn("replaced_usd", F.col("stored.tvl_usd")))
+    stamps = {"replaced_usd": F.col("stored.tvl_usd"), "revision": F.lit(seen.number + 1)}
+    changes.append(newer.withColumns(stamps), seen)
+    _add_new_changes(warehouse, days)
 
+
+def _add_new_changes(warehouse: Warehouse, days: list[int]) -> None:
+    """Add the changes that the totals lack: this batch's, even if it stored them before a stop."""
+    table = warehouse.table(CURRENT_TVL)
+    seen, key = table.version(), list(CURRENT_TVL.key)
+    stored = table.read({day // 100 for day in days})
+    included = stored.agg(F.max("revision")).first()[0] or 0
     replaced = F.coalesce(F.sum("replaced_usd"), F.lit(0).cast(DOLLARS))
-    totals = (
-        changes.read(extent.periods)
+    latest = [F.max(name).alias(name) for name in ("updated_at", "revision")]
+    differences = (
+        warehouse.table(POSITION_CHANGES)
+        .read(days)
+        .where(F.col("revision") > included)
+        .withColumnRenamed("observed_at", "updated_at")
         .groupBy("protocol_name", day_of().alias("snapshot_date"))
         .agg(
             exact_difference(F.sum("tvl_usd"), replaced).alias("tvl_usd"),
             F.count_if(F.isnull("replaced_usd")).alias("positions"),
-            F.max("observed_at").alias("updated_at"),
+            *latest,
         )
     )
-    replace_keys(warehouse.table(CURRENT_TVL), totals.withColumn("month_id", month_id("snapshot_date")))
+    totals = (
+        union_all(stored, differences)
+        .groupBy(*key)
+        .agg(F.sum("tvl_usd").alias("tvl_usd"), F.sum("positions").alias("positions"), *latest)
+        .where(F.col("revision") > included)
+    )
+    replace_keys(table, totals.withColumn("month_id", month_id("snapshot_date")), seen)
