@@ -101,6 +101,17 @@ def test_a_series_that_never_moved_is_forecast_to_stay(spark):
     assert rows_of(price_ranges.forecast_ranges(ticks, FORECAST_FROM), "low_usd", "high_usd") == [(1, 1)] * 2
 
 
+def test_a_short_history_is_learned_from_too(spark):
+    def next_change(values):
+        rows = [("a", FORECAST_FROM + timedelta(days=n - len(values) + 1), v) for n, v in enumerate(values)]
+        series = frame(spark, "name string, snapshot_date date, actual double", rows)
+        (row,) = forecasts.forecast_next_day(series, ["name"], FORECAST_FROM).collect()
+        return row.forecast / row.previous
+
+    assert next_change([1.5**n for n in range(20)]) > 1.1
+    assert next_change([1.0, 1.01, 2.0] * 6 + [1.0]) < 0.9
+
+
 def test_a_glitch_is_forecast_to_pass_and_an_added_asset_to_stay(spark, large_sample_dir):
     days = [FORECAST_FROM + timedelta(days=n) for n in range(5)]
     rows = [(-1, 1, d, address, 100) for d in days for address in ("added", "glitch")]
@@ -190,3 +201,19 @@ def test_a_drained_protocol_is_flagged_and_most_held_out_days_are_not(spark, lar
     assert (drained.is_anomaly, drained.main_signal) == (True, "tvl")
     assert drained.main_signal_change < -0.9
     assert held_out["is_anomaly"].mean() < 0.1
+
+
+def test_emptied_wallets_score_no_lower_than_nearly_emptied_ones(spark):
+    kept_share = {1: "0.05", 2: "0"}
+    balances = [
+        (protocol, 1, FORECAST_FROM + timedelta(days=n), wallet, share if n == 0 else 1)
+        for protocol, share in kept_share.items()
+        for n in range(-20, 1)
+        for wallet in "abc"
+    ]
+    given = {"protocols": [(1, "Nearly"), (2, "Wholly")], "wallet_snapshots": with_ids(balances)}
+    names = ("protocols", "tokens", "tvl_snapshots", "wallet_snapshots", "price_ticks", "lending_rates")
+    signals = anomalies.daily_signals(*(frame(spark, name, given.get(name, [])) for name in names))
+    scored = anomalies.score_days(signals, FORECAST_FROM).where("NOT is_training AND is_anomaly")
+    scores = dict(rows_of(scored, "protocol_name", "anomaly_score"))
+    assert scores["Wholly"] >= scores["Nearly"]

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tidebook.functions.dates import day_window
 from tidebook.functions.names import NATIVE_UNIT
 from tidebook.functions.statistics import array_median
-from tidebook.holders.concentration import wallet_sums
 from tidebook.markets.prices import daily_closes
 from tidebook.markets.yields import first_rates_of_day
 from tidebook.operators.keyed import union_all
@@ -64,7 +63,8 @@ def daily_signals(
 ) -> DataFrame:
     """One row per protocol and day with a column per signal, null where it is not known.
 
-    The price is that of the protocol's marker token, or of the native coin if it has none.
+    The price is that of the protocol's marker token, or of the native coin if it has none. A day whose
+    wallets are all empty has wallet figures of 0.
     """
     names = protocols.select("protocol_id", "protocol_name")
     feeds = protocols.withColumn("unit", F.coalesce("marker_unit", F.lit(NATIVE_UNIT))).join(
@@ -79,9 +79,10 @@ def daily_signals(
         first_rates_of_day(rates.join(names, "protocol_name"), ["protocol_name", "pool_name"])
         .groupBy("protocol_name", "snapshot_date")
         .agg(F.avg("supply_apy").alias("supply_apy")),
-        wallet_sums(wallets)
+        wallets.groupBy(*PROTOCOL_DAY, "wallet_address")
+        .agg(F.expr("greatest(sum(balance_usd), 0) AS held_usd"))
         .groupBy(*PROTOCOL_DAY)
-        .agg(F.sum("balance_usd").alias("wallet_usd"), F.count("*").alias("wallet_count"))
+        .agg(F.sum("held_usd").alias("wallet_usd"), F.expr("count_if(held_usd > 0) AS wallet_count"))
         .join(names, "protocol_id"),
     ).unpivot(
         ["protocol_name", "snapshot_date"],

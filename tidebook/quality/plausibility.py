@@ -53,6 +53,15 @@ def feed_gaps(ticks: DataFrame, tokens: DataFrame, seconds: int = DAY_SECONDS) -
 
 def outlier_ticks(ticks: DataFrame, factor: int = 2, min_ticks: int = 3) -> DataFrame:
     """The ticks that are not positive, or off their feed's median of the day by over `factor`."""
+    return _judged_ticks(ticks, factor, min_ticks).where("reason IS NOT NULL")
+
+
+def plausible_ticks(ticks: DataFrame, factor: int = 2, min_ticks: int = 3) -> DataFrame:
+    """The ticks that `outlier_ticks` does not flag."""
+    return _judged_ticks(ticks, factor, min_ticks).where("reason IS NULL").drop("median_usd", "reason")
+
+
+def _judged_ticks(ticks: DataFrame, factor: int, min_ticks: int) -> DataFrame:
     feed_day = ["feed_id", "price_date"]
     dated = ticks.withColumn("price_date", utc_day("observed_at"))
     medians = lookup(
@@ -64,10 +73,8 @@ def outlier_ticks(ticks: DataFrame, factor: int = 2, min_ticks: int = 3) -> Data
                       WHEN ticks < {min_ticks} THEN NULL
                       WHEN price_usd > median_usd * {factor} THEN 'high'
                       WHEN price_usd * {factor} < median_usd THEN 'low' END AS reason"""
-    return (
-        dated.join(medians, feed_day, "left")
-        .selectExpr("tick_id", "feed_id", "observed_at", "price_usd", "median_usd", reason)
-        .where("reason IS NOT NULL")
+    return dated.join(medians, feed_day, "left").selectExpr(
+        "tick_id", "feed_id", "observed_at", "price_usd", "median_usd", reason
     )
 
 

@@ -12,25 +12,27 @@ from tidebook.plans.inputs import LoadInputs
 from tidebook.plans.tvl import CDP, protocols_in
 from tidebook.plans.valuation import amounts_held, combine_amounts, with_run_value, without_debt
 from tidebook.session import staged
-from tidebook.sources.responses import HOLDERS, PRICES, UTXOS, distinct_holders
+from tidebook.sources.responses import HOLDERS, PRICES, UTXOS, answered, distinct_holders
 
 _POSITION_RUN = ["protocol_name", "address", "fetched_at"]
 
 
 def collateral_ratios(inputs: LoadInputs) -> DataFrame:
-    """Per debt position and day, its collateral over its debt in the day's last run that has both.
+    """Per debt position and day, its collateral over its debt in the day's last run that saw both.
 
     The debt is the address's listed quantity of the protocol's debt asset, which must be quoted. Unlike
     in the TVL load, every quoted unit counts at its price and an unquoted one as nothing, so the ratio
-    is a lower bound wherever `unpriced_units` is above 0.
+    is a lower bound wherever `unpriced_units` is above 0. An answer without any collateral gives 0.
     """
     inputs.prepare(HOLDERS, UTXOS, PRICES)
     listed = distinct_holders(inputs.listings.where("quantity IS NOT NULL"))
+    fetched = answered(inputs.requests(UTXOS)).selectExpr("request_key AS address", "fetched_at").distinct()
     debts = staged(
         with_run_value(listed, inputs.unit_quotes)
         .where("value_usd > 0")
         .selectExpr("unit AS marker_unit", "address", "fetched_at", "value_usd AS debt_usd")
         .join(protocols_in(inputs, CDP), "marker_unit")
+        .join(fetched, ["address", "fetched_at"], "left_semi")
     )
     amounts = without_debt(amounts_held(debts.drop("debt_usd"), inputs.requests(UTXOS)))
     collateral = (
@@ -38,7 +40,8 @@ def collateral_ratios(inputs: LoadInputs) -> DataFrame:
         .groupBy(*_POSITION_RUN)
         .agg(F.expr("sum(value_usd) AS collateral_usd"), F.expr("count_if(NOT priced) AS unpriced_units"))
     )
-    runs = collateral.join(debts, _POSITION_RUN).withColumn("snapshot_date", utc_day("fetched_at"))
+    runs = debts.join(collateral, _POSITION_RUN, "left").fillna(0, ["collateral_usd", "unpriced_units"])
+    runs = runs.withColumn("snapshot_date", utc_day("fetched_at"))
     return last_per_key(runs, ["protocol_name", "snapshot_date", "address"], ["fetched_at"]).select(
         "protocol_name",
         "snapshot_date",

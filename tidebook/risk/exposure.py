@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidebook.functions.dates import in_trailing_days, utc_date, utc_day
+from tidebook.functions.dates import midnight, utc_date
 from tidebook.functions.names import is_overall
 from tidebook.markets.prices import daily_returns
+from tidebook.quality.plausibility import plausible_ticks
+from tidebook.session import staged
 from tidebook.trends.totals import PROTOCOL_DAY
 
 
@@ -26,19 +28,22 @@ def value_at_risk(
     Moves that happened together are applied together, so assets that offset each other are credited
     for it. Of the worst `tail_percent` of these days, `value_at_risk_usd` is the mildest loss and
     `expected_shortfall_usd` the mean. `exposed_usd` is the TVL in assets with a feed; one without a
-    return on a day counts as unmoved.
+    return on a day counts as unmoved. Outlier ticks are glitches of a feed, not moves, and are left out.
     """
-    protocol = Window.partitionBy("protocol_id")
+    protocol, last_day = Window.partitionBy("protocol_id"), utc_date(as_of)
+    details = snapshots.where(~is_overall(F.col("address")) & (F.col("snapshot_date") <= last_day))
+    latest = staged(details.groupBy("protocol_id").agg(F.max("snapshot_date").alias("snapshot_date")))
+    latest_days = [row.snapshot_date for row in latest.select("snapshot_date").distinct().collect()]
     exposures = (
-        snapshots.where(~is_overall(F.col("address")) & (F.col("snapshot_date") <= utc_date(as_of)))
-        .join(tokens.select("asset_id", "feed_id"), "asset_id", "left")
+        details.where(F.col("snapshot_date").isin(latest_days))
+        .join(latest, list(PROTOCOL_DAY), "left_semi")
+        .join(tokens.select("asset_id", "feed_id").dropna(), "asset_id")
         .groupBy(*PROTOCOL_DAY, "feed_id")
         .agg(F.sum("tvl_usd").alias("feed_usd"))
-        .withColumn("latest_date", F.max("snapshot_date").over(protocol))
-        .where("snapshot_date = latest_date AND feed_id IS NOT NULL")
         .withColumn("exposed_usd", F.sum("feed_usd").over(protocol))
     )
-    recent = ticks.where(in_trailing_days(utc_day("observed_at"), as_of, history_days + 1))
+    begins, ends = (midnight(F.lit(last_day + timedelta(days=days))) for days in (-history_days, 1))
+    recent = plausible_ticks(ticks.where((F.col("observed_at") >= begins) & (F.col("observed_at") < ends)))
     losses = (
         exposures.join(daily_returns(recent).where("log_return IS NOT NULL"), "feed_id")
         .groupBy(*PROTOCOL_DAY, "exposed_usd", "price_date")

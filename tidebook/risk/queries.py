@@ -26,15 +26,15 @@ def tvl_volatility(spark: SparkSession, sf_dir: str, as_of: datetime = AS_OF) ->
 
 
 def whale_concentration(spark: SparkSession, sf_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The share of the ten largest balances and the sums behind it, over history and latest day."""
+    """Every protocol's share of its ten largest balances and the sums behind it; 0 without wallets."""
     protocols, wallets = read_inputs(spark, sf_dir, "protocols", "wallet_snapshots")
-    scopes = [
-        metrics.concentration(wallets, as_of, scope=scope).withColumn("scope", F.lit(scope))
-        for scope in ("history", "latest")
-    ]
-    return protocols.join(union_all(*scopes), "protocol_id").select(
-        "protocol_name", "scope", "balances", "total_usd", "top_usd", "whale_concentration_pct"
-    )
+
+    def over(scope: str) -> DataFrame:
+        shares = metrics.concentration(wallets, as_of, scope=scope)
+        return protocols.join(shares, "protocol_id", "left").withColumn("scope", F.lit(scope))
+
+    figures = ["balances", "total_usd", "top_usd", "whale_concentration_pct"]
+    return union_all(over("history"), over("latest")).select("protocol_name", "scope", *figures).fillna(0)
 
 
 def risk_threshold_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -54,6 +54,10 @@ def cdp_collateral_ratio(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def protocol_value_at_risk(spark: SparkSession, sf_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The TVL that each protocol's current assets would lose on the worst one day in twenty."""
-    tables = read_inputs(spark, sf_dir, "tvl_snapshots", "tokens", "price_ticks")
-    return exposure.value_at_risk(*tables, as_of)
+    """The TVL that each protocol's current assets would lose on the worst one day in twenty.
+
+    An id that no configured protocol has gets a null `protocol_name`.
+    """
+    protocols, *tables = read_inputs(spark, sf_dir, "protocols", "tvl_snapshots", "tokens", "price_ticks")
+    names = protocols.select("protocol_id", "protocol_name")
+    return names.join(exposure.value_at_risk(*tables, as_of), "protocol_id", "right")

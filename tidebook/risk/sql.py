@@ -5,6 +5,7 @@ The tests compare each query with its statement. No job runs this SQL.
 
 from tidebook.markets.sql import PRICES
 from tidebook.plans.sql import RUNS, VALUE
+from tidebook.quality.sql import PRICE_OUTLIER_TICKS
 from tidebook.trends.sql import TOTALS
 
 TVL_VOLATILITY = f"""
@@ -30,11 +31,12 @@ scoped AS (
     SELECT protocol_id, 'latest', sum(balance_usd) FROM known
     WHERE snapshot_date = latest_date GROUP BY protocol_id, wallet_address
 )
-SELECT protocol_name, scope, count(*) AS balances, sum(balance_usd) AS total_usd,
-    list_sum(max(balance_usd, 10)) AS top_usd,
+SELECT protocol_name, scope, count(balance_usd) AS balances, coalesce(sum(balance_usd), 0) AS total_usd,
+    coalesce(list_sum(max(balance_usd, 10)), 0) AS top_usd,
     CASE WHEN total_usd < 0 THEN 0 ELSE top_usd / if(total_usd = 0, 1, total_usd) * 100 END
         AS whale_concentration_pct
-FROM scoped JOIN protocols USING (protocol_id) GROUP BY protocol_name, scope
+FROM (SELECT *, unnest(['history', 'latest']) AS scope FROM protocols)
+LEFT JOIN scoped USING (protocol_id, scope) GROUP BY protocol_name, scope
 """
 
 RISK_THRESHOLD_ALERTS = """
@@ -71,13 +73,18 @@ cover AS (
     LEFT JOIN unit_quotes USING (unit, fetched_at) GROUP BY ALL
 )
 SELECT protocol_name, fetched_at::DATE AS snapshot_date, address, fetched_at AS observed_at, debt_usd,
-    collateral_usd, unpriced_units, collateral_usd / debt_usd AS collateral_ratio
-FROM cover JOIN debts USING (marker_unit, fetched_at, address)
+    coalesce(cover.collateral_usd, 0) AS collateral_usd, coalesce(unpriced_units, 0) AS unpriced_units,
+    coalesce(cover.collateral_usd, 0) / debt_usd AS collateral_ratio
+FROM debts JOIN protocols USING (marker_unit)
+SEMI JOIN (SELECT request_key AS address, fetched_at FROM answers WHERE source_name = 'utxos')
+    USING (address, fetched_at)
+LEFT JOIN cover USING (protocol_name, marker_unit, fetched_at, address) WHERE protocol_segment = 'CDP'
 QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY protocol_name, snapshot_date, address)
 """
 
 PROTOCOL_VALUE_AT_RISK = f"""
-WITH {TOTALS}, {PRICES},
+WITH sound_ticks AS (FROM price_ticks ANTI JOIN ({PRICE_OUTLIER_TICKS}) USING (tick_id)),
+{TOTALS}, {PRICES.replace("price_ticks", "sound_ticks")},
 exposed AS (
     SELECT *, sum(tvl_usd) OVER (PARTITION BY protocol_id) AS exposed_usd
     FROM (SELECT * FROM details WHERE snapshot_date <= '2025-01-10'
@@ -91,7 +98,7 @@ losses AS (
 )
 SELECT * EXCLUDE (tail), list_min(tail) AS value_at_risk_usd, list_avg(tail) AS expected_shortfall_usd,
     list_max(tail) AS worst_loss_usd
-FROM (SELECT protocol_id, snapshot_date, exposed_usd, count(*) AS scenarios,
+FROM (SELECT protocol_id, protocol_name, snapshot_date, exposed_usd, count(*) AS scenarios,
           list(loss ORDER BY loss DESC)[:(count(*) + 19) // 20] AS tail
-      FROM losses GROUP BY ALL)
+      FROM losses LEFT JOIN protocols USING (protocol_id) GROUP BY ALL)
 """
