@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidebook.operators.keyed import union_all
 from tidebook.session import side_by_side, staged
@@ -25,6 +27,9 @@ from tidebook.warehouse.dimensions import seed_dimensions
 from tidebook.warehouse.schema import FAILED_REQUESTS
 from tidebook.warehouse.writes import log_findings
 
+# The inputs that keep arriving, and the column with each row's time.
+_TIME_COLUMNS = {"api_responses": "fetched_at", "lending_rates": "observed_at", "tvl_observations": "observed_at"}
+
 
 class LoadInputs:
     """The input tables of one run of the loads. `table` returns an input table by name."""
@@ -43,6 +48,22 @@ class LoadInputs:
     def from_frames(cls, **tables: DataFrame) -> LoadInputs:
         return cls(tables.__getitem__)
 
+    def between(self, since: datetime | None = None, before: datetime | None = None) -> LoadInputs:
+        """Only the responses, rates and observations from `since` on and `before`; the scans skip the rest.
+
+        A run has one time, so it is never cut. A time without a zone is UTC.
+        """
+
+        def bounded(name: str) -> DataFrame:
+            rows, time = self.table(name), _TIME_COLUMNS.get(name)
+            if time and since:
+                rows = rows.where(F.col(time) >= since.replace(tzinfo=since.tzinfo or UTC))
+            if time and before:
+                rows = rows.where(F.col(time) < before.replace(tzinfo=before.tzinfo or UTC))
+            return rows
+
+        return LoadInputs(bounded)
+
     @cached_property
     def responses(self) -> DataFrame:
         return self.table("api_responses")

@@ -6,23 +6,26 @@ others show a load's intermediate results, run by run, without storing anything.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.defaults import AS_OF
+from tidebook.defaults import AS_OF, SCHEDULE, ScheduledPass
+from tidebook.operators.keyed import union_all
 from tidebook.plans import tvl
 from tidebook.plans.inputs import LoadInputs
 from tidebook.plans.observations import merge_observations
 from tidebook.plans.prices import as_ticks, load_token_prices
-from tidebook.plans.refresh import fact_summary, run_loads
+from tidebook.plans.refresh import fact_summary, run_loads, scheduled_run
 from tidebook.plans.registry import publish_pool_registry
+from tidebook.plans.restatement import FACT_ROW, RESTATEMENTS, restate_unpriced
 from tidebook.plans.risk import backfill_risk_metrics, load_risk_metrics
 from tidebook.plans.valuation import amounts_held, without_debt
 from tidebook.plans.wallets import largest_holders, load_top_wallets
 from tidebook.plans.yields import load_apy_snapshots
-from tidebook.session import scratch_path
+from tidebook.session import scratch_path, staged
 from tidebook.sources.inputs import read_inputs
 from tidebook.sources.responses import HOLDERS, UTXOS
 from tidebook.warehouse import Warehouse, schema
@@ -111,6 +114,48 @@ def warehouse_refresh(spark: SparkSession, sf_dir: str, as_of: datetime = AS_OF)
     return fact_summary(warehouse)
 
 
+def scheduled_incremental_load(
+    spark: SparkSession, sf_dir: str, schedule: Sequence[ScheduledPass] = SCHEDULE
+) -> DataFrame:
+    """Scheduled runs over overlapping stretches of the input, with the facts per table and day after each."""
+    location, inputs = Warehouse.scratch(spark).location, LoadInputs.from_folder(spark, sf_dir)
+    summaries = []
+    for number, run in enumerate(schedule, 1):
+        warehouse = Warehouse.open(spark, location)
+        scheduled_run(inputs.between(run.since, run.before), warehouse, run.as_of, run.retention_days)
+        summary = fact_summary(warehouse).select(F.lit(number).alias("pass_number"), "*")
+        summaries.append(staged(summary.drop("orphan_rows")))
+    return union_all(*summaries)
+
+
+def stored_pool_tvl_load(spark: SparkSession, sf_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The exchange TVL that the stored pool addresses add to the history and to the exchange load."""
+    inputs, warehouse = LoadInputs.from_folder(spark, sf_dir), Warehouse.scratch(spark)
+    inputs.seed(warehouse, "protocols", "tokens")
+    import_snapshots(warehouse, schema.FACT_TVL, inputs.table("tvl_snapshots"))
+    tvl.load_tvl(inputs, warehouse, as_of, feeds=[tvl.DEX_FEED])
+    earlier_writes = {write for _, write in warehouse.table(schema.FACT_TVL).pieces()}
+    tvl.load_stored_pools(inputs, warehouse, as_of)
+    added = named_facts(warehouse, schema.FACT_TVL, with_batch=True).where(~F.col("batch").isin(earlier_writes))
+    return added.select("protocol_name", "snapshot_date", *_POSITION_COLUMNS, "observed_at")
+
+
+def unpriced_tvl_restatement(spark: SparkSession, sf_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Every position that the on-chain loads could not price, before and after its correction from the log."""
+    inputs, loaded = LoadInputs.from_folder(spark, sf_dir), Warehouse.scratch(spark)
+    tvl.load_tvl(inputs, loaded, as_of, feeds=[tvl.CDP_FEED, tvl.DEX_FEED, tvl.LENDING_FEED])
+    warehouse = Warehouse.open(spark, loaded.location)
+    restate_unpriced(inputs, warehouse)
+    return (
+        named_facts(warehouse, schema.FACT_TVL)
+        .withColumnRenamed("snapshot_id", "seq")
+        .join(warehouse.read(RESTATEMENTS), FACT_ROW, "left")
+        .where("tick_id IS NOT NULL OR NOT priced")
+        .withColumn("previous_usd", F.coalesce("previous_usd", "tvl_usd"))
+        .select("protocol_name", "snapshot_date", "address", "unit", "previous_usd", "tvl_usd", "priced", "tick_id")
+    )
+
+
 def tvl_first_wins_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The TVL history after a merge of the incoming observations, each row with its origin's id."""
     snapshots, observations, protocols, tokens = read_inputs(
@@ -158,8 +203,9 @@ def holder_utxo_join(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def collateral_usd_value(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The collateral of every debt position in every run, without face-value placeholders."""
-    return tvl.cdp_tvl(LoadInputs.from_folder(spark, sf_dir), unpriced="drop").drop("seq")
+    """The native and all quoted collateral of every debt position in every run, without placeholders."""
+    inputs = LoadInputs.from_folder(spark, sf_dir)
+    return tvl.cdp_tvl(inputs, unpriced="drop", price_tokens=True).drop("seq")
 
 
 def protocol_tvl_fallback(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +13,17 @@ from tidebook.functions.amounts import DOLLARS
 from tidebook.functions.dates import day_of
 from tidebook.operators.keyed import union_all
 from tidebook.plans.inputs import LoadInputs
+from tidebook.plans.observations import merge_observations
 from tidebook.plans.prices import load_token_prices
 from tidebook.plans.risk import load_risk_metrics
 from tidebook.plans.tvl import CDP_FEED, DEX_FEED, LENDING_FEED, OVERALL_FEED, load_tvl
 from tidebook.plans.wallets import load_top_wallets
 from tidebook.plans.yields import load_apy_snapshots
 from tidebook.quality.integrity import with_missing_keys
+from tidebook.session import side_by_side
 from tidebook.warehouse import Warehouse, schema
 from tidebook.warehouse.facts import LoadReport
+from tidebook.warehouse.retention import expire_days
 
 TVL_LOADS = {
     "cdp_tvl_load": CDP_FEED,
@@ -67,6 +71,24 @@ def run_loads(
     return reports
 
 
+def scheduled_run(
+    inputs: LoadInputs, warehouse: Warehouse, as_of: datetime, retention_days: int = 0
+) -> tuple[list[LoadReport], dict[str, int]]:
+    """Merge the TVL observations, run all loads, and only then expire the old days of every fact table.
+
+    Bound the `inputs` with `between` to read only what is recent; overlap with earlier runs adds nothing.
+    Returns the jobs' reports, and the number of rows that expired from each table.
+    """
+    inputs.seed(warehouse, "protocols", "tokens")
+    reports = [merge_observations(warehouse, inputs.table("tvl_observations")), *run_loads(inputs, warehouse, as_of)]
+
+    def expire(spec: schema.TableSpec) -> tuple[str, int]:
+        deleted = expire_days(warehouse.table(spec), as_of, retention_days)
+        return spec.name, sum(day.rows_deleted for day in deleted.collect())
+
+    return reports, dict(side_by_side(warehouse.spark, *(partial(expire, spec) for spec in schema.FACTS)))
+
+
 def fact_summary(warehouse: Warehouse) -> DataFrame:
     """Per fact table and day: its rows, their exact total, and the rows with an unknown key."""
     dimensions = {

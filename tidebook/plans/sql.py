@@ -3,6 +3,7 @@
 The tests compare each query with its statement. No job runs this SQL.
 """
 
+from tidebook.quality.sql import PRICE_OUTLIER_TICKS
 from tidebook.sources.sql import DECODED, UNIT_TOKENS
 
 # quantity / 10^decimals * price_usd, rounded half up, in whole hundred-millionths of a dollar.
@@ -217,8 +218,12 @@ FROM held WHERE protocol_segment = 'CDP'
 
 COLLATERAL_USD_VALUE = f"""
 WITH {RUNS}
-SELECT * EXCLUDE (protocol_segment) FROM position_runs
-WHERE protocol_segment = 'CDP' AND unit = 'lovelace'
+SELECT protocol_name, address, unit, price_usd IS NOT NULL AS priced,
+    coalesce({VALUE}, 0)::DECIMAL(38, 8) AS tvl_usd, 'Blockfrost/CoinGecko' AS data_source,
+    fetched_at AS observed_at
+FROM (SELECT protocol_name, fetched_at, address, unit, sum(quantity) AS quantity
+      FROM held WHERE protocol_segment = 'CDP' GROUP BY ALL)
+LEFT JOIN unit_quotes USING (unit, fetched_at) WHERE priced OR unit = 'lovelace'
 """
 
 PROTOCOL_TVL_FALLBACK = f"WITH {RUNS} SELECT * FROM overall_runs"
@@ -229,3 +234,45 @@ SELECT * EXCLUDE (protocol_segment) FROM position_runs UNION ALL BY NAME SELECT
 """
 
 TOP_WALLETS = f"WITH {RUNS} SELECT * FROM wallet_runs"
+
+STORED_POOL_TVL_LOAD = f"""
+WITH {RUNS},
+stored AS (
+    SELECT protocol_name, snapshot_date, address, unit FROM ({DEX_POOL_TVL_LOAD})
+    UNION SELECT protocol_name, snapshot_date, address, unit
+    FROM tvl_snapshots JOIN protocols USING (protocol_id) LEFT JOIN unit_tokens USING (asset_id)
+    WHERE protocol_segment = 'DEX'
+),
+gaps AS (
+    SELECT protocol_name, fetched_at, fetched_at::DATE AS snapshot_date, address, unit,
+        sum(quantity) AS quantity
+    FROM amounts JOIN (SELECT DISTINCT protocol_name, address FROM stored) USING (address)
+    ANTI JOIN pool_lists USING (protocol_name, fetched_at)
+    WHERE address <> 'Overall' AND length(address) <= 255 AND length(unit) <= 255 GROUP BY ALL
+)
+SELECT protocol_name, snapshot_date, address, unit,
+    coalesce({VALUE}, if(unit = 'lovelace', 0, quantity::DECIMAL(38, 8)))::DECIMAL(38, 8) AS tvl_usd,
+    price_usd IS NOT NULL AS priced, fetched_at AS observed_at
+FROM gaps ANTI JOIN stored USING (protocol_name, snapshot_date, address, unit)
+LEFT JOIN unit_quotes USING (unit, fetched_at)
+QUALIFY fetched_at = min(fetched_at) OVER (PARTITION BY protocol_name, snapshot_date, address, unit)
+"""
+
+UNPRICED_TVL_RESTATEMENT = f"""
+WITH {RUNS},
+sound_ticks AS (
+    FROM price_ticks ANTI JOIN ({PRICE_OUTLIER_TICKS}) USING (tick_id)
+    QUALIFY tick_id = max(tick_id) OVER (PARTITION BY feed_id, observed_at)
+),
+unpriced AS (
+    SELECT protocol_name, snapshot_date, address, unit, tvl_usd AS previous_usd, observed_at, quantity,
+        decimals, feed_id
+    FROM ({_STORED_POSITIONS})
+    JOIN (SELECT address, unit, fetched_at AS observed_at, sum(quantity) AS quantity
+          FROM amounts GROUP BY ALL) USING (address, unit, observed_at)
+    LEFT JOIN unit_tokens USING (unit) WHERE NOT priced
+)
+SELECT protocol_name, snapshot_date, address, unit, previous_usd,
+    coalesce({VALUE}, previous_usd)::DECIMAL(38, 8) AS tvl_usd, tick_id IS NOT NULL AS priced, tick_id
+FROM unpriced ASOF LEFT JOIN sound_ticks USING (feed_id, observed_at)
+"""

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from tidebook.plans.valuation import (
     value_positions,
     without_debt,
 )
-from tidebook.session import side_by_side
+from tidebook.session import side_by_side, staged
 from tidebook.sources.responses import (
     HOLDERS,
     POOLS,
@@ -31,11 +32,14 @@ from tidebook.sources.responses import (
     PROTOCOL_TVL,
     UTXOS,
     Source,
+    answered,
     pool_addresses,
     vendor_totals,
 )
 from tidebook.warehouse import Warehouse
+from tidebook.warehouse.dimensions import stored_protocols
 from tidebook.warehouse.facts import LoadReport, insert_facts
+from tidebook.warehouse.history import select_facts
 from tidebook.warehouse.retention import expire_protocol_rows
 from tidebook.warehouse.schema import FACT_TVL
 
@@ -56,11 +60,17 @@ def marker_holders(inputs: LoadInputs, segment: str) -> DataFrame:
     return listed.join(protocols_in(inputs, segment), "marker_unit").distinct()
 
 
-def cdp_tvl(inputs: LoadInputs, combine: Combine = "sum", unpriced: Unpriced = "face") -> DataFrame:
-    """The collateral of each holder of a debt asset, per run. Only the native coin is priced."""
+def cdp_tvl(
+    inputs: LoadInputs, combine: Combine = "sum", unpriced: Unpriced = "face", price_tokens: bool = False
+) -> DataFrame:
+    """The collateral of each holder of a debt asset, per run.
+
+    Only the native coin is priced, unless `price_tokens` asks for every quoted unit.
+    """
     amounts = amounts_held(marker_holders(inputs, CDP), inputs.requests(UTXOS))
     positions = combine_amounts(without_debt(amounts), combine)
-    return _on_chain(value_positions(positions, native_quotes(inputs.unit_quotes), unpriced))
+    quotes = inputs.unit_quotes if price_tokens else native_quotes(inputs.unit_quotes)
+    return _on_chain(value_positions(positions, quotes, unpriced))
 
 
 def dex_pool_tvl(inputs: LoadInputs, unpriced: Unpriced = "face") -> DataFrame:
@@ -70,6 +80,20 @@ def dex_pool_tvl(inputs: LoadInputs, unpriced: Unpriced = "face") -> DataFrame:
     return _pool_tvl(inputs, pools, unpriced)
 
 
+def stored_pool_tvl(warehouse: Warehouse, inputs: LoadInputs) -> DataFrame:
+    """The holdings of every address that the warehouse has for an exchange, in the runs without its pool list.
+
+    That is a run whose request for the list failed or was never made. An empty list is an answer.
+    """
+    exchanges = protocols_in(inputs, DEX).select("protocol_name")
+    stored = select_facts(warehouse, FACT_TVL, protocols=exchanges).where(F.col("address") != OVERALL_ADDRESS)
+    known = staged(stored.select("protocol_id", "address").distinct().join(stored_protocols(warehouse), "protocol_id"))
+    fetched = answered(inputs.requests(UTXOS)).selectExpr("request_key AS address", "fetched_at").distinct()
+    discovered = answered(inputs.requests(POOLS)).selectExpr("request_key AS protocol_name", "fetched_at")
+    pools = fetched.join(known.select("protocol_name", "address"), "address")
+    return _pool_tvl(inputs, pools.join(discovered, ["protocol_name", "fetched_at"], "left_anti"), "face")
+
+
 def lending_pool_tvl(inputs: LoadInputs, unpriced: Unpriced = "face") -> DataFrame:
     """The holdings of every address that holds a lender's receipt token, per run."""
     return _pool_tvl(inputs, marker_holders(inputs, LENDING), unpriced)
@@ -144,6 +168,14 @@ def load_tvl(
     return report
 
 
+def load_stored_pools(
+    inputs: LoadInputs, warehouse: Warehouse, as_of: datetime, retention_days: int = 0
+) -> LoadReport:
+    """After the exchange load, fill the gaps that failed or skipped pool discovery has left."""
+    feed = replace(DEX_FEED, rows=partial(stored_pool_tvl, warehouse))
+    return load_tvl(inputs, warehouse, as_of, retention_days, [feed])
+
+
 def _sources_of(feeds: Sequence[TvlFeed]) -> list[Source]:
     return [source for feed in feeds for source in feed.sources]
 
