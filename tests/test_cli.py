@@ -64,10 +64,24 @@ def test_checking_merging_and_backfilling(run):
 def test_maintenance_commands(run):
     run("import-history {in} {wh}")
     prune = "prune {wh} --table fact_tvl --as-of 2025-07-10 --days 7"
-    assert json.loads(run(f"{prune} --protocol Other")) == {"rows_deleted": 0}
-    assert json.loads(run(f"{prune} --protocol Tarn")) == {"rows_deleted": 1}
-    assert json.loads(run("trim-price-log {wh} --as-of 2025-07-10 --days 7")) == {"rows_deleted": 1}
-    assert [path.split("/")[-2] for path in run("retired {wh}").split()] == ["fact_tvl", "raw_prices"]
+    assert json.loads(run(f"{prune} --protocol Other")) == {"rows_deleted": 0, "folders_still_on_disk": []}
+    pruned = json.loads(run(f"{prune} --protocol Tarn"))
+    trimmed = json.loads(run("trim-price-log {wh} --as-of 2025-07-10 --days 7"))
+    assert (pruned["rows_deleted"], trimmed["rows_deleted"]) == (1, 1)
+    retired = run("retired {wh}").split()
+    assert [path.split("/")[-2] for path in retired] == ["fact_tvl", "raw_prices"]
+    assert pruned["folders_still_on_disk"] + trimmed["folders_still_on_disk"] == retired
+
+
+def test_a_scheduled_run_its_corrections_and_its_publication(spark, run):
+    printed = json.loads(run("scheduled {in} {wh} --as-of 2025-07-10 --since 2025-06-02 --retention-days 60"))
+    assert (printed["loads"][0]["keys"], printed["rows_expired"]["fact_tvl"]) == (1, 0)
+    assert json.loads(run("fill-pool-gaps {in} {wh} --as-of 2025-07-10"))["keys"] == 0
+    run("restate {in} {wh}")
+    assert "change_7d" in run("price-history --symbol ADA {wh}")
+    assert "supply_mean_7d" in run("apy-history --protocol Tarn {wh}")
+    folder = run("publish {wh} --output {tmp}/dashboard").strip()
+    assert rows_of(spark.read.parquet(f"{folder}/tvl"), "protocol_name", "tvl_usd") == [("Tarn", 7)]
 
 
 def test_a_streams_own_table_can_be_queried(spark, run, tmp_path):

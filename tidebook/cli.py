@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from tidebook.catalog import all_queries
 from tidebook.plans.inputs import LoadInputs
 from tidebook.plans.observations import merge_observations
-from tidebook.plans.refresh import LOAD_NAMES, fact_summary, run_loads
+from tidebook.plans.refresh import LOAD_NAMES, fact_summary, run_loads, scheduled_run
 from tidebook.plans.registry import publish_pool_registry
+from tidebook.plans.restatement import restate_unpriced
 from tidebook.plans.risk import backfill_risk_metrics
+from tidebook.plans.tvl import load_stored_pools
 from tidebook.quality.integrity import INCOMING_CONSTRAINTS, screen_incoming
 from tidebook.quality.responses import classify_responses, quarantine_responses
-from tidebook.serving import endpoints
+from tidebook.serving import endpoints, publication, series
 from tidebook.serving.views import register_views
 from tidebook.session import build_session
 from tidebook.sources.inputs import read_input, read_inputs
@@ -29,6 +31,7 @@ from tidebook.sources.jdbc import import_sql_table
 from tidebook.sources.landing import ingest_response_files, landed_responses
 from tidebook.streaming import holdings, monitor, prices, runner, tvl
 from tidebook.warehouse import Warehouse, dimensions, history, retention, schema
+from tidebook.warehouse.table import Table
 
 Handler = Callable[[SparkSession, Namespace], None]
 
@@ -57,6 +60,8 @@ def _option(name: str, meaning: str, **settings: object) -> tuple[str, dict[str,
 _INPUT = _option("--input", "folder of input tables", required=True)
 _WAREHOUSE = _option("--warehouse", "location of the warehouse", required=True)
 _AS_OF = _option("--as-of", "ISO date or time, UTC by default", type=_instant, required=True)
+_SINCE = _option("--since", "read only input from this time on", type=_instant)
+_RETENTION = _option("--retention-days", "days to keep; 0 keeps everything", type=int, default=0)
 _TABLE = _option("--table", "warehouse table", required=True)
 _INBOX = _option("--inbox", "folder that Parquet files arrive in", required=True)
 _JSON_OUTPUT = _option("--output", "new folder for the JSON files", required=True)
@@ -129,7 +134,8 @@ def import_history(spark: SparkSession, args: Namespace) -> None:
     _WAREHOUSE,
     _AS_OF,
     _option("--only", "loads to run", nargs="+", choices=LOAD_NAMES, default=LOAD_NAMES),
-    _option("--retention-days", "days to keep; 0 keeps everything", type=int, default=0),
+    _RETENTION,
+    _SINCE,
     _option("--landed-since", "read the landing table from this day on", type=date.fromisoformat),
 )
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -138,11 +144,35 @@ def load(spark: SparkSession, args: Namespace) -> None:
     landed = {}
     if args.landed_since:
         landed["api_responses"] = landed_responses(warehouse, args.landed_since)
-    inputs = LoadInputs.from_folder(spark, args.input, **landed)
+    inputs = LoadInputs.from_folder(spark, args.input, **landed).between(args.since)
     for report in run_loads(inputs, warehouse, args.as_of, args.retention_days, args.only):
         print(json.dumps(asdict(report)))
 
 
+@_command(_INPUT, _WAREHOUSE, _AS_OF, _SINCE, _RETENTION)
+def scheduled(spark: SparkSession, args: Namespace) -> None:
+    """Merge the observations, run all loads, and expire the old days of every fact table."""
+    inputs = LoadInputs.from_folder(spark, args.input).between(args.since)
+    warehouse = Warehouse.create(spark, args.warehouse)
+    reports, expired = scheduled_run(inputs, warehouse, args.as_of, args.retention_days)
+    print(json.dumps({"loads": [asdict(report) for report in reports], "rows_expired": expired}))
+
+
+@_command(_INPUT, _WAREHOUSE, _AS_OF, _SINCE, _RETENTION)
+def fill_pool_gaps(spark: SparkSession, args: Namespace) -> None:
+    """Value the stored pool addresses in the runs that have no pool list."""
+    inputs = LoadInputs.from_folder(spark, args.input).between(args.since)
+    warehouse = Warehouse.open(spark, args.warehouse)
+    print(json.dumps(asdict(load_stored_pools(inputs, warehouse, args.as_of, args.retention_days))))
+
+
+@_command(_INPUT, _WAREHOUSE, _SINCE)
+def restate(spark: SparkSession, args: Namespace) -> None:
+    """Correct the stored TVL rows that had no quote, from the price log."""
+    inputs = LoadInputs.from_folder(spark, args.input).between(args.since)
+    restate_unpriced(inputs, Warehouse.open(spark, args.warehouse))
+
+
 @_command(_INPUT, _WAREHOUSE, _option("--output", "new folder for the accepted rows", required=True))
 def screen(spark: SparkSession, args: Namespace) -> None:
     """Check incoming TVL and rate rows, and quarantine those that break a constraint."""
@@ -167,12 +197,12 @@ def summary(spark: SparkSession, args: Namespace) -> None:
     _deliver(fact_summary(Warehouse.open(spark, args.warehouse)), args.output)
 
 
-@_command(_INPUT, _WAREHOUSE)
+@_command(_INPUT, _WAREHOUSE, _SINCE)
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge the input folder's TVL observations into the stored history."""
-    observations = read_input(spark, args.input, "tvl_observations")
-    report = merge_observations(Warehouse.create(spark, args.warehouse), observations)
-    print(json.dumps(asdict(report)))
+    inputs = LoadInputs.from_folder(spark, args.input).between(args.since)
+    warehouse = Warehouse.create(spark, args.warehouse)
+    print(json.dumps(asdict(merge_observations(warehouse, inputs.table("tvl_observations")))))
 
 
 @_command(_INPUT, _WAREHOUSE)
@@ -197,7 +227,7 @@ def registry(spark: SparkSession, args: Namespace) -> None:
     _option("--protocol", "expire only this protocol's rows"),
 )
 def prune(spark: SparkSession, args: Namespace) -> None:
-    """Delete a table's expired rows."""
+    """Delete a table's expired rows, and list the folders that they leave on disk."""
     warehouse = Warehouse.open(spark, args.warehouse)
     table = warehouse.table(args.table)
     if args.protocol is None:
@@ -206,14 +236,15 @@ def prune(spark: SparkSession, args: Namespace) -> None:
         protocol = warehouse.read(schema.DIM_PROTOCOL).where(F.col("protocol_name") == args.protocol)
         policy = protocol.withColumn("retention_days", F.lit(args.days))
         deleted = retention.expire_protocol_rows(warehouse, table, args.as_of, policy)
-    _print_deleted(deleted)
+    _print_deleted(deleted, table)
 
 
 @_command(_WAREHOUSE, _AS_OF, _option("--days", "days to keep", type=int, required=True))
 def trim_price_log(spark: SparkSession, args: Namespace) -> None:
     """Save the daily closing prices, then delete the raw log's expired days."""
     warehouse = Warehouse.open(spark, args.warehouse)
-    _print_deleted(retention.trim_price_log(warehouse, args.as_of, args.days))
+    deleted = retention.trim_price_log(warehouse, args.as_of, args.days)
+    _print_deleted(deleted, warehouse.table(schema.RAW_PRICES))
 
 
 @_command(_WAREHOUSE, _TABLE)
@@ -272,6 +303,24 @@ def recent_risk(spark: SparkSession, args: Namespace) -> None:
     endpoints.write_risk_documents(endpoints.newest_readings(readings, args.protocol), args.output)
 
 
+@_command(_option("--symbol", "one token; all by default"), _WAREHOUSE, _PARQUET_OUTPUT)
+def price_history(spark: SparkSession, args: Namespace) -> None:
+    """Give the stored daily prices with their daily and weekly change."""
+    _deliver(series.price_series(Warehouse.open(spark, args.warehouse), args.symbol), args.output)
+
+
+@_command(_option("--protocol", "one protocol; all by default"), _WAREHOUSE, _PARQUET_OUTPUT)
+def apy_history(spark: SparkSession, args: Namespace) -> None:
+    """Give the stored supply and borrow yields side by side, with seven-day means."""
+    _deliver(series.apy_series(Warehouse.open(spark, args.warehouse), args.protocol), args.output)
+
+
+@_command(_WAREHOUSE, _option("--output", "location of the publications", required=True))
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish the facts as plain Parquet tables, and print the folder that holds them."""
+    print(publication.publish_tables(Warehouse.open(spark, args.warehouse), args.output))
+
+
 @_command(_option("name", "ready-made query", choices=all_queries()), _INPUT, _PARQUET_OUTPUT)
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on an input folder."""
@@ -301,8 +350,9 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(50, truncate=False)
 
 
-def _print_deleted(deleted: DataFrame) -> None:
-    print(json.dumps({"rows_deleted": deleted.agg(F.sum("rows_deleted")).first()[0] or 0}))
+def _print_deleted(deleted: DataFrame, table: Table) -> None:
+    rows = deleted.agg(F.sum("rows_deleted")).first()[0] or 0
+    print(json.dumps({"rows_deleted": rows, "folders_still_on_disk": table.retired_folders()}))
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:

@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidebook.serving import endpoints, views
+from tidebook.defaults import AS_OF, RETENTION_DAYS_BY_SEGMENT
+from tidebook.operators.keyed import union_all
+from tidebook.plans.inputs import LoadInputs
+from tidebook.plans.prices import load_token_prices
+from tidebook.plans.refresh import run_loads
+from tidebook.plans.yields import load_apy_snapshots
+from tidebook.serving import endpoints, publication, series, views
 from tidebook.session import checkpointed, scratch_path
 from tidebook.sources.inputs import read_input, read_inputs
+from tidebook.warehouse import Warehouse
+from tidebook.warehouse.history import SNAPSHOT_TABLES, import_snapshots
+from tidebook.warehouse.retention import expire_tvl_by_segment
 
 
 def tvl_serving_view(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -38,3 +50,44 @@ def response_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The risk endpoint's JSON body for every protocol, ready for a cache or a static server."""
     readings = read_input(spark, sf_dir, "risk_readings")
     return endpoints.risk_documents(endpoints.newest_readings(readings))
+
+
+def price_history(spark: SparkSession, sf_dir: str, symbol: str | None = None) -> DataFrame:
+    """Each token's stored daily prices with their changes, also registered as a SQL view of this name."""
+    loaded = Warehouse.scratch(spark)
+    load_token_prices(LoadInputs.from_folder(spark, sf_dir), loaded, AS_OF)
+    history = series.price_series(Warehouse.open(spark, loaded.location), symbol)
+    history.createOrReplaceTempView(views.PRICE_VIEW)
+    return history
+
+
+def apy_history(spark: SparkSession, sf_dir: str, protocol_name: str | None = None) -> DataFrame:
+    """Each pool's stored supply and borrow yields, also registered as a SQL view of this name."""
+    loaded = Warehouse.scratch(spark)
+    load_apy_snapshots(LoadInputs.from_folder(spark, sf_dir), loaded, AS_OF)
+    history = series.apy_series(Warehouse.open(spark, loaded.location), protocol_name)
+    history.createOrReplaceTempView(views.APY_VIEW)
+    return history
+
+
+def dashboard_tables_publish(spark: SparkSession, sf_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Fill and prune a warehouse, publish it, and sum up the published files per name and day."""
+    inputs, warehouse = LoadInputs.from_folder(spark, sf_dir), Warehouse.scratch(spark)
+    inputs.seed(warehouse, "protocols", "tokens")
+    for name, spec in SNAPSHOT_TABLES.items():
+        import_snapshots(warehouse, spec, inputs.table(name))
+    run_loads(inputs, warehouse, as_of, names=["token_price_load", "apy_snapshot_load", "risk_metrics_load"])
+    expire_tvl_by_segment(warehouse, inputs.protocols, as_of, RETENTION_DAYS_BY_SEGMENT)
+
+    reopened = Warehouse.open(spark, warehouse.location)
+    folder = publication.publish_tables(reopened, scratch_path(spark, "dashboard"))
+    published = [
+        spark.read.parquet(f"{folder}/{name}").withColumn("table_name", F.lit(name))
+        for name in publication.FLAT_TABLES
+    ]
+    value = F.coalesce("tvl_usd", "balance_usd", "price_usd", "apy_value")
+    return (
+        union_all(*published)
+        .groupBy("table_name", "protocol_name", "asset_symbol", "snapshot_date")
+        .agg(F.count("*").alias("row_count"), F.sum(value).alias("value_total"))
+    )

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tidebook.serving.series import apy_series, price_series
 from tidebook.warehouse import Warehouse
 from tidebook.warehouse.history import read_history
 
 TVL_VIEW = "tvl_serving_view"
 RISK_VIEW = "risk_serving_view"
+PRICE_VIEW = "price_history"
+APY_VIEW = "apy_history"
 
 
 def tvl_view(snapshots: DataFrame, protocols: DataFrame, tokens: DataFrame) -> DataFrame:
@@ -31,7 +34,7 @@ def tvl_view(snapshots: DataFrame, protocols: DataFrame, tokens: DataFrame) -> D
 
 
 def register_views(warehouse: Warehouse) -> None:
-    """Offer every table and both serving views to SQL readers, as they are now."""
+    """Offer every table and the serving views to SQL readers, as they are now."""
     for name in warehouse.table_names():
         warehouse.read(name).createOrReplaceTempView(name)
     tables = (read_history(warehouse, name) for name in ("tvl_snapshots", "protocols", "tokens"))
@@ -39,3 +42,5 @@ def register_views(warehouse: Warehouse) -> None:
     read_history(warehouse, "risk_readings").select(
         "protocol_name", "metric_name", "metric_value", "collected_at"
     ).createOrReplaceTempView(RISK_VIEW)
+    price_series(warehouse).createOrReplaceTempView(PRICE_VIEW)
+    apy_series(warehouse).createOrReplaceTempView(APY_VIEW)
