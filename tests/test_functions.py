@@ -112,7 +112,9 @@ def test_extreme_exponents_do_not_fail(spark):
         ("t_r%", ["TarnSwap"]),
         ("a_b", ["A_B", "AxB", "a\\b"]),
         ("a\\_b", ["A_B"]),
-        ("a\\b", ["a\\b"]),
+        ("a\\\\b", ["a\\b"]),
+        ("a\\xb", ["AxB"]),
+        ("%\\", []),
         ("ürv 1\\%", ["ÜRV 1%"]),
         ("tarn", []),
         ("tarn\\", []),

@@ -45,11 +45,12 @@ def is_overall(address: Column) -> Column:
 def name_matches(name: Column, pattern: str) -> Column:
     """Case-insensitive match of a whole name, with `%` for any text and `_` for one character.
 
-    A backslash makes the following wildcard or backslash a plain character. Anywhere else it
-    stands for itself, so no pattern is an error.
+    A backslash makes the next character a plain one. A pattern that ends in a lone one matches nothing.
     """
-    escaped = re.sub(r"\\([%_\\]?)", lambda match: match[0] if match[1] else "\\\\", pattern)
-    return name.ilike(escaped)
+    if (len(pattern) - len(pattern.rstrip("\\"))) % 2:
+        return F.lit(False)
+    # Spark accepts a backslash only before a wildcard or another backslash.
+    return name.ilike(re.sub(r"(\\[%_\\])|\\", lambda match: match[1] or "", pattern))
 
 
 def name_equals(name: Column, wanted: str) -> Column:

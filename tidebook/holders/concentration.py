@@ -52,11 +52,14 @@ def daily_concentration(wallets: DataFrame) -> DataFrame:
 
 
 def leaderboard_changes(wallets: DataFrame, count: int = 10) -> DataFrame:
-    """The wallets that entered, stayed in or left an asset's top `count` since its previous day."""
+    """The wallets that entered, stayed in or left an asset's top `count` since its previous day.
+
+    Of several rows for one wallet and day, the first stored counts.
+    """
     asset = ["protocol_id", "asset_id"]
     balances = staged(
         wallets.groupBy(*asset, F.col("snapshot_date").alias("day"), "wallet_address").agg(
-            F.sum("balance_usd").cast("decimal(20,8)").alias("balance")
+            F.min_by("balance_usd", "snapshot_id").alias("balance")
         )
     )
     leaders = checkpointed(

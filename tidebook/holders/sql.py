@@ -31,7 +31,8 @@ WITH ranked AS (
     SELECT *, dense_rank() OVER (PARTITION BY protocol_id, asset_id ORDER BY snapshot_date) AS step,
         row_number() OVER (PARTITION BY protocol_id, asset_id, snapshot_date
                            ORDER BY balance_usd DESC, wallet_address)::INT AS place
-    FROM wallet_snapshots
+    FROM (FROM wallet_snapshots QUALIFY snapshot_id = min(snapshot_id)
+              OVER (PARTITION BY protocol_id, asset_id, snapshot_date, wallet_address))
 ),
 earlier AS (SELECT * REPLACE (step + 1 AS step) FROM ranked),
 steps AS (
