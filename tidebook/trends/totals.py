@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tidebook.functions.amounts import DOLLARS, exact_difference, share
 from tidebook.functions.dates import day_window
 from tidebook.functions.names import OVERALL_ADDRESS, is_overall
+from tidebook.operators.keyed import lookup
+from tidebook.session import staged
 
 PROTOCOL_DAY = ["protocol_id", "snapshot_date"]
 
@@ -42,23 +44,26 @@ def daily_totals(snapshots: DataFrame) -> DataFrame:
 
 def asset_composition(snapshots: DataFrame, tokens: DataFrame) -> DataFrame:
     """Each asset's TVL per protocol and day, as a share of the protocol and of the asset."""
-    per_asset = (
+    per_asset = staged(
         snapshots.where(~is_overall(F.col("address")))
         .groupBy(*PROTOCOL_DAY, "asset_id")
         .agg(F.sum("tvl_usd").alias("tvl_usd"), F.count_distinct("address").alias("addresses"))
     )
-
-    def share_within(*key: str) -> Column:
-        return share(F.col("tvl_usd"), F.sum("tvl_usd").over(Window.partitionBy(*key)))
-
-    return per_asset.join(tokens, "asset_id", "left").select(
-        *PROTOCOL_DAY,
-        "asset_id",
-        "asset_symbol",
-        "tvl_usd",
-        "addresses",
-        share_within(*PROTOCOL_DAY).alias("share_of_protocol"),
-        share_within("asset_id", "snapshot_date").alias("share_of_asset"),
+    # A protocol may hold any number of assets, but an asset is held by at most all protocols.
+    protocol_totals = lookup(per_asset.groupBy(*PROTOCOL_DAY).agg(F.sum("tvl_usd").alias("protocol_usd")))
+    asset_total = F.sum("tvl_usd").over(Window.partitionBy("asset_id", "snapshot_date"))
+    return (
+        per_asset.join(protocol_totals, list(PROTOCOL_DAY))
+        .join(tokens, "asset_id", "left")
+        .select(
+            *PROTOCOL_DAY,
+            "asset_id",
+            "asset_symbol",
+            "tvl_usd",
+            "addresses",
+            share(F.col("tvl_usd"), F.col("protocol_usd")).alias("share_of_protocol"),
+            share(F.col("tvl_usd"), asset_total).alias("share_of_asset"),
+        )
     )
 
 
