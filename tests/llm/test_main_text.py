@@ -38,13 +38,13 @@ def unmarked(section, *paragraphs, title=None):
     [
         (None, []),
         ("1 < 2 &amp;lt; 3 &#x41;&eacute;&nbsp;\n b &unknown;", ["1 < 2 &lt; 3 Aé b &unknown;"]),
-        ("<P>un<B>broken</B> <a href='x>y'>word</a> in line<BR>next<p>last</div>", ["unbroken word in line", "next", "last"]),
+        ("<P>un<B>broken</B> <a href='x>y'>word</a><BR>next<p>last</div>", ["unbroken word", "next", "last"]),
         ('<script>var t="</p>"</script><style>p{}</style><!-- <p>no --><p>yes<!-- cut', ["yes"]),
         ("<header><h1>Site</h1></header><nav>a</nav><aside>b</aside><form>c</form>text<footer>d", ["text"]),
         ("<div class='top-ad'><p>buy</div><p id=cookieNotice>ok<p class='lead has-ads'>text<p hidden>no", ["text"]),
         ("<ul><li><a href=/>Home</a><li><a href=/b>More</a></ul><ul><li>one<li>two</ul>", ["one", "two"]),
-        ("<p>teaser</p><article><header><h1>Title</h1>by me</header><p>body<div class=comments><p>Nice!", ["Title", "body"]),
-        ("<p>a long story that lies outside the teaser</p><article>more</article>", ["a long story that lies outside the teaser", "more"]),
+        ("<p>teaser<article><header><h1>Top</h1>by me</header><p>body<div class=comments><p>Nice!", ["Top", "body"]),
+        ("<p>a long story outside the teaser</p><article>more</article>", ["a long story outside the teaser", "more"]),
         ("<div>Buy</div><div><div><h1>Title</h1></div><p>the story</div><div><p>Nice!", ["Title", "the story"]),
         ("<div><h1>Site</h1>motto</div><div><p>the longer story</div>", ["Site", "motto", "the longer story"]),
         ("<p>text<a href='cut", ["text"]),

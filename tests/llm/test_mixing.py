@@ -86,6 +86,7 @@ def test_a_rerun_agrees_however_the_input_is_laid_out(spark, mix, rows, many_par
 def test_whole_rows_are_repeated_or_left_out(spark):
     rows = [(1, "a b", None, "up"), (1, "a b", None, "up"), (1, "a b", None, "off"), (2, "c d e f g h", None, "off")]
     docs = documents(spark, [*rows, (3, None, None, "up")])
-    mixed = mixed_rows(docs, mix_sources(docs, frame(spark, "source string, weight double", [("up", 1.0), ("off", 0.0)])))
+    weights = frame(spark, "source string, weight double", [("up", 1.0), ("off", 0.0)])
+    mixed = mixed_rows(docs, mix_sources(docs, weights))
     assert mixed.dtypes == docs.dtypes
     assert rows_of(mixed, "doc_id", "source") == [(1, "up")] * 6

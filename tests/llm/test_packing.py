@@ -48,7 +48,8 @@ def test_every_id_lies_in_exactly_one_piece_with_little_padding(spark):
         for piece in sequence.pieces:
             assert piece.offset == filled and piece.length > 0
             filled += piece.length
-            found.update((piece.doc_id, piece.doc_tokens, *one) for one in enumerate(ids[piece.offset : filled], piece.start))
+            placed = enumerate(ids[piece.offset : filled], piece.start)
+            found.update((piece.doc_id, piece.doc_tokens, *one) for one in placed)
         assert filled == sequence.n_tokens <= 256
         assert ids[filled:] == ([] if filled.bit_count() == 1 else [9] * (256 - filled))
 

@@ -48,7 +48,7 @@ def test_metadata_teaches_the_content_view_a_kind_of_junk_that_has_no_label(spar
     assert content_score(together) < min(0.1, content_score(alone) / 2)
 
 
-@pytest.mark.parametrize("labels", [[], [(9_003, 1), (9_003, 0), (9_004, None), (None, 0), (5, 0)]], ids=["none", "odd"])
+@pytest.mark.parametrize("labels", [[], [(9_003, 1), (9_003, 0), (9_004, None), (None, 0), (5, 0)]], ids=len)
 def test_without_a_bad_example_every_row_stays(spark, labels):
     docs = documents(spark, odd_rows())
     described = describe_documents(docs)
