@@ -47,6 +47,8 @@ def unmarked(section, *paragraphs, title=None):
         ("<p>a long story outside the teaser</p><article>more</article>", ["a long story outside the teaser", "more"]),
         ("<div>Buy</div><div><div><h1>Title</h1></div><p>the story</div><div><p>Nice!", ["Title", "the story"]),
         ("<div><h1>Site</h1>motto</div><div><p>the longer story</div>", ["Site", "motto", "the longer story"]),
+        ("<form><div class=sidebar-left><div id=header>Site</div><main>text<form>Find</form>", ["text"]),
+        ("<article class=comments-open><div class=post-header><h1>Top</h1></div>text", ["Top", "text"]),
         ("<p>text<a href='cut", ["text"]),
         ("&#" + "9" * 5_000 + ";&#0000000065;", ["�A"]),
         ("<div>" * 50_000 + "deep" + "</span>" * 50_000, ["deep"]),

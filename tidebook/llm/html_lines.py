@@ -21,7 +21,7 @@ _CONTAINERS = frozenset(["div", "td"])
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 # Elements, roles, and words in classes or ids that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav search select svg template".split())
+_FURNITURE_TAGS = frozenset("aside button dialog footer menu nav search select svg template".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
@@ -32,6 +32,8 @@ _FURNITURE_WORDS = frozenset(
 )
 # A class that begins like `has-sidebar` or `tag-social` describes the page, not the element.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+# The header of one of these holds the headline; any other header is the page's.
+_ARTICLE_WORDS = frozenset("article content entry post story".split())
 
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
@@ -74,6 +76,8 @@ class _Element(NamedTuple):
     block: str = ""
     zone: int = _ANYWHERE
     furniture: bool = False
+    # A form, or named like furniture. Either may also be a wrapper around the whole page.
+    suspect: bool = False
     in_header: bool = False
     in_link: bool = False
     first_line: int = 0
@@ -113,12 +117,13 @@ class _PageReader:
         self._lines: list[tuple[int, Line]] = []
         self._parts: list[str] = []
         self._link_chars = 0
+        self._article_begun = False
         self._headline: int | None = None
         self._around_headline: list[tuple[int, int]] = []
 
     def add_text(self, text: str) -> None:
         element = self._stack[-1]
-        if element.furniture:
+        if element.furniture or element.suspect:
             return
         if "&" in text:
             text = unescape(_LONG_REFERENCE.sub(r"&#\1", text))
@@ -134,6 +139,8 @@ class _PageReader:
                 self.close(block)
         elif tag == "br":
             self._end_line()
+        if tag == "main" or tag == "h1" and (self._open["article"] or self._open["form"]):
+            self._begin_article()
         if tag not in _EMPTY and (tag in _BLOCKS or tag == "a" or not attributes.endswith("/")):
             self._stack.append(_child(self._stack[-1], tag, attributes, len(self._lines)))
             self._open[tag] += 1
@@ -166,6 +173,12 @@ class _PageReader:
                 lines = marked
         return Page("\n".join(self.headings), [line for _, line in lines])
 
+    def _begin_article(self) -> None:
+        """Whatever is open where the article begins is a wrapper."""
+        if not self._article_begun and not self._stack[-1].furniture:
+            self._stack = [element._replace(suspect=False) for element in self._stack]
+            self._article_begun = True
+
     def _end_line(self) -> None:
         if not self._parts:
             return
@@ -189,28 +202,28 @@ def _chars(lines: list[tuple[int, Line]]) -> int:
 
 
 def _child(parent: _Element, tag: str, attributes: str, first_line: int) -> _Element:
-    furniture, role = parent.furniture or tag in _FURNITURE_TAGS, tag
+    furniture, suspect, role = parent.furniture or tag in _FURNITURE_TAGS, parent.suspect or tag == "form", tag
     if attributes and not furniture and _TELLING_ATTRIBUTE.search(attributes):
         values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
         role = "article" if values.get("itemprop") == "articleBody" else values.get("role", tag).lower()
-        furniture = tag not in ("body", "main") and (role in _FURNITURE_ROLES or _is_furniture(values))
+        if tag not in ("body", "main"):
+            is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+            furniture = is_hidden or role in _FURNITURE_ROLES
+            suspect |= any(map(_names_furniture, f"{values.get('class', '')} {values.get('id', '')}".split()))
     zone = _ARTICLE if "article" in (tag, role) else _MAIN if "main" in (tag, role) else _ANYWHERE
     return _Element(
         tag,
         tag if tag in _BLOCKS else parent.block,
         max(zone, parent.zone),
         furniture,
+        suspect,
         parent.in_header or tag == "header",
         parent.in_link or tag == "a",
         first_line,
     )
 
 
-def _is_furniture(attributes: dict[str, str]) -> bool:
-    if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
-        return True
-    for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
-        words = [word.lower() for word in _NAME_WORD.findall(name)]
-        if not _FURNITURE_WORDS.isdisjoint(words) and _DESCRIBING_WORDS.isdisjoint(words[:-1]):
-            return True
-    return False
+def _names_furniture(name: str) -> bool:
+    words = [word.lower() for word in _NAME_WORD.findall(name)]
+    is_page_header = "header" in words and _ARTICLE_WORDS.isdisjoint(words)
+    return (is_page_header or not _FURNITURE_WORDS.isdisjoint(words)) and _DESCRIBING_WORDS.isdisjoint(words[:-1])
