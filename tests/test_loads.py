@@ -96,7 +96,7 @@ def test_a_bad_rate_is_set_aside_alone_and_a_later_one_fills_its_place(loaded):
         ("Main - Borrow", Decimal("99.99999999")),
         ("Main - Supply", Decimal("0.035")),
     ]
-    ((job, record, violations),) = rows_of(loaded.read("quarantine").drop("month_id"))
+    ((job, record, violations),) = rows_of(loaded.read("quarantine"), "job", "record", "violations")
     assert (job, json.loads(record)["apy_value"]) == ("apy_snapshot_load", 100)
     assert violations == [{"column_name": "apy_value", "violation": "out_of_range"}]
 

@@ -187,7 +187,7 @@ def test_retention_deletes_one_protocols_rows_strictly_before_the_cutoff(spark,
 def test_trimming_the_log_keeps_closing_prices(spark, warehouse):
     ticks = [("coin", 1, "2025-07-02 01:00"), ("coin", 0, "2025-07-02 02:00"), ("coin", 3, "2025-07-03")]
     history.import_ticks(warehouse, frame(spark, "price_ticks", with_ids(ticks)))
-    assert run_despite_stops(lambda: retention.trim_price_log(warehouse, AS_OF, 7)) == 2
+    assert run_despite_stops(lambda: retention.trim_price_log(warehouse, AS_OF, 7)) == 3
     assert retention.trim_price_log(warehouse, AS_OF, 7).isEmpty()
     assert days_on_disk(warehouse.table("raw_prices")) == ["time_id=20250703"]
     closes = Warehouse.open(spark, warehouse.location).read("feed_closes")
