@@ -70,7 +70,7 @@ def write_token_store(
                     }
                 )
 
-    # Ranges are cut on a sample of the keys, which must not bring whole texts to the driver.
+    # Ranges are cut on a collected sample of the keys, so these must be short. The sort sees whole texts.
     by_id = F.asc_nulls_last("doc_id")
     ordered = docs.select(document_id(), document_text()).repartitionByRange(by_id, F.substring("text", 1, 32))
     shards = ordered.sortWithinPartitions(by_id, "text").mapInArrow(to_shards, _SHARD_SCHEMA)
