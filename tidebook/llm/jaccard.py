@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidebook.llm.corpus import BLOCK_BYTES, pick_rows
 from tidebook.llm.incidence import incidence_rows, multiply_tiles
-from tidebook.llm.scratch import materialized, result_only
+from tidebook.llm.scratch import lookup_table, materialized, result_only
 from tidebook.operators.graph import connected_components
 from tidebook.operators.keyed import first_per_key
 
@@ -53,13 +53,14 @@ def near_duplicate_classes(
     def build() -> DataFrame:
         rows = materialized(incidence_rows(docs, shingle_words, percent, block_bytes))
         matrix = rows.where("entries > 0")
-        blocks = _cut_into_blocks(_grouped_by_leader(matrix), block_entries)
+        members = materialized(_grouped_by_leader(matrix))
+        blocks = _cut_into_blocks(members, block_entries)
         crowded = blocks.where("blocks > 1")
         links = docs.sparkSession.range(0).selectExpr("id AS node", "id AS neighbour", "id AS links")
         if not count_links and not crowded.isEmpty():
-            links = materialized(multiply_tiles(_leader_tiles(crowded), matrix, percent))
-            blocks = _cut_into_blocks(_with_cores_apart(blocks, links), block_entries)
-        tiles = materialized(_candidate_tiles(matrix, blocks, percent))
+            links = materialized(multiply_tiles(lookup_table(_leader_tiles(crowded)), matrix, percent))
+            blocks = _cut_into_blocks(materialized(_with_cores_apart(members, links)), block_entries)
+        tiles = lookup_table(_candidate_tiles(matrix, blocks, percent))
         links = materialized(links.union(multiply_tiles(tiles, matrix, percent)))
         classes = _classes(rows, links)
         columns = ["doc_id", "n_shingles", "component_id", "class_key", "row_hash"]
@@ -86,10 +87,9 @@ def _grouped_by_leader(matrix: DataFrame) -> DataFrame:
 
 def _cut_into_blocks(members: DataFrame, block_entries: int) -> DataFrame:
     """Give each node a `block` out of its group's `blocks`, which are bounded in entries and in rows."""
-    members = materialized(members.select("node", "entries", "group"))
     needed = F.expr(f"CAST(ceil(greatest(sum(entries) / {block_entries}, count(*) / {_BLOCK_ROWS})) AS int)")
     groups = materialized(members.groupBy("group").agg(needed.alias("blocks")))
-    return materialized(members.join(groups, "group").withColumn("block", F.expr("pmod(hash(node), blocks)")))
+    return lookup_table(members.join(groups, "group").withColumn("block", F.expr("pmod(hash(node), blocks)")))
 
 
 def _leader_tiles(crowded: DataFrame) -> DataFrame:
@@ -98,10 +98,10 @@ def _leader_tiles(crowded: DataFrame) -> DataFrame:
     return members.union(members.selectExpr("tile", "tile.group", "true").distinct())
 
 
-def _with_cores_apart(blocks: DataFrame, leader_links: DataFrame) -> DataFrame:
+def _with_cores_apart(members: DataFrame, leader_links: DataFrame) -> DataFrame:
     """Move the rows that link with their leader to its *core*, a group with a negative number."""
     cores = leader_links.selectExpr("node", "neighbour AS group", "-1 - neighbour AS core").distinct()
-    return blocks.join(cores, ["node", "group"], "left").withColumn("group", F.coalesce("core", "group"))
+    return members.join(cores, ["node", "group"], "left").withColumn("group", F.coalesce("core", "group"))
 
 
 def _candidate_groups(matrix: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:

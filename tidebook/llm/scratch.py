@@ -7,6 +7,7 @@ from contextvars import copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidebook.operators.keyed import broadcast_if_small
 from tidebook.session import overridden, staged, staging_scope
 
 _WRITE_SETTINGS = {
@@ -21,6 +22,12 @@ def materialized(rows: DataFrame) -> DataFrame:
         return staged(rows)
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Materialize narrow rows, and mark them for broadcast if a count shows them to be few."""
+    rows = materialized(rows)
+    return broadcast_if_small(rows, rows.count())
+
+
 def result_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what `build` returns, and remove the tables that it made on the way."""
     outside = copy_context()
