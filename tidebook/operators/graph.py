@@ -6,6 +6,7 @@ costs one step at most.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from itertools import count
 
@@ -15,8 +16,13 @@ from pyspark.sql import functions as F
 from tidebook.operators.keyed import broadcast_if_small, union_all
 from tidebook.session import checkpointed, staged
 
-# After this many levels their results are merged, and links to nodes already reached are dropped.
+# Levels are merged, and the links to their nodes dropped, once there are this many of them, or once they
+# have reached a node for every few links that remain. A long tail of levels then scans only its own links.
 _LEVELS_PER_UNION = 16
+_LINKS_PER_REACHED_NODE = 8
+
+# A shrinking graph gets fewer tasks in each step, so that late steps do not write thousands of tiny files.
+_LINKS_PER_TASK = 250_000
 
 
 def breadth_first(
@@ -31,14 +37,16 @@ def breadth_first(
     frontier = checkpointed(start)
     size = frontier.count()
     behind, behind_size = frontier, size
-    levels = []
+    levels, reached, link_count = [], 0, links.count()
     for hops in count():
         levels.append(frontier.withColumn("hops", F.lit(hops)))
         if size == 0:
             return union_all(*levels)
-        if len(levels) == _LEVELS_PER_UNION:
+        reached += size
+        if len(levels) == _LEVELS_PER_UNION or reached * _LINKS_PER_REACHED_NODE >= link_count:
             levels = [staged(union_all(*levels))]
             links = staged(links.join(levels[0].selectExpr("node AS neighbour"), "neighbour", "left_anti"))
+            reached, link_count = 0, links.count()
         # Links run both ways, so a visited neighbour is in this level or the one before it.
         visited = frontier.union(behind).selectExpr("node AS neighbour")
         candidates = links.join(broadcast_if_small(frontier, size), "node").join(
@@ -59,7 +67,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     merges = []
     remaining = staged(_simple_links(links))
-    while not remaining.isEmpty():
+    while link_count := remaining.count():
+        tasks = math.ceil(link_count / _LINKS_PER_TASK)
         both_ways = remaining.selectExpr(
             "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
         )
@@ -68,15 +77,16 @@ def connected_components(links: DataFrame) -> DataFrame:
             f"least(min(struct(xxhash64(neighbour, {seed}) AS draw, neighbour AS member)),"
             f" struct(xxhash64(node, {seed}) AS draw, node AS member)).member AS component"
         )
-        merge = staged(both_ways.groupBy("node").agg(F.expr(lowest)))
+        merge = staged(both_ways.groupBy("node").agg(F.expr(lowest)).coalesce(tasks))
         merges.append(merge)
+        merged_into = broadcast_if_small(merge, 2 * link_count)
         contracted = (
-            remaining.join(merge, "node")
+            remaining.join(merged_into, "node")
             .selectExpr("neighbour AS node", "component AS neighbour")
-            .join(merge, "node")
+            .join(merged_into, "node")
             .selectExpr("component AS node", "neighbour")
         )
-        remaining = staged(_simple_links(contracted))
+        remaining = staged(_simple_links(contracted).coalesce(tasks))
 
     labels = remaining.selectExpr("node", "neighbour AS component")
     for merge in reversed(merges):
