@@ -23,6 +23,8 @@ _TEACHER_OF = {"content": "metadata", "metadata": "content"}
 _PENALTIES = {"content": 0.02, "metadata": 5.0}
 _PSEUDO_LABEL_WEIGHT = 0.25
 _HELD_OUT_ONE_IN = 4
+# Verdicts whose log-odds lie within one step count as equally sure.
+_SURENESS_STEP = 1 / 16
 
 
 class Linear(NamedTuple):
@@ -77,7 +79,8 @@ def co_train(
     verdicts = labels.groupBy(document_id()).agg(F.round(F.avg(F.col("quality").cast("int"))).alias("label"))
     rows = described.join(verdicts, "doc_id", "left").withColumn("draw", F.xxhash64("row_hash", F.lit(seed)))
     rows = materialized(rows.select("draw", "label", *_TEACHER_OF))
-    sample = rows.where("label IS NOT NULL").orderBy("draw", "metadata").limit(max_labelled).toArrow()
+    labelled = rows.where("label IS NOT NULL")
+    sample = _first_rows(labelled, F.lit(0), {0: labelled.count()}, max_labelled).toArrow()
     if not len(sample):
         blank = Linear(np.zeros(METADATA_SLOTS), 0.0)
         return QualityModel(dict.fromkeys(_TEACHER_OF, blank), blank, dict.fromkeys(_TEACHER_OF, 0))
@@ -186,11 +189,33 @@ def _fit_view(view: str, training: pa.Table, lessons: pa.Table, held_out: pa.Tab
 
 def _most_confident(rows: DataFrame, log_odds: Column, count: int, good_share: float, confidence: float) -> pa.Table:
     """Of all unlabelled rows, up to `count` with the surest verdicts, good and bad in the labels' proportion."""
-    unlabelled = rows.where("label IS NULL")
+    sure = (
+        rows.where("label IS NULL")
+        .withColumn("odds", log_odds)
+        .where(F.abs("odds") >= _logit(confidence))
+        .withColumn("label", (F.col("odds") > 0).cast("double"))
+    )
+    level = F.floor(F.abs("odds") / _SURENESS_STEP)
+    histogram = sure.groupBy("label", level).count().collect()
 
-    def surest(label: float, sureness: Column, share: float) -> DataFrame:
-        sure = unlabelled.withColumn("sureness", sureness).where(F.col("sureness") >= _logit(confidence))
-        first = sure.orderBy(F.desc("sureness"), "draw", "metadata").limit(round(count * share))
-        return first.drop("sureness").withColumn("label", F.lit(label))
+    def surest(label: int, share: float) -> DataFrame:
+        sizes = {step: size for given, step, size in histogram if given == label}
+        return _first_rows(sure.where(F.col("label") == label), level, sizes, round(count * share))
 
-    return surest(1.0, log_odds, good_share).union(surest(0.0, -log_odds, 1 - good_share)).toArrow()
+    return surest(1, good_share).union(surest(0, 1 - good_share)).drop("odds").toArrow()
+
+
+def _first_rows(rows: DataFrame, level: Column, level_sizes: dict[int, int], count: int) -> DataFrame:
+    """The first `count` rows by falling `level`, and within a level by `draw`.
+
+    A limit alone would have every task send that many rows to one. The levels' sizes show where the last row
+    lies, so that all tasks together send only about twice as many.
+    """
+    missing = count
+    for step, size in sorted(level_sizes.items(), reverse=True):
+        if size >= missing:
+            drawn_early = F.col("draw") / 2.0**64 + 0.5 <= (2 * missing + 100) / size
+            rows = rows.where(level >= F.when(drawn_early, step).otherwise(step + 1))
+            break
+        missing -= size
+    return rows.withColumn("level", level).orderBy(F.desc("level"), "draw", "metadata").limit(count).drop("level")
