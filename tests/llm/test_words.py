@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from itertools import accumulate, pairwise
+from itertools import accumulate, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +15,10 @@ from tidebook.llm.corpus import text_blocks
 from tidebook.llm.prefix_scan import prefix_scan
 from tidebook.llm.settings import PACKING_VOCABULARY, STORE_VOCABULARY
 from tidebook.llm.tokenizer import Encoder, vocabulary_path
+from tidebook.llm.word_cache import WordCache
 from tidebook.llm.words import split_words, window_fingerprints
 
-FRAGMENTS = [*"ab.,'sZ1éÉ×ÿ ß\n\t\x00\x1c\x85\xa0́ ᠎  　Σ😀", "  ", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"ab.,!/'sZ1éÉ×ÿ ß\n\t\x00\x1c\x85\xa0́ ᠎  　Σ😀", "  ", "'ll", "<|endoftext|>"]
 TEXTS = st.lists(st.none() | st.text() | st.lists(st.sampled_from([*FRAGMENTS, "x" * 31])).map("".join), max_size=6)
 
 
@@ -48,6 +49,19 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(spark, vocabulary
     check()
 
 
+@settings(deadline=None)
+@given(st.lists(st.dictionaries(st.binary(min_size=1, max_size=30), st.binary(max_size=45)), max_size=4))
+@example([{b"a": b"1", b"a\0": b"2", b"x" * 23: b"y" * 39}, {b"x" * 24: b"3", b"x" * 25: b"4", b"b": b"y" * 40}])
+def test_a_crowded_cache_never_gives_another_words_value(batches):
+    cache, stored = WordCache(slots=5), {}
+    for batch in batches:
+        new = {word: value for word, value in batch.items() if word not in stored}
+        cache.store(pa.array(new, pa.binary()), pa.array(new.values(), pa.binary()))
+        stored |= new
+        is_found, values = cache.find(pa.array(stored, pa.binary()))
+        assert values.to_pylist() == list(compress(stored.values(), is_found))
+
+
 def test_a_vocabulary_whose_tokens_span_words_gets_whole_texts(spark, tmp_path):
     path = str(tmp_path / "spanning.json")
     Tokenizer(models.BPE({"a": 0, " ": 1, "a ": 2, "a a": 3}, [("a", " "), ("a ", "a")])).save(path)

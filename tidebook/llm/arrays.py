@@ -48,10 +48,12 @@ def sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if int(keys.max(initial=0)).bit_length() + bits > 63:
         order = np.argsort(keys, kind="stable")
         return keys[order], order
-    packed = keys.astype(np.int64) << bits
+    packed = keys.astype(np.int64, copy=False) << bits
     packed |= np.arange(len(keys))
     packed.sort()
-    return packed >> bits, packed & ((1 << bits) - 1)
+    order = packed & ((1 << bits) - 1)
+    packed >>= bits
+    return packed, order
 
 
 def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:

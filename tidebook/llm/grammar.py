@@ -34,7 +34,7 @@ class Grammar:
 
     @cached_property
     def _bounds(self) -> np.ndarray:
-        return bounds_of(self.expansion_lengths[self.sequence])
+        return bounds_of(self.expansion_lengths.take(self.sequence))
 
     def extract(self, start: int, stop: int) -> np.ndarray:
         """The ids from `start` up to `stop`. Only the symbols that overlap them are expanded."""
@@ -49,7 +49,7 @@ class Grammar:
             left, right = self.rules.take(symbols[inner].astype(np.int64) - len(self.terminals), axis=0).T
             places = places[inner]
             symbols = np.concatenate([left, right])
-            places = np.concatenate([places, places + self.expansion_lengths[left]])
+            places = np.concatenate([places, places + self.expansion_lengths.take(left)])
         return ids[start - base : stop - base]
 
 
@@ -62,12 +62,13 @@ def compress(ids: np.ndarray) -> Grammar:
     """Replace frequent pairs by new symbols until that stops paying, or the symbols' type is used up."""
     occurs = np.bincount(ids) > 0
     terminals = np.flatnonzero(occurs).astype("<u4")
-    sequence = (np.cumsum(occurs) - 1).astype(np.int32)[ids]
+    sequence = (np.cumsum(occurs) - 1).astype(np.int32).take(ids)
     rules, lengths = np.empty((0, 2), np.int64), np.ones(len(terminals), "<u4")
     most_symbols = max(1 << 16, 2 * len(terminals))
+    is_open = np.ones(len(sequence), bool)
     while len(sequence) > _MIN_USES and len(lengths) < most_symbols:
         before = len(sequence)
-        sequence, new_rules = _replace_pairs(sequence, len(lengths), most_symbols - len(lengths))
+        sequence, is_open, new_rules = _replace_pairs(sequence, is_open, len(lengths), most_symbols - len(lengths))
         rules = np.concatenate([rules, new_rules])
         lengths = np.concatenate([lengths, lengths[new_rules[:, 0]] + lengths[new_rules[:, 1]]])
         if len(sequence) > before * (1 - _MIN_GAIN):
@@ -76,35 +77,48 @@ def compress(ids: np.ndarray) -> Grammar:
     return Grammar(terminals, rules.astype(stored), lengths, sequence.astype(stored))
 
 
-def _replace_pairs(sequence: np.ndarray, symbols: int, most_rules: int) -> tuple[np.ndarray, np.ndarray]:
-    """One pass: the shorter sequence, and the rules for the new symbols from `symbols` on."""
-    pairs, places = sorted_with_order(sequence[:-1].astype(np.int64) * symbols + sequence[1:])
+def _replace_pairs(
+    sequence: np.ndarray, is_open: np.ndarray, symbols: int, most_rules: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One pass: the shorter sequence, its open places, and the rules for the new symbols from `symbols` on.
+
+    A pair that is too rare never gets more frequent, so its place is counted again only if it changes.
+    """
+    places = np.flatnonzero(is_open[:-1])
+    pairs = sequence.take(places) * np.int64(symbols)
+    pairs += sequence[1:].take(places)
+    pairs, order = sorted_with_order(pairs)
     runs = run_bounds(pairs)
     counts = np.diff(runs)
-    by_count = sorted_with_order(counts)[1]
-    ranks = np.empty(len(counts), np.int32)
-    ranks[by_count] = np.arange(len(counts))
-    rank_at = np.empty(len(pairs), np.int32)
-    rank_at[places] = np.repeat(ranks, counts)
-
-    chosen = _winning_places(rank_at)
-    worthwhile = np.flatnonzero(np.bincount(rank_at[chosen]) >= _MIN_USES)[-most_rules:]
-    symbol_of = np.zeros(len(counts), np.int32)
+    frequent = np.flatnonzero(counts >= _MIN_USES)
+    by_count = frequent[sorted_with_order(counts[frequent])[1]]
+    ranks = np.full(len(counts), -1, np.int32)
+    ranks[by_count] = np.arange(len(by_count))
+    rank_at = np.full(len(sequence), -1, np.int32)
+    rank_at[places.take(order)] = np.repeat(ranks, counts)
+
+    is_open = rank_at >= 0
+    chosen = np.flatnonzero(_wins(rank_at) & is_open)
+    chosen_ranks = rank_at.take(chosen).astype(np.intp)
+    worthwhile = np.flatnonzero(np.bincount(chosen_ranks) >= _MIN_USES)[-most_rules:]
+    symbol_of = np.zeros(len(by_count), np.int32)
     symbol_of[worthwhile] = symbols + np.arange(len(worthwhile))
-    new_symbols = symbol_of[rank_at[chosen]]
-    replaced = np.flatnonzero(new_symbols)
-    chosen = chosen[replaced]
+    new_symbols = symbol_of.take(chosen_ranks)
+    chosen, new_symbols = chosen.compress(new_symbols > 0), new_symbols.compress(new_symbols > 0)
 
-    sequence[chosen] = new_symbols[replaced]
-    new_rules = np.column_stack(np.divmod(pairs[runs[by_count[worthwhile]]], symbols))
-    return np.delete(sequence, chosen + 1), new_rules
+    sequence[chosen] = new_symbols
+    sequence[1:][chosen] = -1
+    remaining = np.flatnonzero(sequence >= 0)
+    sequence, is_open = sequence.take(remaining), is_open.take(remaining)
+    is_open[:-1] |= sequence[1:] >= symbols
+    return sequence, is_open, np.column_stack(np.divmod(pairs[runs[by_count[worthwhile]]], symbols))
 
 
-def _winning_places(rank_at: np.ndarray) -> np.ndarray:
-    """The pairs that no overlapping pair outranks; in a run of one symbol, those at even places."""
+def _wins(rank_at: np.ndarray) -> np.ndarray:
+    """Which pairs no overlapping pair outranks; in a run of one symbol, those at even places."""
     wins = np.ones(len(rank_at), bool)
     beats_next = rank_at[:-1] > rank_at[1:]
     beats_next[::2] |= rank_at[:-1:2] == rank_at[1::2]
     wins[:-1] = beats_next
     wins[1:] &= ~beats_next
-    return np.flatnonzero(wins)
+    return wins

@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import re
-from array import array
-from itertools import islice
+from functools import cached_property
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
-from tidebook.llm.arrays import ArrowColumn, from_binary, to_binary
+from tidebook.llm.arrays import ArrowColumn, bounds_of, from_binary, to_binary
+from tidebook.llm.word_cache import WordCache
 from tidebook.llm.words import is_space
 
-# Remembered words take about 150 bytes each, in every Python worker.
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED_WORD = 680_000, 40
-_WORDS_PER_CALL = 256
+_TEXTS_PER_CALL = 32
 
 # The split pattern of BPE vocabularies that mark word ends, and the normalizers that go with it.
-_WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_END_SPLIT = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
 _WORD_END_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
@@ -32,6 +39,17 @@ _WORD_END_NORMALIZERS = [
 # In UTF-8, the last byte but one of every white space character beyond ASCII.
 _BEFORE_END_OF_WIDE_SPACE = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
 
+# In UTF-8, letters of ASCII and Latin-1 after at most one space.
+_PLAIN_WORD = r"\A ?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+\z"
+# A special token that `_word_cuts` leaves whole and that no plain word contains.
+_UNCUT_SPECIAL = re.compile(r"<[\w|]*>")
+
+# Byte-level vocabularies write a visible Latin-1 byte as itself, and number the others on from U+0100.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = "".join(
+    chr(0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte) for byte in range(256)
+)
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in `folder`, or else in the folder that TOKENIZER_DIR names."""
@@ -39,7 +57,7 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 
 class Encoder:
-    """Gives the ids that the library gives without added special tokens, but encodes each word only once.
+    """Gives the ids that the library gives without added special tokens, but remembers the ids of words.
 
     The file is read where the job is submitted and broadcast, so executors do not need it. A vocabulary
     whose tokens may reach across words gets whole texts instead. With `literal_specials`, the string
@@ -52,73 +70,112 @@ class Encoder:
         self._literal_specials = literal_specials
         self._by_word = _encodes_words_apart(json.loads(definition))
         # A worker keeps a broadcast value between tasks, and with it the words that it has seen.
-        self._worker_state = spark.sparkContext.broadcast({"definition": definition, "words": {}})
+        self._worker_state = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, texts: ArrowColumn, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id` if given, and the texts' bounds among them."""
+        state = self._worker_state.value
+        if "vocabulary" not in state:
+            state["vocabulary"] = _Vocabulary(state["definition"], self._literal_specials)
+        ids_of = state["vocabulary"].ids_of_words if self._by_word else state["vocabulary"].ids_of_texts
+
         data, text_bounds = from_binary(texts)
         cuts = _word_cuts(data, text_bounds) if self._by_word else text_bounds
         words = to_binary(data, cuts).dictionary_encode()
-        encoded = pa.array(self._ids_of(words.dictionary.to_numpy(False).tolist()), pa.large_binary())
-        ids, word_bounds = from_binary(encoded.take(words.indices), np.uint32)
+        ids, word_bounds = from_binary(ids_of(words.dictionary).take(words.indices), np.uint32)
         bounds = word_bounds[np.searchsorted(cuts, text_bounds)]
         if end_id is None:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        tokenizer, remembered = self._tokenizer(), self._worker_state.value["words"]
-        encoded = list(map(remembered.get, words))
-        unknown = (place for place, ids in enumerate(encoded) if ids is None)
-        while places := list(islice(unknown, _WORDS_PER_CALL)):
-            strings = [words[place].decode(errors="replace") for place in places]
-            encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                encoded[place] = ids = array("I", encoding.ids).tobytes()
-                if len(words[place]) <= _LONGEST_REMEMBERED_WORD:
-                    remembered[words[place]] = ids
-            if len(remembered) > _REMEMBERED_WORDS:
-                # Frequent words come early, so the latest ones make room.
-                for _ in range(_REMEMBERED_WORDS // 8):
-                    remembered.popitem()
-        return encoded
-
-    def _tokenizer(self) -> Tokenizer:
-        state = self._worker_state.value
-        if "tokenizer" not in state:
-            # Spark already runs one task per core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            state["tokenizer"] = tokenizer = Tokenizer.from_str(state["definition"])
-            tokenizer.encode_special_tokens = self._literal_specials
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-        return state["tokenizer"]
+
+class _Vocabulary:
+    """One worker's tokenizer. Texts are UTF-8, and the ids of each are packed 32-bit integers."""
+
+    def __init__(self, definition: str, literal_specials: bool):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = literal_specials
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._merges_only = Tokenizer(self._tokenizer.model)
+        self._merges_only.pre_tokenizer = CharDelimiterSplit(_BYTE_SYMBOLS[ord("\n")])
+        self._cache = WordCache()
+
+    def ids_of_texts(self, texts: pa.Array) -> pa.Array:
+        return to_binary(*_library_ids(self._tokenizer, [text.decode(errors="replace") for text in texts.tolist()]))
+
+    def ids_of_words(self, words: pa.Array) -> pa.Array:
+        is_known, known_ids = self._cache.find(words)
+        new = words.filter(~is_known)
+        is_plain = pc.match_substring_regex(new, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        new_ids = _merged(is_plain, self._ids_of_plain(new.filter(is_plain)), self.ids_of_texts(new.filter(~is_plain)))
+        self._cache.store(new, new_ids)
+        return _merged(is_known, known_ids, new_ids)
+
+    def _ids_of_plain(self, words: pa.Array) -> pa.Array:
+        """A run of letters needs no splitting, which is most of the library's work, but only the merges."""
+        lines = from_binary(pc.binary_join_element_wise(words, b"", b"\n"))[0].tobytes()
+        if self._tokenizer.normalizer is not None:
+            lines = lines.decode().lower().replace(" ", "").encode()
+        line_bounds = np.append(0, np.flatnonzero(np.frombuffer(lines, np.uint8) == ord("\n")) + 1)
+        symbols = codecs.charmap_decode(lines, "strict", _BYTE_SYMBOLS)[0]
+        pages = [symbols[first:last] for first, last in pairwise([*line_bounds[::_TEXTS_PER_CALL], len(lines)])]
+        ids = _library_ids(self._merges_only, pages)[0]
+        word_bounds = line_bounds - np.arange(len(line_bounds))
+        return to_binary(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds))
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        ids, word_end = self._tokenizer.get_vocab(), self._tokenizer.model.end_of_word_suffix or ""
+        lengths = np.zeros(max(ids.values()) + 1, np.int32)
+        lengths[list(ids.values())] = [len(token.removesuffix(word_end)) for token in ids]
+        return lengths
+
+
+def _library_ids(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    calls = (texts[first : first + _TEXTS_PER_CALL] for first in range(0, len(texts), _TEXTS_PER_CALL))
+    ids = [text.ids for call in calls for text in tokenizer.encode_batch_fast(call, add_special_tokens=False)]
+    return np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(list(map(len, ids)))
+
+
+def _merged(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """The next value of `first` wherever `is_first` holds, and elsewhere the next of `second`."""
+    firsts_so_far = np.cumsum(is_first)
+    places = np.where(is_first, firsts_so_far - 1, len(first) + np.arange(len(is_first)) - firsts_so_far)
+    return pa.concat_arrays([first, second]).take(places)
 
 
 def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Where white space begins, where a full stop or comma follows a small letter, and where texts meet."""
+    """Where white space begins, where one of the marks from `!` to `/` follows a letter, and where texts meet."""
     space = is_space(data)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = space[1:] & ~space[:-1]
     after_wide = np.flatnonzero(is_cut[1:] & (data >= 0x80)) + 1
     is_cut[after_wide[np.isin(data[after_wide - 2], _BEFORE_END_OF_WIDE_SPACE)]] = False
-    small_letter = (data >= ord("a")) & (data <= ord("z"))
-    is_cut[1:-1] |= small_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    lowered = data | 0x20
+    letter, mark = (lowered >= ord("a")) & (lowered <= ord("z")), (data >= ord("!")) & (data <= ord("/"))
+    is_cut[1:-1] |= letter[:-1] & mark[1:]
     is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)
 
 
 def _encodes_words_apart(definition: dict) -> bool:
-    """Whether the tokenizer itself cuts a text wherever `_word_cuts` does."""
+    """Whether this is a BPE over all bytes that itself cuts a text wherever `_word_cuts` does."""
+    model, normalizer, splitter = (definition[part] or {} for part in ("model", "normalizer", "pre_tokenizer"))
+    if model.get("type") != "BPE" or model.get("dropout") or model.get("continuing_subword_prefix"):
+        return False
+    endings = ("", model.get("end_of_word_suffix") or "")
+    if any(symbol + ending not in model["vocab"] for symbol in _BYTE_SYMBOLS for ending in endings):
+        return False
     for token in definition["added_tokens"]:
-        if re.search(r"[\s.,]", token["content"]) or token["rstrip"] or token["single_word"]:
+        if not _UNCUT_SPECIAL.fullmatch(token["content"]) or token["rstrip"] or token["single_word"]:
             return False
-    normalizer, splitter = definition["normalizer"], definition["pre_tokenizer"] or {}
-    if splitter.get("type") == "ByteLevel":
-        return normalizer is None and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    first_step = splitter.get("pretokenizers", [{}])[0]
-    return (
-        first_step.get("pattern") == {"Regex": _WORD_END_PATTERN}
-        and (first_step["behavior"], first_step["invert"]) == ("Removed", True)
-        and (normalizer or {}).get("normalizers") == _WORD_END_NORMALIZERS
-    )
+
+    *earlier_steps, last_step = splitter.get("pretokenizers") or [splitter]
+    if last_step.get("type") != "ByteLevel" or last_step["add_prefix_space"]:
+        return False
+    if last_step.get("use_regex", True):
+        return not normalizer and not earlier_steps
+    return earlier_steps == [_WORD_END_SPLIT] and normalizer.get("normalizers") == _WORD_END_NORMALIZERS
