@@ -5,9 +5,12 @@ from datetime import timedelta
 import pytest
 
 from tests.builders import at, day, frame, rows_of, with_ids
+from tests.comparison import plan_of
 from tidebook.plans.inputs import LoadInputs
 from tidebook.plans.risk import backfill_risk_metrics
-from tidebook.risk import metrics, score
+from tidebook.risk import exposure, metrics, score
+from tidebook.session import overridden
+from tidebook.sources.inputs import read_inputs
 from tidebook.warehouse import schema
 from tidebook.warehouse.history import named_facts
 
@@ -95,3 +98,10 @@ def test_the_score_ranks_the_riskier_protocol_first_without_looking_ahead(spark)
 
     lingering = sorted(d for name, d in scores if name in ("Gone", "Unheard"))
     assert lingering == [day("2025-07-01") + timedelta(days=n) for n in range(score.GRACE_DAYS + 1)]
+
+
+def test_value_at_risk_reads_only_the_ticks_of_its_history(spark, sample_dir):
+    tables = read_inputs(spark, sample_dir, "tvl_snapshots", "tokens", "price_ticks")
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(exposure.value_at_risk(*tables, day("2025-01-10"), history_days=5))
+    assert "GreaterThanOrEqual(observed_at," in plan and "LessThan(observed_at," in plan
