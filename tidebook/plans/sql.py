@@ -276,3 +276,56 @@ SELECT protocol_name, snapshot_date, address, unit, previous_usd,
     coalesce({VALUE}, previous_usd)::DECIMAL(38, 8) AS tvl_usd, tick_id IS NOT NULL AS priced, tick_id
 FROM unpriced ASOF LEFT JOIN sound_ticks USING (feed_id, observed_at)
 """
+
+
+def _offered_facts(pass_number: int, bound: str) -> str:
+    """What one scheduled run offers to the fact tables, from the input whose time meets `bound`."""
+    loads = f"""
+    SELECT 'fact_tvl' AS table_name, 1 AS job, protocol_name, asset_symbol, observed_at::DATE AS snapshot_date,
+        address AS name, arg_min(tvl_usd, (observed_at, observation_id)) AS value
+    FROM tvl_observations
+    WHERE observed_at {bound} AND protocol_name IS NOT NULL AND tvl_usd IS NOT NULL
+      AND greatest(length(protocol_name), length(protocol_segment), length(asset_symbol),
+                   length(address), length(data_source)) <= 255 GROUP BY ALL
+    UNION ALL SELECT 'fact_tvl', 2, protocol_name,
+        coalesce(asset_symbol, if(unit IN (SELECT asset_symbol FROM tokens), 'unit:' || unit, unit)),
+        snapshot_date, address, tvl_usd
+        FROM ({_STORED_POSITIONS}) LEFT JOIN unit_tokens USING (unit)
+    UNION ALL SELECT 'fact_tvl', 2, protocol_name, NULL, snapshot_date, address, tvl_usd FROM ({OVERALL_TVL_LOAD})
+    UNION ALL SELECT 'fact_price', 2, NULL, asset_symbol, price_date, NULL, price_usd FROM ({TOKEN_PRICE_LOAD})
+    UNION ALL SELECT 'fact_apy', 2, protocol_name, asset_symbol, snapshot_date, pool_name, apy_value
+        FROM ({APY_SNAPSHOT_LOAD})
+    UNION ALL SELECT 'fact_wallet', 2, protocol_name, unit, snapshot_date, wallet_address, balance_usd
+        FROM ({TOP_WALLETS_LOAD})"""
+    for table, time in (("api_responses", "fetched_at"), ("lending_rates", "observed_at")):
+        loads = loads.replace(table, f"(FROM {table} WHERE {time} {bound})")
+    return f"SELECT {pass_number} AS offered_in, * FROM ({loads})"
+
+
+SCHEDULED_INCREMENTAL_LOAD = f"""
+WITH {UNIT_TOKENS},
+passes(pass_number, as_of, first_kept) AS (
+    VALUES (1, DATE '2025-01-06', DATE '0001-01-01'), (2, DATE '2025-01-13', DATE '2024-12-14')
+),
+offered AS (
+    {_offered_facts(1, "< '2025-01-06 12:00'")} UNION ALL {_offered_facts(2, ">= '2025-01-01 12:00'")}
+),
+stored AS (
+    FROM offered JOIN passes ON offered_in <= pass_number AND snapshot_date >= first_kept
+    QUALIFY row_number() OVER (
+        PARTITION BY pass_number, table_name, protocol_name, asset_symbol, snapshot_date, name
+        ORDER BY if(table_name = 'fact_price', -offered_in, offered_in), job) = 1
+),
+too_volatile AS (
+    SELECT pass_number, protocol_name FROM stored
+    WHERE table_name = 'fact_tvl' AND snapshot_date BETWEEN as_of - 6 AND as_of
+    GROUP BY ALL HAVING stddev_samp(value) >= 1e12
+),
+facts AS (
+    SELECT pass_number, table_name, snapshot_date, value FROM stored
+    UNION ALL SELECT unnest(range(pass_number, 3))::INT, 'fact_risk', as_of, NULL FROM passes, protocols
+    UNION ALL SELECT unnest(range(pass_number, 3))::INT, 'fact_risk', as_of, NULL
+        FROM (FROM passes, protocols) ANTI JOIN too_volatile USING (pass_number, protocol_name)
+)
+SELECT * EXCLUDE (value), count(*) AS row_count, sum(value) AS value_total FROM facts GROUP BY ALL
+"""
