@@ -8,8 +8,12 @@ import pytest
 import xxhash
 
 from tests.builders import rows_of
+from tests.comparison import plan_of
 from tests.llm.corpora import documents, in_order, lowered, odd_rows, prose
+from tidebook.llm.corpus import pick_rows
 from tidebook.llm.exact_dedup import ContentTable, drop_exact_duplicates, duplicate_groups
+from tidebook.llm.inputs import read_corpus_table
+from tidebook.session import overridden
 
 
 def brute_force(rows):
@@ -57,3 +61,9 @@ def test_one_whole_row_of_each_text_stays(spark):
         (2, "b", "fr", "key"),
         (4, "", None, "key"),
     ]
+
+
+def test_fetching_whole_rows_shuffles_each_side_once(spark, sample_dir):
+    docs = read_corpus_table(spark, sample_dir, "documents")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert plan_of(pick_rows(docs, docs.selectExpr("doc_id", "n_chars AS row_hash"))).count("Exchange") == 2

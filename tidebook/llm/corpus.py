@@ -87,8 +87,9 @@ def pick_rows(docs: DataFrame, picks: DataFrame, *also: str) -> DataFrame:
 
     A row comes out once for each time that it is picked, however often `docs` repeats it.
     """
-    times = picks.groupBy(F.struct("doc_id", "row_hash").alias("key")).agg(F.count("*").alias("times"))
-    rows = docs.select(F.struct(document_id(), row_hash(*also)).alias("key"), F.struct("*").alias("row"))
+    # With one key that is never null, the window and the join share a single shuffle of the texts.
+    times = picks.groupBy(F.concat_ws(":", "doc_id", "row_hash").alias("key")).agg(F.count("*").alias("times"))
+    rows = docs.select(F.concat_ws(":", document_id(), row_hash(*also)).alias("key"), F.struct("*").alias("row"))
     other_columns = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
     return (
         rows.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(other_columns)))
