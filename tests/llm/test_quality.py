@@ -28,6 +28,15 @@ def test_held_out_documents_are_classified_and_calibrated(spark, large_sample_di
         assert held_out[score].mean() == pytest.approx(held_out["quality"].mean(), abs=0.03)
 
 
+def test_eighty_labels_are_enough_to_reject_most_junk(spark, large_sample_dir):
+    docs, labels = (read_corpus_table(spark, large_sample_dir, name) for name in ("documents", "labels"))
+    described = describe_documents(docs)
+    model = co_train(described, labels.where("doc_id % 2 = 0"), max_labelled=80)
+    held_out = score_documents(described, model).join(labels.where("doc_id % 2 = 1"), "doc_id").toPandas()
+    assert held_out["keep"][held_out["quality"] == 1].mean() > 0.99
+    assert held_out["keep"][held_out["quality"] == 0].mean() < 0.1
+
+
 def test_metadata_teaches_the_content_view_a_kind_of_junk_that_has_no_label(spark):
     random = Random(9)
 

@@ -2,7 +2,8 @@
 data with co-training", 1998).
 
 One logistic model sees only a document's content and another only its metadata. In each exchange both score
-every unlabelled document, and each hands its most confident verdicts to the other as further examples.
+every unlabelled document, and each hands its most confident verdicts to the other as further examples,
+unless the other's evidence overturns them. That keeps a weak view from teaching its mistakes to a strong one.
 Labels that neither has trained on calibrate the two, and weigh them against each other in the final score.
 """
 
@@ -20,7 +21,9 @@ from tidebook.llm.scratch import materialized
 from tidebook.llm.views import METADATA_SLOTS, content_view, metadata_view
 
 _TEACHER_OF = {"content": "metadata", "metadata": "content"}
-_PENALTIES = {"content": 0.02, "metadata": 5.0}
+_PENALTIES = {"content": 0.2, "metadata": 5.0}
+# Added to each content feature's spread, so that scaling does not blow up one that hardly varies.
+_LEAST_SPREAD = 0.03
 _PSEUDO_LABEL_WEIGHT = 0.25
 _HELD_OUT_ONE_IN = 4
 # Verdicts whose log-odds lie within one step count as equally sure.
@@ -70,8 +73,8 @@ def co_train(
     """Learn from `describe_documents` and `labels` (`doc_id`, `quality` 0 or 1).
 
     The models are fitted on a seeded sample of at most `max_labelled` labelled documents, a quarter of which
-    is held out for calibration. With each of the `exchanges`, a view may pass on `per_exchange` more of the
-    verdicts that it holds with at least `confidence`, but never more than there are true labels.
+    is held out for calibration until the last fit. With each of the `exchanges`, a view may pass on `per_exchange`
+    more of the verdicts that it holds with at least `confidence`, but never more than there are true labels.
 
     Null labels, and labels of unknown or null ids, are ignored. Of several labels for an id the majority
     counts, and a tie is good. Without any label every document scores 0.5.
@@ -94,8 +97,10 @@ def co_train(
     models = {view: _fit_view(view, training, lessons[view], held_out) for view in _TEACHER_OF}
     for exchange in range(1, exchanges + 1):
         count = min(exchange * per_exchange, exchange * len(training) // exchanges)
+        odds = {view: _log_odds(view, model) for view, model in models.items()}
+        together = sum(odds.values(), F.lit(-_logit(good_share)))
         lessons = {
-            view: _most_confident(rows, _log_odds(teacher, models[teacher]), count, good_share, confidence)
+            view: _most_confident(rows, odds[teacher], together, count, good_share, confidence)
             for view, teacher in _TEACHER_OF.items()
         }
         models = {view: _fit_view(view, training, lessons[view], held_out) for view in _TEACHER_OF}
@@ -104,6 +109,7 @@ def co_train(
     independent = Linear(np.ones(len(models)), -_logit(good_share))
     log_odds = np.column_stack([model.of(_features(view, sample))[is_held_out] for view, model in models.items()])
     combination = fit_logistic(log_odds, held_out["label"].to_numpy(), independent)
+    models = {view: _fit_view(view, training, lessons[view], held_out, final=True) for view in _TEACHER_OF}
     return QualityModel(models, combination, {view: len(taught) for view, taught in lessons.items()})
 
 
@@ -175,24 +181,47 @@ def _log_odds(view: str, model: Linear) -> Column:
     return F.aggregate(terms, F.lit(model.bias), lambda total, term: total + term)
 
 
-def _fit_view(view: str, training: pa.Table, lessons: pa.Table, held_out: pa.Table) -> Linear:
-    """Fit on true and pseudo-labels, then rescale the log-odds to suit the held-out labels."""
-    rows = pa.concat_tables([training, lessons, held_out], promote_options="default")
-    features, labels = _features(view, rows), rows["label"].to_numpy()
-    weights = np.repeat([1.0, _PSEUDO_LABEL_WEIGHT], [len(training), len(lessons)])
-    fitted = len(weights)
-    blank = Linear(np.zeros(features.shape[1]), 0.0)
-    raw = fit_logistic(features[:fitted], labels[:fitted], blank, _PENALTIES[view], weights)
-    scale = fit_logistic(raw.of(features[fitted:])[:, None], labels[fitted:], Linear(np.ones(1), 0.0))
+def _fit_view(view: str, training: pa.Table, lessons: pa.Table, held_out: pa.Table, final: bool = False) -> Linear:
+    """Fit on true and pseudo-labels, then rescale the log-odds to suit the held-out labels.
+
+    The `final` model also learns from the held-out labels, once they have fixed that scale.
+    """
+    raw = _fit_uncalibrated(view, training, lessons)
+    log_odds = raw.of(_features(view, pa.concat_tables([training, held_out]))[len(training) :])
+    scale = fit_logistic(log_odds[:, None], held_out["label"].to_numpy(), Linear(np.ones(1), 0.0))
+    if final:
+        raw = _fit_uncalibrated(view, pa.concat_tables([training, held_out]), lessons)
     return Linear(raw.weights * scale.weights[0], float(raw.bias * scale.weights[0] + scale.bias))
 
 
-def _most_confident(rows: DataFrame, log_odds: Column, count: int, good_share: float, confidence: float) -> pa.Table:
-    """Of all unlabelled rows, up to `count` with the surest verdicts, good and bad in the labels' proportion."""
+def _fit_uncalibrated(view: str, labelled: pa.Table, lessons: pa.Table) -> Linear:
+    rows = pa.concat_tables([labelled, lessons], promote_options="default")
+    features = _features(view, rows)
+    weights = np.repeat([1.0, _PSEUDO_LABEL_WEIGHT], [len(labelled), len(lessons)])
+    blank = Linear(np.zeros(features.shape[1]), 0.0)
+    centre, spread = _standardisation(view, features)
+    standard = fit_logistic((features - centre) / spread, rows["label"].to_numpy(), blank, _PENALTIES[view], weights)
+    return Linear(standard.weights / spread, float(standard.of(-centre / spread)))
+
+
+def _standardisation(view: str, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature's centre and spread. On a common scale, a rare mark can weigh as much as a common letter."""
+    if view == "content":
+        return features.mean(axis=0, dtype=float), features.std(axis=0, dtype=float) + _LEAST_SPREAD
+    return np.zeros(METADATA_SLOTS), np.ones(METADATA_SLOTS)
+
+
+def _most_confident(
+    rows: DataFrame, log_odds: Column, together: Column, count: int, good_share: float, confidence: float
+) -> pa.Table:
+    """Of all unlabelled rows, up to `count` with the surest verdicts, good and bad in the labels' proportion.
+
+    A verdict counts only if the log-odds of both views `together` point the same way.
+    """
     sure = (
         rows.where("label IS NULL")
         .withColumn("odds", log_odds)
-        .where(F.abs("odds") >= _logit(confidence))
+        .where((F.abs("odds") >= _logit(confidence)) & (F.col("odds") * together > 0))
         .withColumn("label", (F.col("odds") > 0).cast("double"))
     )
     level = F.floor(F.abs("odds") / _SURENESS_STEP)
