@@ -86,7 +86,7 @@ def read_token_store(spark: SparkSession, path: str, doc_ids: Collection[int] |
     """The stored documents: `doc_id`, `start`, `n_tokens` and `token_ids`.
 
     `start` counts the ids of all documents before this one, and `token_ids` are little-endian 32-bit
-    integers. Given `doc_ids`, only the symbols of those documents are expanded.
+    integers. Given `doc_ids`, only their shards reach the decoder, and only their symbols are expanded.
     """
     shards = spark.read.schema(_STORE_SCHEMA).parquet(path)
     starts = prefix_scan(shards.select("shard", "n_tokens"), [], ["shard"], {"shard_start": "n_tokens"})
@@ -94,6 +94,7 @@ def read_token_store(spark: SparkSession, path: str, doc_ids: Collection[int] |
     if wanted is not None:
         lowest, highest = min(wanted, default=0), max(wanted, default=0)
         shards = shards.where((F.col("last_doc_id") >= lowest) & (F.col("first_doc_id") <= highest))
+        shards = shards.where(F.exists("doc_ids", lambda doc_id: doc_id.isin(*wanted)))
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
