@@ -17,6 +17,7 @@ from tidebook.holders.queries import protocol_systemic_rank
 from tidebook.markets.correlation import return_correlations
 from tidebook.operators import graph, keyed, ranking, timeline
 from tidebook.operators.pagerank import hub_pagerank
+from tidebook.session import overridden
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -189,3 +190,21 @@ def test_tiled_correlations_equal_pairwise_ones(spark):
     rows = [(feed, d, value) for feed, points in series.items() for d, value in points.items()]
     returns = frame(spark, "feed_id string, price_date date, log_return double", rows)
     assert rows_of(return_correlations(returns, block_size=3)) == expected
+
+
+def test_a_salted_join_spreads_its_hot_key_and_keeps_every_row(spark):
+    rows, ids = skewed_rows(900), {"hot": 1, "a": 2, "unused": 3}
+    members = frame(spark, "key string, id int", ids.items())
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = keyed.join_salted(frame(spark, "key string, value int, n int", rows), members, "key", "hot")
+        found = rows_of(joined.withColumn("task", F.spark_partition_id()), "n", "id", "task")
+    assert [row[:2] for row in found] == [(n, ids.get(key)) for key, _, n in rows]
+    assert max(Counter(task for *_, task in found).values()) < len(rows) / 3
+
+
+def test_the_bloom_filter_misses_no_key_and_passes_few_others(spark):
+    rows = spark.range(30_000).selectExpr("id", "concat('addr', id) AS key")
+    marked = keyed.with_possible_match(rows, rows.where("id < 10000"), "key", "passes")
+    passed = {row_id for (row_id,) in rows_of(marked.where("passes"), "id")}
+    assert marked.count() == 30_000
+    assert passed >= set(range(10_000)) and len(passed) < 10_010

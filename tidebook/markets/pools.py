@@ -12,7 +12,7 @@ from tidebook.functions.dates import utc_day
 from tidebook.functions.names import NATIVE_UNIT
 from tidebook.markets.prices import daily_closes
 from tidebook.operators.graph import breadth_first, connected_components
-from tidebook.operators.keyed import first_per_key, last_per_key, lookup
+from tidebook.operators.keyed import first_per_key, join_salted, last_per_key
 from tidebook.session import staged
 from tidebook.sources.tokens import token_of_unit
 
@@ -119,4 +119,5 @@ def token_markets(reserves: DataFrame) -> DataFrame:
         F.expr("sum(live_sides) div 2 AS market_pools"),
         F.expr(f"any(unit = '{NATIVE_UNIT}') AS reaches_native"),
     )
-    return units.join(lookup(markets), "component").drop("component", "live_sides")
+    (largest,) = markets.agg(F.max_by("component", "market_units")).first()
+    return join_salted(units, markets, "component", largest).drop("component", "live_sides")

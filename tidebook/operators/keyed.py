@@ -12,6 +12,9 @@ from tidebook.session import checkpointed
 
 BROADCAST_ROW_LIMIT = 200_000
 PUSHED_ID_LIMIT = 100
+HOT_KEY_PARTS = 1024
+# A Bloom filter of this many 64-bit words stays selective up to some twenty million keys.
+FILTER_WORDS = 1 << 20
 
 
 def top_per_key(
@@ -49,6 +52,29 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_salted(rows: DataFrame, members: DataFrame, key: str, *hot_keys: object) -> DataFrame:
+    """A left join in which the rows of each of `hot_keys`, and those with a null key, spread over many tasks.
+
+    The salt is a hash of the whole row, so a retried task sends every row the same way.
+    """
+    parts = F.when(F.isnull(key) | F.col(key).isin(*hot_keys), HOT_KEY_PARTS).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), parts))
+    copies = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return salted.join(copies, [key, "_salt"], "left").select(*rows.columns, *members.drop(key).columns)
+
+
+def with_possible_match(rows: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add `flag`, which holds for all rows whose `key` is among `keys`, and by chance for some others.
+
+    The rows are not shuffled. The keys reach them as a Bloom filter of at most `FILTER_WORDS` rows.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS)).alias("_word")
+    bits = F.expr(f"shiftleft(1L, hash({key}) & 63) | shiftleft(1L, shiftright(hash({key}), 6) & 63)")
+    words = keys.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(words), "_word", "left")
+    return probed.select(*rows.columns, bits.bitwiseAND(F.col("_bits")).eqNullSafe(bits).alias(flag))
+
+
 def having_ids(rows: DataFrame, members: DataFrame, id_column: str) -> DataFrame:
     """The rows of some dimension members. A short list of ids becomes a filter that reaches the scan."""
     ids = members.select(id_column).take(PUSHED_ID_LIMIT + 1)
