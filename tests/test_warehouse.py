@@ -3,6 +3,7 @@ from __future__ import annotations
 import json
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -212,3 +213,16 @@ def test_reads_open_only_the_days_that_they_need(spark, warehouse):
     assert [Path(file).parent.name for file in saturdays.inputFiles()] == ["time_id=20250705"]
     plan = plan_of(volatility(history.read_history(warehouse, "tvl_snapshots"), AS_OF))
     assert "time_id" in plan.split("PartitionFilters")[1]
+
+
+def test_a_load_extends_only_the_dimensions_that_lack_a_member(spark, warehouse):
+    seed(spark, warehouse)
+    # The row without a value is set aside, so its protocol is no new member.
+    readings = [("Tarn", "ADA", 1), ("Tarn", "NEW", 2), ("Velm", None, 3), ("Unheard", "ADA", None)]
+    rows = [(name, None, symbol, "addr", value, "poll", "2025-07-10 09:00") for name, symbol, value in readings]
+    with mock.patch.object(dimensions, "_add_members", wraps=dimensions._add_members) as add_members:
+        report = merge_observations(warehouse, frame(spark, "tvl_observations", with_ids(rows)))
+    assert [call.args[0].spec for call in add_members.call_args_list] == [schema.DIM_ASSET]
+    assert (report.keys, report.set_aside, report.days) == (3, 1, 1)
+    facts = rows_of(warehouse.read(schema.FACT_TVL), "protocol_id", "asset_id", "tvl_usd")
+    assert facts == [(1, 1, 1), (1, 2, 2), (2, None, 3)]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.dates import calendar_parts, date_key, day_of, time_id, utc_day
 from tidebook.functions.names import NATIVE_SYMBOL, NATIVE_UNIT, name_hex, policy_id
-from tidebook.operators.keyed import first_per_key, lookup, union_all
+from tidebook.operators.keyed import first_per_key, union_all
 from tidebook.operators.slices import sliced
 from tidebook.session import side_by_side
 from tidebook.warehouse.schema import DIM_ASSET, DIM_DATE, DIM_PROTOCOL
@@ -77,6 +77,15 @@ def resolve_dates(warehouse: Warehouse, rows: DataFrame, time: str = "observed_a
     return keyed
 
 
+def known_ids(warehouse: Warehouse, name: str) -> DataFrame:
+    """Every stored `protocol_name`, `asset_symbol` or `unit`, whichever `name` says, with its id."""
+    if name == "protocol_name":
+        return warehouse.read(DIM_PROTOCOL).select(name, "protocol_id")
+    if name == "asset_symbol":
+        return warehouse.read(DIM_ASSET).select(name, "asset_id")
+    return _known_units(warehouse, accept_symbols=False)
+
+
 def protocol_ids(
     warehouse: Warehouse, rows: DataFrame, order: Sequence[str] = OBSERVATION_ORDER
 ) -> DataFrame:
@@ -90,7 +99,7 @@ def protocol_ids(
         members = rows.selectExpr("protocol_name", "string(NULL) AS protocol_segment").distinct()
     members = members.selectExpr("protocol_name", "protocol_segment", "string(NULL) AS chain")
     _add_members(warehouse.table(DIM_PROTOCOL), members, "protocol_id")
-    return warehouse.read(DIM_PROTOCOL).select("protocol_name", "protocol_id")
+    return known_ids(warehouse, "protocol_name")
 
 
 def symbol_ids(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
@@ -105,7 +114,7 @@ def symbol_ids(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         }
     )
     _add_members(warehouse.table(DIM_ASSET), members, "asset_id")
-    return warehouse.read(DIM_ASSET).select("asset_symbol", "asset_id")
+    return known_ids(warehouse, "asset_symbol")
 
 
 def unit_ids(warehouse: Warehouse, rows: DataFrame, accept_symbols: bool = False) -> DataFrame:
@@ -128,7 +137,7 @@ def unit_ids(warehouse: Warehouse, rows: DataFrame, accept_symbols: bool = False
         "'' AS asset_fingerprint",
     )
     _add_members(warehouse.table(DIM_ASSET), members, "asset_id")
-    return lookup(_known_units(warehouse, accept_symbols))
+    return _known_units(warehouse, accept_symbols)
 
 
 def _known_units(warehouse: Warehouse, accept_symbols: bool) -> DataFrame:

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.dates import time_id, utc_day
+from tidebook.functions.names import NATIVE_SYMBOL, NATIVE_UNIT
 from tidebook.operators.constraints import Constraints, accepted, rejected, with_violations
-from tidebook.operators.keyed import first_per_key, last_per_key
+from tidebook.operators.keyed import first_per_key, join_salted, last_per_key, union_all
 from tidebook.session import side_by_side, staged
-from tidebook.warehouse.dimensions import add_days, protocol_ids, symbol_ids, unit_ids
+from tidebook.warehouse.dimensions import add_days, known_ids, protocol_ids, symbol_ids, unit_ids
 from tidebook.warehouse.schema import TableSpec
 from tidebook.warehouse.store import Warehouse
 from tidebook.warehouse.table import Table
@@ -84,7 +86,7 @@ def _screen(
     key = [name for name in checked.columns if _ID_COLUMNS.get(name, name) in spec.key]
     # With this in the key, a bad row competes only with its own copies.
     bad_row = F.when(F.size("violations") > 0, F.struct(*rows.columns))
-    return staged(keep(checked, [*key, bad_row]))
+    return keep(checked, [*key, bad_row])
 
 
 def _store(
@@ -95,39 +97,54 @@ def _store(
     write: Callable[[Table, DataFrame, Extent], object],
     order: Sequence[str],
 ) -> LoadReport:
-    valid_day = F.expr("if(size(violations) = 0, time_id, NULL)")
-    keys_per_day = dict(screened.groupBy(valid_day).count().collect())
-    set_aside = keys_per_day.pop(None, 0)
-    extent = Extent(sum(keys_per_day.values()), sorted(keys_per_day))
+    """One summary gives the days, the counts and the dimensions that lack a member. The others are left alone."""
+    names = [name for name in _ID_COLUMNS if name in screened.columns]
+    keyed = staged(_with_ids(screened, {name: known_ids(warehouse, name) for name in names}))
+    valid_day = F.expr("if(size(violations) = 0, time_id, NULL) AS day")
+    counts = [F.count("*").alias("rows"), *(F.count_if(_is_unseen(name)).alias(name) for name in names)]
+    days = {summary.day: summary for summary in keyed.groupBy(valid_day).agg(*counts).collect()}
+    set_aside = days.pop(None).rows if None in days else 0
+    extent = Extent(sum(day.rows for day in days.values()), sorted(days))
+    unseen = [name for name in names if any(day[name] for day in days.values())]
 
     def store_valid_rows() -> None:
         if extent.rows:
-            facts = _with_dimension_keys(warehouse, accepted(screened), extent.periods, order)
+            facts = _with_new_members(warehouse, accepted(keyed), extent.periods, unseen, order)
             write(warehouse.table(spec), facts, extent)
 
     def store_bad_rows() -> None:
         if set_aside:
-            quarantine(warehouse, job, rejected(screened).drop("time_id"))
+            quarantine(warehouse, job, rejected(keyed).select(*screened.columns).drop("time_id"))
 
     side_by_side(warehouse.spark, store_valid_rows, store_bad_rows)
-    return LoadReport(job, spec.name, extent.rows, set_aside, len(keys_per_day))
+    return LoadReport(job, spec.name, extent.rows, set_aside, len(days))
 
 
-def _with_dimension_keys(
-    warehouse: Warehouse, rows: DataFrame, days: Collection[int], order: Sequence[str]
+def _is_unseen(name: str) -> Column:
+    return F.isnotnull(name) & F.isnull(_ID_COLUMNS[name])
+
+
+def _with_ids(rows: DataFrame, id_tables: Mapping[str, DataFrame]) -> DataFrame:
+    for name, ids in id_tables.items():
+        rows = join_salted(rows.drop(_ID_COLUMNS[name]), ids, name, NATIVE_UNIT, NATIVE_SYMBOL)
+    return rows
+
+
+def _with_new_members(
+    warehouse: Warehouse, rows: DataFrame, days: Collection[int], names: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Store the rows' unseen days, protocols and assets, and then give the rows their ids."""
+    """Store the unseen days, and the unseen members in the columns `names`. Only their rows are joined again."""
     resolvers = {
         "protocol_name": partial(protocol_ids, order=order),
         "asset_symbol": symbol_ids,
         "unit": unit_ids,
     }
-    names = [name for name in resolvers if name in rows.columns]
     _, *id_tables = side_by_side(
         warehouse.spark,
         partial(add_days, warehouse, days),
-        *(partial(resolvers[name], warehouse, rows) for name in names),
+        *(partial(resolvers[name], warehouse, rows.where(_is_unseen(name))) for name in names),
     )
-    for name, ids in zip(names, id_tables):
-        rows = rows.join(ids, name, "left")
-    return rows
+    if not names:
+        return rows
+    lacks_id = reduce(or_, map(_is_unseen, names))
+    return union_all(rows.where(~lacks_id), _with_ids(rows.where(lacks_id), dict(zip(names, id_tables))))

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tidebook.defaults import AS_OF, RETENTION_DAYS_BY_SEGMENT
 from tidebook.functions.dates import day_of
+from tidebook.functions.names import NATIVE_UNIT
 from tidebook.operators.constraints import Constraints, accepted, rejected, with_violations
-from tidebook.operators.keyed import union_all
+from tidebook.operators.keyed import join_salted, union_all
 from tidebook.session import checkpointed, side_by_side
 from tidebook.sources.inputs import read_input, read_inputs
 from tidebook.warehouse import dimensions, schema
@@ -156,7 +157,7 @@ def _store_keyed(
     warehouse: Warehouse, job: str, checked: DataFrame, ids: DataFrame, name: str
 ) -> None:
     """Write the accepted rows with their ids to the job's folder, and set the others aside."""
-    keyed = accepted(checked).join(ids, name)
+    keyed = join_salted(accepted(checked), ids, name, NATIVE_UNIT)
     side_by_side(
         warehouse.spark,
         lambda: keyed.write.parquet(f"{warehouse.location}/{job}"),
