@@ -104,6 +104,16 @@ def test_a_listing_stops_at_its_first_empty_failed_or_missing_page(spark):
     ]
 
 
+def test_unwanted_answers_lose_their_entries_but_failures_still_show(spark):
+    outputs = [{"amount": [{"unit": "lovelace", "quantity": "5"}]}] * 2
+    landed = [response("utxos", key, RUN, outputs) for key in ("wanted", "other")]
+    landed += [response("utxos", "broken", RUN, "<html>")]
+    wanted = frame(spark, "request_key string", [("wanted",), ("wanted",), (None,)])
+    requests = responses.decode_requests(frame(spark, "api_responses", with_ids(landed)), responses.UTXOS, wanted)
+    entries = requests.selectExpr("request_key", "array_size(payload)")
+    assert rows_of(entries) == [("broken", None), ("other", 0), ("wanted", 2)]
+
+
 def test_bodies_are_parsed_once_and_never_shuffled(spark, sample_dir):
     landed = read_input(spark, sample_dir, "api_responses")
     plan = plan_of(responses.utxo_amounts(responses.decode_requests(landed, responses.UTXOS)))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
+from copy import copy
 from datetime import UTC, datetime
 from functools import cached_property, partial
 
@@ -15,6 +17,8 @@ from tidebook.sources.inputs import read_input
 from tidebook.sources.responses import (
     HOLDERS,
     PRICES,
+    SOURCES,
+    UTXOS,
     Source,
     decode_requests,
     failed,
@@ -37,6 +41,7 @@ class LoadInputs:
     def __init__(self, table: Callable[[str], DataFrame]):
         self.table = table
         self._requests: dict[Source, DataFrame] = {}
+        self._decoding = {source: threading.Lock() for source in SOURCES}
         self._seeded: set[tuple[Warehouse, str]] = set()
 
     @classmethod
@@ -88,6 +93,25 @@ class LoadInputs:
             steps.append(partial(self.seed, seed, *settings))
         side_by_side(self.responses.sparkSession, *steps)
 
+    def prepare_for(
+        self, addresses: Callable[[], DataFrame], *sources: Source, seed: Warehouse | None = None
+    ) -> LoadInputs:
+        """`prepare` for a load that values only some addresses.
+
+        In the inputs that are returned, other addresses may seem to hold nothing. These inputs stay whole.
+        """
+
+        def holdings() -> DataFrame:
+            if UTXOS in self._requests:
+                return self._requests[UTXOS]
+            return staged(decode_requests(self.responses, UTXOS, addresses().selectExpr("address AS request_key")))
+
+        others = partial(self.prepare, *(set(sources) - {UTXOS}), seed=seed)
+        utxos, _ = side_by_side(self.responses.sparkSession, holdings, others)
+        narrowed = copy(self)
+        narrowed._requests = self._requests | {UTXOS: utxos}
+        return narrowed
+
     def seed(self, warehouse: Warehouse, *settings: str) -> None:
         """Store the named settings, 'protocols' or 'tokens', unless this run already has."""
         pending = [name for name in settings if (warehouse, name) not in self._seeded]
@@ -96,8 +120,9 @@ class LoadInputs:
 
     def requests(self, source: Source) -> DataFrame:
         """One row per request to the source, answered or failed."""
-        if source not in self._requests:
-            self._requests[source] = staged(decode_requests(self.responses, source))
+        with self._decoding[source]:
+            if source not in self._requests:
+                self._requests[source] = staged(decode_requests(self.responses, source))
         return self._requests[source]
 
     @cached_property

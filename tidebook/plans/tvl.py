@@ -60,6 +60,19 @@ def marker_holders(inputs: LoadInputs, segment: str) -> DataFrame:
     return listed.join(protocols_in(inputs, segment), "marker_unit").distinct()
 
 
+def possible_holders(inputs: LoadInputs, segment: str) -> DataFrame:
+    """The addresses on any page about a segment's marker tokens: all of `marker_holders`, but known sooner."""
+    pages = inputs.requests(HOLDERS).withColumnRenamed("request_key", "marker_unit")
+    marked = pages.join(protocols_in(inputs, segment), "marker_unit", "left_semi")
+    return marked.select(F.explode("payload.address").alias("address"))
+
+
+def listed_pools(inputs: LoadInputs) -> DataFrame:
+    """Per exchange and run, the distinct addresses of the pools that it lists."""
+    pools = pool_addresses(inputs.requests(POOLS)).drop("position")
+    return pools.join(protocols_in(inputs, DEX), "protocol_name", "left_semi").distinct()
+
+
 def cdp_tvl(
     inputs: LoadInputs, combine: Combine = "sum", unpriced: Unpriced = "face", price_tokens: bool = False
 ) -> DataFrame:
@@ -75,9 +88,7 @@ def cdp_tvl(
 
 def dex_pool_tvl(inputs: LoadInputs, unpriced: Unpriced = "face") -> DataFrame:
     """The holdings of every pool that an exchange lists, per run."""
-    pools = pool_addresses(inputs.requests(POOLS)).drop("position")
-    pools = pools.join(protocols_in(inputs, DEX), "protocol_name", "left_semi").distinct()
-    return _pool_tvl(inputs, pools, unpriced)
+    return _pool_tvl(inputs, listed_pools(inputs), unpriced)
 
 
 def stored_pool_tvl(warehouse: Warehouse, inputs: LoadInputs) -> DataFrame:
@@ -128,13 +139,25 @@ class TvlFeed:
     sources: tuple[Source, ...]
     rows: Callable[[LoadInputs], DataFrame]
     expires: Callable[[LoadInputs], DataFrame]
+    # Every address whose holdings the rows rest on; None if that may be any.
+    addresses: Callable[[LoadInputs], DataFrame] | None = None
 
 
 # A debt protocol without holders points to an outage, so its history is left alone.
-CDP_FEED = TvlFeed((HOLDERS, UTXOS, PRICES), cdp_tvl, lambda inputs: marker_holders(inputs, CDP))
-DEX_FEED = TvlFeed((POOLS, UTXOS, PRICES), dex_pool_tvl, lambda inputs: protocols_in(inputs, DEX))
+CDP_FEED = TvlFeed(
+    (HOLDERS, UTXOS, PRICES),
+    cdp_tvl,
+    expires=partial(marker_holders, segment=CDP),
+    addresses=partial(possible_holders, segment=CDP),
+)
+DEX_FEED = TvlFeed(
+    (POOLS, UTXOS, PRICES), dex_pool_tvl, expires=partial(protocols_in, segment=DEX), addresses=listed_pools
+)
 LENDING_FEED = TvlFeed(
-    (HOLDERS, UTXOS, PRICES), lending_pool_tvl, lambda inputs: protocols_in(inputs, LENDING)
+    (HOLDERS, UTXOS, PRICES),
+    lending_pool_tvl,
+    expires=partial(protocols_in, segment=LENDING),
+    addresses=partial(possible_holders, segment=LENDING),
 )
 OVERALL_FEED = TvlFeed((PROTOCOL_TVL,), overall_tvl, lambda inputs: inputs.protocols)
 ALL_FEEDS = (CDP_FEED, DEX_FEED, LENDING_FEED, OVERALL_FEED)
@@ -155,7 +178,11 @@ def load_tvl(
 ) -> LoadReport:
     """Store each position's and each protocol's first value of the day."""
     sources = _sources_of(feeds)
-    inputs.prepare(*sources, seed=warehouse)
+    valued = [feed.addresses for feed in feeds if UTXOS in feed.sources]
+    if valued and all(valued):
+        inputs = inputs.prepare_for(partial(_addresses_of, inputs, valued), *sources, seed=warehouse)
+    else:
+        inputs.prepare(*sources, seed=warehouse)
     report, _ = side_by_side(
         warehouse.spark,
         lambda: insert_facts(warehouse, FACT_TVL, unite_feeds(inputs, feeds), "tvl_load"),
@@ -172,7 +199,7 @@ def load_stored_pools(
     inputs: LoadInputs, warehouse: Warehouse, as_of: datetime, retention_days: int = 0
 ) -> LoadReport:
     """After the exchange load, fill the gaps that failed or skipped pool discovery has left."""
-    feed = replace(DEX_FEED, rows=partial(stored_pool_tvl, warehouse))
+    feed = replace(DEX_FEED, rows=partial(stored_pool_tvl, warehouse), addresses=None)
     return load_tvl(inputs, warehouse, as_of, retention_days, [feed])
 
 
@@ -180,6 +207,10 @@ def _sources_of(feeds: Sequence[TvlFeed]) -> list[Source]:
     return [source for feed in feeds for source in feed.sources]
 
 
+def _addresses_of(inputs: LoadInputs, finders: Sequence[Callable[[LoadInputs], DataFrame]]) -> DataFrame:
+    return union_all(*(find(inputs).select("address") for find in finders))
+
+
 def _pool_tvl(inputs: LoadInputs, pools: DataFrame, unpriced: Unpriced) -> DataFrame:
     positions = combine_amounts(amounts_held(pools, inputs.requests(UTXOS)))
     return _on_chain(value_positions(positions, inputs.unit_quotes, unpriced))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.amounts import DOLLARS, PRICE, parse_quantity
 from tidebook.functions.payloads import bare_number, json_value, number_to_decimal, numbers_as_text, with_json
-from tidebook.operators.keyed import first_per_key, lookup
+from tidebook.operators.keyed import first_per_key, lookup, with_possible_match
 
 HTTP_OK = 200
 QUOTE_CURRENCY = "usd"
@@ -75,10 +75,13 @@ def _price_digits(entries: Column) -> Column:
     return F.map_zip_with(entries, written, digits)
 
 
-def decode_requests(responses: DataFrame, source: Source) -> DataFrame:
+def decode_requests(responses: DataFrame, source: Source, wanted: DataFrame | None = None) -> DataFrame:
     """One row per request to a source, with its answer's `response_id`, `status` and `payload`.
 
     A failed request has a null payload and the id and status of its first response.
+
+    For a source of arrays, `wanted` names each `request_key` whose entries are needed. Answers to other
+    keys may come out empty, which keeps their entries out of the shuffle and still shows what has failed.
     """
     rows = responses.where(F.col("source_name") == source.name)
     if source is PRICES:
@@ -94,6 +97,10 @@ def decode_requests(responses: DataFrame, source: Source) -> DataFrame:
         "status",
         F.when(F.col("status") == HTTP_OK, payload(source)).alias("payload"),
     )
+    if wanted is not None:
+        marked = with_possible_match(decoded, wanted, "request_key", "is_wanted")
+        entries = F.expr("slice(payload, 1, if(is_wanted, size(payload), 0))")
+        decoded = marked.withColumn("payload", entries).drop("is_wanted")
     request = ["request_key", "fetched_at", *(["page"] if source.paged else [])]
     return first_per_key(decoded, request, [F.isnull("payload"), "response_id"])
 
