@@ -12,6 +12,7 @@ from tokenizers import Tokenizer, models
 from tests.builders import frame, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, library_ids, words_of
 from tidebook.llm.corpus import text_blocks
+from tidebook.llm.inputs import read_corpus_table
 from tidebook.llm.prefix_scan import prefix_scan
 from tidebook.llm.settings import PACKING_VOCABULARY, STORE_VOCABULARY
 from tidebook.llm.tokenizer import Encoder, vocabulary_path
@@ -89,3 +90,15 @@ def test_a_much_repeated_row_is_spread_over_the_blocks(spark):
     blocks = text_blocks(documents(spark, rows), block_bytes=16_000)
     sizes = [size for (size,) in rows_of(blocks.grouped.applyInArrow(count_rows, "n long"))]
     assert sum(sizes) == len(rows) and max(sizes) < 3 * len(rows) / blocks.count
+
+
+def test_words_that_were_made_to_collide_under_a_multiplicative_hash_stay_apart():
+    assert len(set(split_words(pa.array(["jntxbqdvaaaaaaaa fbzubusc.dz4(swq"])).fingerprints())) == 2
+
+
+def test_columns_are_found_in_any_case_and_missing_content_is_an_error(spark, tmp_path):
+    frame(spark, "DOC_ID int, Text string", [(1, "one")]).write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, "page_id long, body string", [(1, "one")]).write.parquet(f"{tmp_path}/pages.parquet")
+    assert rows_of(read_corpus_table(spark, str(tmp_path), "documents")) == [(1, "one", None, None, None)]
+    with pytest.raises(ValueError, match="lacks the columns html"):
+        read_corpus_table(spark, str(tmp_path), "pages")

@@ -10,15 +10,23 @@ CORPUS_COLUMNS = {
     "labels": {"doc_id": "long", "quality": "int"},
     "pages": {"page_id": "long", "url": "string", "html": "string"},
     "embeddings": {"vec_id": "long", "embedding": "array<double>"},
+    "conversations": {"conv_id": "long", "turn": "long", "role": "string", "text": "string"},
 }
+_OPTIONAL_COLUMNS = frozenset(["lang", "source", "n_chars", "url"])
 
 
 def read_corpus_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """One corpus table with its declared types. Other columns are left out, and missing ones are null."""
+    """One corpus table with its declared types. Names match in any case, and other columns are left out.
+
+    Missing metadata is null. A table without an id or its content is refused.
+    """
     stored = spark.read.parquet(f"{input_dir}/{name}.parquet")
+    declared, spellings = CORPUS_COLUMNS[name], {column.lower(): column for column in stored.columns}
+    if absent := [column for column in declared if column not in {*spellings, *_OPTIONAL_COLUMNS}]:
+        raise ValueError(f"The table {name} in {input_dir} lacks the columns {', '.join(absent)}.")
     return stored.select(
         *(
-            (F.col(column) if column in stored.columns else F.lit(None)).cast(kind).alias(column)
-            for column, kind in CORPUS_COLUMNS[name].items()
+            (F.col(spellings[column]) if column in spellings else F.lit(None)).cast(kind).alias(column)
+            for column, kind in declared.items()
         )
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -11,9 +12,7 @@ import xxhash
 
 from tidebook.llm.arrays import ArrowColumn, bounds_of, from_binary, ranges, to_binary
 
-# Words up to this many bytes are hashed together, eight bytes at a time; longer ones one by one.
-_SHORT_WORD_BYTES = 64
-_BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_SEED = 0x2545F4914F6CDD1D
 
 
 class Words(NamedTuple):
@@ -25,6 +24,13 @@ class Words(NamedTuple):
     ends: np.ndarray
     bounds: np.ndarray
 
+    @classmethod
+    def of(cls, data: np.ndarray, text_bounds: np.ndarray) -> Words:
+        """The words of texts that lie one after the other in `data`, and each end in white space."""
+        edges = np.flatnonzero(np.diff(is_space(data), prepend=True))
+        starts, ends = edges[0::2].copy(), edges[1::2].copy()
+        return cls(data, starts, ends, np.searchsorted(starts, text_bounds))
+
     @property
     def per_text(self) -> np.ndarray:
         return np.diff(self.bounds)
@@ -37,29 +43,25 @@ class Words(NamedTuple):
         return ranges(self.bounds[:-1], self.windows_per_text(width))
 
     def fingerprints(self) -> np.ndarray:
-        """A hash of all bytes of each word."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eight_bytes = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
-        lengths = self.ends - self.starts
-        hashes = stirred(eight_bytes[self.starts] & _BYTE_MASKS[np.minimum(lengths, 8)])
-        hashes += lengths.view(np.uint64)
-        longer = np.flatnonzero(lengths > 8)
-        for done in range(8, _SHORT_WORD_BYTES, 8):
-            rest = lengths[longer] - done
-            more = eight_bytes[self.starts[longer] + done] & _BYTE_MASKS[np.minimum(rest, 8)]
-            hashes[longer] = stirred(stirred(hashes[longer]) ^ more)
-            longer = longer[rest > 8]
-        for word in longer:
-            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
-        return stirred(hashes)
+        """A hash of all bytes of each word. Each distinct word is hashed once."""
+        spelt = self._spelt(np.arange(len(self.starts))).dictionary_encode()
+        hashes = map(xxhash.xxh3_64_intdigest, spelt.dictionary.to_numpy(zero_copy_only=False), repeat(_SEED))
+        return np.fromiter(hashes, np.uint64, len(spelt.dictionary))[spelt.indices.to_numpy()]
 
     def joined(self, kept: np.ndarray) -> pa.Array:
         """Each text's words for which `kept` is true, with one space between them."""
-        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
-        words = to_binary(self.data, edges).take(2 * np.flatnonzero(kept))
-        texts = pa.LargeListArray.from_arrays(bounds_of(kept)[self.bounds], words)
+        texts = pa.LargeListArray.from_arrays(bounds_of(kept)[self.bounds], self._spelt(np.flatnonzero(kept)))
         return pc.binary_join(texts, b" ").view(pa.string())
 
+    def runs(self, firsts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        """The bytes of runs of consecutive words, with one space between them."""
+        runs = pa.LargeListArray.from_arrays(bounds_of(lengths), self._spelt(ranges(firsts, lengths)))
+        return pc.binary_join(runs, b" ")
+
+    def _spelt(self, numbers: np.ndarray) -> pa.Array:
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        return to_binary(self.data, edges).take(2 * numbers)
+
 
 def is_space(data: np.ndarray) -> np.ndarray:
     """Which bytes are ASCII white space."""
@@ -68,10 +70,7 @@ def is_space(data: np.ndarray) -> np.ndarray:
 
 def split_words(texts: ArrowColumn) -> Words:
     """Cut texts at ASCII white space. A null text has no words."""
-    data, text_bounds = from_binary(pc.binary_join_element_wise(texts.cast(pa.binary()), b"", b" "))
-    edges = np.flatnonzero(np.diff(is_space(data), prepend=True))
-    starts, ends = edges[0::2].copy(), edges[1::2].copy()
-    return Words(data, starts, ends, np.searchsorted(starts, text_bounds))
+    return Words.of(*from_binary(pc.binary_join_element_wise(texts.cast(pa.binary()), b"", b" ")))
 
 
 def stirred(hashes: np.ndarray) -> np.ndarray:
