@@ -60,6 +60,11 @@ def parts_for(total: int, per_part: int) -> int:
     return max(1, -(-total // per_part))
 
 
+def blocks_for(total_bytes: int, block_bytes: int) -> int:
+    """How many blocks of up to `block_bytes` to make. A small corpus gets smaller ones, to keep all cores busy."""
+    return max(parts_for(total_bytes, block_bytes), min(parts_for(total_bytes, _SMALL_BLOCK_BYTES), _WANTED_BLOCKS))
+
+
 def text_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> TextBlocks:
     """Deal the documents into blocks of up to about `block_bytes`.
 
@@ -71,7 +76,7 @@ def text_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> TextBlocks:
     sizes = materialized(rows.groupBy("row_hash").agg(F.count("*").alias("n"), F.sum(_row_bytes()).alias("bytes")))
     is_heavy = F.expr(f"n > 1 AND bytes > {block_bytes // 4}")
     total, heavy_count = sizes.agg(F.expr("coalesce(sum(bytes), 0)"), F.count_if(is_heavy)).first()
-    count = max(parts_for(total, block_bytes), min(parts_for(total, _SMALL_BLOCK_BYTES), _WANTED_BLOCKS))
+    count = blocks_for(total, block_bytes)
 
     dealt = rows.withColumn("turn", F.lit(0).cast("long"))
     if heavy_count:

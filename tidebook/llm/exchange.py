@@ -40,6 +40,13 @@ def unpack(parcels: pa.Table, field: str, dtype: npt.DTypeLike) -> tuple[np.ndar
     return values, np.repeat(parcels["origin"].to_numpy(), np.diff(bounds))
 
 
+class Weighted(NamedTuple):
+    """Fingerprints that each stand for several occurrences."""
+
+    fingerprints: np.ndarray
+    weights: np.ndarray
+
+
 class CorpusCounts(NamedTuple):
     """How often the fingerprints of one block occur in the whole corpus.
 
@@ -58,22 +65,21 @@ class CorpusCounts(NamedTuple):
 
 def with_corpus_counts(
     blocks: TextBlocks,
-    fingerprints_of: Callable[[pa.Table], np.ndarray],
+    fingerprints_of: Callable[[pa.Table], np.ndarray | Weighted],
     use: Callable[[pa.Table, CorpusCounts], pa.Table],
     schema: str,
+    min_count: int = 2,
 ) -> DataFrame:
     """Count the fingerprints of all blocks, then call `use` on each block with the counts of its own.
 
     A block reports each distinct fingerprint once, so the most frequent one costs its bucket no more
-    than one entry per block. Only fingerprints that occur twice or more are answered.
+    than one entry per block. Only fingerprints that occur `min_count` times are answered; others count as 1.
     """
     bucket_bits = max((blocks.count - 1).bit_length() - 1, 0)
     dropped_bits = np.uint64(32 - bucket_bits)
 
     def report(block: pa.Table) -> pa.Table:
-        keys = np.sort(fingerprints_of(block) >> dropped_bits)
-        runs = run_bounds(keys)
-        keys, counts = keys[runs[:-1]], np.diff(runs).astype(np.uint32)
+        keys, counts = _tally(fingerprints_of(block), dropped_bits)
         return pack(block["block"][0].as_py(), keys >> np.uint64(32), key=keys.astype(np.uint32), n=counts)
 
     def add_up(reports: pa.Table) -> pa.Table:
@@ -82,7 +88,7 @@ def with_corpus_counts(
         runs = run_bounds(keys)
         totals = stretch_sums(from_binary(reports["n"], np.uint32)[0][order], runs)
         totals = np.repeat(np.minimum(totals, _LARGEST_COUNT).astype(np.uint32), np.diff(runs))
-        repeated = np.flatnonzero(totals > 1)
+        repeated = np.flatnonzero(totals >= min_count)
         answers = {"key": keys[repeated].astype(np.uint32), "n": totals[repeated]}
         return pack(reports["target"][0].as_py(), origins[order[repeated]], **answers)
 
@@ -94,3 +100,16 @@ def with_corpus_counts(
     reports = blocks.grouped.applyInArrow(report, parcel_schema("key", "n"))
     answers = reports.groupBy("target").applyInArrow(add_up, parcel_schema("key", "n"))
     return blocks.grouped.cogroup(answers.groupBy("target")).applyInArrow(deliver, schema)
+
+
+def _tally(found: np.ndarray | Weighted, dropped_bits: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct leading bits of one block's fingerprints, and how often each occurs."""
+    if isinstance(found, Weighted):
+        keys, order = sorted_with_order(found.fingerprints >> dropped_bits)
+        runs = run_bounds(keys)
+        counts = np.minimum(stretch_sums(found.weights[order], runs), _LARGEST_COUNT)
+    else:
+        keys = np.sort(found >> dropped_bits)
+        runs = run_bounds(keys)
+        counts = np.diff(runs)
+    return keys[runs[:-1]].view(np.uint64), counts.astype(np.uint32)

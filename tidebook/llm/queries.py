@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidebook.llm.character_models import train_randomness_model
+from tidebook.llm.collocations import mine_collocations
 from tidebook.llm.exact_dedup import duplicate_groups
 from tidebook.llm.inputs import read_corpus_table
 from tidebook.llm.jaccard import near_duplicate_classes
@@ -13,6 +15,7 @@ from tidebook.llm.mixing import cycled_weights, mix_sources
 from tidebook.llm.packing import pack_documents, piece_digests
 from tidebook.llm.quality import co_train, describe_documents, score_documents
 from tidebook.llm.scratch import materialized
+from tidebook.llm.secret_scan import find_secrets, labelled_samples, span_digests
 from tidebook.llm.settings import PACKING_END_ID, PACKING_VOCABULARY, SOURCE_WEIGHTS, STORE_END_ID, STORE_VOCABULARY
 from tidebook.llm.substrings import remove_repeats
 from tidebook.llm.token_store import read_token_store, write_token_store
@@ -74,3 +77,14 @@ def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document's group of equal texts, and the row of it that stays."""
     return duplicate_groups(read_corpus_table(spark, input_dir, "documents")).drop("row_hash")
+
+
+def secret_spans(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Where each document holds a password, a key or another random string."""
+    docs = read_corpus_table(spark, input_dir, "documents")
+    return span_digests(find_secrets(docs, train_randomness_model(labelled_samples(docs))))
+
+
+def phrase_collocations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to four words."""
+    return mine_collocations(read_corpus_table(spark, input_dir, "documents"))

@@ -62,3 +62,30 @@ EXACT_DUPLICATES = f"""
 SELECT doc_id, max(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,
        row_number() OVER (equal ORDER BY doc_id DESC NULLS LAST) = 1 AS kept, sha256(content) AS text_sha256
 FROM (SELECT doc_id, {_LOWERED} AS content FROM documents) WINDOW equal AS (PARTITION BY content)"""
+
+PHRASE_COLLOCATIONS = rf"""
+WITH pieces AS (
+  SELECT coalesce(lang, 'und') AS lang,
+         regexp_extract_all(unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+  FROM documents
+), counts AS (
+  SELECT lang, phrase, count(*) AS f FROM (
+    SELECT lang, unnest([array_to_string(words[i:i + k - 1], ' ') FOR i IN range(1, len(words) - k + 2)]) AS phrase
+    FROM pieces, range(1, 5) lengths(k)
+  ) GROUP BY ALL
+), candidates AS (
+  SELECT lang, phrase, f AS a, string_split(phrase, ' ') AS words FROM counts WHERE f >= 30 AND len(words) > 1
+), scored AS (
+  SELECT c.lang, c.phrase, a, head.f AS l, tail.f AS r, (2000000::HUGEINT * a // (l + r))::BIGINT AS score
+  FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates) c
+  JOIN counts head ON head.lang = c.lang AND head.phrase = array_to_string(words[:k], ' ')
+  JOIN counts tail ON tail.lang = c.lang AND tail.phrase = array_to_string(words[k + 1:], ' ')
+  QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+WHERE NOT EXISTS (
+  FROM candidates longer WHERE longer.lang = scored.lang AND longer.phrase <> scored.phrase
+    AND contains(' ' || longer.phrase || ' ', ' ' || scored.phrase || ' ') AND 100 * longer.a >= 80 * scored.a)
+QUALIFY rank <= 2000"""
