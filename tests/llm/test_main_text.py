@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from os.path import commonprefix
+from random import Random
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -9,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.builders import frame, rows_of
-from tests.llm.corpora import in_order
+from tests.llm.corpora import in_order, prose
 from tidebook.llm.alignment import common_subsequence
 from tidebook.llm.html_lines import read_page
 from tidebook.llm.main_text import extract_main_text
@@ -24,6 +27,14 @@ def assert_extracted(spark, cases):
     assert rows_of(result) == in_order((page_id, url, text, len(text)) for page_id, url, _, text in cases)
 
 
+def plain_alignment(own, other):
+    """The places in `own` of a longest common subsequence, from the whole table."""
+    best = [[()] * (len(other) + 1) for _ in range(len(own) + 1)]
+    for i, j in np.ndindex(len(own), len(other)):
+        best[i + 1][j + 1] = max(best[i][j] + (i,) * (own[i] == other[j]), best[i][j + 1], best[i + 1][j], key=len)
+    return best[-1][-1]
+
+
 def unmarked(section, *paragraphs, title=None):
     """A page whose markup does not tell its template from its article."""
     article = "".join(f"<div>{paragraph}</div>" for paragraph in paragraphs)
@@ -44,8 +55,21 @@ def unmarked(section, *paragraphs, title=None):
         ("<div class='top-ad'><p>buy</div><p id=cookieNotice>ok<p class='lead has-ads'>text<p hidden>no", ["text"]),
         ("<ul><li><a href=/>Home</a><li><a href=/b>More</a></ul><ul><li>one<li>two</ul>", ["one", "two"]),
         ("<p>teaser<article><header><h1>Top</h1>by me</header><p>body<div class=comments><p>Nice!", ["Top", "body"]),
-        ("<p>a long story outside the teaser</p><article>more</article>", ["a long story outside the teaser", "more"]),
-        ("<div>Buy</div><div><div><h1>Title</h1></div><p>the story</div><div><p>Nice!", ["Title", "the story"]),
+        ("<p>story</p><article>a far longer teaser</article>", ["story", "a far longer teaser"]),
+        ("<main><div><h1>Top</h1><p>a long first part</div><div><p>rest</div>", ["Top", "a long first part", "rest"]),
+        ("<article><p>closed at <span class=share-price>41 dollars</span> today", ["closed at 41 dollars today"]),
+        ("<article><h2 id=social>Policy</h2><section id=related-work><p>Earlier", ["Policy", "Earlier"]),
+        ("<div class='layout sidebar-right'><h2>Top</h2><p>post</p><div class=sidebar>a longer box", ["Top", "post"]),
+        ("<div class=sidebar><h2>Top</h2><p>post</p></div><div class=cookie-notice>We use cookies", ["Top", "post"]),
+        ("<div class=cookie-notice>We use cookies</div><article></article>", []),
+        ("<article class='post comments-open'><h2>Top</h2><p>post", ["Top", "post"]),
+        ("<form><label>Find</label><h2>Top</h2><p>post</p><div id=comments><p>A much longer comment", ["Top", "post"]),
+        ("<main><div class=sidebar-right><h2>Top</h2><p>the post</p></div><form>Find", ["Top", "the post"]),
+        ("<article><header><h2>Headline</h2><p>Standfirst</p></header><p>body", ["Headline", "Standfirst", "body"]),
+        ("<article><h2>Top</h2><p>body</p><section><article><p>A much longer comment</article>", ["Top", "body"]),
+        ("<article><h1>Top</h1><article><p>body</article></article>", ["Top", "body"]),
+        ("<p>See <a href=/>the long report of the committee</a>.", ["See the long report of the committee."]),
+        ("<div><a href=/>Home</a> | <a href=/b>More</a></div><div>outside</div><main><p>body", ["body"]),
         ("<div><h1>Site</h1>motto</div><div><p>the longer story</div>", ["Site", "motto", "the longer story"]),
         ("<form><div class=sidebar-left><div id=header>Site</div><main>text<form>Find</form>", ["text"]),
         ("<article class=comments-open><div class=post-header><h1>Top</h1></div>text", ["Top", "text"]),
@@ -62,11 +86,8 @@ def test_markup_is_read_as_lines(html, lines):
 @settings(deadline=None)
 @given(SEQUENCES, SEQUENCES)
 def test_the_alignment_is_a_longest_common_subsequence(own, other):
-    longest = np.zeros((len(own) + 1, len(other) + 1), int)
-    for i, j in np.ndindex(len(own), len(other)):
-        longest[i + 1, j + 1] = max(longest[i, j] + (own[i] == other[j]), longest[i, j + 1], longest[i + 1, j])
-    shared, rest = np.array(own)[common_subsequence(np.array(own), np.array(other))], iter(other)
-    assert len(shared) == longest[-1, -1] and all(item in rest for item in shared)
+    shared, rest = np.array(own)[common_subsequence(own, other)], iter(other)
+    assert len(shared) == len(plain_alignment(own, other)) and all(item in rest for item in shared)
 
 
 def test_each_page_loses_the_template_of_its_own_section(spark, many_partitions):
@@ -115,3 +136,51 @@ def test_an_articles_own_paragraph_stays_though_its_neighbour_has_it(spark):
         return f"<article><h1>{title}</h1><p>Quoted in both</p><div>Tell a friend</div></article>"
 
     assert_extracted(spark, [(n, f"//a.example/{n}", page(n), f"{n}\nQuoted in both") for n in range(2)])
+
+
+def test_a_notice_that_every_article_holds_is_deleted(spark):
+    def page(n):
+        return f"<article><h1>Top {n}</h1><p>Story {n}</p><p>Subscribe to our newsletter today</p><p>End {n}</article>"
+
+    assert_extracted(spark, [(n, f"//a.example/{n}", page(n), f"Top {n}\nStory {n}\nEnd {n}") for n in range(6)])
+
+
+def test_one_story_under_two_titles_stays_on_both_pages(spark):
+    story = "One story that two neighbouring pages tell in the very same words"
+    articles = [("First title", story), ("Second title", story), ("Third title", "Other news")]
+    cases = [(n, f"//a.example/{n}", unmarked("home", *lines), "\n".join(lines)) for n, lines in enumerate(articles)]
+    assert_extracted(spark, cases)
+
+
+def test_differencing_equals_a_plain_version_on_several_templates(spark, many_partitions):
+    random, lines_at = Random(8), {}
+    for host, section, tag in [("a", "blog", "div"), ("a", "shop", "td"), ("b", "blog", "p"), ("c", "wiki", "li")]:
+        template = [prose(random, random.randint(1, 12)) for _ in range(6)]
+        for number in random.sample(range(10_000), 90):
+            story = [prose(random, random.randint(1, 30)) for _ in range(random.randint(2, 6))]
+            lines = [*template[:2], story[0], template[2], *story[1:], *template[3:], template[0]]
+            lines_at[f"https://{host}.example/{section}/{number}", tag] = lines
+
+    def expected(url, lines):
+        nearest = max((key for key in lines_at if key[0] != url), key=lambda key: len(commonprefix([key[0], url])))
+        shared = plain_alignment(lines, lines_at[nearest])
+        return "\n".join(line for place, line in enumerate(lines) if place not in shared)
+
+    cases = [
+        (n, url, "".join(f"<{tag}>{line}</{tag}>" for line in lines), expected(url, lines))
+        for n, ((url, tag), lines) in enumerate(lines_at.items())
+    ]
+    assert_extracted(spark, cases)
+
+
+def test_every_fetch_of_a_much_fetched_url_is_differenced(spark):
+    cases = [(n, "//a.example/live", unmarked("home", f"update {n}"), f"update {n}") for n in range(700)]
+    assert_extracted(spark, [*cases, (-1, "//a.example/about", unmarked("home", "about"), "about")])
+
+
+def test_pages_with_very_many_lines_are_aligned():
+    random = Random(2)
+    own = list(range(40_000))
+    moved = set(random.sample(own[:20_000], 50))
+    other = [line for line in own if line not in moved] + sorted(moved)
+    assert set(np.flatnonzero(~common_subsequence(own, other))) == moved

@@ -1,44 +1,57 @@
 """Longest common subsequences in linear memory (Hirschberg, "A linear space algorithm for computing maximal
-common subsequences", 1975)."""
+common subsequences", 1975), with each row of the table in the bits of one integer (Crochemore, Iliopoulos, Pinzon
+and Reid, "A fast and practical bit-vector algorithm for the longest common subsequence problem", 2001)."""
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Hashable, Sequence
+from functools import lru_cache
+from itertools import compress
+from os.path import commonprefix
+
 import numpy as np
 
 
-def common_subsequence(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+def common_subsequence(own: Sequence[Hashable], other: Sequence[Hashable]) -> np.ndarray:
     """Which items of `own` form a longest subsequence that `other` has as well."""
-    shared = np.zeros(len(own), bool)
-    places = np.flatnonzero(np.isin(own, other))
-    if len(places):
-        shared[places] = _align(own[places], other[np.isin(other, own)])
+    in_both = set(own).intersection(other)
+    shared = np.fromiter((item in in_both for item in own), bool, len(own))
+    if in_both:
+        shared[shared.copy()] = _align(list(compress(own, shared)), [item for item in other if item in in_both])
     return shared
 
 
-def _align(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+def _align(own: list, other: list) -> np.ndarray:
     """Equal beginnings and ends belong to the alignment. What lies between is halved at the best cut."""
     shared = np.ones(len(own), bool)
-    head = _equal_start(own, other)
-    tail = _equal_start(own[head:][::-1], other[head:][::-1])
+    head = len(commonprefix([own, other]))
+    tail = len(commonprefix([own[head:][::-1], other[head:][::-1]]))
     own, other = own[head : len(own) - tail], other[head : len(other) - tail]
     if len(own) > 1:
         half = len(own) // 2
         cut = np.argmax(_lengths(own[:half], other) + _lengths(own[half:][::-1], other[::-1])[::-1])
         halves = [common_subsequence(own[:half], other[:cut]), common_subsequence(own[half:], other[cut:])]
         shared[head : head + len(own)] = np.concatenate(halves)
-    elif len(own):
+    elif own:
         shared[head] = own[0] in other
     return shared
 
 
-def _equal_start(own: np.ndarray, other: np.ndarray) -> int:
-    length = min(len(own), len(other))
-    return int(np.append(own[:length] != other[:length], True).argmax())
+def _lengths(own: list, other: list) -> np.ndarray:
+    """The length of the longest common subsequence of `own` and each beginning of `other`."""
+    places = defaultdict(list)
+    for place, item in enumerate(other):
+        places[item].append(place)
 
+    @lru_cache(maxsize=256)
+    def matches(item: Hashable) -> int:
+        return sum(1 << place for place in places[item])
 
-def _lengths(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The length of the longest common subsequence of `own` and each beginning of `other`."""
-    lengths = np.zeros(len(other) + 1, np.int32)
+    # A bit is 0 where the length grows.
+    row = every_bit = (1 << len(other)) - 1
     for item in own:
-        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], lengths[:-1] + (other == item)))
-    return lengths
+        if usable := row & matches(item):
+            row = (row + usable | row - usable) & every_bit
+    grows = np.frombuffer((row ^ every_bit).to_bytes(len(other) // 8 + 1, "little"), np.uint8)
+    return np.append(0, np.cumsum(np.unpackbits(grows, bitorder="little")[: len(other)], dtype=np.int64))

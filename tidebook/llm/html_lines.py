@@ -1,11 +1,15 @@
-"""The lines of text on a web page, without those that its markup shows to be no part of the article."""
+"""The lines of text on a web page, and what its markup says about each.
+
+Elements and roles that HTML defines as menus, sidebars, footers and the like are left out. Class names and ids
+are only evidence: they never remove an inline element, a heading, or anything that is wrapped around the main text.
+"""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from enum import IntEnum
 from html import unescape
-from itertools import accumulate
 from typing import NamedTuple
 
 # Elements by the part that they play in HTML.
@@ -16,24 +20,28 @@ _BLOCKS = frozenset(
 )
 _EMPTY = frozenset("area base br col embed head hr html img input link meta param source track wbr".split())
 _UNPARSED = "iframe noembed noframes noscript script style textarea title".split()
-_PROSE = frozenset("article blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
-_CONTAINERS = frozenset(["div", "td"])
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | frozenset("article blockquote caption dd dt figcaption li p pre td th".split())
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
-# Elements, roles, and words in classes or ids that mark what surrounds an article.
+# Elements and roles that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer menu nav search select svg template".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie"
-    " cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo"
-    " related replies reply share sidebar social sponsor sponsored subscribe widget".split()
+# Words in classes and ids: the parts of a page's frame, what else is put around an article, the words that only
+# say where or how, and those that name the main text or what holds it.
+_FRAME_WORDS = frozenset("footer header masthead menu nav navbar navigation sidebar widget".split())
+_FURNITURE_WORDS = _FRAME_WORDS | frozenset(
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies modal"
+    " newsletter notice pagination popup promo related replies reply share social sponsor sponsored subscribe".split()
+)
+_FILLER_WORDS = frozenset(
+    "area articles bar block body bottom box buttons column container content form icons inner item left links list"
+    " main page panel posts primary reader right section signup site slot stories text thread top unit user wrap"
+    " wrapper".split()
 )
-# A class that begins like `has-sidebar` or `tag-social` describes the page, not the element.
-_DESCRIBING_WORDS = frozenset("category has no tag with without".split())
-# The header of one of these holds the headline; any other header is the page's.
-_ARTICLE_WORDS = frozenset("article content entry post story".split())
+_ARTICLE_WORDS = frozenset("article content entry layout post story".split())
 
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
@@ -50,17 +58,25 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # How closely the markup says that text belongs to the article.
 _ANYWHERE, _MAIN, _ARTICLE = range(3)
-# A marked part with less of the page's text than this may be a teaser, and the article may lie elsewhere.
-_TRUSTED_SHARE = 0.2
-# Without a marked article, it is the smallest element around the headline that has this much of the text.
-_HEADLINE_SHARE = 0.5
-_MENU_LINK_SHARE = 0.7
+
+
+class _Doubt(IntEnum):
+    """How strongly an element's name speaks against its text."""
+
+    NONE = 0
+    # Such as `related-work`. The text stays, unless the page next door has it too.
+    SLIGHT = 1
+    # Such as `sidebar-right`, or a form: furniture, or else a frame around the whole page.
+    FRAME = 2
+    # Such as `comments` or `cookie-notice`.
+    STRONG = 3
 
 
 class Line(NamedTuple):
     text: str
-    # Prose inside an article element belongs to the article, even if other pages have it too.
-    certain: bool
+    # Whether the markup presents the line as prose of an article.
+    is_marked: bool
+    is_heading: bool
 
 
 class Page(NamedTuple):
@@ -75,12 +91,18 @@ class _Element(NamedTuple):
     tag: str = ""
     block: str = ""
     zone: int = _ANYWHERE
-    furniture: bool = False
-    # A form, or named like furniture. Either may also be a wrapper around the whole page.
-    suspect: bool = False
+    region: int = 0
+    is_furniture: bool = False
+    is_doubted: bool = False
     in_header: bool = False
     in_link: bool = False
-    first_line: int = 0
+
+
+class _Region(NamedTuple):
+    """An element that goes unless the main text lies in it. Region 0 is the page itself."""
+
+    parent: int
+    doubt: _Doubt
 
 
 def read_page(html: str | None) -> Page:
@@ -105,31 +127,28 @@ def read_page(html: str | None) -> Page:
         elif not attributes.endswith("/"):
             start, position = position, _END_OF[tag].search(html, position).start()
             if tag == "title":
-                reader.headings.append(html[start:position])
+                reader.title += " ".join(_decoded(html[start:position]).split())
     reader.add_text(html[position:])
     return reader.finish()
 
 
 class _PageReader:
     def __init__(self):
-        self.headings: list[str] = []
+        self.title = ""
         self._stack, self._open = [_Element()], Counter()
-        self._lines: list[tuple[int, Line]] = []
+        self._regions = [_Region(0, _Doubt.NONE)]
+        self._lines: list[tuple[_Element, str]] = []
         self._parts: list[str] = []
         self._link_chars = 0
-        self._article_begun = False
-        self._headline: int | None = None
-        self._around_headline: list[tuple[int, int]] = []
+        self._article_has_prose = False
+        self._declared_region: int | None = None
 
     def add_text(self, text: str) -> None:
         element = self._stack[-1]
-        if element.furniture or element.suspect:
-            return
-        if "&" in text:
-            text = unescape(_LONG_REFERENCE.sub(r"&#\1", text))
-        self._parts.append(text)
-        if element.in_link:
-            self._link_chars += len(text)
+        if not element.is_furniture:
+            self._parts.append(_decoded(text))
+            if element.in_link:
+                self._link_chars += sum(map(str.isalnum, self._parts[-1]))
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -139,11 +158,15 @@ class _PageReader:
                 self.close(block)
         elif tag == "br":
             self._end_line()
-        if tag == "main" or tag == "h1" and (self._open["article"] or self._open["form"]):
-            self._begin_article()
+        if tag == "article" and not self._open[tag]:
+            self._article_has_prose = False
         if tag not in _EMPTY and (tag in _BLOCKS or tag == "a" or not attributes.endswith("/")):
-            self._stack.append(_child(self._stack[-1], tag, attributes, len(self._lines)))
+            element = self._child(tag, attributes)
+            self._stack.append(element)
             self._open[tag] += 1
+            begins_main_text = tag == "main" or tag == "h1" and element.zone == _ARTICLE
+            if begins_main_text and self._declared_region is None and not element.is_furniture:
+                self._declared_region = element.region
 
     def close(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -153,77 +176,114 @@ class _PageReader:
                 self._end_line()
             closed = self._stack.pop()
             self._open[closed.tag] -= 1
-            if closed.tag in _CONTAINERS and self._headline is not None and closed.first_line <= self._headline:
-                self._around_headline.append((closed.first_line, len(self._lines)))
             if closed.tag == tag:
                 break
 
     def finish(self) -> Page:
+        """Text outside `main` goes, and so does text outside the articles if they hold every top heading."""
         self._end_line()
-        lines = self._lines
-        if all(zone < _ARTICLE for zone, _ in lines):
-            chars = list(accumulate((len(line.text) for _, line in lines), initial=0))
-            for first, last in self._around_headline:
-                if last - first > 1 and chars[last] - chars[first] >= _HEADLINE_SHARE * chars[-1]:
-                    lines = lines[first:last]
-                    break
-        for least_zone in (_MAIN, _ARTICLE):
-            marked = [(zone, line) for zone, line in lines if zone >= least_zone]
-            if _chars(marked) >= _TRUSTED_SHARE * _chars(lines):
-                lines = marked
-        return Page("\n".join(self.headings), [line for _, line in lines])
-
-    def _begin_article(self) -> None:
-        """Whatever is open where the article begins is a wrapper."""
-        if not self._article_begun and not self._stack[-1].furniture:
-            self._stack = [element._replace(suspect=False) for element in self._stack]
-            self._article_begun = True
+        wrappers = self._wrappers()
+        lines = [(element, text) for element, text in self._lines if element.region in wrappers]
+        headlines = [(element.zone, text) for element, text in lines if element.block == "h1"]
+        body_zone = max((element.zone for element, _ in lines if element.block != "h1"), default=_ANYWHERE)
+        if body_zone == _ARTICLE and {zone for zone, _ in headlines} == {_ARTICLE}:
+            least_zone = _ARTICLE
+        else:
+            least_zone = _MAIN if body_zone == _MAIN or body_zone and "main" in self._open else _ANYWHERE
+        kept = [
+            Line(text, _is_marked(element), element.block in _HEADINGS or text in self.title)
+            for element, text in lines
+            if element.zone >= least_zone or element.block == "h1"
+        ]
+        return Page("\n".join([self.title, *(text for _, text in headlines)]), kept)
+
+    def _wrappers(self) -> set[int]:
+        """The regions around the main text: where the markup says that it begins, and where most of it lies.
+
+        A strongly doubted region is taken only if it has a heading and a text, and nothing else on the page has text.
+        """
+        wrappers = self._around(self._declared_region or 0)
+        is_barred = [False] * len(self._regions)
+        for number, region in enumerate(self._regions):
+            is_barred[number] = number not in wrappers and (region.doubt is _Doubt.STRONG or is_barred[region.parent])
+        chars, marked, headed = Counter(), set(), set()
+        for element, text in self._lines:
+            if element.block in _HEADINGS:
+                headed.add(element.region)
+            else:
+                chars[element.region] += len(text)
+            if _is_marked(element):
+                marked.add(element.region)
+        candidates = [region for region in chars if not is_barred[region]]
+        if self._declared_region is None:
+            candidates = candidates or [region for region in chars if region in headed]
+        else:
+            candidates = [region for region in candidates if region in headed or region in wrappers]
+        return wrappers | self._around(max(candidates, key=lambda region: (region in marked, chars[region]), default=0))
+
+    def _around(self, region: int) -> set[int]:
+        regions = {region}
+        while region:
+            regions.add(region := self._regions[region].parent)
+        return regions
 
     def _end_line(self) -> None:
         if not self._parts:
             return
         element, text = self._stack[-1], " ".join("".join(self._parts).split())
-        is_menu = self._link_chars >= _MENU_LINK_SHARE * len(text)
+        is_menu = self._link_chars > 0 and self._link_chars == sum(map(str.isalnum, text))
         self._parts, self._link_chars = [], 0
-        is_headline = element.block == "h1"
-        certain = element.zone == _ARTICLE and element.block in _PROSE
-        if is_headline:
-            self.headings.append(text)
-        if element.in_header and not (is_headline and element.zone != _ANYWHERE):
+        if not text or element.in_header and (element.zone == _ANYWHERE or element.block not in _PROSE):
             return
-        if text and (certain or is_headline or not is_menu):
-            if is_headline and self._headline is None:
-                self._headline = len(self._lines)
-            self._lines.append((element.zone, Line(text, certain)))
-
-
-def _chars(lines: list[tuple[int, Line]]) -> int:
-    return sum(len(line.text) for _, line in lines)
-
-
-def _child(parent: _Element, tag: str, attributes: str, first_line: int) -> _Element:
-    furniture, suspect, role = parent.furniture or tag in _FURNITURE_TAGS, parent.suspect or tag == "form", tag
-    if attributes and not furniture and _TELLING_ATTRIBUTE.search(attributes):
-        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-        role = "article" if values.get("itemprop") == "articleBody" else values.get("role", tag).lower()
-        if tag not in ("body", "main"):
-            is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-            furniture = is_hidden or role in _FURNITURE_ROLES
-            suspect |= any(map(_names_furniture, f"{values.get('class', '')} {values.get('id', '')}".split()))
-    zone = _ARTICLE if "article" in (tag, role) else _MAIN if "main" in (tag, role) else _ANYWHERE
-    return _Element(
-        tag,
-        tag if tag in _BLOCKS else parent.block,
-        max(zone, parent.zone),
-        furniture,
-        suspect,
-        parent.in_header or tag == "header",
-        parent.in_link or tag == "a",
-        first_line,
-    )
-
-
-def _names_furniture(name: str) -> bool:
-    words = [word.lower() for word in _NAME_WORD.findall(name)]
-    is_page_header = "header" in words and _ARTICLE_WORDS.isdisjoint(words)
-    return (is_page_header or not _FURNITURE_WORDS.isdisjoint(words)) and _DESCRIBING_WORDS.isdisjoint(words[:-1])
+        if _is_marked(element) or element.block in _HEADINGS or not is_menu:
+            self._lines.append((element, text))
+            self._article_has_prose |= element.zone == _ARTICLE and element.block not in _HEADINGS
+
+    def _child(self, tag: str, attributes: str) -> _Element:
+        parent, role, doubt = self._stack[-1], tag, _Doubt.FRAME if tag == "form" else _Doubt.NONE
+        is_furniture = parent.is_furniture or tag in _FURNITURE_TAGS or tag == "label" and self._open["form"] > 0
+        if attributes and not is_furniture and _TELLING_ATTRIBUTE.search(attributes):
+            values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+            role = "article" if values.get("itemprop") == "articleBody" else values.get("role", tag).lower()
+            if tag not in ("body", "main"):
+                is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+                is_furniture = is_hidden or role in _FURNITURE_ROLES
+                if tag in _BLOCKS and tag not in _HEADINGS:
+                    doubt = max(doubt, _doubt_of(f"{values.get('class', '')} {values.get('id', '')}".split()))
+        # HTML defines an article inside another as a comment on it.
+        if tag == "article" and self._open[tag] and self._article_has_prose:
+            doubt = _Doubt.STRONG
+        if doubt >= _Doubt.FRAME:
+            self._regions.append(_Region(parent.region, doubt))
+        zone = _ARTICLE if "article" in (tag, role) else _MAIN if "main" in (tag, role) else _ANYWHERE
+        return _Element(
+            tag,
+            tag if tag in _BLOCKS else parent.block,
+            max(zone, parent.zone),
+            len(self._regions) - 1 if doubt >= _Doubt.FRAME else parent.region,
+            is_furniture,
+            zone != _ARTICLE and (parent.is_doubted or doubt is _Doubt.SLIGHT),
+            parent.in_header or tag == "header",
+            parent.in_link or tag == "a",
+        )
+
+
+def _is_marked(element: _Element) -> bool:
+    return element.zone == _ARTICLE and element.block in _PROSE and not element.is_doubted
+
+
+def _decoded(text: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
+def _doubt_of(names: list[str]) -> _Doubt:
+    """The strongest doubt that one of an element's names raises. A name like `post` beside it weakens that."""
+    doubt = _Doubt.NONE
+    for name in names:
+        words = {word.lower() for word in _NAME_WORD.findall(name)}
+        if telling := words & _FURNITURE_WORDS:
+            if not words - telling <= _FILLER_WORDS:
+                doubt = max(doubt, _Doubt.SLIGHT)
+            else:
+                doubt = max(doubt, _Doubt.FRAME if telling <= _FRAME_WORDS and words != telling else _Doubt.STRONG)
+    return doubt if _ARTICLE_WORDS.isdisjoint(names) else min(doubt, _Doubt.FRAME)

@@ -2,139 +2,187 @@
 
 Pages that lie side by side among a host's URL paths were made from the same template. Each page's lines are
 aligned with those of its nearest neighbour, and the longest common subsequence is deleted. That finds the
-template however it is marked up. Markup is used for what differencing cannot see: adverts, menus and
-comments that change from page to page, and paragraphs of an article that happen to recur next door.
+template however it is marked up. Further neighbours guard against a line that two articles happen to share.
+Markup is used for what differencing cannot see: adverts, menus and comments that change from page to page.
 
-Only line fingerprints are sorted and compared, so a page's text is shuffled once at most.
+A page is parsed once. Only line fingerprints are compared, in blocks of consecutive URLs, so a large host
+spreads over many tasks and a page's text is shuffled once at most.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 from os.path import commonprefix
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.llm.alignment import common_subsequence
 from tidebook.llm.arrays import chunk_slices
-from tidebook.llm.html_lines import Page, read_page
+from tidebook.llm.html_lines import Line, read_page
 from tidebook.llm.scratch import materialized
 from tidebook.operators.keyed import first_per_key
-from tidebook.operators.slices import sliced
+from tidebook.operators.ranking import numbered
+from tidebook.session import overridden
 
 _URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#]*)([^?#]*)([^#]*)"
-_LINE = np.dtype([("fingerprint", "<u8"), ("chars", "<u4"), ("certain", "?")])
-_OUTLINE_SCHEMA = "key binary, host string, path string, headings long, lines binary, in_doubt boolean"
+_LINE = np.dtype([("fingerprint", "<u8"), ("words", "<u4"), ("is_marked", "?"), ("is_heading", "?")])
+_PAGE_SCHEMA = (
+    "page_id long, url string, key binary, host string, path string, texts array<string>, headings long, lines binary"
+)
+
+# How many URLs to either side are a page's neighbours, and how many URLs and pages a block is meant to hold.
+_REACH, _BLOCK_URLS, _BLOCK_PAGES = 8, 128, 256
+# Prose that is marked as the article's goes only if all neighbours have it, and there are at least this many.
+_LEAST_WITNESSES = 3
+# A line of this many words is a sentence rather than a label.
+_SENTENCE_WORDS = 8
+
+
+class _Outline(NamedTuple):
+    host: str
+    path: str
+    headings: int | None
+    lines: np.ndarray
+    fingerprints: list[int]
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """One row per row of `pages` (`page_id`, `url`, `html`): `page_id`, `url`, `text` and `n_chars`.
 
     The text is the article's blocks in page order, one per line; it is empty for a null page or one without
-    an article. A page is never differenced with a copy of itself, or with another fetch of its own URL. If
-    it has no other neighbour, or no host, its markup alone decides. Rows with a null or repeated id are
-    pages like any other, and an empty table gives no rows.
+    an article. A page is never differenced with a copy of its article, or with another fetch of its own URL. If
+    it has no other neighbour, or no host, its markup alone decides. A page of any length is read whole. Rows with
+    a null or repeated id are pages like any other, other columns are ignored, and an empty table gives no rows.
     """
-    pages = pages.selectExpr("CAST(page_id AS long)", "CAST(url AS string)", "CAST(html AS string)")
-    pages = pages.withColumn("key", F.expr("unhex(printf('%016x%016x', xxhash64(url), xxhash64(html)))"))
-    located = pages.select(
-        "key",
-        F.lower(F.regexp_extract("url", _URL, 1)).alias("host"),
-        F.concat(F.regexp_extract("url", _URL, 2), F.regexp_extract("url", _URL, 3)).alias("path"),
-        "html",
+    located = pages.selectExpr("CAST(page_id AS long)", "CAST(url AS string)", "CAST(html AS string)").withColumns(
+        {
+            "key": F.expr("unhex(printf('%016x%016x', xxhash64(url), xxhash64(html)))"),
+            "host": F.lower(F.regexp_extract("url", _URL, 1)),
+            "path": F.concat(F.regexp_extract("url", _URL, 2), F.regexp_extract("url", _URL, 3)),
+        }
     )
-    outlines = materialized(located.where("host <> ''").mapInArrow(_outlines, _OUTLINE_SCHEMA))
-    paired = outlines.where("in_doubt").distinct().join(_neighbours(outlines), ["host", "path"])
-    templates = materialized(paired.mapInArrow(_template_lines, "key binary, is_template array<boolean>"))
+    with overridden(pages.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+        parsed = materialized(located.mapInArrow(_parse, _PAGE_SCHEMA))
+    outlines = parsed.where("host <> '' AND length(lines) > 0").select("key", "host", "path", "headings", "lines")
+    blocks = first_per_key(outlines, ["key"], ["key"]).join(_routes(outlines), "key").groupBy("block", "part")
+    templates = materialized(blocks.applyInArrow(_difference_block, "key binary, is_template array<boolean>"))
 
-    lines = pages.mapInArrow(_lines, "page_id long, url string, key binary, lines array<string>")
-    own_lines = "filter(lines, (line, place) -> NOT coalesce(is_template[place], false))"
+    own_lines = "filter(texts, (line, place) -> NOT coalesce(is_template[place], false))"
     return (
-        lines.join(templates, "key", "left")
+        parsed.join(templates, "key", "left")
         .select("page_id", "url", F.array_join(F.expr(own_lines), "\n").alias("text"))
         .withColumn("n_chars", F.length("text").cast("long"))
     )
 
 
-def _neighbours(outlines: DataFrame) -> DataFrame:
-    """For each host and path, the outlines of the paths `before` and `after` it.
+def _routes(outlines: DataFrame) -> DataFrame:
+    """The blocks that each page goes to, with its URL's `position` among all.
 
-    A large host spans many range slices. The first and last rows of those find each other in a second
-    window, which sees two rows per slice.
+    A page is differenced in one block. One fetch of each URL is also a witness wherever its neighbours are. A
+    block whose URLs were fetched very often is split into parts, which share the witnesses.
     """
-    one_per_path = first_per_key(outlines.where("length(lines) > 0"), ["host", "path"], ["key"])
-    rows = sliced(one_per_path.selectExpr("host", "path", "struct(path, headings, lines) AS own"), ["host", "path"])
-    in_slice, in_host = (Window.partitionBy(*key).orderBy("path") for key in (["_slice", "host"], ["host"]))
-    rows = rows.withColumns({"before": F.lag("own").over(in_slice), "after": F.lead("own").over(in_slice)})
-    at_border = F.col("before").isNull() | F.col("after").isNull()
-    borders = rows.where(at_border).withColumns(
-        {
-            "before": F.coalesce("before", F.lag("own").over(in_host)),
-            "after": F.coalesce("after", F.lead("own").over(in_host)),
-        }
+    fetches = materialized(outlines.select("key", "host", "path").distinct())
+    urls = fetches.groupBy("host", "path").agg(F.min("key").alias("witness"), F.count("*").alias("fetches"))
+    urls = numbered(urls, [], ["host", "path"]).withColumn("block", F.expr(f"position DIV {_BLOCK_URLS}"))
+    parts = urls.groupBy("block").agg(F.ceil(F.sum("fetches") / _BLOCK_PAGES).alias("parts"))
+    subjects = fetches.join(urls.join(parts, "block"), ["host", "path"]).selectExpr(
+        "key", "position", "block", "pmod(xxhash64(key), parts) AS part", "false AS is_witness"
+    )
+    reached = f"sequence((position - {_REACH}) DIV {_BLOCK_URLS}, (position + {_REACH}) DIV {_BLOCK_URLS})"
+    witnesses = (
+        urls.withColumn("block", F.explode(F.expr(reached)))
+        .join(parts, "block")
+        .selectExpr("witness AS key", "position", "block", "explode(sequence(0L, parts - 1))", "true")
     )
-    return rows.where(~at_border).union(borders).select("host", "path", "before", "after")
+    roles = F.max(~F.col("is_witness")).alias("is_subject"), F.max("is_witness").alias("is_witness")
+    return materialized(subjects.union(witnesses).groupBy("key", "position", "block", "part").agg(*roles))
 
 
-def _parsed(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[Page]]]:
+def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in chunk_slices(batch["html"]):
             sources = batch["html"][rows].cast(pa.large_binary()).to_pylist()
             pages = [read_page((html or b"").decode("utf-8-sig", errors="replace")) for html in sources]
-            yield batch[rows].drop_columns("html"), pages
-
+            texts = [[line.text for line in page.lines] for page in pages]
+            headings = [_fingerprint(page.headings) if page.headings else None for page in pages]
+            lines = [np.array(list(map(_outlined, page.lines)), _LINE).tobytes() for page in pages]
+            yield (
+                batch[rows]
+                .drop_columns("html")
+                .append_column("texts", pa.array(texts, pa.list_(pa.string())))
+                .append_column("headings", pa.array(headings, pa.int64()))
+                .append_column("lines", pa.array(lines, pa.binary()))
+            )
 
-def _lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, pages in _parsed(batches):
-        texts = [[line.text for line in page.lines] for page in pages]
-        yield rows.append_column("lines", pa.array(texts, pa.list_(pa.string())))
 
-
-def _outlines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, pages in _parsed(batches):
-        headings = [_fingerprint(page.headings) if page.headings else None for page in pages]
-        lines = [
-            np.array([(_fingerprint(text), len(text), certain) for text, certain in page.lines], _LINE).tobytes()
-            for page in pages
-        ]
-        yield (
-            rows.append_column("headings", pa.array(headings, pa.int64()))
-            .append_column("lines", pa.array(lines, pa.binary()))
-            .append_column("in_doubt", pa.array([not all(line.certain for line in page.lines) for page in pages]))
-        )
+def _outlined(line: Line) -> tuple[int, int, bool, bool]:
+    return _fingerprint(line.text), line.text.count(" ") + 1, line.is_marked, line.is_heading
 
 
 def _fingerprint(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) >> 1
 
 
-def _template_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        masks = pa.array([_shared_with_nearest(page) for page in batch.to_pylist()], pa.list_(pa.bool_()))
-        yield pa.record_batch({"key": batch["key"], "is_template": masks}).drop_null()
+def _difference_block(block: pa.Table) -> pa.Table:
+    rows = block.to_pylist()
+    for row in rows:
+        lines = np.frombuffer(row["lines"], _LINE)
+        row["outline"] = _Outline(row["host"], row["path"], row["headings"], lines, lines["fingerprint"].tolist())
+    witnesses = {(row["host"], row["position"]): row["outline"] for row in rows if row["is_witness"]}
+    steps = [side * distance for distance in range(1, _REACH + 1) for side in (-1, 1)]
+
+    masks = {}
+    for row in rows:
+        if row["is_subject"]:
+            neighbours = filter(None, (witnesses.get((row["host"], row["position"] + step)) for step in steps))
+            if (mask := _template_lines(row["outline"], list(neighbours))).any():
+                masks[row["key"]] = mask
+    templates = pa.array(list(masks.values()), pa.list_(pa.bool_()))
+    return pa.table({"key": pa.array(list(masks), pa.binary()), "is_template": templates})
 
 
-def _shared_with_nearest(page: dict) -> np.ndarray | None:
-    """Which lines the page shares with its nearest neighbour that holds another article; None if none.
+def _template_lines(page: _Outline, neighbours: list[_Outline]) -> np.ndarray:
+    """Which lines the page shares with its nearest neighbour that holds another article.
 
-    The nearer neighbour is the one whose path has the longer beginning in common, or else the one before.
-    If the farther one has most of these lines too, it has the same template, and the rest are a coincidence.
+    The nearer of two neighbours has the longer beginning of its path in common, or else comes first in the list.
+    If the next one has most of these lines too, it has the same template, and the rest are a coincidence. A
+    folder with many pages may have a template of its own, so there only its pages are asked.
     """
-    own = np.frombuffer(page["lines"], _LINE)
-    neighbours = [neighbour for neighbour in (page["before"], page["after"]) if neighbour]
-    alignments = []
-    for neighbour in sorted(neighbours, key=lambda other: -len(commonprefix([other["path"], page["path"]]))):
-        other = np.frombuffer(neighbour["lines"], _LINE)
-        shared = common_subsequence(own["fingerprint"], other["fingerprint"])
-        same_lines = shared.all() and len(own) == len(other)
-        same_headings = page["headings"] is not None and page["headings"] == neighbour["headings"]
-        if not same_lines and not (same_headings and 2 * own["chars"][shared].sum() > own["chars"].sum()):
-            alignments.append(shared & ~own["certain"])
-    if not alignments or not alignments[0].any():
-        return None
-    nearest, confirmed = alignments[0], alignments[0] & alignments[-1]
-    return confirmed if 2 * confirmed.sum() > nearest.sum() else nearest
+    folder = page.path[: page.path.rstrip("/").rfind("/") + 1]
+    in_folder = [other for other in neighbours if other.path.startswith(folder)]
+    asked = in_folder if len(in_folder) >= _REACH else neighbours
+    by_nearness = sorted(asked, key=lambda other: -len(commonprefix([other.path, page.path])))
+    aligned = ((other, common_subsequence(page.fingerprints, other.fingerprints)) for other in by_nearness)
+    alignments = (shared for other, shared in aligned if not _is_same_article(page, other, shared, asked))
+
+    if not (nearest := list(islice(alignments, 2))):
+        return np.zeros(len(page.lines), bool)
+    unmarked = nearest[0] & ~page.lines["is_marked"]
+    confirmed = unmarked & nearest[-1]
+    template = confirmed if 2 * confirmed.sum() > unmarked.sum() else unmarked
+
+    on_all, witnesses = page.lines["is_marked"], 0
+    for witnesses, shared in enumerate(chain(nearest, alignments), 1):
+        if not (on_all := on_all & shared).any():
+            break
+    return template | on_all if witnesses >= _LEAST_WITNESSES else template
+
+
+def _is_same_article(page: _Outline, other: _Outline, shared: np.ndarray, neighbours: list[_Outline]) -> bool:
+    """Whether the other page is a copy, an edition with the same headings, or the same story under another title."""
+    words, is_body = page.lines["words"], ~page.lines["is_heading"]
+    if shared.all() and len(shared) == len(other.lines):
+        return True
+    if page.headings is not None and page.headings == other.headings:
+        return 2 * words[shared].sum() > words.sum()
+    if not shared[is_body].all() or is_body.sum() != np.count_nonzero(~other.lines["is_heading"]):
+        return False
+    sentences = set(page.lines["fingerprint"][is_body & (words >= _SENTENCE_WORDS)].tolist())
+    is_everywhere = len(neighbours) >= _REACH and all(sentences.issubset(one.fingerprints) for one in neighbours)
+    return bool(sentences) and not is_everywhere
