@@ -11,8 +11,10 @@ from tests.builders import frame, rows_of
 from tests.comparison import plan_of
 from tests.llm.corpora import documents, in_order, odd_rows, prose, words_of
 from tidebook.llm.mixing import cycled_weights, mix_sources, mixed_rows
+from tidebook.llm.queries import source_mix
 
 BLOCK_WORDS, SHARD_BLOCKS = 64, 50
+WEIGHTS = {"B": 5, "a": 2, "b": 1, "c": 5, "wordless": 2, "é": 1, None: 5}
 
 
 def water_filled(sizes, weights):
@@ -37,16 +39,16 @@ def rows():
 
 
 @pytest.fixture(scope="module")
-def targets(rows):
+def sizes(rows):
     sizes = Counter()
     for _, text, _, source in rows:
         sizes[source] += len(words_of(text))
-    return water_filled(sizes, {"B": 5, "a": 2, "b": 1, "c": 5, "wordless": 2, "é": 1, None: 5})
+    return sizes
 
 
-def planned(spark, rows, partitions):
+def planned(spark, rows, partitions, seed=0):
     docs = documents(spark, rows, partitions)
-    return mix_sources(docs, cycled_weights(docs, (5, 2, 1)), block_words=BLOCK_WORDS, shard_blocks=SHARD_BLOCKS)
+    return mix_sources(docs, cycled_weights(docs, (5, 2, 1)), 3, BLOCK_WORDS, SHARD_BLOCKS, seed)
 
 
 @pytest.fixture(scope="module")
@@ -54,31 +56,46 @@ def mix(spark, rows):
     return planned(spark, rows, 3)
 
 
-def test_every_source_gets_its_target_and_repeats_evenly(mix, rows, targets):
+def test_every_source_comes_near_its_target_and_repeats_evenly(mix, rows, sizes):
     result = mix.documents.collect()
     assert in_order((row.doc_id, row.size) for row in result) == in_order((r[0], len(words_of(r[1]))) for r in rows)
-    for source, target in targets.items():
+    for source, target in water_filled(sizes, WEIGHTS).items():
         own = [row for row in result if row.source == source]
         assert [row.target for row in own] == pytest.approx([float(target)] * len(own))
-        assert abs(sum(row.taken for row in own) - target) <= 0.5
+        # Each source's quota is rounded, and what that frees or takes goes to the others.
+        assert abs(sum(row.taken for row in own) - target) <= len(WEIGHTS) * BLOCK_WORDS / 2
         epochs = target / max(own[0].source_size, 1)
         assert all(math.floor(epochs) * row.size <= row.taken <= math.ceil(epochs) * row.size for row in own)
     assert not any(word in plan_of(mix.documents) for word in ("Python", "Arrow", "Pandas", "Cartesian"))
 
 
-def test_quotas_are_those_of_awarding_one_block_at_a_time(mix, targets):
-    wanted = {source: math.ceil(round(target) / BLOCK_WORDS) for source, target in targets.items()}
-    sources, held, quotas = sorted(wanted, key=lambda s: (s is None, s)), Counter(), Counter()
-    for place in range(sum(wanted.values())):
-        winner = max((s for s in sources if held[s] < wanted[s]), key=lambda s: float(targets[s]) / (2 * held[s] + 1))
+def test_the_words_taken_are_those_of_awarding_one_block_at_a_time(mix, sizes):
+    held, quotas = Counter(), Counter()
+    for place in range(round(sizes.total() / BLOCK_WORDS)):
+        offering = [source for source in WEIGHTS if held[source] * BLOCK_WORDS < 3 * sizes[source]]
+        winner = max(offering, key=lambda source: Fraction(WEIGHTS[source], 2 * held[source] + 1))
         held[winner] += 1
         quotas[place // SHARD_BLOCKS, winner] += 1
     assert rows_of(mix.quotas) == in_order((*key, blocks) for key, blocks in quotas.items())
+    assert rows_of(mix.documents.groupBy("source").sum("taken")) == in_order(
+        (source, min(held[source] * BLOCK_WORDS, 3 * sizes[source])) for source in WEIGHTS
+    )
     blocks = mix.pieces.groupBy("place", "source").sum("length").collect()
     assert sorted(block.place for block in blocks) == list(range(quotas.total()))
     assert max(Counter(source for _, source, words in blocks if words != BLOCK_WORDS).values()) == 1
 
 
+def test_another_seed_fills_the_same_quotas_with_other_blocks(spark, mix, rows):
+    other = planned(spark, rows, 3, seed=1)
+    assert rows_of(other.quotas) == rows_of(mix.quotas)
+    assert rows_of(other.documents, "doc_id", "taken") != rows_of(mix.documents, "doc_id", "taken")
+
+
+def test_the_usual_blocks_keep_the_sample_sources_near_their_targets(spark, sample_dir):
+    sources = source_mix(spark, sample_dir).groupBy("source", "target").sum("taken").collect()
+    assert [taken for *_, taken in sources] == pytest.approx([source.target for source in sources], rel=0.005)
+
+
 def test_a_rerun_agrees_however_the_input_is_laid_out(spark, mix, rows, many_partitions):
     assert rows_of(planned(spark, rows[::-1], 5).documents) == rows_of(mix.documents)
 

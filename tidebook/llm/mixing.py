@@ -1,10 +1,10 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment, in DataFrame operations only.
 
-Each source's documents are shuffled into one stream of words, which starts over where the source is
-repeated, and is cut into equal blocks up to the source's target. The places of the mix go, one after the
-other, to the source with the highest quotient `target / (2 * places held + 1)`. That gives every shard a
-whole number of blocks from each source, and keeps the shards up to any point in proportion. A seeded draw
-then decides which of a source's blocks fills which of its places.
+Each source's documents are shuffled into one stream of words, which starts over for every epoch that the source
+may be read, and is cut into equal blocks. The mix has as many places as the corpus has blocks. They go, one after
+the other, to the source with the highest quotient `weight / (2 * places held + 1)` among those with a block left.
+That gives every shard a whole number of blocks from each source, and keeps the shards up to any point in
+proportion. A seeded draw then selects the blocks that fill a source's places. The others stay out of the mix.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from tidebook.llm.scratch import materialized
 from tidebook.operators.keyed import join_null_safe, lookup
 from tidebook.operators.ranking import numbered
 
+# Unless a size is given, blocks are as large as lets the average source have this many, but at most this large.
+_BLOCKS_PER_SOURCE, _LARGEST_BLOCK_WORDS = 1024, 2048
+
 
 class Mix(NamedTuple):
     """What to read for a training run. No table holds any text."""
@@ -42,7 +45,7 @@ def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 
 def source_targets(sized: DataFrame, weights: DataFrame, max_epochs: int) -> DataFrame:
-    """Share all words among the sources by weight: `source`, `source_size` and `target`.
+    """Share all words among the sources by weight: `source`, `weight`, `source_size` and `target`.
 
     No target exceeds `max_epochs` times its source, and the excess goes to the others by weight. Taken in
     the order in which sources reach that limit, the words left per weight left first rise and then fall,
@@ -63,25 +66,27 @@ def source_targets(sized: DataFrame, weights: DataFrame, max_epochs: int) -> Dat
     left = F.try_divide(F.lit(words) - F.col("words_before"), F.lit(weight) - F.col("weight_before"))
     words_per_weight = filling.agg(F.max(left)).first()[0] or 0.0
     target = F.least(F.col("most").cast("double"), F.coalesce("weight", F.lit(0)) * float(words_per_weight))
-    return sources.select("source", "source_size", target.alias("target"))
+    return sources.select("source", "weight", "source_size", target.alias("target"))
 
 
 def mix_sources(
     docs: DataFrame,
     weights: DataFrame,
     max_epochs: int = 3,
-    block_words: int = 2048,
+    block_words: int | None = None,
     shard_blocks: int = 1024,
     seed: int = 0,
 ) -> Mix:
     """Plan a mix with as many words as `docs` has, shared among its sources by `weights`.
 
-    A source's last block ends at its target, so the words `taken` from a source, repeats counted, are its
-    target rounded to a whole word. Within a source, no document is repeated before all have been taken.
+    The words `taken` from a source, repeats counted, are those of its selected blocks. They differ from its
+    exact share, the `target`, only by the rounding of the quotas. Within a source, no word is repeated before
+    all have been taken, and the blocks that begin in one document are drawn together.
 
     Null is a source like any other. A source without a positive weight gets nothing, and so does a null
-    or empty text. Rows with a null or repeated id count separately. Equal quotients go to the source that
-    sorts first, and an empty table gives empty tables. The same seed gives the same mix.
+    or empty text; a very long one spans many blocks. Rows with a null or repeated id count separately. Equal
+    quotients go to the source that sorts first. Other columns are ignored, and an empty table gives empty
+    tables. The same seed gives the same mix.
     """
     size = F.regexp_count(document_text(), F.lit(WORD_PATTERN)).cast("long").alias("size")
     sized = materialized(docs.select(document_id(), row_hash("source"), _source(), size))
@@ -91,14 +96,16 @@ def mix_sources(
         join_null_safe(shuffled, targets, ["source"], "inner").withColumn("row", F.monotonically_increasing_id())
     )
 
-    stretches = _cut_into_blocks(streams, max_epochs, block_words)
-    blocks = stretches.where("opens_block").select("source", "target", "block")
-    places = _apportioned(blocks.withColumnRenamed("block", "held"), shard_blocks)
-    drawn = numbered(blocks, ["source"], [F.xxhash64("source", "block", F.lit(seed)), "block"])
-    filled = join_null_safe(
-        places, drawn.selectExpr("source", "position - 1 AS held", "block"), ["source", "held"], "inner"
-    )
-    pieces = join_null_safe(stretches, filled, ["source", "block"], "inner")
+    words, sources = targets.agg(F.expr("coalesce(sum(source_size), 0)"), F.count_if(F.col("target") > 0)).first()
+    block_words = block_words or min(max(words // (_BLOCKS_PER_SOURCE * max(sources, 1)), 1), _LARGEST_BLOCK_WORDS)
+
+    stretches = _cut_into_blocks(streams.where("weight > 0"), max_epochs, block_words)
+    # The block in which a source starts over is the last of its epoch to be drawn.
+    by_draw = ["epoch", "starts_over", F.xxhash64("row_hash", "epoch", F.lit(seed)), "block"]
+    offered = stretches.where("opens_block").select("source", "weight", "block", "epoch", "starts_over", "row_hash")
+    drawn = numbered(offered, ["source"], by_draw).selectExpr("source", "weight", "block", "position - 1 AS held")
+    places = materialized(_apportioned(drawn, round(words / block_words), shard_blocks))
+    pieces = join_null_safe(stretches, places, ["source", "block"], "inner")
 
     taken = pieces.groupBy("row").agg(F.sum("length").alias("taken"), F.min("shard").alias("first_shard"))
     return Mix(
@@ -111,7 +118,7 @@ def mix_sources(
 def mixed_rows(docs: DataFrame, mix: Mix) -> DataFrame:
     """The whole rows of `docs`, each as often as the mix takes it.
 
-    The one document of each source in which the mix ends counts if at least half of it is taken.
+    A document that the mix takes in part counts if that is at least half of it.
     """
     times = F.round(F.col("taken") / F.col("size")).cast("int")
     picks = mix.documents.where("taken > 0").select("*", F.explode(F.array_repeat(F.lit(0), times)))
@@ -128,27 +135,30 @@ def _cut_into_blocks(streams: DataFrame, max_epochs: int, block_words: int) -> D
         streams.where("size > 0")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .withColumn("begins", F.expr("epoch * source_size + before"))
-        .withColumn("ends", F.expr("least(begins + size, CAST(round(target) AS long))"))
-        .where("begins < ends")
+        .withColumn("ends", F.expr("begins + size"))
         .withColumn("block", F.expr(f"explode(sequence(begins DIV {block_words}, (ends - 1) DIV {block_words}))"))
         .withColumn("block_begins", F.col("block") * block_words)
         .selectExpr(
             "row",
             "doc_id",
             "source",
-            "target",
+            "row_hash",
+            "weight",
             "epoch",
             "block",
             "begins <= block_begins AS opens_block",
+            f"block_begins + {block_words} > (epoch + 1) * source_size AS starts_over",
             "greatest(block_begins - begins, 0) AS start",
             f"least(ends, block_begins + {block_words}) - greatest(begins, block_begins) AS length",
         )
     )
 
 
-def _apportioned(claims: DataFrame, shard_blocks: int) -> DataFrame:
-    """The `place` and `shard` that a source wins next when it has `held` places."""
-    by_quotient = [F.desc(F.expr("target / (2 * held + 1)")), F.asc_nulls_last("source")]
-    return numbered(claims, [], by_quotient).selectExpr(
-        "source", "held", "position - 1 AS place", f"(position - 1) DIV {shard_blocks} AS shard"
-    )
+def _apportioned(claims: DataFrame, places: int, shard_blocks: int) -> DataFrame:
+    """The `place` and `shard` of each block that wins one. A block is next in line once its source has `held` places.
+
+    A source's quotients fall as it wins, so awarding one place at a time is the same as taking the highest of all.
+    """
+    by_quotient = [F.desc(F.expr("weight / (2 * held + 1)")), F.asc_nulls_last("source")]
+    winners = numbered(claims, [], by_quotient).where(F.col("position") <= places)
+    return winners.selectExpr("source", "block", "position - 1 AS place", f"(position - 1) DIV {shard_blocks} AS shard")
