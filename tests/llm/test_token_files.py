@@ -9,15 +9,18 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PythonException
+from tokenizers import Tokenizer
 
 from tests.builders import rows_of
-from tests.llm.corpora import documents, library_ids, odd_rows, prose
+from tests.llm.corpora import documents, in_order, library_ids, odd_rows, prose
+from tidebook.llm.flat_files import count_flat_tokens, write_flat_tokens
 from tidebook.llm.grammar import compress
-from tidebook.llm.settings import STORE_VOCABULARY
+from tidebook.llm.settings import FLAT_END_ID, STORE_VOCABULARY
 from tidebook.llm.token_counts import count_document_tokens
 from tidebook.llm.token_store import read_token_store, write_token_store
 from tidebook.llm.tokenizer import vocabulary_path
+from tidebook.session import overridden
 
 PHRASES = st.lists(st.tuples(st.lists(st.sampled_from([0, 1, 2, 70_000]), min_size=1), st.integers(1, 40)), min_size=1)
 
@@ -80,3 +83,22 @@ def test_a_file_that_ends_within_an_id_is_refused(spark, tmp_path):
     (tmp_path / "cut.bin").write_bytes(b"\x01\x00\x02")
     with pytest.raises(ValueError, match="cut.bin"):
         count_document_tokens(spark, str(tmp_path), 1)
+
+
+def test_each_document_gets_its_own_count_though_the_splits_change(spark, tmp_path, many_partitions):
+    # One text is longer than a block of the scan, and one of the odd ones holds the end token's string.
+    rows = [(0, "é " * 2_200_000), *((n * 7 % 50, "word " * n) for n in range(200)), *odd_rows()]
+    documents(spark, rows, partitions=9).write.parquet(f"{tmp_path}/documents")
+    vocabulary, folder = vocabulary_path(STORE_VOCABULARY), f"{tmp_path}/flat"
+    with overridden(spark, {"spark.sql.files.minPartitionNum": "8", "spark.sql.files.maxRecordsPerFile": "20"}):
+        write_flat_tokens(spark.read.parquet(f"{tmp_path}/documents"), folder, vocabulary, FLAT_END_ID)
+    with overridden(spark, {"spark.sql.files.minPartitionNum": "3"}):
+        counted = rows_of(count_flat_tokens(spark, folder, FLAT_END_ID), "doc_id", "n_tokens")
+    tokenizer = Tokenizer.from_file(vocabulary)
+    tokenizer.encode_special_tokens = True
+    assert counted == in_order((doc_id, len(tokenizer.encode(text or "")) + 1) for doc_id, text in rows)
+
+
+def test_an_end_id_that_a_text_can_hold_is_refused(spark, tmp_path):
+    with pytest.raises(PythonException, match="end id 2"):
+        write_flat_tokens(documents(spark, [(1, "#")]), f"{tmp_path}/flat", vocabulary_path(STORE_VOCABULARY), 2)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidebook.llm.character_models import train_randomness_model
 from tidebook.llm.collocations import mine_collocations
 from tidebook.llm.exact_dedup import duplicate_groups
+from tidebook.llm.flat_files import count_flat_tokens, write_flat_tokens
 from tidebook.llm.inputs import read_corpus_table
 from tidebook.llm.jaccard import near_duplicate_classes
 from tidebook.llm.main_text import extract_main_text
@@ -16,7 +17,14 @@ from tidebook.llm.packing import pack_documents, piece_digests
 from tidebook.llm.quality import co_train, describe_documents, score_documents
 from tidebook.llm.scratch import materialized
 from tidebook.llm.secret_scan import find_secrets, labelled_samples, span_digests
-from tidebook.llm.settings import PACKING_END_ID, PACKING_VOCABULARY, SOURCE_WEIGHTS, STORE_END_ID, STORE_VOCABULARY
+from tidebook.llm.settings import (
+    FLAT_END_ID,
+    PACKING_END_ID,
+    PACKING_VOCABULARY,
+    SOURCE_WEIGHTS,
+    STORE_END_ID,
+    STORE_VOCABULARY,
+)
 from tidebook.llm.substrings import remove_repeats
 from tidebook.llm.token_store import read_token_store, write_token_store
 from tidebook.llm.tokenizer import vocabulary_path
@@ -30,6 +38,15 @@ def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     return score_documents(described, co_train(described, read_corpus_table(spark, input_dir, "labels")))
 
 
+def token_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Export all documents as flat token files, and count each one's tokens there, with and without its end id."""
+    docs, folder = read_corpus_table(spark, input_dir, "documents"), scratch_path(spark, "flat-tokens")
+    write_flat_tokens(docs, folder, vocabulary_path(STORE_VOCABULARY), FLAT_END_ID)
+    return count_flat_tokens(spark, folder, FLAT_END_ID).selectExpr(
+        "doc_id", "n_tokens", "n_tokens - 1 AS text_tokens", "doc_index", "start", "terminated"
+    )
+
+
 def packed_pieces(spark: SparkSession, input_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     docs = read_corpus_table(spark, input_dir, "documents")

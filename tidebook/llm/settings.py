@@ -5,6 +5,8 @@ PACKING_END_ID = 1
 
 STORE_VOCABULARY = "byte_bpe_50k.json"
 STORE_END_ID = 2
+# Flat files are cut at their end id, so it is that vocabulary's special token.
+FLAT_END_ID = 50256
 
 # Given in turn to the sources, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
