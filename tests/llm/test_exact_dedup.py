@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import hashlib
+import tracemalloc
 from collections import defaultdict
 from random import Random
 
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -11,7 +13,7 @@ from tests.builders import rows_of
 from tests.comparison import plan_of
 from tests.llm.corpora import documents, in_order, lowered, odd_rows, prose
 from tidebook.llm.corpus import pick_rows
-from tidebook.llm.exact_dedup import ContentTable, drop_exact_duplicates, duplicate_groups
+from tidebook.llm.exact_dedup import ContentTable, _settle, drop_exact_duplicates, duplicate_groups
 from tidebook.llm.inputs import read_corpus_table
 from tidebook.session import overridden
 
@@ -67,3 +69,21 @@ def test_fetching_whole_rows_shuffles_each_side_once(spark, sample_dir):
     docs = read_corpus_table(spark, sample_dir, "documents")
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert plan_of(pick_rows(docs, docs.selectExpr("doc_id", "n_chars AS row_hash"))).count("Exchange") == 2
+
+
+def test_a_bucket_needs_no_more_memory_for_a_text_with_more_records():
+    def peak_bytes(batches):
+        def bucket():
+            for first in range(0, 1_000 * batches, 1_000):
+                numbers = dict.fromkeys(["record", "doc_id", "row_hash"], range(first, first + 1_000))
+                yield pa.record_batch({**numbers, "copies": [3] * 1_000, "content": [b"common"] * 1_000})
+
+        tracemalloc.start()
+        for batch in _settle(bucket(), table_bytes=1_000):
+            size = batch["group_size"][-1].as_py()
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert size == 3_000 * batches
+        return peak
+
+    assert 2 * peak_bytes(5) > peak_bytes(100)

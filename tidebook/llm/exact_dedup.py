@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from itertools import count
 
 import pyarrow as pa
@@ -27,7 +27,8 @@ from tidebook.operators.keyed import union_all
 # What an entry of a table takes beyond its content.
 _ENTRY_BYTES = 512
 
-# A row with `content` is a record that waits for its bucket. A row with `group_size` is a record's verdict.
+# A row with `content` is a record that waits for its bucket. A row with `record` and `group` says where a record
+# belongs, and a row with `group_size` is that group's verdict.
 _SPILL_SCHEMA = pa.schema(
     {
         "record": pa.int64(),
@@ -36,9 +37,10 @@ _SPILL_SCHEMA = pa.schema(
         "copies": pa.int64(),
         "entry_bytes": pa.int64(),
         "content": pa.binary(),
+        "group": pa.int64(),
         "keep_id": pa.int64(),
         "group_size": pa.int64(),
-        "wins": pa.bool_(),
+        "best_record": pa.int64(),
         "text_sha256": pa.string(),
     }
 )
@@ -46,17 +48,19 @@ _SPILL_SCHEMA = pa.schema(
 
 @dataclass(slots=True)
 class Group:
-    """The rows or records with one content, and the `best` of them: the one with the largest id."""
+    """The `copies` of one content, and the `best` of them: the one with the largest id. No other is held."""
 
     content: bytes
     hash: int
+    place: int
     copies: int = 0
     best: dict | None = None
-    members: list[dict] = field(default_factory=list)
+    first_record: int | None = None
 
     def add(self, member: dict, copies: int = 1) -> None:
+        if not self.copies:
+            self.first_record = member.get("record")
         self.copies += copies
-        self.members.append(member)
         if self.best is None or _precedence(member) > _precedence(self.best):
             self.best = member
 
@@ -75,7 +79,7 @@ class ContentTable:
         slot = self._probe(content, content_hash)
         group = self._slots[slot]
         if group is None and self._free_bytes > 0:
-            group = self._slots[slot] = Group(content, content_hash)
+            group = self._slots[slot] = Group(content, content_hash, len(self.groups))
             self.groups.append(group)
             self._free_bytes -= len(content) + _ENTRY_BYTES
             if 2 * len(self.groups) > len(self._slots):
@@ -99,7 +103,7 @@ def duplicate_groups(docs: DataFrame, table_bytes: int = 32 << 20, max_buckets:
 
     Texts are equal if they are identical after lower-casing A to Z, and a null text is empty. Of equal
     texts exactly one row is `kept`, the one with the largest id, even if that row is repeated. A null id
-    is smaller than any other. An empty table gives no rows.
+    is smaller than any other. Other columns are ignored, and an empty table gives no rows.
 
     A bucket's table holds `table_bytes`, and at least one text however long. One level of partitioning
     makes up to `max_buckets`. The result depends on neither.
@@ -119,11 +123,13 @@ def duplicate_groups(docs: DataFrame, table_bytes: int = 32 << 20, max_buckets:
             records = spill.where("copies > 0").select("record", "doc_id", "row_hash", "copies", "content")
             dealt = records.repartition(buckets, F.xxhash64(F.lit(level), "content"))
             spill = materialized(dealt.mapInArrow(lambda bucket: _settle(bucket, table_bytes), schema))
-            verdicts.append(spill.where("group_size > 0"))
-        settled = union_all(*verdicts).select("record", "keep_id", "group_size", "wins", "text_sha256")
+            verdicts.append(spill.where("group IS NOT NULL"))
+        settled = union_all(*verdicts)
+        groups = settled.where("group_size > 0").select("group", "keep_id", "group_size", "best_record", "text_sha256")
+        records = settled.where("record IS NOT NULL").select("record", "group").join(groups, "group")
         members = rows.selectExpr("record", "doc_id", "row_hash", "copies IS NOT NULL AS is_best")
-        return members.join(settled, "record").selectExpr(
-            "doc_id", "keep_id", "group_size", "is_best AND wins AS kept", "text_sha256", "row_hash"
+        return members.join(records, "record").selectExpr(
+            "doc_id", "keep_id", "group_size", "is_best AND record = best_record AS kept", "text_sha256", "row_hash"
         )
 
     return result_only(docs.sparkSession, build)
@@ -140,40 +146,48 @@ def _precedence(member: dict) -> tuple[bool, int, int]:
 
 def _merge_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give the equal rows of each batch one record number. Only the best of them carries the content."""
-    numbers = count(TaskContext.get().partitionId() << 36)
+    first_record = TaskContext.get().partitionId() << 36
     for batch in batches:
-        table = ContentTable()
-        for row, text in zip(batch.drop_columns("text").to_pylist(), batch["text"].cast(pa.large_binary())):
-            table.group_of(text.as_py().lower()).add(row)
-        rows = []
-        for group, record in zip(table.groups, numbers):
+        table, rows = ContentTable(), batch.drop_columns("text").to_pylist()
+        for row, text in zip(rows, batch["text"].cast(pa.large_binary())):
+            group = table.group_of(text.as_py().lower())
+            row["record"] = first_record + group.place
+            group.add(row)
+        for group in table.groups:
             entry_bytes = len(group.content) + _ENTRY_BYTES
             group.best.update(copies=group.copies, entry_bytes=entry_bytes, content=group.content)
-            rows += [row | {"record": record} for row in group.members]
+        first_record += len(table.groups)
         yield from _in_batches(rows)
 
 
 def _settle(bucket: Iterable[pa.RecordBatch], table_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Give verdicts on the records whose content found room in the table, and pass on the others.
+    """Name the group of each record whose content finds room in the table, and pass on the others.
 
-    A full table still takes the later records of the contents that it has, so no group is split.
+    A full table still takes the later records of the contents that it has, so no group is split. Records
+    leave as they come, so a text takes the same memory however many it has.
     """
     table = ContentTable(table_bytes)
     for batch in bucket:
-        overflow = []
+        outcomes = []
         for record, content in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
             content = content.as_py()
             if group := table.group_of(content):
                 group.add(record, record["copies"])
+                outcomes.append({"record": record["record"], "group": group.first_record})
             else:
-                overflow.append(record | {"entry_bytes": len(content) + _ENTRY_BYTES, "content": content})
-        yield from _in_batches(overflow)
-    verdicts = []
-    for group in table.groups:
-        digest = hashlib.sha256(group.content).hexdigest()
-        verdict = {"keep_id": group.best["doc_id"], "group_size": group.copies, "text_sha256": digest}
-        verdicts += [verdict | {"record": row["record"], "wins": row is group.best} for row in group.members]
-    yield from _in_batches(verdicts)
+                outcomes.append(record | {"entry_bytes": len(content) + _ENTRY_BYTES, "content": content})
+        yield from _in_batches(outcomes)
+    yield from _in_batches([_verdict(group) for group in table.groups])
+
+
+def _verdict(group: Group) -> dict:
+    return {
+        "group": group.first_record,
+        "keep_id": group.best["doc_id"],
+        "group_size": group.copies,
+        "best_record": group.best["record"],
+        "text_sha256": hashlib.sha256(group.content).hexdigest(),
+    }
 
 
 def _in_batches(rows: list[dict], size: int = 1024) -> Iterator[pa.RecordBatch]:
