@@ -99,3 +99,27 @@ def test_overlaps_accumulate_over_panels():
     left, right = ([random.permutation(9_000)[:size] for size in sizes] for sizes in ([7_000, 3, 0], [8_000, 50]))
     expected = [[len(set(one) & set(other)) for other in right] for one in left]
     assert overlap_counts(left, right).tolist() == expected
+
+
+@pytest.fixture(scope="module")
+def form_letters():
+    """One text with five slots, so that every row has many neighbours and hardly a link. And their true classes."""
+    random = Random(6)
+    parts = [prose(random, 19) for _ in range(5)]
+    rows = [(n, " ".join(f"{part} slot{random.randrange(40)}" for part in parts)) for n in range(900)]
+    return rows, brute_force(rows)
+
+
+@pytest.mark.parametrize("count_links", [False, True])
+def test_many_small_neighbouring_groups_are_packed_into_few_tiles(spark, form_letters, count_links):
+    (rows, expected), placed = form_letters, []
+
+    def counting(sides, *others):
+        placed.append(sides.count())
+        return multiply_tiles(sides, *others)
+
+    with mock.patch.object(jaccard, "multiply_tiles", counting):
+        classes = near_duplicate_classes(documents(spark, rows), count_links=count_links)
+    columns = ["doc_id", "n_shingles", "component_id", "n_links"][: 3 + count_links]
+    assert rows_of(classes, *columns) == [row[: len(columns)] for row in expected]
+    assert sum(placed) <= 5 * len(rows)

@@ -2,7 +2,8 @@
 
 With `A` the document-by-shingle matrix, `A * transpose(A)` holds all overlaps. It is computed in tiles:
 
-1. Rows are grouped so that similar ones lie together, and groups are cut into blocks of bounded size.
+1. Rows are grouped so that similar ones lie together. Small groups with many neighbours are packed together,
+   and large groups are cut into blocks of bounded size.
 2. Two groups get tiles only if they share a rare column, and their sizes leave room for enough overlap
    from there on (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008).
 3. Each tile accumulates its overlaps, discards the pairs below the bound that their sizes give, and is
@@ -18,11 +19,14 @@ from pyspark.sql import functions as F
 
 from tidebook.llm.corpus import BLOCK_BYTES, pick_rows
 from tidebook.llm.incidence import incidence_rows, multiply_tiles
+from tidebook.llm.prefix_scan import prefix_scan
 from tidebook.llm.scratch import lookup_table, materialized, result_only
 from tidebook.operators.graph import connected_components
 from tidebook.operators.keyed import first_per_key
 
 _BLOCK_ROWS = 512
+# Groups are packed if more than this many share a prefix column, as each pair of them would need a tile.
+_FEW_GROUPS = 4
 
 
 def near_duplicate_classes(
@@ -39,7 +43,8 @@ def near_duplicate_classes(
     of them are its one shingle. Two documents link if their intersection is at least `percent` of their
     union. `component_id` is the smallest id that links lead to, the document's own included. A null or
     wordless text links with nothing, and an empty table gives no rows. Rows with a null or repeated id are
-    documents of their own; `class_key` tells their classes apart where the ids cannot.
+    documents of their own; `class_key` tells their classes apart where the ids cannot. A very long text counts
+    whole, and other columns are ignored.
 
     A large group of near copies costs time in proportion to its size, as links among rows that are known
     to be connected are not looked for. `count_links` adds `n_links`, the number of other documents that
@@ -60,7 +65,11 @@ def near_duplicate_classes(
         if not count_links and not crowded.isEmpty():
             links = materialized(multiply_tiles(lookup_table(_leader_tiles(crowded)), matrix, percent))
             blocks = _cut_into_blocks(materialized(_with_cores_apart(members, links)), block_entries)
-        tiles = lookup_table(_candidate_tiles(matrix, blocks, percent))
+        postings = materialized(_group_postings(matrix, blocks))
+        if not (entangled := materialized(_entangled_groups(postings, blocks, percent, block_entries))).isEmpty():
+            blocks = _packed(blocks, entangled)
+            postings = materialized(_group_postings(matrix, blocks))
+        tiles = lookup_table(_candidate_tiles(postings, blocks, percent))
         links = materialized(links.union(multiply_tiles(tiles, matrix, percent)))
         classes = _classes(rows, links)
         columns = ["doc_id", "n_shingles", "component_id", "class_key", "row_hash"]
@@ -104,21 +113,47 @@ def _with_cores_apart(members: DataFrame, leader_links: DataFrame) -> DataFrame:
     return members.join(cores, ["node", "group"], "left").withColumn("group", F.coalesce("core", "group"))
 
 
-def _candidate_groups(matrix: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
-    """The groups `low` <= `high` between which a link may lie. A core is connected already.
-
-    Two rows have no more in common than either has `left` from the first column that they share.
-    """
-    postings = (
+def _group_postings(matrix: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Per prefix `column` and `group`: its `n` rows, their least `size`, and the most that one has `left`."""
+    return (
         matrix.join(blocks.select("node", "group"), "node")
         .selectExpr("group", "n_shingles", "entries", "posexplode(prefix) AS (place, column)")
         .groupBy("column", "group")
         .agg(F.expr("min(n_shingles) AS size"), F.expr("max(entries - place) AS left"), F.expr("count(*) AS n"))
     )
-    # The smaller row of a linked pair has enough left to link with a row of its own size.
-    smaller = postings.where(f"{100 + percent}L * left >= {2 * percent} * size")
+
+
+def _of_smaller_rows(postings: DataFrame, percent: int) -> DataFrame:
+    """The smaller row of a linked pair has enough left to link with a row of its own size."""
+    return postings.where(f"{100 + percent}L * left >= {2 * percent} * size")
+
+
+def _entangled_groups(postings: DataFrame, blocks: DataFrame, percent: int, block_entries: int) -> DataFrame:
+    """The small groups with many neighbours, the lowest of which is their `anchor`. `load` is their part of a block."""
+    uses = _of_smaller_rows(postings, percent).where("group >= 0")
+    columns = uses.groupBy("column").agg(F.min("group").alias("anchor"), F.count("*").alias("groups"))
+    crowded = materialized(columns.where(F.col("groups") > _FEW_GROUPS))
+    anchors = uses.join(crowded, "column").groupBy("group").agg(F.min("anchor").alias("anchor"))
+    load = F.expr(f"greatest(ceil(sum(entries) * {_BLOCK_ROWS} / {block_entries}), count(*)) AS load")
+    return anchors.join(blocks.groupBy("group").agg(load), "group").where(F.col("load") <= _BLOCK_ROWS // 2)
+
+
+def _packed(blocks: DataFrame, entangled: DataFrame) -> DataFrame:
+    """Fill blocks with the entangled groups, neighbours side by side. Each such block is one group from now on."""
+    packs = prefix_scan(entangled, [], ["anchor", "group"], {"before": "load"})
+    packs = packs.selectExpr("group", f"min(group) OVER (PARTITION BY before DIV {_BLOCK_ROWS}) AS pack")
+    regrouped = blocks.join(packs, "group", "left").withColumn("group", F.coalesce("pack", "group"))
+    return lookup_table(regrouped.drop("pack"))
+
+
+def _candidate_groups(postings: DataFrame, percent: int) -> DataFrame:
+    """The groups `low` <= `high` between which a link may lie. A core is connected already.
+
+    Two rows have no more in common than either has `left` from the first column that they share.
+    """
     return (
-        smaller.alias("a")
+        _of_smaller_rows(postings, percent)
+        .alias("a")
         .join(postings.alias("b"), "column")
         .where(f"{100 + percent}L * least(a.left, b.left) >= {percent} * (a.size + b.size)")
         .where("a.group <> b.group OR (a.group >= 0 AND a.n > 1)")
@@ -127,11 +162,11 @@ def _candidate_groups(matrix: DataFrame, blocks: DataFrame, percent: int) -> Dat
     )
 
 
-def _candidate_tiles(matrix: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
+def _candidate_tiles(postings: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
     """The nodes on the two sides of every tile that may hold a link."""
     used = blocks.select(F.struct("group", "block").alias("side")).distinct()
     tiles = (
-        _candidate_groups(matrix, blocks, percent)
+        _candidate_groups(postings, percent)
         .join(used.selectExpr("side.group AS low", "side AS first"), "low")
         .join(used.selectExpr("side.group AS high", "side AS second"), "high")
         .where("first <= second")
