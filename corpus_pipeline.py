@@ -1,12 +1,15 @@
 """From raw documents to packed training sequences.
 
 Every stage takes the session, the documents that the stage before it kept, and the input folder. All but
-the last return rows of their input, with all its columns. Nulls, repeated rows and empty tables are
-treated as each stage's operator describes.
+the last return rows of their input with all its columns, whatever these are called. A null text counts as an
+empty one, a very long text is judged whole, and an empty table gives an empty table.
+
+`write_sequences` stores the tokens for a training run, and `run` lists where each piece of a document lies.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,29 +26,45 @@ from tidebook.llm.tokenizer import vocabulary_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, co-trained on these documents and their labels, rejects."""
+    """Drop what a classifier, co-trained on these documents and their labels, rejects.
+
+    Repeated rows share one verdict, and null metadata is a value like any other. A row at the threshold stays,
+    so without labels all do.
+    """
     model = co_train(describe_documents(docs), read_corpus_table(spark, sf_dir, "labels"))
     return drop_low_quality(docs, model)
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of equal texts, keep the row with the largest id."""
+    """Of equal texts, keep the row with the largest id.
+
+    A null id is the smallest, a repeated row stays once, and of all null and empty texts one stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near duplicates, keep the row with the smallest id."""
+    """Of each class of near duplicates, keep the row with the smallest id.
+
+    A null id comes last, and a hash decides between rows of one id. A text without words is like no other.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents, under their own ids, until the sources follow their weights."""
+    """Leave out or repeat documents, under their own ids, until the sources follow their weights.
+
+    Null is a source like any other, repeated rows count separately, and texts without words are left out.
+    """
     return mixed_rows(docs, mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHTS)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeats included, into sequences, and list the pieces."""
-    return piece_digests(pack_documents(docs, vocabulary_path(PACKING_VOCABULARY), PACKING_END_ID))
+    """Pack every row, repeats and null ids included, into sequences, and list the pieces.
+
+    An empty text is just the end id, and a very long one is cut into several pieces.
+    """
+    return piece_digests(_sequences(docs))
 
 
 STAGES = [
@@ -59,7 +78,22 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet, and read by the next stage."""
+    return _after(STAGES, spark, sf_dir)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like `run`, but also keep the sequences with their `token_ids`, as Parquet in the new folder `output`."""
+    sequences = _sequences(_after(STAGES[:-1], spark, sf_dir))
+    sequences.write.parquet(output)
+    return piece_digests(spark.read.schema(sequences.schema).parquet(output))
+
+
+def _sequences(docs: DataFrame) -> DataFrame:
+    return pack_documents(docs, vocabulary_path(PACKING_VOCABULARY), PACKING_END_ID)
+
+
+def _after(stages: list[tuple[str, Callable[..., DataFrame]]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = result_only(spark, partial(stage, spark, docs, sf_dir))
     return docs

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from html import unescape
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -16,7 +18,7 @@ from tests.llm.corpora import documents, library_ids, lowered, odd_rows
 from tidebook.catalog import public_functions
 from tidebook.llm import queries, sql
 from tidebook.llm.inputs import CORPUS_COLUMNS
-from tidebook.llm.settings import PACKING_VOCABULARY
+from tidebook.llm.settings import PACKING_END_ID, PACKING_VOCABULARY
 
 QUERIES = public_functions(queries) | {"pipeline": corpus_pipeline.run}
 STATED = [name for name in QUERIES if hasattr(sql, name.upper())]
@@ -87,3 +89,16 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, sample_dir, tmp_p
     assert set(ids["packing"]) == set(ids["source_mix"])
     tokens = sum(len(library_ids(PACKING_VOCABULARY, text)) + 1 for text in kept["source_mix"]["text"].to_pylist())
     assert sum(kept["packing"]["length"].to_pylist()) == tokens
+
+
+@pytest.mark.parametrize("name", ["pipeline"])
+def test_the_written_sequences_hold_the_tokens_of_the_listed_pieces(spark, results, sample_dir, tmp_path, name):
+    pieces = corpus_pipeline.write_sequences(spark, sample_dir, str(tmp_path / "sequences")).toArrow()
+    assert_same_tables(pieces, results(name=name))
+    tokens = {row["sequence_id"]: row["token_ids"] for row in pq.read_table(tmp_path / "sequences").to_pylist()}
+    texts = {row["doc_id"]: row["text"] for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()}
+    for piece in pieces.to_pylist():
+        stored = np.frombuffer(tokens[piece["sequence_id"]], "<u4", piece["length"], 4 * piece["offset"])
+        ids = [*library_ids(PACKING_VOCABULARY, texts[piece["doc_id"]]), PACKING_END_ID]
+        assert stored.tolist() == ids[piece["start"] : piece["start"] + piece["length"]]
+        assert zlib.crc32(stored) == piece["ids_crc32"]

@@ -9,6 +9,7 @@ from threading import Event
 
 from pyspark.sql import SparkSession
 
+import corpus_pipeline
 from tests.comparison import assert_same_tables
 from tidebook.catalog import public_functions
 from tidebook.llm import queries
@@ -42,7 +43,7 @@ def losing_shuffle_output(spark: SparkSession) -> Iterator[set[int]]:
 
 
 def test_lost_shuffles_change_no_result(spark, sample_dir):
-    every_query = public_functions(queries).values()
+    every_query = [*public_functions(queries).values(), corpus_pipeline.run]
 
     def run_all():
         with ThreadPoolExecutor(max_workers=len(every_query)) as pool:

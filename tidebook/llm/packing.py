@@ -107,7 +107,8 @@ def pack_documents(
     `pad_id` unless `n_tokens` is a power of two. Sequence ids are unique but not consecutive.
 
     A null or empty text is just `end_id`. Rows with a null or repeated id are packed like any other, and
-    the repeats of a row are dealt into different groups. An empty table gives no sequence.
+    the repeats of a row are dealt into different groups. A very long text fills several sequences. Other columns
+    are ignored, and an empty table gives no sequence.
     """
     if sequence_length < 1:
         raise ValueError("A sequence must hold at least one token.")

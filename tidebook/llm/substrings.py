@@ -58,7 +58,7 @@ def remove_repeats(
     between them. `repeats` are the maximal stretches removed, from word `start` up to word `end`.
 
     A null text has no words. Rows with a null or repeated id are documents of their own, so a repeated
-    row is a repeat. An empty table gives no rows.
+    row is a repeat. A very long text is searched whole. Other columns are ignored, and an empty table gives no rows.
 
     Anchors have `anchor_words`, and up to `max_paired` occurrences of one are extended in pairs; neither
     changes the result. Anchors and windows are compared by 64-bit fingerprints, single words by 32 bits.

@@ -62,7 +62,8 @@ def top_inner_products(
     Both tables have a `vec_id` and a `vector` of integers. The score is the inner product, limited to
     the range of a long, and ties go to the smaller id. Rows with the query's own id are no candidates
     for it. Rows with a null id or vector take no part, and a shorter vector is continued with zeros.
-    Repeated candidates count separately; of queries with the same id, the greatest vector is asked.
+    Repeated candidates count separately; of queries with the same id, the greatest vector is asked. Other columns
+    are ignored, and if either table is empty, so is the result.
 
     Every block of queries meets every block of candidates in a task of its own, which sends on `k` rows
     per query. Nothing is broadcast, so both tables may have any size.
