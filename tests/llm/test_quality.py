@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
+import re
+import string
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import frame, rows_of
 from tests.llm.corpora import documents, odd_rows, prose
 from tidebook.llm.inputs import read_corpus_table
-from tidebook.llm.quality import co_train, describe_documents, drop_low_quality, score_documents
+from tidebook.llm.quality import (
+    Linear,
+    _most_confident,
+    co_train,
+    describe_documents,
+    drop_low_quality,
+    fit_logistic,
+    score_documents,
+)
+from tidebook.llm.views import content_view, metadata_view
 
 LABELS = "doc_id long, quality int"
 
@@ -67,3 +79,50 @@ def test_without_a_bad_example_every_row_stays(spark, labels):
     kept = drop_low_quality(docs, model)
     assert kept.dtypes == docs.dtypes
     assert rows_of(kept, "doc_id", "text", "content") == rows_of(docs, "doc_id", "text", "content")
+
+
+def test_a_few_labels_teach_that_random_letters_are_no_prose(spark, sample_dir):
+    random = Random(5)
+    docs, labels = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    good = rows_of(docs.join(labels.where("quality = 1"), "doc_id", "left_semi").where("n_chars > 300"))
+    scrambled = [
+        (-1 - doc_id, re.sub("[a-z]", lambda _: random.choice(string.ascii_lowercase), text), *metadata)
+        for doc_id, text, *metadata in good
+    ]
+    shown, held_out = scrambled[:20], [*scrambled[-100:], *good[-100:]]
+    known = labels.where(F.col("doc_id") < good[-100][0]).union(frame(spark, LABELS, [(row[0], 0) for row in shown]))
+    model = co_train(describe_documents(documents(spark, [*rows_of(docs), *shown])), known)
+    verdicts = rows_of(score_documents(describe_documents(documents(spark, held_out)), model), "doc_id", "keep")
+    assert np.mean([keep == (doc_id >= 0) for doc_id, keep in verdicts]) >= 0.98
+
+
+def test_the_views_share_no_input(spark):
+    docs = documents(spark, odd_rows())
+    assert docs.select("text").select(content_view()).count() == docs.drop("text").select(metadata_view()).count()
+
+
+def test_the_fit_equals_plain_gradient_descent():
+    random = np.random.default_rng(1)
+    features, weights = random.normal(size=(60, 3)), random.uniform(0.2, 1, 60)
+    labels = (features @ [2, -1, 0] + random.normal(size=60) > 0).astype(float)
+    design, prior = np.column_stack([features, np.ones(60)]), np.array([1.0, 0, 0, -1])
+    solution = prior
+    for _ in range(5_000):
+        errors = 1 / (1 + np.exp(-design @ solution)) - labels
+        solution = solution - 0.02 * (design.T @ (weights * errors) + 0.7 * (solution - prior))
+    fitted = fit_logistic(features, labels, Linear(prior[:3], prior[3]), 0.7, weights)
+    assert [*fitted.weights, fitted.bias] == pytest.approx(solution, abs=0.01)
+
+
+def test_the_pseudo_labels_are_those_of_sorting_all_verdicts(spark):
+    random = Random(4)
+    rows = [
+        (random.getrandbits(64) - 2**63, random.choice([None] * 9 + [1.0]), [0], random.gauss(0, 3), random.gauss(0, 3))
+        for _ in range(3_000)
+    ]
+    table = frame(spark, "draw long, label double, metadata array<int>, own double, other double", rows)
+    chosen = _most_confident(table.repartition(5), F.col("own"), F.expr("own + other"), 200, 0.75, 0.9)
+    sure = [row for row in rows if row[1] is None and abs(row[3]) >= np.log(9) and row[3] * (row[3] + row[4]) > 0]
+    sure.sort(key=lambda row: (-int(abs(row[3]) * 16), row[0]))
+    good, bad = ([(row[0], label) for row in sure if (row[3] > 0) == label] for label in (1, 0))
+    assert sorted(zip(chosen["draw"].to_pylist(), chosen["label"].to_pylist())) == sorted(good[:150] + bad[:50])

@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from tidebook.llm.corpus import document_id, row_hash
 from tidebook.llm.scratch import materialized
-from tidebook.llm.views import METADATA_SLOTS, content_view, metadata_view
+from tidebook.llm.views import METADATA_SLOTS, PAIR_SLOTS, WORD_SLOTS, content_matrix, content_view, metadata_view
 
 _TEACHER_OF = {"content": "metadata", "metadata": "content"}
 _PENALTIES = {"content": 0.2, "metadata": 5.0}
-# Added to each content feature's spread, so that scaling does not blow up one that hardly varies.
-_LEAST_SPREAD = 0.03
+# Added to each content feature's spread, so that scaling does not blow up one that hardly varies. The hashed
+# features are many and noisy, and get more, so that a handful of labels cannot be explained by them alone.
+_LEAST_SPREAD, _LEAST_HASHED_SPREAD = 0.03, 0.1
 _PSEUDO_LABEL_WEIGHT = 0.25
 _HELD_OUT_ONE_IN = 4
 # Verdicts whose log-odds lie within one step count as equally sure.
@@ -117,7 +118,8 @@ def score_documents(described: DataFrame, model: QualityModel, threshold: float
     """One row per described row: `doc_id`, `quality_score`, each view's score, and whether to `keep` it.
 
     A null text is scored as an empty one, and a null source or language as one more of its kind. Rows with
-    a null or repeated id are scored like any other. A score equal to the threshold keeps the row.
+    a null or repeated id are scored like any other, and a very long text is described whole. A score equal to
+    the threshold keeps the row. Other columns are ignored, and an empty table gives no rows.
     """
     scores = [score.alias(name) for name, score in model.scores().items()]
     return described.select("doc_id", *scores).withColumn("keep", F.col("quality_score") >= threshold)
@@ -164,21 +166,25 @@ def _logit(chance: float) -> float:
 
 
 def _features(view: str, rows: pa.Table) -> np.ndarray:
-    values = rows[view].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
     if view == "content":
-        return values
+        return content_matrix(rows[view])
+    slots = rows[view].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
     counts = np.zeros((len(rows), METADATA_SLOTS), np.float32)
-    np.add.at(counts, (np.arange(len(rows))[:, None], values), 1)
+    np.add.at(counts, (np.arange(len(rows))[:, None], slots), 1)
     return counts
 
 
 def _log_odds(view: str, model: Linear) -> Column:
-    weights = F.expr(f"array({', '.join(f'{weight!r}D' for weight in model.weights.tolist())})")
+    def of_content(views: pa.Array) -> pa.Array:
+        # Unlike a matrix product, this sum does not depend on the rows that share the batch.
+        return pa.array((content_matrix(views) * model.weights).sum(axis=1) + model.bias)
+
+    if not model.weights.any():
+        return F.lit(model.bias)
     if view == "content":
-        terms = F.transform(view, lambda value, place: value * weights[place])
-    else:
-        terms = F.transform(view, lambda slot: weights[slot])
-    return F.aggregate(terms, F.lit(model.bias), lambda total, term: total + term)
+        return F.arrow_udf(of_content, "double")(view)
+    weights = F.expr(f"array({', '.join(f'{weight!r}D' for weight in model.weights.tolist())})")
+    return F.aggregate(view, F.lit(model.bias), lambda total, slot: total + weights[slot])
 
 
 def _fit_view(view: str, training: pa.Table, lessons: pa.Table, held_out: pa.Table, final: bool = False) -> Linear:
@@ -200,14 +206,18 @@ def _fit_uncalibrated(view: str, labelled: pa.Table, lessons: pa.Table) -> Linea
     weights = np.repeat([1.0, _PSEUDO_LABEL_WEIGHT], [len(labelled), len(lessons)])
     blank = Linear(np.zeros(features.shape[1]), 0.0)
     centre, spread = _standardisation(view, features)
-    standard = fit_logistic((features - centre) / spread, rows["label"].to_numpy(), blank, _PENALTIES[view], weights)
+    features -= centre
+    features /= spread
+    standard = fit_logistic(features, rows["label"].to_numpy(), blank, _PENALTIES[view], weights)
     return Linear(standard.weights / spread, float(standard.of(-centre / spread)))
 
 
 def _standardisation(view: str, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each feature's centre and spread. On a common scale, a rare mark can weigh as much as a common letter."""
     if view == "content":
-        return features.mean(axis=0, dtype=float), features.std(axis=0, dtype=float) + _LEAST_SPREAD
+        least = np.full(features.shape[1], _LEAST_SPREAD)
+        least[-PAIR_SLOTS - WORD_SLOTS :] = _LEAST_HASHED_SPREAD
+        return features.mean(axis=0, dtype=float), features.std(axis=0, dtype=float) + least
     return np.zeros(METADATA_SLOTS), np.ones(METADATA_SLOTS)
 
 

@@ -1,4 +1,4 @@
-"""Two separate descriptions of a document: what its text is made of, and where and in what shape it came."""
+"""Two descriptions of a document that share no input: what its text is made of, and where it came from."""
 
 from __future__ import annotations
 
@@ -10,11 +10,13 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidebook.llm.arrays import chunk_slices, from_binary, run_bounds, stretch_sums
+from tidebook.llm.arrays import ArrowColumn, chunk_slices, from_binary, run_bounds, stretch_sums, to_binary
 from tidebook.llm.corpus import document_text
 from tidebook.llm.words import Words, split_words, window_fingerprints
 
 METADATA_SLOTS = 192
+# The last features of the content view are hashed: first the pairs of characters, then the words.
+PAIR_SLOTS, WORD_SLOTS = 128, 96
 
 _BYTE_CLASSES = [
     string.ascii_lowercase.encode(),
@@ -30,50 +32,63 @@ _BYTE_CLASSES = [
 
 
 def content_view() -> Column:
-    """Numbers that describe the whole `text`: its mix of characters, its words and how much it repeats."""
+    """The `content_features` of the whole `text`, one byte each."""
 
     def describe(texts: pa.Array) -> pa.Array:
         features = np.concatenate([content_features(texts[rows]) for rows in chunk_slices(texts)])
-        return pa.ListArray.from_arrays(np.arange(len(features) + 1) * features.shape[1], features.ravel())
+        return to_binary(np.rint(255 * features).astype(np.uint8), np.arange(len(features) + 1))
 
-    return F.arrow_udf(describe, "array<float>")(document_text())
+    return F.arrow_udf(describe, "binary")(document_text())
+
+
+def content_matrix(views: ArrowColumn) -> np.ndarray:
+    """The features in some values of `content_view`, one row each."""
+    return from_binary(views)[0].reshape(len(views), -1) / np.float32(255)
 
 
 def metadata_view() -> Column:
-    """Hashed slots for a page's `source`, `lang`, stated `n_chars` and layout. No word enters them."""
-    text = document_text()
-    lines = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"))) + 1
-
-    def size_class(value: Column) -> Column:
-        return F.floor(2 * F.log2(F.greatest(value, F.lit(1))))
-
-    traits = {
-        "source": F.col("source"),
-        "language": F.col("lang"),
-        "length": size_class(F.col("n_chars")),
-        "lines": size_class(lines),
-        "line length": size_class(F.octet_length(text) / lines),
-    }
+    """Hashed slots for a page's `source`, `lang` and stated `n_chars`. The text does not enter them."""
+    length = F.floor(2 * F.log2(F.greatest("n_chars", F.lit(1))))
+    traits = {"source": F.col("source"), "language": F.col("lang"), "length": length}
     return F.array(*(F.pmod(F.hash(F.lit(name), value), F.lit(METADATA_SLOTS)) for name, value in traits.items()))
 
 
 def content_features(texts: pa.Array) -> np.ndarray:
-    """One row per text. All features are square roots of shares, so that none depends on the length."""
+    """One row per text: its kinds of characters and words, its repeats, its lines, its character pairs and words.
+
+    All features are square roots of shares, so they lie between 0 and 1 whatever the length.
+    """
     data, bounds = from_binary(texts)
-    histograms = np.array([np.bincount(data[first:last], minlength=256) for first, last in pairwise(bounds)])
     n_bytes = np.maximum(np.diff(bounds), 1)
+    histograms = _histograms(data, bounds, 256)
     shares = [histograms[:, list(members)].sum(axis=1) / n_bytes for members in _BYTE_CLASSES]
 
     words = split_words(texts)
-    lengths, fingerprints = words.ends - words.starts, words.fingerprints()
+    lengths, fingerprints, n_words = words.ends - words.starts, words.fingerprints(), np.maximum(words.per_text, 1)
     echoes = np.append(False, fingerprints[1:] == fingerprints[:-1])
     echoes[words.bounds[words.bounds < len(echoes)]] = False
     for is_of_kind in (lengths == 1, lengths <= 3, lengths > 10, lengths > 25, echoes):
-        shares.append(stretch_sums(is_of_kind, words.bounds) / np.maximum(words.per_text, 1))
+        shares.append(stretch_sums(is_of_kind, words.bounds) / n_words)
     shares += [_repeated_share(words, fingerprints, width) for width in (1, 3)]
+    shares.append(np.minimum((histograms[:, ord("\n")] + 1) / n_words, 1))
+
+    shares.append(_histograms(_pair_slots(data, bounds), bounds, PAIR_SLOTS) / n_bytes[:, None])
+    word_slots = (fingerprints % np.uint64(WORD_SLOTS)).astype(np.uint8)
+    shares.append(_histograms(word_slots, words.bounds, WORD_SLOTS) / n_words[:, None])
     return np.sqrt(np.column_stack(shares), dtype=np.float32)
 
 
+def _histograms(values: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
+    return np.array([np.bincount(values[first:last], minlength=size) for first, last in pairwise(bounds)])
+
+
+def _pair_slots(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A slot for each byte together with the one before it in its text."""
+    before = np.roll(data, 1).astype(np.uint16)
+    before[bounds[bounds < len(data)]] = ord("\n")
+    return (before * np.uint16(0x9E37) + data * np.uint16(0x6A09)) // np.uint16((1 << 16) // PAIR_SLOTS)
+
+
 def _repeated_share(words: Words, fingerprints: np.ndarray, width: int) -> np.ndarray:
     """The share of each text's runs of `width` words that it has had before."""
     windows = words.windows_per_text(width)
