@@ -31,6 +31,10 @@ class Folder:
         matches = self._glob(pattern)
         return _relative(matches[len(matches) - 1], pattern) if matches else None
 
+    def full_path(self, name: str) -> str:
+        """A name's absolute path, with its file system."""
+        return self._files.makeQualified(self._at(name)).toString()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:

@@ -2,16 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import UTC, date, datetime, timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 MINUTE_SECONDS = 60
 HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 
+CALENDAR_FUNCTION = "calendar"
+
+# The date dimension's attributes: their types, and their values for a day.
+_CALENDAR_PARTS = {
+    "year": ("smallint", "year({})"),
+    "month": ("smallint", "month({})"),
+    "day": ("smallint", "dayofmonth({})"),
+    "day_of_week": ("smallint", "dayofweek({}) - 1"),
+    "day_name": ("string", "date_format({}, 'EEEE')"),
+    "month_name": ("string", "date_format({}, 'MMMM')"),
+    "quarter": ("smallint", "quarter({})"),
+    "week_of_year": ("smallint", "weekofyear({})"),
+}
+
 
 def utc_date(moment: datetime | date) -> date:
     """The UTC day of a job's as-of argument. A time without a zone is taken to be UTC."""
@@ -25,6 +41,11 @@ def date_key(day: date) -> int:
     return day.year * 10_000 + day.month * 100 + day.day
 
 
+def date_of_key(key: int) -> date:
+    """The Python date that a date key stands for."""
+    return date(key // 10_000, key // 100 % 100, key % 100)
+
+
 def period_number(timestamp: Column | str, seconds: int) -> Column:
     """How many whole periods of this length lie between the epoch and the timestamp."""
     return F.floor(F.unix_seconds(timestamp) / seconds)
@@ -67,18 +88,24 @@ def day_of(time_id_column: str = "time_id") -> Column:
     return F.expr(f"make_date({key} div 10000, {key} div 100 % 100, {key} % 100)")
 
 
-def calendar_parts(day: Column | str) -> dict[str, Column]:
-    """The date dimension's attributes. Sunday is weekday 0 and weeks are ISO weeks."""
-    return {
-        "year": F.year(day).cast("smallint"),
-        "month": F.month(day).cast("smallint"),
-        "day": F.dayofmonth(day).cast("smallint"),
-        "day_of_week": (F.dayofweek(day) - 1).cast("smallint"),
-        "day_name": F.date_format(day, "EEEE"),
-        "month_name": F.date_format(day, "MMMM"),
-        "quarter": F.quarter(day).cast("smallint"),
-        "week_of_year": F.weekofyear(day).cast("smallint"),
-    }
+def calendar_parts(day: str) -> dict[str, Column]:
+    """The date dimension's attributes for the column `day`. Sunday is weekday 0 and weeks are ISO weeks."""
+    return {name: F.expr(value.format(day)).cast(kind) for name, (kind, value) in _CALENDAR_PARTS.items()}
+
+
+def register_calendar(spark: SparkSession) -> None:
+    """Offer `calendar(start_date, end_date)` to the session's SQL readers. It needs no stored dates.
+
+    It is a table with `calendar_date`, `time_id` and the `calendar_parts` of every day, both ends included.
+    A reversed range or a null date gives no rows.
+    """
+    key = "year({0}) * 10000 + month({0}) * 100 + dayofmonth({0})"
+    columns = {"calendar_date": ("date", "{}"), "time_id": ("int", key), **_CALENDAR_PARTS}
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {CALENDAR_FUNCTION}(start_date date, end_date date)
+        RETURNS TABLE ({", ".join(f"{name} {kind}" for name, (kind, _) in columns.items())})
+        RETURN SELECT {", ".join(f"CAST({value.format('one_day')} AS {kind})" for kind, value in columns.values())}
+        FROM (SELECT explode(if(start_date <= end_date, sequence(start_date, end_date), NULL)) AS one_day)""")
 
 
 def days_between(first: Column, last: Column, step_days: int = 1) -> Column:
@@ -92,6 +119,15 @@ def in_trailing_days(day: Column, as_of: datetime | date, days: int) -> Column:
     return day.between(last - timedelta(days=days - 1), last)
 
 
+def on_days(timestamp: Column, days: Collection[date]) -> Column:
+    """Whether the time lies in one of the UTC days, stated as ranges that a scan can skip by."""
+    one_day = timedelta(days=1)
+    midnights = {datetime(day.year, day.month, day.day, tzinfo=UTC) for day in days}
+    starts = sorted(start for start in midnights if start - one_day not in midnights)
+    ends = sorted(start + one_day for start in midnights if start + one_day not in midnights)
+    return reduce(or_, ((timestamp >= start) & (timestamp < end) for start, end in zip(starts, ends)), F.lit(False))
+
+
 def day_window(key: Sequence[str], day: str, first: int, last: int) -> WindowSpec:
     """A frame of calendar days relative to the current row's; missing days are not filled."""
     return Window.partitionBy(*key).orderBy(F.unix_date(day)).rangeBetween(first, last)

@@ -15,11 +15,13 @@ MAX_TEXT_LENGTH = 255
 class Constraints:
     """What a row must satisfy to be stored. Every text column is also limited in length.
 
-    `required` columns must not be null; `ranges` gives the decimal type that a column must fit.
+    `required` columns must not be null; `ranges` gives the decimal type that a column must fit. `references`
+    gives for an id the column with what a lookup found for it, which may be null only if the id is.
     """
 
     required: tuple[str, ...] = ()
     ranges: Mapping[str, str] = field(default_factory=dict)
+    references: Mapping[str, str] = field(default_factory=dict)
 
 
 def with_violations(rows: DataFrame, constraints: Constraints) -> DataFrame:
@@ -32,6 +34,10 @@ def with_violations(rows: DataFrame, constraints: Constraints) -> DataFrame:
             (name, "out_of_range", f"{name} IS NOT NULL AND try_cast({name} AS {kind}) IS NULL")
             for name, kind in constraints.ranges.items()
         ),
+        *(
+            (name, "unknown", f"{name} IS NOT NULL AND {found} IS NULL")
+            for name, found in constraints.references.items()
+        ),
     ]
     findings = ", ".join(
         f"if({broken}, array(struct('{name}' AS column_name, '{rule}' AS violation)), array())"

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from copy import copy
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidebook.functions.dates import on_days
 from tidebook.operators.keyed import union_all
 from tidebook.session import side_by_side, staged
 from tidebook.sources.inputs import read_input
@@ -69,6 +70,15 @@ class LoadInputs:
 
         return LoadInputs(bounded)
 
+    def on_days(self, days: Collection[date]) -> LoadInputs:
+        """Like `between`, for any set of UTC days."""
+
+        def bounded(name: str) -> DataFrame:
+            rows, time = self.table(name), _TIME_COLUMNS.get(name)
+            return rows.where(on_days(F.col(time), days)) if time else rows
+
+        return LoadInputs(bounded)
+
     @cached_property
     def responses(self) -> DataFrame:
         return self.table("api_responses")
@@ -141,7 +151,10 @@ class LoadInputs:
         quotes = self.quotes.join(token_of_unit(self.tokens), "feed_id")
         return quotes.select("unit", "fetched_at", "decimals", "price_usd")
 
+    def failures(self, *sources: Source) -> DataFrame:
+        """The sources' failed requests, which the loads skip."""
+        return union_all(*(failed(self.requests(source)) for source in dict.fromkeys(sources)))
+
     def report_failures(self, warehouse: Warehouse, *sources: Source) -> None:
-        """Record the sources' failed requests, which the loads skip, in the warehouse."""
-        failures = union_all(*(failed(self.requests(source)) for source in dict.fromkeys(sources)))
-        log_findings(warehouse.table(FAILED_REQUESTS), failures, "fetched_at")
+        """Record the sources' failed requests in the warehouse."""
+        log_findings(warehouse.table(FAILED_REQUESTS), self.failures(*sources), "fetched_at")

@@ -13,8 +13,11 @@ from tidebook.warehouse.writes import OBSERVATION_ORDER
 
 
 def merge_observations(
-    warehouse: Warehouse, observations: DataFrame, order: Sequence[str] = OBSERVATION_ORDER
+    warehouse: Warehouse, observations: DataFrame, order: Sequence[str] = OBSERVATION_ORDER, bulk: bool = False
 ) -> LoadReport:
-    """Give each key that the TVL table lacks its first valid observation; stored rows stay."""
+    """Give each key that the TVL table lacks its first valid observation; stored rows stay.
+
+    Symbols are taken literally. With `bulk`, even a small batch is compared through the table's key index.
+    """
     rows = observations.withColumnRenamed("observation_id", "seq")
-    return insert_facts(warehouse, FACT_TVL, rows, "tvl_observations", order)
+    return insert_facts(warehouse, FACT_TVL, rows, "tvl_observations", order, bulk=bulk)

@@ -143,7 +143,7 @@ def stored_pool_tvl_load(spark: SparkSession, sf_dir: str, as_of: datetime = AS_
 def unpriced_tvl_restatement(spark: SparkSession, sf_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every position that the on-chain loads could not price, before and after its correction from the log."""
     inputs, loaded = LoadInputs.from_folder(spark, sf_dir), Warehouse.scratch(spark)
-    tvl.load_tvl(inputs, loaded, as_of, feeds=[tvl.CDP_FEED, tvl.DEX_FEED, tvl.LENDING_FEED])
+    tvl.load_tvl(inputs, loaded, as_of, feeds=tvl.ON_CHAIN_FEEDS)
     warehouse = Warehouse.open(spark, loaded.location)
     restate_unpriced(inputs, warehouse)
     return (
@@ -156,7 +156,7 @@ def unpriced_tvl_restatement(spark: SparkSession, sf_dir: str, as_of: datetime =
     )
 
 
-def tvl_first_wins_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
+def tvl_first_wins_merge(spark: SparkSession, sf_dir: str, bulk: bool = False) -> DataFrame:
     """The TVL history after a merge of the incoming observations, each row with its origin's id."""
     snapshots, observations, protocols, tokens = read_inputs(
         spark, sf_dir, "tvl_snapshots", "tvl_observations", "protocols", "tokens"
@@ -164,7 +164,7 @@ def tvl_first_wins_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     seed_dimensions(warehouse, protocols, tokens)
     history_batch = import_snapshots(warehouse, schema.FACT_TVL, snapshots)
-    merge_observations(warehouse, observations)
+    merge_observations(warehouse, observations, bulk=bulk)
     is_history = F.col("batch") == history_batch
     return named_facts(warehouse, schema.FACT_TVL, with_batch=True).select(
         F.when(is_history, F.col("snapshot_id")).alias("snapshot_id"),
@@ -178,6 +178,19 @@ def tvl_first_wins_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def tvl_bulk_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per protocol and day, what a backfill of all observations through the key index adds to the history."""
+    return (
+        tvl_first_wins_merge(spark, sf_dir, bulk=True)
+        .groupBy("protocol_name", "snapshot_date")
+        .agg(
+            F.count("snapshot_id").alias("rows_stored"),
+            F.count("observation_id").alias("rows_added"),
+            F.expr("sum(tvl_usd) FILTER (WHERE observation_id IS NOT NULL) AS added_usd"),
+        )
+    )
+
+
 def pool_address_registry(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each protocol's current pool addresses in order; position 0 stands for an empty list."""
     responses, protocols = read_inputs(spark, sf_dir, "api_responses", "protocols")

@@ -160,7 +160,8 @@ LENDING_FEED = TvlFeed(
     addresses=partial(possible_holders, segment=LENDING),
 )
 OVERALL_FEED = TvlFeed((PROTOCOL_TVL,), overall_tvl, lambda inputs: inputs.protocols)
-ALL_FEEDS = (CDP_FEED, DEX_FEED, LENDING_FEED, OVERALL_FEED)
+ON_CHAIN_FEEDS = (CDP_FEED, DEX_FEED, LENDING_FEED)
+ALL_FEEDS = (*ON_CHAIN_FEEDS, OVERALL_FEED)
 
 
 def unite_feeds(inputs: LoadInputs, feeds: Sequence[TvlFeed] = ALL_FEEDS) -> DataFrame:

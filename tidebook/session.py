@@ -13,7 +13,7 @@ from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from tidebook.folders import Folder
 
@@ -139,6 +139,13 @@ def staged(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def staged_with(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Row]:
+    """`staged`, together with aggregates of the rows that are gathered during the write and so need no scan."""
+    observation, named = Observation(), [measure.alias(name) for name, measure in measures.items()]
+    kept = staged(rows.observe(observation, *named))
+    return kept, Row(**observation.get)
+
+
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the tables and checkpoints made inside the block when it ends, as a long-running stream must."""

@@ -14,7 +14,7 @@ from tidebook.functions.dates import time_id, utc_day
 from tidebook.functions.names import NATIVE_SYMBOL, NATIVE_UNIT
 from tidebook.operators.constraints import Constraints, accepted, rejected, with_violations
 from tidebook.operators.keyed import first_per_key, join_salted, last_per_key, union_all
-from tidebook.session import side_by_side, staged
+from tidebook.session import side_by_side, staged_with
 from tidebook.warehouse.dimensions import add_days, known_ids, protocol_ids, symbol_ids, unit_ids
 from tidebook.warehouse.schema import TableSpec
 from tidebook.warehouse.store import Warehouse
@@ -49,15 +49,16 @@ def insert_facts(
     job: str,
     order: Sequence[str] = OBSERVATION_ORDER,
     also_required: Sequence[str] = (),
+    bulk: bool = False,
 ) -> LoadReport:
     """Store the first valid row of each key that the table lacks; stored rows stay.
 
     In place of ids the rows have `protocol_name`, `asset_symbol` or `unit`, and they belong to the
     UTC day of `observed_at`. Unseen members are added to the dimensions, and rows that break a
-    constraint go to the quarantine under the name of the `job`.
+    constraint go to the quarantine under the name of the `job`. For `bulk`, see `insert_missing`.
     """
     winners = _screen(spec, rows, partial(first_per_key, order=order), also_required)
-    return _store(warehouse, spec, winners, job, insert_missing, order)
+    return _store(warehouse, spec, winners, job, partial(insert_missing, bulk=bulk), order)
 
 
 def upsert_facts(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, job: str) -> LoadReport:
@@ -66,6 +67,15 @@ def upsert_facts(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, job: st
     return _store(warehouse, spec, winners, job, replace_if_newer, OBSERVATION_ORDER)
 
 
+def resolve_facts(
+    warehouse: Warehouse, spec: TableSpec, rows: DataFrame, job: str, keep: Callable[..., DataFrame] = first_per_key
+) -> DataFrame:
+    """All steps of `insert_facts` but the last: returns the valid row to `keep` of each key, shaped like the table."""
+    batch = _Batch(warehouse, _screen(spec, rows, partial(keep, order=OBSERVATION_ORDER)))
+    facts, _ = side_by_side(warehouse.spark, partial(batch.facts, OBSERVATION_ORDER), partial(batch.set_aside, job))
+    return facts.selectExpr(*spec.typed(facts.columns))
+
+
 def constraints_for(
     spec: TableSpec, columns: Sequence[str], also_required: Sequence[str] = ()
 ) -> Constraints:
@@ -89,6 +99,34 @@ def _screen(
     return keep(checked, [*key, bad_row])
 
 
+class _Batch:
+    """Screened rows, staged with the ids that are known.
+
+    The staging write also gives the days, the counts and the dimensions that lack a member. The others are left alone.
+    """
+
+    def __init__(self, warehouse: Warehouse, screened: DataFrame):
+        self._warehouse, self._columns = warehouse, screened.columns
+        names, is_valid = [name for name in _ID_COLUMNS if name in self._columns], F.expr("size(violations) = 0")
+        self._rows, found = staged_with(
+            _with_ids(screened, {name: known_ids(warehouse, name) for name in names}),
+            valid=F.count_if(is_valid),
+            invalid=F.count_if(~is_valid),
+            days=F.collect_set(F.when(is_valid, F.col("time_id"))),
+            **{name: F.count_if(is_valid & _is_unseen(name)) for name in names},
+        )
+        self._unseen = [name for name in names if found[name]]
+        self.extent, self.invalid = Extent(found.valid, sorted(found.days)), found.invalid
+
+    def facts(self, order: Sequence[str]) -> DataFrame:
+        """The valid rows with all their ids, once the dimensions have their members."""
+        return _with_new_members(self._warehouse, accepted(self._rows), self.extent.periods, self._unseen, order)
+
+    def set_aside(self, job: str) -> None:
+        if self.invalid:
+            quarantine(self._warehouse, job, rejected(self._rows).select(*self._columns).drop("time_id"))
+
+
 def _store(
     warehouse: Warehouse,
     spec: TableSpec,
@@ -97,27 +135,14 @@ def _store(
     write: Callable[[Table, DataFrame, Extent], object],
     order: Sequence[str],
 ) -> LoadReport:
-    """One summary gives the days, the counts and the dimensions that lack a member. The others are left alone."""
-    names = [name for name in _ID_COLUMNS if name in screened.columns]
-    keyed = staged(_with_ids(screened, {name: known_ids(warehouse, name) for name in names}))
-    valid_day = F.expr("if(size(violations) = 0, time_id, NULL) AS day")
-    counts = [F.count("*").alias("rows"), *(F.count_if(_is_unseen(name)).alias(name) for name in names)]
-    days = {summary.day: summary for summary in keyed.groupBy(valid_day).agg(*counts).collect()}
-    set_aside = days.pop(None).rows if None in days else 0
-    extent = Extent(sum(day.rows for day in days.values()), sorted(days))
-    unseen = [name for name in names if any(day[name] for day in days.values())]
+    batch = _Batch(warehouse, screened)
 
     def store_valid_rows() -> None:
-        if extent.rows:
-            facts = _with_new_members(warehouse, accepted(keyed), extent.periods, unseen, order)
-            write(warehouse.table(spec), facts, extent)
-
-    def store_bad_rows() -> None:
-        if set_aside:
-            quarantine(warehouse, job, rejected(keyed).select(*screened.columns).drop("time_id"))
+        if batch.extent.rows:
+            write(warehouse.table(spec), batch.facts(order), batch.extent)
 
-    side_by_side(warehouse.spark, store_valid_rows, store_bad_rows)
-    return LoadReport(job, spec.name, extent.rows, set_aside, len(days))
+    side_by_side(warehouse.spark, store_valid_rows, partial(batch.set_aside, job))
+    return LoadReport(job, spec.name, batch.extent.rows, batch.invalid, len(batch.extent.periods))
 
 
 def _is_unseen(name: str) -> Column:

@@ -5,6 +5,7 @@ An analysis that needs only the tables of `read_history` runs on an input folder
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,9 @@ from tidebook.warehouse.writes import Extent, extent_of, insert_missing
 
 SNAPSHOT_TABLES = {"tvl_snapshots": FACT_TVL, "wallet_snapshots": FACT_WALLET}
 
+# The days of imported TVL history that have rows which were observed only on a later day, `observed_id`.
+BACKDATED_DAYS = TableSpec("backdated_days", {"time_id": "int", "observed_id": "int"}, key=("time_id", "observed_id"))
+
 
 def import_folder(warehouse: Warehouse, input_dir: str) -> None:
     """Copy an input folder's dimensions, its TVL and wallet history and its price log.
@@ -59,7 +63,11 @@ def import_snapshots(warehouse: Warehouse, spec: TableSpec, snapshots: DataFrame
 
     id_columns = {"protocol_id": DIM_PROTOCOL, "asset_id": DIM_ASSET}
     highest_ids = [F.max(name).alias(name) for name in id_columns]
-    days = facts.groupBy("time_id").agg(F.count("*").alias("rows"), *highest_ids).collect()
+    last_observed = time_id(utc_day(F.max("observed_at"))).alias("observed_id")
+    days = facts.groupBy("time_id").agg(F.count("*").alias("rows"), last_observed, *highest_ids).collect()
+    if spec is FACT_TVL and (backdated := [day.asDict() for day in days if (day.observed_id or 0) > day.time_id]):
+        noted = pa.Table.from_pylist(backdated).select(list(BACKDATED_DAYS.columns))
+        insert_missing(warehouse.table(BACKDATED_DAYS), warehouse.spark.createDataFrame(noted))
     for name, dimension in id_columns.items():
         if ids := [day[name] for day in days if day[name] is not None]:
             warehouse.table(dimension).reserve_ids(max(ids))
@@ -76,6 +84,13 @@ def import_ticks(warehouse: Warehouse, ticks: DataFrame) -> None:
     insert_missing(warehouse.table(RAW_PRICES), log, extent)
 
 
+def last_observed_days(warehouse: Warehouse) -> dict[int, int]:
+    """For each day of the TVL table, a day after which none of its rows was observed. For loads that is the same."""
+    backdated = warehouse.table(BACKDATED_DAYS)
+    later = dict(sorted(backdated.read().collect())) if backdated.version().folders else {}
+    return {day: later.get(day, day) for day in warehouse.table(FACT_TVL).periods()}
+
+
 def as_snapshots(facts: DataFrame) -> DataFrame:
     """Fact rows with `snapshot_id` and `snapshot_date`, as the history tables name them."""
     return facts.withColumnRenamed("seq", "snapshot_id").withColumn("snapshot_date", day_of())
@@ -86,10 +101,15 @@ def named_facts(warehouse: Warehouse, spec: TableSpec, with_batch: bool = False)
 
     An asset that was first seen by symbol has that symbol as its `unit`.
     """
-    facts = as_snapshots(warehouse.table(spec).read(with_batch=with_batch))
-    if "protocol_id" in spec.columns:
+    return with_names(warehouse, warehouse.table(spec).read(with_batch=with_batch))
+
+
+def with_names(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """`named_facts` for any rows that have a `time_id`."""
+    facts = as_snapshots(rows)
+    if "protocol_id" in rows.columns:
         facts = facts.join(stored_protocols(warehouse), "protocol_id", "left")
-    if "asset_id" in spec.columns:
+    if "asset_id" in rows.columns:
         assets = stored_assets(warehouse).withColumn("unit", F.coalesce("unit", "asset_symbol"))
         facts = facts.join(assets, "asset_id", "left")
     return facts

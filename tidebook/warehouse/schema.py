@@ -6,7 +6,7 @@ Together these give the total order that "first wins" and "last wins" refer to.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from tidebook.functions.amounts import DOLLARS, PRICE
@@ -26,6 +26,11 @@ class TableSpec:
     optional: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
 
+    def typed(self, given: Collection[str]) -> list[str]:
+        """Expressions that cast the `given` columns to the table's. Optional ones that are not given are null."""
+        absent = dict.fromkeys(set(self.optional) - set(given), "NULL")
+        return [f"CAST({absent.get(name, name)} AS {kind}) AS {name}" for name, kind in self.columns.items()]
+
 
 BY_DAY = ("time_id",)
 BY_MONTH = ("month_id",)
@@ -78,6 +83,10 @@ DIM_ASSET = TableSpec(
     optional=("asset_name", "asset_policy_id", "asset_fingerprint", "decimals", "feed_id", "peg_usd"),
 )
 
+# The token that a unit counts under, if it was configured in a running warehouse. Ids are then no longer in the
+# order of the settings, so they cannot decide between two symbols of one unit.
+UNIT_ALIASES = TableSpec("unit_aliases", {"unit": "string", "asset_symbol": "string"}, key=("unit",))
+
 RAW_PRICES = TableSpec(
     "raw_prices",
     {
@@ -226,3 +235,28 @@ STAR_SCHEMA = (DIM_DATE, DIM_PROTOCOL, DIM_ASSET, RAW_PRICES, *FACTS)
 TABLES = {
     spec.name: spec for spec in (*STAR_SCHEMA, LANDING, QUARANTINE, FAILED_REQUESTS, MISSING_QUOTES)
 }
+
+# What names a fact of any table, in records that cover several.
+ANY_FACT_KEY = {
+    "table_name": "string",
+    "protocol_id": "bigint",
+    "asset_id": "bigint",
+    "time_id": "int",
+    "label": "string",
+}
+_LABELS_AND_VALUES = {
+    RAW_PRICES.name: ("feed_id", "price_usd"),
+    FACT_TVL.name: ("address", "tvl_usd"),
+    FACT_PRICE.name: ("NULL", "price_usd"),
+    FACT_APY.name: ("pool_name", "apy_value"),
+    FACT_WALLET.name: ("wallet_address", "balance_usd"),
+    FACT_RISK.name: ("metric_name", "metric_value"),
+}
+
+
+def as_any_fact(spec: TableSpec) -> list[str]:
+    """Expressions for `ANY_FACT_KEY` and the `value` of a fact or a tick. What the table lacks is null."""
+    label, value = _LABELS_AND_VALUES[spec.name]
+    sources = {name: name for name in spec.columns} | {"table_name": f"'{spec.name}'", "label": label, "value": value}
+    kinds = ANY_FACT_KEY | {"value": DOLLARS}
+    return [f"CAST({sources.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in kinds.items()]

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.folders import Folder
 from tidebook.session import scratch_path, side_by_side
-from tidebook.warehouse.schema import DIM_DATE, STAR_SCHEMA, TABLES, TableSpec
+from tidebook.warehouse.key_index import retired_index_folders
+from tidebook.warehouse.schema import STAR_SCHEMA, TABLES, TableSpec
 from tidebook.warehouse.table import Table
 
 
@@ -29,9 +30,9 @@ class Warehouse:
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> Warehouse:
-        """An existing warehouse. A mistyped location is an error, not an empty warehouse."""
+        """An existing warehouse. A mistyped location is an error, and so is a table with another definition."""
         warehouse = cls(spark, location)
-        if warehouse.table(DIM_DATE).version().number == 0:
+        if max(warehouse.table(spec).version().number for spec in STAR_SCHEMA) == 0:
             raise FileNotFoundError(f"There is no warehouse at {location}.")
         return warehouse
 
@@ -68,7 +69,8 @@ class Warehouse:
 
     def retired_folders(self) -> list[str]:
         """The folders that no table needs. They can be deleted while no job is running."""
-        return [path for name in self.table_names() for path in self.table(name).retired_folders()]
+        tables = map(self.table, self.table_names())
+        return [path for table in tables for path in (*table.retired_folders(), *retired_index_folders(table))]
 
     def tidy(self, max_pieces: int) -> None:
         """Keep the tables in use from silting up: clear this run's leftovers, then compact."""

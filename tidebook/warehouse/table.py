@@ -29,6 +29,10 @@ class WriteConflict(RuntimeError):
     """Another job changed the table first. Nothing was stored, and the work can simply be repeated."""
 
 
+class LayoutMismatch(RuntimeError):
+    """A table was stored with another definition than this code has, so its rows would be misread."""
+
+
 @dataclass(frozen=True)
 class Version:
     """A table's definition and folders, and for a dimension the highest id that is spoken for."""
@@ -67,11 +71,17 @@ class Table:
 
     def version(self) -> Version:
         """The current version; its number is 0 if the table has not been created."""
-        return _read_version(self._folder)
+        current = _read_version(self._folder)
+        if current.spec and (differences := _differences(current.spec, asdict(self.spec))):
+            raise LayoutMismatch(
+                f"{self.path} was stored with another definition: {'; '.join(differences)}."
+                " Use the release that wrote it, or load into a new warehouse."
+            )
+        return current
 
     def create(self, reset: bool = False) -> None:
-        """Create the table if it is absent. A reset recreates it empty."""
-        current = self.version()
+        """Create the table if it is absent. A reset recreates it empty, whatever its definition was."""
+        current = _read_version(self._folder) if reset else self.version()
         if reset or current.number == 0:
             self._publish(Version(current.number))
         if reset:
@@ -118,13 +128,8 @@ class Table:
         """
         current = based_on or self.version()
         batch = uuid.uuid4().hex
-        absent = set(self.spec.optional) - set(rows.columns)
-        typed = [
-            f"CAST({'NULL' if name in absent else name} AS {kind}) AS {name}"
-            for name, kind in self.spec.columns.items()
-        ]
         # Rebalancing gives a small period one file and spreads a large one over many tasks.
-        balanced = rows.selectExpr(*typed).hint("rebalance", *self.spec.partition_by)
+        balanced = rows.selectExpr(*self.spec.typed(rows.columns)).hint("rebalance", *self.spec.partition_by)
         # Sorting on the leading key lets readers of one protocol or feed skip most row groups.
         ordered = balanced.sortWithinPartitions(*self.spec.partition_by, self.spec.key[0])
         ordered.write.partitionBy(*self.spec.partition_by).parquet(f"{self.path}/batch={batch}")
@@ -184,7 +189,7 @@ class Table:
     def _publish(self, changed: Version) -> None:
         """Make a changed copy of the current version the next one; fails if another job has."""
         following = replace(changed, number=changed.number + 1, spec=asdict(self.spec))
-        is_current = self.version().number == changed.number
+        is_current = _read_version(self._folder).number == changed.number
         if not (is_current and self._folder.publish_text(following.file_name, json.dumps(asdict(following)))):
             raise WriteConflict(f"{self.path} was changed by another job.")
         self._written_here.add(following.file_name)
@@ -195,6 +200,16 @@ def _read_version(folder: Folder) -> Version:
     return Version(**json.loads(folder.read_text(name))) if name else Version()
 
 
+def _differences(stored: dict, declared: dict) -> list[str]:
+    def traits(spec: dict) -> dict[str, str]:
+        columns = {f"column {name}": kind for name, kind in spec["columns"].items()}
+        return columns | {part: f"({', '.join(spec[part])})" for part in ("key", "optional", "partition_by")}
+
+    was, wanted = traits(stored), traits(declared)
+    changed = [trait for trait in wanted | was if was.get(trait) != wanted.get(trait)]
+    return [f"{trait} is {was.get(trait, 'absent')} instead of {wanted.get(trait, 'absent')}" for trait in changed]
+
+
 def _batch_of(folder: str) -> str:
     return folder.split("/")[0]
 

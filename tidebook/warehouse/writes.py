@@ -7,11 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.functions.dates import month_id, utc_day
+from tidebook.functions.dates import date_key, month_id, on_days, utc_day
 from tidebook.operators.keyed import (
     BROADCAST_ROW_LIMIT,
     broadcast_if_small,
@@ -21,6 +22,7 @@ from tidebook.operators.keyed import (
     union_all,
 )
 from tidebook.session import checkpointed
+from tidebook.warehouse.key_index import bucketed_keys, key_text
 from tidebook.warehouse.schema import QUARANTINE, TableSpec
 from tidebook.warehouse.store import Warehouse
 from tidebook.warehouse.table import Table, Version
@@ -58,18 +60,25 @@ def extent_of(rows: DataFrame, spec: TableSpec) -> Extent:
 
 
 def insert_missing(
-    table: Table, rows: DataFrame, extent: Extent | None = None, key: Sequence[str] | None = None
+    table: Table, rows: DataFrame, extent: Extent | None = None, key: Sequence[str] | None = None, bulk: bool = False
 ) -> str:
-    """Append those of `rows`, which are unique by key, whose key the table lacks.
+    """Append those of `rows` whose key the table lacks. Null keys are equal to each other.
 
-    Null keys are equal to each other. Returns the id of the write.
+    The stored side of the comparison is never shuffled. A small batch's keys are sent to the stored files. A large
+    batch, or any `bulk` one, is sent to the buckets of the table's key index. Returns the id of the write.
     """
-    key = key or table.spec.key
-    seen = table.version()
-    if seen.folders:
-        rows, extent = _measured(rows, table.spec, extent)
-        rows = join_null_safe(rows, _stored_matches(table, rows, extent, key).select(*key), key, "left_anti")
-    return table.append(rows, seen)
+    key, seen = key or table.spec.key, table.version()
+    if not seen.folders:
+        return table.append(rows, seen)
+    rows, extent = _measured(rows, table.spec, extent)
+    if extent.periods is not None and set(extent.periods).isdisjoint(table.periods()):
+        return table.append(rows, seen)
+    if extent.periods and (bulk or extent.rows > BROADCAST_ROW_LIMIT):
+        with bucketed_keys(table, extent.periods, key) as stored:
+            keyed = rows.withColumn("key_text", key_text(table.spec, key))
+            return table.append(keyed.join(stored, "key_text", "left_anti"), seen)
+    stored = _stored_matches(table, rows, extent, key).select(*key)
+    return table.append(join_null_safe(rows, stored, key, "left_anti"), seen)
 
 
 def insert_first_wins(
@@ -129,7 +138,17 @@ def log_findings(table: Table, findings: DataFrame, time: str) -> None:
     insert_missing(table, findings.withColumn("month_id", month_id(utc_day(time))))
 
 
-def quarantine(warehouse: Warehouse, job: str, rows: DataFrame, time: str = "observed_at") -> None:
+def withdraw_findings(table: Table, findings: DataFrame, time: str, days: Collection[date]) -> None:
+    """Take out those rows of a monthly audit table's `days` that are not among the `findings` any more."""
+    seen, key = table.version(), table.spec.key
+    stored = table.read({date_key(day) // 100 for day in days}).where(on_days(F.col(time), days))
+    outdated, extent = _measured(join_null_safe(stored, findings.select(*key), key, "left_anti"), table.spec, None)
+    if extent.rows:
+        withdrawn = broadcast_if_small(outdated.select(*key), extent.rows)
+        table.overwrite(join_null_safe(table.read(extent.periods), withdrawn, key, "left_anti"), extent.periods, seen)
+
+
+def quarantine(warehouse: Warehouse, job: str, rows: DataFrame, time: Column | str = "observed_at") -> None:
     """Set aside rows that have `violations`, each once and whole, under the month of `time`."""
     fields = [name for name in rows.columns if name != "violations"]
     records = rows.select(
@@ -139,7 +158,9 @@ def quarantine(warehouse: Warehouse, job: str, rows: DataFrame, time: str = "obs
         month_id(utc_day(time)).alias("month_id"),
     )
     digested = records.distinct().withColumn("record_sha256", F.sha2("record", 256))
-    insert_missing(warehouse.table(QUARANTINE), digested)
+    table = warehouse.table(QUARANTINE)
+    with table.lock:
+        insert_missing(table, digested)
 
 
 def _measured(rows: DataFrame, spec: TableSpec, extent: Extent | None) -> tuple[DataFrame, Extent]:
