@@ -16,12 +16,13 @@ from tidebook.plans.inputs import LoadInputs
 from tidebook.plans.observations import merge_observations
 from tidebook.plans.prices import load_token_prices
 from tidebook.plans.risk import load_risk_metrics
-from tidebook.plans.tvl import CDP_FEED, DEX_FEED, LENDING_FEED, OVERALL_FEED, load_tvl
+from tidebook.plans.tvl import CDP_FEED, DEX_FEED, LENDING_FEED, ON_CHAIN_FEEDS, OVERALL_FEED, load_tvl
 from tidebook.plans.wallets import load_top_wallets
 from tidebook.plans.yields import load_apy_snapshots
 from tidebook.quality.integrity import with_missing_keys
 from tidebook.session import side_by_side
 from tidebook.warehouse import Warehouse, schema
+from tidebook.warehouse.dimensions import onboard_tokens, with_token_symbols
 from tidebook.warehouse.facts import LoadReport
 from tidebook.warehouse.retention import expire_days
 
@@ -77,9 +78,10 @@ def scheduled_run(
     """Merge the TVL observations, run all loads, and only then expire the old days of every fact table.
 
     Bound the `inputs` with `between` to read only what is recent; overlap with earlier runs adds nothing.
+    A unit and its token's symbol are one asset in every input.
     Returns the jobs' reports, and the number of rows that expired from each table.
     """
-    inputs.seed(warehouse, "protocols", "tokens")
+    inputs = _under_token_symbols(inputs, warehouse)
     reports = [merge_observations(warehouse, inputs.table("tvl_observations")), *run_loads(inputs, warehouse, as_of)]
 
     def expire(spec: schema.TableSpec) -> tuple[str, int]:
@@ -89,6 +91,26 @@ def scheduled_run(
     return reports, dict(side_by_side(warehouse.spark, *(partial(expire, spec) for spec in schema.FACTS)))
 
 
+def refresh_positions(inputs: LoadInputs, warehouse: Warehouse, as_of: datetime) -> list[LoadReport]:
+    """The part of `scheduled_run` that stores positions: the TVL observations, then the three on-chain loads."""
+    inputs = _under_token_symbols(inputs, warehouse)
+    merged = merge_observations(warehouse, inputs.table("tvl_observations"))
+    return [merged, load_tvl(inputs, warehouse, as_of, feeds=ON_CHAIN_FEEDS)]
+
+
+def _under_token_symbols(inputs: LoadInputs, warehouse: Warehouse) -> LoadInputs:
+    """Store the settings, and return the inputs with its token's symbol wherever a reading names a unit."""
+    side_by_side(
+        warehouse.spark, partial(inputs.seed, warehouse, "protocols"), partial(onboard_tokens, warehouse, inputs.tokens)
+    )
+
+    def renamed(name: str) -> DataFrame:
+        rows = inputs.table(name)
+        return with_token_symbols(warehouse, rows) if name in ("tvl_observations", "lending_rates") else rows
+
+    return LoadInputs(renamed)
+
+
 def fact_summary(warehouse: Warehouse) -> DataFrame:
     """Per fact table and day: its rows, their exact total, and the rows with an unknown key."""
     dimensions = {

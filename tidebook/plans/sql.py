@@ -64,7 +64,7 @@ wallet_runs AS (
     JOIN protocols ON marker_unit = unit WHERE holder_rank <= 10
 )"""
 
-_STORED_POSITIONS = f"""
+STORED_POSITIONS = f"""
 WITH {RUNS}
 SELECT protocol_name, observed_at::DATE AS snapshot_date, address, unit, tvl_usd, priced,
     observed_at, data_source
@@ -73,11 +73,11 @@ FROM (SELECT * FROM position_runs WHERE length(address) <= 255 AND length(unit)
           OVER (PARTITION BY protocol_name, observed_at::DATE, address, unit))
 """
 
-CDP_TVL_LOAD = f"{_STORED_POSITIONS} WHERE protocol_segment = 'CDP'"
+CDP_TVL_LOAD = f"{STORED_POSITIONS} WHERE protocol_segment = 'CDP'"
 
-DEX_POOL_TVL_LOAD = f"{_STORED_POSITIONS} WHERE protocol_segment = 'DEX'"
+DEX_POOL_TVL_LOAD = f"{STORED_POSITIONS} WHERE protocol_segment = 'DEX'"
 
-LENDING_POOL_TVL_LOAD = f"{_STORED_POSITIONS} WHERE protocol_segment = 'Lending Pool'"
+LENDING_POOL_TVL_LOAD = f"{STORED_POSITIONS} WHERE protocol_segment = 'Lending Pool'"
 
 OVERALL_TVL_LOAD = f"""
 WITH {RUNS}
@@ -151,7 +151,7 @@ SELECT * FROM metrics
 
 WAREHOUSE_REFRESH = f"""
 WITH tvl AS (
-    SELECT protocol_name, snapshot_date, tvl_usd FROM ({_STORED_POSITIONS})
+    SELECT protocol_name, snapshot_date, tvl_usd FROM ({STORED_POSITIONS})
     UNION ALL SELECT protocol_name, snapshot_date, tvl_usd FROM ({OVERALL_TVL_LOAD})
 ),
 too_volatile AS (
@@ -196,6 +196,12 @@ FROM incoming i ANTI JOIN history h
     AND (h.asset_id IS NULL OR h.asset_symbol IS NOT NULL)
 """
 
+TVL_BULK_MERGE = f"""
+SELECT protocol_name, snapshot_date, count(snapshot_id) AS rows_stored, count(observation_id) AS rows_added,
+    sum(tvl_usd) FILTER (observation_id IS NOT NULL) AS added_usd
+FROM ({TVL_FIRST_WINS_MERGE}) GROUP BY ALL
+"""
+
 POOL_ADDRESS_REGISTRY = f"""
 WITH {DECODED}
 SELECT protocol_name, coalesce(position, 0) AS position, address, fetched_at
@@ -267,7 +273,7 @@ sound_ticks AS (
 unpriced AS (
     SELECT protocol_name, snapshot_date, address, unit, tvl_usd AS previous_usd, observed_at, quantity,
         decimals, feed_id
-    FROM ({_STORED_POSITIONS})
+    FROM ({STORED_POSITIONS})
     JOIN (SELECT address, unit, fetched_at AS observed_at, sum(quantity) AS quantity
           FROM amounts GROUP BY ALL) USING (address, unit, observed_at)
     LEFT JOIN unit_tokens USING (unit) WHERE NOT priced
@@ -278,23 +284,29 @@ FROM unpriced ASOF LEFT JOIN sound_ticks USING (feed_id, observed_at)
 """
 
 
+def under_token_symbols(table: str) -> str:
+    """A table of readings, with its token's symbol for each `asset_symbol` that is a unit."""
+    return f"""(SELECT r.* REPLACE (coalesce(t.asset_symbol, r.asset_symbol) AS asset_symbol)
+                FROM {table} r LEFT JOIN unit_tokens t ON t.unit = r.asset_symbol)"""
+
+
 def _offered_facts(pass_number: int, bound: str) -> str:
     """What one scheduled run offers to the fact tables, from the input whose time meets `bound`."""
     loads = f"""
     SELECT 'fact_tvl' AS table_name, 1 AS job, protocol_name, asset_symbol, observed_at::DATE AS snapshot_date,
         address AS name, arg_min(tvl_usd, (observed_at, observation_id)) AS value
-    FROM tvl_observations
+    FROM {under_token_symbols("tvl_observations")}
     WHERE observed_at {bound} AND protocol_name IS NOT NULL AND tvl_usd IS NOT NULL
       AND greatest(length(protocol_name), length(protocol_segment), length(asset_symbol),
                    length(address), length(data_source)) <= 255 GROUP BY ALL
     UNION ALL SELECT 'fact_tvl', 2, protocol_name,
         coalesce(asset_symbol, if(unit IN (SELECT asset_symbol FROM tokens), 'unit:' || unit, unit)),
         snapshot_date, address, tvl_usd
-        FROM ({_STORED_POSITIONS}) LEFT JOIN unit_tokens USING (unit)
+        FROM ({STORED_POSITIONS}) LEFT JOIN unit_tokens USING (unit)
     UNION ALL SELECT 'fact_tvl', 2, protocol_name, NULL, snapshot_date, address, tvl_usd FROM ({OVERALL_TVL_LOAD})
     UNION ALL SELECT 'fact_price', 2, NULL, asset_symbol, price_date, NULL, price_usd FROM ({TOKEN_PRICE_LOAD})
     UNION ALL SELECT 'fact_apy', 2, protocol_name, asset_symbol, snapshot_date, pool_name, apy_value
-        FROM ({APY_SNAPSHOT_LOAD})
+        FROM ({APY_SNAPSHOT_LOAD.replace("lending_rates", under_token_symbols("lending_rates"))})
     UNION ALL SELECT 'fact_wallet', 2, protocol_name, unit, snapshot_date, wallet_address, balance_usd
         FROM ({TOP_WALLETS_LOAD})"""
     for table, time in (("api_responses", "fetched_at"), ("lending_rates", "observed_at")):

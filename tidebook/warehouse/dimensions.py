@@ -2,7 +2,8 @@
 
 A member is added when it is first seen, and its id never changes. Members are stored before any fact
 refers to them, so ids are the same after a stop and a rerun. A member that a job met by its bare name gets
-its attributes when the settings are stored, so the order of jobs cannot make two members of one.
+its attributes when the settings are stored, and a unit's placeholder is then united with its token, so the order
+of jobs cannot make two members of one.
 """
 
 from __future__ import annotations
@@ -11,15 +12,17 @@ from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.functions.dates import calendar_parts, date_key, day_of, time_id, utc_day
 from tidebook.functions.names import NATIVE_SYMBOL, NATIVE_UNIT, name_hex, policy_id
-from tidebook.operators.keyed import first_per_key, union_all
+from tidebook.operators.keyed import first_per_key, join_salted, union_all
 from tidebook.operators.slices import sliced
-from tidebook.session import side_by_side
-from tidebook.warehouse.schema import DIM_ASSET, DIM_DATE, DIM_PROTOCOL
+from tidebook.session import side_by_side, staged
+from tidebook.sources.tokens import token_of_unit
+from tidebook.warehouse.asset_merges import unite_assets
+from tidebook.warehouse.schema import DIM_ASSET, DIM_DATE, DIM_PROTOCOL, UNIT_ALIASES, TableSpec
 from tidebook.warehouse.store import Warehouse
 from tidebook.warehouse.table import Table
 from tidebook.warehouse.writes import OBSERVATION_ORDER, replace_keys
@@ -43,17 +46,67 @@ def seed_dimensions(
     """Store configured protocols and tokens. An empty dimension takes over their ids."""
     steps = []
     if protocols is not None:
-        members = protocols.withColumnRenamed("chain_name", "chain")
-        steps.append(lambda: _seed(warehouse.table(DIM_PROTOCOL), members, "protocol_id", "chain"))
+        steps.append(lambda: _seed_protocols(warehouse.table(DIM_PROTOCOL), protocols))
     if tokens is not None:
-        unit = F.col("unit")
-        assets = tokens.withColumns(
-            {"asset_policy_id": policy_id(unit), "asset_fingerprint": name_hex(unit)}
-        )
-        steps.append(lambda: _seed(warehouse.table(DIM_ASSET), assets, "asset_id", "decimals"))
+        steps.append(lambda: onboard_tokens(warehouse, tokens, new_units_only=True))
     side_by_side(warehouse.spark, *steps)
 
 
+def onboard_tokens(warehouse: Warehouse, tokens: DataFrame, new_units_only: bool = False) -> None:
+    """Start tracking tokens, so that each unit and its token's symbol are one asset in all history.
+
+    A token takes over the id that its symbol has, or else that of its unit's placeholder. If it had both, the
+    placeholder's facts move, as `unite_assets` describes, and its id is never given out again. Other assets keep
+    their ids, and tokens that are configured already keep their settings and their units.
+
+    A job that takes symbols literally can make a placeholder for a unit that has a token. With `new_units_only`
+    such a one is left alone. The dimension changes last, so after a stop a rerun finds the same work.
+    """
+    table, unit = warehouse.table(DIM_ASSET), F.col("unit")
+    seen = table.version()
+    settings = tokens.withColumns({"asset_policy_id": policy_id(unit), "asset_fingerprint": name_hex(unit)})
+    if table.is_empty():
+        table.append(settings, seen)
+        return
+
+    stored = stored_assets(warehouse).selectExpr("asset_symbol", "asset_id", "decimals AS had", "unit AS had_unit")
+    matched = settings.drop("asset_id").join(stored, "asset_symbol", "left")
+    pending = matched.where("had IS NULL OR had_unit IS NULL AND unit IS NOT NULL")
+    if new_units_only and pending.isEmpty():
+        return
+    tracked = unit_tokens(warehouse)
+    new = token_of_unit(tokens).select(*tracked.columns).join(tracked, "unit", "left_anti")
+    merges = staged(_placeholder_merges(warehouse, new if new_units_only else new.union(tracked)))
+    if not merges.isEmpty():
+        unite_assets(warehouse, merges)
+        table.reserve_ids(merges.agg(F.max("placeholder_id")).first()[0])
+    elif pending.isEmpty():
+        return
+    replace_keys(warehouse.table(UNIT_ALIASES), new)
+    _complete_assets(table, pending, merges)
+    _add_members(table, settings.drop("asset_id"), "asset_id")
+
+
+def unit_tokens(warehouse: Warehouse) -> DataFrame:
+    """Each `unit` that has a configured token, and the `asset_symbol` that it counts under."""
+    configured = stored_assets(warehouse).where("decimals IS NOT NULL AND unit IS NOT NULL")
+    aliases = warehouse.read(UNIT_ALIASES).withColumn("is_chosen", F.lit(True))
+    marked = configured.join(aliases, list(UNIT_ALIASES.columns), "left")
+    return first_per_key(marked, ["unit"], [F.isnull("is_chosen"), "asset_id"]).select(*UNIT_ALIASES.columns)
+
+
+def with_token_symbols(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """The rows, with its token's symbol for each `asset_symbol` that is a configured unit."""
+    symbols = unit_tokens(warehouse).selectExpr("unit AS asset_symbol", "asset_symbol AS _token")
+    named = join_salted(rows, symbols, "asset_symbol", NATIVE_UNIT, NATIVE_SYMBOL)
+    return named.withColumn("asset_symbol", F.coalesce("_token", "asset_symbol")).drop("_token")
+
+
+def add_members(warehouse: Warehouse, spec: TableSpec, members: DataFrame) -> None:
+    """Add protocols or assets with their attributes and new ids, unless their names are stored."""
+    _add_members(warehouse.table(spec), first_per_key(members, spec.key, members.columns), next(iter(spec.columns)))
+
+
 def add_days(warehouse: Warehouse, time_ids: Collection[int]) -> None:
     """Add days, given by their keys, to the date dimension, skipping stored ones."""
     table = warehouse.table(DIM_DATE)
@@ -141,33 +194,62 @@ def unit_ids(warehouse: Warehouse, rows: DataFrame, accept_symbols: bool = False
 
 
 def _known_units(warehouse: Warehouse, accept_symbols: bool) -> DataFrame:
-    """Each known text's asset: the lowest id with that unit, or else the one with that symbol."""
-    assets = stored_assets(warehouse)
+    """Each known text's asset: its alias, or the lowest id with that unit, or else the one with that symbol."""
+    assets, aliases = stored_assets(warehouse), warehouse.table(UNIT_ALIASES)
     by_symbol = assets if accept_symbols else assets.where("unit IS NULL")
-    return (
-        union_all(
-            assets.where("unit IS NOT NULL").selectExpr("unit", "asset_id AS by_unit"),
-            by_symbol.selectExpr("asset_symbol AS unit", "asset_id AS by_symbol"),
-        )
-        .groupBy("unit")
-        .agg(F.expr("coalesce(min(by_unit), min(by_symbol)) AS asset_id"))
+    matches = [
+        assets.where("unit IS NOT NULL").selectExpr("unit", "asset_id", "1 AS choice"),
+        by_symbol.selectExpr("asset_symbol AS unit", "asset_id", "2 AS choice"),
+    ]
+    if aliases.version().folders:
+        aliased = assets.join(aliases.read(), list(UNIT_ALIASES.columns))
+        matches.append(aliased.selectExpr("unit", "asset_id", "0 AS choice"))
+    lowest = ", ".join(f"min(if(choice = {choice}, asset_id, NULL))" for choice in range(3))
+    return union_all(*matches).groupBy("unit").agg(F.expr(f"coalesce({lowest}) AS asset_id"))
+
+
+def _placeholder_merges(warehouse: Warehouse, units: DataFrame) -> DataFrame:
+    """The placeholders of `units`, each with the symbol and the id that its token is to have."""
+    assets = stored_assets(warehouse)
+    bare = assets.where("decimals IS NULL").selectExpr(
+        "coalesce(unit, asset_symbol) AS unit", "asset_id AS placeholder_id", "asset_symbol AS placeholder_symbol"
+    )
+    usual_symbol = f"if(unit = '{NATIVE_UNIT}', '{NATIVE_SYMBOL}', unit)"
+    placeholders = bare.join(units, "unit").where(
+        f"placeholder_symbol <> asset_symbol AND placeholder_symbol IN (unit, concat('unit:', unit), {usual_symbol})"
+    )
+    others = assets.join(placeholders.selectExpr("placeholder_id AS asset_id"), "asset_id", "left_anti")
+    lowest = F.min("placeholder_id").over(Window.partitionBy("unit"))
+    own_ids = others.select("asset_symbol", "asset_id")
+    return placeholders.join(own_ids, "asset_symbol", "left").withColumn("asset_id", F.coalesce("asset_id", lowest))
+
+
+def _complete_assets(table: Table, tokens: DataFrame, merges: DataFrame) -> None:
+    """In one write, take out the placeholders and store the settings of those tokens that inherit an id."""
+    seen, placeholders = table.version(), merges.selectExpr("placeholder_id AS asset_id")
+    heirs = merges.select("asset_symbol", "asset_id").distinct()
+    by_symbol = tokens.dropna(subset="asset_id").join(placeholders, "asset_id", "left_anti")
+    completed = union_all(
+        tokens.drop("asset_id").join(heirs, "asset_symbol"), by_symbol.join(heirs, "asset_symbol", "left_anti")
     )
+    replaced = union_all(placeholders, completed.select("asset_id"))
+    table.overwrite(union_all(table.read().join(replaced, "asset_id", "left_anti"), completed), based_on=seen)
 
 
-def _seed(table: Table, members: DataFrame, id_column: str, setting: str) -> None:
-    """Add the configured members that are new, and complete those that were stored without `setting`."""
-    seen, name = table.version(), list(table.spec.key)
+def _seed_protocols(table: Table, protocols: DataFrame) -> None:
+    """Add the configured protocols that are new, and complete those that were stored without a chain."""
+    seen, members = table.version(), protocols.withColumnRenamed("chain_name", "chain")
     if table.is_empty():
         table.append(members, seen)
         return
-    stored = table.read().selectExpr(*name, id_column, f"{setting} IS NULL AS is_bare")
-    is_new, is_completed = F.isnull(id_column), F.expr(f"is_bare AND {setting} IS NOT NULL")
-    matched = members.drop(id_column).join(stored, name, "left")
+    stored = table.read().selectExpr("protocol_name", "protocol_id", "chain IS NULL AS is_bare")
+    is_new, is_completed = F.isnull("protocol_id"), F.expr("is_bare AND chain IS NOT NULL")
+    matched = members.drop("protocol_id").join(stored, "protocol_name", "left")
     new, completed = matched.agg(F.count_if(is_new), F.count_if(is_completed)).first()
     if completed:
         replace_keys(table, matched.where(is_completed), seen)
     if new:
-        _add_members(table, members.drop(id_column), id_column)
+        _add_members(table, members.drop("protocol_id"), "protocol_id")
 
 
 def _add_members(table: Table, members: DataFrame, id_column: str) -> None:
