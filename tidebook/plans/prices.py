@@ -28,17 +28,21 @@ def as_ticks(quotes: DataFrame) -> DataFrame:
     return quotes.selectExpr("response_id AS tick_id", "feed_id", "price_usd", "fetched_at AS observed_at")
 
 
-def upsert_daily_prices(warehouse: Warehouse, ticks: DataFrame, tokens: DataFrame) -> LoadReport:
-    """Bring each token's price of the day up to its latest tick. Other days stay untouched."""
+def daily_prices(ticks: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Each token's latest tick of each day, as a row for the price table."""
     latest = last_per_key(ticks, ["feed_id", utc_day("observed_at")], ["observed_at", "tick_id"])
-    prices = per_token(latest, tokens).select(
+    return per_token(latest, tokens).select(
         "asset_symbol",
         "price_usd",
         F.lit(labels.PRICE_FEED).alias("data_source"),
         "observed_at",
         F.col("tick_id").alias("seq"),
     )
-    return upsert_facts(warehouse, FACT_PRICE, prices, "token_price_load")
+
+
+def upsert_daily_prices(warehouse: Warehouse, ticks: DataFrame, tokens: DataFrame) -> LoadReport:
+    """Bring each token's price of the day up to its latest tick. Other days stay untouched."""
+    return upsert_facts(warehouse, FACT_PRICE, daily_prices(ticks, tokens), "token_price_load")
 
 
 def upsert_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -38,15 +38,19 @@ def largest_holders(inputs: LoadInputs, count: int = 10) -> DataFrame:
     )
 
 
+def wallet_facts(inputs: LoadInputs) -> DataFrame:
+    """`largest_holders` as rows for the wallet table."""
+    return largest_holders(inputs).withColumn("data_source", F.lit(labels.ON_CHAIN))
+
+
 def load_top_wallets(
     inputs: LoadInputs, warehouse: Warehouse, as_of: datetime, retention_days: int = 0
 ) -> LoadReport:
     """Store each run's ten largest holders. Later runs of a day add wallets but change none."""
     inputs.prepare(HOLDERS, PRICES, seed=warehouse)
-    wallets = largest_holders(inputs).withColumn("data_source", F.lit(labels.ON_CHAIN))
     report, _ = side_by_side(
         warehouse.spark,
-        lambda: insert_facts(warehouse, FACT_WALLET, wallets, "top_wallets_load"),
+        lambda: insert_facts(warehouse, FACT_WALLET, wallet_facts(inputs), "top_wallets_load"),
         lambda: inputs.report_failures(warehouse, HOLDERS, PRICES),
     )
     if retention_days > 0:
