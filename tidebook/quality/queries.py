@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidebook.defaults import AS_OF
 from tidebook.functions.dates import utc_day
 from tidebook.operators.keyed import union_all
-from tidebook.quality import integrity, plausibility, responses
+from tidebook.quality import coverage, integrity, plausibility, responses
 from tidebook.session import staged
 from tidebook.sources.inputs import read_input, read_inputs
 from tidebook.sources.responses import HOLDERS, PRICES, decode_requests
@@ -86,3 +89,8 @@ def price_outlier_ticks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def tvl_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each protocol's vendor total against the sum of its address rows, day by day."""
     return plausibility.reconcile_tvl(read_input(spark, sf_dir, "tvl_snapshots"))
+
+
+def snapshot_coverage(spark: SparkSession, sf_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each protocol's calendar since its first snapshot, with every day's rows, to show the days that lack any."""
+    return coverage.daily_coverage(*read_inputs(spark, sf_dir, "protocols", "tvl_snapshots", "wallet_snapshots"), as_of)

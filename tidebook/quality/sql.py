@@ -133,3 +133,22 @@ SELECT protocol_id, snapshot_date,
          WHEN abs(gap_usd) <= 0.05 * vendor_usd THEN 'agrees' ELSE 'differs' END AS verdict
 FROM tvl_snapshots GROUP BY protocol_id, snapshot_date
 """
+
+SNAPSHOT_COVERAGE = """
+WITH snapshots AS (
+    SELECT protocol_id, snapshot_date AS d, if(address = 'Overall', 'overall', 'detail') AS kind FROM tvl_snapshots
+    UNION ALL SELECT protocol_id, snapshot_date, 'wallet' FROM wallet_snapshots
+),
+days AS (
+    SELECT protocol_id, unnest(generate_series(min(d), DATE '2025-01-10', INTERVAL 1 DAY))::DATE AS d
+    FROM snapshots GROUP BY protocol_id
+)
+SELECT protocol_id, protocol_name, d AS calendar_date, strftime(d, '%Y%m%d')::INT AS time_id,
+    year(d)::SMALLINT AS year, month(d)::SMALLINT AS month, day(d)::SMALLINT AS day,
+    dayofweek(d)::SMALLINT AS day_of_week, dayname(d) AS day_name, monthname(d) AS month_name,
+    quarter(d)::SMALLINT AS quarter, weekofyear(d)::SMALLINT AS week_of_year,
+    count(*) FILTER (kind = 'overall') AS overall_rows, count(*) FILTER (kind = 'detail') AS detail_rows,
+    count(*) FILTER (kind = 'wallet') AS wallet_rows
+FROM days JOIN protocols USING (protocol_id) LEFT JOIN snapshots USING (protocol_id, d)
+GROUP BY protocol_id, protocol_name, d
+"""

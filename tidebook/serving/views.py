@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tidebook.functions.dates import register_calendar
 from tidebook.serving.series import apy_series, price_series
 from tidebook.warehouse import Warehouse
 from tidebook.warehouse.history import read_history
@@ -34,7 +35,8 @@ def tvl_view(snapshots: DataFrame, protocols: DataFrame, tokens: DataFrame) -> D
 
 
 def register_views(warehouse: Warehouse) -> None:
-    """Offer every table and the serving views to SQL readers, as they are now."""
+    """Offer every table and the serving views to SQL readers, as they are now, and the calendar function."""
+    register_calendar(warehouse.spark)
     for name in warehouse.table_names():
         warehouse.read(name).createOrReplaceTempView(name)
     tables = (read_history(warehouse, name) for name in ("tvl_snapshots", "protocols", "tokens"))
