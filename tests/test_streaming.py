@@ -8,6 +8,7 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.builders import at, frame, response, rows_of
 from tests.interruptions import run_despite_stops
@@ -147,13 +148,24 @@ def test_a_late_page_adds_one_correction_and_rewrites_nothing(warehouse, deliver
     assert holdings.current_collateral(warehouse).count() == 200
 
 
-def test_a_total_grows_by_the_batchs_own_changes_without_a_recount(warehouse, deliver):
-    job, changes = tvl.current_tvl(warehouse), warehouse.table(tvl.POSITION_CHANGES)
+def test_a_large_batch_changes_the_total_without_reading_a_stored_position(warehouse, deliver):
+    sizes, many = [], 50_000
+    job = recording(tvl.current_tvl(warehouse), sizes)
     deliver(job, *(observation(n, f"addr{n}", 1, RUN) for n in range(200)))
-    # A recount of the day would now miss all positions but one.
-    changes.overwrite(changes.read().where("address = 'addr7'"))
-    deliver(job, observation(200, "addr7", 5, OTHER_RUN))
-    assert rows_of(warehouse.read(tvl.CURRENT_TVL), "tvl_usd", "positions") == [(204, 200)]
+    deliver(job, *(observation(n, f"addr{n}", 2, OTHER_RUN) for n in range(100, many + 100)))
+    deliver(job, *(observation(n, "addr7", 5, OTHER_RUN) for n in range(many)), observation(8, "addr8", 1, RUN))
+    assert rows_of(warehouse.read(tvl.CURRENT_TVL), "tvl_usd", "positions") == [(2 * many + 104, many + 100)]
+    assert sizes == [200, many, 1]
+    assert [name for name in warehouse.table_names() if not warehouse.table(name).is_empty()] == ["current_tvl"]
+
+
+def test_totals_that_are_ahead_of_a_new_checkpoint_are_not_added_to(warehouse, deliver):
+    job = tvl.current_tvl(warehouse, state_partitions=2)
+    for row_id in range(2):
+        deliver(job, observation(row_id, "a", 10, RUN))
+    with pytest.raises(StreamingQueryException, match="ahead of the stream's checkpoint"):
+        deliver(replace(job, name="without_its_checkpoint"))
+    assert rows_of(warehouse.read(tvl.CURRENT_TVL), "tvl_usd") == [(10,)]
 
 
 def recording(job, sizes):

@@ -33,9 +33,9 @@ def stream_snapshot_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_current_tvl(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each protocol's TVL per day, from the latest reading of every position."""
-    warehouse = Warehouse.scratch(spark)
-    _replay_input(tvl.current_tvl(warehouse), sf_dir)
-    return warehouse.read(tvl.CURRENT_TVL).drop("revision", "month_id")
+    warehouse, observations = Warehouse.scratch(spark), read_input(spark, sf_dir, "tvl_observations")
+    replay(tvl.current_tvl(warehouse, _state_partitions(observations)), observations)
+    return warehouse.read(tvl.CURRENT_TVL).drop("batch_id", "month_id")
 
 
 def stream_daily_price(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ class StreamJob:
     """`transform` runs on the stream of an input table, and `store` on each batch of its result.
 
     A transform's state is split into `state_partitions`, by default the session's shuffle partitions.
-    The number is fixed when the job first runs.
+    The number is fixed when the job first runs. A job whose `store` is not repeatable by nature asks for
+    `numbered_batches`: its rows then have a `batch_id`, which is the same when a batch comes again after a stop.
     """
 
     name: str
@@ -41,6 +42,7 @@ class StreamJob:
     store: Callable[[DataFrame], object]
     output_mode: str = "append"
     state_partitions: int | None = None
+    numbered_batches: bool = False
 
     @property
     def checkpoint(self) -> str:
@@ -62,7 +64,7 @@ def start(
         job.transform(reader.parquet(inbox))
         .writeStream.outputMode(job.output_mode)
         .option("checkpointLocation", job.checkpoint)
-        .foreachBatch(lambda batch, _batch_id: _store_batch(job, _in_session(spark, batch)))
+        .foreachBatch(lambda batch, batch_id: _store_batch(job, _in_session(spark, batch), batch_id))
         .trigger(**trigger)
     )
     with _state_split_into(spark, job.state_partitions):
@@ -92,8 +94,10 @@ def replay(job: StreamJob, history: DataFrame, batches: int = REPLAY_BATCHES) ->
     return inbox
 
 
-def _store_batch(job: StreamJob, batch: DataFrame) -> None:
+def _store_batch(job: StreamJob, batch: DataFrame, batch_id: int) -> None:
     """Jobs share the dimensions, so a batch that loses a race for a table is stored again."""
+    if job.numbered_batches:
+        batch = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     for attempt in range(1, MAX_ATTEMPTS + 1):
         try:
             # Tidying first gives readers of the previous version a whole interval to finish.

@@ -2,48 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidebook.functions.amounts import DOLLARS, exact_difference
 from tidebook.functions.dates import day_of, month_id, time_id, utc_day
 from tidebook.functions.names import OVERALL_ADDRESS
-from tidebook.operators.keyed import last_per_key, union_all
+from tidebook.operators.keyed import union_all
 from tidebook.plans.observations import merge_observations
-from tidebook.session import checkpointed
+from tidebook.session import ship_by_value, staged_with
 from tidebook.streaming.runner import StreamJob
 from tidebook.warehouse import Warehouse
-from tidebook.warehouse.schema import BY_DAY, BY_MONTH, TableSpec
-from tidebook.warehouse.writes import Extent, newer_than_stored, replace_keys
+from tidebook.warehouse.schema import BY_MONTH, TableSpec
 
-_POSITION_DAY = ["protocol_name", "asset_symbol", "address", "time_id"]
-_READING_ORDER = ["observed_at", "observation_id"]
-_POSITION_BUCKETS = 4096
+ship_by_value(__name__)
 
-# Every reading that was its position's latest when it arrived, with the value that it replaced. Files are
-# sorted by `bucket`, a hash of the position, and `revision` numbers the batches that added rows.
-POSITION_CHANGES = TableSpec(
-    "position_changes",
-    {
-        "bucket": "int",
-        "protocol_name": "string",
-        "asset_symbol": "string",
-        "address": "string",
-        "time_id": "int",
-        "observed_at": "timestamp",
-        "observation_id": "bigint",
-        "tvl_usd": DOLLARS,
-        "replaced_usd": DOLLARS,
-        "revision": "bigint",
-    },
-    key=("bucket", "observation_id"),
-    optional=("asset_symbol", "replaced_usd"),
-    partition_by=BY_DAY,
-)
+_POSITION_DAY = ["protocol_name", "time_id", "asset_symbol", "address"]
+# A position's state is its latest reading. The value travels as text, which keeps all its digits.
+_READING = {"observed_micros": "bigint", "observation_id": "bigint", "value": "string"}
+_CHANGE = {"protocol_name": "string", "time_id": "int", **_READING, "replaced": "string"}
 
-# A total includes the changes up to its `revision`.
+# A total includes the stream's batches up to its `batch_id`.
 CURRENT_TVL = TableSpec(
     "current_tvl",
     {
@@ -52,7 +37,7 @@ CURRENT_TVL = TableSpec(
         "tvl_usd": DOLLARS,
         "positions": "bigint",
         "updated_at": "timestamp",
-        "revision": "bigint",
+        "batch_id": "bigint",
         "month_id": "int",
     },
     key=("protocol_name", "snapshot_date"),
@@ -66,65 +51,84 @@ def snapshot_ingest(warehouse: Warehouse) -> StreamJob:
     return StreamJob("snapshot_ingest", "tvl_observations", warehouse, lambda rows: rows, store)
 
 
-def current_tvl(warehouse: Warehouse) -> StreamJob:
+def current_tvl(warehouse: Warehouse, state_partitions: int | None = None) -> StreamJob:
     """Keep each protocol's total of the day at the sum of its positions' latest readings.
 
-    Positions are never rewritten: a batch looks up its own buckets, appends its changes, and adds their
-    sum to the stored totals.
+    The positions live in the state store, which gives the old and the new value of those that a batch changes.
+    Their difference is added to the stored totals, so a batch of any size reads no stored position. Readings
+    count however late they are, so no state expires.
     """
-    store = partial(_store_readings, warehouse)
-    return StreamJob("current_tvl", "tvl_observations", warehouse, _position_readings, store)
+    return StreamJob(
+        "current_tvl",
+        "tvl_observations",
+        warehouse,
+        _position_changes,
+        partial(_add_changes, warehouse),
+        output_mode="update",
+        state_partitions=state_partitions,
+        numbered_batches=True,
+    )
 
 
-def _position_readings(observations: DataFrame) -> DataFrame:
-    usable = observations.dropna(subset=["protocol_name", "tvl_usd"])
+def _position_changes(observations: DataFrame) -> DataFrame:
+    """One row for each position and day whose latest reading changes: its `value`, and the one that it `replaced`."""
+    readings = (
+        observations.dropna(subset=["protocol_name", "tvl_usd"])
+        .where(F.col("address") != OVERALL_ADDRESS)
+        .withColumns(
+            {
+                "time_id": time_id(utc_day("observed_at")),
+                "observed_micros": F.unix_micros("observed_at"),
+                "value": F.col("tvl_usd").cast("string"),
+            }
+        )
+        .select(*_POSITION_DAY, *_READING)
+    )
+    change, state = (", ".join(map(" ".join, columns.items())) for columns in (_CHANGE, _READING))
     return (
-        usable.where(F.col("address") != OVERALL_ADDRESS)
-        .withColumn("time_id", time_id(utc_day("observed_at")))
-        .select(*_POSITION_DAY, *_READING_ORDER, "tvl_usd")
-        .withColumn("bucket", F.pmod(F.hash(*_POSITION_DAY), F.lit(_POSITION_BUCKETS)))
+        readings.mapInArrow(_latest_in_each_batch, readings.schema)
+        .groupBy(*_POSITION_DAY)
+        .applyInPandasWithState(_keep_latest, change, state, "update", GroupStateTimeout.NoTimeout)
     )
 
 
-def _store_readings(warehouse: Warehouse, batch: DataFrame) -> None:
-    changes = warehouse.table(POSITION_CHANGES)
-    incoming = checkpointed(last_per_key(batch, _POSITION_DAY, _READING_ORDER))
-    rows, days, buckets = incoming.agg(F.count("*"), F.collect_set("time_id"), F.collect_set("bucket")).first()
-    if not rows:
-        return
+def _latest_in_each_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream cannot aggregate ahead of its keyed state, so this thins out a busy position before the shuffle."""
+    for batch in batches:
+        ordered = pa.table(batch).sort_by([(name, "ascending") for name in _READING])
+        latest = ordered.group_by(_POSITION_DAY, use_threads=False).aggregate([(name, "last") for name in _READING])
+        named = latest.rename_columns({f"{name}_last": name for name in _READING})
+        yield from named.select(batch.schema.names).to_batches()
+
 
-    seen = changes.version()
-    extent = Extent(rows, days, among=F.expr(f"bucket IN ({', '.join(map(str, buckets))})"))
-    newer = newer_than_stored(changes, incoming, extent, _POSITION_DAY, _READING_ORDER)
-    stamps = {"replaced_usd": F.col("stored.tvl_usd"), "revision": F.lit(seen.number + 1)}
-    changes.append(newer.withColumns(stamps), seen)
-    _add_new_changes(warehouse, days)
+def _keep_latest(position: tuple, readings: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    latest = max(max(zip(*(part[name].tolist() for name in _READING))) for part in readings)
+    standing = state.getOption
+    if standing is None or latest[:2] > standing[:2]:
+        state.update(latest)
+        yield pd.DataFrame([[*position[:2], *latest, standing and standing[-1]]], columns=list(_CHANGE), dtype=object)
 
 
-def _add_new_changes(warehouse: Warehouse, days: list[int]) -> None:
-    """Add the changes that the totals lack: this batch's, even if it stored them before a stop."""
+def _add_changes(warehouse: Warehouse, changes: DataFrame) -> None:
+    """Add a batch's differences to the totals, unless it got that far before a stop."""
     table = warehouse.table(CURRENT_TVL)
     seen, key = table.version(), list(CURRENT_TVL.key)
-    stored = table.read({day // 100 for day in days})
-    included = stored.agg(F.max("revision")).first()[0] or 0
-    replaced = F.coalesce(F.sum("replaced_usd"), F.lit(0).cast(DOLLARS))
-    latest = [F.max(name).alias(name) for name in ("updated_at", "revision")]
-    differences = (
-        warehouse.table(POSITION_CHANGES)
-        .read(days)
-        .where(F.col("revision") > included)
-        .withColumnRenamed("observed_at", "updated_at")
-        .groupBy("protocol_name", day_of().alias("snapshot_date"))
-        .agg(
-            exact_difference(F.sum("tvl_usd"), replaced).alias("tvl_usd"),
-            F.count_if(F.isnull("replaced_usd")).alias("positions"),
-            *latest,
-        )
-    )
-    totals = (
-        union_all(stored, differences)
-        .groupBy(*key)
-        .agg(F.sum("tvl_usd").alias("tvl_usd"), F.sum("positions").alias("positions"), *latest)
-        .where(F.col("revision") > included)
+    value, replaced = (F.sum(F.expr(f"CAST(coalesce({name}, '0') AS {DOLLARS})")) for name in ("value", "replaced"))
+    differences, found = staged_with(
+        changes.groupBy("protocol_name", day_of().alias("snapshot_date"), "batch_id").agg(
+            exact_difference(value, replaced).alias("tvl_usd"),
+            F.count_if(F.isnull("replaced")).alias("positions"),
+            F.timestamp_micros(F.max("observed_micros")).alias("updated_at"),
+        ),
+        months=F.collect_set(month_id("snapshot_date")),
+        batch_id=F.max("batch_id"),
     )
-    replace_keys(table, totals.withColumn("month_id", month_id("snapshot_date")), seen)
+    stored = table.read(found.months)
+    included = stored.agg(F.max("batch_id")).first()[0]
+    if included is not None and included > found.batch_id:
+        raise RuntimeError(f"{table.path} is ahead of the stream's checkpoint. Restore or recreate both together.")
+    if included != found.batch_id:
+        sums = [F.sum(name).alias(name) for name in ("tvl_usd", "positions")]
+        latest = [F.max(name).alias(name) for name in ("updated_at", "batch_id")]
+        totals = union_all(stored, differences).groupBy(*key).agg(*sums, *latest)
+        table.overwrite(totals.withColumn("month_id", month_id("snapshot_date")), found.months, seen)
