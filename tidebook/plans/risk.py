@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from tidebook.functions.dates import midnight
 from tidebook.plans import labels
 from tidebook.plans.inputs import LoadInputs
-from tidebook.risk.metrics import METRIC_NAMES, risk_metrics_as_of, risk_metrics_by_day
+from tidebook.risk.metrics import (
+    METRIC_NAMES,
+    for_every_protocol,
+    merged_concentration,
+    risk_metrics_as_of,
+    risk_metrics_by_day,
+    volatility,
+)
+from tidebook.risk.summary import current_wallet_days
 from tidebook.session import checkpointed
 from tidebook.warehouse import Warehouse
 from tidebook.warehouse.facts import LoadReport, insert_facts
@@ -44,8 +52,16 @@ def load_risk_metrics(
     retention_days: int = 0,
     facts_from: FactSource = "warehouse",
 ) -> LoadReport:
-    """Store the as-of day's metrics for every configured protocol."""
-    metrics = risk_metrics_as_of(*_history(inputs, warehouse, facts_from), as_of)
+    """Store the as-of day's metrics for every configured protocol.
+
+    Of the warehouse's facts, it reads the last week's TVL and the wallet days that changed since the last run.
+    """
+    protocols, snapshots, wallets = _history(inputs, warehouse, facts_from)
+    if facts_from == "warehouse":
+        whales = merged_concentration(current_wallet_days(warehouse), as_of)
+        metrics = for_every_protocol(protocols, volatility(snapshots, as_of), whales)
+    else:
+        metrics = risk_metrics_as_of(protocols, snapshots, wallets, as_of)
     report = store_risk_metrics(warehouse, stamped(metrics, as_of))
     if retention_days > 0:
         expire_days(warehouse.table(FACT_RISK), as_of, retention_days)

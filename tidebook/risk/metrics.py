@@ -62,20 +62,40 @@ def concentration(
     """
     known = wallets.where(F.col("snapshot_date") <= utc_date(as_of))
     balances = {"history": lambda: known, "latest": lambda: _latest_balances(known)}[scope]()
-    return (
-        wallet_totals(balances)
-        .join(top_balance_sum(balances, count), "protocol_id")
-        .withColumn("whale_concentration_pct", guarded_percent(F.col("top_usd"), F.col("total_usd")))
+    return _with_whale_share(wallet_totals(balances), top_balance_sum(balances, count))
+
+
+def daily_balances(wallets: DataFrame) -> DataFrame:
+    """Per protocol and day, all that concentration needs of it: `balances`, `total_usd` and the ten `largest`."""
+    totals = wallets.groupBy(*PROTOCOL_DAY).agg(F.count("*").alias("balances"), F.sum("balance_usd").alias("total_usd"))
+    largest = (
+        top_per_key(wallets, PROTOCOL_DAY, [F.desc("balance_usd")], WHALE_COUNT)
+        .groupBy(*PROTOCOL_DAY)
+        .agg(F.sort_array(F.collect_list("balance_usd"), asc=False).alias("largest"))
     )
+    return totals.join(largest, PROTOCOL_DAY)
+
+
+def merged_concentration(days: DataFrame, as_of: datetime | date) -> DataFrame:
+    """What `concentration` gives over all history, from its `daily_balances`."""
+    known = days.where(F.col("snapshot_date") <= utc_date(as_of))
+    totals = known.groupBy("protocol_id").agg(*(F.sum(name).alias(name) for name in ("balances", "total_usd")))
+    candidates = known.select("protocol_id", F.explode("largest").alias("balance_usd"))
+    return _with_whale_share(totals, top_balance_sum(candidates))
 
 
 def risk_metrics_as_of(
     protocols: DataFrame, snapshots: DataFrame, wallets: DataFrame, as_of: datetime | date
 ) -> DataFrame:
     """Both metrics for every protocol; 0 where it has no data."""
+    return for_every_protocol(protocols, volatility(snapshots, as_of), concentration(wallets, as_of))
+
+
+def for_every_protocol(protocols: DataFrame, volatilities: DataFrame, concentrations: DataFrame) -> DataFrame:
+    """Both metrics side by side under each protocol's name, with 0 for one that it lacks."""
     return (
-        protocols.join(volatility(snapshots, as_of), "protocol_id", "left")
-        .join(concentration(wallets, as_of), "protocol_id", "left")
+        protocols.join(volatilities, "protocol_id", "left")
+        .join(concentrations, "protocol_id", "left")
         .select("protocol_name", *METRIC_NAMES)
         .fillna(0.0)
     )
@@ -90,7 +110,7 @@ def risk_metrics_by_day(protocols: DataFrame, snapshots: DataFrame, wallets: Dat
     moments, balances = side_by_side(
         protocols.sparkSession,
         lambda: checkpointed(_daily_moments(snapshots)),
-        lambda: checkpointed(_daily_balances(wallets)),
+        lambda: checkpointed(daily_balances(wallets)),
     )
     span = union_all(moments.select("snapshot_date"), balances.select("snapshot_date")).agg(
         days_between(F.min("snapshot_date"), F.max("snapshot_date"))
@@ -151,11 +171,6 @@ def _merged_volatility(moments: DataFrame) -> DataFrame:
     )
 
 
-def _daily_balances(wallets: DataFrame) -> DataFrame:
-    totals = wallets.groupBy(*PROTOCOL_DAY).agg(F.sum("balance_usd").alias("total_usd"))
-    largest = (
-        top_per_key(wallets, PROTOCOL_DAY, [F.desc("balance_usd")], WHALE_COUNT)
-        .groupBy(*PROTOCOL_DAY)
-        .agg(F.collect_list("balance_usd").alias("largest"))
-    )
-    return totals.join(largest, PROTOCOL_DAY)
+def _with_whale_share(totals: DataFrame, top_sums: DataFrame) -> DataFrame:
+    share = guarded_percent(F.col("top_usd"), F.col("total_usd"))
+    return totals.join(top_sums, "protocol_id").withColumn("whale_concentration_pct", share)

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from tidebook.defaults import AS_OF
 from tidebook.operators.keyed import union_all
 from tidebook.plans.inputs import LoadInputs
-from tidebook.risk import alerts, collateral, exposure, metrics, score
-from tidebook.sources.inputs import read_inputs
+from tidebook.risk import alerts, collateral, exposure, metrics, score, summary
+from tidebook.sources.inputs import read_input, read_inputs
+from tidebook.warehouse import Warehouse
+from tidebook.warehouse.history import import_snapshots
+from tidebook.warehouse.schema import FACT_WALLET
 
 
 def tvl_volatility(spark: SparkSession, sf_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -37,6 +40,13 @@ def whale_concentration(spark: SparkSession, sf_dir: str, as_of: datetime = AS_O
     return union_all(over("history"), over("latest")).select("protocol_name", "scope", *figures).fillna(0)
 
 
+def stored_whale_concentration(spark: SparkSession, sf_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each protocol id's whale share over all history, from the daily summary that a warehouse keeps of it."""
+    warehouse = Warehouse.scratch(spark)
+    import_snapshots(warehouse, FACT_WALLET, read_input(spark, sf_dir, "wallet_snapshots"))
+    return metrics.merged_concentration(summary.current_wallet_days(warehouse), as_of)
+
+
 def risk_threshold_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The episodes in which a protocol's risk reading stayed beyond a user's threshold."""
     return alerts.breach_episodes(*read_inputs(spark, sf_dir, "risk_readings", "alert_rules"))

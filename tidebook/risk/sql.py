@@ -20,6 +20,13 @@ SELECT protocol_name,
 FROM protocols p
 """
 
+STORED_WHALE_CONCENTRATION = """
+SELECT protocol_id, count(*) AS balances, sum(balance_usd) AS total_usd,
+    list_sum(max(balance_usd, 10))::DECIMAL(30, 8) AS top_usd,
+    CASE WHEN total_usd >= 0 THEN top_usd / if(total_usd = 0, 1, total_usd) * 100 ELSE 0 END AS whale_concentration_pct
+FROM wallet_snapshots WHERE snapshot_date <= '2025-01-10' GROUP BY protocol_id
+"""
+
 WHALE_CONCENTRATION = """
 WITH known AS (
     SELECT *, max(snapshot_date) OVER (PARTITION BY protocol_id) AS latest_date
