@@ -16,7 +16,7 @@ from tidebook.plans.prices import upsert_daily_prices
 from tidebook.plans.yields import load_apy_snapshots
 from tidebook.serving.publication import publish_tables
 from tidebook.serving.series import apy_series, price_series
-from tidebook.warehouse.dimensions import seed_dimensions
+from tidebook.warehouse.dimensions import seed_dimensions, unit_ids
 
 
 @pytest.fixture
@@ -58,8 +58,8 @@ def test_a_pools_sides_are_joined_and_averaged_over_calendar_days(spark, warehou
 
 
 def test_a_publication_shows_the_current_facts_to_a_plain_reader(warehouse, store_prices, tmp_path):
-    def published_prices(folder):
-        return pq.read_table(f"{folder}/price")["price_usd"].to_pylist()
+    def published_prices(folders):
+        return pq.read_table(folders["price"])["price_usd"].to_pylist()
 
     output = str(tmp_path / "dashboard")
     store_prices({"01 09:00": 2})
@@ -71,3 +71,21 @@ def test_a_publication_shows_the_current_facts_to_a_plain_reader(warehouse, stor
         publish_tables(warehouse, output)
     assert published_prices(publish_tables(warehouse, output)) == [3, 3]
     assert published_prices(first) == [2, 2]
+
+
+def test_only_tables_whose_facts_or_names_changed_are_published_again(spark, warehouse, store_prices, tmp_path):
+    latest = {}
+
+    def published_anew():
+        folders = publish_tables(warehouse, str(tmp_path / "dashboard"))
+        changed = [name for name, folder in folders.items() if folder != latest.get(name)]
+        latest.update(folders)
+        return changed
+
+    assert len(published_anew()) == 5
+    store_prices({"01": 2})
+    assert published_anew() == ["price"]
+    unit_ids(warehouse, frame(spark, "unit string", [("gem",)]))
+    assert published_anew() == []
+    seed_dimensions(warehouse, tokens=frame(spark, "tokens", [(3, "GEM", None, "gem", 0)]))
+    assert published_anew() == ["tvl", "wallet", "price", "apy"]

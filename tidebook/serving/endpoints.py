@@ -40,11 +40,14 @@ def write_tvl_records(history: DataFrame, path: str) -> None:
     ordered.selectExpr("request", "timestamp_text AS timestamp", "tvl").write.json(path)
 
 
+def newest_per_protocol(snapshots: DataFrame) -> DataFrame:
+    return first_per_key(snapshots, ["protocol_id"], [F.desc("observed_at"), "snapshot_id", "asset_id"])
+
+
 def newest_tvl(snapshots: DataFrame, protocols: DataFrame, pattern: str = "%") -> DataFrame:
     """The single newest stored row of each matching protocol; among equal times, the lowest id."""
     matching = protocols.where(name_matches(F.col("protocol_name"), pattern))
-    order = [F.desc("observed_at"), "snapshot_id", "asset_id"]
-    newest = first_per_key(having_ids(snapshots, matching, "protocol_id"), ["protocol_id"], order)
+    newest = newest_per_protocol(having_ids(snapshots, matching, "protocol_id"))
     return newest.join(matching, "protocol_id").selectExpr(
         "protocol_name", "snapshot_id", "address", "tvl_usd AS tvl", "observed_at AS snapshot_time"
     )

@@ -1,10 +1,11 @@
 """Publishing the facts as plain Parquet folders, for dashboard tools that do not have this library.
 
-    <output>/000002/tvl/part-....parquet
-    <output>/000002/_PUBLISHED
+    <output>/tvl/000002/part-....parquet
+    <output>/tvl/000002/_PUBLISHED
 
-Every publication gets the next number, and counts once its marker is there. Readers of an earlier one are
-never disturbed, and nothing is deleted: old publications are the operator's to remove.
+Each table is published on its own, and only if it has changed. A publication gets the table's next number, and
+counts once its marker is there. Readers of an earlier one are never disturbed, and nothing is deleted: old
+publications are the operator's to remove.
 """
 
 from __future__ import annotations
@@ -38,21 +39,30 @@ def flat_table(warehouse: Warehouse, name: str) -> DataFrame:
     return rows.dropna(subset="protocol_name") if "protocol_name" in columns else rows
 
 
-def publish_tables(warehouse: Warehouse, output: str) -> str:
-    """Publish the warehouse's facts unless the latest publication has them, and return the folder that does."""
-    root = Folder(warehouse.spark, output)
-    sources = (*schema.FACTS, schema.DIM_PROTOCOL, schema.DIM_ASSET)
-    state = json.dumps({spec.name: sorted(warehouse.table(spec).version().folders) for spec in sources})
+def publish_tables(warehouse: Warehouse, output: str) -> dict[str, str]:
+    """Publish the tables that changed since their latest publication, and return each table's current folder."""
+    folders = side_by_side(warehouse.spark, *(partial(_publish, warehouse, output, name) for name in FLAT_TABLES))
+    return dict(zip(FLAT_TABLES, folders))
+
+
+def _publish(warehouse: Warehouse, output: str, name: str) -> str:
+    root, (facts, columns) = Folder(warehouse.spark, f"{output.rstrip('/')}/{name}"), FLAT_TABLES[name]
+    dimensions = [spec for spec in (schema.DIM_PROTOCOL, schema.DIM_ASSET) if spec.key[0] in columns]
+    state = {spec.name: sorted(warehouse.table(spec).version().folders) for spec in (facts, *dimensions)}
     latest = root.find_last(f"{_NUMBERED}/{_MARKER}")
-    if latest and root.read_text(latest) == state:
+    if latest and _shows_the_same(json.loads(root.read_text(latest)), state, facts.name):
         return f"{root.path}/{latest.partition('/')[0]}"
 
     number = f"{int(root.find_last(_NUMBERED) or 0) + 1:06d}"
+    by_day = flat_table(warehouse, name).hint("rebalance", "snapshot_date")
+    by_day.sortWithinPartitions("snapshot_date").write.parquet(f"{root.path}/{number}")
+    root.publish_text(f"{number}/{_MARKER}", json.dumps(state))
+    return f"{root.path}/{number}"
 
-    def write(name: str) -> None:
-        by_day = flat_table(warehouse, name).hint("rebalance", "snapshot_date")
-        by_day.sortWithinPartitions("snapshot_date").write.parquet(f"{root.path}/{number}/{name}")
 
-    side_by_side(warehouse.spark, *(partial(write, name) for name in FLAT_TABLES))
-    root.publish_text(f"{number}/{_MARKER}", state)
-    return f"{root.path}/{number}"
+def _shows_the_same(published: dict[str, list[str]], current: dict[str, list[str]], facts: str) -> bool:
+    """Members that were only added to a dimension name no earlier fact, unless they are its very first."""
+    return all(
+        published[table] == folders or table != facts and set() < set(published[table]) < set(folders)
+        for table, folders in current.items()
+    )

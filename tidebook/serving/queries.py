@@ -14,11 +14,14 @@ from tidebook.plans.prices import load_token_prices
 from tidebook.plans.refresh import run_loads
 from tidebook.plans.yields import load_apy_snapshots
 from tidebook.serving import endpoints, publication, series, views
+from tidebook.serving.newest import newest_stored_tvl
 from tidebook.session import checkpointed, scratch_path
 from tidebook.sources.inputs import read_input, read_inputs
 from tidebook.warehouse import Warehouse
+from tidebook.warehouse.dimensions import seed_dimensions
 from tidebook.warehouse.history import SNAPSHOT_TABLES, import_snapshots
 from tidebook.warehouse.retention import expire_tvl_by_segment
+from tidebook.warehouse.schema import FACT_TVL
 
 
 def tvl_serving_view(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -33,6 +36,15 @@ def latest_tvl(spark: SparkSession, sf_dir: str, pattern: str = "%") -> DataFram
     return endpoints.newest_tvl(*read_inputs(spark, sf_dir, "tvl_snapshots", "protocols"), pattern)
 
 
+def stored_latest_tvl(spark: SparkSession, sf_dir: str, pattern: str = "%") -> DataFrame:
+    """The same rows from a warehouse that holds the history, searched from its newest day back."""
+    snapshots, protocols = read_inputs(spark, sf_dir, "tvl_snapshots", "protocols")
+    warehouse = Warehouse.scratch(spark)
+    seed_dimensions(warehouse, protocols)
+    import_snapshots(warehouse, FACT_TVL, snapshots)
+    return newest_stored_tvl(warehouse, pattern)
+
+
 def known_pool_addresses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Up to 50 stored addresses per protocol, to poll again without a new discovery."""
     return endpoints.stored_addresses(*read_inputs(spark, sf_dir, "tvl_snapshots", "protocols"))
@@ -80,11 +92,8 @@ def dashboard_tables_publish(spark: SparkSession, sf_dir: str, as_of: datetime =
     expire_tvl_by_segment(warehouse, inputs.protocols, as_of, RETENTION_DAYS_BY_SEGMENT)
 
     reopened = Warehouse.open(spark, warehouse.location)
-    folder = publication.publish_tables(reopened, scratch_path(spark, "dashboard"))
-    published = [
-        spark.read.parquet(f"{folder}/{name}").withColumn("table_name", F.lit(name))
-        for name in publication.FLAT_TABLES
-    ]
+    folders = publication.publish_tables(reopened, scratch_path(spark, "dashboard"))
+    published = [spark.read.parquet(folder).withColumn("table_name", F.lit(name)) for name, folder in folders.items()]
     value = F.coalesce("tvl_usd", "balance_usd", "price_usd", "apy_value")
     return (
         union_all(*published)

@@ -17,6 +17,8 @@ FROM tvl_snapshots JOIN protocols USING (protocol_id)
 QUALIFY row_number() OVER (PARTITION BY protocol_id ORDER BY observed_at DESC, snapshot_id) = 1
 """
 
+STORED_LATEST_TVL = LATEST_TVL
+
 KNOWN_POOL_ADDRESSES = """
 SELECT protocol_name, row_number() OVER (PARTITION BY protocol_id ORDER BY address)::INT AS position,
     address
