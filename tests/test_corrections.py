@@ -10,7 +10,7 @@ import pytest
 from tests.builders import at, frame, response, rows_of, with_ids, write_inputs
 from tests.comparison import plan_of
 from tests.interruptions import run_despite_stops
-from tidebook.plans import tvl
+from tidebook.plans import restatement, tvl
 from tidebook.plans.inputs import LoadInputs
 from tidebook.plans.observations import merge_observations
 from tidebook.plans.queries import collateral_usd_value
@@ -158,6 +158,21 @@ def test_a_restatement_uses_the_last_plausible_tick_and_survives_stops_and_reloa
     assert rows_of(warehouse.read(RESTATEMENTS), "previous_usd", "tick_id") == [(25, 2)]
     assert last_day in facts.pieces()
 
+    with mock.patch.object(restatement, "decode_requests") as decode, mock.patch.object(restatement, "staged") as stage:
+        restate_unpriced(inputs, warehouse)
+    assert not decode.called and not stage.called
+
+
+def test_a_restatement_decodes_only_the_responses_of_rows_that_it_can_price(spark, warehouse, folder):
+    responses = [debtors(run, "vault", "other") for run in (FIRST, THIRD)]
+    responses += [holds(FIRST, "vault", gem=10), holds(THIRD, "vault", gem=20), holds(THIRD, "other", junk=9)]
+    inputs = LoadInputs.from_folder(spark, folder(responses, price_ticks=[("gem", 3, SECOND)]))
+    tvl.load_tvl(inputs, warehouse, AS_OF, feeds=[tvl.CDP_FEED])
+    with mock.patch.object(restatement, "decode_requests", wraps=restatement.decode_requests) as decode:
+        restate_unpriced(inputs, warehouse)
+    assert rows_of(decode.call_args.args[0], "request_key", "fetched_at") == [("vault", at(THIRD))]
+    assert rows_of(warehouse.read(schema.FACT_TVL), "tvl_usd", "priced") == [(6, True), (9, False), (10, False)]
+
 
 def test_a_trim_closes_only_the_days_with_new_ticks(spark, warehouse):
     def trim_after(*ticks):

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from datetime import timedelta
 from itertools import groupby, pairwise
 from random import Random
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -15,7 +17,7 @@ from tests.builders import at, day, frame, rows_of
 from tests.comparison import connect, plan_of
 from tidebook.holders.queries import protocol_systemic_rank
 from tidebook.markets.correlation import return_correlations
-from tidebook.operators import graph, keyed, ranking, timeline
+from tidebook.operators import graph, keyed, pagerank, ranking, timeline
 from tidebook.operators.pagerank import hub_pagerank
 from tidebook.session import overridden
 
@@ -155,7 +157,9 @@ def power_iteration(links):
     return [(hub, members[hub], pytest.approx(scores[index[hub]], rel=1e-9)) for hub in sorted(members)]
 
 
-def test_pagerank_equals_power_iteration_on_the_whole_network(spark):
+@pytest.mark.parametrize("broadcast_limit", [0, keyed.BROADCAST_ROW_LIMIT])
+def test_pagerank_equals_power_iteration_on_the_whole_network(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(pagerank, "BROADCAST_ROW_LIMIT", broadcast_limit)
     random = Random(3)
     hubs, members = 4, 60
     links = [
@@ -169,6 +173,14 @@ def test_pagerank_equals_power_iteration_on_the_whole_network(spark):
         hub_pagerank(table, max_steps=1)
 
 
+def test_a_pagerank_step_shuffles_sums_per_hub_and_no_link(spark):
+    links = spark.range(300).selectExpr("id DIV 2 AS member", "id % 7 AS hub", "1D AS weight")
+    with mock.patch.object(pagerank, "checkpointed", wraps=pagerank.checkpointed) as step:
+        hub_pagerank(links, tolerance=0.5)
+    shuffles = re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(step.call_args.args[0]))
+    assert shuffles == ["place"]
+
+
 def test_systemic_rank_is_the_pagerank_of_the_wallet_network(spark, sample_dir):
     links = connect(sample_dir).sql("""
         SELECT wallet_address, protocol_id, sum(balance_usd)::DOUBLE

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.operators.keyed import broadcast_if_small
+from tidebook.operators.keyed import BROADCAST_ROW_LIMIT, broadcast_if_small
+from tidebook.operators.ranking import numbered
 from tidebook.session import checkpointed, staged
 
 DAMPING = 0.85
@@ -21,23 +22,26 @@ def hub_pagerank(
     `links` has one row per `member` and `hub` with a positive `weight`, and runs both ways. Each step
     passes the scores from the hubs to the members and back, until none changes by more than `tolerance`
     of itself. Not getting there within `max_steps` is an error.
+
+    The links are grouped by member once. While the hubs are few enough to broadcast, a step shuffles only one
+    sum per hub and task.
     """
     links = staged(links.selectExpr("member", "hub", "CAST(weight AS double) AS weight"))
-    hubs = staged(
-        links.groupBy("hub").agg(F.count("*").alias("members"), F.sum("weight").alias("hub_weight"))
-    )
+    totals = links.groupBy("hub").agg(F.count("*").alias("members"), F.sum("weight").alias("hub_weight"))
+    hubs = staged(numbered(totals, [], ["hub"], "place"))
     hub_count = hubs.count()
     if hub_count == 0:
         return hubs.selectExpr("hub", "members", "0D AS score")
 
-    # A member has at most one link per hub, so this window is small.
-    member = Window.partitionBy("member")
-    teleport = (1 - damping) / (hub_count + links.select("member").distinct().count())
-    shares = staged(
-        links.withColumn("of_member", F.col("weight") / F.sum("weight").over(member))
-        .join(broadcast_if_small(hubs, hub_count), "hub")
-        .selectExpr("member", "hub", "of_member", "weight / hub_weight AS of_hub")
+    # A member has at most one link per hub, so its links fit one row.
+    link = "struct(place, weight, weight / hub_weight AS of_hub)"
+    members = staged(
+        links.join(broadcast_if_small(hubs, hub_count), "hub")
+        .groupBy("member")
+        .agg(F.expr(f"sort_array(collect_list({link})) AS links"), F.sum("weight").alias("member_weight"))
     )
+    teleport = (1 - damping) / (hub_count + members.count())
+    gathered = _gathered_in_place if hub_count <= BROADCAST_ROW_LIMIT else _gathered_by_join
 
     # Links run both ways, so the error's eigenvalues are real and lie between 0 and damping^2. These
     # are the best step and momentum for that range (Polyak's heavy ball), and save two steps in three.
@@ -46,18 +50,31 @@ def hub_pagerank(
     scores = hubs.withColumns({"score": F.lit(0.5 / hub_count), "change": F.lit(0.0)})
     movement = F.expr("abs(received - score) + abs(change)")
     for _ in range(max_steps):
+        received = (
+            gathered(members, scores)
+            .select(((teleport + damping * F.col("gathered")) / F.col("member_weight")).alias("rate"), "links")
+            .select("rate", F.inline("links"))
+            .groupBy("place")
+            .agg((teleport + damping * F.expr("sum(rate * weight)")).alias("received"))
+        )
         scores = checkpointed(
-            shares.join(broadcast_if_small(scores, hub_count), "hub")
-            .withColumn("member_score", teleport + damping * F.expr("sum(score * of_hub)").over(member))
-            .groupBy("hub")
-            .agg(
-                *(F.first(name).alias(name) for name in ("members", "score", "change")),
-                (teleport + damping * F.expr("sum(member_score * of_member)")).alias("received"),
-            )
+            received.join(broadcast_if_small(scores, hub_count), "place")
             .withColumn("change", step * F.expr("received - score") + momentum * F.col("change"))
             .withColumn("unsettled", movement > tolerance * F.abs("score"))
-            .selectExpr("hub", "members", "score + change AS score", "change", "unsettled")
+            .selectExpr("hub", "place", "members", "score + change AS score", "change", "unsettled")
         )
         if scores.where("unsettled").isEmpty():
             return scores.select("hub", "members", "score")
     raise RuntimeError(f"PageRank did not converge in {max_steps} steps.")
+
+
+def _gathered_in_place(members: DataFrame, scores: DataFrame) -> DataFrame:
+    """Add what each member has `gathered` from its hubs. The few scores travel with the plan, as one array."""
+    in_order = ",".join(repr(score) for _, score in sorted(scores.select("place", "score").collect()))
+    score = f"element_at(CAST(split('{in_order}', ',') AS array<double>), int(link.place))"
+    return members.withColumn("gathered", F.expr(f"aggregate(links, 0D, (sum, link) -> sum + {score} * link.of_hub)"))
+
+
+def _gathered_by_join(members: DataFrame, scores: DataFrame) -> DataFrame:
+    shares = members.select("member", F.inline("links")).join(scores.select("place", "score"), "place")
+    return members.join(shares.groupBy("member").agg(F.expr("sum(score * of_hub) AS gathered")), "member")

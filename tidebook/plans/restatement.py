@@ -6,21 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.amounts import DOLLARS, usd_value
-from tidebook.operators.keyed import last_per_key
+from tidebook.functions.dates import DAY_SECONDS, date_of_key, month_id, utc_day
+from tidebook.operators.keyed import having_ids, last_per_key, lookup, with_possible_match
 from tidebook.operators.timeline import asof_join
 from tidebook.plans.inputs import LoadInputs
 from tidebook.plans.valuation import amounts_held
 from tidebook.quality.plausibility import plausible_ticks
-from tidebook.session import staged
-from tidebook.sources.responses import UTXOS
-from tidebook.sources.tokens import token_of_unit, tracked
+from tidebook.session import staged, staged_with
+from tidebook.sources.responses import UTXOS, decode_requests
+from tidebook.sources.tokens import token_of_unit
 from tidebook.warehouse import Warehouse
 from tidebook.warehouse.dimensions import stored_assets
 from tidebook.warehouse.schema import BY_MONTH, FACT_TVL, TableSpec
-from tidebook.warehouse.writes import log_findings, replace_keys
+from tidebook.warehouse.writes import replace_keys
 
 # Imported history may repeat a fact's key, so its origin is needed to name one row.
 FACT_ROW = [*FACT_TVL.key, "observed_at", "seq"]
+_HOLDING = ["address", "observed_at", "unit"]
 
 RESTATEMENTS = TableSpec(
     "tvl_restatements",
@@ -40,30 +42,54 @@ def restate_unpriced(inputs: LoadInputs, warehouse: Warehouse) -> None:
     """Value each unpriced row at the last plausible tick of its token's feed up to the row's own run.
 
     A row without a token, feed or tick stays as it is, and so does one whose value would not fit. Each change
-    is recorded in `RESTATEMENTS` first and then applied from there, so a stop between the two loses nothing.
-    Only days with a restated row are rewritten.
-    """
-    facts, record = warehouse.table(FACT_TVL), warehouse.table(RESTATEMENTS)
-    seen = facts.version()
-    unpriced = staged(facts.read().where("NOT priced"))
-    log_findings(record, _corrections(inputs, unpriced.join(stored_assets(warehouse), "asset_id")), "observed_at")
-    restated = unpriced.join(record.read(), FACT_ROW)
-    replace_keys(facts, restated.withColumns({"tvl_usd": F.col("restated_usd"), "priced": F.lit(True)}), seen, FACT_ROW)
+    goes to `RESTATEMENTS` before it is applied, so a stop between the two loses nothing. Only days with a restated
+    row are rewritten.
 
+    The work narrows step by step: to rows whose feed had ticked by then, to the ticks of their feeds, and to the
+    responses of the rows that found a price. Rows that can never be priced cost a scan and no more.
+    """
+    facts = warehouse.table(FACT_TVL)
+    seen, ticks = facts.version(), inputs.table("price_ticks")
+    first_ticks = ticks.where("price_usd > 0").groupBy("feed_id").agg(F.min("observed_at").alias("first_tick"))
+    tokens = token_of_unit(inputs.tokens).drop("asset_symbol").join(first_ticks, "feed_id")
+    priceable = lookup(stored_assets(warehouse).select("asset_id", "unit").join(tokens, "unit"))
+    unpriced, found = staged_with(
+        facts.read().where("NOT priced").join(priceable, "asset_id").where("observed_at >= first_tick"),
+        last_day=F.max(F.unix_date(utc_day("observed_at"))),
+    )
+    if found.last_day is None:
+        return
 
-def _corrections(inputs: LoadInputs, unpriced: DataFrame) -> DataFrame:
-    rows = unpriced.selectExpr(*FACT_ROW, "unit", "tvl_usd AS previous_usd", "observed_at AS fetched_at")
-    rows = rows.join(token_of_unit(inputs.tokens).where("feed_id IS NOT NULL"), "unit")
-    holding = ["address", "fetched_at", "unit"]
-    quantities = (
-        amounts_held(rows.select("address", "fetched_at").distinct(), inputs.requests(UTXOS))
-        .groupBy(*holding)
-        .agg(F.sum("quantity").alias("quantity"))
+    day_after = F.timestamp_seconds(F.lit((found.last_day + 1) * DAY_SECONDS))
+    usable = having_ids(ticks.where(F.col("observed_at") < day_after), unpriced.select("feed_id").distinct(), "feed_id")
+    prices = staged(last_per_key(plausible_ticks(usable), ["feed_id", "observed_at"], ["tick_id"]))
+    quoted, found = staged_with(
+        asof_join(unpriced, prices, ["feed_id"], "observed_at").where("tick_id IS NOT NULL"),
+        days=F.collect_set("time_id"),
     )
-    ticks = plausible_ticks(tracked(inputs.table("price_ticks"), inputs.tokens))
-    ticks = staged(last_per_key(ticks, ["feed_id", "observed_at"], ["tick_id"]))
-    return (
-        asof_join(staged(rows.join(quantities, holding)), ticks, ["feed_id"], "observed_at")
+    if not found.days:
+        return
+
+    restated = staged(
+        quoted.join(_quantities(inputs.on_days(list(map(date_of_key, found.days))), quoted), _HOLDING)
         .withColumn("restated_usd", usd_value(F.col("quantity"), F.col("decimals"), F.col("price_usd")))
         .where("restated_usd IS NOT NULL")
     )
+    noted = restated.withColumns({"previous_usd": F.col("tvl_usd"), "month_id": month_id(utc_day("observed_at"))})
+    replace_keys(warehouse.table(RESTATEMENTS), noted)
+    replace_keys(facts, restated.withColumns({"tvl_usd": F.col("restated_usd"), "priced": F.lit(True)}), seen, FACT_ROW)
+
+
+def _quantities(inputs: LoadInputs, rows: DataFrame) -> DataFrame:
+    """What the rows' addresses held in their runs. A filter keeps other responses from being decoded."""
+    wanted = rows.selectExpr("address", "observed_at AS fetched_at").distinct()
+    pages = inputs.responses.where(F.col("source_name") == UTXOS.name)
+    probed = with_possible_match(
+        pages.withColumn("request", F.xxhash64("request_key", "fetched_at")),
+        wanted.select(F.xxhash64("address", "fetched_at").alias("request")),
+        "request",
+        "is_wanted",
+    )
+    amounts = amounts_held(wanted, decode_requests(probed.where("is_wanted"), UTXOS))
+    in_runs = amounts.withColumnRenamed("fetched_at", "observed_at")
+    return in_runs.groupBy(*_HOLDING).agg(F.sum("quantity").alias("quantity"))
