@@ -80,8 +80,10 @@ def test_a_scheduled_run_its_corrections_and_its_publication(spark, run):
     run("restate {in} {wh}")
     assert "change_7d" in run("price-history --symbol ADA {wh}")
     assert "supply_mean_7d" in run("apy-history --protocol Tarn {wh}")
-    folder = run("publish {wh} --output {tmp}/dashboard").strip()
-    assert rows_of(spark.read.parquet(f"{folder}/tvl"), "protocol_name", "tvl_usd") == [("Tarn", 7)]
+    run("onboard {in} {wh}")
+    assert "2025-06-05" in run("coverage {wh} --as-of 2025-06-05")
+    folders = json.loads(run("publish {wh} --output {tmp}/dashboard"))
+    assert rows_of(spark.read.parquet(folders["tvl"]), "protocol_name", "tvl_usd") == [("Tarn", 7)]
 
 
 def test_a_streams_own_table_can_be_queried(spark, run, tmp_path):

@@ -18,14 +18,18 @@ from tidebook.plans.inputs import LoadInputs
 from tidebook.plans.observations import merge_observations
 from tidebook.plans.refresh import LOAD_NAMES, fact_summary, run_loads, scheduled_run
 from tidebook.plans.registry import publish_pool_registry
+from tidebook.plans.reload import days_with_late_responses, recorded_changes, reload_days
 from tidebook.plans.restatement import restate_unpriced
 from tidebook.plans.risk import backfill_risk_metrics
 from tidebook.plans.tvl import load_stored_pools
+from tidebook.quality.coverage import daily_coverage
 from tidebook.quality.integrity import INCOMING_CONSTRAINTS, screen_incoming
 from tidebook.quality.responses import classify_responses, quarantine_responses
 from tidebook.serving import endpoints, publication, series
+from tidebook.serving.newest import newest_stored_tvl
 from tidebook.serving.views import register_views
 from tidebook.session import build_session
+from tidebook.sources import migration
 from tidebook.sources.inputs import read_input, read_inputs
 from tidebook.sources.jdbc import import_sql_table
 from tidebook.sources.landing import ingest_response_files, landed_responses
@@ -129,6 +133,20 @@ def import_history(spark: SparkSession, args: Namespace) -> None:
     history.import_folder(Warehouse.create(spark, args.warehouse), args.input)
 
 
+@_command(_option("--export", "folder with the nine exported tables", required=True), _WAREHOUSE)
+def migrate(spark: SparkSession, args: Namespace) -> None:
+    """Move in a relational warehouse that has ids of its own."""
+    export = migration.read_export(spark, args.export)
+    for report in migration.migrate(Warehouse.create(spark, args.warehouse), export):
+        print(json.dumps(asdict(report)))
+
+
+@_command(_INPUT, _WAREHOUSE)
+def onboard(spark: SparkSession, args: Namespace) -> None:
+    """Start tracking the input folder's tokens, and unite them with their placeholders."""
+    dimensions.onboard_tokens(Warehouse.open(spark, args.warehouse), read_input(spark, args.input, "tokens"))
+
+
 @_command(
     _INPUT,
     _WAREHOUSE,
@@ -166,6 +184,20 @@ def fill_pool_gaps(spark: SparkSession, args: Namespace) -> None:
     print(json.dumps(asdict(load_stored_pools(inputs, warehouse, args.as_of, args.retention_days))))
 
 
+@_command(
+    _INPUT,
+    _WAREHOUSE,
+    _option("--days", "days to rebuild; by default those with a late response", nargs="+", type=date.fromisoformat),
+    _PARQUET_OUTPUT,
+)
+def reload(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild days from all their responses, and give the record of their changes."""
+    inputs, warehouse = LoadInputs.from_folder(spark, args.input), Warehouse.open(spark, args.warehouse)
+    days = args.days or days_with_late_responses(inputs.responses)
+    reload_days(inputs, warehouse, days)
+    _deliver(recorded_changes(warehouse).where(F.col("snapshot_date").isin(days)), args.output)
+
+
 @_command(_INPUT, _WAREHOUSE, _SINCE)
 def restate(spark: SparkSession, args: Namespace) -> None:
     """Correct the stored TVL rows that had no quote, from the price log."""
@@ -197,12 +229,19 @@ def summary(spark: SparkSession, args: Namespace) -> None:
     _deliver(fact_summary(Warehouse.open(spark, args.warehouse)), args.output)
 
 
-@_command(_INPUT, _WAREHOUSE, _SINCE)
+@_command(_AS_OF, *_EITHER_SOURCE, _PARQUET_OUTPUT)
+def coverage(spark: SparkSession, args: Namespace) -> None:
+    """Count each protocol's snapshots on every day since its first, to show the days without any."""
+    tables = _history_tables(spark, args, "protocols", "tvl_snapshots", "wallet_snapshots")
+    _deliver(daily_coverage(*tables, args.as_of), args.output)
+
+
+@_command(_INPUT, _WAREHOUSE, _SINCE, _option("--bulk", "use the key index whatever the size", action="store_true"))
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge the input folder's TVL observations into the stored history."""
     inputs = LoadInputs.from_folder(spark, args.input).between(args.since)
     warehouse = Warehouse.create(spark, args.warehouse)
-    print(json.dumps(asdict(merge_observations(warehouse, inputs.table("tvl_observations")))))
+    print(json.dumps(asdict(merge_observations(warehouse, inputs.table("tvl_observations"), bulk=args.bulk))))
 
 
 @_command(_INPUT, _WAREHOUSE)
@@ -292,8 +331,11 @@ def tvl_series(spark: SparkSession, args: Namespace) -> None:
 @_command(_option("--pattern", "name pattern", default="%"), *_EITHER_SOURCE, _PARQUET_OUTPUT)
 def latest_tvl(spark: SparkSession, args: Namespace) -> None:
     """Find the newest TVL row of the matching protocols."""
-    tables = _history_tables(spark, args, "tvl_snapshots", "protocols")
-    _deliver(endpoints.newest_tvl(*tables, args.pattern), args.output)
+    if args.warehouse and not args.input:
+        newest = newest_stored_tvl(Warehouse.open(spark, args.warehouse), args.pattern)
+    else:
+        newest = endpoints.newest_tvl(*_history_tables(spark, args, "tvl_snapshots", "protocols"), args.pattern)
+    _deliver(newest, args.output)
 
 
 @_command(_option("--protocol", "one protocol; all by default"), *_EITHER_SOURCE, _JSON_OUTPUT)
