@@ -133,6 +133,13 @@ def test_retention_spares_a_debt_protocol_without_holders(spark, warehouse):
     assert rows_of(warehouse.read("fact_tvl").where("address = 'old'"), "protocol_id") == [(2,), (3,)]
 
 
+def test_a_load_that_narrows_the_holdings_first_stores_the_same_rows(spark, loaded, warehouse, monkeypatch):
+    monkeypatch.setattr("tidebook.plans.inputs.NARROWING_BYTES", 0)
+    tvl.load_tvl(market(spark), warehouse, AS_OF)
+    for name in ("fact_tvl", "failed_requests"):
+        assert rows_of(warehouse.read(name)) == rows_of(loaded.read(name))
+
+
 def test_collateral_options(spark):
     rows = tvl.cdp_tvl(market(spark), combine="first", unpriced="drop")
     assert rows_of(rows, "observed_at", "unit", "tvl_usd") == [

@@ -52,11 +52,19 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with, which it derives from the files without running a job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def join_salted(rows: DataFrame, members: DataFrame, key: str, *hot_keys: object) -> DataFrame:
     """A left join in which the rows of each of `hot_keys`, and those with a null key, spread over many tasks.
 
-    The salt is a hash of the whole row, so a retried task sends every row the same way.
+    The salt is a hash of the whole row, so a retried task sends every row the same way. Members that are small
+    enough for Spark to broadcast need none.
     """
+    if estimated_bytes(members) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+        return rows.join(members, key, "left").select(*rows.columns, *members.drop(key).columns)
     parts = F.when(F.isnull(key) | F.col(key).isin(*hot_keys), HOT_KEY_PARTS).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), parts))
     copies = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.functions.dates import on_days
-from tidebook.operators.keyed import union_all
+from tidebook.operators.keyed import estimated_bytes, union_all
 from tidebook.session import side_by_side, staged
 from tidebook.sources.inputs import read_input
 from tidebook.sources.responses import (
@@ -35,6 +35,9 @@ from tidebook.warehouse.writes import log_findings
 # The inputs that keep arriving, and the column with each row's time.
 _TIME_COLUMNS = {"api_responses": "fetched_at", "lending_rates": "observed_at", "tvl_observations": "observed_at"}
 
+# With fewer responses than this, waiting for the wanted addresses takes longer than decoding everyone's holdings.
+NARROWING_BYTES = 256 << 20
+
 
 class LoadInputs:
     """The input tables of one run of the loads. `table` returns an input table by name."""
@@ -110,6 +113,9 @@ class LoadInputs:
 
         In the inputs that are returned, other addresses may seem to hold nothing. These inputs stay whole.
         """
+        if estimated_bytes(self.responses) < NARROWING_BYTES:
+            self.prepare(*sources, seed=seed)
+            return self
 
         def holdings() -> DataFrame:
             if UTXOS in self._requests:

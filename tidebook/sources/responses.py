@@ -13,7 +13,7 @@ Bodies are decoded in the task that reads them, so only the declared fields are
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,12 +80,16 @@ def decode_requests(responses: DataFrame, source: Source, wanted: DataFrame | No
 
     A failed request has a null payload and the id and status of its first response.
 
-    For a source of arrays, `wanted` names each `request_key` whose entries are needed. Answers to other
-    keys may come out empty, which keeps their entries out of the shuffle and still shows what has failed.
+    For a source of arrays, `wanted` names each `request_key` whose entries are needed. Other bodies are only
+    checked, and may come out empty. That spares them the decoding and the shuffle, and still shows what has failed.
     """
-    rows = responses.where(F.col("source_name") == source.name)
+    rows, value = responses.where(F.col("source_name") == source.name), payload(source)
     if source is PRICES:
         rows = rows.where(F.col("request_key") == QUOTE_CURRENCY)
+    if wanted is not None:
+        rows = with_possible_match(rows, wanted, "request_key", "is_wanted")
+        is_array = _declared_value(replace(source, body_type="array<boolean>")).isNotNull()
+        value = F.when(F.col("is_wanted"), value).when(is_array, F.array())
     if source.body_type is not None:
         rows = with_json(rows, F.col("body"))
     decoded = rows.select(
@@ -95,12 +99,8 @@ def decode_requests(responses: DataFrame, source: Source, wanted: DataFrame | No
         "page",
         "response_id",
         "status",
-        F.when(F.col("status") == HTTP_OK, payload(source)).alias("payload"),
+        F.when(F.col("status") == HTTP_OK, value).alias("payload"),
     )
-    if wanted is not None:
-        marked = with_possible_match(decoded, wanted, "request_key", "is_wanted")
-        entries = F.expr("slice(payload, 1, if(is_wanted, size(payload), 0))")
-        decoded = marked.withColumn("payload", entries).drop("is_wanted")
     request = ["request_key", "fetched_at", *(["page"] if source.paged else [])]
     return first_per_key(decoded, request, [F.isnull("payload"), "response_id"])
 
