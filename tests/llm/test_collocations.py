@@ -50,10 +50,10 @@ def plain_collocations(rows, min_count, per_language):
 @pytest.fixture(scope="module")
 def rows():
     random = Random(13)
-    parts = [*"ab ab c D É é ￮ 😀 x\xa0y".split(" "), "New York", "new york city", "on the other hand", "ha ha ha ha ha"]
+    parts = "ab,ab,c,D,É,é,￮,😀,x\xa0y,New York,new york city,on the other hand,ha ha ha ha ha".split(",")
     marks = [" "] * 14 + ["\t", "  ", ". ", ",", "\n", "\x0b", "?!", " ; "]
     passage = prose(random, 80, vocabulary=60)
-    texts = ["".join(random.choice(parts) + random.choice(marks) for _ in range(random.randrange(60))) for _ in range(150)]
+    texts = ["".join(part + random.choice(marks) for part in random.choices(parts, k=n % 60)) for n in range(150)]
     texts += [f"{prose(random, n)} {passage}" for n in range(30)]
     rows = [(n, text, random.choice(["en", "en", "de", "und", "", None])) for n, text in enumerate(texts)]
     return [*rows, *rows[:9], *((*row, None) for row in odd_rows()), (0, "...", "wordless")]

@@ -123,3 +123,20 @@ def test_many_small_neighbouring_groups_are_packed_into_few_tiles(spark, form_le
     columns = ["doc_id", "n_shingles", "component_id", "n_links"][: 3 + count_links]
     assert rows_of(classes, *columns) == [row[: len(columns)] for row in expected]
     assert sum(placed) <= 5 * len(rows)
+
+
+def test_a_loose_group_is_connected_in_rounds_without_most_of_its_tiles(spark):
+    random, placed = Random(4), []
+    parts = [prose(random, 19) for _ in range(5)]
+    rows = [(n, " ".join(f"{part} slot{random.randrange(5)}" for part in parts)) for n in range(500)]
+    rows += [(500 + n, " ".join(f"{part} own{n // 2}" for part in parts)) for n in range(4)]
+
+    def counting(sides, *others):
+        placed.append(sides.count())
+        return multiply_tiles(sides, *others)
+
+    # With about three rows to a block, all tiles together would copy each row some 150 times.
+    with mock.patch.object(jaccard, "multiply_tiles", counting):
+        classes = near_duplicate_classes(documents(spark, rows), block_entries=300)
+    assert rows_of(classes, "doc_id", "n_shingles", "component_id") == [row[:3] for row in brute_force(rows)]
+    assert len(placed) == 3 and sum(placed) < 30 * len(rows)

@@ -21,8 +21,9 @@ SAMPLES = "sample string, is_random boolean"
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 PLAIN_RULES = [("assign", ASSIGNMENT, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
 FRAGMENTS = [
-    *["token", "PassWord", "api_key", "APIKEY", "ſecret", "secret", "=", ":", " = ", '"', "'", " ", "\n", "😀", "é"],
-    *["AKIA", "MADEUP123456", "MADEUP12345", "0123456789abcdef", "0123456789abcde", "made.up", "token=", "secret: "],
+    *["token", "PassWord", "api_key", "APIKEY", "ſecret", "secret", "=", ":", " = ", '"', "'", " ", "\n"],
+    *["😀", "é"],
+    *["AKIA", "MADEUP123456", "MADEUP12345", "0123456789abcdef", "0123456789abcde", "a.b", "token=", "secret: "],
 ]
 IDENTIFIERS = """
     getUserAccountBalance MAX_CONNECTION_RETRIES internationalization AbstractSingletonProxyFactoryBean

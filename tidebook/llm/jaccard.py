@@ -8,8 +8,10 @@ With `A` the document-by-shingle matrix, `A * transpose(A)` holds all overlaps.
    from there on (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008).
 3. Each tile accumulates its overlaps, discards the pairs below the bound that their sizes give, and is
    reduced to one row per linked document. Connected components of these rows are the classes.
+4. Where the tiles would copy each row many times, some of them go first. The large components that these find
+   need no tiles within themselves, so the next round has fewer. The last round computes all that remain.
 
-Shingles are compared by 64-bit fingerprints. Nothing is sampled or capped.
+Shingles are compared by 64-bit fingerprints. No link that could change a class is left out.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from tidebook.operators.keyed import first_per_key
 _BLOCK_ROWS = 512
 # Groups are packed if more than this many share a prefix column, as each pair of them would need a tile.
 _FEW_GROUPS = 4
+# With more copies per row than this, tiles are computed in rounds. Each round allows twice as many.
+_COPIES_PER_ROW = 32
 
 
 def near_duplicate_classes(
@@ -65,12 +69,16 @@ def near_duplicate_classes(
         if not count_links and not crowded.isEmpty():
             links = materialized(multiply_tiles(lookup_table(_leader_tiles(crowded)), matrix, percent))
             blocks = _cut_into_blocks(materialized(_with_cores_apart(members, links)), block_entries)
-        postings = materialized(_group_postings(matrix, blocks))
-        if not (entangled := materialized(_entangled_groups(postings, blocks, percent, block_entries))).isEmpty():
-            blocks = _packed(blocks, entangled)
-            postings = materialized(_group_postings(matrix, blocks))
-        tiles = lookup_table(_candidate_tiles(postings, blocks, percent))
-        links = materialized(links.union(multiply_tiles(tiles, matrix, percent)))
+        allowed = _COPIES_PER_ROW * members.count()
+        while True:
+            blocks, tiles = _tiled(matrix, blocks, percent, block_entries)
+            copies = tiles.agg(F.sum("copies")).first()[0] or 0
+            if not (is_last := count_links or copies <= allowed):
+                tiles = tiles.where(F.pmod(F.xxhash64("first", "second", F.lit(allowed)), 2 * copies) < allowed)
+            links = materialized(links.union(multiply_tiles(lookup_table(_sides(tiles, blocks)), matrix, percent)))
+            if is_last:
+                break
+            blocks, allowed = _with_components_apart(blocks, links, block_entries), 2 * allowed
         classes = _classes(rows, links)
         columns = ["doc_id", "n_shingles", "component_id", "class_key", "row_hash"]
         if count_links:
@@ -113,6 +121,24 @@ def _with_cores_apart(members: DataFrame, leader_links: DataFrame) -> DataFrame:
     return members.join(cores, ["node", "group"], "left").withColumn("group", F.coalesce("core", "group"))
 
 
+def _with_components_apart(blocks: DataFrame, links: DataFrame, block_entries: int) -> DataFrame:
+    """New blocks, in which every component that fills more than one is a core."""
+    members = blocks.select("node", "entries", "group")
+    components = connected_components(links).selectExpr("node", "-1 - component AS group")
+    sized = _cut_into_blocks(materialized(members.drop("group").join(components, "node")), block_entries)
+    regrouped = members.join(sized.where("blocks > 1").selectExpr("node", "group AS core"), "node", "left")
+    return _cut_into_blocks(regrouped.selectExpr("node", "entries", "coalesce(core, group) AS group"), block_entries)
+
+
+def _tiled(matrix: DataFrame, blocks: DataFrame, percent: int, block_entries: int) -> tuple[DataFrame, DataFrame]:
+    """The blocks once small neighbouring groups are packed, and the tiles among them."""
+    postings = materialized(_group_postings(matrix, blocks))
+    if not (entangled := materialized(_entangled_groups(postings, blocks, percent, block_entries))).isEmpty():
+        blocks = _packed(blocks, entangled)
+        postings = materialized(_group_postings(matrix, blocks))
+    return blocks, materialized(_candidate_tiles(postings, blocks, percent))
+
+
 def _group_postings(matrix: DataFrame, blocks: DataFrame) -> DataFrame:
     """Per prefix `column` and `group`: its `n` rows, their least `size`, and the most that one has `left`."""
     return (
@@ -163,14 +189,19 @@ def _candidate_groups(postings: DataFrame, percent: int) -> DataFrame:
 
 
 def _candidate_tiles(postings: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
-    """The nodes on the two sides of every tile that may hold a link."""
-    used = blocks.select(F.struct("group", "block").alias("side")).distinct()
-    tiles = (
+    """The `first` and `second` block of every tile that may hold a link, and the `copies` of rows that it needs."""
+    used = blocks.groupBy(F.struct("group", "block").alias("side")).count()
+    return (
         _candidate_groups(postings, percent)
-        .join(used.selectExpr("side.group AS low", "side AS first"), "low")
-        .join(used.selectExpr("side.group AS high", "side AS second"), "high")
+        .join(used.selectExpr("side.group AS low", "side AS first", "count AS first_rows"), "low")
+        .join(used.selectExpr("side.group AS high", "side AS second", "count AS second_rows"), "high")
         .where("first <= second")
+        .selectExpr("first", "second", "first_rows + if(first = second, 0, second_rows) AS copies")
     )
+
+
+def _sides(tiles: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The nodes on the two sides of each tile."""
     sides = tiles.selectExpr(
         "struct(first, second) AS tile", "posexplode(array_distinct(array(first, second))) AS (place, side)"
     ).selectExpr("tile", "place = 1 AS on_right", "side.*")
