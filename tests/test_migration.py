@@ -12,7 +12,7 @@ from tests.builders import at, day, frame, rows_of
 from tests.interruptions import run_despite_stops
 from tidebook.cli import main
 from tidebook.plans.observations import merge_observations
-from tidebook.sources.migration import EXPORTED_TABLES, migrate, read_export, stored_totals
+from tidebook.sources.migration import EXPORTED_TABLES, migrate, read_database, read_export, stored_totals
 from tidebook.warehouse import Warehouse, schema
 from tidebook.warehouse.dimensions import seed_dimensions, stored_assets
 
@@ -116,3 +116,15 @@ def test_an_ambiguous_id_and_a_missing_column_are_refused(spark, warehouse, tmp_
     pq.write_table(pq.read_table(path).drop_columns("date"), path)
     with pytest.raises(ValueError, match="lacks the columns date"):
         read_export(spark, folder)
+
+
+def test_a_database_gives_the_same_tables_as_its_export(spark, export_dir):
+    # An embedded database, which lives in this process and opens no port.
+    spark.sparkContext._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    connection, export = {"url": "jdbc:derby:memory:migration;create=true"}, read_export(spark, export_dir)
+    # Its decimals end at 31 digits.
+    export = {name: rows.where("tvl_usd < 100") if "tvl_usd" in rows.columns else rows for name, rows in export.items()}
+    for name, rows in export.items():
+        rows.write.format("jdbc").options(**connection, dbtable=name).save()
+    for name, rows in read_database(spark, connection, connections=2).items():
+        assert (rows.dtypes, rows_of(rows)) == (export[name].dtypes, rows_of(export[name]))

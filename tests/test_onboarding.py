@@ -10,8 +10,9 @@ from tests.test_corrections import AS_OF, FIRST, PROTOCOLS, SECOND, THIRD, debto
 from tidebook.plans.inputs import LoadInputs
 from tidebook.plans.observations import merge_observations
 from tidebook.plans.refresh import fact_summary, refresh_positions, scheduled_run
+from tidebook.quality.placeholders import placeholder_usage
 from tidebook.warehouse import Warehouse, schema
-from tidebook.warehouse.asset_merges import ASSET_MERGES, DROPPED_FACTS
+from tidebook.warehouse.asset_merges import ASSET_MERGES, DROPPED_FACTS, with_current_ids
 from tidebook.warehouse.dimensions import onboard_tokens, seed_dimensions, stored_assets, unit_ids
 from tidebook.warehouse.facts import insert_facts
 from tidebook.warehouse.history import named_facts
@@ -37,6 +38,7 @@ def test_a_token_configured_later_takes_its_placeholders_id(spark, warehouse):
     responses = [debtors(FIRST, "vault"), holds(FIRST, "vault", gem=7, junk=9)]
     refresh_positions(inputs_with(spark, [NATIVE], responses), warehouse, AS_OF)
     before = warehouse.table(schema.FACT_TVL).pieces()
+    assert rows_of(placeholder_usage(warehouse), "unit", "holders") == [("gem", 1), ("junk", 1)]
     scheduled_run(inputs_with(spark, [NATIVE, GEM], responses, [reading("gem", "vault", 8)]), warehouse, AS_OF)
 
     facts = named_facts(warehouse, schema.FACT_TVL)
@@ -46,6 +48,7 @@ def test_a_token_configured_later_takes_its_placeholders_id(spark, warehouse):
     ]
     assert warehouse.table(schema.FACT_TVL).pieces() == before
     assert rows_of(warehouse.read(ASSET_MERGES)) == [(2, "gem", 2, "GEM", "gem")]
+    assert rows_of(placeholder_usage(warehouse), "unit") == [("junk",)]
 
 
 def test_facts_under_both_ids_are_united_in_every_table_despite_stops(spark, warehouse):
@@ -87,6 +90,7 @@ def test_facts_under_both_ids_are_united_in_every_table_despite_stops(spark, war
         ("fact_tvl", "tie", 3, 6),
     ]
     assert set(rows_of(fact_summary(warehouse), "orphan_rows")) == {(0,)}
+    assert rows_of(with_current_ids(warehouse, frame(spark, "asset_id long", [(1,), (3,)]))) == [(1,), (2,)]
     assert next_day in warehouse.table(schema.FACT_TVL).pieces()
 
     versions = {name: warehouse.table(name).version() for name in warehouse.table_names()}

@@ -24,6 +24,7 @@ from tidebook.plans.risk import backfill_risk_metrics
 from tidebook.plans.tvl import load_stored_pools
 from tidebook.quality.coverage import daily_coverage
 from tidebook.quality.integrity import INCOMING_CONSTRAINTS, screen_incoming
+from tidebook.quality.placeholders import placeholder_usage
 from tidebook.quality.responses import classify_responses, quarantine_responses
 from tidebook.serving import endpoints, publication, series
 from tidebook.serving.newest import newest_stored_tvl
@@ -133,14 +134,29 @@ def import_history(spark: SparkSession, args: Namespace) -> None:
     history.import_folder(Warehouse.create(spark, args.warehouse), args.input)
 
 
-@_command(_option("--export", "folder with the nine exported tables", required=True), _WAREHOUSE)
+@_command(
+    _option("--export", "read this folder with the nine exported tables"),
+    _option("--connection", "or the database that this JSON file of JDBC options names", type=Path),
+    _WAREHOUSE,
+)
 def migrate(spark: SparkSession, args: Namespace) -> None:
     """Move in a relational warehouse that has ids of its own."""
-    export = migration.read_export(spark, args.export)
+    if bool(args.export) == bool(args.connection):
+        raise SystemExit("Give either --export or --connection.")
+    if args.export:
+        export = migration.read_export(spark, args.export)
+    else:
+        export = migration.read_database(spark, json.loads(args.connection.read_text()))
     for report in migration.migrate(Warehouse.create(spark, args.warehouse), export):
         print(json.dumps(asdict(report)))
 
 
+@_command(_WAREHOUSE, _PARQUET_OUTPUT)
+def placeholders(spark: SparkSession, args: Namespace) -> None:
+    """List the units without a token, the most widely held first."""
+    _deliver(placeholder_usage(Warehouse.open(spark, args.warehouse)).orderBy(F.desc("holders"), "unit"), args.output)
+
+
 @_command(_INPUT, _WAREHOUSE)
 def onboard(spark: SparkSession, args: Namespace) -> None:
     """Start tracking the input folder's tokens, and unite them with their placeholders."""
@@ -359,8 +375,8 @@ def apy_history(spark: SparkSession, args: Namespace) -> None:
 
 @_command(_WAREHOUSE, _option("--output", "location of the publications", required=True))
 def publish(spark: SparkSession, args: Namespace) -> None:
-    """Publish the facts as plain Parquet tables, and print the folder that holds them."""
-    print(publication.publish_tables(Warehouse.open(spark, args.warehouse), args.output))
+    """Publish the facts as plain Parquet tables, and print the folder that holds each."""
+    print(json.dumps(publication.publish_tables(Warehouse.open(spark, args.warehouse), args.output)))
 
 
 @_command(_option("name", "ready-made query", choices=all_queries()), _INPUT, _PARQUET_OUTPUT)

@@ -25,6 +25,7 @@ from tidebook.plans.risk import backfill_risk_metrics, load_risk_metrics
 from tidebook.plans.valuation import amounts_held, without_debt
 from tidebook.plans.wallets import largest_holders, load_top_wallets
 from tidebook.plans.yields import load_apy_snapshots
+from tidebook.quality.placeholders import placeholder_usage
 from tidebook.session import scratch_path, staged
 from tidebook.sources.inputs import read_inputs
 from tidebook.sources.responses import HOLDERS, UTXOS
@@ -156,6 +157,13 @@ def unpriced_tvl_restatement(spark: SparkSession, sf_dir: str, as_of: datetime =
     )
 
 
+def onboarding_candidates(spark: SparkSession, sf_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The units that the on-chain loads had to store as placeholders, and how widely each is held."""
+    warehouse = Warehouse.scratch(spark)
+    tvl.load_tvl(LoadInputs.from_folder(spark, sf_dir), warehouse, as_of, feeds=tvl.ON_CHAIN_FEEDS)
+    return placeholder_usage(warehouse)
+
+
 def tvl_first_wins_merge(spark: SparkSession, sf_dir: str, bulk: bool = False) -> DataFrame:
     """The TVL history after a merge of the incoming observations, each row with its origin's id."""
     snapshots, observations, protocols, tokens = read_inputs(

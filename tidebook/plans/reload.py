@@ -25,6 +25,7 @@ from tidebook.quality.responses import unquoted_tokens
 from tidebook.session import side_by_side, staged, staged_with
 from tidebook.sources.responses import POOLS, PRICES, SOURCES, answered
 from tidebook.warehouse import Warehouse
+from tidebook.warehouse.asset_merges import with_current_ids
 from tidebook.warehouse.dimensions import known_ids
 from tidebook.warehouse.facts import resolve_facts
 from tidebook.warehouse.history import import_ticks, with_names
@@ -106,7 +107,7 @@ def reload_days(inputs: LoadInputs, warehouse: Warehouse, days: Collection[date]
 
 def recorded_changes(warehouse: Warehouse) -> DataFrame:
     """What reloads have changed, with names for the ids. `address` is a position's or a wallet's."""
-    return with_names(warehouse, warehouse.read(RELOAD_CHANGES)).selectExpr(
+    return with_names(warehouse, with_current_ids(warehouse, warehouse.read(RELOAD_CHANGES))).selectExpr(
         "table_name", "protocol_name", "asset_symbol", "snapshot_date", "label AS address", "previous_usd", "value_usd"
     )
 

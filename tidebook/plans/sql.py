@@ -172,6 +172,15 @@ SELECT table_name, snapshot_date, count(*) AS row_count, sum(value) AS value_tot
 FROM facts GROUP BY ALL
 """
 
+ONBOARDING_CANDIDATES = f"""
+SELECT unit,
+    CASE WHEN unit = 'lovelace' THEN 'native'
+         WHEN regexp_full_match(unit, '([0-9a-f][0-9a-f]){{28,60}}') THEN 'token' ELSE 'invalid' END AS kind,
+    count(DISTINCT protocol_name) AS protocols, count(DISTINCT (protocol_name, address)) AS holders,
+    count(*) AS facts, min(snapshot_date) AS first_day, max(snapshot_date) AS last_day
+FROM ({STORED_POSITIONS}) ANTI JOIN tokens USING (unit) GROUP BY unit
+"""
+
 TVL_FIRST_WINS_MERGE = """
 WITH history AS (
     SELECT * FROM tvl_snapshots LEFT JOIN protocols USING (protocol_id) LEFT JOIN tokens USING (asset_id)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tidebook.functions.dates import day_of, midnight, time_id, utc_day
 from tidebook.operators.constraints import MAX_TEXT_LENGTH, Constraints, accepted, rejected, with_violations
 from tidebook.operators.keyed import lookup, union_all
-from tidebook.session import side_by_side
+from tidebook.session import side_by_side, staged
+from tidebook.sources.jdbc import read_sql_table
 from tidebook.warehouse import Warehouse, schema
 from tidebook.warehouse.dimensions import add_days, add_members
 from tidebook.warehouse.facts import LoadReport
@@ -96,8 +97,17 @@ def read_export(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return export
 
 
+def read_database(spark: SparkSession, connection: Mapping[str, str], connections: int = 8) -> dict[str, DataFrame]:
+    """The nine tables straight from the database, each read once, as `read_sql_table` reads it.
+
+    The facts come first. Members are never removed, so even a database that is being loaded then has them all.
+    """
+    tables = EXPORTED_FACTS | EXPORTED_DIMENSIONS
+    return {name: staged(read_sql_table(spark, connection, name, tables[name].columns, connections)) for name in tables}
+
+
 def migrate(warehouse: Warehouse, export: Mapping[str, DataFrame]) -> list[LoadReport]:
-    """Add the tables of `read_export` to a warehouse, and report on the raw log and each fact table.
+    """Add the nine tables to a warehouse, and report on the raw log and each fact table.
 
     Unseen members are added first; stored ones keep their ids and attributes. A fact whose key is stored already
     is left out, while keys that the export itself repeats are all taken. The export has no time of day for its

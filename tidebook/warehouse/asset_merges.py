@@ -65,6 +65,13 @@ def unite_assets(warehouse: Warehouse, merges: DataFrame) -> None:
                 _move_facts(warehouse, warehouse.table(spec), members)
 
 
+def with_current_ids(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    """Records keep the `asset_id` of their time. This gives those of a retired placeholder its token's."""
+    heirs = warehouse.read(ASSET_MERGES).selectExpr("placeholder_id AS asset_id", "asset_id AS _heir_id")
+    joined = records.join(heirs, "asset_id", "left")
+    return joined.withColumn("asset_id", F.coalesce("_heir_id", "asset_id")).select(*records.columns)
+
+
 def _move_facts(warehouse: Warehouse, table: Table, members: DataFrame) -> None:
     seen, spec = table.version(), table.spec
     moving = table.read().join(members.where("asset_id <> united_id"), "asset_id", "left_semi")

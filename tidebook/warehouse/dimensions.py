@@ -69,9 +69,12 @@ def onboard_tokens(warehouse: Warehouse, tokens: DataFrame, new_units_only: bool
         table.append(settings, seen)
         return
 
-    stored = stored_assets(warehouse).selectExpr("asset_symbol", "asset_id", "decimals AS had", "unit AS had_unit")
+    had = ["decimals AS had_decimals", "unit AS had_unit"]
+    stored = stored_assets(warehouse).selectExpr("asset_symbol", "asset_id", *had)
     matched = settings.drop("asset_id").join(stored, "asset_symbol", "left")
-    pending = matched.where("had IS NULL OR had_unit IS NULL AND unit IS NOT NULL")
+    pending = matched.where(
+        "asset_id IS NULL OR had_decimals IS NULL AND decimals IS NOT NULL OR had_unit IS NULL AND unit IS NOT NULL"
+    )
     if new_units_only and pending.isEmpty():
         return
     tracked = unit_tokens(warehouse)

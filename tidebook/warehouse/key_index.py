@@ -25,6 +25,7 @@ from tidebook.warehouse.schema import TableSpec
 from tidebook.warehouse.table import Table
 
 _MARKER = "_COMPLETE"
+_BUCKET_SETTINGS = ("shuffle.partitions", "sources.bucketing.maxBuckets")
 
 
 def key_text(spec: TableSpec, key: Sequence[str]) -> Column:
@@ -38,7 +39,7 @@ def key_text(spec: TableSpec, key: Sequence[str]) -> Column:
 def bucketed_keys(table: Table, periods: Collection[int], key: Sequence[str]) -> Iterator[DataFrame]:
     """Inside the block, the `key_text` of every stored row of these periods, which a join need not shuffle."""
     spark, root = table.spark, _root(table)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = min(int(spark.conf.get(f"spark.sql.{name}")) for name in _BUCKET_SETTINGS)
     layout = f"{buckets}x{zlib.crc32(','.join(key).encode()):08x}"
     name, folder = f"key_index_{uuid.uuid4().hex}", f"{layout}-{uuid.uuid4().hex}"
     needed = {f"{period}-{write}": period for period, write in table.pieces() if period in periods}
