@@ -92,12 +92,13 @@ def test_the_calendar_skips_stored_days_and_reversed_ranges(warehouse):
     assert len(days) == len(set(days)) == 366
 
 
-def test_new_protocols_are_numbered_by_name_and_stored_ones_never_change(spark, warehouse):
+@pytest.mark.parametrize("few", [False, True])
+def test_new_protocols_are_numbered_by_name_and_stored_ones_never_change(spark, warehouse, few):
     seed(spark, warehouse)
     rows = with_ids([("Tarn", "Other"), ("Zed", None), ("Zed", "DEX"), ("Ash", "CDP")])
     incoming = frame(spark, "tvl_observations", rows).withColumnRenamed("observation_id", "seq")
     for _ in range(2):
-        dimensions.protocol_ids(warehouse, incoming)
+        dimensions.protocol_ids(warehouse, incoming, few=few)
         stored = rows_of(warehouse.read("dim_protocol").drop("chain"))
         assert stored == [*PROTOCOLS, (3, "Ash", "CDP"), (4, "Zed", None)]
 

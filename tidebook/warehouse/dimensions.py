@@ -87,7 +87,7 @@ def onboard_tokens(warehouse: Warehouse, tokens: DataFrame, new_units_only: bool
         return
     replace_keys(warehouse.table(UNIT_ALIASES), new)
     _complete_assets(table, pending, merges)
-    _add_members(table, settings.drop("asset_id"), "asset_id")
+    _add_members(table, settings.drop("asset_id"), "asset_id", few=True)
 
 
 def unit_tokens(warehouse: Warehouse) -> DataFrame:
@@ -143,22 +143,23 @@ def known_ids(warehouse: Warehouse, name: str) -> DataFrame:
 
 
 def protocol_ids(
-    warehouse: Warehouse, rows: DataFrame, order: Sequence[str] = OBSERVATION_ORDER
+    warehouse: Warehouse, rows: DataFrame, order: Sequence[str] = OBSERVATION_ORDER, few: bool = False
 ) -> DataFrame:
     """Store the rows' unseen protocol names, and return every name with its `protocol_id`.
 
-    If the rows have a `protocol_segment`, a new protocol takes that of its first row in `order`.
+    If the rows have a `protocol_segment`, a new protocol takes that of its first row in `order`. Here and
+    below, a caller that has counted the rows and found them `few` saves the pass that numbers many members.
     """
     if "protocol_segment" in rows.columns:
         members = first_per_key(rows, ["protocol_name"], order)
     else:
         members = rows.selectExpr("protocol_name", "string(NULL) AS protocol_segment").distinct()
     members = members.selectExpr("protocol_name", "protocol_segment", "string(NULL) AS chain")
-    _add_members(warehouse.table(DIM_PROTOCOL), members, "protocol_id")
+    _add_members(warehouse.table(DIM_PROTOCOL), members, "protocol_id", few)
     return known_ids(warehouse, "protocol_name")
 
 
-def symbol_ids(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+def symbol_ids(warehouse: Warehouse, rows: DataFrame, few: bool = False) -> DataFrame:
     """Store the rows' unseen asset symbols, and return every symbol with its `asset_id`."""
     is_native = F.col("asset_symbol") == NATIVE_SYMBOL
     members = rows.select("asset_symbol").dropna().distinct()
@@ -169,11 +170,11 @@ def symbol_ids(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
             "asset_fingerprint": F.when(is_native, ""),
         }
     )
-    _add_members(warehouse.table(DIM_ASSET), members, "asset_id")
+    _add_members(warehouse.table(DIM_ASSET), members, "asset_id", few)
     return known_ids(warehouse, "asset_symbol")
 
 
-def unit_ids(warehouse: Warehouse, rows: DataFrame, accept_symbols: bool = False) -> DataFrame:
+def unit_ids(warehouse: Warehouse, rows: DataFrame, accept_symbols: bool = False, few: bool = False) -> DataFrame:
     """Store the rows' unknown units as placeholders, and return every unit with its `asset_id`.
 
     A placeholder has the unit as its symbol, name and policy id. A unit that reads like another
@@ -192,7 +193,7 @@ def unit_ids(warehouse: Warehouse, rows: DataFrame, accept_symbols: bool = False
         "unit AS asset_policy_id",
         "'' AS asset_fingerprint",
     )
-    _add_members(warehouse.table(DIM_ASSET), members, "asset_id")
+    _add_members(warehouse.table(DIM_ASSET), members, "asset_id", few)
     return _known_units(warehouse, accept_symbols)
 
 
@@ -252,13 +253,18 @@ def _seed_protocols(table: Table, protocols: DataFrame) -> None:
     if completed:
         replace_keys(table, matched.where(is_completed), seen)
     if new:
-        _add_members(table, members.drop("protocol_id"), "protocol_id")
+        _add_members(table, members.drop("protocol_id"), "protocol_id", few=True)
 
 
-def _add_members(table: Table, members: DataFrame, id_column: str) -> None:
+def _add_members(table: Table, members: DataFrame, id_column: str, few: bool = False) -> None:
     """Append unseen members, numbered on from the highest id in the order of their names."""
     seen, stored, name = table.version(), table.read(), list(table.spec.key)
-    unseen = sliced(members.join(stored, name, "left_anti"), name)
+    unseen = members.join(stored, name, "left_anti")
+    if few:
+        highest = F.coalesce(F.greatest(stored.agg(F.max(id_column)).scalar(), F.lit(seen.reserved_id)), F.lit(0))
+        table.append(unseen.withColumn(id_column, highest + F.row_number().over(Window.orderBy(*name))), seen)
+        return
+    unseen = sliced(unseen, name)
     # One row per slice of the new members, and one for the stored ones.
     summary = union_all(unseen.select("_slice", "_row"), stored.select(id_column)).groupBy("_slice")
     parts = summary.agg(F.count("*"), F.min("_row"), F.max(id_column)).collect()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidebook.functions.dates import time_id, utc_day
 from tidebook.functions.names import NATIVE_SYMBOL, NATIVE_UNIT
 from tidebook.operators.constraints import Constraints, accepted, rejected, with_violations
-from tidebook.operators.keyed import first_per_key, join_salted, last_per_key, union_all
+from tidebook.operators.keyed import BROADCAST_ROW_LIMIT, first_per_key, join_salted, last_per_key, union_all
 from tidebook.session import side_by_side, staged_with
 from tidebook.warehouse.dimensions import add_days, known_ids, protocol_ids, symbol_ids, unit_ids
 from tidebook.warehouse.schema import TableSpec
@@ -115,7 +115,7 @@ class _Batch:
             days=F.collect_set(F.when(is_valid, F.col("time_id"))),
             **{name: F.count_if(is_valid & _is_unseen(name)) for name in names},
         )
-        self._unseen = [name for name in names if found[name]]
+        self._unseen = {name: found[name] for name in names if found[name]}
         self.extent, self.invalid = Extent(found.valid, sorted(found.days)), found.invalid
 
     def facts(self, order: Sequence[str]) -> DataFrame:
@@ -156,9 +156,9 @@ def _with_ids(rows: DataFrame, id_tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _with_new_members(
-    warehouse: Warehouse, rows: DataFrame, days: Collection[int], names: Sequence[str], order: Sequence[str]
+    warehouse: Warehouse, rows: DataFrame, days: Collection[int], unseen: Mapping[str, int], order: Sequence[str]
 ) -> DataFrame:
-    """Store the unseen days, and the unseen members in the columns `names`. Only their rows are joined again."""
+    """Store the unseen days and members. `unseen` counts the rows without an id per column; only they are joined."""
     resolvers = {
         "protocol_name": partial(protocol_ids, order=order),
         "asset_symbol": symbol_ids,
@@ -167,9 +167,12 @@ def _with_new_members(
     _, *id_tables = side_by_side(
         warehouse.spark,
         partial(add_days, warehouse, days),
-        *(partial(resolvers[name], warehouse, rows.where(_is_unseen(name))) for name in names),
+        *(
+            partial(resolvers[name], warehouse, rows.where(_is_unseen(name)), few=count <= BROADCAST_ROW_LIMIT)
+            for name, count in unseen.items()
+        ),
     )
-    if not names:
+    if not unseen:
         return rows
-    lacks_id = reduce(or_, map(_is_unseen, names))
-    return union_all(rows.where(~lacks_id), _with_ids(rows.where(lacks_id), dict(zip(names, id_tables))))
+    lacks_id = reduce(or_, map(_is_unseen, unseen))
+    return union_all(rows.where(~lacks_id), _with_ids(rows.where(lacks_id), dict(zip(unseen, id_tables))))

@@ -114,22 +114,24 @@ class Table:
             rows = self.spark.range(0).selectExpr(*nulls).limit(0)
         return rows.selectExpr(*(columns if with_batch else self.spec.columns))
 
-    def append(self, rows: DataFrame, based_on: Version | None = None) -> str:
+    def append(self, rows: DataFrame, based_on: Version | None = None, tasks: int = 0) -> str:
         """Add rows, and return the id of the write."""
-        return self.overwrite(rows, (), based_on)
+        return self.overwrite(rows, (), based_on, tasks)
 
     def overwrite(
-        self, rows: DataFrame, periods: Collection[int] | None = None, based_on: Version | None = None
+        self, rows: DataFrame, periods: Collection[int] | None = None, based_on: Version | None = None, tasks: int = 0
     ) -> str:
         """Put `rows` in place of the given periods, or of the whole table, in one step.
 
         `rows` may be computed from the table itself; the write fails if the table has moved on from
         the version that they are `based_on`. Optional columns may be left out. Returns the id of the write.
+        Periods that are known to be small can be shared among a number of `tasks`.
         """
         current = based_on or self.version()
         batch = uuid.uuid4().hex
+        typed, period = rows.selectExpr(*self.spec.typed(rows.columns)), self.spec.partition_by
         # Rebalancing gives a small period one file and spreads a large one over many tasks.
-        balanced = rows.selectExpr(*self.spec.typed(rows.columns)).hint("rebalance", *self.spec.partition_by)
+        balanced = typed.repartition(tasks, *period) if tasks else typed.hint("rebalance", *period)
         # Sorting on the leading key lets readers of one protocol or feed skip most row groups.
         ordered = balanced.sortWithinPartitions(*self.spec.partition_by, self.spec.key[0])
         ordered.write.partitionBy(*self.spec.partition_by).parquet(f"{self.path}/batch={batch}")

@@ -33,6 +33,7 @@ EXACT_JSON = {
     "timeZone": "UTC",
     "ignoreNullFields": "false",
 }
+_FILES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,11 @@ class Extent:
         stored = table.read(self.periods)
         return stored if self.among is None else stored.where(self.among)
 
+    @property
+    def writing_tasks(self) -> int:
+        """Judged by their size alone, the many small files of a few rows would all be left to one task."""
+        return len(self.periods or ()) // _FILES_PER_TASK if self.rows <= BROADCAST_ROW_LIMIT else 0
+
 
 def extent_of(rows: DataFrame, spec: TableSpec) -> Extent:
     if not spec.partition_by:
@@ -68,17 +74,17 @@ def insert_missing(
     batch, or any `bulk` one, is sent to the buckets of the table's key index. Returns the id of the write.
     """
     key, seen = key or table.spec.key, table.version()
-    if not seen.folders:
+    if not seen.folders and not extent:
         return table.append(rows, seen)
     rows, extent = _measured(rows, table.spec, extent)
     if extent.periods is not None and set(extent.periods).isdisjoint(table.periods()):
-        return table.append(rows, seen)
+        return table.append(rows, seen, extent.writing_tasks)
     if extent.periods and (bulk or extent.rows > BROADCAST_ROW_LIMIT):
         with bucketed_keys(table, extent.periods, key) as stored:
             keyed = rows.withColumn("key_text", key_text(table.spec, key))
             return table.append(keyed.join(stored, "key_text", "left_anti"), seen)
     stored = _stored_matches(table, rows, extent, key).select(*key)
-    return table.append(join_null_safe(rows, stored, key, "left_anti"), seen)
+    return table.append(join_null_safe(rows, stored, key, "left_anti"), seen, extent.writing_tasks)
 
 
 def insert_first_wins(
@@ -114,8 +120,9 @@ def replace_if_newer(
     """`upsert_last_wins` for rows that are already unique by key."""
     seen = table.version()
     if seen.folders:
-        rows = newer_than_stored(table, *_measured(rows, table.spec, extent), table.spec.key, order)
-    replace_keys(table, rows, seen)
+        replace_keys(table, newer_than_stored(table, *_measured(rows, table.spec, extent), table.spec.key, order), seen)
+    else:
+        table.append(rows, seen, extent.writing_tasks if extent else 0)
 
 
 def replace_keys(
