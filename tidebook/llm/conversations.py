@@ -37,7 +37,7 @@ from tidebook.llm.repair_grammar import (
     best_repair,
     join_cells,
 )
-from tidebook.llm.scratch import materialized
+from tidebook.llm.scratch import materialized, result_only
 from tidebook.operators.keyed import first_per_key, join_null_safe, union_all
 
 FAULTS = ("blank", "duplicate", "truncated")
@@ -81,7 +81,7 @@ def repair_conversations(rows: DataFrame, costs: Costs = Costs(), chart_width: i
     if chart_width < 2:
         raise ValueError("A chart needs room for two leaves.")
     grammar, keyed = RepairGrammar(costs), _keyed(rows)
-    marked = materialized(_marked(keyed))
+    marked = result_only(rows.sparkSession, partial(_marked, keyed))
     findings = materialized(_findings(marked))
     sized = join_null_safe(marked, findings.select("conv_id", "leaves"), ["conv_id"], "inner")
     repairs = _cheapest_repairs(sized, grammar, chart_width)
@@ -200,9 +200,9 @@ def _repaired_turns(repairs: DataFrame, marked: DataFrame, keyed: DataFrame) ->
     sources = marked.select("conv_id", "position", "key")
     # An inserted turn has no row. It gets a key of its own, so that the insertions do not meet in one task.
     no_row = F.expr("struct(conv_id, turn, '' AS role, X'' AS digest)")
+    edits = join_null_safe(steps, sources, ["conv_id", "position"], "left").withColumn("key", F.coalesce("key", no_row))
     return (
-        join_null_safe(steps, sources, ["conv_id", "position"], "left")
-        .withColumn("key", F.coalesce("key", no_row))
+        materialized(edits.drop("position"))
         .join(first_per_key(keyed, ["key"], ["key"]), "key", "left")
         .selectExpr(
             "conv_id",
