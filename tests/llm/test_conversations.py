@@ -17,11 +17,11 @@ from tests.llm.corpora import in_order
 from tests.llm.dialogues import DIALOGUE, edits_of, plain_repairs
 from tidebook.llm import conversations
 from tidebook.llm.conversations import repair_conversations, transcript_digests
-from tidebook.llm.repair_grammar import Costs, RepairGrammar, Terminal, best_repair, join_cells
+from tidebook.llm.repair_grammar import SYMBOL_CODES, Costs, RepairGrammar, Terminal, abridged, best_repair, join_cells
 from tidebook.llm.scratch import materialized
 
 FAULTS = st.sampled_from([None, None, None, "truncated", "blank"])
-TERMINALS = st.builds(Terminal, st.sampled_from("suuaax"), FAULTS, st.just(1))
+TERMINALS = st.builds(Terminal, st.sampled_from("suuaax"), FAULTS, st.just(1), st.just(False))
 
 
 def table(spark, rows):
@@ -39,14 +39,19 @@ def test_the_parse_is_the_least_of_all_edit_scripts(rows):
         choices += [[(cost, letter, turns[0][0][0] if turns else "") for cost, letter, turns in edits], gap]
     scripts = (zip(*script) for script in product(*choices))
     valid = [(sum(costs), "".join(audit)) for costs, audit, roles in scripts if DIALOGUE.fullmatch("".join(roles))]
-    assert best_repair(RepairGrammar(Costs()).parse(rows)) == min(valid)
+    assert best_repair(RepairGrammar(Costs()).parse([*rows[:-1], rows[-1]._replace(is_last=True)])) == min(valid)
 
 
 @settings(deadline=None)
 @given(st.lists(st.lists(TERMINALS, min_size=1, max_size=5), min_size=1, max_size=4))
 def test_blocks_parsed_apart_give_the_cell_of_one_chart(blocks):
     grammar = RepairGrammar(Costs(insert=1), max_cells=20)
-    assert join_cells([grammar.parse(block) for block in blocks]) == grammar.parse(sum(blocks, []))
+    blocks[-1][-1] = blocks[-1][-1]._replace(is_last=True)
+    cells, whole = list(map(grammar.parse, blocks)), grammar.parse(sum(blocks, []))
+    assert join_cells(cells) == whole
+    cost, choices = best_repair(join_cells(list(map(abridged, cells))))
+    audit = "".join(cell[ord(choice) % SYMBOL_CODES][1] for cell, choice in zip(cells, choices, strict=True))
+    assert (cost, audit) == best_repair(whole)
 
 
 def test_a_worked_example(spark):
@@ -108,7 +113,9 @@ def test_a_huge_conversation_is_parsed_in_small_blocks(spark):
     with mock.patch.object(conversations, "materialized", noting):
         repair = repair_conversations(rows.where("turn <> 9001"))
     assert rows_of(repair.report, "gaps", "cost", "audit") == [(1, 2, "K" * 9_000 + "D" + "K" * 10_998)]
-    assert [level.count() for level in written if "cell" in level.columns] == [1_667, 139, 12, 1]
+    levels = [table for table in written if "cell" in table.columns]
+    assert [level.count() for level in levels] == [1_667, 139, 12, 1]
+    assert all(level.where("length(to_json(struct(*))) > 500").isEmpty() for level in levels)
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -4,8 +4,9 @@ Rows are judged and ordered without their texts. A conversation is cut into bloc
 is parsed on its own. The cells of neighbouring blocks are then the leaves of a chart one level up, until one
 cell spans the conversation. The grammar can split a span anywhere, so the borders of the blocks lose no repair.
 
-A task therefore never holds a long conversation, only its audit of one letter per row. Texts are shuffled once,
-when the repaired turns are read.
+Cells go up with their audits abridged to a character each, and the choice made at the top is handed down to the
+blocks again. So parsing and repairing never bring a long conversation into one task; only the report's `audit`
+column joins its letters. Texts are shuffled once, when the repaired turns are read.
 """
 
 from __future__ import annotations
@@ -28,12 +29,15 @@ from tidebook.llm.arrays import bounds_of, from_binary
 from tidebook.llm.prefix_scan import prefix_scan
 from tidebook.llm.repair_grammar import (
     DELETE,
+    ENDING_WITH_USER,
     INSERT,
     KEEP,
+    SYMBOL_CODES,
     Cell,
     Costs,
     RepairGrammar,
     Terminal,
+    abridged,
     best_repair,
     join_cells,
 )
@@ -43,13 +47,15 @@ from tidebook.operators.keyed import first_per_key, join_null_safe, union_all
 FAULTS = ("blank", "duplicate", "truncated")
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
-# A span that is its whole conversation has a cost and an audit. Any other has its cell, as JSON.
+# A span that is its whole conversation has a cost and an audit. Any other has its abridged cell, as JSON,
+# and the `audits` that this stands for.
 _SPAN_SCHEMA = pa.schema(
     {
         "conv_id": pa.int64(),
         "leaves": pa.int64(),
         "place": pa.int64(),
         "cell": pa.string(),
+        "audits": pa.list_(pa.string()),
         "cost": pa.int64(),
         "audit": pa.string(),
     }
@@ -84,9 +90,18 @@ def repair_conversations(rows: DataFrame, costs: Costs = Costs(), chart_width: i
     marked = result_only(rows.sparkSession, partial(_marked, keyed))
     findings = materialized(_findings(marked))
     sized = join_null_safe(marked, findings.select("conv_id", "leaves"), ["conv_id"], "inner")
-    repairs = _cheapest_repairs(sized, grammar, chart_width)
+    levels = _charts(sized, grammar, chart_width)
+    blocks = materialized(_chosen_audits(levels, chart_width))
+    repairs = (
+        union_all(blocks, *(level.select("conv_id", "cost").dropna(subset="cost") for level in levels))
+        .groupBy("conv_id")
+        .agg(
+            F.expr("max(cost) AS cost"),
+            F.expr("array_join(sort_array(collect_list(struct(place, audit))).audit, '') AS audit"),
+        )
+    )
     report = join_null_safe(findings.drop("leaves"), repairs, ["conv_id"], "inner")
-    return Repair(report, _repaired_turns(repairs, marked, keyed))
+    return Repair(report, _repaired_turns(blocks, marked, keyed))
 
 
 def transcript_digests(turns: DataFrame) -> DataFrame:
@@ -156,22 +171,37 @@ def _findings(marked: DataFrame) -> DataFrame:
     )
 
 
-def _cheapest_repairs(rows: DataFrame, grammar: RepairGrammar, width: int) -> DataFrame:
-    """Each conversation's `cost` and `audit`. Only those that are longer than a level's spans go on to the next."""
+def _charts(rows: DataFrame, grammar: RepairGrammar, width: int) -> list[DataFrame]:
+    """The spans of each level, from the blocks of rows up. A conversation leaves once it is one span."""
 
-    def of_rows(leaves: list[list]) -> Cell:
-        return grammar.parse([Terminal(initial, fault, int(copies)) for initial, fault, copies in leaves])
+    def of_rows(leaves: list[dict]) -> Cell:
+        return grammar.parse([Terminal(**leaf) for leaf in leaves])
 
     def of_cells(leaves: list[list]) -> Cell:
         return join_cells([[entry and tuple(entry) for entry in cell] for cell in leaves])
 
-    levels = [_parsed(rows, F.expr("to_json(array(left(role, 1), fault, string(copies)))"), of_rows, width)]
+    terminal = F.expr("to_json(struct(left(role, 1) AS initial, fault, copies, place = leaves - 1 AS is_last))")
+    levels = [_parsed(rows, terminal, of_rows, width)]
     while not (unfinished := levels[-1].where("cell IS NOT NULL")).isEmpty():
         levels.append(_parsed(unfinished, F.col("cell"), of_cells, width))
-    return union_all(*levels).where("cell IS NULL").select("conv_id", "cost", "audit")
+    return levels
+
+
+def _chosen_audits(levels: list[DataFrame], width: int) -> DataFrame:
+    """For each span of the first level, the `audit` that is part of the cheapest repair, and its `symbol`."""
+    whole = levels[0].where("cell IS NULL").selectExpr("conv_id", "place", "audit", "int(NULL) AS symbol")
+    if len(levels) == 1:
+        return whole
+    choices = (
+        _chosen_audits(levels[1:], width)
+        .selectExpr("conv_id", "place", "posexplode(split(audit, '')) AS (part, choice)")
+        .selectExpr("conv_id", f"place * {width} + part AS place", f"ascii(choice) % {SYMBOL_CODES} AS symbol")
+    )
+    parts = join_null_safe(choices, levels[0].where("cell IS NOT NULL"), ["conv_id", "place"], "inner")
+    return whole.union(parts.selectExpr("conv_id", "place", "audits[symbol]", "symbol"))
 
 
-def _parsed(leaves: DataFrame, as_json: Column, cell_of: Callable[[list[list]], Cell], width: int) -> DataFrame:
+def _parsed(leaves: DataFrame, as_json: Column, cell_of: Callable[[list], Cell], width: int) -> DataFrame:
     """One span for every `width` consecutive leaves of a conversation."""
     in_order = F.sort_array(F.collect_list(F.struct("place", as_json.alias("json"))))["json"]
     blocks = leaves.groupBy(
@@ -180,7 +210,7 @@ def _parsed(leaves: DataFrame, as_json: Column, cell_of: Callable[[list[list]],
     return materialized(blocks.mapInArrow(partial(_parse_blocks, cell_of), from_arrow_schema(_SPAN_SCHEMA)))
 
 
-def _parse_blocks(cell_of: Callable[[list[list]], Cell], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parse_blocks(cell_of: Callable[[list], Cell], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         spans = []
         for block in batch.to_pylist():
@@ -189,14 +219,21 @@ def _parse_blocks(cell_of: Callable[[list[list]], Cell], batches: Iterable[pa.Re
             if block["blocks"] == 1:
                 span["cost"], span["audit"] = best_repair(cell)
             else:
-                span["cell"] = json.dumps(cell)
+                span["cell"], span["audits"] = json.dumps(abridged(cell)), [entry and entry[1] for entry in cell]
             spans.append(span)
         yield pa.RecordBatch.from_pylist(spans, _SPAN_SCHEMA)
 
 
-def _repaired_turns(repairs: DataFrame, marked: DataFrame, keyed: DataFrame) -> DataFrame:
-    """Carry out the audits. A dialogue ends with the assistant, which fixes the role of every turn before."""
-    steps = repairs.mapInArrow(_remaining_steps, "conv_id long, turn long, turns_after long, position long, letter int")
+def _repaired_turns(blocks: DataFrame, marked: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Carry out the blocks' audits."""
+    sized = blocks.selectExpr(
+        "*",
+        f"coalesce(symbol IN {tuple(ENDING_WITH_USER)}, false) AS ends_with_user",
+        f"length(replace(audit, '{DELETE}')) AS turns",
+        f"length(replace(audit, '{INSERT}')) AS rows",
+    )
+    placed = prefix_scan(sized, ["conv_id"], ["place"], {"first_turn": "turns", "first_position": "rows"})
+    steps = placed.mapInArrow(_remaining_steps, "conv_id long, turn long, is_user boolean, position long, letter int")
     sources = marked.select("conv_id", "position", "key")
     # An inserted turn has no row. It gets a key of its own, so that the insertions do not meet in one task.
     no_row = F.expr("struct(conv_id, turn, '' AS role, X'' AS digest)")
@@ -207,7 +244,7 @@ def _repaired_turns(repairs: DataFrame, marked: DataFrame, keyed: DataFrame) ->
         .selectExpr(
             "conv_id",
             "turn",
-            f"if(chr(letter) = '{KEEP}', key.role, if(turns_after % 2 = 0, 'assistant', 'user')) AS role",
+            f"if(chr(letter) = '{KEEP}', key.role, if(is_user, 'user', 'assistant')) AS role",
             "coalesce(text, '') AS text",
             "chr(letter) AS edit",
             f"if(chr(letter) = '{INSERT}', NULL, key.turn) AS source_turn",
@@ -216,19 +253,23 @@ def _repaired_turns(repairs: DataFrame, marked: DataFrame, keyed: DataFrame) ->
 
 
 def _remaining_steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each edit but the deletions, with the `position` of the row that it applies to."""
+    """One row for each edit but the deletions, with the `position` of the row that it applies to.
+
+    Roles alternate, so that of a block's last turn fixes those before it.
+    """
     for batch in batches:
         letters, bounds = from_binary(batch["audit"])
         stays, has_row = letters != ord(DELETE), letters != ord(INSERT)
-        turns_before, rows_before = bounds_of(stays), bounds_of(has_row)
-        steps = np.flatnonzero(stays)
+        turns, rows, steps = bounds_of(stays), bounds_of(has_row), np.flatnonzero(stays)
         owners = np.searchsorted(bounds, steps, side="right") - 1
+        blocks, firsts, ends = batch.drop_columns("audit").take(owners), bounds[owners], bounds[owners + 1]
+        positions = blocks["first_position"].to_numpy() + rows[steps] - rows[firsts]
         yield pa.record_batch(
             {
-                "conv_id": batch["conv_id"].take(owners),
-                "turn": turns_before[steps] - turns_before[bounds[owners]],
-                "turns_after": turns_before[bounds[owners + 1]] - turns_before[steps] - 1,
-                "position": pa.array(rows_before[steps] - rows_before[bounds[owners]], mask=~has_row[steps]),
+                "conv_id": blocks["conv_id"],
+                "turn": blocks["first_turn"].to_numpy() + turns[steps] - turns[firsts],
+                "is_user": (turns[ends] - turns[steps]) % 2 == blocks["ends_with_user"].to_numpy(zero_copy_only=False),
+                "position": pa.array(positions, mask=~has_row[steps]),
                 "letter": letters[steps].astype(np.int32),
             }
         )

@@ -9,7 +9,7 @@ dialogue to stage `q`:
     (p, p) -> row               deleted
 
 Insertions consume no row, so they enter through a closure (Aho and Peterson, "A minimum distance
-error-correcting parser for context-free languages", 1972).
+error-correcting parser for context-free languages", 1972). They belong to the row after them, or to the last row.
 
 A cell of the chart holds each nonterminal's least `(cost, audit)`, the audit being the edits' initials. Of two
 audits of one span with equal cost neither is a proper beginning of the other, so least parts make a least whole.
@@ -40,6 +40,11 @@ _BINARY_RULES = [
     if r == reached
 ]
 
+# The nonterminals, by number, whose last turn is the user's.
+ENDING_WITH_USER = [symbol for symbol, (_, q) in enumerate(_NONTERMINALS) if q == _ASKED]
+# The code of an abridged audit, modulo this, is the number of its nonterminal.
+SYMBOL_CODES = 16
+
 Entry = tuple[int, str]
 # One entry for each nonterminal, or None if it cannot yield the span.
 Cell = list[Entry | None]
@@ -55,11 +60,12 @@ class Costs(NamedTuple):
 
 
 class Terminal(NamedTuple):
-    """What the grammar sees of a row: its role's `initial`, its `fault`, and how many `copies` of it there are."""
+    """What the grammar sees of a row. `initial` is that of its role, and `copies` counts its exact repeats too."""
 
     initial: str
     fault: str | None = None
     copies: int = 1
+    is_last: bool = False
 
 
 class RepairGrammar:
@@ -93,14 +99,16 @@ class RepairGrammar:
             else:
                 cell.append(None)
         extra = row.copies - 1
-        return self._closed([entry and (entry[0] + extra * costs.delete, entry[1] + extra * DELETE) for entry in cell])
+        cell = [entry and (entry[0] + extra * costs.delete, entry[1] + extra * DELETE) for entry in cell]
+        return self._closed(cell, row.is_last)
 
-    def _closed(self, cell: Cell) -> Cell:
-        """Insert turns on either side while that improves an entry. A span of closed parts is closed too."""
+    def _closed(self, cell: Cell, is_last: bool) -> Cell:
+        """Insert turns while that improves an entry. A span of closed parts is closed too."""
         while True:
             wider = list(cell)
             _combine(self._insertions, cell, wider)
-            _combine(cell, self._insertions, wider)
+            if is_last:
+                _combine(cell, self._insertions, wider)
             if wider == cell:
                 return cell
             cell = wider
@@ -111,6 +119,20 @@ def join_cells(cells: Sequence[Cell]) -> Cell:
     return _fill({}, tuple(range(len(cells))), cells.__getitem__)
 
 
+def abridged(cell: Cell) -> Cell:
+    """The cell with one character for each audit, which sorts like it among those that leave the same stage.
+
+    Every audit but the conversation's last ends with a row's edit, so what follows cannot change their order.
+    Abridged cells therefore join into the same choice as whole ones, and spell out which entries were chosen.
+    """
+
+    def character(symbol: int) -> str:
+        rivals = [entry[1] for entry, span in zip(cell, _NONTERMINALS) if entry and span[0] == _NONTERMINALS[symbol][0]]
+        return chr(ord("0") + SYMBOL_CODES * sorted(rivals).index(cell[symbol][1]) + symbol)
+
+    return [entry and (entry[0], character(symbol)) for symbol, entry in enumerate(cell)]
+
+
 def best_repair(cell: Cell) -> Entry:
     """The least cost and audit with which a span becomes a whole dialogue."""
     return min(cell[symbol] for symbol in _WHOLE_DIALOGUES if cell[symbol])
