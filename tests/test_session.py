@@ -4,6 +4,9 @@ from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from tidebook.folders import Folder
 from tidebook.session import (
@@ -13,6 +16,7 @@ from tidebook.session import (
     shared_folder,
     side_by_side,
     staged,
+    staged_with,
     staging_scope,
 )
 
@@ -70,3 +74,11 @@ def test_overlapping_overrides_end_with_the_first_setting(spark):
             later.enter_context(other)
         assert spark.conf.get(name) == "3"
     assert spark.conf.get(name) == "8"
+
+
+def test_measures_come_from_the_staging_write_and_leave_the_session_fit_for_models(spark):
+    rows = spark.range(20).select(array_to_vector(F.array("id")).alias("features"), F.expr("id % 2 AS label"))
+    kept, found = staged_with(rows, rows=F.count("*"), labels=F.collect_set("label"))
+    assert (found.rows, sorted(found.labels)) == (20, [0, 1])
+    assert tuple(staged_with(rows.where("false"), rows=F.count("*"), most=F.max("label"))[1]) == (0, None)
+    assert len(LogisticRegression(maxIter=1).fit(kept).transform(kept).collect()) == 20

@@ -142,10 +142,20 @@ def staged(rows: DataFrame) -> DataFrame:
 def staged_with(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Row]:
     """`staged`, together with aggregates of the rows that are gathered during the write and so need no scan."""
     observation, named = Observation(), [measure.alias(name) for name, measure in measures.items()]
-    kept = staged(rows.observe(observation, *named))
+    kept = staged(_in_twin_session(rows).observe(observation, *named))
     return kept, Row(**observation.get)
 
 
+def _in_twin_session(rows: DataFrame) -> DataFrame:
+    """The same rows, to be run by a copy of their session.
+
+    In Spark 4.1, a session that has had an observation cannot be serialized, which breaks its MLlib models.
+    """
+    spark = rows.sparkSession
+    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(dataset.ofRows(spark._jsparkSession.cloneSession(), rows._jdf.logicalPlan()), spark)
+
+
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the tables and checkpoints made inside the block when it ends, as a long-running stream must."""
