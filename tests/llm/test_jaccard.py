@@ -125,7 +125,7 @@ def test_many_small_neighbouring_groups_are_packed_into_few_tiles(spark, form_le
     assert sum(placed) <= 5 * len(rows)
 
 
-def test_a_loose_group_is_connected_in_rounds_without_most_of_its_tiles(spark):
+def test_a_loose_group_is_connected_in_waves_without_most_of_its_tiles(spark):
     random, placed = Random(4), []
     parts = [prose(random, 19) for _ in range(5)]
     rows = [(n, " ".join(f"{part} slot{random.randrange(5)}" for part in parts)) for n in range(500)]

@@ -9,7 +9,7 @@ With `A` the document-by-shingle matrix, `A * transpose(A)` holds all overlaps.
 3. Each tile accumulates its overlaps, discards the pairs below the bound that their sizes give, and is
    reduced to one row per linked document. Connected components of these rows are the classes.
 4. Where the tiles would copy each row many times, some of them go first. The large components that these find
-   need no tiles within themselves, so the next round has fewer. The last round computes all that remain.
+   need no tiles within themselves, so the next wave has fewer. The last wave computes all that remain.
 
 Shingles are compared by 64-bit fingerprints. No link that could change a class is left out.
 """
@@ -29,7 +29,7 @@ from tidebook.operators.keyed import first_per_key
 _BLOCK_ROWS = 512
 # Groups are packed if more than this many share a prefix column, as each pair of them would need a tile.
 _FEW_GROUPS = 4
-# With more copies per row than this, tiles are computed in rounds. Each round allows twice as many.
+# With more copies per row than this, tiles are computed in waves. Each wave allows twice as many.
 _COPIES_PER_ROW = 32
 
 
