@@ -61,7 +61,11 @@ def unmarked(section, *paragraphs, title=None):
         ("<article><h2 id=social>Policy</h2><section id=related-work><p>Earlier", ["Policy", "Earlier"]),
         ("<div class='layout sidebar-right'><h2>Top</h2><p>post</p><div class=sidebar>a longer box", ["Top", "post"]),
         ("<div class=sidebar><h2>Top</h2><p>post</p></div><div class=cookie-notice>We use cookies", ["Top", "post"]),
-        ("<div class=cookie-notice>We use cookies</div><article></article>", []),
+        ("<div class=cookie-notice>We use cookies</div><div id=sidebar>Box</div><article></article>", []),
+        ("<div>Hi</div><div class=widget><h2>Top</h2><p>the post</p></div>", ["Hi", "Top", "the post"]),
+        ("<article>More</article><div class=sidebar-left><h2>Top</h2><p>the post", ["More", "Top", "the post"]),
+        ("<header><h1>Site</h1></header><div class=post><header><h2>Top</h2></header><p>body", ["Top", "body"]),
+        ("<main><form><p>the post</p><p><a href=/>Full report</a></form>", ["the post", "Full report"]),
         ("<article class='post comments-open'><h2>Top</h2><p>post", ["Top", "post"]),
         ("<form><label>Find</label><h2>Top</h2><p>post</p><div id=comments><p>A much longer comment", ["Top", "post"]),
         ("<main><div class=sidebar-right><h2>Top</h2><p>the post</p></div><form>Find", ["Top", "the post"]),

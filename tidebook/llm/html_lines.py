@@ -41,7 +41,8 @@ _FILLER_WORDS = frozenset(
     " main page panel posts primary reader right section signup site slot stories text thread top unit user wrap"
     " wrapper".split()
 )
-_ARTICLE_WORDS = frozenset("article content entry layout post story".split())
+_POST_WORDS = frozenset("article entry post story".split())
+_HOLDER_WORDS = _POST_WORDS | {"content", "layout"}
 
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
@@ -68,8 +69,10 @@ class _Doubt(IntEnum):
     SLIGHT = 1
     # Such as `sidebar-right`, or a form: furniture, or else a frame around the whole page.
     FRAME = 2
+    # Such as `sidebar` or `widget`. It can only be a frame around a text that has a heading.
+    PART = 3
     # Such as `comments` or `cookie-notice`.
-    STRONG = 3
+    STRONG = 4
 
 
 class Line(NamedTuple):
@@ -96,6 +99,7 @@ class _Element(NamedTuple):
     is_doubted: bool = False
     in_header: bool = False
     in_link: bool = False
+    in_post: bool = False
 
 
 class _Region(NamedTuple):
@@ -198,7 +202,7 @@ class _PageReader:
         return Page("\n".join([self.title, *(text for _, text in headlines)]), kept)
 
     def _wrappers(self) -> set[int]:
-        """The regions around the main text: where the markup says that it begins, and where most of it lies.
+        """The regions around the main text: where the markup says that it lies, and where most of the text lies.
 
         A strongly doubted region is taken only if it has a heading and a text, and nothing else on the page has text.
         """
@@ -214,12 +218,21 @@ class _PageReader:
                 chars[element.region] += len(text)
             if _is_marked(element):
                 marked.add(element.region)
-        candidates = [region for region in chars if not is_barred[region]]
-        if self._declared_region is None:
-            candidates = candidates or [region for region in chars if region in headed]
-        else:
-            candidates = [region for region in candidates if region in headed or region in wrappers]
-        return wrappers | self._around(max(candidates, key=lambda region: (region in marked, chars[region]), default=0))
+        possible = [region for region in chars if not is_barred[region]]
+        articles = [region for region in possible if region in marked]
+        if articles and self._declared_region is None:
+            wrappers |= self._around(max(articles, key=chars.get))
+        is_found = bool(articles) or self._declared_region is not None
+        candidates = [
+            region
+            for region in possible
+            if region in wrappers or region in headed or not is_found and self._regions[region].doubt < _Doubt.PART
+        ]
+        if not candidates and self._declared_region is None:
+            candidates = [region for region in chars if region in headed]
+        elif not candidates:
+            candidates = [region for region in possible if self._regions[region].doubt < _Doubt.PART]
+        return wrappers | self._around(max(candidates, key=chars.get, default=0))
 
     def _around(self, region: int) -> set[int]:
         regions = {region}
@@ -233,15 +246,15 @@ class _PageReader:
         element, text = self._stack[-1], " ".join("".join(self._parts).split())
         is_menu = self._link_chars > 0 and self._link_chars == sum(map(str.isalnum, text))
         self._parts, self._link_chars = [], 0
-        if not text or element.in_header and (element.zone == _ANYWHERE or element.block not in _PROSE):
-            return
-        if _is_marked(element) or element.block in _HEADINGS or not is_menu:
+        is_prose = element.block in _PROSE and (element.zone != _ANYWHERE or element.in_post)
+        if text and (is_prose or not element.in_header and (element.block in _HEADINGS or not is_menu)):
             self._lines.append((element, text))
             self._article_has_prose |= element.zone == _ARTICLE and element.block not in _HEADINGS
 
     def _child(self, tag: str, attributes: str) -> _Element:
         parent, role, doubt = self._stack[-1], tag, _Doubt.FRAME if tag == "form" else _Doubt.NONE
         is_furniture = parent.is_furniture or tag in _FURNITURE_TAGS or tag == "label" and self._open["form"] > 0
+        names = []
         if attributes and not is_furniture and _TELLING_ATTRIBUTE.search(attributes):
             values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
             role = "article" if values.get("itemprop") == "articleBody" else values.get("role", tag).lower()
@@ -249,7 +262,8 @@ class _PageReader:
                 is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
                 is_furniture = is_hidden or role in _FURNITURE_ROLES
                 if tag in _BLOCKS and tag not in _HEADINGS:
-                    doubt = max(doubt, _doubt_of(f"{values.get('class', '')} {values.get('id', '')}".split()))
+                    names = list(map(_words_of, f"{values.get('class', '')} {values.get('id', '')}".split()))
+                    doubt = max(doubt, _doubt_of(names))
         # HTML defines an article inside another as a comment on it.
         if tag == "article" and self._open[tag] and self._article_has_prose:
             doubt = _Doubt.STRONG
@@ -265,6 +279,7 @@ class _PageReader:
             zone != _ARTICLE and (parent.is_doubted or doubt is _Doubt.SLIGHT),
             parent.in_header or tag == "header",
             parent.in_link or tag == "a",
+            parent.in_post or any(words & _POST_WORDS for words in names),
         )
 
 
@@ -276,14 +291,20 @@ def _decoded(text: str) -> str:
     return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
-def _doubt_of(names: list[str]) -> _Doubt:
-    """The strongest doubt that one of an element's names raises. A name like `post` beside it weakens that."""
+def _words_of(name: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(name)}
+
+
+def _doubt_of(names: list[set[str]]) -> _Doubt:
+    """The strongest doubt that the words of one of an element's names raise. A name like `post` weakens that."""
     doubt = _Doubt.NONE
-    for name in names:
-        words = {word.lower() for word in _NAME_WORD.findall(name)}
-        if telling := words & _FURNITURE_WORDS:
-            if not words - telling <= _FILLER_WORDS:
-                doubt = max(doubt, _Doubt.SLIGHT)
-            else:
-                doubt = max(doubt, _Doubt.FRAME if telling <= _FRAME_WORDS and words != telling else _Doubt.STRONG)
-    return doubt if _ARTICLE_WORDS.isdisjoint(names) else min(doubt, _Doubt.FRAME)
+    for words in names:
+        if not (telling := words & _FURNITURE_WORDS):
+            continue
+        if not words - telling <= _FILLER_WORDS:
+            doubt = max(doubt, _Doubt.SLIGHT)
+        elif telling <= _FRAME_WORDS:
+            doubt = max(doubt, _Doubt.PART if words == telling else _Doubt.FRAME)
+        else:
+            doubt = _Doubt.STRONG
+    return min(doubt, _Doubt.FRAME) if any(words and words <= _HOLDER_WORDS for words in names) else doubt
