@@ -21,7 +21,7 @@ from tidebook.llm.repair_grammar import SYMBOL_CODES, Costs, RepairGrammar, Term
 from tidebook.llm.scratch import materialized
 
 FAULTS = st.sampled_from([None, None, None, "truncated", "blank"])
-TERMINALS = st.builds(Terminal, st.sampled_from("suuaax"), FAULTS, st.just(1), st.just(False))
+TERMINALS = st.builds(Terminal, st.sampled_from("suuaax"), FAULTS, st.just(False))
 
 
 def table(spark, rows):

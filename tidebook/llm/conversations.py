@@ -3,6 +3,7 @@
 Rows are judged and ordered without their texts. A conversation is cut into blocks of a few rows, and each block
 is parsed on its own. The cells of neighbouring blocks are then the leaves of a chart one level up, until one
 cell spans the conversation. The grammar can split a span anywhere, so the borders of the blocks lose no repair.
+Exact copies of a row are parsed once. The others must go, and the least audit has their deletions right after it.
 
 Cells go up with their audits abridged to a character each, and the choice made at the top is handed down to the
 blocks again. So parsing and repairing never bring a long conversation into one task; only the report's `audit`
@@ -48,7 +49,7 @@ FAULTS = ("blank", "duplicate", "truncated")
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 # A span that is its whole conversation has a cost and an audit. Any other has its abridged cell, as JSON,
-# and the `audits` that this stands for.
+# and the `audits` that this stands for. A block of rows also has the `copies` of each.
 _SPAN_SCHEMA = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -58,6 +59,7 @@ _SPAN_SCHEMA = pa.schema(
         "audits": pa.list_(pa.string()),
         "cost": pa.int64(),
         "audit": pa.string(),
+        "copies": pa.list_(pa.int64()),
     }
 )
 
@@ -92,16 +94,8 @@ def repair_conversations(rows: DataFrame, costs: Costs = Costs(), chart_width: i
     sized = join_null_safe(marked, findings.select("conv_id", "leaves"), ["conv_id"], "inner")
     levels = _charts(sized, grammar, chart_width)
     blocks = materialized(_chosen_audits(levels, chart_width))
-    repairs = (
-        union_all(blocks, *(level.select("conv_id", "cost").dropna(subset="cost") for level in levels))
-        .groupBy("conv_id")
-        .agg(
-            F.expr("max(cost) AS cost"),
-            F.expr("array_join(sort_array(collect_list(struct(place, audit))).audit, '') AS audit"),
-        )
-    )
-    report = join_null_safe(findings.drop("leaves"), repairs, ["conv_id"], "inner")
-    return Repair(report, _repaired_turns(blocks, marked, keyed))
+    report = join_null_safe(findings.drop("leaves"), _totals(levels, blocks, costs), ["conv_id"], "inner")
+    return Repair(report, _repaired_turns(blocks, chart_width, marked, keyed))
 
 
 def transcript_digests(turns: DataFrame) -> DataFrame:
@@ -136,7 +130,7 @@ def _keyed(rows: DataFrame) -> DataFrame:
 def _marked(keyed: DataFrame) -> DataFrame:
     """Each distinct row with its `copies`, its `fault` and the turn and role of the row `before` it.
 
-    In its conversation, `place` counts the distinct rows before it, and `position` all of them.
+    In its conversation, `place` counts the distinct rows before it.
     """
     distinct = materialized(
         keyed.groupBy(
@@ -152,9 +146,8 @@ def _marked(keyed: DataFrame) -> DataFrame:
     judged = distinct.join(materialized(repeated.where("turns > 1")), "message", "left").selectExpr(
         "key", "conv_id", "copies", "opening", fault, "struct(turn, role) AS own", "1 AS one"
     )
-    sums = {"place": "one", "position": "copies"}
-    scanned = prefix_scan(judged, ["conv_id"], ["own", "opening", "key.digest"], sums, {"before": "own"})
-    return scanned.select("key", "conv_id", "own.*", "copies", "fault", "before", *sums)
+    scanned = prefix_scan(judged, ["conv_id"], ["own", "opening", "key.digest"], {"place": "one"}, {"before": "own"})
+    return scanned.select("key", "conv_id", "own.*", "copies", "fault", "before", "place")
 
 
 def _findings(marked: DataFrame) -> DataFrame:
@@ -180,16 +173,16 @@ def _charts(rows: DataFrame, grammar: RepairGrammar, width: int) -> list[DataFra
     def of_cells(leaves: list[list]) -> Cell:
         return join_cells([[entry and tuple(entry) for entry in cell] for cell in leaves])
 
-    terminal = F.expr("to_json(struct(left(role, 1) AS initial, fault, copies, place = leaves - 1 AS is_last))")
+    terminal = F.expr("to_json(struct(left(role, 1) AS initial, fault, place = leaves - 1 AS is_last))")
     levels = [_parsed(rows, terminal, of_rows, width)]
     while not (unfinished := levels[-1].where("cell IS NOT NULL")).isEmpty():
-        levels.append(_parsed(unfinished, F.col("cell"), of_cells, width))
+        levels.append(_parsed(unfinished.withColumn("copies", F.lit(1)), F.col("cell"), of_cells, width))
     return levels
 
 
 def _chosen_audits(levels: list[DataFrame], width: int) -> DataFrame:
     """For each span of the first level, the `audit` that is part of the cheapest repair, and its `symbol`."""
-    whole = levels[0].where("cell IS NULL").selectExpr("conv_id", "place", "audit", "int(NULL) AS symbol")
+    whole = levels[0].where("cell IS NULL").selectExpr("conv_id", "place", "copies", "audit", "int(NULL) AS symbol")
     if len(levels) == 1:
         return whole
     choices = (
@@ -198,15 +191,31 @@ def _chosen_audits(levels: list[DataFrame], width: int) -> DataFrame:
         .selectExpr("conv_id", f"place * {width} + part AS place", f"ascii(choice) % {SYMBOL_CODES} AS symbol")
     )
     parts = join_null_safe(choices, levels[0].where("cell IS NOT NULL"), ["conv_id", "place"], "inner")
-    return whole.union(parts.selectExpr("conv_id", "place", "audits[symbol]", "symbol"))
+    return whole.union(parts.selectExpr("conv_id", "place", "copies", "audits[symbol]", "symbol"))
+
+
+def _totals(levels: list[DataFrame], blocks: DataFrame, costs: Costs) -> DataFrame:
+    """Each conversation's `cost` and `audit`, with the deletions of the exact copies."""
+    per_row = f"regexp_extract_all(audit, '{INSERT}*.', 0)"
+    with_copies = f"zip_with({per_row}, copies, (edits, n) -> edits || repeat('{DELETE}', int(coalesce(n, 1) - 1)))"
+    parts = blocks.selectExpr(
+        "conv_id",
+        f"{costs.delete} * aggregate(copies, 0L, (sum, n) -> sum + n - 1) AS cost",
+        f"struct(place, array_join({with_copies}, '') AS audit) AS part",
+    )
+    return (
+        union_all(parts, *(level.select("conv_id", "cost").dropna(subset="cost") for level in levels))
+        .groupBy("conv_id")
+        .agg(F.expr("sum(cost) AS cost"), F.expr("array_join(sort_array(collect_list(part)).audit, '') AS audit"))
+    )
 
 
 def _parsed(leaves: DataFrame, as_json: Column, cell_of: Callable[[list], Cell], width: int) -> DataFrame:
     """One span for every `width` consecutive leaves of a conversation."""
-    in_order = F.sort_array(F.collect_list(F.struct("place", as_json.alias("json"))))["json"]
+    in_order = F.sort_array(F.collect_list(F.struct("place", "copies", as_json.alias("json"))))
     blocks = leaves.groupBy(
         "conv_id", F.expr(f"(leaves + {width - 1}) DIV {width} AS blocks"), F.expr(f"place DIV {width} AS block")
-    ).agg(F.array_join(in_order, ",").alias("json"))
+    ).agg(F.array_join(in_order["json"], ",").alias("json"), in_order["copies"].alias("copies"))
     return materialized(blocks.mapInArrow(partial(_parse_blocks, cell_of), from_arrow_schema(_SPAN_SCHEMA)))
 
 
@@ -215,7 +224,7 @@ def _parse_blocks(cell_of: Callable[[list], Cell], batches: Iterable[pa.RecordBa
         spans = []
         for block in batch.to_pylist():
             cell = cell_of(json.loads(f"[{block['json']}]"))
-            span = {"conv_id": block["conv_id"], "leaves": block["blocks"], "place": block["block"]}
+            span = block | {"leaves": block["blocks"], "place": block["block"]}
             if block["blocks"] == 1:
                 span["cost"], span["audit"] = best_repair(cell)
             else:
@@ -224,17 +233,17 @@ def _parse_blocks(cell_of: Callable[[list], Cell], batches: Iterable[pa.RecordBa
         yield pa.RecordBatch.from_pylist(spans, _SPAN_SCHEMA)
 
 
-def _repaired_turns(blocks: DataFrame, marked: DataFrame, keyed: DataFrame) -> DataFrame:
+def _repaired_turns(blocks: DataFrame, width: int, marked: DataFrame, keyed: DataFrame) -> DataFrame:
     """Carry out the blocks' audits."""
     sized = blocks.selectExpr(
         "*",
         f"coalesce(symbol IN {tuple(ENDING_WITH_USER)}, false) AS ends_with_user",
         f"length(replace(audit, '{DELETE}')) AS turns",
-        f"length(replace(audit, '{INSERT}')) AS rows",
+        f"place * {width} AS first_position",
     )
-    placed = prefix_scan(sized, ["conv_id"], ["place"], {"first_turn": "turns", "first_position": "rows"})
+    placed = prefix_scan(sized, ["conv_id"], ["place"], {"first_turn": "turns"}).drop("copies")
     steps = placed.mapInArrow(_remaining_steps, "conv_id long, turn long, is_user boolean, position long, letter int")
-    sources = marked.select("conv_id", "position", "key")
+    sources = marked.selectExpr("conv_id", "place AS position", "key")
     # An inserted turn has no row. It gets a key of its own, so that the insertions do not meet in one task.
     no_row = F.expr("struct(conv_id, turn, '' AS role, X'' AS digest)")
     edits = join_null_safe(steps, sources, ["conv_id", "position"], "left").withColumn("key", F.coalesce("key", no_row))

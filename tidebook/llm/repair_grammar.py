@@ -60,11 +60,10 @@ class Costs(NamedTuple):
 
 
 class Terminal(NamedTuple):
-    """What the grammar sees of a row. `initial` is that of its role, and `copies` counts its exact repeats too."""
+    """What the grammar sees of a row. `initial` is that of its role."""
 
     initial: str
     fault: str | None = None
-    copies: int = 1
     is_last: bool = False
 
 
@@ -85,7 +84,6 @@ class RepairGrammar:
         return _fill(self._chart, tuple(rows), self._row_cell)
 
     def _row_cell(self, row: Terminal) -> Cell:
-        """The copies after the first are deleted. An insertion among them would only make the audit greater."""
         costs, cell = self._costs, []
         surcharge = costs.truncated if row.fault == "truncated" else 0
         may_stay = row.fault in (None, "truncated")
@@ -98,8 +96,6 @@ class RepairGrammar:
                 cell.append((surcharge + costs.rerole, REROLE))
             else:
                 cell.append(None)
-        extra = row.copies - 1
-        cell = [entry and (entry[0] + extra * costs.delete, entry[1] + extra * DELETE) for entry in cell]
         return self._closed(cell, row.is_last)
 
     def _closed(self, cell: Cell, is_last: bool) -> Cell:
