@@ -117,3 +117,10 @@ def test_a_scheduled_run_unites_a_bare_unit_that_a_literal_merge_stored(spark, w
     facts = named_facts(warehouse, schema.FACT_TVL)
     assert rows_of(facts, "asset_id", "asset_symbol", "tvl_usd", "observed_at") == [(3, "GEM", 6, at(FIRST))]
     assert warehouse.read(schema.DIM_ASSET).count() == 2
+
+
+def test_a_configured_token_does_not_take_over_another_unit(spark, warehouse):
+    onboard_tokens(warehouse, frame(spark, "tokens", [GEM]))
+    merge(spark, warehouse, reading("ore", "vault", 6))
+    onboard_tokens(warehouse, frame(spark, "tokens", [(3, "GEM", "Gem", "ore", 1)]))
+    assert rows_of(stored_assets(warehouse), "asset_symbol", "unit") == [("GEM", "gem"), ("ore", None)]

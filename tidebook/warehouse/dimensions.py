@@ -78,7 +78,8 @@ def onboard_tokens(warehouse: Warehouse, tokens: DataFrame, new_units_only: bool
     if new_units_only and pending.isEmpty():
         return
     tracked = unit_tokens(warehouse)
-    new = token_of_unit(tokens).select(*tracked.columns).join(tracked, "unit", "left_anti")
+    arriving = token_of_unit(tokens).join(pending.select("asset_symbol"), "asset_symbol", "left_semi")
+    new = arriving.select(*tracked.columns).join(tracked, "unit", "left_anti")
     merges = staged(_placeholder_merges(warehouse, new if new_units_only else new.union(tracked)))
     if not merges.isEmpty():
         unite_assets(warehouse, merges)
