@@ -228,10 +228,13 @@ def _most_confident(
 
     A verdict counts only if the log-odds of both views `together` point the same way.
     """
+    # Filters do not move past a generator, so each row is scored once, and a task needs one Python worker.
+    scores = F.inline(F.array(F.struct(log_odds.alias("odds"), together.alias("together"))))
     sure = (
         rows.where("label IS NULL")
-        .withColumn("odds", log_odds)
-        .where((F.abs("odds") >= _logit(confidence)) & (F.col("odds") * together > 0))
+        .select("*", scores)
+        .where((F.abs("odds") >= _logit(confidence)) & F.expr("odds * together > 0"))
+        .drop("together")
         .withColumn("label", (F.col("odds") > 0).cast("double"))
     )
     level = F.floor(F.abs("odds") / _SURENESS_STEP)
