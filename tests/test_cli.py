@@ -81,6 +81,8 @@ def test_a_scheduled_run_its_corrections_and_its_publication(spark, run):
     assert "change_7d" in run("price-history --symbol ADA {wh}")
     assert "supply_mean_7d" in run("apy-history --protocol Tarn {wh}")
     run("onboard {in} {wh}")
+    assert json.loads(run("summarize {wh}"))["tvl_days"] == []
+    assert "7.00000000" in run("daily-tvl {wh}")
     assert "2025-06-05" in run("coverage {wh} --as-of 2025-06-05")
     folders = json.loads(run("publish {wh} --output {tmp}/dashboard"))
     assert rows_of(spark.read.parquet(folders["tvl"]), "protocol_name", "tvl_usd") == [("Tarn", 7)]

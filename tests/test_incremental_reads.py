@@ -1,4 +1,4 @@
-"""Jobs on a long history read only what they need of it: the key index, the wallet summary and the newest TVL."""
+"""Jobs on a long history read only what they need of it: the key index, the daily summaries and the newest TVL."""
 
 from __future__ import annotations
 
@@ -19,6 +19,8 @@ from tidebook.risk.summary import current_wallet_days
 from tidebook.serving.endpoints import newest_tvl
 from tidebook.serving.newest import newest_stored_tvl
 from tidebook.session import overridden
+from tidebook.trends.summary import TVL_DAYS, stored_daily_totals
+from tidebook.trends.totals import daily_totals
 from tidebook.warehouse import Warehouse, schema, writes
 from tidebook.warehouse.dimensions import seed_dimensions
 from tidebook.warehouse.history import import_snapshots, named_facts, read_history
@@ -134,6 +136,37 @@ def test_the_newest_tvl_is_found_without_opening_old_days(spark, warehouse):
     assert search("tarn") == ([(34,)], 1)
 
 
+def test_totals_and_newest_rows_open_only_the_days_that_changed_since_their_summary(spark, warehouse):
+    facts = warehouse.table(schema.FACT_TVL)
+
+    def store(*rows):
+        import_snapshots(warehouse, schema.FACT_TVL, frame(spark, "tvl_snapshots", rows))
+
+    def served():
+        stored = warehouse.table(TVL_DAYS.spec).version()
+        with noting_days_read(facts) as days:
+            totals, newest = stored_daily_totals(warehouse), newest_stored_tvl(warehouse)
+        snapshots, protocols = (read_history(warehouse, name) for name in ("tvl_snapshots", "protocols"))
+        assert rows_of(totals) == rows_of(daily_totals(snapshots))
+        assert rows_of(newest) == rows_of(newest_tvl(snapshots, protocols))
+        assert warehouse.table(TVL_DAYS.spec).version() == stored
+        return dict(rows_of(newest, "protocol_name", "tvl")), sorted(days)
+
+    seed_dimensions(warehouse, frame(spark, "protocols", PROTOCOLS))
+    daily = [(n, 1, None, f"2025-07-0{n}", "Overall", n, None, f"2025-07-0{n}") for n in range(1, 5)]
+    store(*daily, *((n, 2, None, "2025-06-29", None, n, None, "2025-06-29 09:00") for n in (31, 32)))
+    assert len(TVL_DAYS.refresh(warehouse)) == 5
+    assert served() == ({"Tarn": 4, "Velm": 31}, [])
+
+    store((40, 1, 7, "2025-07-02", "a", 40, None, "2025-07-06"), (41, 1, 7, "2025-07-05", "a", 41, None, "2025-07-05"))
+    facts.drop([20250629])
+    assert served() == ({"Tarn": 40}, [20250702, 20250705])
+    with noting_days_read(facts) as days:
+        assert run_despite_stops(lambda: TVL_DAYS.refresh(warehouse)) == 1
+    assert (sorted(days), TVL_DAYS.refresh(warehouse)) == ([20250702, 20250705], [])
+    assert served() == ({"Tarn": 40}, [])
+
+
 def test_a_table_stored_with_another_definition_is_refused_until_it_is_reset(spark, warehouse):
     columns = schema.FACT_RISK.columns | {"metric_value": "double", "note": "string"}
     Table(spark, warehouse.location, replace(schema.FACT_RISK, columns=columns)).create(reset=True)

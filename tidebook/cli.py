@@ -26,6 +26,7 @@ from tidebook.quality.coverage import daily_coverage
 from tidebook.quality.integrity import INCOMING_CONSTRAINTS, screen_incoming
 from tidebook.quality.placeholders import placeholder_usage
 from tidebook.quality.responses import classify_responses, quarantine_responses
+from tidebook.risk.summary import WALLET_DAYS
 from tidebook.serving import endpoints, publication, series
 from tidebook.serving.newest import newest_stored_tvl
 from tidebook.serving.views import register_views
@@ -35,6 +36,7 @@ from tidebook.sources.inputs import read_input, read_inputs
 from tidebook.sources.jdbc import import_sql_table
 from tidebook.sources.landing import ingest_response_files, landed_responses
 from tidebook.streaming import holdings, monitor, prices, runner, tvl
+from tidebook.trends.summary import TVL_DAYS, stored_daily_totals
 from tidebook.warehouse import Warehouse, dimensions, history, retention, schema
 from tidebook.warehouse.table import Table
 
@@ -344,6 +346,19 @@ def tvl_series(spark: SparkSession, args: Namespace) -> None:
     endpoints.write_tvl_records(endpoints.tvl_history(*tables, args.patterns), args.output)
 
 
+@_command(_WAREHOUSE)
+def summarize(spark: SparkSession, args: Namespace) -> None:
+    """Bring the daily TVL and wallet summaries up to date, and list the days that had changed."""
+    warehouse = Warehouse.open(spark, args.warehouse)
+    print(json.dumps({summary.name: summary.refresh(warehouse) for summary in (TVL_DAYS, WALLET_DAYS)}))
+
+
+@_command(_WAREHOUSE, _PARQUET_OUTPUT)
+def daily_tvl(spark: SparkSession, args: Namespace) -> None:
+    """Total each protocol's TVL per day, reading only the days that the summary lacks."""
+    _deliver(stored_daily_totals(Warehouse.open(spark, args.warehouse)), args.output)
+
+
 @_command(_option("--pattern", "name pattern", default="%"), *_EITHER_SOURCE, _PARQUET_OUTPUT)
 def latest_tvl(spark: SparkSession, args: Namespace) -> None:
     """Find the newest TVL row of the matching protocols."""

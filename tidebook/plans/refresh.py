@@ -21,6 +21,7 @@ from tidebook.plans.wallets import load_top_wallets
 from tidebook.plans.yields import load_apy_snapshots
 from tidebook.quality.integrity import with_missing_keys
 from tidebook.session import side_by_side
+from tidebook.trends.summary import TVL_DAYS
 from tidebook.warehouse import Warehouse, schema
 from tidebook.warehouse.dimensions import onboard_tokens, with_token_symbols
 from tidebook.warehouse.facts import LoadReport
@@ -78,7 +79,7 @@ def scheduled_run(
     """Merge the TVL observations, run all loads, and only then expire the old days of every fact table.
 
     Bound the `inputs` with `between` to read only what is recent; overlap with earlier runs adds nothing.
-    A unit and its token's symbol are one asset in every input.
+    A unit and its token's symbol are one asset in every input. Last, the daily TVL summary is brought up to date.
     Returns the jobs' reports, and the number of rows that expired from each table.
     """
     inputs = _under_token_symbols(inputs, warehouse)
@@ -88,7 +89,9 @@ def scheduled_run(
         deleted = expire_days(warehouse.table(spec), as_of, retention_days)
         return spec.name, sum(day.rows_deleted for day in deleted.collect())
 
-    return reports, dict(side_by_side(warehouse.spark, *(partial(expire, spec) for spec in schema.FACTS)))
+    expired = dict(side_by_side(warehouse.spark, *(partial(expire, spec) for spec in schema.FACTS)))
+    TVL_DAYS.refresh(warehouse)
+    return reports, expired
 
 
 def refresh_positions(inputs: LoadInputs, warehouse: Warehouse, as_of: datetime) -> list[LoadReport]:

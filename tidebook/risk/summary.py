@@ -2,54 +2,23 @@
 
 from __future__ import annotations
 
-from itertools import groupby
-from operator import itemgetter
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidebook.functions.amounts import DOLLARS, PRICE
-from tidebook.functions.dates import month_id, time_id
-from tidebook.operators.keyed import union_all
 from tidebook.risk.metrics import daily_balances
 from tidebook.warehouse import Warehouse
-from tidebook.warehouse.history import as_snapshots
-from tidebook.warehouse.schema import BY_MONTH, FACT_WALLET, TableSpec
+from tidebook.warehouse.day_summary import DaySummary
+from tidebook.warehouse.schema import FACT_WALLET
 
-# The rows of `daily_balances`. `writes` names the writes to the wallet table that made up the day at the time.
-WALLET_DAYS = TableSpec(
+WALLET_DAYS = DaySummary(
     "wallet_days",
-    {
-        "protocol_id": "bigint",
-        "snapshot_date": "date",
-        "balances": "bigint",
-        "total_usd": DOLLARS,
-        "largest": f"array<{PRICE}>",
-        "writes": "string",
-        "month_id": "int",
-    },
-    key=("protocol_id", "snapshot_date"),
-    partition_by=BY_MONTH,
+    FACT_WALLET,
+    {"balances": "bigint", "total_usd": DOLLARS, "largest": f"array<{PRICE}>"},
+    daily_balances,
 )
 
 
 def current_wallet_days(warehouse: Warehouse) -> DataFrame:
-    """Bring the summary up to date with the wallet table, and return it.
-
-    Whichever job added to a day, replaced it or expired it, the day's writes then differ from those that the
-    summary names. Only such days are read. Figures and names are stored in one step, so a stop cannot part them.
-    """
-    facts, summary = warehouse.table(FACT_WALLET), warehouse.table(WALLET_DAYS)
-    seen, day = summary.version(), time_id("snapshot_date")
-    by_day = groupby(sorted(facts.pieces()), itemgetter(0))
-    current = {period: ",".join(write for _, write in pieces) for period, pieces in by_day}
-    covered = dict(summary.read().select(day, "writes").distinct().collect()) if seen.folders else {}
-
-    if changed := sorted(period for period in current | covered if current.get(period) != covered.get(period)):
-        writes = ", ".join(f"{period}, '{current.get(period, '')}'" for period in changed)
-        fresh = daily_balances(as_snapshots(facts.read(changed))).withColumns(
-            {"writes": F.expr(f"map({writes})")[day], "month_id": month_id("snapshot_date")}
-        )
-        months = {period // 100 for period in changed}
-        summary.overwrite(union_all(summary.read(months).where(~day.isin(changed)), fresh), months, seen)
-    return summary.read().drop("writes", "month_id")
+    """Bring the summary up to date with the wallet table, reading only the days that changed, and return it."""
+    WALLET_DAYS.refresh(warehouse)
+    return WALLET_DAYS.stored(warehouse)

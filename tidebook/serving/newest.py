@@ -10,6 +10,7 @@ from tidebook.functions.names import name_matches
 from tidebook.operators.keyed import having_ids
 from tidebook.serving.endpoints import newest_per_protocol, newest_tvl
 from tidebook.session import staged
+from tidebook.trends.summary import NEWEST_ROW, TVL_DAYS
 from tidebook.warehouse import Warehouse
 from tidebook.warehouse.dimensions import stored_protocols
 from tidebook.warehouse.history import as_snapshots, last_observed_days
@@ -19,18 +20,20 @@ from tidebook.warehouse.schema import FACT_TVL
 def newest_stored_tvl(warehouse: Warehouse, pattern: str = "%") -> DataFrame:
     """What `newest_tvl` gives on the whole TVL table, searched from the newest day back.
 
-    A protocol is answered once its newest row so far is newer than any that the unopened days can hold. Each
-    step opens twice as many days as the one before, for the protocols that still wait, so even one that never
-    had a row costs a logarithmic number of steps.
+    Days that the daily summary covers are never opened, as it has their newest rows. For the others, a protocol
+    is answered once its newest row so far is newer than any that the unopened days can hold. Each step opens
+    twice as many days as the one before, for the protocols that still wait. So one that never had a row costs
+    the days that changed since the summary was stored, in a logarithmic number of steps.
     """
     table, observed_until = warehouse.table(FACT_TVL), last_observed_days(warehouse)
-    unopened = sorted(observed_until, key=observed_until.get, reverse=True)
+    summarized, missing = TVL_DAYS.still_valid(warehouse)
+    unopened = sorted(observed_until.keys() & missing, key=lambda day: (-observed_until[day], day))
     matching = waiting = stored_protocols(warehouse).where(name_matches(F.col("protocol_name"), pattern))
-    found, step = as_snapshots(table.read(())), 1
+    found, step = summarized.select("protocol_id", *NEWEST_ROW), 1
     while unopened and not waiting.isEmpty():
         opened, unopened, step = unopened[:step], unopened[step:], 2 * step
         rows = having_ids(as_snapshots(table.read(opened)), waiting, "protocol_id")
-        found = staged(newest_per_protocol(found.unionByName(rows)))
+        found = staged(newest_per_protocol(found.union(rows.select(*found.columns))))
         if unopened:
             answered = found.where(time_id(utc_day("observed_at")) > observed_until[unopened[0]])
             waiting = matching.join(answered, "protocol_id", "left_anti")

@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tidebook.defaults import AS_OF
 from tidebook.sources.inputs import read_input, read_inputs
 from tidebook.trends import dashboards, movement, totals
+from tidebook.trends.summary import TVL_DAYS, stored_daily_totals
+from tidebook.warehouse import Warehouse
+from tidebook.warehouse.history import import_snapshots
+from tidebook.warehouse.schema import FACT_TVL
 
 
 def protocol_daily_tvl(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -16,6 +20,14 @@ def protocol_daily_tvl(spark: SparkSession, sf_dir: str) -> DataFrame:
     return totals.daily_totals(read_input(spark, sf_dir, "tvl_snapshots"))
 
 
+def stored_daily_tvl(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same totals from a warehouse that holds the history, served from its daily summary."""
+    warehouse = Warehouse.scratch(spark)
+    import_snapshots(warehouse, FACT_TVL, read_input(spark, sf_dir, "tvl_snapshots"))
+    TVL_DAYS.refresh(warehouse)
+    return stored_daily_totals(warehouse)
+
+
 def tvl_asset_composition(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each protocol's daily TVL by asset."""
     return totals.asset_composition(*read_inputs(spark, sf_dir, "tvl_snapshots", "tokens"))

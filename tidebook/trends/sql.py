@@ -16,6 +16,8 @@ totals AS (
 
 PROTOCOL_DAILY_TVL = f"WITH {TOTALS} SELECT * FROM totals"
 
+STORED_DAILY_TVL = PROTOCOL_DAILY_TVL
+
 TVL_ASSET_COMPOSITION = f"""
 WITH {TOTALS},
 parts AS (

@@ -18,13 +18,14 @@ from tidebook.session import staged
 PROTOCOL_DAY = ["protocol_id", "snapshot_date"]
 
 
-def daily_figures(snapshots: DataFrame) -> DataFrame:
-    """Per protocol and day, the sum and count of its detail rows and its largest overall value."""
+def daily_figures(snapshots: DataFrame, *more: Column) -> DataFrame:
+    """Per protocol and day, the sum and count of its detail rows, its largest overall value, and `more` aggregates."""
     overall, tvl = is_overall(F.col("address")), F.col("tvl_usd")
     return snapshots.groupBy(*PROTOCOL_DAY).agg(
         F.sum(F.when(~overall, tvl)).alias("detail_usd"),
         F.count_if(~overall).alias("detail_rows"),
         F.max(F.when(overall, tvl)).alias("overall_usd"),
+        *more,
     )
 
 
@@ -34,7 +35,12 @@ def daily_totals(snapshots: DataFrame) -> DataFrame:
     Detail rows and the vendor's overall figure describe the same value, so only one of them counts:
     the detail rows if there are any.
     """
-    return daily_figures(snapshots).selectExpr(
+    return totals_of(daily_figures(snapshots))
+
+
+def totals_of(figures: DataFrame) -> DataFrame:
+    """`daily_totals` from the rows of `daily_figures`."""
+    return figures.selectExpr(
         *PROTOCOL_DAY,
         "if(detail_rows > 0, detail_usd, overall_usd) AS tvl_usd",
         "if(detail_rows > 0, 'detail', 'overall') AS basis",
