@@ -17,6 +17,8 @@ from tidebook.plans.yields import load_apy_snapshots
 from tidebook.serving.publication import publish_tables
 from tidebook.serving.series import apy_series, price_series
 from tidebook.warehouse.dimensions import seed_dimensions, unit_ids
+from tidebook.warehouse.history import import_snapshots
+from tidebook.warehouse.schema import FACT_TVL
 
 
 @pytest.fixture
@@ -89,3 +91,40 @@ def test_only_tables_whose_facts_or_names_changed_are_published_again(spark, war
     assert published_anew() == []
     seed_dimensions(warehouse, tokens=frame(spark, "tokens", [(3, "GEM", None, "gem", 0)]))
     assert published_anew() == ["tvl", "wallet", "price", "apy"]
+
+
+def test_added_facts_join_the_current_publication_without_copying_it(spark, warehouse, store_prices, tmp_path):
+    def publish():
+        folder = publish_tables(warehouse, str(tmp_path / "dashboard"))["price"]
+        rows = rows_of(spark.read.parquet(folder).where("asset_symbol = 'ADA'"), "price_usd", "increment")
+        assert pq.read_table(folder).num_rows == 2 * len(rows)
+        return folder, rows
+
+    def stop_at(step):
+        with mock.patch.object(Folder, step, side_effect=Stopped), pytest.raises(Stopped):
+            publish()
+
+    store_prices({"01": 1})
+    first, _ = publish()
+    store_prices({"02": 2})
+    stop_at("publish_folder")
+    assert pq.read_table(first).num_rows == 2
+    store_prices({"03": 3})
+    assert publish() == publish() == (first, [(1, 0), (2, 1), (3, 1)])
+
+    store_prices({"04": 4})
+    stop_at("publish_text")
+    second, rows = publish()
+    assert second > first and rows == [(usd, 0) for usd in (1, 2, 3, 4)]
+    warehouse.table("fact_price").drop([20250701])
+    third, rows = publish()
+    assert third > second and rows == [(usd, 0) for usd in (2, 3, 4)]
+
+
+def test_a_late_fact_is_published_without_the_rest_of_its_day(spark, warehouse, tmp_path):
+    seed_dimensions(warehouse, frame(spark, "protocols", [(1, "Tarn")]))
+    for row_id, address in enumerate("ab"):
+        snapshot = (row_id, 1, None, "2025-07-01", address, 5, None, "2025-07-01")
+        import_snapshots(warehouse, FACT_TVL, frame(spark, "tvl_snapshots", [snapshot]))
+        folder = publish_tables(warehouse, str(tmp_path / "dashboard"))["tvl"]
+    assert rows_of(spark.read.parquet(folder), "address", "increment") == [("a", 0), ("b", 1)]

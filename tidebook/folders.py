@@ -52,6 +52,10 @@ class Folder:
             stream.close()
         return not self._files.exists(target) and self._files.rename(draft, target)
 
+    def publish_folder(self, draft: str, name: str) -> bool:
+        """Give a folder that this run wrote its final name, so that its files appear together. False if it is taken."""
+        return not self._files.exists(self._at(name)) and self._files.rename(self._at(draft), self._at(name))
+
     def remove(self, name: str) -> None:
         """Remove a file or folder. Callers pass only what they wrote in this run."""
         self._files.delete(self._at(name), True)

@@ -1,24 +1,30 @@
 """Publishing the facts as plain Parquet folders, for dashboard tools that do not have this library.
 
-    <output>/tvl/000002/part-....parquet
+    <output>/tvl/000002/increment=0/part-....parquet
+    <output>/tvl/000002/increment=1/part-....parquet
     <output>/tvl/000002/_PUBLISHED
+    <output>/tvl/000002/_PUBLISHED-000001
 
 Each table is published on its own, and only if it has changed. A publication gets the table's next number, and
-counts once its marker is there. Readers of an earlier one are never disturbed, and nothing is deleted: old
-publications are the operator's to remove.
+counts once its `_PUBLISHED` marker is there. While facts are only added, the current publication grows: the new
+ones are written aside, and appear at once as its next increment. Only if published facts were replaced, removed
+or renamed is the table copied anew. Nothing is deleted: old publications and drafts are the operator's to remove.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidebook.folders import Folder
 from tidebook.session import side_by_side
 from tidebook.warehouse import Warehouse, schema
-from tidebook.warehouse.history import named_facts
+from tidebook.warehouse.history import with_names
+from tidebook.warehouse.table import WriteConflict
 
 # Each published table: its facts, and the columns that it has between their day and their time and source.
 FLAT_TABLES = {
@@ -31,11 +37,15 @@ FLAT_TABLES = {
 _MARKER = "_PUBLISHED"
 _NUMBERED = "[0-9]" * 6
 
+# What a publication shows: the pieces of its `facts`, as "<day>-<write>", and the folders of each dimension.
+_State = dict[str, list[str]]
 
-def flat_table(warehouse: Warehouse, name: str) -> DataFrame:
-    """One row per fact, with names for its ids. Facts of an unknown protocol drop out."""
+
+def flat_table(warehouse: Warehouse, name: str, facts: DataFrame | None = None) -> DataFrame:
+    """A row for each of a table's `facts`, by default all, with names for its ids. Unknown protocols drop out."""
     spec, columns = FLAT_TABLES[name]
-    rows = named_facts(warehouse, spec).select("snapshot_date", *columns, "observed_at", "data_source")
+    named = with_names(warehouse, warehouse.read(spec) if facts is None else facts)
+    rows = named.select("snapshot_date", *columns, "observed_at", "data_source")
     return rows.dropna(subset="protocol_name") if "protocol_name" in columns else rows
 
 
@@ -46,23 +56,49 @@ def publish_tables(warehouse: Warehouse, output: str) -> dict[str, str]:
 
 
 def _publish(warehouse: Warehouse, output: str, name: str) -> str:
-    root, (facts, columns) = Folder(warehouse.spark, f"{output.rstrip('/')}/{name}"), FLAT_TABLES[name]
-    dimensions = [spec for spec in (schema.DIM_PROTOCOL, schema.DIM_ASSET) if spec.key[0] in columns]
-    state = {spec.name: sorted(warehouse.table(spec).version().folders) for spec in (facts, *dimensions)}
-    latest = root.find_last(f"{_NUMBERED}/{_MARKER}")
-    if latest and _shows_the_same(json.loads(root.read_text(latest)), state, facts.name):
-        return f"{root.path}/{latest.partition('/')[0]}"
+    root, state = Folder(warehouse.spark, f"{output.rstrip('/')}/{name}"), _state(warehouse, name)
+    if marker := root.find_last(f"{_NUMBERED}/{_MARKER}*"):
+        number, increment = marker.partition("/")[0], int(marker.partition("-")[2] or 0) + 1
+        added = _added_pieces(json.loads(root.read_text(marker)), state)
+        # A stop can leave an increment without its marker. What the folder holds is then unknown.
+        if added is not None and len(root.find(f"{number}/increment=*")) == increment:
+            if added:
+                draft = f"_draft-{uuid.uuid4().hex}"
+                _write(warehouse, name, added, f"{root.path}/{draft}")
+                if not root.publish_folder(draft, f"{number}/increment={increment}"):
+                    raise WriteConflict(f"{root.path} was changed by another job.")
+                root.publish_text(f"{number}/{_MARKER}-{increment:06d}", json.dumps(state))
+            return f"{root.path}/{number}"
 
     number = f"{int(root.find_last(_NUMBERED) or 0) + 1:06d}"
-    by_day = flat_table(warehouse, name).hint("rebalance", "snapshot_date")
-    by_day.sortWithinPartitions("snapshot_date").write.parquet(f"{root.path}/{number}")
+    _write(warehouse, name, set(state["facts"]), f"{root.path}/{number}/increment=0")
     root.publish_text(f"{number}/{_MARKER}", json.dumps(state))
     return f"{root.path}/{number}"
 
 
-def _shows_the_same(published: dict[str, list[str]], current: dict[str, list[str]], facts: str) -> bool:
-    """Members that were only added to a dimension name no earlier fact, unless they are its very first."""
-    return all(
-        published[table] == folders or table != facts and set() < set(published[table]) < set(folders)
-        for table, folders in current.items()
-    )
+def _state(warehouse: Warehouse, name: str) -> _State:
+    facts, columns = FLAT_TABLES[name]
+    dimensions = [spec for spec in (schema.DIM_PROTOCOL, schema.DIM_ASSET) if spec.key[0] in columns]
+    pieces = sorted(f"{day}-{write}" for day, write in warehouse.table(facts).pieces())
+    return {"facts": pieces} | {spec.name: sorted(warehouse.table(spec).version().folders) for spec in dimensions}
+
+
+def _added_pieces(published: _State, current: _State) -> set[str] | None:
+    """The pieces that a publication lacks, or None if it is empty or any of its rows may no longer be right.
+
+    Members that were only added to a dimension name no earlier fact, unless they are its very first.
+    """
+    for part, present in current.items():
+        if published.get(part) != present and not set() < set(published.get(part, ())) < set(present):
+            return None
+    return set(current["facts"]) - set(published["facts"])
+
+
+def _write(warehouse: Warehouse, name: str, pieces: set[str], path: str) -> None:
+    """Write the flat rows of just these pieces, so that a load which ends meanwhile is not published twice."""
+    days, writes = ({piece.split("-")[part] for piece in pieces} for part in (0, 1))
+    facts = warehouse.table(FLAT_TABLES[name][0]).read(set(map(int, days)), with_batch=True)
+    if not pieces <= set(_state(warehouse, name)["facts"]):
+        raise WriteConflict(f"The facts of {name!r} were replaced by another job.")
+    rows = flat_table(warehouse, name, facts.where(F.col("batch").isin(sorted(writes))))
+    rows.hint("rebalance", "snapshot_date").sortWithinPartitions("snapshot_date").write.parquet(path)
