@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from tidebook.functions.dates import date_key, month_id, on_days, utc_day
 from tidebook.operators.keyed import (
     BROADCAST_ROW_LIMIT,
-    broadcast_if_small,
     first_per_key,
     join_null_safe,
     last_per_key,
     union_all,
+    with_possible_match,
 )
 from tidebook.session import checkpointed
 from tidebook.warehouse.key_index import bucketed_keys, key_text
@@ -135,9 +135,7 @@ def replace_keys(
         return
     rows, extent = _measured(rows.select(*table.spec.columns), table.spec, None)
     if extent.rows:
-        replaced = broadcast_if_small(rows.select(*key), extent.rows)
-        kept = join_null_safe(table.read(extent.periods), replaced, key, "left_anti")
-        table.overwrite(union_all(kept, rows), extent.periods, seen)
+        table.overwrite(union_all(_stored_without(table, rows, extent, key), rows), extent.periods, seen)
 
 
 def log_findings(table: Table, findings: DataFrame, time: str) -> None:
@@ -151,8 +149,7 @@ def withdraw_findings(table: Table, findings: DataFrame, time: str, days: Collec
     stored = table.read({date_key(day) // 100 for day in days}).where(on_days(F.col(time), days))
     outdated, extent = _measured(join_null_safe(stored, findings.select(*key), key, "left_anti"), table.spec, None)
     if extent.rows:
-        withdrawn = broadcast_if_small(outdated.select(*key), extent.rows)
-        table.overwrite(join_null_safe(table.read(extent.periods), withdrawn, key, "left_anti"), extent.periods, seen)
+        table.overwrite(_stored_without(table, outdated, extent, key), extent.periods, seen)
 
 
 def quarantine(warehouse: Warehouse, job: str, rows: DataFrame, time: Column | str = "observed_at") -> None:
@@ -180,9 +177,26 @@ def _measured(rows: DataFrame, spec: TableSpec, extent: Extent | None) -> tuple[
 def _stored_matches(table: Table, rows: DataFrame, extent: Extent, key: Sequence[str]) -> DataFrame:
     """Stored rows, among which are all that share a key with `rows`.
 
-    A small batch's keys are sent to the stored files, so that large days are scanned but not shuffled.
+    The batch's keys are sent to the stored files, a large batch's as a Bloom filter, so that large days are
+    scanned but not shuffled.
     """
     stored = extent.stored_in(table)
     if extent.rows > BROADCAST_ROW_LIMIT:
-        return stored
+        return _sifted(table.spec, stored, rows, key)[0]
     return join_null_safe(stored, F.broadcast(rows.select(*key)), key, "left_semi")
+
+
+def _stored_without(table: Table, rows: DataFrame, extent: Extent, key: Sequence[str]) -> DataFrame:
+    """The stored rows of the batch's periods that share no key with it. Only possible matches enter a shuffled join."""
+    stored, keys = table.read(extent.periods), rows.select(*key)
+    if extent.rows <= BROADCAST_ROW_LIMIT:
+        return join_null_safe(stored, F.broadcast(keys), key, "left_anti")
+    possible, others = _sifted(table.spec, stored, keys, key)
+    return union_all(others, join_null_safe(possible, keys, key, "left_anti"))
+
+
+def _sifted(spec: TableSpec, stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that may share a key with `rows`, and those that cannot."""
+    text = key_text(spec, key).alias("key_text")
+    probed = with_possible_match(stored.select("*", text), rows.select(text), "key_text", "may_match")
+    return probed.where("may_match").select(*stored.columns), probed.where("NOT may_match").select(*stored.columns)
