@@ -13,8 +13,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.builders import frame, rows_of
+from tests.comparison import plan_of
 from tests.llm.corpora import in_order
 from tests.llm.dialogues import DIALOGUE, edits_of, plain_repairs
+from tests.llm.test_recovery import losing_shuffle_output
 from tidebook.llm import conversations
 from tidebook.llm.conversations import repair_conversations, transcript_digests
 from tidebook.llm.repair_grammar import SYMBOL_CODES, Costs, RepairGrammar, Terminal, abridged, best_repair, join_cells
@@ -75,8 +77,11 @@ def test_a_worked_example(spark):
     assert rows_of(sparing.turns) == [(2, 0, "user", "", "I", None), (2, 1, "assistant", "Hello.", "K", 0)]
 
 
-@pytest.mark.parametrize(("chart_width", "insert_cost", "edits"), [(3, 1, "KRDI"), (12, 5, "KRD")])
-def test_repairs_equal_those_found_row_by_row(spark, many_partitions, chart_width, insert_cost, edits):
+@pytest.mark.parametrize(
+    ("chart_width", "insert_cost", "edits", "task_bytes"),
+    [(3, 1, "KRDI", 0), (3, 1, "KRDI", 1 << 30), (12, 5, "KRD", 5_000), (12, 5, "KRD", 1 << 30)],
+)
+def test_repairs_equal_those_found_row_by_row(spark, many_partitions, chart_width, insert_cost, edits, task_bytes):
     random, rows = Random(12), [(501, 1, "user", "Hello.")] * 99
     odd_texts = ["Again!", "Again!", "cut", "é😀? \t", "?\xa0", "", "\n", None]
     for conv_id, length in [(None, 6), (-1, 400), *((n, random.randint(1, 16)) for n in range(120))]:
@@ -86,14 +91,14 @@ def test_repairs_equal_those_found_row_by_row(spark, many_partitions, chart_widt
             rows += [(conv_id, random.choice([turn] * 40 + [None, 3]), role, text)] * copies
     rows += [(500, None, "user", "word " * 100_000 + "end."), (500, None, "assistant", "Fine.")]
     expected = plain_repairs(rows, insert_cost)
-    repair = repair_conversations(table(spark, rows), Costs(insert=insert_cost), chart_width)
+    repair = repair_conversations(table(spark, rows), Costs(insert=insert_cost), chart_width, task_bytes)
 
     assert rows_of(repair.report) == in_order((conv_id, *report) for conv_id, (report, _) in expected.items())
     assert set("".join(report[-1] for report, _ in expected.values())) == set(edits)
     assert rows_of(repair.turns, "conv_id", "turn", "role", "text") == in_order(
         (conv_id, number, *turn) for conv_id, (_, turns) in expected.items() for number, turn in enumerate(turns)
     )
-    assert rows_of(transcript_digests(repair.turns)) == in_order(
+    assert rows_of(repair.digests) == in_order(
         (conv_id, hashlib.sha256("\n".join(map(":".join, turns)).encode()).hexdigest())
         for conv_id, (_, turns) in expected.items()
         if turns
@@ -118,9 +123,30 @@ def test_a_huge_conversation_is_parsed_in_small_blocks(spark):
     assert all(level.where("length(to_json(struct(*))) > 500").isEmpty() for level in levels)
 
 
+def test_conversations_that_fit_a_task_are_shuffled_once_and_survive_its_loss(spark):
+    rows = [(n // 4, n % 4, ("user", "assistant")[n % 2], f"Turn {n}{'.' * (n % 7)}") for n in range(400)]
+    plans = []
+
+    def noting(result):
+        plans.append(plan_of(result))
+        return materialized(result)
+
+    with mock.patch.object(conversations, "materialized", noting), losing_shuffle_output(spark) as lost:
+        repair = repair_conversations(frame(spark, "conv_id long, turn long, role string, text string", rows))
+    assert lost
+    assert [plan.count("Exchange") for plan in (*plans, *map(plan_of, repair))] == [1, 0, 0, 0]
+    assert rows_of(repair.report) == [(conv_id, *report) for conv_id, (report, _) in plain_repairs(rows).items()]
+    assert rows_of(repair.digests) == rows_of(transcript_digests(repair.turns))
+
+
+def test_more_gaps_than_a_long_holds_are_null(spark):
+    rows = [(1, -(2**63), "user", "First."), (1, 2**63 - 1, "assistant", "Last.")]
+    assert rows_of(repair_conversations(table(spark, rows)).report, "gaps", "audit") == [(None, "KK")]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     repair = repair_conversations(table(spark, []))
-    assert rows_of(repair.report) == rows_of(repair.turns) == rows_of(transcript_digests(repair.turns)) == []
+    assert [rows_of(part) for part in (*repair, transcript_digests(repair.turns))] == [[]] * 4
 
 
 def test_free_insertions_are_refused():

@@ -1,13 +1,15 @@
 """Finding the structural faults of chat transcripts, and repairing them with the cheapest edits.
 
-Rows are judged and ordered without their texts. A conversation is cut into blocks of a few rows, and each block
+Conversations are measured first. Those that fit a task are shuffled once and repaired by `whole_conversations`.
+
+The rows of a larger one are judged and ordered without their texts. It is cut into blocks of a few rows, and each
 is parsed on its own. The cells of neighbouring blocks are then the leaves of a chart one level up, until one
 cell spans the conversation. The grammar can split a span anywhere, so the borders of the blocks lose no repair.
 Exact copies of a row are parsed once. The others must go, and the least audit has their deletions right after it.
 
 Cells go up with their audits abridged to a character each, and the choice made at the top is handed down to the
 blocks again. So parsing and repairing never bring a long conversation into one task; only the report's `audit`
-column joins its letters. Texts are shuffled once, when the repaired turns are read.
+column joins its letters. Its texts are shuffled once, when the repaired turns are read.
 """
 
 from __future__ import annotations
@@ -42,12 +44,12 @@ from tidebook.llm.repair_grammar import (
     best_repair,
     join_cells,
 )
-from tidebook.llm.scratch import materialized, result_only
+from tidebook.llm.scratch import lookup_table, materialized, result_only
+from tidebook.llm.whole_conversations import END_MARKS, LEGAL_NEIGHBOURS, WHITE_SPACE, repair_whole
 from tidebook.operators.keyed import first_per_key, join_null_safe, union_all
 
-FAULTS = ("blank", "duplicate", "truncated")
-
-_WHITE_SPACE = " \t\n\x0b\x0c\r"
+# What a row takes in a task's memory besides its role and text.
+_ROW_BYTES = 1024
 # A span that is its whole conversation has a cost and an audit. Any other has its abridged cell, as JSON,
 # and the `audits` that this stands for. A block of rows also has the `copies` of each.
 _SPAN_SCHEMA = pa.schema(
@@ -69,9 +71,13 @@ class Repair(NamedTuple):
     report: DataFrame
     # One row per turn after the repair: conv_id, turn (from 0), role, text, edit and source_turn.
     turns: DataFrame
+    # The `transcript_digests` of the turns, taken without a shuffle where a conversation already lies together.
+    digests: DataFrame
 
 
-def repair_conversations(rows: DataFrame, costs: Costs = Costs(), chart_width: int = 12) -> Repair:
+def repair_conversations(
+    rows: DataFrame, costs: Costs = Costs(), chart_width: int = 12, task_bytes: int = 8 << 20
+) -> Repair:
     """Make each conversation in `rows` (`conv_id`, `turn`, `role`, `text`) a well-formed dialogue.
 
     A row's first fault counts. It is *blank* if it has only white space, a *duplicate* if an earlier row has its
@@ -80,22 +86,23 @@ def repair_conversations(rows: DataFrame, costs: Costs = Costs(), chart_width: i
 
     Blank and duplicate rows are deleted. Others are kept, given another role or deleted, and empty turns are
     inserted, at the least total of `costs`. Of equally cheap repairs, the `audit` that sorts first wins. A role
-    is known by its initial. A chart has at most `chart_width` leaves, which changes no result.
+    is known by its initial. A chart has at most `chart_width` leaves, and a conversation of more than `task_bytes`
+    is spread over many tasks. Neither changes a result.
 
     A null role or text is one space. Null turns come first, and rows of one turn are ordered by role, the first
     32 characters of their text, and its digest. Rows with a null id are one conversation. Texts may have any
-    length, other columns are ignored, and an empty table gives no rows.
+    length, other columns are ignored, and an empty table gives no rows. `gaps` is null if it exceeds a long.
     """
     if chart_width < 2:
         raise ValueError("A chart needs room for two leaves.")
-    grammar, keyed = RepairGrammar(costs), _keyed(rows)
-    marked = result_only(rows.sparkSession, partial(_marked, keyed))
-    findings = materialized(_findings(marked))
-    sized = join_null_safe(marked, findings.select("conv_id", "leaves"), ["conv_id"], "inner")
-    levels = _charts(sized, grammar, chart_width)
-    blocks = materialized(_chosen_audits(levels, chart_width))
-    report = join_null_safe(findings.drop("leaves"), _totals(levels, blocks, costs), ["conv_id"], "inner")
-    return Repair(report, _repaired_turns(blocks, chart_width, marked, keyed))
+    grammar, rows = RepairGrammar(costs), _typed(rows)
+    sizes = rows.groupBy("conv_id").agg(F.expr(f"sum({_ROW_BYTES}L + octet_length(role) + octet_length(text)) AS size"))
+    large = lookup_table(sizes.where(F.col("size") > task_bytes).select("conv_id"))
+    if large.isEmpty():
+        return _repaired_whole(rows, grammar, chart_width)
+    whole = _repaired_whole(join_null_safe(rows, large, ["conv_id"], "left_anti"), grammar, chart_width)
+    spread = _repaired_in_blocks(join_null_safe(rows, large, ["conv_id"], "left_semi"), grammar, costs, chart_width)
+    return Repair(*map(union_all, whole, spread))
 
 
 def transcript_digests(turns: DataFrame) -> DataFrame:
@@ -119,12 +126,37 @@ def transcript_digests(turns: DataFrame) -> DataFrame:
     return ordered.mapInArrow(digest, "conv_id long, sha256 string")
 
 
+def _typed(rows: DataFrame) -> DataFrame:
+    numbers = [f"CAST({name} AS long) AS {name}" for name in ("conv_id", "turn")]
+    texts = [f"coalesce(CAST({name} AS string), ' ') AS {name}" for name in ("role", "text")]
+    return rows.selectExpr(*numbers, *texts)
+
+
+def _repaired_whole(rows: DataFrame, grammar: RepairGrammar, width: int) -> Repair:
+    repaired = materialized(repair_whole(rows, grammar, width))
+    turns = repaired.selectExpr("conv_id", "posexplode(turns) AS (turn, own)").selectExpr(
+        "conv_id", "bigint(turn) AS turn", "own.role", "string(own.text) AS text", "own.edit", "own.source_turn"
+    )
+    lines = F.expr("transform(turns, own -> own.role || ':' || string(own.text))")
+    digest = F.sha2(F.array_join(lines, "\n"), 256).alias("sha256")
+    return Repair(repaired.drop("turns"), turns, repaired.where("size(turns) > 0").select("conv_id", digest))
+
+
+def _repaired_in_blocks(rows: DataFrame, grammar: RepairGrammar, costs: Costs, width: int) -> Repair:
+    keyed = _keyed(rows)
+    marked = result_only(rows.sparkSession, partial(_marked, keyed))
+    findings = materialized(_findings(marked))
+    sized = join_null_safe(marked, findings.select("conv_id", "leaves"), ["conv_id"], "inner")
+    levels = _charts(sized, grammar, width)
+    blocks = materialized(_chosen_audits(levels, width))
+    report = join_null_safe(findings.drop("leaves"), _totals(levels, blocks, costs), ["conv_id"], "inner")
+    turns = _repaired_turns(blocks, width, marked, keyed)
+    return Repair(report, turns, transcript_digests(turns))
+
+
 def _keyed(rows: DataFrame) -> DataFrame:
     """Each row's `text`, and a short `key` that only its exact copies share."""
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit(" ")) for name in ("role", "text"))
-    numbers = [F.col(name).cast("long").alias(name) for name in ("conv_id", "turn")]
-    key = F.struct(*numbers, role.alias("role"), F.unhex(F.sha2(text, 256)).alias("digest"))
-    return rows.select(key.alias("key"), text.alias("text"))
+    return rows.selectExpr("struct(conv_id, turn, role, unhex(sha2(text, 256)) AS digest) AS key", "text")
 
 
 def _marked(keyed: DataFrame) -> DataFrame:
@@ -136,13 +168,13 @@ def _marked(keyed: DataFrame) -> DataFrame:
         keyed.groupBy(
             "key",
             F.substring("text", 1, 32).alias("opening"),
-            F.right(F.rtrim("text", F.lit(_WHITE_SPACE)), F.lit(1)).alias("ending"),
+            F.right(F.rtrim("text", F.lit(WHITE_SPACE)), F.lit(1)).alias("ending"),
         ).agg(F.count("*").alias("copies"))
     ).selectExpr("*", "key.*", "struct(key.conv_id, key.role, key.digest) AS message")
     repeated = distinct.groupBy("message").agg(F.min(F.struct("turn")).alias("first"), F.count("*").alias("turns"))
-    fault = """CASE WHEN ending = '' THEN 'blank'
-                    WHEN struct(turn) > first THEN 'duplicate'
-                    WHEN ending NOT IN ('.', '!', '?') THEN 'truncated' END AS fault"""
+    fault = f"""CASE WHEN ending = '' THEN 'blank'
+                     WHEN struct(turn) > first THEN 'duplicate'
+                     WHEN ending NOT IN {END_MARKS} THEN 'truncated' END AS fault"""
     judged = distinct.join(materialized(repeated.where("turns > 1")), "message", "left").selectExpr(
         "key", "conv_id", "copies", "opening", fault, "struct(turn, role) AS own", "1 AS one"
     )
@@ -159,7 +191,7 @@ def _findings(marked: DataFrame) -> DataFrame:
         F.expr("sum(if(fault = 'blank', copies, 0)) AS blank"),
         F.expr("sum(CASE fault WHEN 'blank' THEN 0 WHEN 'duplicate' THEN copies ELSE copies - 1 END) AS duplicate"),
         F.expr("count_if(fault = 'truncated') AS truncated"),
-        F.expr(f"count_if({neighbours} NOT IN ('su', 'ua', 'au')) + sum(copies - 1) AS illegal"),
+        F.expr(f"count_if({neighbours} NOT IN {LEGAL_NEIGHBOURS}) + sum(copies - 1) AS illegal"),
         F.count("*").alias("leaves"),
     )
 
