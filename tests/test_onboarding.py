@@ -13,7 +13,7 @@ from tidebook.plans.refresh import fact_summary, refresh_positions, scheduled_ru
 from tidebook.quality.placeholders import placeholder_usage
 from tidebook.warehouse import Warehouse, schema
 from tidebook.warehouse.asset_merges import ASSET_MERGES, DROPPED_FACTS, with_current_ids
-from tidebook.warehouse.dimensions import onboard_tokens, seed_dimensions, stored_assets, unit_ids
+from tidebook.warehouse.dimensions import onboard_tokens, preview_onboarding, seed_dimensions, stored_assets, unit_ids
 from tidebook.warehouse.facts import insert_facts
 from tidebook.warehouse.history import named_facts
 
@@ -34,11 +34,20 @@ def merge(spark, warehouse, *readings):
     merge_observations(warehouse, frame(spark, "tvl_observations", with_ids(readings)))
 
 
+def preview(spark, warehouse):
+    return rows_of(preview_onboarding(warehouse, frame(spark, "tokens", [NATIVE, GEM])).drop("snapshot_date"))
+
+
+def versions_of(warehouse):
+    return {name: warehouse.table(name).version() for name in warehouse.table_names()}
+
+
 def test_a_token_configured_later_takes_its_placeholders_id(spark, warehouse):
     responses = [debtors(FIRST, "vault"), holds(FIRST, "vault", gem=7, junk=9)]
     refresh_positions(inputs_with(spark, [NATIVE], responses), warehouse, AS_OF)
     before = warehouse.table(schema.FACT_TVL).pieces()
     assert rows_of(placeholder_usage(warehouse), "unit", "holders") == [("gem", 1), ("junk", 1)]
+    assert preview(spark, warehouse) == [("fact_tvl", "GEM", 1, 0, 0, False)]
     scheduled_run(inputs_with(spark, [NATIVE, GEM], responses, [reading("gem", "vault", 8)]), warehouse, AS_OF)
 
     facts = named_facts(warehouse, schema.FACT_TVL)
@@ -71,6 +80,15 @@ def test_facts_under_both_ids_are_united_in_every_table_despite_stops(spark, war
         insert_facts(warehouse, schema.TABLES[name], both.selectExpr("*", *added), "test")
     next_day = max(warehouse.table(schema.FACT_TVL).pieces())
 
+    untouched = versions_of(warehouse)
+    assert preview(spark, warehouse) == [
+        ("fact_apy", "GEM", 1, 1, 1, True),
+        ("fact_price", "GEM", 1, 1, 2, True),
+        ("fact_tvl", "GEM", 5, 3, 2 + 3 + 6, True),
+        ("fact_wallet", "GEM", 1, 0, 0, True),
+    ]
+    assert versions_of(warehouse) == untouched
+
     def onboard():
         onboard_tokens(Warehouse.open(spark, warehouse.location), frame(spark, "tokens", [NATIVE, GEM]))
 
@@ -93,9 +111,10 @@ def test_facts_under_both_ids_are_united_in_every_table_despite_stops(spark, war
     assert rows_of(with_current_ids(warehouse, frame(spark, "asset_id long", [(1,), (3,)]))) == [(1,), (2,)]
     assert next_day in warehouse.table(schema.FACT_TVL).pieces()
 
-    versions = {name: warehouse.table(name).version() for name in warehouse.table_names()}
+    versions = versions_of(warehouse)
+    assert preview(spark, warehouse) == []
     onboard()
-    assert {name: warehouse.table(name).version() for name in warehouse.table_names()} == versions
+    assert versions_of(warehouse) == versions
     merge(spark, warehouse, reading("NEW", "a", 1))
     assert rows_of(stored_assets(warehouse), "asset_id", "asset_symbol") == [(1, "ADA"), (2, "GEM"), (4, "NEW")]
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.amounts import DOLLARS
+from tidebook.functions.dates import day_of
 from tidebook.operators.keyed import first_per_key, join_null_safe, lookup, union_all
 from tidebook.session import staged
 from tidebook.warehouse.schema import ANY_FACT_KEY, BY_MONTH, FACT_PRICE, FACTS, TableSpec, as_any_fact
@@ -47,6 +48,8 @@ DROPPED_FACTS = TableSpec(
     partition_by=BY_MONTH,
 )
 
+_ASSET_FACTS = [spec for spec in FACTS if "asset_id" in spec.columns]
+
 
 def unite_assets(warehouse: Warehouse, merges: DataFrame) -> None:
     """Record `merges`, which has the columns of `ASSET_MERGES`, and move each placeholder's facts to its token.
@@ -56,13 +59,36 @@ def unite_assets(warehouse: Warehouse, merges: DataFrame) -> None:
     days with a fact to move are rewritten.
     """
     insert_missing(warehouse.table(ASSET_MERGES), merges)
-    moved = merges.where("placeholder_id <> asset_id")
-    both_ids = "stack(2, placeholder_id, asset_id, asset_id, asset_id) AS (asset_id, united_id)"
-    members = lookup(moved.selectExpr(both_ids).distinct())
+    members = _members(merges.where("placeholder_id <> asset_id"))
     if not members.isEmpty():
-        for spec in FACTS:
-            if "asset_id" in spec.columns:
-                _move_facts(warehouse, warehouse.table(spec), members)
+        for spec in _ASSET_FACTS:
+            _move_facts(warehouse, warehouse.table(spec), members)
+
+
+def merge_effects(warehouse: Warehouse, merges: DataFrame) -> DataFrame:
+    """What `unite_assets` would do, per `table_name`, token and day on which a placeholder has facts.
+
+    `renamed_facts` counts those. `dropped_facts` counts the facts of either id that would give way, and
+    `dropped_value` sums them. `rewrites_day` is false where the token just takes over the placeholder's id.
+    """
+    members, marks = _members(merges), ["former_id", "former_id <> winner_id AS is_dropped"]
+    judged = [
+        _judged(warehouse.read(spec), spec, members).selectExpr(*as_any_fact(spec), *marks) for spec in _ASSET_FACTS
+    ]
+    per_id = union_all(*judged).groupBy("table_name", "asset_id", "former_id", "time_id", "is_dropped")
+    return (
+        per_id.agg(F.count("*").alias("facts"), F.sum(F.when(F.col("is_dropped"), F.col("value"))).alias("lost"))
+        .join(merges.select("asset_id", "asset_symbol").distinct(), "asset_id")
+        .join(merges.selectExpr("placeholder_id AS former_id", "true AS is_renamed"), "former_id", "left")
+        .groupBy("table_name", "asset_symbol", day_of().alias("snapshot_date"))
+        .agg(
+            F.expr("sum(if(is_renamed, facts, 0)) AS renamed_facts"),
+            F.expr("sum(if(is_dropped, facts, 0)) AS dropped_facts"),
+            F.expr("coalesce(sum(lost), 0) AS dropped_value"),
+            F.expr("bool_or(former_id <> asset_id) AS rewrites_day"),
+        )
+        .where("renamed_facts > 0")
+    )
 
 
 def with_current_ids(warehouse: Warehouse, records: DataFrame) -> DataFrame:
@@ -72,18 +98,29 @@ def with_current_ids(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     return joined.withColumn("asset_id", F.coalesce("_heir_id", "asset_id")).select(*records.columns)
 
 
+def _members(merges: DataFrame) -> DataFrame:
+    """The `asset_id` of each placeholder and token, with the `united_id` that both are to have."""
+    both_ids = "stack(2, placeholder_id, asset_id, asset_id, asset_id) AS (asset_id, united_id)"
+    return lookup(merges.selectExpr(both_ids).distinct())
+
+
+def _judged(stored: DataFrame, spec: TableSpec, members: DataFrame) -> DataFrame:
+    """The members' facts under their united id, each with its `former_id` and the `winner_id` of its key."""
+    ids = {"former_id": F.col("asset_id"), "asset_id": F.col("united_id")}
+    united = stored.join(members, "asset_id").withColumns(ids)
+    by_time = F.desc("observed_at") if spec is FACT_PRICE else F.asc("observed_at")
+    winners = first_per_key(united, spec.key, [by_time, F.expr("former_id <> asset_id"), "former_id"])
+    # Imported history may repeat a key under one id, so an id wins the key with all its rows.
+    return join_null_safe(united, winners.selectExpr(*spec.key, "former_id AS winner_id"), spec.key, "inner")
+
+
 def _move_facts(warehouse: Warehouse, table: Table, members: DataFrame) -> None:
     seen, spec = table.version(), table.spec
     moving = table.read().join(members.where("asset_id <> united_id"), "asset_id", "left_semi")
     if not seen.folders or not (days := extent_of(moving, spec).periods):
         return
     stored = table.read(days)
-    ids = {"former_id": F.col("asset_id"), "asset_id": F.col("united_id")}
-    united = stored.join(members, "asset_id").withColumns(ids)
-    by_time = F.desc("observed_at") if spec is FACT_PRICE else F.asc("observed_at")
-    winners = first_per_key(united, spec.key, [by_time, F.expr("former_id <> asset_id"), "former_id"])
-    # Imported history may repeat a key under one id, so an id wins the key with all its rows.
-    judged = staged(join_null_safe(united, winners.selectExpr(*spec.key, "former_id AS winner_id"), spec.key, "inner"))
+    judged = staged(_judged(stored, spec, members))
 
     dropped = judged.where("former_id <> winner_id")
     details = ["former_id", "data_source", "observed_at", "seq"]

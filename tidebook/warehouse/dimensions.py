@@ -21,7 +21,7 @@ from tidebook.operators.keyed import first_per_key, join_salted, union_all
 from tidebook.operators.slices import sliced
 from tidebook.session import side_by_side, staged
 from tidebook.sources.tokens import token_of_unit
-from tidebook.warehouse.asset_merges import unite_assets
+from tidebook.warehouse.asset_merges import merge_effects, unite_assets
 from tidebook.warehouse.schema import DIM_ASSET, DIM_DATE, DIM_PROTOCOL, UNIT_ALIASES, TableSpec
 from tidebook.warehouse.store import Warehouse
 from tidebook.warehouse.table import Table
@@ -69,17 +69,11 @@ def onboard_tokens(warehouse: Warehouse, tokens: DataFrame, new_units_only: bool
         table.append(settings, seen)
         return
 
-    had = ["decimals AS had_decimals", "unit AS had_unit"]
-    stored = stored_assets(warehouse).selectExpr("asset_symbol", "asset_id", *had)
-    matched = settings.drop("asset_id").join(stored, "asset_symbol", "left")
-    pending = matched.where(
-        "asset_id IS NULL OR had_decimals IS NULL AND decimals IS NOT NULL OR had_unit IS NULL AND unit IS NOT NULL"
-    )
+    pending = _pending_tokens(warehouse, settings)
     if new_units_only and pending.isEmpty():
         return
     tracked = unit_tokens(warehouse)
-    arriving = token_of_unit(tokens).join(pending.select("asset_symbol"), "asset_symbol", "left_semi")
-    new = arriving.select(*tracked.columns).join(tracked, "unit", "left_anti")
+    new = _new_units(tokens, pending, tracked)
     merges = staged(_placeholder_merges(warehouse, new if new_units_only else new.union(tracked)))
     if not merges.isEmpty():
         unite_assets(warehouse, merges)
@@ -91,6 +85,13 @@ def onboard_tokens(warehouse: Warehouse, tokens: DataFrame, new_units_only: bool
     _add_members(table, settings.drop("asset_id"), "asset_id", few=True)
 
 
+def preview_onboarding(warehouse: Warehouse, tokens: DataFrame) -> DataFrame:
+    """The facts that `onboard_tokens` would rename and drop, as `merge_effects` counts them. Nothing is stored."""
+    tracked = unit_tokens(warehouse)
+    new = _new_units(tokens, _pending_tokens(warehouse, tokens), tracked)
+    return merge_effects(warehouse, staged(_placeholder_merges(warehouse, new.union(tracked))))
+
+
 def unit_tokens(warehouse: Warehouse) -> DataFrame:
     """Each `unit` that has a configured token, and the `asset_symbol` that it counts under."""
     configured = stored_assets(warehouse).where("decimals IS NOT NULL AND unit IS NOT NULL")
@@ -213,6 +214,22 @@ def _known_units(warehouse: Warehouse, accept_symbols: bool) -> DataFrame:
     return union_all(*matches).groupBy("unit").agg(F.expr(f"coalesce({lowest}) AS asset_id"))
 
 
+def _pending_tokens(warehouse: Warehouse, tokens: DataFrame) -> DataFrame:
+    """The tokens whose settings are not stored yet, with the `asset_id` that their symbol has, if any."""
+    had = ["decimals AS had_decimals", "unit AS had_unit"]
+    stored = stored_assets(warehouse).selectExpr("asset_symbol", "asset_id", *had)
+    matched = tokens.drop("asset_id").join(stored, "asset_symbol", "left")
+    return matched.where(
+        "asset_id IS NULL OR had_decimals IS NULL AND decimals IS NOT NULL OR had_unit IS NULL AND unit IS NOT NULL"
+    )
+
+
+def _new_units(tokens: DataFrame, pending: DataFrame, tracked: DataFrame) -> DataFrame:
+    """The units that get their first token, in the shape of the `tracked` ones."""
+    arriving = token_of_unit(tokens).join(pending.select("asset_symbol"), "asset_symbol", "left_semi")
+    return arriving.select(*tracked.columns).join(tracked, "unit", "left_anti")
+
+
 def _placeholder_merges(warehouse: Warehouse, units: DataFrame) -> DataFrame:
     """The placeholders of `units`, each with the symbol and the id that its token is to have."""
     assets = stored_assets(warehouse)
