@@ -13,8 +13,9 @@ from tests.interruptions import run_despite_stops
 from tidebook.cli import main
 from tidebook.plans.observations import merge_observations
 from tidebook.sources.migration import EXPORTED_TABLES, migrate, read_database, read_export, stored_totals
+from tidebook.sources.migration_audit import audit_migration
 from tidebook.warehouse import Warehouse, schema
-from tidebook.warehouse.dimensions import seed_dimensions, stored_assets
+from tidebook.warehouse.dimensions import onboard_tokens, seed_dimensions, stored_assets
 
 NINTH, TENTH = day("2025-07-09"), day("2025-07-10")
 TICK_TIME = "2025-07-11 09:00:00.000001"
@@ -108,6 +109,37 @@ def test_a_second_migration_changes_no_table(spark, migrated, export_dir, capsys
     assert [json.loads(line)["set_aside"] for line in capsys.readouterr().out.splitlines()] == [1, 2, 0, 0, 1, 0]
 
 
+def test_the_audit_accounts_for_every_exported_row(spark, migrated, export_dir, tmp_path):
+    output = str(tmp_path / "audit")
+    main(["audit-migration", "--export", export_dir, "--warehouse", migrated.location, "--output", output], spark)
+    assert rows_of(spark.read.parquet(output)) == [
+        ("fact_apy", TENTH, 1, 1, 0, 0, 0),
+        ("fact_price", NINTH, 1, 1, 0, 0, 0),
+        ("fact_risk", NINTH, 1, 1, 0, 0, 0),
+        ("fact_tvl", None, 1, 0, 0, 1, 0),
+        ("fact_tvl", NINTH, 2, 2, 0, 0, 0),
+        ("fact_tvl", TENTH, 3, 1, 1, 1, 0),
+        ("fact_wallet", TENTH, 2, 1, 0, 1, 0),
+        ("raw_prices", None, 1, 0, 0, 1, 0),
+        ("raw_prices", day("2025-07-11"), 2, 2, 0, 0, 0),
+    ]
+
+
+def test_the_audit_of_an_unmigrated_warehouse_fails_and_stores_nothing(spark, warehouse, export_dir):
+    with pytest.raises(SystemExit, match="10 exported rows are missing"):
+        main(["audit-migration", "--export", export_dir, "--warehouse", warehouse.location], spark)
+    assert not any(warehouse.table(name).version().folders for name in warehouse.table_names())
+
+
+def test_the_audit_notices_lost_and_altered_rows_and_follows_a_new_token(spark, warehouse, export_dir):
+    export, tvl = read_export(spark, export_dir), warehouse.table(schema.FACT_TVL)
+    migrate(warehouse, export)
+    onboard_tokens(warehouse, frame(spark, "tokens", [(7, "ORE", "Ore", "unit", 0)]))
+    tvl.overwrite(tvl.read().where("address <> 'held'").replace("vendor", "edited"))
+    audit = audit_migration(warehouse, export).where("superseded_rows + missing_rows > 0")
+    assert rows_of(audit) == [("fact_tvl", TENTH, 3, 0, 1, 1, 1)]
+
+
 def test_an_ambiguous_id_and_a_missing_column_are_refused(spark, warehouse, tmp_path):
     folder = write_export(spark, tmp_path, {"dim_protocol": [(1, "Tarn"), (1, "Velm")]})
     with pytest.raises(ValueError, match="several rows with the protocol_id 1"):

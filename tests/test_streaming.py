@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import at, frame, response, rows_of
 from tests.interruptions import run_despite_stops
+from tidebook.cli import main
 from tidebook.folders import Folder
 from tidebook.session import shared_folder, staged
 from tidebook.streaming import holdings, monitor, prices, runner, tvl
@@ -71,6 +72,42 @@ def test_a_newer_reading_replaces_its_positions_share_of_the_total(warehouse, de
     assert totals() == [(Decimal("5.00000001"), 2, at(OTHER_RUN))]
 
 
+def test_late_readings_of_closed_days_count_once_after_a_catch_up(spark, warehouse, deliver, inbox):
+    job, table = tvl.current_tvl(warehouse, state_partitions=2, open_days=2), warehouse.table(tvl.CURRENT_TVL)
+
+    def totals():
+        return [(day.day, *total) for day, *total in rows_of(table.read(), "snapshot_date", "tvl_usd", "positions")]
+
+    def catch_up(*options):
+        main(["catch-up-tvl", "--inbox", inbox, "--warehouse", warehouse.location, *options], spark)
+
+    deliver(job, observation(1, "a", 1, "2025-07-08"), observation(2, "a", 2, RUN), stops=True)
+    closed = [observation(3, "a", 4, "2025-07-08 23:59"), observation(4, "b", 8, "2025-07-01")]
+    deliver(job, *closed, observation(5, "a", 16, "2025-07-09"))
+    assert totals() == [(8, 1, 1), (9, 16, 1), (10, 2, 1)]
+
+    frame(spark, job.input_table, [observation(6, "b", 32, "2025-07-09")]).write.mode("append").parquet(inbox)
+    catch_up("--since", "2025-07-08")
+    assert totals() == [(8, 4, 1), (9, 16, 1), (10, 2, 1)]
+    deliver(job, *closed)
+    catch_up()
+    assert totals() == [(1, 8, 1), (8, 4, 1), (9, 48, 2), (10, 2, 1)]
+    version = table.version()
+    catch_up()
+    assert table.version() == version
+    with pytest.raises(ValueError, match="has closed days"):
+        tvl.current_tvl(warehouse)
+
+
+def test_the_state_holds_only_the_positions_of_open_days(spark, warehouse, inbox):
+    rows = [observation(n, f"addr{n % 5}", 1, f"2025-07-{1 + n // 5:02}") for n in range(100)]
+    frame(spark, "tvl_observations", rows).write.parquet(inbox)
+    query = runner.start(tvl.current_tvl(warehouse, state_partitions=2, open_days=3), inbox)
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 3 * 5
+    assert rows_of(warehouse.read(tvl.CURRENT_TVL), "tvl_usd") == [(5,)] * 20
+
+
 def test_ticks_too_late_for_the_stream_are_caught_up(warehouse, deliver, tokens, inbox):
     job = prices.daily_price(warehouse, tokens)
 

@@ -30,8 +30,9 @@ from tidebook.risk.summary import WALLET_DAYS
 from tidebook.serving import endpoints, publication, series
 from tidebook.serving.newest import newest_stored_tvl
 from tidebook.serving.views import register_views
-from tidebook.session import build_session
-from tidebook.sources import migration
+from tidebook.session import build_session, staged
+from tidebook.sources import migration, migration_audit
+from tidebook.sources.export import export_summary, export_warehouse
 from tidebook.sources.inputs import read_input, read_inputs
 from tidebook.sources.jdbc import import_sql_table
 from tidebook.sources.landing import ingest_response_files, landed_responses
@@ -77,6 +78,10 @@ _EITHER_SOURCE = (
     _option("--input", "read this folder of input tables"),
     _option("--warehouse", "or read this warehouse"),
 )
+_EITHER_EXPORT = (
+    _option("--export", "read this folder with the nine exported tables"),
+    _option("--connection", "or the database that this JSON file of JDBC options names", type=Path),
+)
 _COMMANDS: list[tuple[Handler, Sequence[tuple[str, dict[str, object]]]]] = []
 
 
@@ -136,29 +141,46 @@ def import_history(spark: SparkSession, args: Namespace) -> None:
     history.import_folder(Warehouse.create(spark, args.warehouse), args.input)
 
 
-@_command(
-    _option("--export", "read this folder with the nine exported tables"),
-    _option("--connection", "or the database that this JSON file of JDBC options names", type=Path),
-    _WAREHOUSE,
-)
+@_command(*_EITHER_EXPORT, _WAREHOUSE)
 def migrate(spark: SparkSession, args: Namespace) -> None:
     """Move in a relational warehouse that has ids of its own."""
-    if bool(args.export) == bool(args.connection):
-        raise SystemExit("Give either --export or --connection.")
-    if args.export:
-        export = migration.read_export(spark, args.export)
-    else:
-        export = migration.read_database(spark, json.loads(args.connection.read_text()))
-    for report in migration.migrate(Warehouse.create(spark, args.warehouse), export):
+    tables = _relational_tables(spark, args)
+    for report in migration.migrate(Warehouse.create(spark, args.warehouse), tables):
         print(json.dumps(asdict(report)))
 
 
+@_command(*_EITHER_EXPORT, _WAREHOUSE, _PARQUET_OUTPUT)
+def audit_migration(spark: SparkSession, args: Namespace) -> None:
+    """Account for every row of a relational warehouse, and fail if any is missing here."""
+    warehouse = Warehouse.open(spark, args.warehouse)
+    audit = staged(migration_audit.audit_migration(warehouse, _relational_tables(spark, args)))
+    _deliver(audit.orderBy(F.desc("missing_rows"), "table_name", "snapshot_date"), args.output)
+    if missing := audit.agg(F.sum("missing_rows")).first()[0]:
+        raise SystemExit(f"{missing} exported rows are missing.")
+
+
+@_command(_WAREHOUSE, _option("--output", "new folder for the tables", required=True))
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Write the warehouse as nine relational tables, and count the facts written and left out."""
+    export_warehouse(Warehouse.open(spark, args.warehouse), args.output)
+    totals = [F.sum(name).alias(name) for name in ("exported_rows", "left_out_rows")]
+    for table in sorted(export_summary(spark, args.output).groupBy("table_name").agg(*totals).collect()):
+        print(json.dumps(table.asDict()))
+
+
 @_command(_WAREHOUSE, _PARQUET_OUTPUT)
 def placeholders(spark: SparkSession, args: Namespace) -> None:
     """List the units without a token, the most widely held first."""
     _deliver(placeholder_usage(Warehouse.open(spark, args.warehouse)).orderBy(F.desc("holders"), "unit"), args.output)
 
 
+@_command(_INPUT, _WAREHOUSE, _PARQUET_OUTPUT)
+def preview_onboarding(spark: SparkSession, args: Namespace) -> None:
+    """Count the facts that onboarding the input folder's tokens would rename and drop, and change nothing."""
+    warehouse, tokens = Warehouse.open(spark, args.warehouse), read_input(spark, args.input, "tokens")
+    _deliver(dimensions.preview_onboarding(warehouse, tokens).orderBy(F.desc("dropped_facts")), args.output)
+
+
 @_command(_INPUT, _WAREHOUSE)
 def onboard(spark: SparkSession, args: Namespace) -> None:
     """Start tracking the input folder's tokens, and unite them with their placeholders."""
@@ -324,11 +346,15 @@ def retired(spark: SparkSession, args: Namespace) -> None:
     _WAREHOUSE,
     _option("--interval", "such as '1 minute'; without it, the job stops when drained"),
     _option("--files-per-batch", "most files in one batch", type=int),
+    _option("--open-days", "for current_tvl, the days to keep in the state; all by default", type=int),
 )
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a streaming job."""
     define, settings = STREAMS[args.job]
-    job = define(Warehouse.create(spark, args.warehouse), *read_inputs(spark, args.input, *settings))
+    options = {} if args.open_days is None else {"open_days": args.open_days}
+    if options and define is not tvl.current_tvl:
+        raise SystemExit("Only current_tvl takes --open-days.")
+    job = define(Warehouse.create(spark, args.warehouse), *read_inputs(spark, args.input, *settings), **options)
     runner.start(job, args.inbox, args.interval, args.files_per_batch).awaitTermination()
 
 
@@ -339,6 +365,12 @@ def catch_up_prices(spark: SparkSession, args: Namespace) -> None:
     prices.catch_up_daily_prices(warehouse, tokens, args.inbox, args.since)
 
 
+@_command(_INBOX, _WAREHOUSE, _option("--since", "oldest day to total anew", type=date.fromisoformat))
+def catch_up_tvl(spark: SparkSession, args: Namespace) -> None:
+    """Apply the readings that came after the current TVL stream had closed their day."""
+    tvl.catch_up_current_tvl(Warehouse.open(spark, args.warehouse), args.inbox, args.since)
+
+
 @_command(_option("patterns", "name patterns", nargs="+"), *_EITHER_SOURCE, _JSON_OUTPUT)
 def tvl_series(spark: SparkSession, args: Namespace) -> None:
     """Write the TVL history of the protocols that match each pattern."""
@@ -407,6 +439,14 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(spark.sql(args.statement), args.output)
 
 
+def _relational_tables(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
+    if bool(args.export) == bool(args.connection):
+        raise SystemExit("Give either --export or --connection.")
+    if args.export:
+        return migration.read_export(spark, args.export)
+    return migration.read_database(spark, json.loads(args.connection.read_text()))
+
+
 def _history_tables(spark: SparkSession, args: Namespace, *names: str) -> list[DataFrame]:
     if bool(args.input) == bool(args.warehouse):
         raise SystemExit("Give either --input or --warehouse.")

@@ -79,7 +79,7 @@ EXPORTED_FACTS = {
     ),
 }
 EXPORTED_TABLES = EXPORTED_DIMENSIONS | EXPORTED_FACTS
-_TICK_COLUMNS = {"coingecko_id": "feed_id", "timestamp": "observed_at"}
+TICK_COLUMNS = {"coingecko_id": "feed_id", "timestamp": "observed_at"}
 
 # Rows without a day are set aside under the epoch's month.
 _NO_TIME = "timestamp_seconds(0)"
@@ -132,13 +132,41 @@ def stored_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def member_names(name: str, members: DataFrame) -> DataFrame:
+    """Each id of an exported dimension that has a usable name, symbol or date, with that. A repeated id is an error."""
+    id_column, natural_key = members.columns[0], EXPORTED_DIMENSIONS[name].target.key[0]
+    if clash := members.dropna(subset=id_column).groupBy(id_column).count().where("count > 1").first():
+        raise ValueError(f"{name} has several rows with the {id_column} {clash[0]}.")
+    return members.select(id_column, natural_key).where(F.length(natural_key) <= MAX_TEXT_LENGTH)
+
+
+def checked_facts(spec: TableSpec, rows: DataFrame, own_ids: Mapping[str, DataFrame]) -> DataFrame:
+    """Exported rows with `observed_at`, their `violations`, and the `own_<id>` that `own_ids` has for each id."""
+    references = {column: f"own_{column}" for column in own_ids if column in rows.columns}
+    resolved = rows
+    for column in references:
+        resolved = resolved.join(own_ids[column], column, "left")
+    if spec is schema.RAW_PRICES:
+        time = F.col("timestamp")
+        resolved = resolved.withColumn("own_time_id", time_id(utc_day(time)))
+    else:
+        time = midnight(day_of("own_time_id"))
+    required = tuple(column for column in rows.columns if column not in spec.optional)
+    return with_violations(resolved.withColumn("observed_at", time), Constraints(required, references=references))
+
+
+def as_stored(checked: DataFrame, row_id: str) -> DataFrame:
+    """`checked_facts` with this warehouse's ids and column names."""
+    sources = {"seq": row_id} | {name.removeprefix("own_"): name for name in checked.columns if name.startswith("own_")}
+    sources |= {own: exported for exported, own in TICK_COLUMNS.items() if exported in checked.columns}
+    return checked.withColumns({own: F.col(other) for own, other in sources.items()})
+
+
 def _migrate_dimension(warehouse: Warehouse, name: str, members: DataFrame) -> DataFrame:
     """Store the unseen members. Returns each exported id, and beside it as `own_<id>` the one that it has here."""
     spec = EXPORTED_DIMENSIONS[name].target
     id_column, natural_key = members.columns[0], spec.key[0]
-    if clash := members.dropna(subset=id_column).groupBy(id_column).count().where("count > 1").first():
-        raise ValueError(f"{name} has several rows with the {id_column} {clash[0]}.")
-
+    named = member_names(name, members)
     checked = with_violations(members, Constraints(required=(id_column, natural_key)))
     if not rejected(checked).isEmpty():
         quarantine(warehouse, f"migration of {name}", rejected(checked), F.expr(_NO_TIME))
@@ -152,35 +180,20 @@ def _migrate_dimension(warehouse: Warehouse, name: str, members: DataFrame) -> D
     else:
         add_members(warehouse, spec, usable)
 
-    named = members.select(id_column, natural_key).where(F.length(natural_key) <= MAX_TEXT_LENGTH)
     stored = warehouse.read(spec).selectExpr(natural_key, f"{id_column} AS own_{id_column}")
     return lookup(named.join(stored, natural_key).drop(natural_key))
 
 
 def _migrate_facts(warehouse: Warehouse, name: str, rows: DataFrame, own_ids: Mapping[str, DataFrame]) -> LoadReport:
     spec, job = EXPORTED_FACTS[name].target, f"migration of {name}"
-    references = {column: f"own_{column}" for column in own_ids if column in rows.columns}
-    resolved = rows
-    for column in references:
-        resolved = resolved.join(own_ids[column], column, "left")
-    if spec is schema.RAW_PRICES:
-        time = F.col("timestamp")
-        resolved = resolved.withColumn("own_time_id", time_id(utc_day(time)))
-    else:
-        time = midnight(day_of("own_time_id"))
-    required = tuple(column for column in rows.columns if column not in spec.optional)
-    checked = with_violations(resolved, Constraints(required, references=references))
-
+    checked = checked_facts(spec, rows, own_ids)
     days = dict(checked.groupBy(F.expr("if(size(violations) = 0, own_time_id, NULL)")).count().collect())
     if set_aside := days.pop(None, 0):
-        faulty = rejected(checked).withColumn("observed_at", F.coalesce(time, F.expr(_NO_TIME)))
+        faulty = rejected(checked).withColumn("observed_at", F.coalesce("observed_at", F.expr(_NO_TIME)))
         quarantine(warehouse, job, faulty.select(*rows.columns, "observed_at", "violations"))
 
-    sources = {"seq": rows.columns[0], "time_id": "own_time_id", **references}
-    sources |= {own: exported for exported, own in _TICK_COLUMNS.items() if exported in rows.columns}
-    facts = accepted(checked).withColumns({"observed_at": time} | {own: F.col(other) for own, other in sources.items()})
     extent = Extent(sum(days.values()), sorted(days))
     if extent.rows:
         add_days(warehouse, extent.periods)
-        insert_missing(warehouse.table(spec), facts, extent)
+        insert_missing(warehouse.table(spec), as_stored(accepted(checked), rows.columns[0]), extent)
     return LoadReport(job, spec.name, extent.rows, set_aside, len(days))

@@ -1,4 +1,4 @@
-"""The decoded content of the landed responses, as ready-made queries over an input folder."""
+"""The decoded content of the landed responses, and the relational export, as ready-made queries over an input folder."""
 
 from __future__ import annotations
 
@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.functions.names import name_hex, policy_id, unit_kind
-from tidebook.session import staged
+from tidebook.session import scratch_path, staged
 from tidebook.sources import responses
+from tidebook.sources.export import export_summary, export_warehouse
 from tidebook.sources.inputs import read_input, read_inputs
 from tidebook.sources.tokens import identify_units, per_token
+from tidebook.warehouse import Warehouse
+from tidebook.warehouse.history import import_folder
 
 
 def asset_holder_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -64,5 +67,13 @@ def asset_identity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return identify_units(*read_inputs(spark, sf_dir, "address_holdings", "tokens"))
 
 
+def warehouse_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the history, export it as relational tables, and sum up per table and day what the files hold."""
+    warehouse, folder = Warehouse.scratch(spark), scratch_path(spark, "export")
+    import_folder(warehouse, sf_dir)
+    export_warehouse(warehouse, folder)
+    return export_summary(spark, folder)
+
+
 def _requests(spark: SparkSession, input_dir: str, source: responses.Source) -> DataFrame:
     return responses.decode_requests(read_input(spark, input_dir, "api_responses"), source)

@@ -125,3 +125,33 @@ SELECT unit,
     CASE WHEN kind = 'native' THEN 'ADA' ELSE coalesce(t.asset_symbol, unit) END AS asset_symbol
 FROM (SELECT DISTINCT unit FROM address_holdings) LEFT JOIN unit_tokens t USING (unit)
 """
+
+WAREHOUSE_EXPORT = """
+WITH snapshots AS (
+    SELECT 'fact_tvl' AS table_name, snapshot_id, protocol_id, asset_id, snapshot_date, address, tvl_usd AS value,
+        data_source, observed_at
+    FROM tvl_snapshots
+    UNION ALL SELECT 'fact_wallet', *, NULL FROM wallet_snapshots
+),
+checked AS (
+    SELECT *, greatest(length(address), length(data_source), 0) <= 255
+        AND protocol_id IN (SELECT protocol_id FROM protocols
+                            WHERE greatest(length(protocol_name), length(protocol_segment), length(chain_name)) <= 255)
+        AND (asset_id IS NULL OR asset_id IN (
+            SELECT asset_id FROM tokens
+            WHERE greatest(length(asset_symbol), length(asset_name), length(unit) - 56) <= 255)) AS is_usable
+    FROM snapshots
+),
+facts AS (
+    SELECT table_name, snapshot_date, value, is_usable AND 1 = row_number() OVER (
+        PARTITION BY table_name, protocol_id, asset_id, snapshot_date, address, is_usable
+        ORDER BY observed_at, snapshot_id) AS is_kept
+    FROM checked
+    UNION ALL SELECT 'raw_prices', observed_at::DATE, price_usd, length(feed_id) <= 255 FROM price_ticks
+)
+SELECT table_name, snapshot_date, count(*) FILTER (is_kept) AS exported_rows, min(id) FILTER (is_kept) AS first_id,
+    max(id) FILTER (is_kept) AS last_id, sum(value) FILTER (is_kept) AS value_total,
+    count(*) FILTER (NOT is_kept) AS left_out_rows
+FROM (SELECT *, row_number() OVER (PARTITION BY table_name, is_kept ORDER BY snapshot_date) AS id FROM facts)
+GROUP BY ALL
+"""

@@ -38,6 +38,14 @@ def stream_current_tvl(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.read(tvl.CURRENT_TVL).drop("batch_id", "month_id")
 
 
+def stream_open_day_tvl(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same totals from a stream that keeps only two days of positions, and a catch-up on the closed days."""
+    warehouse, observations = Warehouse.scratch(spark), read_input(spark, sf_dir, "tvl_observations")
+    inbox = replay(tvl.current_tvl(warehouse, _state_partitions(observations), open_days=2), observations)
+    tvl.catch_up_current_tvl(warehouse, inbox)
+    return warehouse.read(tvl.CURRENT_TVL).drop("batch_id", "month_id")
+
+
 def stream_daily_price(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each token's latest price per day, after the stream and a catch-up on very late ticks."""
     warehouse, tokens = Warehouse.scratch(spark), read_input(spark, sf_dir, "tokens")

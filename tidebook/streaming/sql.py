@@ -28,6 +28,8 @@ FROM (
 ) GROUP BY ALL
 """
 
+STREAM_OPEN_DAY_TVL = STREAM_CURRENT_TVL
+
 STREAM_DAILY_PRICE = """
 SELECT asset_symbol, observed_at::DATE AS price_date, price_usd, observed_at
 FROM price_ticks JOIN tokens USING (feed_id)

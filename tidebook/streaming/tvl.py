@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from datetime import date, timedelta
 from functools import partial
 
 import pandas as pd
@@ -12,14 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidebook.functions.amounts import DOLLARS, exact_difference
-from tidebook.functions.dates import day_of, month_id, time_id, utc_day
+from tidebook.functions.dates import DAY_SECONDS, day_of, midnight, month_id, time_id, utc_day
 from tidebook.functions.names import OVERALL_ADDRESS
-from tidebook.operators.keyed import union_all
+from tidebook.operators.keyed import last_per_key, union_all
 from tidebook.plans.observations import merge_observations
 from tidebook.session import ship_by_value, staged_with
+from tidebook.sources.inputs import INPUT_SCHEMAS
 from tidebook.streaming.runner import StreamJob
 from tidebook.warehouse import Warehouse
 from tidebook.warehouse.schema import BY_MONTH, TableSpec
+from tidebook.warehouse.writes import replace_keys
 
 ship_by_value(__name__)
 
@@ -44,6 +47,9 @@ CURRENT_TVL = TableSpec(
     partition_by=BY_MONTH,
 )
 
+# One row: the newest day whose totals the stream will not change again.
+LAST_CLOSED_DAY = TableSpec("current_tvl_closed", {"snapshot_date": "date"}, key=("snapshot_date",))
+
 
 def snapshot_ingest(warehouse: Warehouse) -> StreamJob:
     """Store the first observation to arrive for each key and day in the TVL table."""
@@ -51,45 +57,74 @@ def snapshot_ingest(warehouse: Warehouse) -> StreamJob:
     return StreamJob("snapshot_ingest", "tvl_observations", warehouse, lambda rows: rows, store)
 
 
-def current_tvl(warehouse: Warehouse, state_partitions: int | None = None) -> StreamJob:
+def current_tvl(warehouse: Warehouse, state_partitions: int | None = None, open_days: int | None = None) -> StreamJob:
     """Keep each protocol's total of the day at the sum of its positions' latest readings.
 
     The positions live in the state store, which gives the old and the new value of those that a batch changes.
     Their difference is added to the stored totals, so a batch of any size reads no stored position. Readings
-    count however late they are, so no state expires.
+    count however late they are, so by default no state expires.
+
+    With `open_days`, the state holds only that many days, counted back from the newest reading's. Earlier days are
+    closed: their positions leave the state, and their late readings stay in the inbox for `catch_up_current_tvl`.
+    Whether days close at all is fixed when the job first runs.
     """
+    if open_days is None and warehouse.table(LAST_CLOSED_DAY).version().folders:
+        raise ValueError("This stream has closed days, so it needs a number of open days.")
+    if open_days is not None and open_days < 1:
+        raise ValueError("At least one day must stay open.")
     return StreamJob(
         "current_tvl",
         "tvl_observations",
         warehouse,
-        _position_changes,
-        partial(_add_changes, warehouse),
+        partial(_position_changes, open_days=open_days),
+        partial(_add_changes, warehouse, open_days=open_days),
         output_mode="update",
         state_partitions=state_partitions,
         numbered_batches=True,
     )
 
 
-def _position_changes(observations: DataFrame) -> DataFrame:
-    """One row for each position and day whose latest reading changes: its `value`, and the one that it `replaced`."""
-    readings = (
-        observations.dropna(subset=["protocol_name", "tvl_usd"])
-        .where(F.col("address") != OVERALL_ADDRESS)
-        .withColumns(
-            {
-                "time_id": time_id(utc_day("observed_at")),
-                "observed_micros": F.unix_micros("observed_at"),
-                "value": F.col("tvl_usd").cast("string"),
-            }
-        )
-        .select(*_POSITION_DAY, *_READING)
+def catch_up_current_tvl(warehouse: Warehouse, inbox: str, since: date | None = None) -> None:
+    """Total the closed days anew, from `since` on. The inbox must still hold all their readings.
+
+    The stream changes only open days and this only closed ones, so no reading counts twice, in whatever order
+    the two run. A month in which no total changes is not rewritten.
+    """
+    if (last := _last_closed_day(warehouse)) is None:
+        return
+    table = warehouse.table(CURRENT_TVL)
+    seen, stored, key = table.version(), table.read(), list(CURRENT_TVL.key)
+    observations = warehouse.spark.read.schema(INPUT_SCHEMAS["tvl_observations"]).parquet(inbox)
+    closed = observations.where(F.col("observed_at") < midnight(F.date_add(F.lit(last), 1)))
+    if since is not None:
+        closed = closed.where(F.col("observed_at") >= midnight(F.lit(since)))
+    totals = (
+        last_per_key(_position_readings(closed), _POSITION_DAY, ["observed_at", "observation_id"])
+        .groupBy("protocol_name", day_of().alias("snapshot_date"))
+        .agg(*map(F.expr, ["sum(tvl_usd) AS tvl_usd", "count(*) AS positions", "max(observed_at) AS updated_at"]))
     )
+    # A total keeps its batch id, by which the stream knows a batch that comes again after a stop.
+    changed = totals.join(stored, totals.columns, "left_anti").join(stored.select(*key, "batch_id"), key, "left")
+    replace_keys(table, changed.fillna({"batch_id": -1}).withColumn("month_id", month_id("snapshot_date")), seen)
+
+
+def _position_readings(observations: DataFrame) -> DataFrame:
+    readings = observations.dropna(subset=["protocol_name", "tvl_usd"]).where(F.col("address") != OVERALL_ADDRESS)
+    return readings.withColumn("time_id", time_id(utc_day("observed_at")))
+
+
+def _position_changes(observations: DataFrame, open_days: int | None) -> DataFrame:
+    """One row for each position and day whose latest reading changes: its `value`, and the one that it `replaced`."""
+    as_state = {"observed_micros": F.unix_micros("observed_at"), "value": F.col("tvl_usd").cast("string")}
+    readings = _position_readings(observations).withColumns(as_state).select(*_POSITION_DAY, *_READING)
+    thinned, timeout = readings.mapInArrow(_latest_in_each_batch, readings.schema), GroupStateTimeout.NoTimeout
+    if open_days:
+        # All readings of a day have one event time, so the watermark closes a day whole.
+        thinned = thinned.withColumn("day_start", midnight(day_of())).withWatermark("day_start", f"{open_days} days")
+        timeout = GroupStateTimeout.EventTimeTimeout
+    keep = _keep_latest_while_open if open_days else _keep_latest
     change, state = (", ".join(map(" ".join, columns.items())) for columns in (_CHANGE, _READING))
-    return (
-        readings.mapInArrow(_latest_in_each_batch, readings.schema)
-        .groupBy(*_POSITION_DAY)
-        .applyInPandasWithState(_keep_latest, change, state, "update", GroupStateTimeout.NoTimeout)
-    )
+    return thinned.groupBy(*_POSITION_DAY).applyInPandasWithState(keep, change, state, "update", timeout)
 
 
 def _latest_in_each_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +144,19 @@ def _keep_latest(position: tuple, readings: Iterable[pd.DataFrame], state: Group
         yield pd.DataFrame([[*position[:2], *latest, standing and standing[-1]]], columns=list(_CHANGE), dtype=object)
 
 
-def _add_changes(warehouse: Warehouse, changes: DataFrame) -> None:
+def _keep_latest_while_open(
+    position: tuple, readings: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Spark drops late rows by the previous batch's watermark, so a day that has just closed is refused here."""
+    day_start = (date.fromisoformat(f"{position[1]:08}") - date(1970, 1, 1)).days * DAY_SECONDS * 1000
+    if day_start <= state.getCurrentWatermarkMs():
+        state.remove()
+        return
+    yield from _keep_latest(position, readings, state)
+    state.setTimeoutTimestamp(day_start - 1)
+
+
+def _add_changes(warehouse: Warehouse, changes: DataFrame, open_days: int | None) -> None:
     """Add a batch's differences to the totals, unless it got that far before a stop."""
     table = warehouse.table(CURRENT_TVL)
     seen, key = table.version(), list(CURRENT_TVL.key)
@@ -122,6 +169,7 @@ def _add_changes(warehouse: Warehouse, changes: DataFrame) -> None:
         ),
         months=F.collect_set(month_id("snapshot_date")),
         batch_id=F.max("batch_id"),
+        newest=F.max(F.col("snapshot_date").cast("string")),
     )
     stored = table.read(found.months)
     included = stored.agg(F.max("batch_id")).first()[0]
@@ -132,3 +180,15 @@ def _add_changes(warehouse: Warehouse, changes: DataFrame) -> None:
         latest = [F.max(name).alias(name) for name in ("updated_at", "batch_id")]
         totals = union_all(stored, differences).groupBy(*key).agg(*sums, *latest)
         table.overwrite(totals.withColumn("month_id", month_id("snapshot_date")), found.months, seen)
+    if open_days and found.newest:
+        _close_through(warehouse, date.fromisoformat(found.newest) - timedelta(days=open_days))
+
+
+def _last_closed_day(warehouse: Warehouse) -> date | None:
+    row = warehouse.read(LAST_CLOSED_DAY).first()
+    return row and row.snapshot_date
+
+
+def _close_through(warehouse: Warehouse, day: date) -> None:
+    if day > (_last_closed_day(warehouse) or date.min):
+        warehouse.table(LAST_CLOSED_DAY).overwrite(warehouse.spark.range(1).select(F.lit(day).alias("snapshot_date")))
