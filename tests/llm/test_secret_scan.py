@@ -97,6 +97,19 @@ def test_held_out_random_strings_are_found(spark, model, alphabet, length):
     assert flagged_share(spark, model, ["".join(random.choices(alphabet, k=length)) for _ in range(500)]) > 0.95
 
 
+def test_keys_are_found_amid_the_ordinary_words_of_a_path_or_name(spark, model):
+    random, before, between = Random(5), "😀 services/notifications/incoming/deployment/", "/status_messages_for_"
+    keys = ["".join(random.choices(string.ascii_letters + string.digits, k=24)) for _ in range(200)]
+    texts = [f"{before}{key}{between}{key[::-1]}{'-internal-service-account-settings' * 4}" for key in keys]
+    scored = frame(spark, "text string", [(text[2:],) for text in texts]).select(model.score(F.col("text")))
+    assert max(rows_of(scored)) < (0,)
+
+    first, second = len(before), len(before) + 24 + len(between)
+    found = rows_of(span_digests(find_secrets(documents(spark, enumerate(texts)), model)), "spans")
+    assert found.count((f"random:{first}:{first + 24},random:{second}:{second + 24}",)) > 0.95 * len(texts)
+    assert flagged_share(spark, model, [mark.join(IDENTIFIERS) for mark in "/_-"]) == 0
+
+
 def test_held_out_identifiers_and_clean_documents_are_left_alone(spark, model, large_sample_dir):
     assert flagged_share(spark, model, IDENTIFIERS) == 0
     found = span_digests(find_secrets(read_corpus_table(spark, large_sample_dir, "documents"), model))

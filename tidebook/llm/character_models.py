@@ -32,7 +32,12 @@ class RandomnessModel(NamedTuple):
     def score(self, text: Column) -> Column:
         """The log-likelihood ratio of a whole string. Above 0, it is more like a random one."""
         table = F.split(F.lit(",".join(map(repr, self.log_ratios))), ",").cast("array<double>")
-        return F.aggregate(_transitions(text), F.lit(0.0), lambda total, pair: total + table[pair])
+
+        def summed(ratios: Column) -> Column:
+            return F.aggregate(_transitions(text), F.lit(0.0), lambda total, pair: total + ratios[pair])
+
+        # Spark evaluates in-memory rows before it folds constants, and would then parse the table for each character.
+        return F.transform(F.array(table), summed)[0]
 
 
 def train_randomness_model(samples: DataFrame, smoothing: float = 0.2) -> RandomnessModel:
