@@ -139,6 +139,17 @@ def test_conversations_that_fit_a_task_are_shuffled_once_and_survive_its_loss(sp
     assert rows_of(repair.digests) == rows_of(transcript_digests(repair.turns))
 
 
+def test_a_conversation_spread_over_tasks_survives_lost_shuffles(spark):
+    rows = [(n % 2, n // 2, ("user", "assistant")[n // 2 % 2], f"Turn {n % 90}{'.' * (n % 7)}") for n in range(120)]
+    expected = plain_repairs(rows)
+    with losing_shuffle_output(spark) as lost:
+        repair = repair_conversations(table(spark, rows), task_bytes=0)
+        report, turns = rows_of(repair.report), rows_of(repair.turns, "conv_id", "turn", "role", "text")
+    assert lost
+    assert report == [(conv_id, *own) for conv_id, (own, _) in expected.items()]
+    assert turns == [(conv_id, n, *turn) for conv_id, (_, own) in expected.items() for n, turn in enumerate(own)]
+
+
 def test_more_gaps_than_a_long_holds_are_null(spark):
     rows = [(1, -(2**63), "user", "First."), (1, 2**63 - 1, "assistant", "Last.")]
     assert rows_of(repair_conversations(table(spark, rows)).report, "gaps", "audit") == [(None, "KK")]

@@ -1,4 +1,4 @@
-"""The decoded content of the landed responses, and the relational export, as ready-made queries over an input folder."""
+"""The decoded responses and the relational export, as ready-made queries over an input folder."""
 
 from __future__ import annotations
 
