@@ -45,7 +45,7 @@ def model(sample_docs):
 
 def plain_digest(doc_id, text):
     spans = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end()}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -75,12 +75,19 @@ def test_the_models_add_a_key_that_no_rule_knows_and_repeat_none(spark, model):
     key, digest = "q7ZxT2vLw9KpB4mYc8RjN3dH", hashlib.sha1(b"made up").hexdigest()
     texts = [f"😀 use {key} or token={key}", f'secret = "{digest}"', "password: correcthorse"]
     assert rows_of(span_digests(find_secrets(documents(spark, enumerate(texts)), model)), "doc_id", "spans") == [
-        (0, "random:6:30,assign:40:64"),
-        (1, "assign:10:50,hex:10:50"),
-        (2, "assign:10:22"),
+        (0, "random:6:30,assign:34:64"),
+        (1, "assign:0:50,hex:10:50"),
+        (2, "assign:0:22"),
     ]
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_is_measured(spark, model):
+    texts = ["😀 my Api_Key': 'abcdefgh'", "password = abcdefg", "token=abcdefgh"]
+    found = find_secrets(documents(spark, enumerate(texts)), model)
+    assert rows_of(span_digests(found), "doc_id", "spans") == [(0, "assign:5:24"), (1, ""), (2, "assign:0:14")]
+    assert len(set(rows_of(found.selectExpr("explode(spans.log_ratio)")))) == 1
+
+
 @pytest.mark.parametrize(
     ("alphabet", "length"),
     [
