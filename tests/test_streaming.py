@@ -108,6 +108,17 @@ def test_the_state_holds_only_the_positions_of_open_days(spark, warehouse, inbox
     assert rows_of(warehouse.read(tvl.CURRENT_TVL), "tvl_usd") == [(5,)] * 20
 
 
+def test_many_positions_open_and_close_with_few_updates_of_the_state(spark, warehouse, inbox):
+    rows = [observation(n, f"addr{n // 2}", 1, ("2025-07-01", RUN)[n % 2]) for n in range(4_000)]
+    frame(spark, "tvl_observations", rows).write.parquet(inbox)
+    query = runner.start(tvl.current_tvl(warehouse, state_partitions=2, open_days=2), inbox)
+    query.awaitTermination()
+    states = [progress["stateOperators"][0] for progress in query.recentProgress]
+    assert sum(state["numRowsUpdated"] for state in states) <= 2 * 256
+    assert 0 < sum(state["numRowsRemoved"] for state in states) <= 256
+    assert rows_of(warehouse.read(tvl.CURRENT_TVL), "tvl_usd", "positions") == [(2_000, 2_000)] * 2
+
+
 def test_ticks_too_late_for_the_stream_are_caught_up(warehouse, deliver, tokens, inbox):
     job = prices.daily_price(warehouse, tokens)
 

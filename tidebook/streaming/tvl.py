@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date, timedelta
 from functools import partial
 
@@ -27,6 +27,11 @@ from tidebook.warehouse.writes import replace_keys
 ship_by_value(__name__)
 
 _POSITION_DAY = ["protocol_name", "time_id", "asset_symbol", "address"]
+# A day's positions share this many entries of the state store, as each entry costs a call of the state function.
+# Checkpoints rest on the number.
+_BUCKETS_PER_DAY = 256
+_BUCKET = ["time_id", "bucket"]
+_POSITION = {"protocol_name": "string", "holding": "string"}
 # A position's state is its latest reading. The value travels as text, which keeps all its digits.
 _READING = {"observed_micros": "bigint", "observation_id": "bigint", "value": "string"}
 _CHANGE = {"protocol_name": "string", "time_id": "int", **_READING, "replaced": "string"}
@@ -60,9 +65,9 @@ def snapshot_ingest(warehouse: Warehouse) -> StreamJob:
 def current_tvl(warehouse: Warehouse, state_partitions: int | None = None, open_days: int | None = None) -> StreamJob:
     """Keep each protocol's total of the day at the sum of its positions' latest readings.
 
-    The positions live in the state store, which gives the old and the new value of those that a batch changes.
-    Their difference is added to the stored totals, so a batch of any size reads no stored position. Readings
-    count however late they are, so by default no state expires.
+    The positions live in the state store, in hash buckets per day. It gives the old and the new value of those that
+    a batch changes. Their difference is added to the stored totals, so a batch of any size reads no table of
+    positions. Readings count however late they are, so by default no state expires.
 
     With `open_days`, the state holds only that many days, counted back from the newest reading's. Earlier days are
     closed: their positions leave the state, and their late readings stay in the inbox for `catch_up_current_tvl`.
@@ -115,44 +120,65 @@ def _position_readings(observations: DataFrame) -> DataFrame:
 
 def _position_changes(observations: DataFrame, open_days: int | None) -> DataFrame:
     """One row for each position and day whose latest reading changes: its `value`, and the one that it `replaced`."""
-    as_state = {"observed_micros": F.unix_micros("observed_at"), "value": F.col("tvl_usd").cast("string")}
-    readings = _position_readings(observations).withColumns(as_state).select(*_POSITION_DAY, *_READING)
+    as_state = {
+        "bucket": F.pmod(F.hash("protocol_name", "asset_symbol", "address"), F.lit(_BUCKETS_PER_DAY)),
+        "holding": F.to_json(F.array("asset_symbol", "address")),
+        "observed_micros": F.unix_micros("observed_at"),
+        "value": F.col("tvl_usd").cast("string"),
+    }
+    readings = _position_readings(observations).withColumns(as_state).select(*_BUCKET, *_POSITION, *_READING)
     thinned, timeout = readings.mapInArrow(_latest_in_each_batch, readings.schema), GroupStateTimeout.NoTimeout
     if open_days:
         # All readings of a day have one event time, so the watermark closes a day whole.
         thinned = thinned.withColumn("day_start", midnight(day_of())).withWatermark("day_start", f"{open_days} days")
         timeout = GroupStateTimeout.EventTimeTimeout
     keep = _keep_latest_while_open if open_days else _keep_latest
-    change, state = (", ".join(map(" ".join, columns.items())) for columns in (_CHANGE, _READING))
-    return thinned.groupBy(*_POSITION_DAY).applyInPandasWithState(keep, change, state, "update", timeout)
+    change = ", ".join(f"{name} {kind}" for name, kind in _CHANGE.items())
+    state = ", ".join(f"{name} array<{kind}>" for name, kind in (_POSITION | _READING).items())
+    return thinned.groupBy(*_BUCKET).applyInPandasWithState(keep, change, state, "update", timeout)
 
 
 def _latest_in_each_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A stream cannot aggregate ahead of its keyed state, so this thins out a busy position before the shuffle."""
     for batch in batches:
         ordered = pa.table(batch).sort_by([(name, "ascending") for name in _READING])
-        latest = ordered.group_by(_POSITION_DAY, use_threads=False).aggregate([(name, "last") for name in _READING])
+        positions = ordered.group_by([*_BUCKET, *_POSITION], use_threads=False)
+        latest = positions.aggregate([(name, "last") for name in _READING])
         named = latest.rename_columns({f"{name}_last": name for name in _READING})
         yield from named.select(batch.schema.names).to_batches()
 
 
-def _keep_latest(position: tuple, readings: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    latest = max(max(zip(*(part[name].tolist() for name in _READING))) for part in readings)
-    standing = state.getOption
-    if standing is None or latest[:2] > standing[:2]:
-        state.update(latest)
-        yield pd.DataFrame([[*position[:2], *latest, standing and standing[-1]]], columns=list(_CHANGE), dtype=object)
+def _keep_latest(bucket: tuple, readings: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Update one bucket, whose state has an array for each column of its positions and their latest readings."""
+    arrived = {}
+    for part in readings:
+        for position, reading in _by_position([part[name].tolist() for name in _POSITION | _READING]):
+            arrived[position] = max(reading, arrived.get(position, reading))
+
+    held, changes = dict(_by_position(state.getOption or ())), []
+    for position, latest in arrived.items():
+        standing = held.get(position)
+        if standing is None or latest[:2] > standing[:2]:
+            held[position] = latest
+            changes.append((position[0], bucket[0], *latest, standing and standing[-1]))
+    if changes:
+        state.update((*zip(*held), *zip(*held.values())))
+        yield pd.DataFrame(changes, columns=list(_CHANGE), dtype=object)
+
+
+def _by_position(columns: Sequence[Sequence]) -> Iterator[tuple[tuple, tuple]]:
+    return zip(zip(*columns[: len(_POSITION)]), zip(*columns[len(_POSITION) :]))
 
 
 def _keep_latest_while_open(
-    position: tuple, readings: Iterable[pd.DataFrame], state: GroupState
+    bucket: tuple, readings: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """Spark drops late rows by the previous batch's watermark, so a day that has just closed is refused here."""
-    day_start = (date.fromisoformat(f"{position[1]:08}") - date(1970, 1, 1)).days * DAY_SECONDS * 1000
+    day_start = (date.fromisoformat(f"{bucket[0]:08}") - date(1970, 1, 1)).days * DAY_SECONDS * 1000
     if day_start <= state.getCurrentWatermarkMs():
         state.remove()
         return
-    yield from _keep_latest(position, readings, state)
+    yield from _keep_latest(bucket, readings, state)
     state.setTimeoutTimestamp(day_start - 1)
 
 
