@@ -31,6 +31,7 @@ from tidebook.sources.inputs import read_inputs
 from tidebook.sources.responses import HOLDERS, UTXOS
 from tidebook.warehouse import Warehouse, schema
 from tidebook.warehouse.dimensions import seed_dimensions
+from tidebook.warehouse.facts import KEY_GROUP
 from tidebook.warehouse.history import import_snapshots, import_ticks, named_facts
 
 _POSITION_COLUMNS = ("address", "unit", "tvl_usd", "priced")
@@ -219,7 +220,7 @@ def holder_utxo_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every single amount that backs a debt position, to trace a stored value to its outputs."""
     inputs = LoadInputs.from_folder(spark, sf_dir)
     inputs.prepare(HOLDERS, UTXOS)
-    amounts = amounts_held(tvl.marker_holders(inputs, tvl.CDP), inputs.requests(UTXOS))
+    amounts = amounts_held(tvl.marker_holders(inputs, tvl.CDP).distinct(), inputs.requests(UTXOS))
     return without_debt(amounts).drop("response_id", "marker_unit")
 
 
@@ -236,7 +237,7 @@ def protocol_tvl_fallback(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def tvl_feed_union(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All four TVL feeds as one table, with every run of a day rather than only the first."""
-    return tvl.unite_feeds(LoadInputs.from_folder(spark, sf_dir)).drop("seq")
+    return tvl.unite_feeds(LoadInputs.from_folder(spark, sf_dir)).drop("seq", KEY_GROUP)
 
 
 def top_wallets(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.amounts import DOLLARS
 from tidebook.functions.names import OVERALL_ADDRESS
-from tidebook.operators.keyed import settings_array, union_all
+from tidebook.operators.keyed import lookup, settings_array, union_all
 from tidebook.plans import labels
 from tidebook.plans.inputs import LoadInputs
 from tidebook.plans.valuation import (
     Combine,
     Unpriced,
-    amounts_held,
     combine_amounts,
+    grouped_amounts,
     native_quotes,
     value_positions,
+    weekly_group,
+    with_run_quotes,
     without_debt,
 )
 from tidebook.session import side_by_side, staged
@@ -38,7 +40,7 @@ from tidebook.sources.responses import (
 )
 from tidebook.warehouse import Warehouse
 from tidebook.warehouse.dimensions import stored_protocols
-from tidebook.warehouse.facts import LoadReport, insert_facts
+from tidebook.warehouse.facts import KEY_GROUP, LoadReport, insert_facts
 from tidebook.warehouse.history import select_facts
 from tidebook.warehouse.retention import expire_protocol_rows
 from tidebook.warehouse.schema import FACT_TVL
@@ -55,9 +57,9 @@ def protocols_in(inputs: LoadInputs, segment: str) -> DataFrame:
 
 
 def marker_holders(inputs: LoadInputs, segment: str) -> DataFrame:
-    """Per protocol of a segment and run, the distinct addresses that hold its marker token."""
+    """Per protocol of a segment and run, the addresses that hold its marker token. They may repeat."""
     listed = inputs.listings.selectExpr("unit AS marker_unit", "fetched_at", "address")
-    return listed.join(protocols_in(inputs, segment), "marker_unit").distinct()
+    return listed.join(protocols_in(inputs, segment), "marker_unit")
 
 
 def possible_holders(inputs: LoadInputs, segment: str) -> DataFrame:
@@ -68,9 +70,23 @@ def possible_holders(inputs: LoadInputs, segment: str) -> DataFrame:
 
 
 def listed_pools(inputs: LoadInputs) -> DataFrame:
-    """Per exchange and run, the distinct addresses of the pools that it lists."""
+    """Per exchange and run, the addresses of the pools that it lists. They may repeat."""
     pools = pool_addresses(inputs.requests(POOLS)).drop("position")
-    return pools.join(protocols_in(inputs, DEX), "protocol_name", "left_semi").distinct()
+    return pools.join(protocols_in(inputs, DEX), "protocol_name", "left_semi")
+
+
+def stored_pools(warehouse: Warehouse, inputs: LoadInputs) -> DataFrame:
+    """Per exchange, every address that the warehouse has for it, in the runs that fetched it without a pool list.
+
+    That is a run whose request for the list failed or was never made. An empty list is an answer.
+    """
+    exchanges = protocols_in(inputs, DEX).select("protocol_name")
+    stored = select_facts(warehouse, FACT_TVL, protocols=exchanges).where(F.col("address") != OVERALL_ADDRESS)
+    known = staged(stored.select("protocol_id", "address").distinct().join(stored_protocols(warehouse), "protocol_id"))
+    fetched = answered(inputs.requests(UTXOS)).selectExpr("request_key AS address", "fetched_at")
+    discovered = answered(inputs.requests(POOLS)).selectExpr("request_key AS protocol_name", "fetched_at")
+    pools = fetched.join(known.select("protocol_name", "address"), "address")
+    return pools.join(lookup(discovered), ["protocol_name", "fetched_at"], "left_anti")
 
 
 def cdp_tvl(
@@ -80,34 +96,17 @@ def cdp_tvl(
 
     Only the native coin is priced, unless `price_tokens` asks for every quoted unit.
     """
-    amounts = amounts_held(marker_holders(inputs, CDP), inputs.requests(UTXOS))
-    positions = combine_amounts(without_debt(amounts), combine)
-    quotes = inputs.unit_quotes if price_tokens else native_quotes(inputs.unit_quotes)
-    return _on_chain(value_positions(positions, quotes, unpriced))
+    return _on_chain_tvl(inputs, [CDP_FEED], combine, unpriced, price_tokens).drop(KEY_GROUP)
 
 
 def dex_pool_tvl(inputs: LoadInputs, unpriced: Unpriced = "face") -> DataFrame:
     """The holdings of every pool that an exchange lists, per run."""
-    return _pool_tvl(inputs, listed_pools(inputs), unpriced)
-
-
-def stored_pool_tvl(warehouse: Warehouse, inputs: LoadInputs) -> DataFrame:
-    """The holdings of every address that the warehouse has for an exchange, in the runs without its pool list.
-
-    That is a run whose request for the list failed or was never made. An empty list is an answer.
-    """
-    exchanges = protocols_in(inputs, DEX).select("protocol_name")
-    stored = select_facts(warehouse, FACT_TVL, protocols=exchanges).where(F.col("address") != OVERALL_ADDRESS)
-    known = staged(stored.select("protocol_id", "address").distinct().join(stored_protocols(warehouse), "protocol_id"))
-    fetched = answered(inputs.requests(UTXOS)).selectExpr("request_key AS address", "fetched_at").distinct()
-    discovered = answered(inputs.requests(POOLS)).selectExpr("request_key AS protocol_name", "fetched_at")
-    pools = fetched.join(known.select("protocol_name", "address"), "address")
-    return _pool_tvl(inputs, pools.join(discovered, ["protocol_name", "fetched_at"], "left_anti"), "face")
+    return _on_chain_tvl(inputs, [DEX_FEED], unpriced=unpriced).drop(KEY_GROUP)
 
 
 def lending_pool_tvl(inputs: LoadInputs, unpriced: Unpriced = "face") -> DataFrame:
     """The holdings of every address that holds a lender's receipt token, per run."""
-    return _pool_tvl(inputs, marker_holders(inputs, LENDING), unpriced)
+    return _on_chain_tvl(inputs, [LENDING_FEED], unpriced=unpriced).drop(KEY_GROUP)
 
 
 def overall_tvl(inputs: LoadInputs) -> DataFrame:
@@ -134,11 +133,15 @@ def overall_tvl(inputs: LoadInputs) -> DataFrame:
 
 @dataclass(frozen=True)
 class TvlFeed:
-    """A feed's sources, its rows, and the protocols whose old rows it may expire."""
+    """A feed's sources, its rows, and the protocols whose old rows it may expire.
+
+    An on-chain feed has a `segment`, and its rows are the addresses to value per protocol and run.
+    """
 
     sources: tuple[Source, ...]
     rows: Callable[[LoadInputs], DataFrame]
     expires: Callable[[LoadInputs], DataFrame]
+    segment: str | None = None
     # Every address whose holdings the rows rest on; None if that may be any.
     addresses: Callable[[LoadInputs], DataFrame] | None = None
 
@@ -146,17 +149,23 @@ class TvlFeed:
 # A debt protocol without holders points to an outage, so its history is left alone.
 CDP_FEED = TvlFeed(
     (HOLDERS, UTXOS, PRICES),
-    cdp_tvl,
+    partial(marker_holders, segment=CDP),
     expires=partial(marker_holders, segment=CDP),
+    segment=CDP,
     addresses=partial(possible_holders, segment=CDP),
 )
 DEX_FEED = TvlFeed(
-    (POOLS, UTXOS, PRICES), dex_pool_tvl, expires=partial(protocols_in, segment=DEX), addresses=listed_pools
+    (POOLS, UTXOS, PRICES),
+    listed_pools,
+    expires=partial(protocols_in, segment=DEX),
+    segment=DEX,
+    addresses=listed_pools,
 )
 LENDING_FEED = TvlFeed(
     (HOLDERS, UTXOS, PRICES),
-    lending_pool_tvl,
+    partial(marker_holders, segment=LENDING),
     expires=partial(protocols_in, segment=LENDING),
+    segment=LENDING,
     addresses=partial(possible_holders, segment=LENDING),
 )
 OVERALL_FEED = TvlFeed((PROTOCOL_TVL,), overall_tvl, lambda inputs: inputs.protocols)
@@ -165,9 +174,13 @@ ALL_FEEDS = (*ON_CHAIN_FEEDS, OVERALL_FEED)
 
 
 def unite_feeds(inputs: LoadInputs, feeds: Sequence[TvlFeed] = ALL_FEEDS) -> DataFrame:
-    """The rows of several feeds as one table. Protocol-wide totals have no unit."""
+    """The facts of several feeds as one table, with their `KEY_GROUP`. Protocol-wide totals have no unit."""
     inputs.prepare(*_sources_of(feeds))
-    return union_all(*(feed.rows(inputs) for feed in feeds))
+    by_protocol = weekly_group("protocol_name", "observed_at")
+    facts = [feed.rows(inputs).withColumn(KEY_GROUP, by_protocol) for feed in feeds if not feed.segment]
+    if on_chain := [feed for feed in feeds if feed.segment]:
+        facts.insert(0, _on_chain_tvl(inputs, on_chain))
+    return union_all(*facts)
 
 
 def load_tvl(
@@ -200,7 +213,7 @@ def load_stored_pools(
     inputs: LoadInputs, warehouse: Warehouse, as_of: datetime, retention_days: int = 0
 ) -> LoadReport:
     """After the exchange load, fill the gaps that failed or skipped pool discovery has left."""
-    feed = replace(DEX_FEED, rows=partial(stored_pool_tvl, warehouse), addresses=None)
+    feed = replace(DEX_FEED, rows=partial(stored_pools, warehouse), addresses=None)
     return load_tvl(inputs, warehouse, as_of, retention_days, [feed])
 
 
@@ -212,13 +225,29 @@ def _addresses_of(inputs: LoadInputs, finders: Sequence[Callable[[LoadInputs], D
     return union_all(*(find(inputs).select("address") for find in finders))
 
 
-def _pool_tvl(inputs: LoadInputs, pools: DataFrame, unpriced: Unpriced) -> DataFrame:
-    positions = combine_amounts(amounts_held(pools, inputs.requests(UTXOS)))
-    return _on_chain(value_positions(positions, inputs.unit_quotes, unpriced))
-
-
-def _on_chain(positions: DataFrame) -> DataFrame:
-    return _as_facts(positions.withColumn("data_source", F.lit(labels.ON_CHAIN)), "unit", "priced")
+def _on_chain_tvl(
+    inputs: LoadInputs,
+    feeds: Sequence[TvlFeed],
+    combine: Combine = "sum",
+    unpriced: Unpriced = "face",
+    price_tokens: bool = False,
+) -> DataFrame:
+    """Value the addresses of all `feeds` in one pass over the holdings, each by the rules of its segment."""
+
+    def listed_by(feed: TvlFeed) -> DataFrame:
+        debt = F.col("marker_unit") if feed.segment == CDP else F.lit(None).cast("string")
+        labelled = feed.rows(inputs).withColumns({"segment": F.lit(feed.segment), "marker_unit": debt})
+        return labelled.select("address", "fetched_at", "segment", "protocol_name", "marker_unit")
+
+    requests = inputs.requests(UTXOS)
+    amounts = without_debt(grouped_amounts(union_all(*map(listed_by, feeds)), requests))
+    positions = combine_amounts(amounts, combine, also_by=[KEY_GROUP, "segment"])
+    quotes = inputs.quotes.join(lookup(requests.select("fetched_at").distinct()), "fetched_at", "left_semi")
+    quoted = with_run_quotes(positions, quotes, inputs.tokens)
+    if not price_tokens:
+        quoted = native_quotes(quoted, F.col("segment") == CDP)
+    valued = value_positions(quoted, unpriced).withColumn("data_source", F.lit(labels.ON_CHAIN))
+    return _as_facts(valued, "unit", "priced", KEY_GROUP)
 
 
 def _as_facts(rows: DataFrame, *details: str) -> DataFrame:

@@ -6,14 +6,19 @@ together, since each of them sees the same holdings again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.functions.amounts import DOLLARS, usd_value
+from tidebook.functions.dates import DAY_SECONDS, period_number
 from tidebook.functions.names import NATIVE_DECIMALS, NATIVE_UNIT
+from tidebook.operators.keyed import lookup, union_all
 from tidebook.sources.responses import answered, utxo_amounts
+from tidebook.sources.tokens import token_of_unit
+from tidebook.warehouse.facts import KEY_GROUP
 
 Combine = Literal["sum", "first"]
 Unpriced = Literal["face", "drop"]
@@ -33,43 +38,71 @@ def amounts_held(addresses: DataFrame, utxo_requests: DataFrame) -> DataFrame:
     return utxo_amounts(pages, "response_id", *labels)
 
 
+def weekly_group(name: str, time: str) -> Column:
+    """A `KEY_GROUP` for each value of a column and stretch of seven whole UTC days."""
+    return F.xxhash64(name, period_number(time, 7 * DAY_SECONDS))
+
+
+def grouped_amounts(addresses: DataFrame, utxo_requests: DataFrame) -> DataFrame:
+    """`amounts_held` for the distinct rows of `addresses`, partitioned by a `KEY_GROUP` of address and week.
+
+    Listings and pages meet in one shuffle, which also serves to sum the positions and to pick each one's first
+    run of the day. A busy address is spread by week, and its pages are never gathered into one row.
+    """
+    labels = [name for name in addresses.columns if name not in ("address", "fetched_at")]
+    listings = addresses.select(F.col("address").alias("request_key"), "fetched_at", F.struct(*labels).alias("listing"))
+    both = union_all(answered(utxo_requests), listings).withColumn(KEY_GROUP, weekly_group("request_key", "fetched_at"))
+    in_run = F.collect_set("listing").over(Window.partitionBy(KEY_GROUP, "fetched_at", "request_key"))
+    pages = answered(both.repartition(KEY_GROUP).withColumn("listing", in_run))
+    return utxo_amounts(pages.select("*", F.inline("listing")), "response_id", KEY_GROUP, *labels)
+
+
 def without_debt(amounts: DataFrame) -> DataFrame:
-    """Leave out the protocol's own `marker_unit`: what was borrowed is not collateral."""
-    return amounts.where("unit <> marker_unit")
+    """Leave out the protocol's own `marker_unit`, if it has one: what was borrowed is not collateral."""
+    return amounts.where("NOT unit <=> marker_unit")
 
 
-def combine_amounts(amounts: DataFrame, combine: Combine = "sum") -> DataFrame:
+def combine_amounts(amounts: DataFrame, combine: Combine = "sum", also_by: Sequence[str] = ()) -> DataFrame:
     """One `quantity` per position: the sum of its amounts, or only the first of them."""
     quantity = {
         "sum": "sum(quantity)",
         "first": "min_by(quantity, struct(page, utxo_position, amount_position))",
     }[combine]
-    return amounts.groupBy(*POSITION).agg(
+    return amounts.groupBy(*POSITION, *also_by).agg(
         F.expr(quantity).alias("quantity"), F.min("response_id").alias("response_id")
     )
 
 
-def native_quotes(unit_quotes: DataFrame) -> DataFrame:
-    """Only the native coin's quotes."""
-    native = unit_quotes.where(F.col("unit") == NATIVE_UNIT)
-    return native.withColumn("decimals", F.lit(NATIVE_DECIMALS))
+def with_run_quotes(positions: DataFrame, quotes: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Add the `decimals` of each position's token, and its `price_usd` in the position's run.
+
+    A run's quotes are one row, with a price per tracked feed, so they can usually be sent to the positions.
+    """
+    prices = F.map_from_entries(F.collect_list(F.struct("feed_id", "price_usd"))).alias("prices")
+    return (
+        positions.join(F.broadcast(token_of_unit(tokens)), "unit", "left")
+        .join(lookup(quotes.groupBy("fetched_at").agg(prices)), "fetched_at", "left")
+        .select(*positions.columns, "decimals", F.try_element_at("prices", "feed_id").alias("price_usd"))
+    )
+
+
+def native_quotes(quoted: DataFrame, where: Column) -> DataFrame:
+    """Leave the positions `where` a condition holds only the native coin's quotes."""
+    return quoted.withColumns(
+        {
+            "decimals": F.when(where, NATIVE_DECIMALS).otherwise(F.col("decimals")),
+            "price_usd": F.when(~where | (F.col("unit") == NATIVE_UNIT), F.col("price_usd")),
+        }
+    )
 
 
 def with_run_value(holdings: DataFrame, unit_quotes: DataFrame) -> DataFrame:
     """Add `priced` and `value_usd`, at the quote of the holding's own run; 0 without one."""
-    value = usd_value(F.col("quantity"), F.col("decimals"), F.col("price_usd"))
-    return (
-        holdings.join(unit_quotes, ["unit", "fetched_at"], "left")
-        .withColumn("priced", F.isnotnull("price_usd"))
-        .withColumn("value_usd", F.when(F.col("priced"), value).otherwise(F.lit(0).cast(DOLLARS)))
-        .drop("decimals", "price_usd")
-    )
+    return _with_value(holdings.join(unit_quotes, ["unit", "fetched_at"], "left"))
 
 
-def value_positions(
-    positions: DataFrame, unit_quotes: DataFrame, unpriced: Unpriced = "face"
-) -> DataFrame:
-    """Add `tvl_usd` and `priced`.
+def value_positions(quoted: DataFrame, unpriced: Unpriced = "face") -> DataFrame:
+    """Turn the quotes that `with_run_quotes` added into `tvl_usd` and `priced`.
 
     An unquoted native coin is worth 0. Any other unquoted unit counts its raw quantity as dollars
     under `unpriced="face"`, a placeholder that `priced` exposes; `"drop"` leaves it out.
@@ -77,5 +110,13 @@ def value_positions(
     has_value = F.col("priced") | (F.col("unit") == NATIVE_UNIT)
     kept = {"face": F.lit(True), "drop": has_value}[unpriced]
     tvl = F.when(has_value, F.col("value_usd")).otherwise(F.col("quantity").try_cast(DOLLARS))
-    valued = with_run_value(positions, unit_quotes).where(kept)
-    return valued.withColumn("tvl_usd", tvl).drop("value_usd")
+    return _with_value(quoted).where(kept).withColumn("tvl_usd", tvl).drop("value_usd")
+
+
+def _with_value(quoted: DataFrame) -> DataFrame:
+    value = usd_value(F.col("quantity"), F.col("decimals"), F.col("price_usd"))
+    return (
+        quoted.withColumn("priced", F.isnotnull("price_usd"))
+        .withColumn("value_usd", F.when(F.col("priced"), value).otherwise(F.lit(0).cast(DOLLARS)))
+        .drop("decimals", "price_usd")
+    )

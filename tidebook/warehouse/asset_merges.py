@@ -6,12 +6,12 @@ that are done have nothing left to move.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.functions.amounts import DOLLARS
 from tidebook.functions.dates import day_of
-from tidebook.operators.keyed import first_per_key, join_null_safe, lookup, union_all
+from tidebook.operators.keyed import lookup, union_all
 from tidebook.session import staged
 from tidebook.warehouse.schema import ANY_FACT_KEY, BY_MONTH, FACT_PRICE, FACTS, TableSpec, as_any_fact
 from tidebook.warehouse.store import Warehouse
@@ -109,9 +109,9 @@ def _judged(stored: DataFrame, spec: TableSpec, members: DataFrame) -> DataFrame
     ids = {"former_id": F.col("asset_id"), "asset_id": F.col("united_id")}
     united = stored.join(members, "asset_id").withColumns(ids)
     by_time = F.desc("observed_at") if spec is FACT_PRICE else F.asc("observed_at")
-    winners = first_per_key(united, spec.key, [by_time, F.expr("former_id <> asset_id"), "former_id"])
+    rivals = Window.partitionBy(*spec.key).orderBy(by_time, F.expr("former_id <> asset_id"), "former_id")
     # Imported history may repeat a key under one id, so an id wins the key with all its rows.
-    return join_null_safe(united, winners.selectExpr(*spec.key, "former_id AS winner_id"), spec.key, "inner")
+    return united.withColumn("winner_id", F.first("former_id").over(rivals))
 
 
 def _move_facts(warehouse: Warehouse, table: Table, members: DataFrame) -> None:

@@ -102,7 +102,8 @@ def unit_tokens(warehouse: Warehouse) -> DataFrame:
 
 def with_token_symbols(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """The rows, with its token's symbol for each `asset_symbol` that is a configured unit."""
-    symbols = unit_tokens(warehouse).selectExpr("unit AS asset_symbol", "asset_symbol AS _token")
+    # Unless it has measured them, Spark takes the few tokens for a large join and shuffles the rows to them.
+    symbols = staged(unit_tokens(warehouse).selectExpr("unit AS asset_symbol", "asset_symbol AS _token"))
     named = join_salted(rows, symbols, "asset_symbol", NATIVE_UNIT, NATIVE_SYMBOL)
     return named.withColumn("asset_symbol", F.coalesce("_token", "asset_symbol")).drop("_token")
 
@@ -208,7 +209,7 @@ def _known_units(warehouse: Warehouse, accept_symbols: bool) -> DataFrame:
         by_symbol.selectExpr("asset_symbol AS unit", "asset_id", "2 AS choice"),
     ]
     if aliases.version().folders:
-        aliased = assets.join(aliases.read(), list(UNIT_ALIASES.columns))
+        aliased = assets.join(aliases.read(), list(UNIT_ALIASES.columns), "left_semi")
         matches.append(aliased.selectExpr("unit", "asset_id", "0 AS choice"))
     lowest = ", ".join(f"min(if(choice = {choice}, asset_id, NULL))" for choice in range(3))
     return union_all(*matches).groupBy("unit").agg(F.expr(f"coalesce({lowest}) AS asset_id"))

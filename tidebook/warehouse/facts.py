@@ -30,6 +30,10 @@ from tidebook.warehouse.writes import (
 # The columns by which incoming rows name their dimension members, and the ids these resolve to.
 _ID_COLUMNS = {"protocol_name": "protocol_id", "asset_symbol": "asset_id", "unit": "asset_id"}
 
+# An optional column of incoming rows that is equal for all rows of a key, and has few rows per value. Rows that are
+# already partitioned by it are screened where they are. It is not stored.
+KEY_GROUP = "key_group"
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -91,12 +95,14 @@ def _screen(
     spec: TableSpec, rows: DataFrame, keep: Callable[..., DataFrame], also_required: Sequence[str] = ()
 ) -> DataFrame:
     """Each key's winning valid row, and each bad row once, with `time_id` and `violations`."""
+    if KEY_GROUP in rows.columns:
+        rows = rows.select(KEY_GROUP, *rows.drop(KEY_GROUP).columns).repartition(KEY_GROUP)
     checked = with_violations(rows, constraints_for(spec, rows.columns, also_required))
     checked = checked.withColumn("time_id", time_id(utc_day("observed_at")))
-    key = [name for name in checked.columns if _ID_COLUMNS.get(name, name) in spec.key]
+    key = [name for name in checked.columns if _ID_COLUMNS.get(name, name) in (KEY_GROUP, *spec.key)]
     # With this in the key, a bad row competes only with its own copies.
     bad_row = F.when(F.size("violations") > 0, F.struct(*rows.columns))
-    return keep(checked, [*key, bad_row])
+    return keep(checked, [*key, bad_row]).drop(KEY_GROUP)
 
 
 class _Batch:
