@@ -207,6 +207,17 @@ def test_a_large_batch_changes_the_total_without_reading_a_stored_position(wareh
     assert [name for name in warehouse.table_names() if not warehouse.table(name).is_empty()] == ["current_tvl"]
 
 
+def test_positions_that_share_an_entry_of_the_state_change_on_their_own(spark, warehouse, deliver, inbox):
+    job, assets = tvl.current_tvl(warehouse, state_partitions=2), (None, "", "null")
+    deliver(job, *((n, "Tarn", None, assets[n % 3], f"addr{n // 3}", 1, None, RUN) for n in range(3_000)))
+    rows = [observation(3_000 + n, f"addr{n}", 5, (OTHER_RUN, "2025-07-10 01:00")[n % 2]) for n in range(1_000)]
+    frame(spark, job.input_table, rows).write.mode("append").parquet(inbox)
+    query = runner.start(job, inbox)
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 256
+    assert rows_of(warehouse.read(tvl.CURRENT_TVL), "tvl_usd", "positions") == [(3_000 + 4 * 500, 3_000)]
+
+
 def test_totals_that_are_ahead_of_a_new_checkpoint_are_not_added_to(warehouse, deliver):
     job = tvl.current_tvl(warehouse, state_partitions=2)
     for row_id in range(2):
