@@ -9,6 +9,7 @@ import pytest
 
 from tests.builders import at, day, frame, response, rows_of, with_ids
 from tests.comparison import plan_of
+from tidebook.plans.inputs import LoadInputs
 from tidebook.sources import responses
 from tidebook.sources.inputs import read_input
 from tidebook.sources.jdbc import import_sql_table, read_sql_table
@@ -123,6 +124,24 @@ def test_bodies_are_parsed_once_and_never_shuffled(spark, sample_dir):
     assert "EqualTo(source_name,utxos)" in before_shuffle
 
 
+def test_bulk_decoding_gives_the_same_answers_and_ranks_only_repeated_requests(spark, monkeypatch):
+    outputs, ranked, rank = [{"amount": [{"unit": "lovelace", "quantity": "5"}]}], [], responses.first_per_key
+    sent = [response("utxos", "addr0", RUN, "", status=504), response("utxos", "broken", RUN, "<html>")]
+    sent += [response("utxos", f"addr{n}", RUN, outputs) for n in range(200)]
+    sent += [response("utxos", "addr1", RUN, []), response("utxos", "addr2", RUN, [], page=2)]
+    landed = frame(spark, "api_responses", [*with_ids(sent), with_ids(sent)[9]])
+    expected = rows_of(responses.decode_requests(landed, responses.UTXOS))
+
+    def noting(rows, key, order):
+        ranked.append(rows.count())
+        return rank(rows, key, order)
+
+    monkeypatch.setattr(responses, "first_per_key", noting)
+    monkeypatch.setattr("tidebook.plans.inputs.BULK_BYTES", 0)
+    assert rows_of(LoadInputs.from_frames(api_responses=landed).requests(responses.UTXOS)) == expected
+    assert (len(expected), ranked) == (202, [6])
+
+
 def test_an_unknown_input_table_is_refused(spark, sample_dir):
     with pytest.raises(ValueError, match="Unknown input table"):
         read_input(spark, sample_dir, "prices")

@@ -21,6 +21,7 @@ from tidebook.sources.responses import (
     SOURCES,
     UTXOS,
     Source,
+    decode_in_bulk,
     decode_requests,
     failed,
     listing_entries,
@@ -37,6 +38,8 @@ _TIME_COLUMNS = {"api_responses": "fetched_at", "lending_rates": "observed_at",
 
 # With fewer responses than this, waiting for the wanted addresses takes longer than decoding everyone's holdings.
 NARROWING_BYTES = 256 << 20
+# With fewer than this, looking for the repeated requests takes longer than shuffling all of them.
+BULK_BYTES = 16 << 20
 
 
 class LoadInputs:
@@ -120,7 +123,7 @@ class LoadInputs:
         def holdings() -> DataFrame:
             if UTXOS in self._requests:
                 return self._requests[UTXOS]
-            return staged(decode_requests(self.responses, UTXOS, addresses().selectExpr("address AS request_key")))
+            return self._decode(UTXOS, addresses().selectExpr("address AS request_key"))
 
         others = partial(self.prepare, *(set(sources) - {UTXOS}), seed=seed)
         utxos, _ = side_by_side(self.responses.sparkSession, holdings, others)
@@ -138,9 +141,16 @@ class LoadInputs:
         """One row per request to the source, answered or failed."""
         with self._decoding[source]:
             if source not in self._requests:
-                self._requests[source] = staged(decode_requests(self.responses, source))
+                self._requests[source] = self._decode(source)
         return self._requests[source]
 
+    def _decode(self, source: Source, wanted: DataFrame | None = None) -> DataFrame:
+        if estimated_bytes(self.responses) < BULK_BYTES:
+            return staged(decode_requests(self.responses, source, wanted))
+        # Side by side, the requests for one key compress well, in the staged files and in later shuffles.
+        requests = decode_in_bulk(self.responses, source, wanted).withColumn("_key_hash", F.xxhash64("request_key"))
+        return staged(requests.sortWithinPartitions("_key_hash").drop("_key_hash"))
+
     @cached_property
     def listings(self) -> DataFrame:
         """The entries of every unit's holder listing, per run."""

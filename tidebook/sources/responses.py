@@ -83,16 +83,43 @@ def decode_requests(responses: DataFrame, source: Source, wanted: DataFrame | No
     For a source of arrays, `wanted` names each `request_key` whose entries are needed. Other bodies are only
     checked, and may come out empty. That spares them the decoding and the shuffle, and still shows what has failed.
     """
-    rows, value = responses.where(F.col("source_name") == source.name), payload(source)
-    if source is PRICES:
-        rows = rows.where(F.col("request_key") == QUOTE_CURRENCY)
+    return _best_responses(_decoded(_responses_of(responses, source), source, wanted), source)
+
+
+def decode_in_bulk(responses: DataFrame, source: Source, wanted: DataFrame | None = None) -> DataFrame:
+    """`decode_requests` for large inputs: only the requests that may have several responses are shuffled.
+
+    They are found by counting hashes of the requests. Every other response stands for its request as it is.
+    """
+    rows = _responses_of(responses, source).withColumn("request", F.xxhash64(*_request_columns(source)))
+    repeated = rows.groupBy("request").count().where("count > 1")
+    probed = with_possible_match(rows, repeated, "request", "may_repeat")
+    contested = _best_responses(_decoded(probed.where("may_repeat"), source, wanted), source)
+    return _decoded(probed.where("NOT may_repeat"), source, wanted).unionByName(contested)
+
+
+def _responses_of(responses: DataFrame, source: Source) -> DataFrame:
+    rows = responses.where(F.col("source_name") == source.name)
+    return rows.where(F.col("request_key") == QUOTE_CURRENCY) if source is PRICES else rows
+
+
+def _request_columns(source: Source) -> list[str]:
+    return ["request_key", "fetched_at", *(["page"] if source.paged else [])]
+
+
+def _best_responses(decoded: DataFrame, source: Source) -> DataFrame:
+    return first_per_key(decoded, _request_columns(source), [F.isnull("payload"), "response_id"])
+
+
+def _decoded(rows: DataFrame, source: Source, wanted: DataFrame | None) -> DataFrame:
+    value = payload(source)
     if wanted is not None:
         rows = with_possible_match(rows, wanted, "request_key", "is_wanted")
         is_array = _declared_value(replace(source, body_type="array<boolean>")).isNotNull()
         value = F.when(F.col("is_wanted"), value).when(is_array, F.array())
     if source.body_type is not None:
         rows = with_json(rows, F.col("body"))
-    decoded = rows.select(
+    return rows.select(
         "source_name",
         "request_key",
         "fetched_at",
@@ -101,8 +128,6 @@ def decode_requests(responses: DataFrame, source: Source, wanted: DataFrame | No
         "status",
         F.when(F.col("status") == HTTP_OK, value).alias("payload"),
     )
-    request = ["request_key", "fetched_at", *(["page"] if source.paged else [])]
-    return first_per_key(decoded, request, [F.isnull("payload"), "response_id"])
 
 
 def answered(requests: DataFrame) -> DataFrame:
