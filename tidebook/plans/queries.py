@@ -135,6 +135,8 @@ def stored_pool_tvl_load(spark: SparkSession, sf_dir: str, as_of: datetime = AS_
     inputs, warehouse = LoadInputs.from_folder(spark, sf_dir), Warehouse.scratch(spark)
     inputs.seed(warehouse, "protocols", "tokens")
     import_snapshots(warehouse, schema.FACT_TVL, inputs.table("tvl_snapshots"))
+    # The second load needs everyone's holdings, so the first one shares them instead of decoding its own.
+    inputs.prepare(*tvl.DEX_FEED.sources)
     tvl.load_tvl(inputs, warehouse, as_of, feeds=[tvl.DEX_FEED])
     earlier_writes = {write for _, write in warehouse.table(schema.FACT_TVL).pieces()}
     tvl.load_stored_pools(inputs, warehouse, as_of)
