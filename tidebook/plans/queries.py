@@ -20,7 +20,7 @@ from tidebook.plans.observations import merge_observations
 from tidebook.plans.prices import as_ticks, load_token_prices
 from tidebook.plans.refresh import fact_summary, run_loads, scheduled_run
 from tidebook.plans.registry import publish_pool_registry
-from tidebook.plans.restatement import FACT_ROW, RESTATEMENTS, restate_unpriced
+from tidebook.plans.restatement import formerly_unpriced, restate_unpriced
 from tidebook.plans.risk import backfill_risk_metrics, load_risk_metrics
 from tidebook.plans.valuation import amounts_held, without_debt
 from tidebook.plans.wallets import largest_holders, load_top_wallets
@@ -32,7 +32,7 @@ from tidebook.sources.responses import HOLDERS, UTXOS
 from tidebook.warehouse import Warehouse, schema
 from tidebook.warehouse.dimensions import seed_dimensions
 from tidebook.warehouse.facts import KEY_GROUP
-from tidebook.warehouse.history import import_snapshots, import_ticks, named_facts
+from tidebook.warehouse.history import import_snapshots, import_ticks, named_facts, with_names
 
 _POSITION_COLUMNS = ("address", "unit", "tvl_usd", "priced")
 
@@ -150,13 +150,8 @@ def unpriced_tvl_restatement(spark: SparkSession, sf_dir: str, as_of: datetime =
     tvl.load_tvl(inputs, loaded, as_of, feeds=tvl.ON_CHAIN_FEEDS)
     warehouse = Warehouse.open(spark, loaded.location)
     restate_unpriced(inputs, warehouse)
-    return (
-        named_facts(warehouse, schema.FACT_TVL)
-        .withColumnRenamed("snapshot_id", "seq")
-        .join(warehouse.read(RESTATEMENTS), FACT_ROW, "left")
-        .where("tick_id IS NOT NULL OR NOT priced")
-        .withColumn("previous_usd", F.coalesce("previous_usd", "tvl_usd"))
-        .select("protocol_name", "snapshot_date", "address", "unit", "previous_usd", "tvl_usd", "priced", "tick_id")
+    return with_names(warehouse, formerly_unpriced(warehouse)).select(
+        "protocol_name", "snapshot_date", "address", "unit", "previous_usd", "tvl_usd", "priced", "tick_id"
     )
 
 

@@ -80,6 +80,22 @@ def restate_unpriced(inputs: LoadInputs, warehouse: Warehouse) -> None:
     replace_keys(facts, restated.withColumns({"tvl_usd": F.col("restated_usd"), "priced": F.lit(True)}), seen, FACT_ROW)
 
 
+def formerly_unpriced(warehouse: Warehouse) -> DataFrame:
+    """The TVL rows that are unpriced or were restated, with their `previous_usd` and the `tick_id` used, if any.
+
+    A filter keeps the rows that always had a price out of the join with the record.
+    """
+    facts, record = warehouse.read(FACT_TVL), warehouse.read(RESTATEMENTS)
+    row = F.xxhash64(*FACT_ROW).alias("row")
+    probed = with_possible_match(facts.select("*", row), record.select(row), "row", "may_be_restated")
+    return (
+        probed.where("may_be_restated OR NOT priced")
+        .join(record, FACT_ROW, "left")
+        .where("tick_id IS NOT NULL OR NOT priced")
+        .select(*facts.columns, F.coalesce("previous_usd", "tvl_usd").alias("previous_usd"), "tick_id")
+    )
+
+
 def _quantities(inputs: LoadInputs, rows: DataFrame) -> DataFrame:
     """What the rows' addresses held in their runs. A filter keeps other responses from being decoded."""
     wanted = rows.selectExpr("address", "observed_at AS fetched_at").distinct()

@@ -39,6 +39,9 @@ RUNTIME_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Addresses and units make up most of the data, and Spark's default codec hardly shrinks such text.
+PARQUET_CODEC = "zstd"
+
 _checkpoint_dir_lock = threading.Lock()
 _settings_lock = threading.Lock()
 _overrides: dict[tuple[SparkSession, str], list[str | None]] = {}
@@ -131,7 +134,7 @@ def staged(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = Folder(spark, scratch_path(spark, "staged"))
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, compression=PARQUET_CODEC)
     if (scope := _staged_in_scope.get()) is None:
         folder.remove_at_exit()
     else:

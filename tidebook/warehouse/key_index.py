@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.folders import Folder
+from tidebook.session import PARQUET_CODEC
 from tidebook.warehouse.schema import TableSpec
 from tidebook.warehouse.table import Table
 
@@ -47,8 +48,9 @@ def bucketed_keys(table: Table, periods: Collection[int], key: Sequence[str]) ->
 
     # The table is external, so dropping it leaves the files.
     spark.sql(
-        f"CREATE TABLE {name} (key_text string, piece string) USING parquet PARTITIONED BY (piece)"
-        f" CLUSTERED BY (key_text) INTO {buckets} BUCKETS LOCATION {_quoted(root.full_path(folder))}"
+        f"CREATE TABLE {name} (key_text string, piece string) USING parquet OPTIONS (compression '{PARQUET_CODEC}')"
+        f" PARTITIONED BY (piece) CLUSTERED BY (key_text) INTO {buckets} BUCKETS"
+        f" LOCATION {_quoted(root.full_path(folder))}"
     )
     try:
         if missing := sorted(needed.keys() - indexed.keys()):

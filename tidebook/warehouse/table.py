@@ -22,6 +22,7 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.folders import Folder
+from tidebook.session import PARQUET_CODEC
 from tidebook.warehouse.schema import TableSpec
 
 
@@ -134,7 +135,7 @@ class Table:
         balanced = typed.repartition(tasks, *period) if tasks else typed.hint("rebalance", *period)
         # Sorting on the leading key lets readers of one protocol or feed skip most row groups.
         ordered = balanced.sortWithinPartitions(*self.spec.partition_by, self.spec.key[0])
-        ordered.write.partitionBy(*self.spec.partition_by).parquet(f"{self.path}/batch={batch}")
+        ordered.write.partitionBy(*period).parquet(f"{self.path}/batch={batch}", compression=PARQUET_CODEC)
         written = self._folders_of(batch)
         if written:
             self._written_here.update([f"batch={batch}", *written])
