@@ -5,12 +5,16 @@ from __future__ import annotations
 import re
 from unittest import mock
 
+import pytest
+
 from tests.builders import frame, rows_of
 from tests.comparison import plan_of
-from tests.test_loads import AS_OF, TOKENS, market
-from tidebook.plans import tvl
-from tidebook.session import overridden
-from tidebook.warehouse import dimensions, facts, schema
+from tests.test_loads import AS_OF, FIRST, TOKENS, market
+from tidebook.plans import inputs, tvl
+from tidebook.plans.observations import merge_observations
+from tidebook.session import overridden, staged
+from tidebook.sources import responses
+from tidebook.warehouse import dimensions, facts, schema, writes
 
 
 def test_the_on_chain_feeds_share_one_shuffle_of_their_addresses(spark, warehouse):
@@ -24,6 +28,41 @@ def test_the_on_chain_feeds_share_one_shuffle_of_their_addresses(spark, warehous
     assert rows_of(warehouse.read(schema.FACT_TVL), "address", "tvl_usd") == [("pool", 3), ("vault", 4), ("vault", 7)]
 
 
+def test_the_vendors_totals_do_not_make_the_positions_move_again(spark, warehouse):
+    with (
+        overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}),
+        mock.patch.object(facts, "staged_with", wraps=facts.staged_with) as stage,
+    ):
+        tvl.load_tvl(market(spark), warehouse, AS_OF)
+        plan = plan_of(stage.call_args.args[0])
+    assert "Exchange hashpartitioning" not in plan[: plan.index("Union")]
+    assert rows_of(warehouse.read(schema.FACT_TVL), "tvl_usd") == [(0,), (3,), (4,), (7,), (75.5,)]
+
+
+def test_a_large_load_parses_a_sources_bodies_in_one_scan(spark, monkeypatch):
+    stage = mock.Mock(wraps=staged)
+    monkeypatch.setattr(inputs, "BULK_BYTES", 0)
+    for module in (inputs, responses):
+        monkeypatch.setattr(module, "staged", stage, raising=False)
+    requests = market(spark).requests(responses.UTXOS)
+    assert sum(plan_of(call.args[0]).count("Generate explode") for call in stage.call_args_list) == 1
+    assert rows_of(requests, "request_key") == [("pool",), ("vault",), ("vault",)]
+
+
+@pytest.mark.parametrize(("stored", "is_indexed"), [(8, False), (100, True)])
+def test_a_large_load_indexes_only_days_much_larger_than_itself(spark, warehouse, monkeypatch, stored, is_indexed):
+    def merge(numbers, usd):
+        rows = [(n, "Tarn", None, ("ADA", None)[n % 2], str(n) if n != 1 else None, usd, None, FIRST) for n in numbers]
+        merge_observations(warehouse, frame(spark, "tvl_observations", rows))
+
+    merge(range(stored), 1)
+    monkeypatch.setattr(writes, "BROADCAST_ROW_LIMIT", 0)
+    with mock.patch.object(writes, "bucketed_keys", wraps=writes.bucketed_keys) as index:
+        merge(range(-3, 5), 2)
+    assert index.called == is_indexed
+    assert rows_of(warehouse.read(schema.FACT_TVL).groupBy("tvl_usd").count()) == [(1, stored), (2, 3)]
+
+
 def test_readings_are_not_shuffled_to_find_the_symbols_of_onboarded_tokens(spark, warehouse):
     for tokens in (TOKENS[:1], TOKENS):
         dimensions.onboard_tokens(warehouse, frame(spark, "tokens", tokens))

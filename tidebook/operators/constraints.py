@@ -27,9 +27,11 @@ class Constraints:
 def with_violations(rows: DataFrame, constraints: Constraints) -> DataFrame:
     """Add `violations`: an array of (column_name, violation), empty for a row that passes."""
     text_columns = [name for name, kind in rows.dtypes if kind == "string"]
+    # A text's bytes are known at once, while its characters must be counted.
+    too_long = f"octet_length({{0}}) > {MAX_TEXT_LENGTH} AND length({{0}}) > {MAX_TEXT_LENGTH}"
     rules = [
         *((name, "missing", f"{name} IS NULL") for name in constraints.required),
-        *((name, "too_long", f"length({name}) > {MAX_TEXT_LENGTH}") for name in text_columns),
+        *((name, "too_long", too_long.format(name)) for name in text_columns),
         *(
             (name, "out_of_range", f"{name} IS NOT NULL AND try_cast({name} AS {kind}) IS NULL")
             for name, kind in constraints.ranges.items()
@@ -43,7 +45,8 @@ def with_violations(rows: DataFrame, constraints: Constraints) -> DataFrame:
         f"if({broken}, array(struct('{name}' AS column_name, '{rule}' AS violation)), array())"
         for name, rule, broken in rules
     )
-    return rows.withColumn("violations", F.expr(f"concat({findings})"))
+    any_broken = " OR ".join(f"({broken})" for *_, broken in rules)
+    return rows.withColumn("violations", F.expr(f"if({any_broken}, concat({findings}), array())"))
 
 
 def accepted(checked: DataFrame) -> DataFrame:

@@ -45,6 +45,14 @@ def last_per_key(rows: DataFrame, key: Sequence[Column | str], order: Sequence[s
     return first_per_key(rows, key, [F.desc(name) for name in order])
 
 
+def sort_prefix(first: str, *others: str) -> Column:
+    """A hash to put ahead of a wide key's columns. Rows that agree in the `first` stay together.
+
+    Spark sorts by the first eight bytes of a key, and fetches and compares the rows only where those are equal.
+    """
+    return F.shiftleft(F.xxhash64(first), 32).bitwiseOR(F.shiftrightunsigned(F.xxhash64(first, *others), 32))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null matches null. The key columns of the result are the left side's."""
     renamed = {name: f"_other_{name}" for name in key}

@@ -147,9 +147,7 @@ class LoadInputs:
     def _decode(self, source: Source, wanted: DataFrame | None = None) -> DataFrame:
         if estimated_bytes(self.responses) < BULK_BYTES:
             return staged(decode_requests(self.responses, source, wanted))
-        # Side by side, the requests for one key compress well, in the staged files and in later shuffles.
-        requests = decode_in_bulk(self.responses, source, wanted).withColumn("_key_hash", F.xxhash64("request_key"))
-        return staged(requests.sortWithinPartitions("_key_hash").drop("_key_hash"))
+        return decode_in_bulk(self.responses, source, wanted)
 
     @cached_property
     def listings(self) -> DataFrame:

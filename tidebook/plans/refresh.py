@@ -21,6 +21,7 @@ from tidebook.plans.wallets import load_top_wallets
 from tidebook.plans.yields import load_apy_snapshots
 from tidebook.quality.integrity import with_missing_keys
 from tidebook.session import side_by_side
+from tidebook.sources.responses import SOURCES
 from tidebook.trends.summary import TVL_DAYS
 from tidebook.warehouse import Warehouse, schema
 from tidebook.warehouse.dimensions import onboard_tokens, with_token_symbols
@@ -67,10 +68,14 @@ def run_loads(
     reports = []
     if feeds := [feed for name, feed in TVL_LOADS.items() if name in names]:
         reports.append(load_tvl(inputs, warehouse, as_of, retention_days, feeds))
-    for name, load in OTHER_LOADS.items():
-        if name in names:
-            reports.append(load(inputs, warehouse, as_of, retention_days))
-    return reports
+
+    def run(wanted: set[str]) -> list[LoadReport]:
+        return [load(inputs, warehouse, as_of, retention_days) for name, load in OTHER_LOADS.items() if name in wanted]
+
+    # The price load adds no protocol or asset. The others take turns, so that new members always get the same ids.
+    apart = {"token_price_load"}.intersection(names)
+    prices, others = side_by_side(warehouse.spark, partial(run, apart), partial(run, set(names) - apart))
+    return [*reports, *prices, *others]
 
 
 def scheduled_run(
@@ -83,7 +88,9 @@ def scheduled_run(
     Returns the jobs' reports, and the number of rows that expired from each table.
     """
     inputs = _under_token_symbols(inputs, warehouse)
-    reports = [merge_observations(warehouse, inputs.table("tvl_observations")), *run_loads(inputs, warehouse, as_of)]
+    merge = partial(merge_observations, warehouse, inputs.table("tvl_observations"))
+    merged, _ = side_by_side(warehouse.spark, merge, partial(inputs.prepare, *SOURCES))
+    reports = [merged, *run_loads(inputs, warehouse, as_of)]
 
     def expire(spec: schema.TableSpec) -> tuple[str, int]:
         deleted = expire_days(warehouse.table(spec), as_of, retention_days)

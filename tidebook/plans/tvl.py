@@ -175,12 +175,7 @@ ALL_FEEDS = (*ON_CHAIN_FEEDS, OVERALL_FEED)
 
 def unite_feeds(inputs: LoadInputs, feeds: Sequence[TvlFeed] = ALL_FEEDS) -> DataFrame:
     """The facts of several feeds as one table, with their `KEY_GROUP`. Protocol-wide totals have no unit."""
-    inputs.prepare(*_sources_of(feeds))
-    by_protocol = weekly_group("protocol_name", "observed_at")
-    facts = [feed.rows(inputs).withColumn(KEY_GROUP, by_protocol) for feed in feeds if not feed.segment]
-    if on_chain := [feed for feed in feeds if feed.segment]:
-        facts.insert(0, _on_chain_tvl(inputs, on_chain))
-    return union_all(*facts)
+    return union_all(*_positions_and_totals(inputs, feeds))
 
 
 def load_tvl(
@@ -199,7 +194,7 @@ def load_tvl(
         inputs.prepare(*sources, seed=warehouse)
     report, _ = side_by_side(
         warehouse.spark,
-        lambda: insert_facts(warehouse, FACT_TVL, unite_feeds(inputs, feeds), "tvl_load"),
+        lambda: insert_facts(warehouse, FACT_TVL, _positions_and_totals(inputs, feeds), "tvl_load"),
         lambda: inputs.report_failures(warehouse, *sources),
     )
     if retention_days > 0:
@@ -217,6 +212,17 @@ def load_stored_pools(
     return load_tvl(inputs, warehouse, as_of, retention_days, [feed])
 
 
+def _positions_and_totals(inputs: LoadInputs, feeds: Sequence[TvlFeed]) -> list[DataFrame]:
+    """The facts of the on-chain feeds, and those of the others. Only the former have units, so they share no key."""
+    inputs.prepare(*_sources_of(feeds))
+    parts = []
+    if on_chain := [feed for feed in feeds if feed.segment]:
+        parts.append(_on_chain_tvl(inputs, on_chain))
+    if totals := [feed.rows(inputs) for feed in feeds if not feed.segment]:
+        parts.append(union_all(*totals).withColumn(KEY_GROUP, weekly_group("protocol_name", "observed_at")))
+    return parts
+
+
 def _sources_of(feeds: Sequence[TvlFeed]) -> list[Source]:
     return [source for feed in feeds for source in feed.sources]
 

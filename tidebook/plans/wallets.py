@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.operators.keyed import top_per_key
+from tidebook.operators.keyed import top_per_key, with_possible_match
 from tidebook.plans import labels
 from tidebook.plans.inputs import LoadInputs
 from tidebook.plans.valuation import with_run_value
@@ -27,7 +27,9 @@ def largest_holders(inputs: LoadInputs, count: int = 10) -> DataFrame:
         holders, ["unit", "fetched_at"], [F.desc("quantity"), "address"], count, "holder_rank"
     )
     markers = inputs.protocols.selectExpr("protocol_name", "marker_unit AS unit")
-    return with_run_value(largest.join(markers, "unit"), inputs.unit_quotes).selectExpr(
+    # Most quotes are of runs that list no holders, and need not be shuffled.
+    quotes = with_possible_match(inputs.unit_quotes, inputs.requests(HOLDERS), "fetched_at", "is_wanted")
+    return with_run_value(largest.join(markers, "unit"), quotes.where("is_wanted")).selectExpr(
         "protocol_name",
         "fetched_at AS observed_at",
         "holder_rank",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.payloads import is_json, with_json
@@ -20,6 +20,9 @@ from tidebook.sources.responses import (
 from tidebook.warehouse import Warehouse
 from tidebook.warehouse.writes import quarantine
 
+# A smaller number fits a price however it is rounded, so it need not be converted to find out.
+_SURELY_A_PRICE = 1e11
+
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Each response once, with the first `outcome` that applies.
@@ -67,8 +70,12 @@ def quarantine_responses(warehouse: Warehouse, classified: DataFrame) -> None:
 def unquoted_tokens(price_requests: DataFrame, tokens: DataFrame) -> DataFrame:
     """Per answered price request, the tokens whose feed is 'absent' or has 'no_price'."""
     wanted = settings_array(tokens.select("asset_symbol", "feed_id").where("feed_id IS NOT NULL"))
-    entries = F.col("payload")
-    unquoted = F.filter("wanted", lambda token: quoted_price(entries[token["feed_id"]]).isNull())
+
+    def lacks_quote(token: Column) -> Column:
+        entry = F.col("payload")[token["feed_id"]]
+        return F.when(F.abs(entry.try_cast("double")) < _SURELY_A_PRICE, False).otherwise(quoted_price(entry).isNull())
+
+    unquoted = F.filter("wanted", lacks_quote)
     return (
         answered(price_requests)
         .withColumn("wanted", wanted)

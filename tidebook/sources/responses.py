@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tidebook.functions.amounts import DOLLARS, PRICE, parse_quantity
 from tidebook.functions.payloads import bare_number, json_value, number_to_decimal, numbers_as_text, with_json
 from tidebook.operators.keyed import first_per_key, lookup, with_possible_match
+from tidebook.session import staged
 
 HTTP_OK = 200
 QUOTE_CURRENCY = "usd"
@@ -90,12 +91,18 @@ def decode_in_bulk(responses: DataFrame, source: Source, wanted: DataFrame | Non
     """`decode_requests` for large inputs: only the requests that may have several responses are shuffled.
 
     They are found by counting hashes of the requests. Every other response stands for its request as it is.
+    The bodies are read once, and the result is staged.
     """
     rows = _responses_of(responses, source).withColumn("request", F.xxhash64(*_request_columns(source)))
     repeated = rows.groupBy("request").count().where("count > 1")
     probed = with_possible_match(rows, repeated, "request", "may_repeat")
-    contested = _best_responses(_decoded(probed.where("may_repeat"), source, wanted), source)
-    return _decoded(probed.where("NOT may_repeat"), source, wanted).unionByName(contested)
+    # Side by side, the requests for one key compress well, in the staged files and in later shuffles. The contested
+    # ones come first, so that reading them skips the rest.
+    place = F.when(~F.col("may_repeat"), F.xxhash64("request_key"))
+    decoded = _decoded(probed, source, wanted, "may_repeat").withColumn("_place", place)
+    decoded = staged(decoded.sortWithinPartitions("_place").drop("_place"))
+    contested = staged(_best_responses(decoded.where("may_repeat"), source))
+    return decoded.where("NOT may_repeat").unionByName(contested).drop("may_repeat")
 
 
 def _responses_of(responses: DataFrame, source: Source) -> DataFrame:
@@ -111,7 +118,7 @@ def _best_responses(decoded: DataFrame, source: Source) -> DataFrame:
     return first_per_key(decoded, _request_columns(source), [F.isnull("payload"), "response_id"])
 
 
-def _decoded(rows: DataFrame, source: Source, wanted: DataFrame | None) -> DataFrame:
+def _decoded(rows: DataFrame, source: Source, wanted: DataFrame | None, *keep: str) -> DataFrame:
     value = payload(source)
     if wanted is not None:
         rows = with_possible_match(rows, wanted, "request_key", "is_wanted")
@@ -127,6 +134,7 @@ def _decoded(rows: DataFrame, source: Source, wanted: DataFrame | None) -> DataF
         "response_id",
         "status",
         F.when(F.col("status") == HTTP_OK, value).alias("payload"),
+        *keep,
     )
 
 

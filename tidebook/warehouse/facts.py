@@ -13,13 +13,21 @@ from pyspark.sql import functions as F
 from tidebook.functions.dates import time_id, utc_day
 from tidebook.functions.names import NATIVE_SYMBOL, NATIVE_UNIT
 from tidebook.operators.constraints import Constraints, accepted, rejected, with_violations
-from tidebook.operators.keyed import BROADCAST_ROW_LIMIT, first_per_key, join_salted, last_per_key, union_all
+from tidebook.operators.keyed import (
+    BROADCAST_ROW_LIMIT,
+    first_per_key,
+    join_salted,
+    last_per_key,
+    sort_prefix,
+    union_all,
+)
 from tidebook.session import side_by_side, staged_with
 from tidebook.warehouse.dimensions import add_days, known_ids, protocol_ids, symbol_ids, unit_ids
 from tidebook.warehouse.schema import TableSpec
 from tidebook.warehouse.store import Warehouse
 from tidebook.warehouse.table import Table
 from tidebook.warehouse.writes import (
+    LOAD_JOIN_RATIO,
     OBSERVATION_ORDER,
     Extent,
     insert_missing,
@@ -49,7 +57,7 @@ class LoadReport:
 def insert_facts(
     warehouse: Warehouse,
     spec: TableSpec,
-    rows: DataFrame,
+    rows: DataFrame | Sequence[DataFrame],
     job: str,
     order: Sequence[str] = OBSERVATION_ORDER,
     also_required: Sequence[str] = (),
@@ -60,9 +68,12 @@ def insert_facts(
     In place of ids the rows have `protocol_name`, `asset_symbol` or `unit`, and they belong to the
     UTC day of `observed_at`. Unseen members are added to the dimensions, and rows that break a
     constraint go to the quarantine under the name of the `job`. For `bulk`, see `insert_missing`.
+
+    The rows may come in parts that share no key. Each is screened on its own, and so keeps its partitioning.
     """
-    winners = _screen(spec, rows, partial(first_per_key, order=order), also_required)
-    return _store(warehouse, spec, winners, job, partial(insert_missing, bulk=bulk), order)
+    parts = [rows] if isinstance(rows, DataFrame) else rows
+    winners = union_all(*(_screen(spec, part, partial(first_per_key, order=order), also_required) for part in parts))
+    return _store(warehouse, spec, winners, job, partial(insert_missing, bulk=bulk, join_ratio=LOAD_JOIN_RATIO), order)
 
 
 def upsert_facts(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, job: str) -> LoadReport:
@@ -96,10 +107,11 @@ def _screen(
 ) -> DataFrame:
     """Each key's winning valid row, and each bad row once, with `time_id` and `violations`."""
     if KEY_GROUP in rows.columns:
-        rows = rows.select(KEY_GROUP, *rows.drop(KEY_GROUP).columns).repartition(KEY_GROUP)
+        rows = rows.repartition(KEY_GROUP)
     checked = with_violations(rows, constraints_for(spec, rows.columns, also_required))
     checked = checked.withColumn("time_id", time_id(utc_day("observed_at")))
-    key = [name for name in checked.columns if _ID_COLUMNS.get(name, name) in (KEY_GROUP, *spec.key)]
+    names = [name for name in checked.columns if name != "time_id" and _ID_COLUMNS.get(name, name) in spec.key]
+    key = [KEY_GROUP if KEY_GROUP in rows.columns else sort_prefix(*names), "time_id", *names]
     # With this in the key, a bad row competes only with its own copies.
     bad_row = F.when(F.size("violations") > 0, F.struct(*rows.columns))
     return keep(checked, [*key, bad_row]).drop(KEY_GROUP)

@@ -24,7 +24,7 @@ from tidebook.warehouse.schema import (
     TableSpec,
 )
 from tidebook.warehouse.store import Warehouse
-from tidebook.warehouse.writes import Extent, extent_of, insert_missing
+from tidebook.warehouse.writes import LOAD_JOIN_RATIO, Extent, extent_of, insert_missing
 
 SNAPSHOT_TABLES = {"tvl_snapshots": FACT_TVL, "wallet_snapshots": FACT_WALLET}
 
@@ -81,7 +81,7 @@ def import_ticks(warehouse: Warehouse, ticks: DataFrame) -> None:
     log = ticks.withColumnRenamed("tick_id", "seq").withColumn("time_id", time_id(utc_day("observed_at")))
     extent = extent_of(log, RAW_PRICES)
     add_days(warehouse, extent.periods)
-    insert_missing(warehouse.table(RAW_PRICES), log, extent)
+    insert_missing(warehouse.table(RAW_PRICES), log, extent, join_ratio=LOAD_JOIN_RATIO)
 
 
 def last_observed_days(warehouse: Warehouse) -> dict[int, int]:

@@ -18,6 +18,7 @@ from tidebook.operators.keyed import (
     first_per_key,
     join_null_safe,
     last_per_key,
+    sort_prefix,
     union_all,
     with_possible_match,
 )
@@ -33,6 +34,8 @@ EXACT_JSON = {
     "timeZone": "UTC",
     "ignoreNullFields": "false",
 }
+# The key index takes a file per day and bucket, which pays only where the stored days are much larger than a load.
+LOAD_JOIN_RATIO = 4
 _FILES_PER_TASK = 8
 
 
@@ -66,12 +69,18 @@ def extent_of(rows: DataFrame, spec: TableSpec) -> Extent:
 
 
 def insert_missing(
-    table: Table, rows: DataFrame, extent: Extent | None = None, key: Sequence[str] | None = None, bulk: bool = False
+    table: Table,
+    rows: DataFrame,
+    extent: Extent | None = None,
+    key: Sequence[str] | None = None,
+    bulk: bool = False,
+    join_ratio: int = 0,
 ) -> str:
     """Append those of `rows` whose key the table lacks. Null keys are equal to each other.
 
-    The stored side of the comparison is never shuffled. A small batch's keys are sent to the stored files. A large
-    batch, or any `bulk` one, is sent to the buckets of the table's key index. Returns the id of the write.
+    A small batch's keys are sent to the stored files. A large batch, or any `bulk` one, is sent to the buckets of the
+    table's key index. Without `bulk`, one whose periods hold at most `join_ratio` stored rows for each of its own is
+    joined with them directly; only then is the stored side shuffled. Returns the id of the write.
     """
     key, seen = key or table.spec.key, table.version()
     if not seen.folders and not extent:
@@ -80,6 +89,8 @@ def insert_missing(
     if extent.periods is not None and set(extent.periods).isdisjoint(table.periods()):
         return table.append(rows, seen, extent.writing_tasks)
     if extent.periods and (bulk or extent.rows > BROADCAST_ROW_LIMIT):
+        if join_ratio and not bulk and (held := extent.stored_in(table)).count() <= join_ratio * extent.rows:
+            return table.append(_unmatched(table.spec, rows, held, key), seen)
         with bucketed_keys(table, extent.periods, key) as stored:
             keyed = rows.withColumn("key_text", key_text(table.spec, key))
             return table.append(keyed.join(stored, "key_text", "left_anti"), seen)
@@ -140,7 +151,8 @@ def replace_keys(
 
 def log_findings(table: Table, findings: DataFrame, time: str) -> None:
     """Add the rows that a monthly audit table does not have yet."""
-    insert_missing(table, findings.withColumn("month_id", month_id(utc_day(time))))
+    with table.lock:
+        insert_missing(table, findings.withColumn("month_id", month_id(utc_day(time))))
 
 
 def withdraw_findings(table: Table, findings: DataFrame, time: str, days: Collection[date]) -> None:
@@ -174,6 +186,13 @@ def _measured(rows: DataFrame, spec: TableSpec, extent: Extent | None) -> tuple[
     return rows, extent_of(rows, spec)
 
 
+def _unmatched(spec: TableSpec, rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that share no key with `stored` ones. They get the table's types first, on which a hash depends."""
+    prefix = sort_prefix(*key).alias("_prefix")
+    typed = rows.selectExpr(*spec.typed(rows.columns)).select(prefix, "*")
+    return join_null_safe(typed, stored.select(prefix, *key), ["_prefix", *key], "left_anti").drop("_prefix")
+
+
 def _stored_matches(table: Table, rows: DataFrame, extent: Extent, key: Sequence[str]) -> DataFrame:
     """Stored rows, among which are all that share a key with `rows`.
 
