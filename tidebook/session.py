Read only the needed part of a staged batch in token_onboarding

Symptom: Every load read its whole staged batch again for the quarantine, for each dimension with new members and twice for the write; uniting assets read its judged facts twice.
Evidence: On the ten-times tables, the first pass read its 229,128 staged observations five times (1,145,640 rows). Staged tables were 8.4 of the 24.2 million rows read until the run was cut off in the second pass.
Fix: Partition the staged rows by the flags that their readers filter on (valid, unseen member, stays). A file stays open per part, so no sort or shuffle is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2405 -> 1610 s, shuffle 6.50 -> 6.50 GB, spill 0.00 -> 0.00 GB, read 8.04 -> 4.72 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 1143 -> 1143 MB; at 6 GB of input CPU 7032 -> 6954 s, shuffle 41.74 -> 41.75 GB, spill 0.00 -> 0.00 GB, read 51.10 -> 30.71 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 1068 -> 1068 MB; with hot keys, at 1 GB of input CPU 1876 -> 1513 s, shuffle 5.39 -> 5.38 GB, spill 0.00 -> 0.00 GB, read 7.70 -> 4.45 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 892 -> 892 MB.

@@ -6,7 +6,7 @@ import sys
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -42,6 +42,9 @@ RUNTIME_SETTINGS = {
 # Addresses and units make up most of the data, and Spark's default codec hardly shrinks such text.
 PARQUET_CODEC = "zstd"
 
+# With a file open for each part of a split table, a task need not sort its rows before it writes them.
+_OPEN_FILES = 32
+
 _checkpoint_dir_lock = threading.Lock()
 _settings_lock = threading.Lock()
 _overrides: dict[tuple[SparkSession, str], list[str | None]] = {}
@@ -125,38 +128,48 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return kept
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into a scratch Parquet table on shared storage.
 
     Compared with a checkpoint, readers get column pruning, filter pushdown and the true size of
     the data, so Spark broadcasts the result only if it has measured it to be small. The table lasts
     until the enclosing `staging_scope` ends, or else the application.
+
+    `split_by` names columns with a few fixed values, such as flags. They partition the table, so a reader that
+    filters on them opens only the files with its rows.
     """
+    return _stage(_in_twin_session(rows) if split_by else rows, split_by)
+
+
+def staged_with(rows: DataFrame, split_by: Sequence[str] = (), /, **measures: Column) -> tuple[DataFrame, Row]:
+    """`staged`, together with aggregates of the rows that are gathered during the write and so need no scan."""
+    observation, named = Observation(), [measure.alias(name) for name, measure in measures.items()]
+    kept = _stage(_in_twin_session(rows).observe(observation, *named), split_by)
+    return kept, Row(**observation.get)
+
+
+def _stage(rows: DataFrame, split_by: Sequence[str]) -> DataFrame:
     spark = rows.sparkSession
     folder = Folder(spark, scratch_path(spark, "staged"))
-    rows.write.parquet(folder.path, compression=PARQUET_CODEC)
+    rows.write.parquet(folder.path, partitionBy=list(split_by) or None, compression=PARQUET_CODEC)
     if (scope := _staged_in_scope.get()) is None:
         folder.remove_at_exit()
     else:
         scope.append(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
-
-
-def staged_with(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Row]:
-    """`staged`, together with aggregates of the rows that are gathered during the write and so need no scan."""
-    observation, named = Observation(), [measure.alias(name) for name, measure in measures.items()]
-    kept = staged(_in_twin_session(rows).observe(observation, *named))
-    return kept, Row(**observation.get)
+    kept = spark.read.schema(rows.schema).parquet(folder.path)
+    return kept.select(*rows.columns) if split_by else kept
 
 
 def _in_twin_session(rows: DataFrame) -> DataFrame:
-    """The same rows, to be run by a copy of their session.
+    """The same rows, to be run by a copy of their session, whose settings do not reach other writes.
 
     In Spark 4.1, a session that has had an observation cannot be serialized, which breaks its MLlib models.
     """
     spark = rows.sparkSession
+    twin = spark._jsparkSession.cloneSession()
+    twin.conf().set("spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES))
     dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
-    return DataFrame(dataset.ofRows(spark._jsparkSession.cloneSession(), rows._jdf.logicalPlan()), spark)
+    return DataFrame(dataset.ofRows(twin, rows._jdf.logicalPlan()), spark)
 
 
 @contextmanager

@@ -120,10 +120,10 @@ def _move_facts(warehouse: Warehouse, table: Table, members: DataFrame) -> None:
     if not seen.folders or not (days := extent_of(moving, spec).periods):
         return
     stored = table.read(days)
-    judged = staged(_judged(stored, spec, members))
+    judged = staged(_judged(stored, spec, members).withColumn("stays", F.expr("former_id = winner_id")), ["stays"])
 
-    dropped = judged.where("former_id <> winner_id")
+    dropped = judged.where("NOT stays")
     details = ["former_id", "data_source", "observed_at", "seq"]
     log_findings(warehouse.table(DROPPED_FACTS), dropped.selectExpr(*as_any_fact(spec), *details), "observed_at")
     untouched = stored.join(members, "asset_id", "left_anti")
-    table.overwrite(union_all(untouched, judged.where("former_id = winner_id")), days, seen)
+    table.overwrite(union_all(untouched, judged.where("stays")), days, seen)

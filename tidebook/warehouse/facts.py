@@ -37,6 +37,8 @@ from tidebook.warehouse.writes import (
 
 # The columns by which incoming rows name their dimension members, and the ids these resolve to.
 _ID_COLUMNS = {"protocol_name": "protocol_id", "asset_symbol": "asset_id", "unit": "asset_id"}
+# For each of them, the flag of the valid rows whose member its dimension lacks.
+_UNSEEN_FLAGS = {name: f"has_unseen_{name}" for name in _ID_COLUMNS}
 
 # An optional column of incoming rows that is equal for all rows of a key, and has few rows per value. Rows that are
 # already partitioned by it are screened where they are. It is not stored.
@@ -121,28 +123,34 @@ class _Batch:
     """Screened rows, staged with the ids that are known.
 
     The staging write also gives the days, the counts and the dimensions that lack a member. The others are left alone.
+    Bad rows and rows with an unseen member get files of their own, so each later step reads only the rows it is for.
     """
 
     def __init__(self, warehouse: Warehouse, screened: DataFrame):
         self._warehouse, self._columns = warehouse, screened.columns
         names, is_valid = [name for name in _ID_COLUMNS if name in self._columns], F.expr("size(violations) = 0")
+        flags = {"is_valid": is_valid, **{_UNSEEN_FLAGS[name]: is_valid & _is_unseen(name) for name in names}}
         self._rows, found = staged_with(
-            _with_ids(screened, {name: known_ids(warehouse, name) for name in names}),
+            _with_ids(screened, {name: known_ids(warehouse, name) for name in names}).withColumns(flags),
+            list(flags),
             valid=F.count_if(is_valid),
             invalid=F.count_if(~is_valid),
             days=F.collect_set(F.when(is_valid, F.col("time_id"))),
-            **{name: F.count_if(is_valid & _is_unseen(name)) for name in names},
+            **{name: F.count_if(_UNSEEN_FLAGS[name]) for name in names},
         )
         self._unseen = {name: found[name] for name in names if found[name]}
         self.extent, self.invalid = Extent(found.valid, sorted(found.days)), found.invalid
 
     def facts(self, order: Sequence[str]) -> DataFrame:
         """The valid rows with all their ids, once the dimensions have their members."""
-        return _with_new_members(self._warehouse, accepted(self._rows), self.extent.periods, self._unseen, order)
+        valid = accepted(self._rows.where("is_valid"))
+        facts = _with_new_members(self._warehouse, valid, self.extent.periods, self._unseen, order)
+        return facts.drop("is_valid", *_UNSEEN_FLAGS.values())
 
     def set_aside(self, job: str) -> None:
         if self.invalid:
-            quarantine(self._warehouse, job, rejected(self._rows).select(*self._columns).drop("time_id"))
+            invalid = rejected(self._rows.where("NOT is_valid"))
+            quarantine(self._warehouse, job, invalid.select(*self._columns).drop("time_id"))
 
 
 def _store(
@@ -186,11 +194,11 @@ def _with_new_members(
         warehouse.spark,
         partial(add_days, warehouse, days),
         *(
-            partial(resolvers[name], warehouse, rows.where(_is_unseen(name)), few=count <= BROADCAST_ROW_LIMIT)
+            partial(resolvers[name], warehouse, rows.where(_UNSEEN_FLAGS[name]), few=count <= BROADCAST_ROW_LIMIT)
             for name, count in unseen.items()
         ),
     )
     if not unseen:
         return rows
-    lacks_id = reduce(or_, map(_is_unseen, unseen))
+    lacks_id = reduce(or_, (F.col(_UNSEEN_FLAGS[name]) for name in unseen))
     return union_all(rows.where(~lacks_id), _with_ids(rows.where(lacks_id), dict(zip(unseen, id_tables))))
