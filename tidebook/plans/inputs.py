Share the scans of the responses in scheduled_incremental_load

Symptom: Each pass scanned the responses twice for each of its five sources, and read all decoded requests again to list the failed ones.
Evidence: In token_onboarding, which decodes four sources with the same code, the 695,681 responses of the ten-times tables were read 16 times (11,130,896 rows), and one list of failures read 540,425 rows to find 8,142. The scheduled load itself was not profiled.
Fix: Find the repeated requests of all sources in one scan of the keys, and decode the smaller sources together; the holdings keep their own scan, so their tasks do not grow. Decoded rows are partitioned by source and failure.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1966 -> 2038 s, shuffle 4.26 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 5.97 -> 3.09 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 1126 -> 1126 MB; at 6 GB of input CPU 6051 -> 5981 s, shuffle 25.59 -> 25.89 GB, spill 0.00 -> 0.00 GB, read 36.65 -> 18.94 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 1235 -> 1235 MB; with hot keys, at 1 GB of input CPU 1915 -> 1958 s, shuffle 3.48 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 2.94 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 840 -> 840 MB.

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
+from contextlib import ExitStack
 from copy import copy
 from datetime import UTC, date, datetime
 from functools import cached_property, partial
@@ -26,6 +27,9 @@ from tidebook.sources.responses import (
     failed,
     listing_entries,
     price_quotes,
+    repeated_requests,
+    requests_to,
+    stage_requests,
 )
 from tidebook.sources.tokens import token_of_unit, tracked
 from tidebook.warehouse import Warehouse
@@ -49,6 +53,7 @@ class LoadInputs:
         self.table = table
         self._requests: dict[Source, DataFrame] = {}
         self._decoding = {source: threading.Lock() for source in SOURCES}
+        self._repeated: dict[frozenset[Source], DataFrame] = {}
         self._seeded: set[tuple[Warehouse, str]] = set()
 
     @classmethod
@@ -100,10 +105,17 @@ class LoadInputs:
     def prepare(self, *sources: Source, seed: Warehouse | None = None) -> None:
         """Decode sources side by side, rather than one after the other as they come to be used.
 
-        Meanwhile the protocols and tokens that they refer to are stored in the `seed` warehouse.
+        The holdings, by far the largest, have a scan of their own, and the other sources share one. Meanwhile the
+        protocols and tokens that they refer to are stored in the `seed` warehouse.
         """
         further = {HOLDERS: lambda: self.listings, PRICES: lambda: self.quotes}
-        steps = [further.get(source, partial(self.requests, source)) for source in set(sources)]
+
+        def decode(source: Source) -> DataFrame:
+            self._decode_once({UTXOS} if source is UTXOS else set(sources) - {UTXOS})
+            return further.get(source, partial(self.requests, source))()
+
+        self._find_repeated(sources)
+        steps = [partial(decode, source) for source in set(sources)]
         if seed is not None:
             settings = {"tokens" if source is PRICES else "protocols" for source in sources}
             steps.append(partial(self.seed, seed, *settings))
@@ -123,8 +135,10 @@ class LoadInputs:
         def holdings() -> DataFrame:
             if UTXOS in self._requests:
                 return self._requests[UTXOS]
-            return self._decode(UTXOS, addresses().selectExpr("address AS request_key"))
+            self._decode_once(set(sources) - {UTXOS})
+            return self._decode([UTXOS], addresses().selectExpr("address AS request_key"))[UTXOS]
 
+        self._find_repeated(sources)
         others = partial(self.prepare, *(set(sources) - {UTXOS}), seed=seed)
         utxos, _ = side_by_side(self.responses.sparkSession, holdings, others)
         narrowed = copy(self)
@@ -139,15 +153,38 @@ class LoadInputs:
 
     def requests(self, source: Source) -> DataFrame:
         """One row per request to the source, answered or failed."""
-        with self._decoding[source]:
-            if source not in self._requests:
-                self._requests[source] = self._decode(source)
+        return self._staged_requests(source).drop("has_failed")
+
+    def _staged_requests(self, source: Source) -> DataFrame:
+        self._decode_once({source})
         return self._requests[source]
 
-    def _decode(self, source: Source, wanted: DataFrame | None = None) -> DataFrame:
+    def _undecoded(self, sources: Collection[Source]) -> list[Source]:
+        return [source for source in SOURCES if source in sources and source not in self._requests]
+
+    def _find_repeated(self, sources: Collection[Source]) -> None:
+        """Ahead of both scans of a large input's bodies, find the repeated requests for the two at once."""
+        pending = self._undecoded(sources)
+        if UTXOS in pending and len(pending) > 1 and estimated_bytes(self.responses) >= BULK_BYTES:
+            self._repeated = {frozenset(pending): staged(repeated_requests(self.responses, pending))}
+
+    def _decode_once(self, sources: Collection[Source]) -> None:
+        """Decode in one scan those of the sources that this run has not decoded yet."""
+        with ExitStack() as locks:
+            # Always in the same order, so that two steps cannot wait for each other.
+            for source in self._undecoded(sources):
+                locks.enter_context(self._decoding[source])
+            if pending := self._undecoded(sources):
+                self._requests.update(self._decode(pending))
+
+    def _decode(self, sources: Sequence[Source], wanted: DataFrame | None = None) -> dict[Source, DataFrame]:
+        first, *others = sources
         if estimated_bytes(self.responses) < BULK_BYTES:
-            return staged(decode_requests(self.responses, source, wanted))
-        return decode_in_bulk(self.responses, source, wanted)
+            decoded = stage_requests(decode_requests(self.responses, first, wanted, others), sources)
+        else:
+            repeated = next((found for counted, found in self._repeated.items() if counted.issuperset(sources)), None)
+            decoded = decode_in_bulk(self.responses, first, wanted, others, repeated)
+        return {source: requests_to(decoded, source, sources) for source in sources}
 
     @cached_property
     def listings(self) -> DataFrame:
@@ -167,7 +204,8 @@ class LoadInputs:
 
     def failures(self, *sources: Source) -> DataFrame:
         """The sources' failed requests, which the loads skip."""
-        return union_all(*(failed(self.requests(source)) for source in dict.fromkeys(sources)))
+        marked = (self._staged_requests(source).where("has_failed") for source in dict.fromkeys(sources))
+        return union_all(*map(failed, marked)).drop("has_failed")
 
     def report_failures(self, warehouse: Warehouse, *sources: Source) -> None:
         """Record the sources' failed requests in the warehouse."""

@@ -13,7 +13,10 @@ Bodies are decoded in the task that reads them, so only the declared fields are
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,66 +79,107 @@ def _price_digits(entries: Column) -> Column:
     return F.map_zip_with(entries, written, digits)
 
 
-def decode_requests(responses: DataFrame, source: Source, wanted: DataFrame | None = None) -> DataFrame:
+def decode_requests(
+    responses: DataFrame, source: Source, wanted: DataFrame | None = None, also: Sequence[Source] = ()
+) -> DataFrame:
     """One row per request to a source, with its answer's `response_id`, `status` and `payload`.
 
     A failed request has a null payload and the id and status of its first response.
 
     For a source of arrays, `wanted` names each `request_key` whose entries are needed. Other bodies are only
     checked, and may come out empty. That spares them the decoding and the shuffle, and still shows what has failed.
+
+    Sources that are `also` named share the scan. Each then has a payload column of its own; see `requests_to`.
     """
-    return _best_responses(_decoded(_responses_of(responses, source), source, wanted), source)
+    sources = (source, *also)
+    return _best_responses(_decoded(_responses_of(responses, sources), sources, wanted), sources)
 
 
-def decode_in_bulk(responses: DataFrame, source: Source, wanted: DataFrame | None = None) -> DataFrame:
+def decode_in_bulk(
+    responses: DataFrame,
+    source: Source,
+    wanted: DataFrame | None = None,
+    also: Sequence[Source] = (),
+    repeated: DataFrame | None = None,
+) -> DataFrame:
     """`decode_requests` for large inputs: only the requests that may have several responses are shuffled.
 
-    They are found by counting hashes of the requests. Every other response stands for its request as it is.
-    The bodies are read once, and the result is staged.
+    They are the `repeated_requests`, which a caller may already have as `repeated`. Every other response stands for
+    its request as it is. The bodies are read once, and the result is staged, as by `stage_requests`.
     """
-    rows = _responses_of(responses, source).withColumn("request", F.xxhash64(*_request_columns(source)))
-    repeated = rows.groupBy("request").count().where("count > 1")
-    probed = with_possible_match(rows, repeated, "request", "may_repeat")
-    # Side by side, the requests for one key compress well, in the staged files and in later shuffles. The contested
-    # ones come first, so that reading them skips the rest.
-    place = F.when(~F.col("may_repeat"), F.xxhash64("request_key"))
-    decoded = _decoded(probed, source, wanted, "may_repeat").withColumn("_place", place)
-    decoded = staged(decoded.sortWithinPartitions("_place").drop("_place"))
-    contested = staged(_best_responses(decoded.where("may_repeat"), source))
+    sources = (source, *also)
+    repeated = repeated_requests(responses, sources) if repeated is None else repeated
+    probed = with_possible_match(_hashed(responses, sources), repeated, "request", "may_repeat")
+    # Side by side, the requests for one key compress well, in the staged files and in later shuffles.
+    decoded = _decoded(probed, sources, wanted, "may_repeat").withColumn("_place", F.xxhash64("request_key"))
+    decoded = stage_requests(decoded.sortWithinPartitions("_place").drop("_place"), sources, "may_repeat")
+    contested = stage_requests(_best_responses(decoded.where("may_repeat"), sources), sources)
     return decoded.where("NOT may_repeat").unionByName(contested).drop("may_repeat")
 
 
-def _responses_of(responses: DataFrame, source: Source) -> DataFrame:
-    rows = responses.where(F.col("source_name") == source.name)
-    return rows.where(F.col("request_key") == QUOTE_CURRENCY) if source is PRICES else rows
+def repeated_requests(responses: DataFrame, sources: Sequence[Source]) -> DataFrame:
+    """The hash, `request`, of each request to the sources that has several responses. No body is read."""
+    return _hashed(responses, sources).groupBy("request").count().where("count > 1").select("request")
+
+
+def stage_requests(decoded: DataFrame, sources: Sequence[Source], *split_by: str) -> DataFrame:
+    """Stage decoded rows with `has_failed`, so that a source, or its failures, can be read without the rest."""
+    marked = decoded.withColumn("has_failed", _lacks_payload(sources))
+    return staged(marked, ["source_name", "has_failed", *split_by])
+
+
+def requests_to(decoded: DataFrame, source: Source, sources: Sequence[Source]) -> DataFrame:
+    """Of the `sources` that were decoded together, one source's rows with its `payload`."""
+    columns = _payload_columns(sources)
+    own = decoded.where(F.col("source_name") == source.name).withColumnRenamed(columns.pop(source), "payload")
+    return own.drop(*columns.values())
+
+
+def _responses_of(responses: DataFrame, sources: Sequence[Source]) -> DataFrame:
+    def is_from(source: Source) -> Column:
+        named = F.col("source_name") == source.name
+        return named & (F.col("request_key") == QUOTE_CURRENCY) if source is PRICES else named
+
+    return responses.where(reduce(or_, map(is_from, sources)))
+
 
+def _request_columns(sources: Sequence[Source]) -> list[Column | str]:
+    if len(sources) > 1:
+        return ["request_key", "fetched_at", "source_name", request_part()]
+    return ["request_key", "fetched_at", *(["page"] if sources[0].paged else [])]
 
-def _request_columns(source: Source) -> list[str]:
-    return ["request_key", "fetched_at", *(["page"] if source.paged else [])]
 
+def _hashed(responses: DataFrame, sources: Sequence[Source]) -> DataFrame:
+    """A request has the same hash whichever `sources` it is read with."""
+    return _responses_of(responses, sources).withColumn("request", F.xxhash64(*_request_columns(SOURCES)))
 
-def _best_responses(decoded: DataFrame, source: Source) -> DataFrame:
-    return first_per_key(decoded, _request_columns(source), [F.isnull("payload"), "response_id"])
 
+def _payload_columns(sources: Sequence[Source]) -> dict[Source, str]:
+    return {source: f"{source.name}_payload" if len(sources) > 1 else "payload" for source in sources}
+
+
+def _lacks_payload(sources: Sequence[Source]) -> Column:
+    return reduce(and_, map(F.isnull, _payload_columns(sources).values()))
+
+
+def _best_responses(decoded: DataFrame, sources: Sequence[Source]) -> DataFrame:
+    return first_per_key(decoded, _request_columns(sources), [_lacks_payload(sources), "response_id"])
+
+
+def _decoded(rows: DataFrame, sources: Sequence[Source], wanted: DataFrame | None, *keep: str) -> DataFrame:
+    def payload_of(source: Source) -> Column:
+        value, is_ok = payload(source), F.col("status") == HTTP_OK
+        if wanted is not None:
+            is_array = _declared_value(replace(source, body_type="array<boolean>")).isNotNull()
+            value = F.when(F.col("is_wanted"), value).when(is_array, F.array())
+        return F.when((F.col("source_name") == source.name) & is_ok if len(sources) > 1 else is_ok, value)
 
-def _decoded(rows: DataFrame, source: Source, wanted: DataFrame | None, *keep: str) -> DataFrame:
-    value = payload(source)
     if wanted is not None:
         rows = with_possible_match(rows, wanted, "request_key", "is_wanted")
-        is_array = _declared_value(replace(source, body_type="array<boolean>")).isNotNull()
-        value = F.when(F.col("is_wanted"), value).when(is_array, F.array())
-    if source.body_type is not None:
+    if any(source.body_type is not None for source in sources):
         rows = with_json(rows, F.col("body"))
-    return rows.select(
-        "source_name",
-        "request_key",
-        "fetched_at",
-        "page",
-        "response_id",
-        "status",
-        F.when(F.col("status") == HTTP_OK, value).alias("payload"),
-        *keep,
-    )
+    payloads = [payload_of(source).alias(name) for source, name in _payload_columns(sources).items()]
+    return rows.select("source_name", "request_key", "fetched_at", "page", "response_id", "status", *payloads, *keep)
 
 
 def answered(requests: DataFrame) -> DataFrame:
