Trace stored facts to their responses once in late_response_reload

Symptom: To tell the loads' facts from other jobs', a reload scanned, deduplicated and shuffled the days' responses once per fact table, then read each table's staged facts three times.
Evidence: The prices, TVL and wallets each had their own join with the same response ids, and both uses of the other jobs' facts scanned all staged facts. This comes from the code; the query was not profiled beforehand.
Fix: Join the three tables' facts with the responses in one pass, and stage them partitioned by table and origin. The other jobs' facts are counted in that write, and their keys are broadcast only up to the usual row limit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2149 -> 1762 s, shuffle 6.05 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 7.61 -> 3.44 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 6467 -> 5365 s, shuffle 33.66 -> 24.24 GB, spill 0.00 -> 0.00 GB, read 44.78 -> 20.15 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 776 -> 776 MB; with hot keys, at 1 GB of input CPU 2026 -> 1772 s, shuffle 4.64 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 7.35 -> 3.25 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 672 -> 672 MB.

@@ -6,7 +6,7 @@ lacked its quote, or a top ten from half a listing. A reload computes those days
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 from functools import partial
 
@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.amounts import DOLLARS
 from tidebook.functions.dates import date_key, utc_day
-from tidebook.operators.keyed import join_null_safe, last_per_key, union_all
+from tidebook.operators.keyed import broadcast_if_small, join_null_safe, last_per_key, union_all
 from tidebook.plans import labels
 from tidebook.plans.inputs import LoadInputs
 from tidebook.plans.prices import as_ticks, daily_prices
 from tidebook.plans.tvl import DEX, protocols_in, unite_feeds
 from tidebook.plans.wallets import wallet_facts
 from tidebook.quality.responses import unquoted_tokens
-from tidebook.session import side_by_side, staged, staged_with
+from tidebook.session import side_by_side, staged_with
 from tidebook.sources.responses import POOLS, PRICES, SOURCES, answered
 from tidebook.warehouse import Warehouse
 from tidebook.warehouse.asset_merges import with_current_ids
@@ -39,7 +39,9 @@ from tidebook.warehouse.schema import (
     MISSING_QUOTES,
     TableSpec,
     as_any_fact,
+    from_any_fact,
 )
+from tidebook.warehouse.table import Table, Version
 from tidebook.warehouse.writes import Extent, insert_missing, log_findings, withdraw_findings
 
 # Every fact that a reload added, removed or gave another value. The value is null where the fact was absent.
@@ -95,10 +97,9 @@ def reload_days(inputs: LoadInputs, warehouse: Warehouse, days: Collection[date]
         log_findings(warehouse.table(spec), findings, "fetched_at")
         withdraw_findings(warehouse.table(spec), findings, "fetched_at", days)
 
-    periods = set(map(date_key, days))
     side_by_side(
         warehouse.spark,
-        *(partial(_replace_facts, inputs, warehouse, name, facts, periods) for name, facts in rebuilt.items()),
+        lambda: _replace_days(inputs, warehouse, rebuilt, set(map(date_key, days))),
         lambda: import_ticks(warehouse, ticks),
         lambda: renew(FAILED_REQUESTS, inputs.failures(*SOURCES)),
         lambda: renew(MISSING_QUOTES, unquoted_tokens(inputs.requests(PRICES), inputs.tokens)),
@@ -112,14 +113,36 @@ def recorded_changes(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _replace_days(
+    inputs: LoadInputs, warehouse: Warehouse, rebuilt: Mapping[str, DataFrame], periods: Collection[int]
+) -> None:
+    """Trace the stored facts of all `rebuilt` tables to their responses in one join, then replace each table's."""
+    tables = {name: warehouse.table(name) for name in rebuilt}
+    seen = {name: table.version() for name, table in tables.items()}
+
+    def stored_in(table: Table) -> DataFrame:
+        details = [name for name in ("priced", "data_source", "observed_at", "seq") if name in table.spec.columns]
+        return table.read(periods).selectExpr(*as_any_fact(table.spec), *details)
+
+    stored, other_rows = staged_with(
+        _with_origin(inputs, warehouse, union_all(*map(stored_in, tables.values()))),
+        ["table_name", "is_loaded"],
+        **{name: F.count_if((F.col("table_name") == name) & ~F.col("is_loaded")) for name in tables},
+    )
+
+    def replace(name: str) -> None:
+        own = stored.where(F.col("table_name") == name).selectExpr(*from_any_fact(tables[name].spec), "is_loaded")
+        _replace_facts(warehouse, tables[name], seen[name], own, other_rows[name], rebuilt[name])
+
+    side_by_side(warehouse.spark, *(partial(replace, name) for name in tables))
+
+
 def _replace_facts(
-    inputs: LoadInputs, warehouse: Warehouse, name: str, rebuilt: DataFrame, periods: Collection[int]
+    warehouse: Warehouse, table: Table, seen: Version, stored: DataFrame, other_rows: int, rebuilt: DataFrame
 ) -> None:
-    table, record = warehouse.table(name), warehouse.table(RELOAD_CHANGES)
-    seen, spec = table.version(), table.spec
-    stored = staged(_with_origin(inputs, warehouse, spec, table.read(periods)))
+    record, spec = warehouse.table(RELOAD_CHANGES), table.spec
     others = stored.where("NOT is_loaded")
-    rebuilt = join_null_safe(rebuilt, others.select(*spec.key), spec.key, "left_anti")
+    rebuilt = join_null_safe(rebuilt, broadcast_if_small(others.select(*spec.key), other_rows), spec.key, "left_anti")
 
     def states(facts: DataFrame, side: str) -> DataFrame:
         details = [column for column in spec.columns if column not in spec.key]
@@ -144,19 +167,21 @@ def _replace_facts(
     table.overwrite(union_all(others, rebuilt).where(F.col("time_id").isin(found.days)), found.days, seen)
 
 
-def _with_origin(inputs: LoadInputs, warehouse: Warehouse, spec: TableSpec, stored: DataFrame) -> DataFrame:
+def _with_origin(inputs: LoadInputs, warehouse: Warehouse, stored: DataFrame) -> DataFrame:
     """Add `is_loaded`. A load gives each fact its label, and the id and time of a response.
 
     So does the job that fills gaps in pool discovery, but only in the runs without the exchange's pool list.
     """
     landed = inputs.responses.selectExpr("response_id AS seq", "fetched_at AS observed_at", "true AS is_landed")
-    marked = stored.join(landed.distinct(), ["seq", "observed_at"], "left")
+    exchanges = protocols_in(inputs, DEX).join(known_ids(warehouse, "protocol_name"), "protocol_name")
+    lists = answered(inputs.requests(POOLS)).selectExpr("request_key AS protocol_name", "fetched_at AS observed_at")
+    listed = lists.join(exchanges, "protocol_name").selectExpr("protocol_id AS tvl_of", "observed_at")
+    marked = (
+        stored.join(landed.distinct(), ["seq", "observed_at"], "left")
+        .withColumn("tvl_of", F.when(F.col("table_name") == FACT_TVL.name, F.col("protocol_id")))
+        .join(exchanges.selectExpr("protocol_id AS tvl_of", "true AS is_exchange"), "tvl_of", "left")
+        .join(listed.withColumn("is_listed", F.lit(True)), ["tvl_of", "observed_at"], "left")
+    )
     is_loaded = F.col("is_landed") & F.col("data_source").isin(_LOAD_LABELS)
-    if spec is FACT_TVL:
-        exchanges = protocols_in(inputs, DEX).join(known_ids(warehouse, "protocol_name"), "protocol_name")
-        lists = answered(inputs.requests(POOLS)).selectExpr("request_key AS protocol_name", "fetched_at AS observed_at")
-        listed = lists.join(exchanges, "protocol_name").selectExpr("protocol_id", "observed_at", "true AS is_listed")
-        marked = marked.join(exchanges.selectExpr("protocol_id", "true AS is_exchange"), "protocol_id", "left")
-        marked = marked.join(listed, ["protocol_id", "observed_at"], "left")
-        is_loaded &= F.expr("priced IS NULL OR is_exchange IS NULL OR is_listed")
-    return marked.select(*spec.columns, is_loaded.eqNullSafe(True).alias("is_loaded"))
+    is_loaded &= F.expr("priced IS NULL OR is_exchange IS NULL OR is_listed")
+    return marked.select(*stored.columns, is_loaded.eqNullSafe(True).alias("is_loaded"))

@@ -260,3 +260,10 @@ def as_any_fact(spec: TableSpec) -> list[str]:
     sources = {name: name for name in spec.columns} | {"table_name": f"'{spec.name}'", "label": label, "value": value}
     kinds = ANY_FACT_KEY | {"value": DOLLARS}
     return [f"CAST({sources.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in kinds.items()]
+
+
+def from_any_fact(spec: TableSpec) -> list[str]:
+    """Expressions that undo `as_any_fact`, for rows that also have the table's other columns."""
+    label, value = _LABELS_AND_VALUES[spec.name]
+    sources = {label: "label", value: "value"}
+    return [f"CAST({sources.get(name, name)} AS {kind}) AS {name}" for name, kind in spec.columns.items()]
